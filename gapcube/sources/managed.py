@@ -1,0 +1,222 @@
+"""Keyed writes on partitioned Parquet tables in the Spark catalog.
+
+Parquet tables have no ``MERGE`` or ``DELETE``, so changes are expressed as anti joins and whole
+partitions. The catalog owns the files; nothing here handles a path. A table has one writer at a time.
+
+Both kinds of table accept ``base`` rows, which count as already stored but are read where they lie.
+That is how a working copy of a large data set costs nothing until it is changed.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Iterable, Sequence
+from dataclasses import dataclass
+from enum import StrEnum
+from functools import cached_property
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from gapcube.operators.keyed import last_per_key, unstored
+from gapcube.schemas import TableSchema
+from gapcube.session import unique_name
+from gapcube.sources.tables import in_fills
+
+
+class _ManagedTable:
+    """A catalog table that is created when it is first used."""
+
+    partition_columns: dict[str, str]
+
+    def __init__(self, spark: SparkSession, name: str, schema: TableSchema, base: DataFrame | None = None):
+        self.spark = spark
+        self.name = name
+        self.schema = schema
+        self._base = base
+        data = {column: kind for column, kind in schema.columns.items() if column not in self.partition_columns}
+        self._layout = TableSchema(data | self.partition_columns)
+
+    @cached_property
+    def _table(self) -> str:
+        self.spark.sql(
+            f"CREATE TABLE IF NOT EXISTS {self.name} ({self._layout.ddl}) USING parquet "
+            f"OPTIONS (partitionOverwriteMode 'dynamic') PARTITIONED BY ({', '.join(self.partition_columns)})"
+        )
+        return self.name
+
+    def _insert(self, rows: DataFrame, overwrite: bool = False) -> None:
+        self._layout.conform(rows).write.insertInto(self._table, overwrite=overwrite)
+
+    def _add_partitions(self, specs: Sequence[str]) -> None:
+        if specs:
+            listed = " ".join(f"PARTITION ({spec})" for spec in specs)
+            self.spark.sql(f"ALTER TABLE {self._table} ADD IF NOT EXISTS {listed}")
+
+    def _drop_partition(self, spec: str) -> None:
+        self.spark.sql(f"ALTER TABLE {self._table} DROP IF EXISTS PARTITION ({spec})")
+
+
+class FillTable(_ManagedTable):
+    """A table with one partition per fill, so that a job reads and writes only the fills it is about."""
+
+    partition_columns = {"fill_id": "bigint"}
+
+    def read(self) -> DataFrame:
+        own = self.spark.table(self._table).selectExpr(*self.schema.columns)
+        return own if self._base is None else own.unionByName(self._base)
+
+    def open_for_append(self, fill_ids: Sequence[int]) -> DataFrame:
+        """The rows that the fills already hold, for a writer that is about to add others.
+
+        The partitions are registered first, so that files which a stopped write left there count too.
+        """
+        self._add_partitions([f"fill_id = {fill_id:d}" for fill_id in fill_ids])
+        return self.read().where(in_fills(fill_ids))
+
+    def append(self, rows: DataFrame) -> None:
+        """Add rows whose keys are known to be new."""
+        self._insert(rows)
+
+    def insert_missing(self, rows: DataFrame, fill_ids: Sequence[int]) -> None:
+        """Add those of the fills' rows, one per key, whose key is not stored; a stored row always wins."""
+        self.append(unstored(rows, self.open_for_append(fill_ids), self.schema.key))
+
+    def replace_fills(self, rows: DataFrame, fill_ids: Sequence[int]) -> None:
+        """Swap in new contents, which may derive from the old ones, for fills that keep some rows."""
+        self._insert(rows, overwrite=True)
+        self.release_base(fill_ids)
+
+    def delete_fill(self, fill_id: int) -> None:
+        """Delete the fill's rows, without reading or rewriting any."""
+        self._drop_partition(f"fill_id = {fill_id:d}")
+        self.release_base([fill_id])
+
+    def release_base(self, fill_ids: Iterable[int]) -> None:
+        """Stop counting the base's rows of these fills as stored."""
+        if self._base is not None:
+            self._base = self._base.where(f"NOT ({in_fills(fill_ids)})")
+
+
+class _Kind(StrEnum):
+    FULL = "full"
+    INSERT = "insert"
+    UPSERT = "upsert"
+
+
+@dataclass(frozen=True, order=True)
+class _Version:
+    """One write to a :class:`KeyedTable`, which is one partition of it."""
+
+    number: int
+    kind: _Kind
+    attempt: str
+
+    @property
+    def partition(self) -> str:
+        return f"version = {self.number}, version_kind = '{self.kind}', attempt = '{self.attempt}'"
+
+
+def newest_version_wins(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    return last_per_key(rows, key, ["version"])
+
+
+class KeyedTable(_ManagedTable):
+    """A table with one row per key, in which every write is a new partition.
+
+    Spark registers a partition only after all its files are in place, so a reader sees a write
+    wholly or not at all, and a write costs what it changes rather than what the table holds. Where
+    upserts leave several rows for a key, ``merge`` chooses among them on reading.
+    """
+
+    partition_columns = {"version": "bigint", "version_kind": "string", "attempt": "string"}
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        name: str,
+        schema: TableSchema,
+        base: DataFrame | None = None,
+        merge: Callable[[DataFrame, Sequence[str]], DataFrame] = newest_version_wins,
+    ):
+        super().__init__(spark, name, schema, base)
+        self._merge = merge
+        self._written: list[_Version] = []
+
+    def read(self, as_of: int | None = None) -> DataFrame:
+        """The contents now, or after version ``as_of``. Later writes do not change the returned rows."""
+        versions = self._current(as_of)
+        rows = self._rows_of(versions)
+        uses_base = self._base is not None and not (versions and versions[0].kind is _Kind.FULL)
+        if uses_base:
+            rows = rows.unionByName(self._base.withColumn("version", F.lit(-1)))
+        if any(version.kind is _Kind.UPSERT for version in (versions if uses_base else versions[1:])):
+            rows = self._merge(rows, self.schema.key)
+        return rows.selectExpr(*self.schema.columns)
+
+    def written_at(self, version: int) -> DataFrame:
+        """The rows that one insert or upsert delivered."""
+        found = [v for v in self._versions() if v.number == version and v.kind is not _Kind.FULL]
+        return self._rows_of(found).drop("version")
+
+    @property
+    def version(self) -> int:
+        """The number of the last write, or -1 before the first."""
+        return max((version.number for version in self._versions()), default=-1)
+
+    def insert_missing(self, rows: DataFrame) -> None:
+        """Add those of the rows, one per key, whose key is not stored; a stored row always wins."""
+        self.append(unstored(rows, self.read(), self.schema.key))
+
+    def append(self, rows: DataFrame, version: int | None = None) -> None:
+        """Add rows whose keys are known to be new."""
+        self._write(rows, _Kind.INSERT, version)
+
+    def upsert(self, rows: DataFrame, version: int | None = None) -> None:
+        """Add the rows, one per key, in place of those stored under the same keys."""
+        self._write(rows, _Kind.UPSERT, version)
+
+    def replace(self, rows: DataFrame, version: int | None = None) -> None:
+        """Make the rows the table's whole contents."""
+        self._write(rows, _Kind.FULL, version)
+
+    def compact(self, max_versions: int = 1) -> None:
+        """Fold the table into one partition if a read would span more than ``max_versions``.
+
+        Of the partitions that the *previous* compaction made obsolete, those written through this
+        object are dropped; the lag lets readers in flight finish.
+        """
+        current = self._current()
+        if len(current) <= max_versions:
+            return
+        self.replace(self.read(), current[-1].number)
+        for version in [v for v in self._written if v not in current and v.number <= current[0].number]:
+            self._drop_partition(version.partition)
+            self._written.remove(version)
+
+    def _write(self, rows: DataFrame, kind: _Kind, number: int | None) -> None:
+        # A fresh attempt name keeps the unregistered files of a stopped write out of this partition.
+        version = _Version(self.version + 1 if number is None else number, kind, unique_name("w"))
+        self._insert(
+            rows.selectExpr(
+                "*", f"{version.number} AS version", f"'{kind}' AS version_kind", f"'{version.attempt}' AS attempt"
+            )
+        )
+        # Spark registers no partition for a write without rows.
+        self._add_partitions([version.partition])
+        self._written.append(version)
+
+    def _versions(self) -> list[_Version]:
+        listed = self.spark.sql(f"SHOW PARTITIONS {self._table}").collect()
+        fields = ([part.split("=")[1] for part in row.partition.split("/")] for row in listed)
+        return sorted(_Version(int(number), _Kind(kind), attempt) for number, kind, attempt in fields)
+
+    def _current(self, as_of: int | None = None) -> list[_Version]:
+        """The last full version and everything written after it."""
+        versions = [version for version in self._versions() if as_of is None or version.number <= as_of]
+        full = [version for version in versions if version.kind is _Kind.FULL]
+        return [full[-1], *(v for v in versions if v.number > full[-1].number)] if full else versions
+
+    def _rows_of(self, versions: Sequence[_Version]) -> DataFrame:
+        attempts = ", ".join(f"'{version.attempt}'" for version in versions)
+        rows = self.spark.table(self._table).where(f"attempt IN ({attempts})" if versions else "false")
+        return rows.selectExpr(*self.schema.columns, "version")
