@@ -10,22 +10,23 @@ from pyspark.sql import functions as F
 
 def strict_integer(text: Column | str, data_type: str = "bigint") -> Column:
     """An optional minus and ASCII digits whose value fits the type."""
-    return _captured(text, r"\A(-?[0-9]+)\z", data_type)
+    return _number(text, r"\A-?[0-9]+\z", F.col(text) if isinstance(text, str) else text, data_type)
 
 
 def entity_number(text: Column | str) -> Column:
     """The number in an entity value such as ``Q42``."""
-    return _captured(text, r"\AQ([0-9]{1,18})\z", "bigint")
+    return _number(text, r"\AQ[0-9]{1,18}\z", F.substring(text, 2, 18), "bigint")
 
 
 def uri_entity_number(text: Column | str) -> Column:
     """The number at the end of an entity URI such as ``https://example.org/entity/Q42``."""
-    return _captured(text, r"/entity/Q([0-9]+)\z", "bigint")
+    return _number(text, r"/entity/Q[0-9]+\z", F.substring_index(text, "Q", -1), "bigint")
 
 
 def signed_year(text: Column | str) -> Column:
     """The year of a date value such as ``+1952-00-00T00:00:00Z`` or ``-0310-04-22T00:00:00Z``."""
-    return _captured(text, r"\A([+-][0-9]{1,9})-", "int")
+    pattern = r"\A([+-][0-9]{1,9})-"
+    return _number(text, pattern, F.regexp_extract(text, pattern, 1), "int")
 
 
 def compact_date(text: Column | str) -> Column:
@@ -34,7 +35,6 @@ def compact_date(text: Column | str) -> Column:
     return F.regexp_replace(digits, "(....)(..)(..)", "$1-$2-$3").try_cast("date")
 
 
-def _captured(text: Column | str, pattern: str, data_type: str) -> Column:
-    captured = F.regexp_extract(text, pattern, 1)
-    # A failed cast costs an exception inside the JVM, so text that did not match never reaches it.
-    return F.nullif(captured, F.lit("")).try_cast(data_type)
+def _number(text: Column | str, pattern: str, digits: Column, data_type: str) -> Column:
+    # A failed cast costs an exception inside the JVM, so only an overflow is left for it to find.
+    return F.when(F.rlike(text, F.lit(pattern)), digits.try_cast(data_type))

@@ -3,7 +3,7 @@
 A person with two citizenships counts once in each country, so a coarse cell is not the sum of finer
 ones and ``DataFrame.cube`` over joined tables would overcount. Instead each profile is expanded into
 exactly the cells it belongs to, once each. A plain count is then a count of distinct people, every
-grouping shares one aggregation, and hot cells are folded on the map side.
+grouping shares one aggregation, and hot cells are summed on the map side.
 """
 
 from collections.abc import Sequence
@@ -23,6 +23,7 @@ from gapcube.model import (
     dimensions_of,
     mask_of,
 )
+from gapcube.operators.folding import FillSlots, folded_profiles, mask_name
 from gapcube.operators.keyed import stack
 from gapcube.operators.people import profiles
 from gapcube.sources.tables import Tables
@@ -40,23 +41,27 @@ def properties_column() -> Column:
     return F.expr(f"concat_ws(',', {ids}) AS properties")
 
 
-def cells_per_person(dimensions: Sequence[Property]) -> Column:
-    """How many cells of the ``grouped`` grouping a profile belongs to, for each of its bias values."""
-    sizes = [f"IF(grouped & {prop.bit} != 0, size({prop.list_column}), 1)" for prop in dimensions if prop.bridge]
-    return F.expr(" * ".join(["1L", *sizes]))
-
+def memberships(
+    people: DataFrame, groupings: Sequence[Grouping], bias: Property, populations: Sequence[Population]
+) -> DataFrame:
+    """One row per folded profile and cell that it belongs to, with a mask of fills per population.
 
-def memberships(people: DataFrame, groupings: Sequence[Grouping], bias: Property = GENDER) -> DataFrame:
-    """One row per profile and cell that it belongs to. Dimensions outside the cell's grouping are null."""
+    Columns: ``qid``, ``block``, ``grouped``, the bias, the dimensions (null outside the grouping), the masks.
+    """
     if bias.bridge:
-        rows = people.selectExpr("*", f"explode({bias.list_column}) AS {bias.column}")
+        rows = people.selectExpr("*", f"inline({bias.list_column})")
     else:
         rows = people.where(f"{bias.column} IS NOT NULL")
     rows = with_groupings(rows, groupings)
-    for prop in dimensions_of(groupings):
+    dimensions = dimensions_of(groupings)
+    for prop in dimensions:
         value = f"IF(grouped & {prop.bit} != 0, {prop.list_column or prop.column}, NULL)"
-        rows = rows.withColumn(prop.column, F.expr(f"explode_outer({value})" if prop.bridge else value))
-    return rows
+        rows = rows.selectExpr("*", f"inline_outer({value})") if prop.bridge else rows.withColumn(prop.column, F.expr(value))
+    held = "".join(f" & coalesce({mask_name(prop)}, -1)" for prop in (bias, *dimensions) if prop.bridge)
+    masks = [mask_name(population) for population in populations]
+    cell = [prop.column for prop in (bias, *dimensions)]
+    rows = rows.selectExpr("qid", "block", "grouped", *cell, *(f"{mask}{held} AS {mask}" for mask in masks))
+    return rows.where(f"{' | '.join(masks)} != 0")
 
 
 def cube(tables: Tables, spec: CubeSpec = STANDARD_CUBE, groupings: Sequence[Grouping] | None = None) -> DataFrame:
@@ -67,21 +72,27 @@ def cube(tables: Tables, spec: CubeSpec = STANDARD_CUBE, groupings: Sequence[Gro
     """
     groupings = spec.groupings if groupings is None else groupings
     used = [spec.bias, *dimensions_of(groupings)]
-    columns = [prop.column for prop in used]
+    cell = [prop.column for prop in used]
+    tables = tables.at(tables.fill_ids())
+    slots = FillSlots(tables.fill_ids())
+    by_size = {len(grouping): spec.threshold(grouping) for grouping in groupings}
+    thresholds = " ".join(f"WHEN {size} THEN {threshold:d}" for size, threshold in by_size.items())
+    by_population = ", ".join(f"{pop.id}, totals_{pop.id}" for pop in spec.populations)
     counts = (
-        memberships(profiles(tables, used), groupings, spec.bias)
-        .where(" OR ".join(f"({population.condition})" for population in spec.populations))
-        .groupBy("fill_id", "grouped", *columns)
-        .agg(*(F.expr(f"count_if({pop.condition}) AS total_{pop.id}") for pop in spec.populations))
-    )
-    totals = ", ".join(f"named_struct('population_id', {pop.id}, 'total', total_{pop.id})" for pop in spec.populations)
-    thresholds = {len(grouping): spec.threshold(grouping) for grouping in groupings}
-    smallest = " ".join(f"WHEN {size} THEN {threshold:d}" for size, threshold in thresholds.items())
-    return (
-        counts.selectExpr("*", f"inline(array({totals}))")
-        .where(f"total >= CASE bit_count(grouped) {smallest} END")
-        .select("fill_id", "population_id", properties_column(), *columns, "total")
+        memberships(folded_profiles(tables, used, spec.populations), groupings, spec.bias, spec.populations)
+        .groupBy("block", "grouped", *cell)
+        .agg(*(slots.count(mask_name(pop), f"totals_{pop.id}") for pop in spec.populations))
+        .selectExpr(
+            "block",
+            "grouped",
+            *cell,
+            f"CASE bit_count(grouped) {thresholds} END AS threshold",
+            f"stack({len(spec.populations)}, {by_population}) AS (population_id, total)",
+        )
+        .where("array_max(total) >= threshold")
     )
+    shown = slots.unfold(counts, "total").where("total >= threshold")
+    return shown.select("fill_id", "population_id", properties_column(), *cell, "total")
 
 
 def count_people(

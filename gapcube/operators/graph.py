@@ -177,5 +177,6 @@ def _within_classes(edges: DataFrame, labels: DataFrame) -> DataFrame:
 
 
 def _name_by_lowest(members: DataFrame, scope: list[str]) -> DataFrame:
-    names = materialize(members.groupBy("ahead", *scope).agg(F.min("node").alias("component")))
-    return members.join(names, ["ahead", *scope]).drop("ahead")
+    """The nodes that share their label with another, each with the lowest such node as ``component``."""
+    groups = members.groupBy("ahead", *scope).agg(F.min("node").alias("component"), F.count("*").alias("size"))
+    return members.join(materialize(groups.where("size > 1")), ["ahead", *scope]).drop("ahead", "size")

@@ -65,37 +65,40 @@ def resume(warehouse: Warehouse, landing: Landing, dump_date: date | None = None
 def load_folder(warehouse: Warehouse, landing: Landing, folder: str, fill_id: int) -> None:
     """Load six files side by side, quarantine rejected lines and keep the first load's ``load_report``."""
     spark = warehouse.spark
-    parsed = {layout: parse_lines(landing.lines(f"{folder}/{layout.file_name}"), layout) for layout in LAYOUTS}
-    rejected = stack(map(rejected_lines, parsed.values())).withColumn("fill_id", F.lit(fill_id))
-    *reports, _ = concurrently(
-        spark,
-        *(partial(_load_file, warehouse, fill_id, layout, lines) for layout, lines in parsed.items()),
-        partial(warehouse.table("rejected_line").insert_missing, rejected, [fill_id]),
-    )
+    files = {layout: landing.lines(f"{folder}/{layout.file_name}") for layout in LAYOUTS}
+
+    def quarantine() -> None:
+        rejected = stack(rejected_lines(lines, layout) for layout, lines in files.items())
+        warehouse.table("rejected_line").insert_missing(rejected.withColumn("fill_id", F.lit(fill_id)), [fill_id])
+
+    loads = (partial(_load_file, warehouse, fill_id, layout, lines) for layout, lines in files.items())
+    *reports, _ = concurrently(spark, *loads, quarantine)
     rows = small_frame(spark, [(fill_id, folder, *report) for report in reports], SCHEMAS["load_report"].ddl)
     warehouse.table("load_report").insert_missing(rows, [fill_id])
 
 
-def _load_file(warehouse: Warehouse, fill_id: int, layout: Layout, parsed: DataFrame) -> FileReport:
+def _load_file(warehouse: Warehouse, fill_id: int, layout: Layout, lines: DataFrame) -> FileReport:
     """Store one file's rows, and count its lines in the same pass.
 
     The rejected lines travel through the aggregation as one group with a null key. All counting is
-    thus done after the shuffle, on rows that already say how many lines they stand for.
+    thus done after the shuffle, on rows that already say how many lines they stand for. What an
+    earlier try at this same load stored is not written again, but still counts as loaded.
     """
-    blanked = parsed.selectExpr("line_no", *(f"IF(problem IS NULL, {name}, NULL) AS {name}" for name in layout.fields))
+    fields = (f"IF(problem IS NULL, {name}, NULL) AS {name}" for name in layout.fields)
+    blanked = parse_lines(lines, layout).selectExpr("line_no", *fields)
     rows = first_per_key(blanked, layout.key, ["line_no"], copies="lines").withColumn("fill_id", F.lit(fill_id))
     table = warehouse.table(layout.table)
     if layout == LABELS:
-        stored = table.read().where(F.col("lang") == LABEL_LANG)
+        stored = table.read().where(F.col("lang") == LABEL_LANG).selectExpr("qid", "load_seq AS stored")
         rows = rows.selectExpr("*", f"'{LABEL_LANG}' AS lang", f"{fill_id * _LOAD_SEQ_STEP}L + line_no AS load_seq")
+        is_older = "coalesce(stored != load_seq, false)"
     else:
-        stored = table.open_for_append([fill_id])
+        stored = table.open_for_append([fill_id]).selectExpr(*layout.key, "true AS stored").distinct()
+        is_older = "false"
     is_sound = f"{layout.key[0]} IS NOT NULL"
-    # Only labels are shared between fills. Other stored rows come from an earlier try at this same load.
-    is_older = "is_stored IS NOT NULL" if layout == LABELS else "false"
     seen = Observation()
     table.append(
-        rows.join(stored.selectExpr(*layout.key, "true AS is_stored").distinct(), layout.key, "left")
+        rows.join(stored, layout.key, "left")
         .observe(
             seen,
             F.expr("coalesce(sum(lines), 0) AS line_count"),
@@ -104,7 +107,7 @@ def _load_file(warehouse: Warehouse, fill_id: int, layout: Layout, parsed: DataF
             F.expr(f"count_if({is_older}) AS already_stored"),
             F.expr(f"count_if({is_sound} AND NOT ({is_older})) AS loaded"),
         )
-        .where(f"{is_sound} AND is_stored IS NULL")
+        .where(f"{is_sound} AND stored IS NULL")
     )
     return FileReport(layout.file_name, **seen.get)
 

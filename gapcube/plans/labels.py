@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 from gapcube.model import CITIZENSHIP
 from gapcube.operators.keyed import first_per_key, last_per_key, upserted_rows
 from gapcube.operators.labels import LABEL_KEY, stored_labels, value_labels
+from gapcube.schemas import SCHEMAS
 from gapcube.session import concurrently
 from gapcube.sources.exports import write_json_map
 from gapcube.sources.landing import Landing
-from gapcube.sources.lists import PROJECT_LIST, label_catalog, project_list
+from gapcube.sources.lists import PROJECT_LIST, label_catalog, label_list, project_list
 from gapcube.sources.tables import Tables
 from gapcube.sources.warehouse import Warehouse
 
@@ -31,6 +32,11 @@ def correct_labels(warehouse: Warehouse, corrections: DataFrame) -> None:
     table.upsert(upserted_rows(table.read(), incoming, LABEL_KEY, ["label_text"]))
 
 
+def load_label_list(warehouse: Warehouse, lines: DataFrame, correct: bool = False) -> None:
+    """Load a hand-kept list of ``id``, ``label`` and ``lang``. Only with ``correct`` does it change stored labels."""
+    (correct_labels if correct else append_labels)(warehouse, SCHEMAS["entity_label"].conform(label_list(lines)))
+
+
 def refresh_catalog(warehouse: Warehouse, landing: Landing) -> None:
     """Replace ``wiki_project`` and ``label_catalog`` with what the hand-kept lists say now.
 

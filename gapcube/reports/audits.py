@@ -10,6 +10,7 @@ from gapcube.model import (
     BRIDGED,
     CITIZENSHIP,
     DEATH_YEAR,
+    EVERYONE,
     GENDER,
     OCCUPATION,
     PROJECT,
@@ -18,11 +19,12 @@ from gapcube.model import (
     dimensions_of,
     grouping_name,
 )
-from gapcube.operators.cube import cells_per_person, count_people, memberships, properties_column
+from gapcube.operators.cube import count_people, memberships, properties_column
 from gapcube.operators.dictionaries import with_long_rows
+from gapcube.operators.folding import FillSlots, folded_profiles, mask_name
 from gapcube.operators.keyed import stack
 from gapcube.operators.labels import stored_labels
-from gapcube.operators.people import PERSON_KEY, bridges_of, profiles, with_row_counts
+from gapcube.operators.people import bridges_of, with_row_counts
 from gapcube.operators.snapshots import rows_per_fill, with_totals
 from gapcube.session import materialize, small_frame
 from gapcube.sources.tables import Tables
@@ -113,34 +115,35 @@ def stored_row_counts(tables: Tables, fill_ids: Sequence[int], spec: CubeSpec =
 def suppression(tables: Tables, spec: CubeSpec = STANDARD_CUBE, size: int = 2) -> DataFrame:
     """What the threshold hides in each grouping of ``size`` dimensions, per fill and bias value.
 
-    ``hidden_people`` are those all of whose cells are hidden. They are found by matching people against
-    the hidden cells alone, each of which has only a few members.
+    ``hidden_people`` are those all of whose cells are hidden.
     """
     groupings = [grouping for grouping in spec.groupings if len(grouping) == size]
-    dimensions = dimensions_of(groupings)
-    group = ["fill_id", "grouped", spec.bias.column]
-    is_hidden = f"total < {spec.threshold(groupings[0]):d}"
-    # A person's lowest values mark exactly one of their cells, by which they are counted once.
-    is_first = " AND ".join(["true", *(f"({p.column} = get({p.list_column}, 0)) IS NOT FALSE" for p in dimensions if p.bridge)])
-    members = memberships(materialize(profiles(tables, [spec.bias, *dimensions])), groupings, spec.bias)
-    cell = [prop.column for prop in dimensions]
-    cells = materialize(members.groupBy(*group, *cell).agg(F.expr("count(*) AS total"), F.expr(f"count_if({is_first}) AS firsts")))
-    hidden_people = (
-        members.select(*group, "qid", F.struct(*cell).alias("cell"), cells_per_person(dimensions).alias("own_cells"))
-        .join(cells.where(is_hidden).select(*group, F.struct(*cell).alias("cell")), [*group, "cell"], "left_semi")
-        .groupBy(*dict.fromkeys([*PERSON_KEY, *group]), "own_cells")
-        .count()
-        .where("count = own_cells")
-        .selectExpr(*group, "1L AS hidden_people")
+    dimensions, threshold = dimensions_of(groupings), spec.threshold(groupings[0])
+    tables = tables.at(tables.fill_ids())
+    slots, is_member = FillSlots(tables.fill_ids()), mask_name(EVERYONE)
+    group = ["block", "grouped", spec.bias.column]
+    people = materialize(folded_profiles(tables, [spec.bias, *dimensions], [EVERYONE]))
+    members = memberships(people, groupings, spec.bias, [EVERYONE]).select(
+        *group, "qid", is_member, F.struct(*(prop.column for prop in dimensions)).alias("cell")
     )
+    cells = materialize(members.groupBy(*group, "cell").agg(slots.count(is_member, "total")))
+    shown = materialize(cells.selectExpr(*group, "cell", f"{slots.at_least('total', threshold)} AS shown").where("shown != 0"))
+    seen = (
+        members.join(shown, [*group, "cell"], "left")
+        .groupBy("qid", *group)
+        .agg(F.bit_or(is_member).alias("counted"), F.expr(f"bit_or({is_member} & coalesce(shown, 0)) AS shown"))
+        .groupBy(*group)
+        .agg(slots.count("counted", "people"), slots.count("counted & ~shown", "hidden_people"))
+    )
+    is_hidden = f"total < {threshold:d}"
     return (
-        stack([cells, hidden_people])
+        stack([slots.unfold(cells, "total").where("total > 0"), slots.unfold(seen, "people", "hidden_people").where("people > 0")])
         .groupBy("fill_id", properties_column(), spec.bias.column)
         .agg(
             F.expr("count(total) AS cells"),
             F.expr(f"count_if({is_hidden}) AS hidden_cells"),
             F.expr(f"sum(IF({is_hidden}, total, 0)) AS hidden_total"),
-            F.expr("sum(firsts) AS people"),
-            F.expr("count(hidden_people) AS hidden_people"),
+            F.expr("sum(people) AS people"),
+            F.expr("sum(hidden_people) AS hidden_people"),
         )
     )

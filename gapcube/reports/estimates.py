@@ -5,8 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gapcube.model import CITIZENSHIP, PROJECT, Grouping, dimensions_of, grouping_name
+from gapcube.model import CITIZENSHIP, EVERYONE, GENDER, PROJECT, Grouping, dimensions_of, grouping_name
 from gapcube.operators.cube import count_people, memberships, properties_column
+from gapcube.operators.folding import folded_profiles, mask_name
 from gapcube.operators.people import holders, profiles
 from gapcube.operators.projects import with_project
 from gapcube.session import concurrently, materialize, small_frame
@@ -24,14 +25,21 @@ def _project_members(tables: Tables) -> DataFrame:
     return holders(profiles(tables, [PROJECT]), PROJECT)
 
 
+def _folded_members(tables: Tables, groupings: Sequence[Grouping]) -> DataFrame:
+    people = folded_profiles(tables, [GENDER, *dimensions_of(groupings)], [EVERYONE])
+    return memberships(people, groupings, GENDER, [EVERYONE])
+
+
 def people_ever_covered(tables: Tables) -> DataFrame:
     """Per project and gender, an estimate of the distinct people over all fills, and the number of fills."""
     return (
-        _project_members(tables)
+        _folded_members(tables, [(PROJECT,)])
+        .groupBy("sitelink", "gender", "block")
+        .agg(_sketch("qid").alias("sketch"), F.bit_or(mask_name(EVERYONE)).alias("fills"))
         .groupBy("sitelink", "gender")
         .agg(
-            F.hll_sketch_estimate(_sketch("qid")).alias("people_estimate"),
-            F.expr("bigint(size(collect_set(fill_id))) AS fill_count"),
+            F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("people_estimate"),
+            F.sum(F.bit_count("fills")).alias("fill_count"),
         )
     )
 
@@ -76,7 +84,7 @@ def cube_size(snapshot: Tables, groupings: Sequence[Grouping]) -> DataFrame:
     dimensions = dimensions_of(groupings)
     cell = F.xxhash64("gender", *(prop.column for prop in dimensions))
     sizes = (
-        memberships(profiles(snapshot, dimensions), groupings)
+        _folded_members(snapshot, groupings)
         .groupBy("grouped")
         .agg(F.hll_sketch_estimate(_sketch(cell)).alias("cells_estimate"), F.expr("count(*) AS memberships"))
         .select(properties_column(), "cells_estimate", "memberships")

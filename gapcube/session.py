@@ -64,21 +64,39 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
     return f"{scratch_root(spark)}/{unique_name(purpose)}"
 
 
+def discard_scratch(spark: SparkSession) -> None:
+    """Remove the uniquely named folder that this process made for its scratch data, and nothing else."""
+    file_system, folder = hadoop_path(spark, scratch_root(spark))
+    file_system.delete(folder, True)
+
+
+def hadoop_path(spark: SparkSession, path: str) -> tuple[Any, Any]:
+    """A path's Hadoop ``FileSystem`` and ``Path`` objects, for the few things that Spark's readers cannot do."""
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    file_system, location = hadoop_path(spark, path)
+    return file_system.exists(location)
+
+
 def write_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Write a new Parquet table and return it as stored. An existing path is an error."""
     rows.write.parquet(path, partitionBy=list(partition_by) or None)
     return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
     """Compute the rows once, into the shared scratch folder.
 
     This cuts the lineage in a way that survives lost executors. Unlike a checkpoint, it also gives
     the planner the rows' true size, by which it chooses between a broadcast and a shuffle join.
+    The result belongs to ``spark``, by default the rows' own session.
     """
     path = scratch_path(rows.sparkSession, "stage")
     rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return (spark or rows.sparkSession).read.schema(rows.schema).parquet(path)
 
 
 def materialize_counting(rows: DataFrame, condition: str = "true") -> tuple[DataFrame, int]:

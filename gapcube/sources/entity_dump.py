@@ -17,6 +17,7 @@ _STATEMENTS = "array<struct<rank: string, mainsnak: struct<datavalue: struct<val
 _READ_PROPERTIES = (GENDER.id, CITIZENSHIP.id, INSTANCE_OF, OCCUPATION.id, SUBCLASS_OF, BIRTH_YEAR.id)
 _ENTITY = f"""
     id string,
+    misfit string,
     labels struct<{files.LABEL_LANG}: struct<value: string>>,
     sitelinks map<string, struct<site: string>>,
     claims struct<{", ".join(f"P{property_id}: {_STATEMENTS}" for property_id in _READ_PROPERTIES)}>"""
@@ -29,9 +30,11 @@ def parse_entities(lines: DataFrame, person_class: int = PERSON_CLASS) -> DataFr
     and of several dates the earliest year.
     """
     text = F.expr("rtrim(', \r', line_text)")
-    entities = lines.where(~text.isin("", "[", "]")).select("line_text", F.from_json(text, _ENTITY).alias("entity"))
-    # A dump that was cut off ends in half an entity, of which the lenient reader would keep the start.
-    is_readable = F.col("entity.id").isNotNull() & text.endswith("}")
+    entity = F.from_json(text, _ENTITY, {"columnNameOfCorruptRecord": "misfit"})
+    entities = lines.where(~text.isin("", "[", "]")).select("line_text", entity.alias("entity"))
+    # The reader keeps what it can of a line that does not fit. That is right for an empty map written as
+    # a list, but not for half an entity, so such a line counts only if it is valid JSON.
+    is_readable = F.isnotnull("entity.id") & (F.isnull("entity.misfit") | F.json_object_keys(text).isNotNull())
     return entities.select(
         F.when(is_readable, entity_number("entity.id")).alias("qid"),
         F.array_contains(_entities(INSTANCE_OF), person_class).alias("is_person"),

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from gapcube.errors import InputError
 from gapcube.fills import COMPACT_DATE, Fills
 from gapcube.functions.text import compact_date
-from gapcube.session import small_frame
+from gapcube.session import hadoop_path, small_frame
 from gapcube.sources.snapshot_files import FILE_NAMES
 from gapcube.sources.tables import Tables
 
@@ -88,8 +88,7 @@ class FolderLanding(Landing):
 
     def listing(self) -> DataFrame:
         # Spark's own file sources leave out empty files, which are valid here.
-        root = self.spark._jvm.org.apache.hadoop.fs.Path(self.root)
-        file_system = root.getFileSystem(self.spark._jsc.hadoopConfiguration())
+        file_system, root = hadoop_path(self.spark, self.root)
 
         def walk(folder, relative: str) -> Iterator[str]:
             entries = {status.getPath().getName(): status for status in file_system.listStatus(folder)}

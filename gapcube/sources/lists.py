@@ -70,6 +70,13 @@ def country_labels(exports: Mapping[str, DataFrame], codes_from: str = "en") ->
     return stack(labels).where("qid IS NOT NULL")
 
 
+def label_list(lines: DataFrame) -> DataFrame:
+    """A list of ``id``, ``label`` and ``lang`` as a delivery of labels, in the order of its lines."""
+    records = read_tsv(lines, {"qid": "id", "label_text": "label", "lang": "lang"})
+    typed = records.withColumn("qid", strict_integer("qid")).withColumnRenamed("line_no", "load_seq")
+    return typed.dropna(subset=["qid", "lang"])
+
+
 def snapshot_list(lines: DataFrame, table: str, columns: Mapping[str, str]) -> DataFrame:
     """A list as typed rows of a per-fill table, without the fill. A key's first line wins whole."""
     schema = SCHEMAS[table]

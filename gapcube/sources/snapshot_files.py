@@ -16,6 +16,7 @@ from gapcube.functions.escapes import NULL_MARKER, decode_label, encode_label, i
 from gapcube.functions.text import strict_integer
 from gapcube.operators.keyed import first_per_key, stack
 from gapcube.schemas import SCHEMAS
+from gapcube.session import materialize
 
 LINE_COLUMNS = ["file_path", "line_no", "line_text"]
 
@@ -62,57 +63,70 @@ def dated_lines(lines: DataFrame, *layouts: Layout) -> DataFrame:
 
 
 def parse_lines(lines: DataFrame, layout: Layout) -> DataFrame:
-    """Add the layout's typed fields to each line, and ``problem``, which is null unless the line is rejected.
+    """Add the layout's typed fields to each line, with ``problem`` and ``flaw``.
 
-    A line is rejected for a 'bad_key' or a 'bad_label'. Any other bad or missing field is null, and
-    extra fields are ignored.
+    A line is rejected if it has a ``problem``: a 'bad_key' or a 'bad_label'. A ``flaw`` is repaired:
+    with a wrong 'field_count', missing fields are null and extra ones ignored, and a 'bad_value' is null.
     """
     if layout == LABELS:
-        rest = F.get(F.split("line_text", ",", 2), 1)
-        values = {"qid": strict_integer(F.substring_index("line_text", ",", 1)), "label_text": decode_label(rest)}
-        other_problem = F.when(~is_complete_label(rest), "bad_label")
+        split = lines.selectExpr("*", "split(line_text, ',', 2) AS fields")
+        values = [strict_integer(_field(0)), decode_label(_field(1))]
+        bad_label, flaw = ~is_complete_label(_field(1)), "string(NULL)"
     else:
+        split = lines.selectExpr("*", "split(line_text, ',') AS fields")
         types = SCHEMAS[layout.table].columns
-        values = {name: _typed(_field(index), types[name]) for index, name in enumerate(layout.fields)}
-        other_problem = F.lit(None)
-    lacks_key = F.expr(" OR ".join(f"{name} IS NULL" for name in layout.key))
-    return lines.withColumns(values).withColumn("problem", F.when(lacks_key, "bad_key").otherwise(other_problem))
+        values = [_typed(index, types[name]) for index, name in enumerate(layout.fields)]
+        unread = " OR ".join(f"({name} IS NULL AND {_is_given(index)})" for index, name in enumerate(layout.fields))
+        flaw = f"CASE WHEN size(fields) != {len(values)} THEN 'field_count' WHEN {unread} THEN 'bad_value' END"
+        bad_label = F.lit(False)
+    lacks_key = " OR ".join(f"{name} IS NULL" for name in layout.key)
+    # Catalyst would copy plain columns' expressions into every filter on them. Behind a one-row
+    # generator, each line is split and matched once.
+    typed = F.inline(F.array(F.struct(*values, bad_label))).alias(*layout.fields, "bad_label")
+    return split.select("*", typed).selectExpr(
+        "* EXCEPT (fields, bad_label)",
+        f"CASE WHEN {lacks_key} THEN 'bad_key' WHEN bad_label THEN 'bad_label' END AS problem",
+        f"{flaw} AS flaw",
+    )
 
 
-def accepted_rows(parsed: DataFrame, layout: Layout, scope: Sequence[str] = ("folder",)) -> DataFrame:
+def accepted_rows(lines: DataFrame, layout: Layout, scope: Sequence[str] = ("folder",)) -> DataFrame:
     """Per ``scope`` and key, the fields and ``line_no`` of the first line that is not rejected."""
-    sound = parsed.where("problem IS NULL").select(*scope, *layout.fields, "line_no")
+    sound = parse_lines(lines, layout).where("problem IS NULL").select(*scope, *layout.fields, "line_no")
     return first_per_key(sound, [*layout.key, *scope], ["line_no"])
 
 
-def rejected_lines(parsed: DataFrame) -> DataFrame:
-    """The rejected lines as they came, with their ``problem``."""
-    return parsed.where("problem IS NOT NULL").select(*LINE_COLUMNS, "problem")
+def rejected_lines(lines: DataFrame, layout: Layout) -> DataFrame:
+    """The rejected lines as they came, with their ``problem``. One cheap match clears the ordinary lines."""
+    doubtful = lines.where(~F.col("line_text").rlike(_ordinary_start(layout)))
+    return parse_lines(doubtful, layout).where("problem IS NOT NULL").select(*LINE_COLUMNS, "problem")
 
 
 def load_dated_files(lines: DataFrame, layouts: Sequence[Layout], quarantine: str) -> dict[Layout, DataFrame]:
     """The typed rows of every dated folder's files. Rejected lines go to a new table at ``quarantine``."""
-    parsed = {layout: parse_lines(dated_lines(lines, layout), layout) for layout in layouts}
-    stack(map(rejected_lines, parsed.values())).write.parquet(quarantine)
-    return {layout: accepted_rows(rows, layout).select("folder", *layout.fields) for layout, rows in parsed.items()}
+    files = {layout: dated_lines(lines, layout) for layout in layouts}
+    stack(rejected_lines(own, layout) for layout, own in files.items()).write.parquet(quarantine)
+    return {layout: accepted_rows(own, layout).select("folder", *layout.fields) for layout, own in files.items()}
 
 
 def faulty_lines(lines: DataFrame, layouts: Sequence[Layout] = (PEOPLE, *PAIR_LAYOUTS)) -> DataFrame:
-    """Every line of the dated folders' unquoted files that a load would drop or repair.
+    """Every line of the dated folders' files that a load would drop or repair.
 
     ``problem`` is the first that applies of 'bad_key', 'repeated_key', 'field_count' and 'bad_value'.
-    Lines meet the first line of their key by position, which is unique, so a key that fills a third
-    of a file skews neither the aggregation nor the join.
+    Repeated keys are found by aggregation and joined back, as a window would put all the copies of a
+    key into one task. While such keys are few, the lines and their text are not shuffled at all.
     """
-    checked = stack(_checked(dated_lines(lines, layout), layout) for layout in layouts)
-    firsts = (
-        checked.groupBy("owner", "member", "file_path")
-        .agg(F.min("line_no").alias("line_no"))
-        .selectExpr("line_no", "file_path", "true AS is_first")
+    key = ["owner", "member", "file_path"]
+    parsed = stack(
+        parse_lines(dated_lines(lines, layout), layout).select(
+            *LINE_COLUMNS, F.col(layout.key[0]).alias("owner"), F.concat_ws(",", *layout.key[1:]).alias("member"), "problem", "flaw"
+        )
+        for layout in layouts
     )
+    keys = parsed.where("problem IS NULL").groupBy(*key).agg(F.min("line_no").alias("first_line"), F.count("*").alias("copies"))
     return (
-        checked.join(firsts.hint("merge"), ["line_no", "file_path"], "left")
-        .selectExpr(*LINE_COLUMNS, "coalesce(problem, IF(is_first, flaw, 'repeated_key')) AS problem")
+        parsed.join(materialize(keys.where("copies > 1")), key, "left")
+        .selectExpr(*LINE_COLUMNS, "coalesce(problem, IF(line_no > first_line, 'repeated_key', flaw)) AS problem")
         .where("problem IS NOT NULL")
     )
 
@@ -126,21 +140,23 @@ def format_lines(rows: DataFrame, layout: Layout) -> DataFrame:
     return rows.select(F.concat_ws(",", *fields).alias("value"))
 
 
-def _checked(lines: DataFrame, layout: Layout) -> DataFrame:
-    """Lines in a shape that all layouts share: the key as ``owner`` and ``member``, and any repairable ``flaw``."""
-    flaw = F.when(F.size(F.split("line_text", ",")) != len(layout.fields), "field_count")
-    for index in range(layout.key_length, len(layout.fields)):
-        flaw = flaw.when(F.isnull(layout.fields[index]) & _typed(_field(index), "string").isNotNull(), "bad_value")
-    owner, *member = layout.key
-    key = [F.col(owner).alias("owner"), F.concat_ws(",", *member).alias("member")]
-    return parse_lines(lines, layout).select(*LINE_COLUMNS, *key, "problem", flaw.alias("flaw"))
+def _ordinary_start(layout: Layout) -> str:
+    """A pattern that only sound lines match, and nearly all of those."""
+    number, text = "[0-9]{1,18}", r'[^,"\\]++'
+    types = SCHEMAS[layout.table].columns
+    deciding = layout.fields if layout == LABELS else layout.key
+    return r"\A" + ",".join(text if types[name] == "string" else number for name in deciding) + r"(?:,|\z)"
 
 
 def _field(index: int) -> Column:
-    return F.get(F.split("line_text", ","), index)
+    return F.expr(f"get(fields, {index})")
+
+
+def _is_given(index: int) -> str:
+    return f"get(fields, {index}) NOT IN ('', r'{NULL_MARKER}')"
 
 
-def _typed(text: Column, data_type: str) -> Column:
+def _typed(index: int, data_type: str) -> Column:
     if data_type == "string":
-        return F.when(~text.isin("", NULL_MARKER), text)
-    return strict_integer(text, data_type)
+        return F.when(F.expr(_is_given(index)), _field(index))
+    return strict_integer(_field(index), data_type)

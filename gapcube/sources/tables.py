@@ -46,6 +46,10 @@ class Tables(ABC):
         """The tables at every published fill."""
         return self.at(ids_of(self.fills().published()))
 
+    def fill_ids(self) -> list[int]:
+        """Ids that include every fill with people."""
+        return self.populated_fill_ids()
+
     def populated_fill_ids(self) -> list[int]:
         """The ids under which ``human`` has rows, ascending."""
         return sorted(row.fill_id for row in self.read("human").select("fill_id").distinct().collect())
@@ -81,6 +85,9 @@ class _Restricted(Tables):
         self._source = source
         self._fill_ids = fill_ids
 
+    def fill_ids(self) -> list[int]:
+        return self._fill_ids
+
     def read(self, name: str) -> DataFrame:
         rows = self._source.read(name)
         return rows.where(in_fills(self._fill_ids)) if SCHEMAS[name].per_fill or name == "fills" else rows

@@ -8,6 +8,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from gapcube.errors import FillError
 from gapcube.fills import Fill, ids_of
 from gapcube.operators.labels import stored_labels
 from gapcube.schemas import PEOPLE_TABLES, SCHEMAS
@@ -80,6 +81,8 @@ class Warehouse(Tables):
 
     def import_tables(self, source: Tables) -> None:
         """Seed a new warehouse with everything the source holds. The fills are registered last."""
+        if ids_of(self.fills()):
+            raise FillError(f"{self.database} already holds fills")
         self.copy_fills(source, SNAPSHOT_TABLES, ids_of(source.fills()))
         self.table("wiki_project").replace(source.read("wiki_project"))
         self.table("entity_label").replace(stored_labels(source.read("entity_label")))

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import cached_property, partial
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,7 +14,7 @@ from gapcube.operators.keyed import first_per_key, stack
 from gapcube.operators.people import PERSON_KEY, with_row_counts
 from gapcube.operators.projects import with_project
 from gapcube.schemas import SCHEMAS, table
-from gapcube.session import concurrently
+from gapcube.session import concurrently, materialize
 from gapcube.sources import snapshot_files as files
 from gapcube.sources.managed import KeyedTable
 from gapcube.streaming.job import StreamJob, add_once, signed, upsert_once
@@ -35,9 +35,8 @@ class ProjectMetrics(StreamJob):
         total_linked="bigint",
     )
 
-    @cached_property
-    def counts(self) -> KeyedTable:
-        return self._table("project_metrics", self.SCHEMA)
+    def _open_tables(self) -> None:
+        self.counts = self._table("project_metrics", self.SCHEMA)
 
     def start(self, sitelinks: DataFrame, links_repeat: bool = True) -> StreamingQuery:
         """Unless ``links_repeat``, the state is just the counts instead of every link seen."""
@@ -76,13 +75,9 @@ class CitizenshipCoverage(StreamJob):
         covered_sitelinks="bigint",
     )
 
-    @cached_property
-    def people(self) -> KeyedTable:
-        return self._table("citizenship_people", self.PEOPLE)
-
-    @cached_property
-    def counts(self) -> KeyedTable:
-        return self._table("citizenship_coverage", self.COUNTS)
+    def _open_tables(self) -> None:
+        self.people = self._table("citizenship_people", self.PEOPLE)
+        self.counts = self._table("citizenship_coverage", self.COUNTS)
 
     def start(self, human: DataFrame, citizenships: DataFrame) -> StreamingQuery:
         people = (
@@ -125,13 +120,9 @@ class DumpIngest(StreamJob):
     LAYOUTS = (files.PEOPLE, *files.PAIR_LAYOUTS)
     QUARANTINE = table("file_path", "line_no", **SCHEMAS["file_line"].columns, problem="string")
 
-    @cached_property
-    def targets(self) -> dict[files.Layout, KeyedTable]:
-        return {layout: self._target(layout) for layout in self.LAYOUTS}
-
-    @cached_property
-    def quarantine(self) -> KeyedTable:
-        return self._table("landed_rejected_line", self.QUARANTINE)
+    def _open_tables(self) -> None:
+        self.targets = {layout: self._target(layout) for layout in self.LAYOUTS}
+        self.quarantine = self._table("landed_rejected_line", self.QUARANTINE)
 
     def start(self, lines: DataFrame) -> StreamingQuery:
         return self._start(files.dated_lines(lines, *self.LAYOUTS), self._store)
@@ -157,17 +148,12 @@ class DumpIngest(StreamJob):
         return self._table(f"landed_{layout.name}", schema, _lowest_line_wins)
 
     def _store(self, batch: DataFrame, version: int) -> None:
-        lines = batch.persist()
-        try:
-            parsed = {
-                layout: files.parse_lines(lines.where(f"endswith(file_path, '/{layout.file_name}')"), layout)
-                for layout in self.LAYOUTS
-            }
-            writes = {self.targets[layout]: files.accepted_rows(rows, layout) for layout, rows in parsed.items()}
-            writes[self.quarantine] = stack(map(files.rejected_lines, parsed.values())).distinct()
-            concurrently(batch.sparkSession, *(partial(upsert_once, *write, version) for write in writes.items()))
-        finally:
-            lines.unpersist()
+        # Staged as Parquet, the batch is read once and each target then skips the others' row groups.
+        staged = materialize(batch, self.warehouse.spark)
+        lines = {layout: staged.where(f"endswith(file_path, '/{layout.file_name}')") for layout in self.LAYOUTS}
+        writes = {self.targets[layout]: files.accepted_rows(own, layout) for layout, own in lines.items()}
+        writes[self.quarantine] = stack(files.rejected_lines(own, layout) for layout, own in lines.items()).distinct()
+        concurrently(self.warehouse.spark, *(partial(upsert_once, *write, version) for write in writes.items()))
 
 
 def _lowest_line_wins(rows: DataFrame, key: Sequence[str]) -> DataFrame:

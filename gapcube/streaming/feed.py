@@ -2,10 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
 from datetime import timedelta
-from functools import cached_property, partial
-from typing import Any
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,8 +14,6 @@ from gapcube.operators.changes import as_profiles, edited_since, newest_revision
 from gapcube.operators.people import profiles
 from gapcube.operators.projects import with_unknown_code
 from gapcube.schemas import table
-from gapcube.sources.managed import KeyedTable
-from gapcube.sources.warehouse import Warehouse
 from gapcube.streaming.job import StreamJob, add_once, signed, upsert_once
 
 _REVISION = {"qid": "bigint", "revision_id": "bigint", "edited_at": "timestamp", "is_deleted": "boolean"}
@@ -28,9 +24,8 @@ class CurrentPeople(StreamJob):
 
     SCHEMA = table("qid", **_REVISION, gender="bigint", year_of_birth="int", year_of_death="int", sitelink_count="int")
 
-    @cached_property
-    def people(self) -> KeyedTable:
-        return self._table("current_people", self.SCHEMA)
+    def _open_tables(self) -> None:
+        self.people = self._table("current_people", self.SCHEMA)
 
     def start(self, changes: DataFrame) -> StreamingQuery:
         newest = newest_revisions(as_profiles(changes).select(*self.SCHEMA.columns))
@@ -54,9 +49,8 @@ class HourlyEdits(StreamJob):
         late_revisions="bigint",
     )
 
-    @cached_property
-    def counts(self) -> KeyedTable:
-        return self._table("hourly_edits", self.SCHEMA)
+    def _open_tables(self) -> None:
+        self.counts = self._table("hourly_edits", self.SCHEMA)
 
     def start(self, changes: DataFrame, late_after: timedelta = timedelta(hours=1)) -> StreamingQuery:
         # Streams have no distinct counts. Each delivery becomes a mark for its revision and one for its
@@ -96,9 +90,8 @@ class NewProjectAlerts(StreamJob):
         revisions="bigint",
     )
 
-    @cached_property
-    def alerts(self) -> KeyedTable:
-        return self._table("new_project_alerts", self.SCHEMA)
+    def _open_tables(self) -> None:
+        self.alerts = self._table("new_project_alerts", self.SCHEMA)
 
     def start(self, changes: DataFrame) -> StreamingQuery:
         links = changes.where("NOT is_deleted").selectExpr("edited_at", "revision_id", "qid", "explode(sitelinks) AS sitelink")
@@ -137,11 +130,11 @@ class LiveMetrics(StreamJob):
         live_total="bigint",
     )
 
-    def __init__(self, warehouse: Warehouse, checkpoint: str, trigger: Mapping[str, Any] | None = None):
-        self.fill = warehouse.fills().latest()
-        super().__init__(warehouse, f"{checkpoint}/fill-{self.fill.fill_id}", trigger)
-        suffix = f"{self.fill.fill_id}".replace("-", "_")
-        self.base = warehouse.at([self.fill.fill_id])
+    def _open_tables(self) -> None:
+        self.fill = self.warehouse.fills().latest()
+        self.base = self.warehouse.at([self.fill.fill_id])
+        self.checkpoint = f"{self.checkpoint}/fill-{self.fill.fill_id}"
+        suffix = str(self.fill.fill_id).replace("-", "_")
         self.people = self._table(f"live_people_{suffix}", self.PEOPLE)
         self.counts = self._table(f"live_metrics_{suffix}", self.COUNTS)
 

@@ -6,6 +6,7 @@ as a job's checkpoint, and is kept on disk in RocksDB rather than on the executo
 
 from __future__ import annotations
 
+from abc import ABC, abstractmethod
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from typing import Any
@@ -17,6 +18,7 @@ from pyspark.sql.streaming import StreamingQuery
 from gapcube.errors import IntegrityError
 from gapcube.operators.keyed import stack
 from gapcube.schemas import TableSchema
+from gapcube.session import path_exists
 from gapcube.sources.managed import KeyedTable, newest_version_wins
 from gapcube.sources.warehouse import Warehouse
 
@@ -32,7 +34,7 @@ STATE_DEFAULTS = {
 COMPACT_AFTER = 16
 
 
-class StreamJob:
+class StreamJob(ABC):
     """A stream that maintains tables in a warehouse. Its ``checkpoint`` folder and those tables belong together.
 
     ``trigger`` holds the arguments of ``DataStreamWriter.trigger``; by default the job catches up and stops.
@@ -45,6 +47,19 @@ class StreamJob:
         self.checkpoint = checkpoint
         self.trigger = dict(trigger or {"availableNow": True})
         self._tables: list[KeyedTable] = []
+        self._open_tables()
+
+    @abstractmethod
+    def start(self, *streams: DataFrame) -> StreamingQuery:
+        """Start reading the streams where the checkpoint left off."""
+
+    @abstractmethod
+    def result(self) -> DataFrame:
+        """The current result, from the stored tables."""
+
+    @abstractmethod
+    def _open_tables(self) -> None:
+        """Declare the job's tables with :meth:`_table`."""
 
     def _table(
         self, name: str, schema: TableSchema, merge: Callable[[DataFrame, Sequence[str]], DataFrame] = newest_version_wins
@@ -60,6 +75,8 @@ class StreamJob:
             for table in self._tables:
                 table.compact(COMPACT_AFTER)
 
+        if any(table.version > 0 for table in self._tables) and not path_exists(self.warehouse.spark, self.checkpoint):
+            raise IntegrityError(f"the tables were written under another checkpoint than {self.checkpoint}")
         writer = rows.writeStream.outputMode("update").foreachBatch(on_batch).trigger(**self.trigger)
         with _defaults(rows.sparkSession, STATE_DEFAULTS):
             return writer.option("checkpointLocation", self.checkpoint).start()
