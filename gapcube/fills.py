@@ -8,9 +8,10 @@ from __future__ import annotations
 
 import json
 from collections.abc import Iterable, Iterator
-from dataclasses import dataclass, field, replace
+from dataclasses import dataclass, replace
 from datetime import date, timedelta
 from enum import IntEnum, StrEnum
+from functools import cached_property
 from typing import Any
 
 from gapcube.errors import FillError
@@ -35,27 +36,24 @@ class FillState(StrEnum):
 
 @dataclass(frozen=True)
 class Fill:
-    """One version of a snapshot. ``detail`` holds its state and provenance."""
+    """One version of a snapshot: a row of the ``fills`` table."""
 
     fill_id: int
     dump_date: date
     fill_type: int = FillType.DUMP
-    detail: dict[str, Any] = field(default_factory=dict)
+    detail_text: str | None = None
 
-    @classmethod
-    def from_row(cls, fill_id: int, dump_date: date, fill_type: int, detail: str | None) -> Fill:
-        """Read a row of the ``fills`` table. A detail that is no JSON object says nothing."""
+    @cached_property
+    def detail(self) -> dict[str, Any]:
+        """The fill's state and provenance. Text that is no JSON object says nothing."""
         try:
-            parsed = json.loads(detail or "{}")
+            parsed = json.loads(self.detail_text or "{}")
         except ValueError:
-            parsed = {}
-        return cls(fill_id, dump_date, fill_type, parsed if isinstance(parsed, dict) else {})
-
-    def to_row(self) -> tuple[int, date, int, str]:
-        return self.fill_id, self.dump_date, int(self.fill_type), json.dumps(self.detail)
+            return {}
+        return parsed if isinstance(parsed, dict) else {}
 
     def with_detail(self, **changes: Any) -> Fill:
-        return replace(self, detail={**self.detail, **changes})
+        return replace(self, detail_text=json.dumps(self.detail | changes))
 
     @property
     def state(self) -> FillState:

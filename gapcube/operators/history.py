@@ -128,3 +128,19 @@ def fact_intervals(people: DataFrame, series: Sequence[Fill]) -> DataFrame:
             f"coalesce(ends, {len(series)}) - position AS fill_count",
         )
     )
+
+
+def restore_profiles(intervals: DataFrame, series: Sequence[Fill], wanted: Sequence[Fill]) -> DataFrame:
+    """The people of the wanted fills, rebuilt from the :func:`fact_intervals` of their series alone."""
+    held = f"slice({_fill_ids(series)}, int(array_position({_fill_ids(series)}, first_fill_id)), fill_count)"
+
+    def value(prop: Property) -> str:
+        own = f"CAST(IF(property_id = {prop.id}, fact_value, NULL) AS {prop.data_type})"
+        return f"sort_array(collect_list({own})) AS {prop.list_column}" if prop.bridge else f"max({own}) AS {prop.column}"
+
+    return (
+        intervals.selectExpr("*", f"explode(array_intersect({held}, {_fill_ids(wanted)})) AS fill_id")
+        .groupBy("qid", "fill_id")
+        .agg(*(F.expr(value(prop)) for prop in PROPERTIES))
+        .select("fill_id", "qid", *map(_field, PROPERTIES))
+    )

@@ -12,7 +12,7 @@ from gapcube.fills import Fill, FillState
 from gapcube.model import BRIDGED
 from gapcube.operators.keyed import first_per_key, stack
 from gapcube.operators.people import bridge_rows
-from gapcube.plans.lifecycle import open_fill, stage
+from gapcube.plans.lifecycle import open_fill, run_stages
 from gapcube.schemas import SCHEMAS
 from gapcube.session import concurrently, materialize, small_frame
 from gapcube.sources.landing import Landing, parsed_folder
@@ -52,9 +52,8 @@ def ingest(
     landing.require_complete(folder)
     fill = warehouse.fills().dumps().on_date(dump_date, *reuse)
     fill = fill or open_fill(warehouse, dump_date, "ingest", detection_type=detection_type)
-    with stage(warehouse, fill.fill_id, "load", extant_csvs=FILE_NAMES):
-        load_folder(warehouse, landing, folder, fill.fill_id)
-    return warehouse.fills()[fill.fill_id]
+    load = partial(load_folder, warehouse, landing, folder, fill.fill_id)
+    return run_stages(warehouse, fill.fill_id, {"load": load}, extant_csvs=FILE_NAMES)
 
 
 def resume(warehouse: Warehouse, landing: Landing, dump_date: date | None = None) -> Fill:

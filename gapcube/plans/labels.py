@@ -5,11 +5,12 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gapcube.model import CITIZENSHIP
+from gapcube.model import CITIZENSHIP, PROJECT
+from gapcube.operators.dictionaries import cells_to_long
 from gapcube.operators.keyed import first_per_key, last_per_key, upserted_rows
 from gapcube.operators.labels import LABEL_KEY, stored_labels, value_labels
 from gapcube.schemas import SCHEMAS
-from gapcube.session import concurrently
+from gapcube.session import concurrently, materialize_counting
 from gapcube.sources.exports import write_json_map
 from gapcube.sources.landing import Landing
 from gapcube.sources.lists import PROJECT_LIST, label_catalog, label_list, project_list
@@ -50,6 +51,18 @@ def refresh_catalog(warehouse: Warehouse, landing: Landing) -> None:
         partial(warehouse.table("wiki_project").replace, projects),
         partial(warehouse.table("label_catalog").replace, label_catalog(landing)),
     )
+    _encode_new_projects(warehouse)
+
+
+def _encode_new_projects(warehouse: Warehouse) -> None:
+    """Fill in the long-form values of cells that were registered before their project was listed."""
+    long = warehouse.table("cell_long")
+    if long.version >= 0:
+        unencoded = warehouse.read("cell").join(long.read().where("cell_value IS NULL"), "aggregations_id", "left_semi")
+        rows = cells_to_long(unencoded, warehouse.read("wiki_project"))
+        encoded, found = materialize_counting(rows.where(f"property_id = {PROJECT.id} AND cell_value IS NOT NULL"))
+        if found:
+            long.upsert(encoded)
 
 
 def export_maps(tables: Tables, folder: str, lang: str = "en") -> dict[str, str]:

@@ -1,8 +1,7 @@
 """The life of a fill: it is opened as building, passes through recorded stages and is published."""
 
 import logging
-from collections.abc import Iterator
-from contextlib import contextmanager
+from collections.abc import Callable, Mapping
 from datetime import UTC, date, datetime
 from typing import Any
 
@@ -21,34 +20,42 @@ def open_fill(
 ) -> Fill:
     """Register a building fill under the next id. Readers of the latest snapshot do not see it."""
     detail = {"active": None, "opened_by": opened_by, "fill_process_dt": f"{datetime.now(UTC):{COMPACT_DATE}}"}
-    fill = Fill(warehouse.fills().next_id, dump_date, fill_type, detail | provenance)
+    fill = Fill(warehouse.fills().next_id, dump_date, fill_type).with_detail(**detail, **provenance)
     warehouse.save_fills(fill)
     log.info("opened fill %d for %s", fill.fill_id, dump_date)
     return fill
 
 
-@contextmanager
-def stage(warehouse: Warehouse, fill_id: int, name: str, **provenance: Any) -> Iterator[None]:
-    """Record the block's start, end, duration and error on the fill. An error is raised again."""
+def run_stages(warehouse: Warehouse, fill_id: int, stages: Mapping[str, Callable[[], object]], **provenance: Any) -> Fill:
+    """Run named actions in order, recording on the fill each one's start, end, duration and error.
 
-    def save(record: dict[str, Any]) -> None:
+    An error is raised again, so no later stage runs. Returns the fill as it then stands.
+    """
+    records: dict[str, dict[str, Any]] = {}
+
+    def save() -> None:
         fill = warehouse.fills()[fill_id]
-        warehouse.save_fills(fill.with_detail(stages=fill.stages | {name: record}, **provenance))
+        warehouse.save_fills(fill.with_detail(stages=fill.stages | records, **provenance))
 
-    started = datetime.now(UTC)
-    opening = {"start": f"{started:{STAGE_TIME}}", "end": None}
-    save(opening)
-    failure = None
     try:
-        yield
-    except BaseException as error:
-        failure = describe_error(error)
-        raise
+        for name, action in stages.items():
+            started = datetime.now(UTC)
+            records[name] = {"start": f"{started:{STAGE_TIME}}", "end": None, "exception": None}
+            # This write also records the end of the stage before.
+            save()
+            try:
+                action()
+            except BaseException as error:
+                records[name]["exception"] = describe_error(error)
+                raise
+            finally:
+                ended = datetime.now(UTC)
+                records[name] |= {"end": f"{ended:{STAGE_TIME}}", "total": (ended - started).total_seconds()}
+                log.info("stage %s of fill %d: %s", name, fill_id, records[name])
     finally:
-        ended = datetime.now(UTC)
-        seconds = (ended - started).total_seconds()
-        save(opening | {"end": f"{ended:{STAGE_TIME}}", "total": seconds, "exception": failure})
-        log.info("stage %s of fill %d %s after %.1f s", name, fill_id, "failed" if failure else "ended", seconds)
+        if records:
+            save()
+    return warehouse.fills()[fill_id]
 
 
 def describe_error(error: BaseException) -> str:

@@ -11,7 +11,7 @@ from gapcube.fills import Fill, FillType
 from gapcube.model import BRIDGED
 from gapcube.operators.changes import as_profiles, edited_since, newest_revisions
 from gapcube.operators.people import bridge_rows
-from gapcube.plans.lifecycle import open_fill, stage
+from gapcube.plans.lifecycle import open_fill, run_stages
 from gapcube.schemas import SCHEMAS
 from gapcube.session import concurrently, materialize
 from gapcube.sources.warehouse import Warehouse
@@ -40,9 +40,9 @@ def merge_recent_changes(warehouse: Warehouse, changes: DataFrame) -> Merge:
         day = base.dump_date if last_edit is None else datetime.fromtimestamp(last_edit, UTC).date()
         fill = open_fill(warehouse, day, "recent_changes", FillType.RECENT_CHANGES, merged_from=source)
     if not fill.has_finished("load"):
-        with stage(warehouse, fill.fill_id, "load"):
-            _write_tables(warehouse, base.fill_id, revisions, fill.fill_id)
-    return Merge(warehouse.fills()[fill.fill_id], base, revisions)
+        load = partial(_write_tables, warehouse, base.fill_id, revisions, fill.fill_id)
+        fill = run_stages(warehouse, fill.fill_id, {"load": load})
+    return Merge(fill, base, revisions)
 
 
 def _write_tables(warehouse: Warehouse, base_id: int, revisions: DataFrame, fill_id: int) -> None:

@@ -13,6 +13,8 @@ log = logging.getLogger(__name__)
 KEEP_DAYS = 90
 MAX_FILLS_PER_RUN = 5
 
+_DELETED = "deleted"
+
 
 def purge_old_fills(
     warehouse: Warehouse,
@@ -32,24 +34,28 @@ def purge_old_fills(
     due = warehouse.fills().expired(as_of, keep_days)[:max_fills]
     if dry_run or not due:
         return due
-    records: dict[int, Fill] = {}
+    statuses: dict[Fill, dict[str, str]] = {}
     try:
         for fill in due:
-            status: dict[str, str] = {}
-            records[fill.fill_id] = fill.with_detail(deletion_status=status)
-            _delete_rows(warehouse, fill.fill_id, status)
-            records[fill.fill_id] = fill.with_detail(deletion_status=status, deleted_date=as_of.isoformat())
-            log.info("purged fill %d of %s", fill.fill_id, fill.dump_date)
+            _delete_rows(warehouse, fill, statuses.setdefault(fill, {}))
     finally:
-        warehouse.save_fills(*records.values())
-    return list(records.values())
+        recorded = [_with_status(fill, status, as_of) for fill, status in statuses.items()]
+        warehouse.save_fills(*recorded)
+    return recorded
 
 
-def _delete_rows(warehouse: Warehouse, fill_id: int, status: dict[str, str]) -> None:
+def _delete_rows(warehouse: Warehouse, fill: Fill, status: dict[str, str]) -> None:
     for name in PEOPLE_TABLES:
         try:
-            warehouse.table(name).delete_fill(fill_id)
+            warehouse.table(name).delete_fill(fill.fill_id)
         except Exception as error:
             status[name] = describe_error(error)
             raise
-        status[name] = "deleted"
+        status[name] = _DELETED
+    log.info("purged fill %d of %s", fill.fill_id, fill.dump_date)
+
+
+def _with_status(fill: Fill, status: dict[str, str], as_of: date) -> Fill:
+    fill = fill.with_detail(deletion_status=status)
+    is_done = all(status.get(name) == _DELETED for name in PEOPLE_TABLES)
+    return fill.with_detail(deleted_date=as_of.isoformat()) if is_done else fill

@@ -6,7 +6,7 @@ from datetime import UTC, date, datetime
 from gapcube.errors import FillError
 from gapcube.fills import Fill, FillState, ids_of
 from gapcube.plans.ingest import load_folder
-from gapcube.plans.lifecycle import open_fill, publish, stage
+from gapcube.plans.lifecycle import open_fill, publish, run_stages
 from gapcube.plans.metrics import missing_results, store_metrics
 from gapcube.plans.occupations import add_superclasses
 from gapcube.plans.parse import parse_dump
@@ -122,7 +122,4 @@ def _run_steps(
         purge_old_fills(warehouse, as_of or datetime.now(UTC).date(), settings.keep_days, settings.max_purged_fills)
 
     actions = {"parse": parse, "load": load, "metrics": metrics, "publish": publish_if_complete, "retention": retention}
-    for step in steps:
-        with stage(warehouse, fill_id, step):
-            actions[step]()
-    return warehouse.fills()[fill_id]
+    return run_stages(warehouse, fill_id, {step: actions[step] for step in steps})

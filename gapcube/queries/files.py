@@ -3,8 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from gapcube.operators.keyed import stack
+from gapcube.plans.retention import KEEP_DAYS
+from gapcube.queries.jobs import RUN_DATE
 from gapcube.session import scratch_path
-from gapcube.sources.landing import TableLanding, dump_dates, folder_status
+from gapcube.sources.landing import TableLanding, dump_dates, folder_expiry, folder_status
 from gapcube.sources.snapshot_files import LABEL_LANG, LABELS, PAIR_LAYOUTS, PEOPLE, Layout, faulty_lines, load_dated_files
 from gapcube.sources.tables import TableFolder
 
@@ -21,6 +23,12 @@ def validate_dump_folders(spark: SparkSession, data_dir: str) -> DataFrame:
     return folder_status(TableLanding(tables).listing(), tables.read("file_line"))
 
 
+def parser_output_expiry(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How large each dated parser output folder is, until when it is kept, and whether it may be cleared."""
+    fills = TableFolder(spark, data_dir).fills()
+    return folder_expiry(validate_dump_folders(spark, data_dir), fills, RUN_DATE, KEEP_DAYS)
+
+
 def load_people_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """The people of every dated folder as typed rows; a person's first line wins."""
     return _load(spark, data_dir, PEOPLE)[PEOPLE]

@@ -65,3 +65,19 @@ def metric_delta(spark: SparkSession, data_dir: str) -> DataFrame:
 def new_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cells that the latest snapshot shows and no other published one does."""
     return trends.added_cells(TableFolder(spark, data_dir))
+
+
+def gender_share_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The projects in which a gender's share differs from its share of all articles by more than chance."""
+    return gaps.share_intervals(TableFolder(spark, data_dir).latest())
+
+
+def occupation_segregation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How differently each gender is spread over occupations than the others are, in each country."""
+    return gaps.segregation(TableFolder(spark, data_dir).latest())
+
+
+def first_article_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How fast people of each gender gain a first article, and lose their last, between published snapshots."""
+    tables = TableFolder(spark, data_dir)
+    return trends.first_articles(tables.read("human"), tables.series())

@@ -117,3 +117,34 @@ NEW_CELLS = f"""
 SELECT gender, sitelink, country, year_of_birth, properties, total
 FROM ({STANDARD_COUNTS}) JOIN {PUBLISHED} USING (fill_id) WHERE population_id = 1
 QUALIFY count(*) OVER (PARTITION BY gender, sitelink, country, year_of_birth) = 1 AND fill_id = {LATEST}"""
+
+GENDER_SHARE_INTERVALS = f"""
+WITH link AS (FROM {_latest_people("sitelink")} WHERE sitelink_count > 0),
+overall AS (SELECT gender, count(*) / sum(count(*)) OVER () AS overall_share FROM link GROUP BY gender),
+cell AS (
+    SELECT sitelink, overall.gender, overall_share, count(*) FILTER (link.gender = overall.gender) AS total, count(*) AS n
+    FROM link, overall GROUP BY ALL)
+SELECT sitelink, gender, total, total / n AS share, (total + 1.9208 - spread) / (n + 3.8416) AS share_low,
+       (total + 1.9208 + spread) / (n + 3.8416) AS share_high, overall_share,
+       CASE WHEN pow(total - n * overall_share, 2) <= 3.8416 * n * overall_share * (1 - overall_share) THEN 'within'
+            WHEN share > overall_share THEN 'above' ELSE 'below' END AS standing
+FROM (SELECT *, 1.96 * sqrt(total * (n - total) / n + 0.9604) AS spread FROM cell)"""
+
+OCCUPATION_SEGREGATION = f"""
+WITH holding AS {_latest_people("country", "occupation")},
+cell AS (
+    SELECT country, g.gender, count(*) FILTER (h.gender = g.gender) AS own, count(*) - own AS others,
+           own / sum(own) OVER pair - others / nullif(sum(others) OVER pair, 0) AS difference
+    FROM holding h JOIN (SELECT DISTINCT country, gender FROM holding) g USING (country)
+    GROUP BY country, g.gender, occupation WINDOW pair AS (PARTITION BY country, g.gender))
+SELECT country, gender, sum(own)::BIGINT AS holdings, sum(others)::BIGINT AS other_holdings,
+       sum(abs(difference)) / 2 AS dissimilarity
+FROM cell GROUP BY ALL"""
+
+FIRST_ARTICLE_RATES = f"""
+WITH person AS (SELECT *, sitelink_count > 0 AS has FROM human JOIN {SERIES} USING (fill_id) WHERE has IS NOT NULL)
+SELECT b.fill_id, b.gender, count(*) FILTER (NOT a.has) AS without_article, count(*) FILTER (b.has > a.has) AS gained,
+       count(*) FILTER (a.has) AS with_article, count(*) FILTER (b.has < a.has) AS lost,
+       gained / nullif(without_article, 0) AS gain_rate, lost / nullif(with_article, 0) AS loss_rate
+FROM person a JOIN person b ON a.qid = b.qid AND a.pos + 1 = b.pos WHERE b.gender IS NOT NULL
+GROUP BY b.fill_id, b.gender"""

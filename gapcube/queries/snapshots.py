@@ -6,11 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gapcube.fills import COMPACT_DATE, ids_of
 from gapcube.model import GENDER, PROJECT
-from gapcube.operators.history import changed_people, fact_intervals, project_churn, transitions
+from gapcube.operators.history import changed_people, fact_intervals, project_churn, restore_profiles, transitions
 from gapcube.operators.people import profiles
 from gapcube.operators.projects import unknown_codes
 from gapcube.operators.snapshots import describe_fills, read_at_dates, rows_per_fill, with_totals
-from gapcube.reports.audits import cardinalities, integrity
+from gapcube.plans.retention import KEEP_DAYS
+from gapcube.queries.jobs import RUN_DATE
+from gapcube.reports.audits import cardinalities, integrity, release_check
 from gapcube.session import scratch_path, write_table
 from gapcube.sources.tables import TableFolder
 
@@ -72,3 +74,15 @@ def person_history(spark: SparkSession, data_dir: str) -> DataFrame:
     series = tables.series()
     intervals = fact_intervals(profiles(tables.at(ids_of(series))), series)
     return write_table(intervals, scratch_path(spark, "person_history"))
+
+
+def restore_expired_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the history table, then rebuild from it alone the published snapshots that retention would purge."""
+    tables = TableFolder(spark, data_dir)
+    expired = tables.fills().expired(RUN_DATE, KEEP_DAYS)
+    return restore_profiles(person_history(spark, data_dir), tables.series(), expired)
+
+
+def snapshot_release_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each unpurged fill's size and gender mix are plausible after the published snapshot before it."""
+    return release_check(TableFolder(spark, data_dir))

@@ -1,6 +1,6 @@
 """The snapshot reads, checks and comparisons of :mod:`gapcube.queries.snapshots` in DuckDB SQL."""
 
-from gapcube.queries.shared_sql import FILLS, LATEST, PROPERTY_IDS, SERIES, people_with, values_of
+from gapcube.queries.shared_sql import FILLS, LATEST, PROPERTY_IDS, PUBLISHED, SERIES, people_with, values_of
 
 READ_LATEST_SNAPSHOT = f"""
 SELECT fill_id, qid, gender, {values_of("sitelink")} AS sitelinks, {values_of("country")} AS countries,
@@ -114,3 +114,27 @@ run AS (
     FROM fact GROUP BY qid, property_id, fact_value, run)
 SELECT qid, property_id, fact_value, first_fill_id, valid_from, dump_date AS valid_to, fill_count
 FROM run LEFT JOIN series ON pos = next_pos"""
+
+RESTORE_EXPIRED_SNAPSHOTS = f"""
+SELECT fill_id, qid, {values_of("sitelink")} AS sitelinks, gender, {values_of("country")} AS countries,
+       {values_of("occupation")} AS occupations, year_of_birth, year_of_death
+FROM human WHERE fill_id IN (SELECT fill_id FROM {PUBLISHED} WHERE dump_date < '2024-02-12' AND deleted_date IS NULL)"""
+
+SNAPSHOT_RELEASE_CHECK = f"""
+WITH mix AS (
+    SELECT fill_id, gender, count(*) / sum(count(*)) OVER (PARTITION BY fill_id) AS share
+    FROM human GROUP BY fill_id, gender),
+paired AS (
+    SELECT fill_id, (SELECT arg_max(s.fill_id, pos) FROM {SERIES} s WHERE s.dump_date < f.dump_date) AS baseline_fill_id
+    FROM {FILLS} f WHERE deleted_date IS NULL),
+compared AS (
+    SELECT *, {_in_fill("count(*)", "human")} AS people,
+           (SELECT count(*) FROM human h WHERE h.fill_id = baseline_fill_id) AS baseline_people,
+           (SELECT 1 - coalesce(sum(least(a.share, b.share)), 0)
+            FROM mix a JOIN mix b ON a.gender IS NOT DISTINCT FROM b.gender
+            WHERE a.fill_id = fills.fill_id AND b.fill_id = baseline_fill_id) AS shift
+    FROM paired fills)
+SELECT * EXCLUDE (shift), if(people > 0 AND baseline_people > 0, shift, NULL) AS gender_shift,
+       CASE WHEN people = 0 THEN 'empty' WHEN baseline_fill_id IS NULL THEN 'first'
+            WHEN people < 0.95 * baseline_people THEN 'shrunk' WHEN shift > 0.02 THEN 'shifted' ELSE 'ok' END AS verdict
+FROM compared"""

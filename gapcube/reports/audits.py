@@ -62,6 +62,44 @@ def integrity(tables: Tables) -> DataFrame:
     return fills.select("fill_id").join(counts, "fill_id", "left").fillna(0)
 
 
+def release_check(tables: Tables, max_shrinkage: float = 0.05, max_shift: float = 0.02) -> DataFrame:
+    """Compare each unpurged fill with the last series fill of an earlier date, to catch a broken load.
+
+    ``gender_shift`` is the share of people who would have to change gender, none included, to give the
+    earlier mix. The ``verdict`` is the first that applies of 'empty', 'first', 'shrunk', 'shifted' and 'ok'.
+    """
+    series = tables.series()
+    earlier = {
+        fill.fill_id: next((other.fill_id for other in reversed(series) if other.dump_date < fill.dump_date), None)
+        for fill in tables.fills()
+        if not fill.is_purged
+    }
+    pairs = small_frame(tables.spark, list(earlier.items()), "fill_id bigint, baseline_fill_id bigint")
+    sides = pairs.selectExpr("fill_id", "stack(2, fill_id, 1, baseline_fill_id, -1) AS (counted, side)")
+    mixes = (
+        tables.read("human")
+        .groupBy(F.col("fill_id").alias("counted"), "gender")
+        .count()
+        .selectExpr("*", "count / sum(count) OVER (PARTITION BY counted) AS share")
+    )
+    compared = (
+        sides.join(mixes, "counted")
+        .groupBy("fill_id", "gender")
+        .agg(F.expr("sum(IF(side = 1, count, 0)) AS own"), F.sum("count").alias("either"), F.expr("sum(side * share) AS moved"))
+        .groupBy("fill_id")
+        .agg(F.expr("sum(own) AS people"), F.expr("sum(either - own) AS baseline_people"), F.expr("sum(abs(moved)) / 2 AS shift"))
+    )
+    verdict = f"""CASE WHEN people = 0 THEN 'empty'
+                       WHEN baseline_people = 0 THEN 'first'
+                       WHEN (baseline_people - people) / baseline_people > {max_shrinkage}D THEN 'shrunk'
+                       WHEN shift > {max_shift}D THEN 'shifted' ELSE 'ok' END"""
+    return (
+        pairs.join(compared, "fill_id", "left")
+        .fillna(0, ["people", "baseline_people"])
+        .selectExpr("* EXCEPT (shift)", "IF(least(people, baseline_people) > 0, shift, NULL) AS gender_shift", f"{verdict} AS verdict")
+    )
+
+
 def cardinalities(tables: Tables) -> DataFrame:
     """Per fill, the distinct values of each property, and the project and country pairs possible and in use."""
     counts = [

@@ -17,6 +17,9 @@ from gapcube.operators.projects import with_project
 from gapcube.session import materialize
 from gapcube.sources.tables import Tables
 
+# The normal quantile of a two-sided 95% interval.
+Z_95 = 1.96
+
 
 def gap_by_project(snapshot: Tables, languages: Sequence[str] = ("en",)) -> DataFrame:
     """Each gender's count and share in each project, and the project's rank by that gender's share."""
@@ -132,3 +135,54 @@ def adjusted_gap(snapshot: Tables) -> DataFrame:
         .agg(F.expr("sum(IF(own_gender = gender, people, 0)) AS observed"), F.expr("sum(people * rate) AS expected"))
         .selectExpr("*", "observed / expected AS ratio")
     )
+
+
+def share_intervals(snapshot: Tables, z: float = Z_95) -> DataFrame:
+    """Each gender's share in each project with its Wilson score interval, against its share of all articles.
+
+    ``standing`` is 'above' or 'below' only where the whole interval is, so chance in a small project does
+    not read as a gap. A gender that a project lacks altogether is listed too, since that may be one.
+    """
+    counts = materialize(count_people(snapshot, PROJECT, population=WITH_ARTICLE))
+    by_gender = counts.groupBy("gender").agg(F.sum("total").alias("overall"))
+    overall = by_gender.agg(F.struct(F.collect_list(F.struct("gender", "overall")), F.sum("overall"))).scalar()
+    centre, scale = f"(share + {z * z}D / (2 * size))", f"(1 + {z * z}D / size)"
+    margin = f"{z}D * sqrt((share * (1 - share) + {z * z}D / (4 * size)) / size)"
+    standing = "CASE WHEN share_low > overall_share THEN 'above' WHEN share_high < overall_share THEN 'below' ELSE 'within' END"
+    return (
+        counts.groupBy("sitelink")
+        .agg(F.expr("map_from_entries(collect_list(struct(gender, total))) AS totals"), F.sum("total").alias("size"))
+        .withColumn("everywhere", overall)
+        .selectExpr("*", "inline(everywhere.col1)")
+        .selectExpr("*", "coalesce(totals[gender], 0) AS total")
+        .selectExpr("*", "total / size AS share")
+        .selectExpr(
+            "sitelink",
+            "gender",
+            "total",
+            "share",
+            f"IF(total = 0, 0, ({centre} - {margin}) / {scale}) AS share_low",
+            f"IF(total = size, 1, ({centre} + {margin}) / {scale}) AS share_high",
+            "overall / everywhere.col2 AS overall_share",
+        )
+        .selectExpr("*", f"{standing} AS standing")
+    )
+
+
+def segregation(snapshot: Tables) -> DataFrame:
+    """Per country and gender, the index of dissimilarity between its occupations and those of all other genders.
+
+    The index is the share of the gender's ``holdings`` that would have to move to another occupation for
+    the two distributions to match. That is the sum of its excesses, which only occupations that it holds
+    can have, so no grid of genders by occupations is needed. It is null without other genders.
+    """
+    cells = materialize(count_people(snapshot, CITIZENSHIP, OCCUPATION))
+    sizes = cells.groupBy("country", "gender").agg(F.sum("total").alias("holdings"))
+    sizes = sizes.selectExpr("*", "sum(holdings) OVER (PARTITION BY country) - holdings AS other_holdings")
+    return (
+        cells.selectExpr("*", "sum(total) OVER (PARTITION BY occupation, country) - total AS others")
+        .join(sizes, ["country", "gender"])
+        .selectExpr("*", "total / holdings - try_divide(others, other_holdings) AS excess")
+        .groupBy("country", "gender", "holdings", "other_holdings")
+        .agg(F.expr("sum(IF(excess < 0, 0, excess)) AS dissimilarity"))
+    )

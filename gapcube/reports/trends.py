@@ -62,3 +62,27 @@ def _side_by_side(tables: Tables, spec: CubeSpec, old: Sequence[int], new: Seque
             F.expr(f"max(IF({in_fills(new)}, total, NULL)) AS new_total"),
         )
     )
+
+
+def first_articles(human: DataFrame, series: Sequence[Fill]) -> DataFrame:
+    """Per gender and step of the series, how many gained their first article and how many lost their last.
+
+    Only people with a stored count in both fills take part, under the gender that the later fill gives
+    them. Each rate is a share of those to whom it could happen.
+    """
+    position = f"array_position(CAST(array({', '.join(map(str, ids_of(series)))}) AS array<bigint>), fill_id)"
+    person = "OVER (PARTITION BY qid ORDER BY at)"
+    return (
+        human.where(in_fills(ids_of(series)))
+        .selectExpr("fill_id", "qid", "gender", f"{position} AS at", "sitelink_count > 0 AS has")
+        .selectExpr("*", f"IF(lag(at) {person} = at - 1, lag(has) {person}, NULL) AS had")
+        .dropna()
+        .groupBy("fill_id", "gender")
+        .agg(
+            F.expr("count_if(NOT had) AS without_article"),
+            F.expr("count_if(has AND NOT had) AS gained"),
+            F.expr("count_if(had) AS with_article"),
+            F.expr("count_if(had AND NOT has) AS lost"),
+        )
+        .selectExpr("*", "try_divide(gained, without_article) AS gain_rate", "try_divide(lost, with_article) AS loss_rate")
+    )

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gapcube.errors import InputError
-from gapcube.fills import COMPACT_DATE, Fills
+from gapcube.fills import COMPACT_DATE, Fills, FillState
 from gapcube.functions.text import compact_date
 from gapcube.session import hadoop_path, small_frame
 from gapcube.sources.snapshot_files import FILE_NAMES
@@ -160,6 +160,24 @@ def folder_status(listing: DataFrame, lines: DataFrame) -> DataFrame:
     )
 
 
+def folder_expiry(status: DataFrame, fills: Fills, as_of: date, keep_days: int) -> DataFrame:
+    """From :func:`folder_status`, each dated folder's last day of keeping and whether it may be cleared.
+
+    That takes its age, and that no fill of its date is still being built from it. The library itself
+    never removes landing files; this is the list for whoever does.
+    """
+    building = [fill.dump_date for fill in fills if fill.state is FillState.BUILDING]
+    keep_until, is_in_use = F.date_add("dump_date", keep_days), F.col("dump_date").isin(building)
+    return status.where("dump_date IS NOT NULL").select(
+        "folder",
+        "dump_date",
+        "line_count",
+        keep_until.alias("keep_until"),
+        is_in_use.alias("is_in_use"),
+        ((keep_until < as_of) & ~is_in_use).alias("can_clear"),
+    )
+
+
 def _parsed_files(listing: DataFrame) -> DataFrame:
     folder, name, file_name = (F.regexp_extract("file_path", _PARSED_FILE, group) for group in (1, 2, 3))
     return listing.where(F.col("file_path").rlike(_PARSED_FILE)).select(

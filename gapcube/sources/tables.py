@@ -31,7 +31,7 @@ class Tables(ABC):
     def fills(self) -> Fills:
         """The registry of snapshot versions, read once."""
         if self._fills is None:
-            self._fills = Fills(Fill.from_row(*row) for row in self.read("fills").collect())
+            self._fills = Fills(Fill(*row) for row in self.read("fills").collect())
         return self._fills
 
     def at(self, fill_ids: Iterable[int]) -> Tables:

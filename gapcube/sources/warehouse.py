@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import threading
 from collections.abc import Sequence
+from dataclasses import astuple
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -69,7 +70,7 @@ class Warehouse(Tables):
             for name in SNAPSHOT_TABLES:
                 self.table(name).release_base(opened)
         fills = self.fills().updated(changed)
-        self.table("fills").replace(small_frame(self.spark, [fill.to_row() for fill in fills], SCHEMAS["fills"].ddl))
+        self.table("fills").replace(small_frame(self.spark, list(map(astuple, fills)), SCHEMAS["fills"].ddl))
         self._fills = fills
 
     def copy_fills(self, source: Tables, names: Sequence[str], fill_ids: Sequence[int]) -> None:

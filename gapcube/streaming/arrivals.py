@@ -10,49 +10,49 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from gapcube.model import BRIDGED
-from gapcube.operators.keyed import first_per_key, stack
+from gapcube.operators.keyed import first_per_key, stack, unstored
 from gapcube.operators.people import PERSON_KEY, with_row_counts
 from gapcube.operators.projects import with_project
 from gapcube.schemas import SCHEMAS, table
 from gapcube.session import concurrently, materialize
 from gapcube.sources import snapshot_files as files
 from gapcube.sources.managed import KeyedTable
+from gapcube.sources.tables import in_fills
 from gapcube.streaming.job import StreamJob, add_once, signed, upsert_once
 
 
 class ProjectMetrics(StreamJob):
-    """Gender counts per fill and project, from a stream of sitelinks and the stored people."""
+    """Gender counts per fill and project, from a stream of sitelinks and the stored people.
 
-    SCHEMA = table(
-        "fill_id",
-        "sitelink",
-        "gender",
-        fill_id="bigint",
-        sitelink="string",
-        gender="bigint",
-        project_id="bigint",
-        total="bigint",
-        total_linked="bigint",
+    A stream-static join would shuffle the people of every fill for each batch, and a stateful
+    deduplication would hold the largest table in the state store. Instead the links are kept in a table,
+    and a batch meets only the earlier links and the people of the fills that it is about.
+    """
+
+    COUNTS = table(
+        "fill_id", "sitelink", "gender", fill_id="bigint", sitelink="string", gender="bigint", total="bigint", total_linked="bigint"
     )
 
     def _open_tables(self) -> None:
-        self.counts = self._table("project_metrics", self.SCHEMA)
-
-    def start(self, sitelinks: DataFrame, links_repeat: bool = True) -> StreamingQuery:
-        """Unless ``links_repeat``, the state is just the counts instead of every link seen."""
-        links = (sitelinks.dropDuplicates() if links_repeat else sitelinks).withColumnRenamed("human_id", "qid")
-        counts = (
-            links.join(self.warehouse.read("human").where("gender IS NOT NULL"), PERSON_KEY)
-            .groupBy(*self.SCHEMA.key)
-            .agg(F.expr("count(*) AS total"), F.expr("count_if(sitelink_count > 0) AS total_linked"))
-        )
-        return self._start(counts, self._store)
+        self.links = self._table("arrived_sitelink", SCHEMAS["human_sitelink"])
+        self.counts = self._table("project_metrics", self.COUNTS)
+
+    def start(self, sitelinks: DataFrame) -> StreamingQuery:
+        return self._start(sitelinks, self._store)
 
     def result(self) -> DataFrame:
-        return self.counts.read()
+        counts = with_project(self.counts.read(), self.warehouse.read("wiki_project"), "project_id")
+        return counts.select(*self.COUNTS.key, "project_id", "total", "total_linked")
 
     def _store(self, batch: DataFrame, version: int) -> None:
-        upsert_once(self.counts, with_project(batch, self.warehouse.read("wiki_project"), "project_id"), version)
+        upsert_once(self.links, batch.distinct(), version)
+        arrived, key = self.links.written_at(version), list(self.links.schema.key)
+        fill_ids = [row.fill_id for row in arrived.select("fill_id").distinct().collect()]
+        repeats = self.links.read(as_of=version - 1).where(in_fills(fill_ids)).join(arrived, key, "left_semi")
+        people = self.warehouse.at(fill_ids).read("human").where("gender IS NOT NULL")
+        counted = unstored(arrived, repeats, key).withColumnRenamed("human_id", "qid").join(people, PERSON_KEY)
+        deltas = counted.selectExpr(*self.COUNTS.key, "1L AS total", "IF(sitelink_count > 0, 1L, 0L) AS total_linked")
+        add_once(self.counts, deltas, version)
 
 
 class CitizenshipCoverage(StreamJob):

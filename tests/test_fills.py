@@ -13,7 +13,7 @@ from tests.support import fill_row, rows_of
 
 
 def registry(*rows) -> Fills:
-    return Fills(Fill.from_row(*row) for row in rows)
+    return Fills(Fill(*row) for row in rows)
 
 
 def test_the_latest_fill_goes_by_date_and_state_not_by_id():

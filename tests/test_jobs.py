@@ -17,6 +17,7 @@ from gapcube.operators.lookups import stored_metrics
 from gapcube.operators.projects import UnknownProjects
 from gapcube.plans import ingest, metrics, scheduled
 from gapcube.plans.delivery import deliver_fill
+from gapcube.plans.labels import refresh_catalog
 from gapcube.plans.lifecycle import open_fill
 from gapcube.plans.occupations import add_superclasses
 from gapcube.plans.parse import parse_dump
@@ -227,6 +228,15 @@ def test_unknown_projects_can_be_refused_or_dropped(one_person):
     assert rows_of(one_person.read("metric"), "sitelink") == [(None,), ("1950",)]
 
 
+def test_a_project_that_is_listed_later_is_encoded_in_its_stored_cells(spark, one_person, tmp_path):
+    metrics.generate(one_person, SMALL_CUBE)
+    lists = {"catalog/project.tsv": ["code", "1950", "new"], "catalog/country_iso.tsv": [], "catalog/gender_labels.tsv": []}
+    assert rows_of(one_person.read("cell_long").where("property_id = 0"), "cell_value") == [(None,), (9,)]
+    refresh_catalog(one_person, write_landing(spark, tmp_path, lists))
+    encoded = rows_of(one_person.read("cell_long").where("property_id = 0"), "cell_value")
+    assert encoded == rows_of(one_person.read("wiki_project"), "project_id")
+
+
 def test_superclasses_are_added_once(one_person):
     assert [add_superclasses(one_person), add_superclasses(one_person)] == [[1], []]
     assert rows_of(one_person.read("human_occupation"), "occupation", "superclass") == [(50, 1), (51, 1), (60, 3), (61, 2)]
