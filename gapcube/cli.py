@@ -57,7 +57,8 @@ class Commands:
 
     def ingest(self, date: date | None, subset: str | None) -> None:
         """Load a parsed folder, by default the newest, as a building fill."""
-        print(f"loaded fill {ingest.ingest(self.warehouse, self.landing, date, subset or self.settings.subset).fill_id}")
+        fill = ingest.ingest(self.warehouse, self.landing, date, subset or self.settings.subset)
+        print(f"loaded fill {fill.fill_id}")
 
     def resume(self, date: date | None) -> None:
         """Add to a date's fill what it still lacks from its parsed folder."""

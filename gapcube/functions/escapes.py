@@ -47,4 +47,4 @@ def encode_label(text: Column) -> Column:
     escaped = F.regexp_replace(text, r'[\\"]', r"\\$0")
     for escape, character in CONTROL_ESCAPES.items():
         escaped = F.replace(escaped, F.lit(character), F.lit(escape))
-    return F.coalesce(F.concat(F.lit('"'), escaped, F.lit('"')), F.lit(NULL_MARKER))
+    return F.concat(F.lit('"'), escaped, F.lit('"'))

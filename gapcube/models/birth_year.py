@@ -32,10 +32,14 @@ def predict_birth_years(people: DataFrame, holdout: str) -> DataFrame:
     split = f"CASE WHEN year_of_birth IS NULL THEN 'missing' WHEN {holdout} THEN 'holdout' ELSE 'train' END"
     strata = ", ".join(f"string(struct({level}, {columns}))" for level, columns in enumerate(_STRATA))
     examples = materialize(
-        people.selectExpr("qid", f"{split} AS split_name", "year_of_birth", "year_of_death", f"array({strata}) AS strata")
+        people.selectExpr(
+            "qid", f"{split} AS split_name", "year_of_birth", "year_of_death", f"array({strata}) AS strata"
+        )
     )
     anchor = "coalesce(bigint(year_of_death), 0)"
-    histogram = examples.groupBy("strata", F.expr(f"IF(split_name = 'train', year_of_birth - {anchor}, NULL) AS offset")).count()
+    histogram = examples.groupBy(
+        "strata", F.expr(f"IF(split_name = 'train', year_of_birth - {anchor}, NULL) AS offset")
+    ).count()
     levels = histogram.selectExpr("*", "posexplode(strata) AS (level, stratum)")
     medians = (
         levels.where("offset IS NOT NULL")

@@ -20,11 +20,9 @@ POINTS_PER_PARTITION = 10_000
 
 def citizenship_profiles(sitelinks: DataFrame, citizenships: DataFrame, min_people: int) -> DataFrame:
     """Per project of one fill, its ``people`` with a country and ``shares``, a map from country to its share."""
-    people = (
-        sitelinks.groupBy("human_id")
-        .agg(F.collect_set("sitelink").alias("sitelinks"))
-        .join(citizenships.groupBy("human_id").agg(F.collect_set("country").alias("countries")).hint("merge"), "human_id")
-    )
+    links = sitelinks.groupBy("human_id").agg(F.collect_set("sitelink").alias("sitelinks"))
+    countries = citizenships.groupBy("human_id").agg(F.collect_set("country").alias("countries"))
+    people = links.join(countries.hint("merge"), "human_id")
     return (
         people.selectExpr("sitelinks", "posexplode(countries) AS (nth, country)")
         .selectExpr("explode(sitelinks) AS sitelink", "nth", "country")
@@ -55,13 +53,19 @@ def cluster_profiles(projects: DataFrame, clusters: int) -> DataFrame:
     points, distinct = materialize_counting(
         projects.groupBy("profile").agg(F.min("sitelink").alias("first_code"), F.count("*").alias("weight"))
     )
-    assigned = _k_means(points, clusters, distinct) if distinct > clusters else points.selectExpr("*", "first_code AS cluster")
+    if distinct > clusters:
+        assigned = _k_means(points, clusters, distinct)
+    else:
+        assigned = points.selectExpr("*", "first_code AS cluster")
     means = (
         assigned.selectExpr("cluster", "first_code", "weight", "posexplode(profile) AS (axis, share)")
         .groupBy("cluster", "axis")
         .agg(F.min("first_code").alias("first_code"), F.expr("sum(weight * share) / sum(weight) AS share"))
         .groupBy("cluster")
-        .agg(F.min("first_code").alias("cluster_name"), F.expr("sort_array(collect_list(struct(axis, share))).share AS mean"))
+        .agg(
+            F.min("first_code").alias("cluster_name"),
+            F.expr("sort_array(collect_list(struct(axis, share))).share AS mean"),
+        )
     )
     distance = "sqrt(aggregate(zip_with(profile, mean, (a, b) -> (a - b) * (a - b)), 0D, (sum, x) -> sum + x))"
     placed = assigned.join(means, "cluster").selectExpr("profile", "cluster_name", f"{distance} AS distance")

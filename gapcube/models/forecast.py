@@ -40,5 +40,7 @@ def linear_forecast(counts: DataFrame, series: Sequence[Fill], days_ahead: int =
             f"IF(abs(yearly) < {NEGLIGIBLE}, 0, yearly) AS people_per_year",
             f"IF(ahead < {NEGLIGIBLE}, 0, ahead) AS forecast_total",
         )
-        .selectExpr("*", "try_divide(forecast_total, sum(forecast_total) OVER (PARTITION BY sitelink)) AS forecast_share")
+        .selectExpr(
+            "*", "try_divide(forecast_total, sum(forecast_total) OVER (PARTITION BY sitelink)) AS forecast_share"
+        )
     )

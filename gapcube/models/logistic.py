@@ -53,7 +53,9 @@ def _newton(patterns: DataFrame, terms: list[str], ridge: float) -> np.ndarray:
     raise GapcubeError(f"the regression has not converged in {MAX_ITERATIONS} iterations")
 
 
-def _mean_derivatives(patterns: DataFrame, terms: list[str], coefficients: np.ndarray) -> tuple[float, np.ndarray, np.ndarray]:
+def _mean_derivatives(
+    patterns: DataFrame, terms: list[str], coefficients: np.ndarray
+) -> tuple[float, np.ndarray, np.ndarray]:
     """The mean log loss with its gradient and Hessian. Tasks sum their patterns, and Spark sums the tasks."""
     width = len(coefficients)
 
@@ -74,7 +76,8 @@ def _mean_derivatives(patterns: DataFrame, terms: list[str], coefficients: np.nd
         slots = np.flatnonzero(sums)
         yield pa.record_batch([slots, sums[slots]], names=["slot", "value"])
 
-    summed = patterns.mapInArrow(partial_sums, "slot bigint, value double").groupBy("slot").agg(F.sum("value")).toArrow()
+    per_task = patterns.mapInArrow(partial_sums, "slot bigint, value double")
+    summed = per_task.groupBy("slot").agg(F.sum("value")).toArrow()
     totals = np.zeros(2 + width + width * width)
     totals[summed[0].to_numpy()] = summed[1].to_numpy()
     _, loss, gradient, hessian = np.split(totals / totals[0], [1, 2, 2 + width])
@@ -84,6 +87,8 @@ def _mean_derivatives(patterns: DataFrame, terms: list[str], coefficients: np.nd
 def _lbfgs(patterns: DataFrame, terms: list[str], ridge: float) -> np.ndarray:
     outcomes = patterns.selectExpr("terms", "stack(2, 1D, successes, 0D, people - successes) AS (label, weight)")
     features = CountVectorizerModel.from_vocabulary(terms, "terms", "features").transform(outcomes.where("weight > 0"))
-    regression = LogisticRegression(weightCol="weight", regParam=2 * ridge, standardization=False, tol=1e-14, maxIter=2000)
+    regression = LogisticRegression(
+        weightCol="weight", regParam=2 * ridge, standardization=False, tol=1e-14, maxIter=2000
+    )
     model = regression.fit(features)
     return np.r_[model.intercept, model.coefficients.toArray()]

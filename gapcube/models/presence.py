@@ -46,7 +46,8 @@ def article_probabilities(people: DataFrame, project: str, holdout: str) -> Data
     outcome = ["qid", "is_holdout", "has_article"]
     if rate in (None, 0, 1):
         return examples.select(*outcome, F.lit(0.5 if rate is None else rate).alias("probability"))
-    hashed = HashingTF(inputCol="tokens", outputCol="features", numFeatures=HASHED_FEATURES, binary=True).transform(examples)
+    hashing = HashingTF(inputCol="tokens", outputCol="features", numFeatures=HASHED_FEATURES, binary=True)
+    hashed = hashing.transform(examples)
     regression = LogisticRegression(regParam=PRIOR_PRECISION / size, standardization=False, maxIter=MAX_ITERATIONS)
     model = regression.fit(hashed.where("NOT is_holdout").selectExpr("features", "double(has_article) AS label"))
     return hashed.select(*outcome, _probability(model).alias("probability"))

@@ -33,7 +33,9 @@ def with_hidden_link(sitelinks: DataFrame, test_person: str) -> DataFrame:
     return (
         sitelinks.groupBy("human_id")
         .agg(F.expr("sort_array(collect_set(sitelink)) AS links"))
-        .selectExpr("*", f"IF(size(links) > 1 AND ({test_person}), links[int(pmod(human_id, size(links)))], NULL) AS hidden")
+        .selectExpr(
+            "*", f"IF(size(links) > 1 AND ({test_person}), links[int(pmod(human_id, size(links)))], NULL) AS hidden"
+        )
         .withColumn("links", F.expr("array_except(links, array(hidden))"))
     )
 
@@ -74,7 +76,8 @@ def _score_densely(people: DataFrame, pairs: DataFrame, places: int) -> DataFram
                 chosen = codes.take(best)
                 is_hit = pc.equal(chosen, batch["hidden"]).fill_null(False)
                 columns = [batch["human_id"], np.full(len(top), place, np.int32), chosen, top, is_hit]
-                yield pa.record_batch(columns, names=["human_id", "place", "sitelink", "score", "is_hit"]).filter(top >= 0)
+                offers = pa.record_batch(columns, names=["human_id", "place", "sitelink", "score", "is_hit"])
+                yield offers.filter(top >= 0)
 
     return people.select("human_id", "links", "hidden").mapInArrow(suggest, _SUGGESTION)
 
@@ -86,10 +89,16 @@ def _score_by_joins(people: DataFrame, pairs: DataFrame, places: int) -> DataFra
     the most popular ``size(links) + places`` can be among the best.
     """
     weights = pairs.where("item_a = item_b").selectExpr("item_a AS sitelink", "together")
-    popularity = weights.select("sitelink", (F.col("together") / weights.agg(F.sum("together")).scalar()).alias("popularity"))
+    popularity = weights.select(
+        "sitelink", (F.col("together") / weights.agg(F.sum("together")).scalar()).alias("popularity")
+    )
     most_links = people.agg(F.max(F.size("links"))).first()[0]
-    favourites = [row.sitelink for row in popularity.orderBy(F.desc("popularity"), "sitelink").take(most_links + places)]
-    steps = pairs.where("item_a != item_b").selectExpr("stack(2, item_a, item_b, item_b, item_a) AS (link, sitelink)", "together")
+    favourites = [
+        row.sitelink for row in popularity.orderBy(F.desc("popularity"), "sitelink").take(most_links + places)
+    ]
+    steps = pairs.where("item_a != item_b").selectExpr(
+        "stack(2, item_a, item_b, item_b, item_a) AS (link, sitelink)", "together"
+    )
     starts = (
         people.selectExpr("human_id", "size(links) AS size", "explode(links) AS link")
         .join(steps.groupBy("link").agg(F.sum("together").alias("evidence")), "link", "left")

@@ -56,7 +56,10 @@ def memberships(
     dimensions = dimensions_of(groupings)
     for prop in dimensions:
         value = f"IF(grouped & {prop.bit} != 0, {prop.list_column or prop.column}, NULL)"
-        rows = rows.selectExpr("*", f"inline_outer({value})") if prop.bridge else rows.withColumn(prop.column, F.expr(value))
+        if prop.bridge:
+            rows = rows.selectExpr("*", f"inline_outer({value})")
+        else:
+            rows = rows.withColumn(prop.column, F.expr(value))
     held = "".join(f" & coalesce({mask_name(prop)}, -1)" for prop in (bias, *dimensions) if prop.bridge)
     masks = [mask_name(population) for population in populations]
     cell = [prop.column for prop in (bias, *dimensions)]

@@ -78,12 +78,16 @@ def _bridge_entries(tables: Tables, prop: Property, folds: bool) -> DataFrame:
     rows = _with_bit(tables.read(prop.bridge).withColumnRenamed("human_id", "qid"))
     if folds:
         facts = rows.groupBy(*_PERSON, prop.column).agg(F.bit_or("bit").alias(mask_name(prop)))
-        return facts.groupBy(*_PERSON).agg(F.collect_list(F.struct(prop.column, mask_name(prop))).alias(prop.list_column))
+        return facts.groupBy(*_PERSON).agg(
+            F.collect_list(F.struct(prop.column, mask_name(prop))).alias(prop.list_column)
+        )
     entries = f"array<struct<{prop.column}: {prop.data_type}, {mask_name(prop)}: int>>"
     return (
         rows.groupBy(*_PERSON)
         .agg(F.collect_set(prop.column).alias("held"))
-        .selectExpr(*_PERSON, f"CAST(arrays_zip(held, array_repeat(-1, size(held))) AS {entries}) AS {prop.list_column}")
+        .selectExpr(
+            *_PERSON, f"CAST(arrays_zip(held, array_repeat(-1, size(held))) AS {entries}) AS {prop.list_column}"
+        )
     )
 
 

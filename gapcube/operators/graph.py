@@ -152,7 +152,9 @@ def _extreme_labels(edges: DataFrame) -> DataFrame:
     arcs = edges.selectExpr(*scope, "inline(array(struct(true, src, dst), struct(false, dst AS src, src AS dst)))")
     arcs = arcs.toDF(*key, "node", "via")
     nodes = arcs.select(*scope, "node").distinct()
-    labels, changed = materialize_counting(nodes.selectExpr("*", "explode(array(true, false)) AS forward", "node AS label"))
+    labels, changed = materialize_counting(
+        nodes.selectExpr("*", "explode(array(true, false)) AS forward", "node AS label")
+    )
     while changed:
         asked = arcs.unionByName(labels.where("label != node").selectExpr(*key, "node", "label AS via"))
         offers = asked.join(labels.selectExpr(*key, "node AS via", "label"), ["via", *key]).drop("via")

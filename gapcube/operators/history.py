@@ -106,7 +106,9 @@ def fact_intervals(people: DataFrame, series: Sequence[Fill]) -> DataFrame:
     def facts_only_in(this: str, other: str, starts: bool) -> list[str]:
         changes = {prop.id: f"array_except({values(this, prop)}, {values(other, prop)})" for prop in PROPERTIES}
         changes[INSTANCE_OF] = f"IF({other} IS NULL, array('person'), array())"
-        return [f"named_struct('property_id', {id_}, 'starts', {starts}, 'facts', {sql})" for id_, sql in changes.items()]
+        return [
+            f"named_struct('property_id', {id_}, 'starts', {starts}, 'facts', {sql})" for id_, sql in changes.items()
+        ]
 
     events = facts_only_in("after", "before", starts=True) + facts_only_in("before", "after", starts=False)
     dates = ", ".join(f"'{fill.dump_date}'" for fill in series)
@@ -136,11 +138,11 @@ def restore_profiles(intervals: DataFrame, series: Sequence[Fill], wanted: Seque
 
     def value(prop: Property) -> str:
         own = f"CAST(IF(property_id = {prop.id}, fact_value, NULL) AS {prop.data_type})"
-        return f"sort_array(collect_list({own})) AS {prop.list_column}" if prop.bridge else f"max({own}) AS {prop.column}"
+        return f"sort_array(collect_list({own}))" if prop.bridge else f"max({own})"
 
     return (
         intervals.selectExpr("*", f"explode(array_intersect({held}, {_fill_ids(wanted)})) AS fill_id")
         .groupBy("qid", "fill_id")
-        .agg(*(F.expr(value(prop)) for prop in PROPERTIES))
+        .agg(*(F.expr(value(prop)).alias(_field(prop)) for prop in PROPERTIES))
         .select("fill_id", "qid", *map(_field, PROPERTIES))
     )

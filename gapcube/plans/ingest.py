@@ -125,6 +125,5 @@ def store_profiles(warehouse: Warehouse, people: DataFrame, fill_id: int) -> Non
     people = materialize(people.withColumn("fill_id", F.lit(fill_id)))
     tables = {prop.bridge: bridge_rows(people, prop) for prop in BRIDGED if prop.list_column in people.columns}
     tables["human"] = people
-    concurrently(
-        warehouse.spark, *(partial(warehouse.table(name).insert_missing, rows, [fill_id]) for name, rows in tables.items())
-    )
+    writes = (partial(warehouse.table(name).insert_missing, rows, [fill_id]) for name, rows in tables.items())
+    concurrently(warehouse.spark, *writes)

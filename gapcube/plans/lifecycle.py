@@ -26,7 +26,9 @@ def open_fill(
     return fill
 
 
-def run_stages(warehouse: Warehouse, fill_id: int, stages: Mapping[str, Callable[[], object]], **provenance: Any) -> Fill:
+def run_stages(
+    warehouse: Warehouse, fill_id: int, stages: Mapping[str, Callable[[], object]], **provenance: Any
+) -> Fill:
     """Run named actions in order, recording on the fill each one's start, end, duration and error.
 
     An error is raised again, so no later stage runs. Returns the fill as it then stands.

@@ -42,7 +42,9 @@ def parse_dump(
     if unreadable:
         outputs["unreadable.txt"] = entities.select("unreadable").dropna()
     # Appending to what a stopped run left can only repeat lines, and the loader skips repeated keys.
-    writes = (partial(rows.write.mode("append").text, f"{landing.root}/{folder}/{name}") for name, rows in outputs.items())
+    writes = (
+        partial(rows.write.mode("append").text, f"{landing.root}/{folder}/{name}") for name, rows in outputs.items()
+    )
     concurrently(landing.spark, *writes)
     return folder
 

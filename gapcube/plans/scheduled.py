@@ -93,7 +93,12 @@ def _open_steps(fill: Fill) -> list[str]:
 
 
 def _run_steps(
-    warehouse: Warehouse, landing: Landing, settings: Settings, fill: Fill, steps: Sequence[str], as_of: date | None = None
+    warehouse: Warehouse,
+    landing: Landing,
+    settings: Settings,
+    fill: Fill,
+    steps: Sequence[str],
+    as_of: date | None = None,
 ) -> Fill:
     fill_id, folder = fill.fill_id, parsed_folder(fill.dump_date, settings.subset)
 

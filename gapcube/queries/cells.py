@@ -9,7 +9,14 @@ from pyspark.sql import DataFrame, SparkSession
 from gapcube.model import BIRTH_YEAR, CITIZENSHIP, EVERYONE, GENDER, PROJECT, WITH_ARTICLE, CubeSpec
 from gapcube.operators.cube import cube
 from gapcube.operators.dictionaries import cells_to_long, cells_to_wide, distinct_cells, offered_groupings
-from gapcube.operators.lookups import WILDCARD, ByPosition, ByProperty, find_by_position, find_by_property, value_matches
+from gapcube.operators.lookups import (
+    WILDCARD,
+    ByPosition,
+    ByProperty,
+    find_by_position,
+    find_by_property,
+    value_matches,
+)
 from gapcube.plans.metrics import register_cells, register_property_sets
 from gapcube.schemas import SCHEMAS
 from gapcube.session import scratch_path, write_table

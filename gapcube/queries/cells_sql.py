@@ -40,7 +40,8 @@ CELLS_LONG = f"""
 WITH cell AS ({CELL_DICTIONARY}),
 part AS (
     SELECT cell.*, 21 AS property_id, gender AS cell_value FROM cell
-    UNION ALL SELECT cell.*, 0, project_id FROM cell LEFT JOIN wiki_project ON code = sitelink WHERE sitelink IS NOT NULL
+    UNION ALL SELECT cell.*, 0, project_id FROM cell LEFT JOIN wiki_project ON code = sitelink
+    WHERE sitelink IS NOT NULL
     UNION ALL SELECT cell.*, 27, country FROM cell WHERE country IS NOT NULL
     UNION ALL SELECT cell.*, 569, year_of_birth FROM cell WHERE year_of_birth IS NOT NULL)
 SELECT {_CELL},

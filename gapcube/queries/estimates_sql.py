@@ -5,7 +5,8 @@ from gapcube.queries.shared_sql import LATEST, PROPERTY_IDS, groupings_of, peopl
 PROJECT_MEMBERS = f"FROM {people_with('sitelink')} WHERE gender IS NOT NULL"
 
 EXACT_PEOPLE_EVER_COVERED = f"""
-SELECT sitelink, gender, count(DISTINCT qid) AS people, count(DISTINCT fill_id) AS fills {PROJECT_MEMBERS} GROUP BY ALL"""
+SELECT sitelink, gender, count(DISTINCT qid) AS people, count(DISTINCT fill_id) AS fills
+{PROJECT_MEMBERS} GROUP BY ALL"""
 
 EXACT_PEOPLE_BY_PROJECT_TYPE = f"""
 SELECT fill_id, project_type, gender, count(DISTINCT qid) AS people, count(*) AS links

@@ -7,7 +7,15 @@ from gapcube.plans.retention import KEEP_DAYS
 from gapcube.queries.jobs import RUN_DATE
 from gapcube.session import scratch_path
 from gapcube.sources.landing import TableLanding, dump_dates, folder_expiry, folder_status
-from gapcube.sources.snapshot_files import LABEL_LANG, LABELS, PAIR_LAYOUTS, PEOPLE, Layout, faulty_lines, load_dated_files
+from gapcube.sources.snapshot_files import (
+    LABEL_LANG,
+    LABELS,
+    PAIR_LAYOUTS,
+    PEOPLE,
+    Layout,
+    faulty_lines,
+    load_dated_files,
+)
 from gapcube.sources.tables import TableFolder
 
 

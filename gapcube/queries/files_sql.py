@@ -7,7 +7,8 @@ REQUIRED_FILES = """['human.csv', 'human_country.csv', 'human_occupation.csv', '
 
 
 def _real_date(text: str) -> str:
-    return f"CASE WHEN regexp_full_match({text}, '[0-9]{{8}}') THEN try_cast(concat_ws('-', {text}[:4], {text}[5:6], {text}[7:]) AS DATE) END"
+    dashed = f"concat_ws('-', {text}[:4], {text}[5:6], {text}[7:])"
+    return f"CASE WHEN regexp_full_match({text}, '[0-9]{{8}}') THEN try_cast({dashed} AS DATE) END"
 
 
 def _dated_lines(targets: str) -> str:
@@ -65,7 +66,8 @@ LABEL_LINES = rf"""(
         UNION ALL
         SELECT folder, line_no, quoted, rest[width + 1:], raw || rest[:width],
                text || CASE WHEN rest[1] != '\' THEN rest[1]
-                            ELSE translate(rest[2], 'tnrb0Z', chr(9) || chr(10) || chr(13) || chr(8) || chr(0) || chr(26)) END
+                            ELSE translate(rest[2], 'tnrb0Z',
+                                           chr(9) || chr(10) || chr(13) || chr(8) || chr(0) || chr(26)) END
         FROM (SELECT *, if(rest[1] = '\' OR (quoted AND rest[:2] = '""'), 2, 1) AS width FROM scan)
         WHERE rest NOT IN ('', '\') AND (width = 2 OR rest[1] != if(quoted, '"', ',')))
     SELECT folder, target, line_no, qid, if(field IS NULL OR raw = '\N', NULL, text) AS label_text,

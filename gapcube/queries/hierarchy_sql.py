@@ -44,7 +44,8 @@ WITH RECURSIVE edge AS (
     SELECT fill_id, occupation, parent AS other FROM occupation_parent
     UNION SELECT fill_id, parent, occupation FROM occupation_parent),
 member (fill_id, occupation, family_id) USING KEY (fill_id, occupation) AS (
-    SELECT *, occupation FROM (SELECT fill_id, occupation FROM edge UNION SELECT fill_id, occupation FROM human_occupation)
+    SELECT *, occupation
+    FROM (SELECT fill_id, occupation FROM edge UNION SELECT fill_id, occupation FROM human_occupation)
     UNION ALL
     SELECT m.fill_id, other, min(m.family_id) FROM member m JOIN edge USING (fill_id, occupation)
     JOIN recurring.member known ON known.fill_id = m.fill_id AND known.occupation = other

@@ -101,7 +101,8 @@ FROM ({STANDARD_COUNTS}) WHERE fill_id = {LATEST}"""
 
 READ_METRICS = f"""
 SELECT fill_id, strftime(dump_date, '%Y%m%d') AS snapshot_date,
-       if(population_id = 1, 'ALL_WIKIDATA', 'GTE_ONE_SITELINK') AS population_name, gender AS bias_value, country, total
+       if(population_id = 1, 'ALL_WIKIDATA', 'GTE_ONE_SITELINK') AS population_name,
+       gender AS bias_value, country, total
 FROM ({STANDARD_COUNTS}) JOIN {PUBLISHED} USING (fill_id) WHERE properties = '27'"""
 
 ROW_COUNT_AUDIT = f"""
@@ -111,7 +112,8 @@ WITH metric AS (
 wanted AS (
     SELECT DISTINCT fill_id, properties, len(('[' || properties || ']')::INT[]) AS dimensions
     FROM human, unnest({list(groupings_of(STANDARD_DIMENSIONS, 2))}) g(properties))
-SELECT fill_id, properties, count(total) AS metric_rows, count(*) FILTER (is_first AND population_id = 1) AS cells_added,
+SELECT fill_id, properties, count(total) AS metric_rows,
+       count(*) FILTER (is_first AND population_id = 1) AS cells_added,
        cells_added * (dimensions + 1) AS long_rows_added, true AS ratio_ok
 FROM wanted LEFT JOIN metric USING (fill_id, properties) GROUP BY fill_id, properties, dimensions"""
 
@@ -155,7 +157,8 @@ SELECT fill_id, person.* FROM {PUBLISHED}, person"""
 
 EXTRACT_PEOPLE_FROM_CLAIMS = """
 WITH claim AS (
-    SELECT *, CASE WHEN regexp_full_match(claim_value, 'Q[0-9]{1,18}') THEN try_cast(claim_value[2:] AS BIGINT) END AS entity,
+    SELECT *, CASE WHEN regexp_full_match(claim_value, 'Q[0-9]{1,18}')
+                   THEN try_cast(claim_value[2:] AS BIGINT) END AS entity,
            try_cast(regexp_extract(claim_value, '^([+-][0-9]{1,9})-', 1) AS INT) AS year
     FROM entity_claim
     WHERE subject IN (SELECT subject FROM entity_claim WHERE property_id = 31 AND claim_value = 'Q500'))

@@ -45,7 +45,8 @@ FROM entity_claim WHERE property_id = 31 AND claim_value = 'Q48264'"""
 
 MISSING_LABEL_AUDIT = f"""
 WITH used AS (
-    SELECT 21 AS property_id, gender AS value, count(DISTINCT qid) AS people FROM human WHERE gender IS NOT NULL GROUP BY 2
+    SELECT 21 AS property_id, gender AS value, count(DISTINCT qid) AS people FROM human
+    WHERE gender IS NOT NULL GROUP BY 2
     UNION ALL SELECT 27, country, count(DISTINCT human_id) FROM human_country GROUP BY 2
     UNION ALL SELECT 106, occupation, count(DISTINCT human_id) FROM human_occupation GROUP BY 2)
 SELECT property_id, qid, lang, if(load_seq IS NULL, 'absent', 'blank') AS problem, people

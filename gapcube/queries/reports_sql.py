@@ -73,8 +73,10 @@ MISSING_ARTICLE_WORKLIST = f"""
 WITH candidate AS (
     SELECT qid, gender, count(*) AS links, list(sitelink) AS codes FROM {_latest_people("sitelink")} GROUP BY ALL),
 chosen AS (
-    SELECT code, gender, row_number() OVER (PARTITION BY code, gender ORDER BY links DESC, qid)::INT AS place, qid, links
-    FROM candidate, wiki_project WHERE project_type = 'wikipedia' AND NOT list_contains(codes, code) QUALIFY place <= 20)
+    SELECT code, gender, row_number() OVER (PARTITION BY code, gender ORDER BY links DESC, qid)::INT AS place,
+           qid, links
+    FROM candidate, wiki_project WHERE project_type = 'wikipedia' AND NOT list_contains(codes, code)
+    QUALIFY place <= 20)
 SELECT *, {label_of("chosen.qid", "en")} AS person_label FROM chosen"""
 
 _MEMBERS = " UNION ALL ".join(
@@ -88,7 +90,8 @@ SUPPRESSION_LOSS = f"""
 WITH member AS (
     SELECT *, count(*) OVER (PARTITION BY fill_id, properties, gender, cell) < 5 AS is_hidden
     FROM ({_MEMBERS}) WHERE gender IS NOT NULL AND cell IS NOT NULL)
-SELECT fill_id, properties, gender, count(DISTINCT cell) AS cells, count(DISTINCT cell) FILTER (is_hidden) AS hidden_cells,
+SELECT fill_id, properties, gender, count(DISTINCT cell) AS cells,
+       count(DISTINCT cell) FILTER (is_hidden) AS hidden_cells,
        count(*) FILTER (is_hidden) AS hidden_total, count(DISTINCT qid) AS people,
        count(DISTINCT qid) - count(DISTINCT qid) FILTER (NOT is_hidden) AS hidden_people
 FROM member GROUP BY ALL"""
@@ -100,7 +103,8 @@ cell AS (
     WHERE gender IS NOT NULL GROUP BY ALL),
 point AS (
     SELECT *, coalesce(people, 0) AS total, total / sum(people) OVER (PARTITION BY fill_id, sitelink) AS share
-    FROM series CROSS JOIN (SELECT DISTINCT sitelink, gender FROM cell) LEFT JOIN cell USING (fill_id, sitelink, gender))
+    FROM series CROSS JOIN (SELECT DISTINCT sitelink, gender FROM cell)
+    LEFT JOIN cell USING (fill_id, sitelink, gender))
 SELECT fill_id, dump_date, sitelink, gender, total, share, total - lag(total) OVER pair AS total_change,
        lag(share) OVER pair AS previous_share
 FROM point WINDOW pair AS (PARTITION BY sitelink, gender ORDER BY pos)"""
@@ -109,7 +113,8 @@ METRIC_DELTA = f"""
 WITH series AS (SELECT fill_id, max(pos) OVER () AS length, length - pos AS age FROM {SERIES})
 SELECT gender, sitelink, country, year_of_birth, min(total) FILTER (age = 1) AS old_total,
        min(total) FILTER (age = 0) AS new_total,
-       CASE WHEN old_total IS NULL THEN 'appeared' WHEN new_total IS NULL THEN 'vanished' ELSE 'changed' END AS change_type
+       CASE WHEN old_total IS NULL THEN 'appeared' WHEN new_total IS NULL THEN 'vanished' ELSE 'changed' END
+       AS change_type
 FROM ({STANDARD_COUNTS}) JOIN series USING (fill_id) WHERE population_id = 1 AND length > 1
 GROUP BY gender, sitelink, country, year_of_birth HAVING old_total IS DISTINCT FROM new_total"""
 
@@ -122,7 +127,8 @@ GENDER_SHARE_INTERVALS = f"""
 WITH link AS (FROM {_latest_people("sitelink")} WHERE sitelink_count > 0),
 overall AS (SELECT gender, count(*) / sum(count(*)) OVER () AS overall_share FROM link GROUP BY gender),
 cell AS (
-    SELECT sitelink, overall.gender, overall_share, count(*) FILTER (link.gender = overall.gender) AS total, count(*) AS n
+    SELECT sitelink, overall.gender, overall_share, count(*) FILTER (link.gender = overall.gender) AS total,
+           count(*) AS n
     FROM link, overall GROUP BY ALL)
 SELECT sitelink, gender, total, total / n AS share, (total + 1.9208 - spread) / (n + 3.8416) AS share_low,
        (total + 1.9208 + spread) / (n + 3.8416) AS share_high, overall_share,

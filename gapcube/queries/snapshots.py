@@ -20,7 +20,15 @@ from gapcube.sources.tables import TableFolder
 def read_latest_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """The latest published snapshot as one record per person, with all five dimensions."""
     return profiles(TableFolder(spark, data_dir).latest()).select(
-        "fill_id", "qid", "gender", "sitelinks", "countries", "occupations", "year_of_birth", "year_of_death", "sitelink_count"
+        "fill_id",
+        "qid",
+        "gender",
+        "sitelinks",
+        "countries",
+        "occupations",
+        "year_of_birth",
+        "year_of_death",
+        "sitelink_count",
     )
 
 

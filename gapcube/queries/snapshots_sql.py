@@ -52,7 +52,8 @@ SELECT fill_id, {_in_fill("count(*)", "human")} AS people,
 FROM fills"""
 
 DIMENSION_CARDINALITY = f"""
-WITH pair AS (SELECT DISTINCT fill_id, sitelink, country FROM {people_with("sitelink", "country")} WHERE gender IS NOT NULL),
+WITH pair AS (SELECT DISTINCT fill_id, sitelink, country FROM {people_with("sitelink", "country")}
+              WHERE gender IS NOT NULL),
 sized AS (
     SELECT fill_id, {_in_fill("count(DISTINCT sitelink)", "human_sitelink")} AS projects,
            {_in_fill("count(DISTINCT country)", "human_country")} AS countries,

@@ -35,7 +35,8 @@ member AS (
     SELECT 21 AS property_id, '' AS dim_value, gender, is_live FROM person
     UNION ALL SELECT 0, unnest(sitelinks), gender, is_live FROM person
     UNION ALL SELECT 27, unnest(countries)::VARCHAR, gender, is_live FROM person)
-SELECT property_id, dim_value, gender, count(*) FILTER (NOT is_live) AS base_total, count(*) FILTER (is_live) AS live_total
+SELECT property_id, dim_value, gender, count(*) FILTER (NOT is_live) AS base_total,
+       count(*) FILTER (is_live) AS live_total
 FROM member WHERE gender IS NOT NULL GROUP BY ALL"""
 
 STREAM_HOURLY_EDITS = """
@@ -45,7 +46,8 @@ SELECT to_timestamp(floor(epoch(edited_at) / 3600) * 3600) AS hour_start, gender
 FROM (SELECT DISTINCT * FROM human_change) GROUP BY ALL"""
 
 STREAM_NEW_PROJECT_ALERTS = """
-SELECT sitelink, min(edited_at) AS first_seen_at, first(revision_id ORDER BY edited_at, revision_id) AS first_revision_id,
+SELECT sitelink, min(edited_at) AS first_seen_at,
+       first(revision_id ORDER BY edited_at, revision_id) AS first_revision_id,
        first(qid ORDER BY edited_at, revision_id) AS first_qid, count(DISTINCT revision_id) AS revisions
 FROM (SELECT *, unnest(sitelinks) AS sitelink FROM human_change WHERE NOT is_deleted)
 WHERE sitelink IS NOT NULL AND sitelink NOT IN (SELECT code FROM wiki_project) GROUP BY sitelink"""

@@ -85,9 +85,17 @@ def release_check(tables: Tables, max_shrinkage: float = 0.05, max_shift: float
     compared = (
         sides.join(mixes, "counted")
         .groupBy("fill_id", "gender")
-        .agg(F.expr("sum(IF(side = 1, count, 0)) AS own"), F.sum("count").alias("either"), F.expr("sum(side * share) AS moved"))
+        .agg(
+            F.expr("sum(IF(side = 1, count, 0)) AS own"),
+            F.sum("count").alias("either"),
+            F.expr("sum(side * share) AS moved"),
+        )
         .groupBy("fill_id")
-        .agg(F.expr("sum(own) AS people"), F.expr("sum(either - own) AS baseline_people"), F.expr("sum(abs(moved)) / 2 AS shift"))
+        .agg(
+            F.expr("sum(own) AS people"),
+            F.expr("sum(either - own) AS baseline_people"),
+            F.expr("sum(abs(moved)) / 2 AS shift"),
+        )
     )
     verdict = f"""CASE WHEN people = 0 THEN 'empty'
                        WHEN baseline_people = 0 THEN 'first'
@@ -96,7 +104,11 @@ def release_check(tables: Tables, max_shrinkage: float = 0.05, max_shift: float
     return (
         pairs.join(compared, "fill_id", "left")
         .fillna(0, ["people", "baseline_people"])
-        .selectExpr("* EXCEPT (shift)", "IF(least(people, baseline_people) > 0, shift, NULL) AS gender_shift", f"{verdict} AS verdict")
+        .selectExpr(
+            "* EXCEPT (shift)",
+            "IF(least(people, baseline_people) > 0, shift, NULL) AS gender_shift",
+            f"{verdict} AS verdict",
+        )
     )
 
 
@@ -107,9 +119,8 @@ def cardinalities(tables: Tables) -> DataFrame:
         for prop, name in _CARDINALITIES.items()
     ]
     pairs = count_people(tables, PROJECT, CITIZENSHIP).select("fill_id", "sitelink", "country").distinct()
-    return with_totals(tables.read("fills").select("fill_id"), [*counts, rows_per_fill(pairs, "pairs_used")]).selectExpr(
-        "fill_id", *_CARDINALITIES.values(), "projects * countries AS pair_bound", "pairs_used"
-    )
+    sizes = with_totals(tables.read("fills").select("fill_id"), [*counts, rows_per_fill(pairs, "pairs_used")])
+    return sizes.selectExpr("fill_id", *_CARDINALITIES.values(), "projects * countries AS pair_bound", "pairs_used")
 
 
 def unnamed_values(tables: Tables, languages: Sequence[str]) -> DataFrame:
@@ -165,7 +176,9 @@ def suppression(tables: Tables, spec: CubeSpec = STANDARD_CUBE, size: int = 2) -
         *group, "qid", is_member, F.struct(*(prop.column for prop in dimensions)).alias("cell")
     )
     cells = materialize(members.groupBy(*group, "cell").agg(slots.count(is_member, "total")))
-    shown = materialize(cells.selectExpr(*group, "cell", f"{slots.at_least('total', threshold)} AS shown").where("shown != 0"))
+    shown = materialize(
+        cells.selectExpr(*group, "cell", f"{slots.at_least('total', threshold)} AS shown").where("shown != 0")
+    )
     seen = (
         members.join(shown, [*group, "cell"], "left")
         .groupBy("qid", *group)
@@ -174,8 +187,10 @@ def suppression(tables: Tables, spec: CubeSpec = STANDARD_CUBE, size: int = 2) -
         .agg(slots.count("counted", "people"), slots.count("counted & ~shown", "hidden_people"))
     )
     is_hidden = f"total < {threshold:d}"
+    cells_by_fill = slots.unfold(cells, "total").where("total > 0")
+    people_by_fill = slots.unfold(seen, "people", "hidden_people").where("people > 0")
     return (
-        stack([slots.unfold(cells, "total").where("total > 0"), slots.unfold(seen, "people", "hidden_people").where("people > 0")])
+        stack([cells_by_fill, people_by_fill])
         .groupBy("fill_id", properties_column(), spec.bias.column)
         .agg(
             F.expr("count(total) AS cells"),

@@ -71,7 +71,11 @@ def birth_year_quantiles(tables: Tables, percents: Sequence[int] = (10, 50, 90),
         .groupBy("sitelink", "fill_id", "gender")
         .agg(F.expr("count(*) AS people"), quantiles.alias("years"))
         .selectExpr(
-            "fill_id", "sitelink", "gender", "people", *(f"years[{i}] AS p{percent}" for i, percent in enumerate(percents))
+            "fill_id",
+            "sitelink",
+            "gender",
+            "people",
+            *(f"years[{i}] AS p{percent}" for i, percent in enumerate(percents)),
         )
     )
 

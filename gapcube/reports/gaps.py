@@ -148,7 +148,8 @@ def share_intervals(snapshot: Tables, z: float = Z_95) -> DataFrame:
     overall = by_gender.agg(F.struct(F.collect_list(F.struct("gender", "overall")), F.sum("overall"))).scalar()
     centre, scale = f"(share + {z * z}D / (2 * size))", f"(1 + {z * z}D / size)"
     margin = f"{z}D * sqrt((share * (1 - share) + {z * z}D / (4 * size)) / size)"
-    standing = "CASE WHEN share_low > overall_share THEN 'above' WHEN share_high < overall_share THEN 'below' ELSE 'within' END"
+    standing = """CASE WHEN share_low > overall_share THEN 'above'
+                       WHEN share_high < overall_share THEN 'below' ELSE 'within' END"""
     return (
         counts.groupBy("sitelink")
         .agg(F.expr("map_from_entries(collect_list(struct(gender, total))) AS totals"), F.sum("total").alias("size"))

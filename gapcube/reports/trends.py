@@ -84,5 +84,7 @@ def first_articles(human: DataFrame, series: Sequence[Fill]) -> DataFrame:
             F.expr("count_if(had) AS with_article"),
             F.expr("count_if(had AND NOT has) AS lost"),
         )
-        .selectExpr("*", "try_divide(gained, without_article) AS gain_rate", "try_divide(lost, with_article) AS loss_rate")
+        .selectExpr(
+            "*", "try_divide(gained, without_article) AS gain_rate", "try_divide(lost, with_article) AS loss_rate"
+        )
     )

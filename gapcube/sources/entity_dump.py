@@ -13,7 +13,8 @@ from gapcube.functions.text import entity_number, signed_year
 from gapcube.model import BIRTH_YEAR, CITIZENSHIP, GENDER, INSTANCE_OF, OCCUPATION, PERSON_CLASS, SUBCLASS_OF
 from gapcube.sources import snapshot_files as files
 
-_STATEMENTS = "array<struct<rank: string, mainsnak: struct<datavalue: struct<value: struct<id: string, time: string>>>>>"
+_VALUE = "struct<id: string, time: string>"
+_STATEMENTS = f"array<struct<rank: string, mainsnak: struct<datavalue: struct<value: {_VALUE}>>>>"
 _READ_PROPERTIES = (GENDER.id, CITIZENSHIP.id, INSTANCE_OF, OCCUPATION.id, SUBCLASS_OF, BIRTH_YEAR.id)
 _ENTITY = f"""
     id string,

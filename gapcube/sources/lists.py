@@ -3,7 +3,6 @@
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from gapcube.functions.ids import content_id
 from gapcube.functions.text import strict_integer, uri_entity_number

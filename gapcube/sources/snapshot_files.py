@@ -119,11 +119,17 @@ def faulty_lines(lines: DataFrame, layouts: Sequence[Layout] = (PEOPLE, *PAIR_LA
     key = ["owner", "member", "file_path"]
     parsed = stack(
         parse_lines(dated_lines(lines, layout), layout).select(
-            *LINE_COLUMNS, F.col(layout.key[0]).alias("owner"), F.concat_ws(",", *layout.key[1:]).alias("member"), "problem", "flaw"
+            *LINE_COLUMNS,
+            F.col(layout.key[0]).alias("owner"),
+            F.concat_ws(",", *layout.key[1:]).alias("member"),
+            "problem",
+            "flaw",
         )
         for layout in layouts
     )
-    keys = parsed.where("problem IS NULL").groupBy(*key).agg(F.min("line_no").alias("first_line"), F.count("*").alias("copies"))
+    keys = parsed.where("problem IS NULL").groupBy(*key).agg(
+        F.min("line_no").alias("first_line"), F.count("*").alias("copies")
+    )
     return (
         parsed.join(materialize(keys.where("copies > 1")), key, "left")
         .selectExpr(*LINE_COLUMNS, "coalesce(problem, IF(line_no > first_line, 'repeated_key', flaw)) AS problem")
@@ -133,11 +139,8 @@ def faulty_lines(lines: DataFrame, layouts: Sequence[Layout] = (PEOPLE, *PAIR_LA
 
 def format_lines(rows: DataFrame, layout: Layout) -> DataFrame:
     """The rows as lines of the layout's file, in the single column ``value``."""
-    fields = [
-        encode_label(F.col(name)) if name == "label_text" else F.coalesce(F.col(name).cast("string"), F.lit(NULL_MARKER))
-        for name in layout.fields
-    ]
-    return rows.select(F.concat_ws(",", *fields).alias("value"))
+    texts = [encode_label(rows[name]) if name == "label_text" else rows[name].cast("string") for name in layout.fields]
+    return rows.select(F.array_join(F.array(*texts), ",", NULL_MARKER).alias("value"))
 
 
 def _ordinary_start(layout: Layout) -> str:

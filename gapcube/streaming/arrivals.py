@@ -30,7 +30,14 @@ class ProjectMetrics(StreamJob):
     """
 
     COUNTS = table(
-        "fill_id", "sitelink", "gender", fill_id="bigint", sitelink="string", gender="bigint", total="bigint", total_linked="bigint"
+        "fill_id",
+        "sitelink",
+        "gender",
+        fill_id="bigint",
+        sitelink="string",
+        gender="bigint",
+        total="bigint",
+        total_linked="bigint",
     )
 
     def _open_tables(self) -> None:

@@ -94,7 +94,9 @@ class NewProjectAlerts(StreamJob):
         self.alerts = self._table("new_project_alerts", self.SCHEMA)
 
     def start(self, changes: DataFrame) -> StreamingQuery:
-        links = changes.where("NOT is_deleted").selectExpr("edited_at", "revision_id", "qid", "explode(sitelinks) AS sitelink")
+        links = changes.where("NOT is_deleted").selectExpr(
+            "edited_at", "revision_id", "qid", "explode(sitelinks) AS sitelink"
+        )
         first = "min(struct(edited_at AS first_seen_at, revision_id AS first_revision_id, qid AS first_qid)) AS first"
         alerts = (
             with_unknown_code(links, self.warehouse.read("wiki_project"))

@@ -62,7 +62,10 @@ class StreamJob(ABC):
         """Declare the job's tables with :meth:`_table`."""
 
     def _table(
-        self, name: str, schema: TableSchema, merge: Callable[[DataFrame, Sequence[str]], DataFrame] = newest_version_wins
+        self,
+        name: str,
+        schema: TableSchema,
+        merge: Callable[[DataFrame, Sequence[str]], DataFrame] = newest_version_wins,
     ) -> KeyedTable:
         self._tables.append(KeyedTable(self.warehouse.spark, f"{self.warehouse.database}.{name}", schema, merge=merge))
         return self._tables[-1]

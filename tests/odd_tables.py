@@ -14,11 +14,19 @@ OCCUPATIONS = list(range(5000, 5030))
 PEOPLE = [-7, 0, *range(1001, 1140), 2**62]
 
 # Deliberately corrupted lines, made up for the tests.
-BAD_LINES = ["", ",", "id,value", r"\N,701", " 1001,701", "1001 ,701", "+1001,30", "Q1001,30", "１００１,30", "-,1", "1e3,1"]
+BAD_LINES = [
+    "", ",", "id,value", r"\N,701", " 1001,701", "1001 ,701", "+1001,30", "Q1001,30", "１００１,30", "-,1", "1e3,1"
+]
 BAD_LINES += ["9223372036854775808,30", "1001", "1001,", r"1001,\N", "1001,3.0", "1001;30", "1002,30 "]
-REPAIRED_PEOPLE = ["2001,701,19x4,2", "2002,702,,", "2003,701,1950,4000000000", "2004,701,1950,1,extra", "0002005,701,-0,01"]
-LABEL_FIELDS = ["plain", '"a, b"', r'"say \"hi\""', '"say ""hi"""', r"a\,b", r"\N", r'"\N"', r"\\N", r"\Nx", "NA", "", '""']
-LABEL_FIELDS += ['"never closed', '"half""', "cut\\", 'mid"dle""', '"done"junk', "one,two", r"\t\n\r\b\0\Z\q\\", " padded "]
+REPAIRED_PEOPLE = [
+    "2001,701,19x4,2", "2002,702,,", "2003,701,1950,4000000000", "2004,701,1950,1,extra", "0002005,701,-0,01"
+]
+LABEL_FIELDS = [
+    "plain", '"a, b"', r'"say \"hi\""', '"say ""hi"""', r"a\,b", r"\N", r'"\N"', r"\\N", r"\Nx", "NA", "", '""'
+]
+LABEL_FIELDS += [
+    '"never closed', '"half""', "cut\\", 'mid"dle""', '"done"junk', "one,two", r"\t\n\r\b\0\Z\q\\", " padded "
+]
 LABEL_FIELDS += ["\\\U0001f600", "long\\, " * 40, '"\\', "a\\\\,b", "line break"]
 
 
@@ -34,7 +42,17 @@ def odd_tables(seed: int = 11) -> dict[str, list[tuple]]:
             for n, (code, kind, label) in enumerate(
                 zip(
                     [*KNOWN_CODES, "unusedwiki"],
-                    ["wikipedia", "wikipedia", None, "quotations", "wikipedia", "Wikipedia", "wikipedia", "news", "wikipedia"],
+                    [
+                        "wikipedia",
+                        "wikipedia",
+                        None,
+                        "quotations",
+                        "wikipedia",
+                        "Wikipedia",
+                        "wikipedia",
+                        "news",
+                        "wikipedia",
+                    ],
                     ["Velan", 'The "A"', "back\\slash", None, "}{", "line\nfeed", "", "NA", "Unused"],
                 )
             )
@@ -51,7 +69,9 @@ def odd_tables(seed: int = 11) -> dict[str, list[tuple]]:
 
 
 def _fills() -> list[tuple]:
-    stages = {"parse": {"exception": 'disk "active" full'}, "Load": {"exception": ""}, "metrics": {"exception": None}, "x": {}}
+    stages = {
+        "parse": {"exception": 'disk "active" full'}, "Load": {"exception": ""}, "metrics": {"exception": None}, "x": {}
+    }
     return [
         fill_row(1, "2023-09-04", active=True, deleted_date="2023-12-06"),
         (2, date(2023, 10, 2), 1, None),
@@ -83,7 +103,9 @@ def _person(rng: random.Random) -> dict:
 
 
 def _snapshots(rng: random.Random) -> dict[str, list[tuple]]:
-    tables = {name: [] for name in ("human", "human_sitelink", "human_country", "human_occupation", "occupation_parent")}
+    tables = {
+        name: [] for name in ("human", "human_sitelink", "human_country", "human_occupation", "occupation_parent")
+    }
     people = {qid: _person(rng) for qid in PEOPLE}
     for fill_id in (2, 4, 5, 6, 14, 10, 11, 12, 15, 99):
         for qid, person in people.items():
@@ -91,7 +113,9 @@ def _snapshots(rng: random.Random) -> dict[str, list[tuple]]:
                 changed = rng.choice(list(person))
                 person[changed] = _person(rng)[changed]
             if rng.random() < 0.9:
-                tables["human"].append((fill_id, qid, person["gender"], person["born"], person["died"], person["count"]))
+                tables["human"].append(
+                    (fill_id, qid, person["gender"], person["born"], person["died"], person["count"])
+                )
             for column in ("sitelink", "country", "occupation"):
                 copies = 2 if rng.random() < 0.05 else 1
                 tables[f"human_{column}"] += [(fill_id, qid, value) for value in person[column]] * copies
@@ -129,8 +153,12 @@ def _claims(rng: random.Random) -> list[tuple]:
         for _ in range(rng.choice([0, 1, 1, 3]))
     ]
     claims += [(country, 31, "Q3624078") for country in [*COUNTRIES, 30, 44]]
-    claims += [(9, 31, "Q3024240"), (100, 31, "Q28171280"), (701, 31, "Q48264"), (704, 31, "Q48264"), (705, 31, "Q48264 ")]
-    claims += [(qid, 297, code) for qid, code in [(1950, "NA"), (30, "AA"), (30, "AB"), (30, "AB"), (9, "OL"), (44, None)]]
+    claims += [
+        (9, 31, "Q3024240"), (100, 31, "Q28171280"), (701, 31, "Q48264"), (704, 31, "Q48264"), (705, 31, "Q48264 ")
+    ]
+    claims += [
+        (qid, 297, code) for qid, code in [(1950, "NA"), (30, "AA"), (30, "AB"), (30, "AB"), (9, "OL"), (44, None)]
+    ]
     claims += [(6000, 279, "Q12737077"), (12737077, 279, "Q6005"), (6100, 279, "Q6100"), (6050, 279, "Q012737077")]
     claims += [(n + 1, 279, f"Q{n}") for n in range(6000, 6010)]
     classes = ["Q12737077", "Q6000", "Q6050", "Q6004", "Q6010", "Q6100"]
@@ -138,11 +166,27 @@ def _claims(rng: random.Random) -> list[tuple]:
 
 
 def _dumps() -> list[tuple[str, bool]]:
-    good = ["a/kb-20240422-all.json.gz", "kb-20240429-all.json.gz", "m.b/-20240429-redo-all.json.gz", "kb-20240506-all.json.gz"]
-    near = ["kb-20240431-all.json.gz", "kb-20240423-ALL.json.gz", "k.b-20240423-all.json.gz", "a-kb-20240423-all.json.gz"]
-    near += ["kb-20240423-all.json.gz.tmp", "kb-2024042-all.json.gz", "kb-20240423-small.json.gz", "kb-20240423/x-all.json.gz"]
+    good = [
+        "a/kb-20240422-all.json.gz",
+        "kb-20240429-all.json.gz",
+        "m.b/-20240429-redo-all.json.gz",
+        "kb-20240506-all.json.gz",
+    ]
+    near = [
+        "kb-20240431-all.json.gz", "kb-20240423-ALL.json.gz", "k.b-20240423-all.json.gz", "a-kb-20240423-all.json.gz"
+    ]
+    near += [
+        "kb-20240423-all.json.gz.tmp",
+        "kb-2024042-all.json.gz",
+        "kb-20240423-small.json.gz",
+        "kb-20240423/x-all.json.gz",
+    ]
     listed = [(f"dumps/{name}", True) for name in good + near]
-    return listed + [("dumps/kb-20240424-all.json.gz", False), ("old/kb-20240425-all.json.gz", True), ("parsed/20240415/label.csv", False)]
+    return listed + [
+        ("dumps/kb-20240424-all.json.gz", False),
+        ("old/kb-20240425-all.json.gz", True),
+        ("parsed/20240415/label.csv", False),
+    ]
 
 
 def _files(rng: random.Random) -> dict[str, list[str]]:
@@ -153,7 +197,8 @@ def _files(rng: random.Random) -> dict[str, list[str]]:
     for folder in ("20240422", "20240429", "20240429/trial", "20240506"):
         people = [(qid, _person(rng)) for qid in rng.sample(PEOPLE, 120) + [1001] * 20]
         contents = {
-            "human": [",".join(map(field, (qid, p["gender"], p["born"], p["count"]))) for qid, p in people] + REPAIRED_PEOPLE,
+            "human": [",".join(map(field, (qid, p["gender"], p["born"], p["count"]))) for qid, p in people]
+            + REPAIRED_PEOPLE,
             "occupation_parent": [f"{n},0{n + 1}" for n in OCCUPATIONS * 2],
             "label": [f"{qid},{text}" for start in (1045, 1060) for qid, text in enumerate(LABEL_FIELDS, start)],
         }
@@ -177,14 +222,25 @@ def _files(rng: random.Random) -> dict[str, list[str]]:
             "u\tNo code",
             "",
         ],
-        "catalog/gender_labels.tsv": ["id\tlabel\tlang\ttype", "701\tone\ten\tbias", "701\ttwo\ten\tbias", "702\t\ten\tbias"]
+        "catalog/gender_labels.tsv": [
+            "id\tlabel\tlang\ttype", "701\tone\ten\tbias", "701\ttwo\ten\tbias", "702\t\ten\tbias"
+        ]
         + ["703\tno type\ten", "NA\tshadowed\ten\tproject"],
         "catalog/country_iso.tsv": ["lang\tid\tlabel", "iso_3166_1\t1950\tNA", "iso_3166_1\t01950\tNB", "\t30\tAA"],
         "catalog/country_export_en.tsv": ["country\tcountryLabel\tiso_3166_1"]
         + [f'{entity}Q1950\t"Quoted" \\\tNA', f"{entity}Q030\t padded \t", f"{entity}Q9\t\tOL", f"{entity}Q9\t\tOL"]
-        + [f"{entity}Q{'9' * 20}\tToo big\tXX", f"{entity}Q5x\tJunk", f"{entity}Q7\tcar\rriage\t#", f'{entity}Q8\t""\t\\N'],
-        "catalog/country_export_fr.tsv": ["countryLabel\tcountry", f"Côte, d'\t{entity}Q1950", f"label\t{entity}Q2", "seul"],
-        "import/people.tsv": ["sitelinks\tid\tbirthyear\tgender", "1\t7\t\t701", "2\t007\t1950\t702", "\t-8\t-5", "1\tx\t1\t1"]
+        + [
+            f"{entity}Q{'9' * 20}\tToo big\tXX",
+            f"{entity}Q5x\tJunk",
+            f"{entity}Q7\tcar\rriage\t#",
+            f'{entity}Q8\t""\t\\N',
+        ],
+        "catalog/country_export_fr.tsv": [
+            "countryLabel\tcountry", f"Côte, d'\t{entity}Q1950", f"label\t{entity}Q2", "seul"
+        ],
+        "import/people.tsv": [
+            "sitelinks\tid\tbirthyear\tgender", "1\t7\t\t701", "2\t007\t1950\t702", "\t-8\t-5", "1\tx\t1\t1"
+        ]
         + ["3000000000\t9\t 1950\t701\textra"],
     }
 
@@ -198,6 +254,16 @@ def _changes(rng: random.Random) -> list[tuple]:
         delay = timedelta(microseconds=rng.choice([5, 3_600_000_000, 3_600_000_001, 200_000_000_000]))
         lists = [rng.choice([None, person[c], person[c] * 2 + [None]]) for c in ("country", "occupation", "sitelink")]
         qid = 1001 if rng.random() < 0.33 else rng.choice([*PEOPLE[:70], 4001, 4002])
-        row = (revision_id, qid, edited_at, edited_at + delay, rng.random() < 0.15, person["gender"], person["born"], None, *lists)
+        row = (
+            revision_id,
+            qid,
+            edited_at,
+            edited_at + delay,
+            rng.random() < 0.15,
+            person["gender"],
+            person["born"],
+            None,
+            *lists,
+        )
         rows += [row] * rng.choice([1, 1, 3])
     return rows

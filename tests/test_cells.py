@@ -30,12 +30,16 @@ def projects(spark):
 
 
 def test_a_cell_id_depends_on_nothing_but_the_cell(spark, cells):
-    alone = distinct_cells(small_frame(spark, [(9, "27", 701, 1950)], "fill_id bigint, properties string, gender bigint, country bigint"))
+    alone = distinct_cells(
+        small_frame(spark, [(9, "27", 701, 1950)], "fill_id bigint, properties string, gender bigint, country bigint")
+    )
     assert rows_of(alone, "aggregations_id") == rows_of(cells.where("properties = '27'"), "aggregations_id")
 
 
 def test_longer_cells_match_a_position_unless_the_request_is_exact(cells):
-    requests = {"loose": ByPosition(["a"], 701), "exact": ByPosition(["a"], exact=True), "number": ByPosition([None, 1950])}
+    requests = {
+        "loose": ByPosition(["a"], 701), "exact": ByPosition(["a"], exact=True), "number": ByPosition([None, 1950])
+    }
     assert rows_of(find_by_position(cells, requests), "request_name", "properties") == [
         ("exact", "0"),
         ("loose", "0"),

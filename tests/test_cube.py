@@ -27,7 +27,9 @@ def test_a_person_counts_once_in_each_cell_and_once_in_coverage(make_tables):
 
 def test_the_threshold_is_tested_per_population_and_leaves_coverage_alone(make_tables):
     people = [(1, qid, 701, 1950 if qid < 5 else 1960, None, qid) for qid in range(9)]
-    tables = make_tables(fills=[fill_row(1, "2024-01-01")], human=people, human_country=[(1, qid, 30) for qid in range(9)])
+    tables = make_tables(
+        fills=[fill_row(1, "2024-01-01")], human=people, human_country=[(1, qid, 30) for qid in range(9)]
+    )
     grouping = [(CITIZENSHIP, BIRTH_YEAR)]
     assert rows_of(cube(tables, groupings=grouping), "population_id", "year_of_birth", "total") == [(1, 1950, 5)]
     assert rows_of(coverage(tables, tables.read("fills"), groupings=grouping), "total_with_properties") == [(8,), (9,)]
@@ -53,17 +55,23 @@ def test_all_64_results_equal_a_brute_force_count(spark, odd_dir, thresholds):
     rows, spec = odd_tables(), CubeSpec(DIMENSIONS, max_size=5, thresholds=thresholds)
     expected = Counter()
     for fill_id, qid, gender, born, died, links in rows["human"]:
-        values = {prop: {v for f, q, v in rows[prop.bridge] if (f, q) == (fill_id, qid)} for prop in DIMENSIONS if prop.bridge}
+        values = {
+            prop: {v for f, q, v in rows[prop.bridge] if (f, q) == (fill_id, qid)} for prop in DIMENSIONS if prop.bridge
+        }
         values |= {BIRTH_YEAR: {born} - {None}, DEATH_YEAR: {died} - {None}}
         for grouping, population in product(spec.groupings, [1, 2] if links else [1]):
-            for cell in product({gender} - {None}, *(values[prop] if prop in grouping else [None] for prop in DIMENSIONS)):
+            for cell in product(
+                {gender} - {None}, *(values[prop] if prop in grouping else [None] for prop in DIMENSIONS)
+            ):
                 expected[fill_id, population, grouping, *cell] += 1
     shown = {(f, p, grouping_name(g), *cell, n) for (f, p, g, *cell), n in expected.items() if n >= spec.threshold(g)}
     actual = rows_of(cube(TableFolder(spark, odd_dir), spec))
     assert len(actual) == len(shown) and set(actual) == shown
 
 
-@pytest.mark.parametrize("settings", [{"bias": PROJECT}, {"max_size": -1}, {"populations": ()}, {"populations": (EVERYONE,) * 2}])
+@pytest.mark.parametrize(
+    "settings", [{"bias": PROJECT}, {"max_size": -1}, {"populations": ()}, {"populations": (EVERYONE,) * 2}]
+)
 def test_contradictory_settings_are_refused(settings):
     with pytest.raises(ValueError):
         CubeSpec(**settings)

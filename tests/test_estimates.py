@@ -34,12 +34,16 @@ def test_rolled_up_sketches(spark, folder):
 
 
 def test_cube_size(spark, folder):
-    assert_close_distinct_counts(rows_of(estimates.approx_cube_size(spark, folder)), sql_rows(estimates_sql.EXACT_CUBE_SIZE, folder))
+    assert_close_distinct_counts(
+        rows_of(estimates.approx_cube_size(spark, folder)), sql_rows(estimates_sql.EXACT_CUBE_SIZE, folder)
+    )
 
 
 def test_birth_year_quantiles(spark, folder):
     groups = defaultdict(list)
-    for *key, year in sql_rows(f"SELECT fill_id, sitelink, gender, year_of_birth {estimates_sql.PROJECT_MEMBERS}", folder):
+    for *key, year in sql_rows(
+        f"SELECT fill_id, sitelink, gender, year_of_birth {estimates_sql.PROJECT_MEMBERS}", folder
+    ):
         if year is not None:
             groups[*key].append(year)
     rows = rows_of(estimates.approx_birth_year_quantiles(spark, folder))
@@ -69,5 +73,7 @@ def test_a_sampled_person_is_kept_whole_in_every_fill(spark, medium_dir, tmp_pat
     chosen = {qid for (qid,) in rows_of(sample.read("human"), "qid")}
     assert len(chosen) / len(set(rows_of(source.read("human"), "qid"))) == pytest.approx(0.1, abs=0.02)
     for name in ("human", "human_sitelink"):
-        kept, everything = ([row for row in rows_of(tables.read(name)) if row[1] in chosen] for tables in (sample, source))
+        kept, everything = (
+            [row for row in rows_of(tables.read(name)) if row[1] in chosen] for tables in (sample, source)
+        )
         assert kept == everything

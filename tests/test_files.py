@@ -1,15 +1,19 @@
 import json
 import random
+from datetime import date
 from pathlib import Path
 
 import pytest
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
+from gapcube import TableFolder
 from gapcube.functions.text import compact_date, entity_number, signed_year, strict_integer
+from gapcube.queries.files import parser_output_expiry, validate_dump_folders
 from gapcube.session import small_frame
 from gapcube.sources import snapshot_files as files
 from gapcube.sources.exports import read_json_map, read_label_files, write_json_map, write_label_files
+from gapcube.sources.landing import folder_expiry
 from gapcube.sources.lists import label_list, snapshot_list
 from gapcube.sources.tsv import read_tsv
 from tests.support import lines_of, rows_of, write_landing
@@ -24,11 +28,19 @@ def applied(spark, function, cases: dict) -> dict:
     ("function", "cases"),
     [
         (strict_integer, {"0" * 30 + "7": 7, "-0": 0, "-9223372036854775808": -(2**63), "9223372036854775808": None}),
-        (strict_integer, dict.fromkeys(["", "-", "+1", " 1", "1 ", "1\n", "1.0", "1.", "1e3", "１", "--1", "1-", "1L", None])),
+        (
+            strict_integer, dict.fromkeys(
+                ["", "-", "+1", " 1", "1 ", "1\n", "1.0", "1.", "1e3", "１", "--1", "1-", "1L", None]
+            )
+        ),
         (lambda text: strict_integer(text, "int"), {"2147483647": 2**31 - 1, "2147483648": None}),
         (entity_number, {"Q042": 42, "Q42\n": None, "q42": None, "Q": None, "Q-1": None, "Q" + "1" * 19: None}),
         (signed_year, {"-0310-04": -310, "+1952-": 1952, "1952-01": None, "+1952": None}),
-        (lambda text: compact_date(text).cast("string"), {"20240229": "2024-02-29", "20230229": None, "00000101": None}),
+        (
+            lambda text: compact_date(text).cast("string"), {
+                "20240229": "2024-02-29", "20230229": None, "00000101": None
+            }
+        ),
     ],
 )
 def test_text_of_any_other_form_is_null(spark, function, cases):
@@ -37,11 +49,14 @@ def test_text_of_any_other_form_is_null(spark, function, cases):
 
 def test_labels_are_unquoted_and_unescaped(spark):
     # Some of these lines are deliberately corrupted; all are made up for the test.
-    labels = {'"a, b"': "a, b", r'"say \"hi\""': 'say "hi"', '"""x"""': '"x"', r"a\,b,c": "a,b", 'a""b': 'a""b', r"\N": None}
+    labels = {
+        '"a, b"': "a, b", r'"say \"hi\""': 'say "hi"', '"""x"""': '"x"', r"a\,b,c": "a,b", 'a""b': 'a""b', r"\N": None
+    }
     labels |= {r'"\N"': None, r"\\N": r"\N", "NA": "NA", "": "", r"\t\Z\y": "\t\x1ay", '"a"b,c': "a"}
     broken = ['"open', '"open""', "end\\", r'"end\"']
     lines = lines_of(spark, "label.csv", [f"{n},{text}" for n, text in enumerate([*labels, *broken])])
-    assert rows_of(files.accepted_rows(lines, files.LABELS, scope=[]), "qid", "label_text") == list(enumerate(labels.values()))
+    accepted = files.accepted_rows(lines, files.LABELS, scope=[])
+    assert rows_of(accepted, "qid", "label_text") == list(enumerate(labels.values()))
     assert rows_of(files.rejected_lines(lines, files.LABELS), "problem") == [("bad_label",)] * len(broken)
 
 
@@ -59,7 +74,9 @@ def test_rejected_lines_are_quarantined_as_they_came(spark, tmp_path):
     loaded = files.load_dated_files(lines, [files.PEOPLE], str(tmp_path / "quarantine"))
     assert rows_of(loaded[files.PEOPLE]) == [("20240101", 1, 701, None, 2)]
     quarantine = spark.read.parquet(str(tmp_path / "quarantine"))
-    assert rows_of(quarantine, "line_no", "line_text", "problem") == [(2, " 2,701,1950,1", "bad_key"), (4, "", "bad_key")]
+    assert rows_of(quarantine, "line_no", "line_text", "problem") == [
+        (2, " 2,701,1950,1", "bad_key"), (4, "", "bad_key")
+    ]
 
 
 def test_lists_are_read_by_header_name_and_constants_win(spark):
@@ -77,13 +94,29 @@ def test_bridge_and_label_lists_are_typed(spark):
 
 
 def test_a_folder_keeps_line_order_across_splits_and_lists_empty_files(spark, tmp_path):
-    landing = write_landing(spark, tmp_path / "a [b]", {"big.csv": [f"{n:050d}" for n in range(60_000)], "sub/empty.csv": []})
+    landing = write_landing(
+        spark, tmp_path / "a [b]", {"big.csv": [f"{n:050d}" for n in range(60_000)], "sub/empty.csv": []}
+    )
     assert rows_of(landing.listing()) == [("big.csv",), ("sub/empty.csv",)]
     lines = landing.lines("big.csv")
     assert lines.rdd.getNumPartitions() > 1
     assert [number for _, number in rows_of(lines, "line_no", "int(line_text)")] == list(range(60_000))
 
 
+def test_an_old_folder_may_be_cleared_unless_a_fill_is_being_built_from_it(spark, odd_dir):
+    fills = TableFolder(spark, odd_dir).fills()
+    expiry = folder_expiry(validate_dump_folders(spark, odd_dir), fills, date(2024, 5, 9), keep_days=10)
+    assert rows_of(expiry, "folder", "string(keep_until)", "is_in_use", "can_clear") == [
+        ("parsed/20240415", "2024-04-25", False, True),
+        ("parsed/20240422", "2024-05-02", True, False),
+        ("parsed/20240429", "2024-05-09", False, False),
+        ("parsed/20240429/trial", "2024-05-09", False, False),
+        ("parsed/20240506", "2024-05-16", True, False),
+        ("parsed/20240601/trial", "2024-06-11", False, False),
+    ]
+    assert rows_of(parser_output_expiry(spark, odd_dir), "can_clear") == [(False,)] * 6
+
+
 @pytest.mark.parametrize("entries", [[], [(100, 'a "b"\\\n}'), (9, None), (30, "Ünï \U0001f600")]])
 def test_a_map_is_one_json_object_ordered_by_its_key(spark, tmp_path, entries):
     path = str(tmp_path / "map")

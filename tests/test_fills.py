@@ -40,7 +40,9 @@ def test_a_fill_expires_only_after_the_last_day_of_keeping():
 
 
 def test_spark_and_the_registry_read_a_detail_alike(make_tables):
-    details = [None, "", "{", "[true]", "true", '{"active": 1}', '{"active": 0}', '{"active": "null"}', '{ "active" : null }']
+    details = [
+        None, "", "{", "[true]", "true", '{"active": 1}', '{"active": 0}', '{"active": "null"}', '{ "active" : null }'
+    ]
     details += ['{"active": true, "stages": 3, "deleted_date": null}', '{"active": false, "deleted_date": ""}']
     tables = make_tables(fills=[(n, date(2024, 1, 1), 1, detail) for n, detail in enumerate(details)])
     described = rows_of(describe_fills(tables.read("fills")), "fill_id", "fill_state", "is_purged", "failed_stages")

@@ -43,11 +43,18 @@ def reach(edges) -> dict[int, dict[int, int]]:
 
 @pytest.fixture(scope="module")
 def edges(spark):
-    return small_frame(spark, [(n, *edge) for n, graph in graphs().items() for edge in graph], "graph int, src bigint, dst bigint")
+    return small_frame(
+        spark, [(n, *edge) for n, graph in graphs().items() for edge in graph], "graph int, src bigint, dst bigint"
+    )
 
 
 def test_shortest_paths(edges):
-    expected = [(n, a, b, hops) for n, graph in graphs().items() for a, found in reach(graph).items() for b, hops in found.items() if hops]
+    expected = [
+        (n, a, b, hops)
+        for n, graph in graphs().items()
+        for a, found in reach(graph).items()
+        for b, hops in found.items() if hops
+    ]
     assert rows_of(shortest_paths(edges), "graph", "src", "dst", "hops") == sorted(expected)
 
 
@@ -72,7 +79,9 @@ def test_strong_components_of_small_and_large_cores(edges, small_core_edges):
 
 
 def test_marked_occupations_are_not_expanded_again(make_tables):
-    tables = make_tables(human_occupation=[(1, 9, 1)], occupation_parent=[(1, 1, 2), (1, 2, 1), (1, 2, 3), (1, 3, 4), (2, 1, 5)])
+    tables = make_tables(
+        human_occupation=[(1, 9, 1)], occupation_parent=[(1, 1, 2), (1, 2, 1), (1, 2, 3), (1, 3, 4), (2, 1, 5)]
+    )
     once = with_superclasses(tables.read("human_occupation"), tables.read("occupation_parent"), levels=2)
     assert rows_of(once, "occupation", "superclass") == [(1, 5), (2, 2), (3, 4)]
     assert rows_of(with_superclasses(once, tables.read("occupation_parent"))) == rows_of(once)

@@ -47,7 +47,9 @@ SNAPSHOT = {
 
 
 def landing_with(spark, root, files=SNAPSHOT, folder="parsed/20240429"):
-    return write_landing(spark, root, {"dumps/kb-20240429-all.json.gz": []} | {f"{folder}/{n}": text for n, text in files.items()})
+    return write_landing(
+        spark, root, {"dumps/kb-20240429-all.json.gz": []} | {f"{folder}/{n}": text for n, text in files.items()}
+    )
 
 
 def contents(warehouse: Warehouse) -> dict[str, list[tuple]]:
@@ -180,7 +182,8 @@ def test_retention_takes_the_oldest_few_and_finishes_a_half_purged_fill(make_tab
         purge_old_fills(warehouse, today)
     warehouse = reopened(warehouse)
     half = warehouse.fills()[8]
-    assert not half.is_purged and list(half.detail["deletion_status"].values()) == ["deleted"] * 3 + ["Stopped: delete_fill"]
+    assert not half.is_purged
+    assert list(half.detail["deletion_status"].values()) == ["deleted"] * 3 + ["Stopped: delete_fill"]
     assert ids_of(purge_old_fills(warehouse, today)) == [8, 7, 6, 5, 4]
     assert ids_of(purge_old_fills(warehouse, today)) == [3, 2]
     kept = {name: [row for row in rows if name not in PEOPLE_TABLES or row[0] == 1] for name, rows in before.items()}
@@ -230,7 +233,9 @@ def test_unknown_projects_can_be_refused_or_dropped(one_person):
 
 def test_a_project_that_is_listed_later_is_encoded_in_its_stored_cells(spark, one_person, tmp_path):
     metrics.generate(one_person, SMALL_CUBE)
-    lists = {"catalog/project.tsv": ["code", "1950", "new"], "catalog/country_iso.tsv": [], "catalog/gender_labels.tsv": []}
+    lists = {
+        "catalog/project.tsv": ["code", "1950", "new"], "catalog/country_iso.tsv": [], "catalog/gender_labels.tsv": []
+    }
     assert rows_of(one_person.read("cell_long").where("property_id = 0"), "cell_value") == [(None,), (9,)]
     refresh_catalog(one_person, write_landing(spark, tmp_path, lists))
     encoded = rows_of(one_person.read("cell_long").where("property_id = 0"), "cell_value")
@@ -239,17 +244,20 @@ def test_a_project_that_is_listed_later_is_encoded_in_its_stored_cells(spark, on
 
 def test_superclasses_are_added_once(one_person):
     assert [add_superclasses(one_person), add_superclasses(one_person)] == [[1], []]
-    assert rows_of(one_person.read("human_occupation"), "occupation", "superclass") == [(50, 1), (51, 1), (60, 3), (61, 2)]
+    held = rows_of(one_person.read("human_occupation"), "occupation", "superclass")
+    assert held == [(50, 1), (51, 1), (60, 3), (61, 2)]
 
 
 def test_merging_the_same_feed_again_finishes_the_same_fill(one_person, make_tables):
     at = datetime(2024, 4, 24, 23, tzinfo=UTC)
-    feed = make_tables(human_change=[(5, 2, at, at, False, 702, None, None, [30], None, ["a", "a"])]).read("human_change")
+    revision = (5, 2, at, at, False, 702, None, None, [30], None, ["a", "a"])
+    feed = make_tables(human_change=[revision]).read("human_change")
     base = contents(one_person.at([1]))
     with stopping_at(one_person.table("human_country"), "append"):
         merge_recent_changes(one_person, feed)
     first, second = (merge_recent_changes(one_person, feed).fill for _ in range(2))
-    assert first == second and (first.fill_id, first.fill_type, first.dump_date) == (2, FillType.RECENT_CHANGES, at.date())
+    assert first == second
+    assert (first.fill_id, first.fill_type, first.dump_date) == (2, FillType.RECENT_CHANGES, at.date())
     assert rows_of(one_person.at([2]).read("human"), "qid", "sitelink_count") == [(1, 2), (2, 1)]
     assert rows_of(one_person.at([2]).read("human_country"), "country") == [(30,), (1950,)]
     assert contents(one_person.at([1])) == base
@@ -267,7 +275,8 @@ def test_a_delivery_skips_stored_keys_and_announces_the_fill_last(spark, finishe
         database.read(spark, "fills")
     deliver_fill(finished, database, 1)
     for name in ("metric", "metric_coverage", "cell", "cell_long", "property_set", "property_set_long", "fills"):
-        assert rows_of(database.read(spark, name), *SCHEMAS[name].key) == rows_of(finished.read(name), *SCHEMAS[name].key)
+        key = SCHEMAS[name].key
+        assert rows_of(database.read(spark, name), *key) == rows_of(finished.read(name), *key)
 
 
 def entity(qid: int, label: str | None = None, sitelinks=(), **claims) -> str:
@@ -282,14 +291,23 @@ def entity(qid: int, label: str | None = None, sitelinks=(), **claims) -> str:
     parts = {
         "labels": label and {"de": {"value": "nein"}, "en": {"language": "en", "value": label}},
         "sitelinks": {code: {"site": code, "badges": []} for code in sitelinks},
-        "claims": {"P18": [{"mainsnak": {"datavalue": {"value": "a.jpg"}}}]} | {p: list(map(statement, v)) for p, v in claims.items()},
+        "claims": {"P18": [{"mainsnak": {"datavalue": {"value": "a.jpg"}}}]}
+        | {p: list(map(statement, v)) for p, v in claims.items()},
     }
     # Dumps write an empty map as an empty list.
     return json.dumps({"type": "item", "id": f"Q{qid}"} | {name: part or [] for name, part in parts.items()})
 
 
 ENTITIES = [
-    entity(1, 'A "b",\nc', ["a", "b"], P31=["Q500"], P21=["!Q1", "Q702"], P27=["Q30", None, "Q30"], P569=["-0310-00-00T00:00:00Z"]),
+    entity(
+        1,
+        'A "b",\nc',
+        ["a", "b"],
+        P31=["Q500"],
+        P21=["!Q1", "Q702"],
+        P27=["Q30", None, "Q30"],
+        P569=["-0310-00-00T00:00:00Z"],
+    ),
     entity(2, P31=["Q7", "Q500"], P106=["Q50"]),
     entity(3, "Not a person", ["a"], P31=["!Q500"], P21=["Q701"]),
     entity(50, "Job", P279=["Q60"]),
@@ -305,8 +323,12 @@ def write_dump(root, text: str) -> None:
 def test_the_command_line_takes_a_json_dump_to_published_counts(spark, warehouse, tmp_path, capsys):
     write_dump(tmp_path, "[\n" + ",\n".join(ENTITIES) + "\n]\n")
     config = tmp_path / "settings.toml"
-    config.write_text(f'database = "{warehouse.database}"\nlanding = "{tmp_path}"\nkeep_days = 99999\nsuperclass_levels = 1')
-    assert [main(["--config", str(config), *command], spark) for command in (["run"], ["fills"], ["reload", "20240429"])] == [0, 0, 1]
+    config.write_text(
+        f'database = "{warehouse.database}"\nlanding = "{tmp_path}"\nkeep_days = 99999\nsuperclass_levels = 1'
+    )
+    assert [
+        main(["--config", str(config), *command], spark) for command in (["run"], ["fills"], ["reload", "20240429"])
+    ] == [0, 0, 1]
     assert "fill 1 of 2024-04-29 is published" in capsys.readouterr().out
     stored = contents(reopened(warehouse))
     assert stored["human"] == [(1, 1, 702, -310, None, 2), (1, 2, None, None, None, 0)]

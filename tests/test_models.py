@@ -22,7 +22,8 @@ from tests.support import fill_row, rows_of, run_sql, sql_rows
 
 
 def latest_sets(column: str, folder: str) -> dict[int, list]:
-    sql = f"SELECT human_id, list(DISTINCT {column} ORDER BY {column}) FROM human_{column} WHERE fill_id = {LATEST} GROUP BY 1"
+    values = f"list(DISTINCT {column} ORDER BY {column})"
+    sql = f"SELECT human_id, {values} FROM human_{column} WHERE fill_id = {LATEST} GROUP BY 1"
     return dict(sql_rows(sql, folder))
 
 
@@ -30,24 +31,31 @@ def latest_sets(column: str, folder: str) -> dict[int, list]:
 def test_cooccurrences_equal_a_count_of_pairs(spark, block_items):
     rng = random.Random(2)
     items = ["", "a", "B", "b", "b ", "é", "～", "\U0001f600", "z", "10"]
-    sets = [(rng.randrange(3), rng.sample(items, rng.randrange(len(items) + 1)), rng.randrange(1, 4)) for _ in range(80)]
+    sets = [
+        (rng.randrange(3), rng.sample(items, rng.randrange(len(items) + 1)), rng.randrange(1, 4)) for _ in range(80)
+    ]
     expected = Counter()
     for group, members, weight in sets:
         for pair in combinations_with_replacement(sorted(members), 2):
             expected[group, *pair] += weight
     frame = small_frame(spark, sets, "g int, members array<string>, w int").repartition(3)
-    assert rows_of(cooccurrences(frame, "members", "g", "w", block_items)) == sorted((*key, n) for key, n in expected.items())
+    counted = rows_of(cooccurrences(frame, "members", "g", "w", block_items))
+    assert counted == sorted((*key, n) for key, n in expected.items())
 
 
 @pytest.mark.parametrize("tables", ["odd_dir", "medium_dir"])
 def test_adjusted_odds_are_at_the_optimum(spark, request, tables):
     folder = request.getfixturevalue(tables)
-    people = [p for p in run_sql(READ_LATEST_SNAPSHOT, folder).to_pylist() if None not in (p["gender"], p["sitelink_count"])]
+    people = [
+        p for p in run_sql(READ_LATEST_SNAPSHOT, folder).to_pylist() if None not in (p["gender"], p["sitelink_count"])
+    ]
     baseline = Counter(person["gender"] for person in people).most_common(1)[0][0]
 
     def terms(person: dict) -> set:
         century = [] if person["year_of_birth"] is None else [("century", person["year_of_birth"] // 100 * 100)]
-        held = {("intercept", 0), ("gender", person["gender"]), *century, *(("country", c) for c in person["countries"])}
+        held = {
+            ("intercept", 0), ("gender", person["gender"]), *century, *(("country", c) for c in person["countries"])
+        }
         return held - {("gender", baseline)}
 
     held, fitted = list(map(terms, people)), rows_of(models.adjusted_gender_odds(spark, folder))
@@ -101,7 +109,9 @@ def _without_held_out_years(rows: dict) -> dict:
         (models.impute_birth_year, "predicted_year", _without_held_out_years),
     ],
 )
-def test_predictions_cover_everyone_and_ignore_the_held_out_answers(spark, odd_dir, make_tables, query, column, conceal):
+def test_predictions_cover_everyone_and_ignore_the_held_out_answers(
+    spark, odd_dir, make_tables, query, column, conceal
+):
     altered = make_tables(**(odd_tables() | conceal(odd_tables()))).folder
     original, changed = (rows_of(query(spark, folder), "qid", column) for folder in (odd_dir, altered))
     assert [row[:1] for row in original] == sql_rows(f"SELECT qid FROM human WHERE fill_id = {LATEST}", odd_dir)
@@ -115,36 +125,50 @@ def test_recommendations_beat_popularity(spark, data_root):
     hidden = {person: own.pop(person % len(own)) for person, own in links.items() if len(own) > 1 and person % 5 == 0}
     counts = Counter(code for own in links.values() for code in own)
     popular = sorted(counts, key=lambda code: (-counts[code], code))
-    baseline = sum(code in [other for other in popular if other not in links[person]][:5] for person, code in hidden.items())
+    baseline = sum(
+        code in [other for other in popular if other not in links[person]][:5] for person, code in hidden.items()
+    )
     offers = defaultdict(list)
     for person, *offer in rows_of(models.recommend_projects(spark, folder)):
         offers[person].append(offer)
     for person, own in links.items():
         places, codes, scores, hits = zip(*offers[person])
-        assert places == (1, 2, 3, 4, 5) and len(set(codes) - set(own)) == 5 and list(scores) == sorted(scores, reverse=True)
+        assert places == (1, 2, 3, 4, 5) and len(set(codes) - set(own)) == 5
+        assert list(scores) == sorted(scores, reverse=True)
         assert hits == tuple(code == hidden.get(person) for code in codes)
     assert len(hidden) >= 1000 and sum(hit for offered in offers.values() for *_, hit in offered) > 1.04 * baseline
 
 
 def test_both_recommendation_scorers_agree(spark, odd_dir):
     people = with_hidden_link(TableFolder(spark, odd_dir).latest().read("human_sitelink"), "human_id % 5 = 0")
-    dense, joined = (rows_of(recommend(people, dense_max_projects=limit), "human_id", "place", "score") for limit in (100, 0))
+    dense, joined = (
+        rows_of(recommend(people, dense_max_projects=limit), "human_id", "place", "score") for limit in (100, 0)
+    )
     assert [row[:2] for row in dense] == [row[:2] for row in joined]
     assert [row[2] for row in dense] == pytest.approx([row[2] for row in joined])
     links = dict(rows_of(people, "human_id", "links"))
     projects = len({code for own in links.values() for code in own})
-    assert Counter(row[0] for row in dense) == Counter({person: min(5, projects - len(own)) for person, own in links.items()})
+    assert Counter(row[0] for row in dense) == Counter(
+        {person: min(5, projects - len(own)) for person, own in links.items()}
+    )
 
 
 @pytest.mark.parametrize("tables", ["odd_dir", "medium_dir"])
 def test_clusters_are_converged_and_repeatable(spark, request, tables):
     folder = request.getfixturevalue(tables)
     countries = latest_sets("country", folder)
-    triples = [(code, person, c) for person, own in latest_sets("sitelink", folder).items() for code in own for c in countries.get(person, [])]
+    triples = [
+        (code, person, c)
+        for person, own in latest_sets("sitelink", folder).items()
+        for code in own
+        for c in countries.get(person, [])
+    ]
     members = pd.DataFrame(triples, columns=["sitelink", "person", "country"])
     people = members.groupby("sitelink").person.nunique().loc[lambda sizes: sizes >= 10]
     shares = pd.crosstab(members.sitelink, members.country, normalize="index").loc[people.index]
-    found, again = (models.cluster_projects(spark, folder).toPandas().set_index("sitelink").sort_index() for _ in range(2))
+    found, again = (
+        models.cluster_projects(spark, folder).toPandas().set_index("sitelink").sort_index() for _ in range(2)
+    )
     assert found.people.to_dict() == people.to_dict() and found.cluster_name.equals(again.cluster_name)
     means = shares.groupby(found.cluster_name).mean()
     assert len(means) == min(8, len(shares.drop_duplicates()))
@@ -165,5 +189,7 @@ def test_models_cope_with_nothing_to_learn_from(spark, make_tables):
     folder = make_tables(fills=[fill_row(1, "2024-01-01", active=True)], human=[(1, 5, 701, None, None, 1)]).folder
     assert rows_of(models.predict_article_presence(spark, folder)) == [(5, True, False, 0.5)]
     assert rows_of(models.impute_birth_year(spark, folder)) == [(5, "missing", None, 1950)]
-    for query in (models.adjusted_gender_odds, models.forecast_gender_share, models.recommend_projects, models.cluster_projects):
+    for query in (
+        models.adjusted_gender_odds, models.forecast_gender_share, models.recommend_projects, models.cluster_projects
+    ):
         assert query(spark, folder).collect() == []

@@ -14,7 +14,9 @@ def _stated_queries():
     names = {module.name for module in pkgutil.iter_modules(gapcube.queries.__path__)}
     for name in sorted(name for name in names if f"{name}_sql" in names):
         statements = vars(importlib.import_module(f"gapcube.queries.{name}_sql"))
-        for query_name, query in inspect.getmembers(importlib.import_module(f"gapcube.queries.{name}"), inspect.isfunction):
+        for query_name, query in inspect.getmembers(
+            importlib.import_module(f"gapcube.queries.{name}"), inspect.isfunction
+        ):
             if query_name.upper() in statements:
                 yield pytest.param(query, statements[query_name.upper()], id=query_name)
 

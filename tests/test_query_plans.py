@@ -25,7 +25,9 @@ def test_the_fill_and_the_columns_reach_the_scans(spark, small_dir, capsys):
 
 
 @pytest.mark.parametrize(("fill_ids", "shuffles_per_table"), [([15], 1), ([12, 13, 15], 2)])
-def test_all_groupings_share_one_scan_per_table_and_one_aggregation(spark, small_dir, capsys, fill_ids, shuffles_per_table):
+def test_all_groupings_share_one_scan_per_table_and_one_aggregation(
+    spark, small_dir, capsys, fill_ids, shuffles_per_table
+):
     plan = plan_of(cube(TableFolder(spark, small_dir).at(fill_ids)), capsys)
     assert (steps(plan, "Scan"), steps(plan, "BroadcastExchange")) == (3, 0)
     assert steps(plan, "Exchange") == 3 * shuffles_per_table + 1
@@ -42,11 +44,15 @@ def test_a_warehouse_prunes_the_partitions_of_other_fills(spark, small_dir, ware
 
 
 def test_top_lists_are_cut_before_the_shuffle(spark, small_dir, capsys):
-    assert re.search(r"row_number\(\), 11, Partial", plan_of(reports.top_occupations_by_country(spark, small_dir), capsys))
+    assert re.search(
+        r"row_number\(\), 11, Partial", plan_of(reports.top_occupations_by_country(spark, small_dir), capsys)
+    )
 
 
 @pytest.mark.parametrize(
-    "query", [metrics.metric_by_bridge, reports.gender_share_trend, snapshots.snapshot_diff, files.malformed_line_report]
+    "query", [
+        metrics.metric_by_bridge, reports.gender_share_trend, snapshots.snapshot_diff, files.malformed_line_report
+    ]
 )
 def test_no_python_cross_join_or_single_task(spark, small_dir, capsys, query):
     assert not re.search("Python|Arrow|Cartesian|NestedLoop|SinglePartition", plan_of(query(spark, small_dir), capsys))

@@ -67,7 +67,9 @@ def test_a_new_checkpoint_on_used_tables_is_refused(spark, odd_dir, warehouse):
 
 
 def test_state_settings_do_not_leak_into_the_session(spark, odd_dir, warehouse):
-    query = HourlyEdits(warehouse, scratch_path(spark, "checkpoint")).start(TableFolder(spark, odd_dir).stream("human_change"))
+    query = HourlyEdits(warehouse, scratch_path(spark, "checkpoint")).start(
+        TableFolder(spark, odd_dir).stream("human_change")
+    )
     query.awaitTermination()
     assert any("rocksdb" in name for name in query.lastProgress.stateOperators[0].customMetrics)
     assert all(spark.conf.get(key, None) is None for key in stream_job.STATE_DEFAULTS)

@@ -75,7 +75,9 @@ def test_a_seeded_warehouse_holds_the_source_and_is_not_seeded_twice(spark, ware
 
 
 def test_a_catalog_refresh_replaces_everything_but_keeps_project_ids(spark, make_tables, tmp_path):
-    warehouse = Warehouse.working_copy(make_tables(wiki_project=[(5, "a", None, "Old", None), (6, "gone", None, None, None)]))
+    warehouse = Warehouse.working_copy(
+        make_tables(wiki_project=[(5, "a", None, "Old", None), (6, "gone", None, None, None)])
+    )
     lists = {
         "catalog/project.tsv": ["type\tcode\tlabel\turl", "\tb\tB", "\ta\tA"],
         "catalog/country_iso.tsv": ["id\tlabel\tlang"],
@@ -83,7 +85,8 @@ def test_a_catalog_refresh_replaces_everything_but_keeps_project_ids(spark, make
     }
     for _ in range(2):
         refresh_catalog(warehouse, write_landing(spark, tmp_path, lists))
-    assert rows_of(warehouse.read("wiki_project"), "code", "label_text", "project_id = 5") == [("a", "A", True), ("b", "B", False)]
+    projects = rows_of(warehouse.read("wiki_project"), "code", "label_text", "project_id = 5")
+    assert projects == [("a", "A", True), ("b", "B", False)]
     assert rows_of(warehouse.read("label_catalog"), "src") == [("701",), ("a",), ("b",)]
 
 
