@@ -64,7 +64,8 @@ def resume(warehouse: Warehouse, landing: Landing, dump_date: date | None = None
 def load_folder(warehouse: Warehouse, landing: Landing, folder: str, fill_id: int) -> None:
     """Load six files side by side, quarantine rejected lines and keep the first load's ``load_report``."""
     spark = warehouse.spark
-    files = {layout: landing.lines(f"{folder}/{layout.file_name}") for layout in LAYOUTS}
+    reads = (partial(landing.lines, f"{folder}/{layout.file_name}") for layout in LAYOUTS)
+    files = dict(zip(LAYOUTS, concurrently(spark, *reads), strict=True))
 
     def quarantine() -> None:
         rejected = stack(rejected_lines(lines, layout) for layout, lines in files.items())

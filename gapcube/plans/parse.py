@@ -30,7 +30,7 @@ def parse_dump(
     dump = dump_files(landing.listing()).where(F.col("dump_date") == dump_date).agg(F.min("file_path")).first()[0]
     if dump is None:
         raise InputError(f"there is no dump of {dump_date}")
-    parsed = parse_entities(_spread(landing.lines(dump).select("line_text")), person_class)
+    parsed = parse_entities(_spread(landing.text(dump).toDF("line_text")), person_class)
     entities, unreadable = materialize_counting(parsed, "unreadable IS NOT NULL")
     if unreadable > max_unreadable:
         raise InputError(f"{dump} has {unreadable} unreadable lines")

@@ -28,7 +28,8 @@ SESSION_DEFAULTS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
-_RUN_FOLDER = f"gapcube-{uuid.uuid4().hex}"
+# Every scratch folder and database of this process carries this name, and nothing else does.
+RUN_NAME = f"gapcube_scratch_{uuid.uuid4().hex[:16]}"
 
 
 def build_session(
@@ -56,7 +57,7 @@ def scratch_root(spark: SparkSession) -> str:
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
         context.setCheckpointDir(tempfile.mkdtemp(prefix="gapcube-"))
         shared = context.getCheckpointDir()
-    return f"{shared.rstrip('/')}/{_RUN_FOLDER}"
+    return f"{shared.rstrip('/')}/{RUN_NAME}"
 
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:
@@ -65,7 +66,9 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
 
 
 def discard_scratch(spark: SparkSession) -> None:
-    """Remove the uniquely named folder that this process made for its scratch data, and nothing else."""
+    """Remove the scratch databases and the scratch folder that this process made, and nothing else."""
+    for database in spark.catalog.listDatabases(f"{RUN_NAME}_*"):
+        spark.sql(f"DROP DATABASE {database.name} CASCADE")
     file_system, folder = hadoop_path(spark, scratch_root(spark))
     file_system.delete(folder, True)
 

@@ -10,6 +10,7 @@ import re
 from abc import ABC, abstractmethod
 from collections.abc import Iterator
 from datetime import date
+from itertools import accumulate
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,7 +18,7 @@ from pyspark.sql import functions as F
 from gapcube.errors import InputError
 from gapcube.fills import COMPACT_DATE, Fills, FillState
 from gapcube.functions.text import compact_date
-from gapcube.session import hadoop_path, small_frame
+from gapcube.session import hadoop_path, materialize, small_frame
 from gapcube.sources.snapshot_files import FILE_NAMES
 from gapcube.sources.tables import Tables
 
@@ -38,7 +39,7 @@ class Landing(ABC):
 
     @abstractmethod
     def lines(self, path: str) -> DataFrame:
-        """One file as ``file_path``, ``line_no`` (unique and ascending, with gaps) and ``line_text``."""
+        """One file as ``file_path``, ``line_no`` (unique and ascending) and ``line_text``."""
 
     def missing_files(self, folder: str) -> list[str]:
         """Those of a snapshot's six files that the folder lacks. An empty file is present."""
@@ -100,14 +101,30 @@ class FolderLanding(Landing):
 
         return small_frame(self.spark, [(path,) for path in walk(root, "")], "file_path string")
 
+    def text(self, path: str) -> DataFrame:
+        """One file as the column ``value``, for a reader that does not need the order of its lines."""
+        return self.spark.read.text(re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", f"{self.root}/{path}"))
+
     def lines(self, path: str) -> DataFrame:
-        # The splits of a file are numbered in file order, so this id orders its lines without a shuffle.
-        literal_path = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", f"{self.root}/{path}")
-        return self.spark.read.text(literal_path).select(
-            F.lit(path).alias("file_path"),
-            (F.monotonically_increasing_id() + 1).alias("line_no"),
-            F.col("value").alias("line_text"),
+        """One file with its true line numbers, which are the same however Spark splits it.
+
+        Lines are numbered within their split as they are staged, and each split is then offset by the
+        sizes of those before it. Only that list of splits is sorted, never the lines.
+        """
+        staged = materialize(
+            self.text(path).selectExpr(
+                "_metadata.file_path AS part",
+                "_metadata.file_block_start AS start",
+                "monotonically_increasing_id() AS id",
+                "value AS line_text",
+            )
         )
+        splits = sorted(staged.groupBy("part", "start").agg(F.min("id"), F.count("*")).collect())
+        first_lines = accumulate((size for *_, size in splits), initial=1)
+        offsets = [(part, start, line - first_id) for (part, start, first_id, _), line in zip(splits, first_lines)]
+        return staged.join(
+            small_frame(self.spark, offsets, "part string, start bigint, offset bigint"), ["part", "start"]
+        ).select(F.lit(path).alias("file_path"), F.expr("id + offset AS line_no"), "line_text")
 
 
 def parsed_folder(dump_date: date, subset: str | None = None) -> str:

@@ -13,7 +13,7 @@ from gapcube.errors import FillError
 from gapcube.fills import Fill, ids_of
 from gapcube.operators.labels import stored_labels
 from gapcube.schemas import PEOPLE_TABLES, SCHEMAS
-from gapcube.session import concurrently, scratch_path, small_frame, unique_name
+from gapcube.session import RUN_NAME, concurrently, scratch_path, small_frame, unique_name
 from gapcube.sources.managed import FillTable, KeyedTable
 from gapcube.sources.tables import Tables
 
@@ -44,7 +44,7 @@ class Warehouse(Tables):
     @classmethod
     def scratch(cls, spark: SparkSession, base: Tables | None = None) -> Warehouse:
         """A new warehouse in the shared scratch folder."""
-        return cls(spark, unique_name("gapcube_scratch"), scratch_path(spark, "warehouse"), base)
+        return cls(spark, unique_name(RUN_NAME), scratch_path(spark, "warehouse"), base)
 
     @classmethod
     def working_copy(cls, source: Tables) -> Warehouse:

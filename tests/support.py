@@ -101,9 +101,9 @@ def assert_matches_sql(frame, sql: str, folder: str) -> None:
     """Same column names, types and rows; doubles may differ by accumulated floating-point error."""
     actual, expected = frame.toArrow(), run_sql(sql, folder)
     assert frame.schema.simpleString() == from_arrow_schema(expected.schema).simpleString()
-    assert actual.num_rows == expected.num_rows
+    assert actual.num_rows == expected.num_rows, folder
     for got, wanted in zip(_tuples(actual), _tuples(expected)):
-        assert got == tuple(pytest.approx(v, rel=1e-9, abs=1e-9) if isinstance(v, float) else v for v in wanted), wanted
+        assert got == tuple(pytest.approx(v, rel=1e-9, abs=1e-9) if isinstance(v, float) else v for v in wanted), folder
 
 
 def _tuples(table: pa.Table) -> list[tuple]:

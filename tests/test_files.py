@@ -93,14 +93,14 @@ def test_bridge_and_label_lists_are_typed(spark):
     assert rows_of(label_list(labels), "qid", "label_text", "lang") == [(1, "un", "fr")]
 
 
-def test_a_folder_keeps_line_order_across_splits_and_lists_empty_files(spark, tmp_path):
+def test_a_folder_numbers_lines_across_splits_and_lists_empty_files(spark, tmp_path):
     landing = write_landing(
         spark, tmp_path / "a [b]", {"big.csv": [f"{n:050d}" for n in range(60_000)], "sub/empty.csv": []}
     )
     assert rows_of(landing.listing()) == [("big.csv",), ("sub/empty.csv",)]
-    lines = landing.lines("big.csv")
-    assert lines.rdd.getNumPartitions() > 1
-    assert [number for _, number in rows_of(lines, "line_no", "int(line_text)")] == list(range(60_000))
+    assert landing.text("big.csv").rdd.getNumPartitions() > 1
+    assert rows_of(landing.lines("big.csv"), "line_no", "int(line_text)") == [(n + 1, n) for n in range(60_000)]
+    assert landing.lines("sub/empty.csv").isEmpty()
 
 
 def test_an_old_folder_may_be_cleared_unless_a_fill_is_being_built_from_it(spark, odd_dir):

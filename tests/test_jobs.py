@@ -5,6 +5,7 @@ import json
 from datetime import UTC, date, datetime
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from gapcube import CITIZENSHIP, DEATH_YEAR, PROJECT, CubeSpec, Warehouse
@@ -279,6 +280,19 @@ def test_a_delivery_skips_stored_keys_and_announces_the_fill_last(spark, finishe
         assert rows_of(database.read(spark, name), *key) == rows_of(finished.read(name), *key)
 
 
+def test_a_task_that_is_repeated_after_its_commit_doubles_no_row(spark, monkeypatch):
+    database, write = Database.embedded(spark), DataFrameWriter.jdbc
+
+    def commit_some_rows_first(writer, *arguments) -> None:
+        monkeypatch.undo()
+        write(spark.range(2).write, *arguments)
+        write(writer, *arguments)
+
+    monkeypatch.setattr(DataFrameWriter, "jdbc", commit_some_rows_first)
+    database.insert_missing(spark.range(5), "numbers", ["id"])
+    assert rows_of(database.read(spark, "numbers")) == [(n,) for n in range(5)]
+
+
 def entity(qid: int, label: str | None = None, sitelinks=(), **claims) -> str:
     """A made-up line of a dump. A value that starts with '!' is deprecated, and None is an unknown value."""
 

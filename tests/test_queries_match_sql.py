@@ -3,10 +3,12 @@
 import importlib
 import inspect
 import pkgutil
+from functools import partial
 
 import pytest
 
 import gapcube.queries
+from gapcube.session import concurrently
 from tests.support import assert_matches_sql
 
 
@@ -21,8 +23,9 @@ def _stated_queries():
                 yield pytest.param(query, statements[query_name.upper()], id=query_name)
 
 
-@pytest.mark.parametrize("tables", ["odd_dir", "small_dir", "bare_dir"])
 @pytest.mark.parametrize(("query", "sql"), list(_stated_queries()))
-def test_query_matches_its_sql(spark, request, tables, query, sql):
-    folder = request.getfixturevalue(tables)
-    assert_matches_sql(query(spark, folder), sql, folder)
+def test_query_matches_its_sql(spark, small_dir, odd_dir, bare_dir, query, sql):
+    def check(folder: str) -> None:
+        assert_matches_sql(query(spark, folder), sql, folder)
+
+    concurrently(spark, *(partial(check, folder) for folder in (small_dir, odd_dir, bare_dir)))
