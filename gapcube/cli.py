@@ -23,7 +23,8 @@ from gapcube.plans.occupations import add_superclasses
 from gapcube.plans.recent_changes import merge_recent_changes
 from gapcube.plans.retention import purge_old_fills
 from gapcube.reports.audits import integrity
-from gapcube.session import build_session, discard_scratch
+from gapcube.scratch import discard_scratch
+from gapcube.session import build_session
 from gapcube.settings import Settings
 from gapcube.sources.jdbc import Database
 from gapcube.sources.landing import FolderLanding
@@ -85,6 +86,11 @@ class Commands:
         fills = purge_old_fills(self.warehouse, as_of or datetime.now(UTC).date(), *limits, dry_run=dry_run)
         print(f"{'would purge' if dry_run else 'purged'} fills {ids_of(fills)}")
 
+    def unused(self) -> None:
+        """List the warehouse folders that no table refers to any more, with their size in bytes."""
+        for folder, size in self.warehouse.unused_folders().orderBy("folder").toLocalIterator():
+            print(f"{size}\t{folder}")
+
     def superclasses(self, levels: int) -> None:
         """Add parent occupations to every fill that does not have them yet."""
         print(f"extended fills {add_superclasses(self.warehouse, levels=levels)}")
@@ -149,6 +155,7 @@ def _parser() -> argparse.ArgumentParser:
     retention = command(Commands.retention)
     retention.add_argument("--as-of", type=date.fromisoformat, help="the day to count ages from, by default today")
     retention.add_argument("--dry-run", action="store_true", help="only say which fills are due")
+    command(Commands.unused)
     command(Commands.superclasses).add_argument("--levels", type=int, default=1)
     command(Commands.changes).add_argument("folder")
     command(Commands.catalog)

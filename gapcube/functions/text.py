@@ -35,6 +35,11 @@ def compact_date(text: Column | str) -> Column:
     return F.regexp_replace(digits, "(....)(..)(..)", "$1-$2-$3").try_cast("date")
 
 
+def sql_string(text: str) -> str:
+    """The text as a string literal of Spark SQL."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
 def _number(text: Column | str, pattern: str, digits: Column, data_type: str) -> Column:
     # A failed cast costs an exception inside the JVM, so only an overflow is left for it to find.
     return F.when(F.rlike(text, F.lit(pattern)), digits.try_cast(data_type))

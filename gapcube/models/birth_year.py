@@ -7,7 +7,7 @@ model is a set of medians: of the age at death where there is a death year, else
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gapcube.session import materialize
+from gapcube.scratch import materialize
 
 # A stratum's median is trusted once this many people stand behind it.
 MIN_SUPPORT = 30

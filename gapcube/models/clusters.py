@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gapcube.errors import GapcubeError
-from gapcube.session import materialize, materialize_counting
+from gapcube.scratch import materialize, materialize_counting
 
 MAX_ITERATIONS = 1000
 

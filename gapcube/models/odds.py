@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gapcube.models.logistic import INTERCEPT, fit_logistic
-from gapcube.session import materialize, small_frame
+from gapcube.scratch import materialize
+from gapcube.session import small_frame
 
 RIDGE = 0.0005
 

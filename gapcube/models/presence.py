@@ -7,14 +7,16 @@ from pyspark.ml.feature import HashingTF
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gapcube.session import materialize
+from gapcube.scratch import materialize
 
 # Features are hashed, so the model has a fixed size however long the tail of occupations grows.
 HASHED_FEATURES = 1 << 15
 
 # The strength of the Gaussian prior on each coefficient; its weight falls as the data grows.
 PRIOR_PRECISION = 10.0
-MAX_ITERATIONS = 30
+
+# Each iteration is a pass over the people, and further ones improve the loss by under one percent in all.
+MAX_ITERATIONS = 20
 
 _FEATURES = """concat(
     array(concat_ws('=', 'gender', gender),

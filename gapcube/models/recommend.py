@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gapcube.operators.cooccurrence import cooccurrences
-from gapcube.session import materialize_counting
+from gapcube.scratch import materialize_counting
 
 # How many people's worth of evidence the popularity prior has.
 SMOOTHING = 20.0

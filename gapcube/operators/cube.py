@@ -23,9 +23,9 @@ from gapcube.model import (
     dimensions_of,
     mask_of,
 )
-from gapcube.operators.folding import FillSlots, folded_profiles, mask_name
+from gapcube.operators.folding import Folding, folded_profiles, mask_name
 from gapcube.operators.keyed import stack
-from gapcube.operators.people import profiles
+from gapcube.operators.people import bridges_of, with_row_counts
 from gapcube.sources.tables import Tables
 
 
@@ -76,15 +76,14 @@ def cube(tables: Tables, spec: CubeSpec = STANDARD_CUBE, groupings: Sequence[Gro
     groupings = spec.groupings if groupings is None else groupings
     used = [spec.bias, *dimensions_of(groupings)]
     cell = [prop.column for prop in used]
-    tables = tables.at(tables.fill_ids())
-    slots = FillSlots(tables.fill_ids())
+    folding = Folding.suited_to(tables, used)
     by_size = {len(grouping): spec.threshold(grouping) for grouping in groupings}
     thresholds = " ".join(f"WHEN {size} THEN {threshold:d}" for size, threshold in by_size.items())
     by_population = ", ".join(f"{pop.id}, totals_{pop.id}" for pop in spec.populations)
     counts = (
-        memberships(folded_profiles(tables, used, spec.populations), groupings, spec.bias, spec.populations)
+        memberships(folded_profiles(tables, folding, used, spec.populations), groupings, spec.bias, spec.populations)
         .groupBy("block", "grouped", *cell)
-        .agg(*(slots.count(mask_name(pop), f"totals_{pop.id}") for pop in spec.populations))
+        .agg(*(folding.count(mask_name(pop), f"totals_{pop.id}") for pop in spec.populations))
         .selectExpr(
             "block",
             "grouped",
@@ -94,7 +93,7 @@ def cube(tables: Tables, spec: CubeSpec = STANDARD_CUBE, groupings: Sequence[Gro
         )
         .where("array_max(total) >= threshold")
     )
-    shown = slots.unfold(counts, "total").where("total >= threshold")
+    shown = folding.unfold(counts, "total").where("total >= threshold")
     return shown.select("fill_id", "population_id", properties_column(), *cell, "total")
 
 
@@ -121,9 +120,13 @@ def coverage(
     for pop in spec.populations:
         sums.append(f"count_if({pop.condition}) AS people_{pop.id}")
         sums.append(f"sum(IF({pop.condition}, sitelink_count, NULL)) AS articles_{pop.id}")
+    used = [spec.bias, *dimensions_of(groupings)]
+    has = {prop: f"{prop.column}_rows > 0" if prop.bridge else f"{prop.column} IS NOT NULL" for prop in used}
+    known = " + ".join(f"IF({condition}, {prop.bit}, 0)" for prop, condition in has.items())
     by_known = (
-        profiles(tables, [spec.bias, *dimensions_of(groupings)])
-        .groupBy("fill_id", "known")
+        with_row_counts(tables.read("human"), bridges_of(tables, used))
+        .where("is_person")
+        .groupBy("fill_id", F.expr(f"{known} AS known"))
         .agg(*map(F.expr, sums))
         .where(f"known & {spec.bias.bit} != 0")
     )

@@ -4,9 +4,15 @@ Successive snapshots are near copies of each other. Fills are therefore taken in
 ids, each fill owning one bit, and every fact about a person becomes one entry with the mask of the fills
 that hold it. The fills in which a person has several facts at once are the AND of those masks, so the
 costly expansion of people into cells happens once per block instead of once per fill.
+
+For example, somebody who is in fills 0 to 3 (mask 1111) and has had an article since fill 2 (1100)
+gives one row for that project's cell, with mask 1100, and that row adds 1 to the counters of two fills.
 """
 
-from collections.abc import Iterable, Sequence
+from __future__ import annotations
+
+from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,11 +26,25 @@ FILLS_PER_BLOCK = 24
 _PERSON = ["qid", "block"]
 
 
-class FillSlots:
-    """The bit positions that some fills take within their blocks. A ``block`` is its first fill id."""
+@dataclass(frozen=True)
+class Folding:
+    """Blocks of ``width`` fill ids, of which the ``slots`` are in use. By default each fill is its own block."""
+
+    width: int = 1
+    slots: tuple[int, ...] = (0,)
+
+    @classmethod
+    def suited_to(cls, tables: Tables, properties: Sequence[Property]) -> Folding:
+        """Fold where it pays for its shuffle: with several fills, and bridges to join and expand."""
+        fill_ids = tables.fill_ids() if any(prop.bridge for prop in properties) else []
+        if len(fill_ids) < 2:
+            return cls()
+        return cls(FILLS_PER_BLOCK, tuple(sorted({fill_id % FILLS_PER_BLOCK for fill_id in fill_ids})))
 
-    def __init__(self, fill_ids: Iterable[int]):
-        self.slots = sorted({fill_id % FILLS_PER_BLOCK for fill_id in fill_ids}) or [0]
+    def with_bit(self, rows: DataFrame) -> DataFrame:
+        """Add each row's ``block``, which is the block's first fill id, and its fill's ``bit``."""
+        slot = f"pmod(fill_id, {self.width})"
+        return rows.selectExpr("*", f"fill_id - {slot} AS block", f"shiftleft(1, int({slot})) AS bit")
 
     def count(self, mask: str, name: str) -> Column:
         """An aggregate: the array, by slot, of how many rows have that slot's bit in the mask."""
@@ -52,45 +72,38 @@ def mask_name(of: Population | Property) -> str:
     return f"in_{of.id}" if isinstance(of, Population) else f"holds_{of.column}"
 
 
-def folded_profiles(tables: Tables, properties: Sequence[Property], populations: Sequence[Population]) -> DataFrame:
+def folded_profiles(
+    tables: Tables, folding: Folding, properties: Sequence[Property], populations: Sequence[Population]
+) -> DataFrame:
     """One row per person, block and combination of single values that they had there.
 
     A row has those values, a mask per population, an array of value and mask per bridge (null for
     none), and ``known``, the bit mask of the properties with any value.
     """
-    people = _with_bit(tables.read("human").where(" OR ".join(f"({pop.condition})" for pop in populations)))
+    people = folding.with_bit(tables.read("human").where(" OR ".join(f"({pop.condition})" for pop in populations)))
     columns = [*_PERSON, *(prop.column for prop in properties if not prop.bridge)]
     masks = {mask_name(pop): f"IF({pop.condition}, bit, 0)" for pop in populations}
-    # A single fill has nothing to fold, which saves every table the first of its two shuffles.
-    folds = len(tables.fill_ids()) > 1
-    if folds:
+    if folding.width > 1:
         people = people.groupBy(*columns).agg(*(F.expr(f"bit_or({mask}) AS {name}") for name, mask in masks.items()))
     else:
         people = people.selectExpr(*columns, *(f"{mask} AS {name}" for name, mask in masks.items()))
     for prop in (prop for prop in properties if prop.bridge):
         # A bridge grows with the people and is far larger in memory than on disk: never broadcast it.
-        people = people.join(_bridge_entries(tables, prop, folds).hint("merge"), _PERSON, "left")
+        people = people.join(_bridge_entries(tables, folding, prop).hint("merge"), _PERSON, "left")
     known = " + ".join(f"IF({prop.list_column or prop.column} IS NULL, 0, {prop.bit})" for prop in properties)
     return people.selectExpr("*", f"{known} AS known")
 
 
-def _bridge_entries(tables: Tables, prop: Property, folds: bool) -> DataFrame:
-    rows = _with_bit(tables.read(prop.bridge).withColumnRenamed("human_id", "qid"))
-    if folds:
-        facts = rows.groupBy(*_PERSON, prop.column).agg(F.bit_or("bit").alias(mask_name(prop)))
-        return facts.groupBy(*_PERSON).agg(
-            F.collect_list(F.struct(prop.column, mask_name(prop))).alias(prop.list_column)
-        )
-    entries = f"array<struct<{prop.column}: {prop.data_type}, {mask_name(prop)}: int>>"
+def _bridge_entries(tables: Tables, folding: Folding, prop: Property) -> DataFrame:
+    rows = folding.with_bit(tables.read(prop.bridge).withColumnRenamed("human_id", "qid"))
+    value, mask, entries = prop.column, mask_name(prop), prop.list_column
+    if folding.width > 1:
+        facts = rows.groupBy(*_PERSON, value).agg(F.bit_or("bit").alias(mask))
+        return facts.groupBy(*_PERSON).agg(F.collect_list(F.struct(value, mask)).alias(entries))
+    # In a block of one fill every value has the same mask, which saves the first of the two shuffles.
+    entry = f"struct<{value}: {prop.data_type}, {mask}: int>"
     return (
         rows.groupBy(*_PERSON)
-        .agg(F.collect_set(prop.column).alias("held"))
-        .selectExpr(
-            *_PERSON, f"CAST(arrays_zip(held, array_repeat(-1, size(held))) AS {entries}) AS {prop.list_column}"
-        )
+        .agg(F.collect_set(value).alias("held"))
+        .selectExpr(*_PERSON, f"CAST(arrays_zip(held, array_repeat(1, size(held))) AS array<{entry}>) AS {entries}")
     )
-
-
-def _with_bit(rows: DataFrame) -> DataFrame:
-    slot = f"pmod(fill_id, {FILLS_PER_BLOCK})"
-    return rows.selectExpr("*", f"fill_id - {slot} AS block", f"shiftleft(1, int({slot})) AS bit")

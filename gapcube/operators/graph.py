@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gapcube.operators.keyed import stack
-from gapcube.session import materialize, materialize_counting
+from gapcube.scratch import materialize, materialize_counting
 
 # Edges followed between two writes. More saves passes; fewer wastes less on the last one.
 HOPS_PER_PASS = 4

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from gapcube.operators.graph import connected_components, shortest_paths, strong_components
 from gapcube.operators.keyed import stack
-from gapcube.session import materialize
+from gapcube.scratch import materialize
 
 # ``superclass`` is a signed 32-bit mask with one bit per level, the lowest for a direct occupation.
 MAX_LEVELS = 30

@@ -1,6 +1,6 @@
 """Operators for tables that hold one row per key.
 
-Rows are chosen by aggregation rather than by a window, so the copies of a hot key are folded in the
+Rows are chosen by aggregation rather than by a window, so the copies of a hot key are reduced in the
 tasks that read them and never meet in one partition.
 """
 

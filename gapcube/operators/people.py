@@ -1,16 +1,16 @@
-"""Person profiles: one row per fill and person, with each bridge folded into an array.
+"""Person profiles: one row per fill and person, with each bridge gathered into an array.
 
-Nearly every count starts here. Folding a bridge before the join means that each table is shuffled
-once, on the person, which is the one key without skew: repeated rows collapse in the task that reads
-them, and what is left of a person is bounded by the number of projects, countries or occupations.
+Gathering a bridge before the join means that each table is shuffled once, on the person rather than on
+a skewed value. Repeated rows collapse in the task that reads them, and what is left of a person is
+bounded by the number of projects, countries or occupations.
 """
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gapcube.model import BRIDGED, PROPERTIES, Property
+from gapcube.model import BRIDGED, Property
 from gapcube.operators.keyed import stack
 from gapcube.sources.tables import Tables
 
@@ -22,10 +22,8 @@ def profiles(tables: Tables, properties: Iterable[Property] = BRIDGED, among: Da
     """The people of the tables, with the values of those of the properties that have a bridge.
 
     Besides the columns of ``human``, a profile has a sorted array per bridge, empty if the person has
-    no value there, and ``known``, the bit mask of the properties that they do have. Bridge rows
-    without a person drop out. A plan that reads only ``known`` never builds the arrays.
-
-    ``among`` is a column of ``qid`` to which every table is narrowed before it is shuffled.
+    no value there. Bridge rows without a person drop out. ``among`` is a column of ``qid`` to which
+    every table is narrowed before it is shuffled.
     """
 
     def read(name: str) -> DataFrame:
@@ -33,19 +31,13 @@ def profiles(tables: Tables, properties: Iterable[Property] = BRIDGED, among: Da
         return rows if among is None else rows.join(among, "qid", "left_semi")
 
     people = read("human")
-    columns = people.columns
-    known = [f"IF({prop.column} IS NULL, 0, {prop.bit})" for prop in PROPERTIES if not prop.bridge]
     for prop in sorted({prop for prop in properties if prop.bridge}):
-        values = (
-            read(prop.bridge)
-            .groupBy(*PERSON_KEY)
-            .agg(F.expr(f"collect_set({prop.column}) AS {prop.list_column}"), F.expr(f"true AS has_{prop.column}"))
-        )
+        values = read(prop.bridge).groupBy(*PERSON_KEY).agg(F.collect_set(prop.column).alias("held"))
         # A bridge grows with the people and is far larger in memory than on disk: never broadcast it.
-        people = people.join(values.hint("merge"), PERSON_KEY, "left")
-        columns = [*columns, f"sort_array(coalesce({prop.list_column}, array())) AS {prop.list_column}"]
-        known.append(f"IF(has_{prop.column}, {prop.bit}, 0)")
-    return people.selectExpr(*columns, f"{' + '.join(known)} AS known")
+        people = people.join(values.hint("merge"), PERSON_KEY, "left").selectExpr(
+            "* EXCEPT (held)", f"sort_array(coalesce(held, array())) AS {prop.list_column}"
+        )
+    return people
 
 
 def holders(people: DataFrame, *properties: Property) -> DataFrame:
@@ -68,10 +60,8 @@ def with_row_counts(people: DataFrame, bridges: Mapping[Property, DataFrame], sc
     as ``country_rows``, and ``is_person`` is false for an id that only the bridges have. The tables are
     stacked and grouped in one shuffle, in place of one outer join per bridge.
     """
-    key: Sequence[str] = ["qid", scope]
-    marks = [
-        rows.selectExpr(scope, "human_id AS qid", f"true AS in_{prop.column}") for prop, rows in bridges.items()
-    ]
+    key = ["qid", scope]
+    marks = [rows.selectExpr(scope, "human_id AS qid", f"true AS in_{prop.column}") for prop, rows in bridges.items()]
     return (
         stack([people.withColumn("is_person", F.lit(True)), *marks])
         .groupBy(*key)
@@ -83,5 +73,6 @@ def with_row_counts(people: DataFrame, bridges: Mapping[Property, DataFrame], sc
     )
 
 
-def bridges_of(tables: Tables) -> dict[Property, DataFrame]:
-    return {prop: tables.read(prop.bridge) for prop in BRIDGED}
+def bridges_of(tables: Tables, properties: Iterable[Property] = BRIDGED) -> dict[Property, DataFrame]:
+    """The bridge table of each of the properties that has one."""
+    return {prop: tables.read(prop.bridge) for prop in properties if prop.bridge}

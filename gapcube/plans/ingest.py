@@ -8,21 +8,20 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
+from gapcube.errors import FillError
 from gapcube.fills import Fill, FillState
 from gapcube.model import BRIDGED
 from gapcube.operators.keyed import first_per_key, stack
 from gapcube.operators.people import bridge_rows
 from gapcube.plans.lifecycle import open_fill, run_stages
 from gapcube.schemas import SCHEMAS
-from gapcube.session import concurrently, materialize, small_frame
+from gapcube.scratch import materialize
+from gapcube.session import concurrently, small_frame
 from gapcube.sources.landing import Landing, parsed_folder
 from gapcube.sources.lists import snapshot_list
 from gapcube.sources.snapshot_files import FILE_NAMES, LABEL_LANG, LABELS, LAYOUTS, Layout, parse_lines, rejected_lines
 from gapcube.sources.warehouse import Warehouse
 
-# Each fill numbers its labels within a range of ``load_seq`` of this width.
-_LOAD_SEQ_STEP = 10**14
-
 
 class FileReport(NamedTuple):
     """What became of a file's lines; the last four counts sum to the first."""
@@ -51,6 +50,8 @@ def ingest(
     folder = parsed_folder(dump_date, subset)
     landing.require_complete(folder)
     fill = warehouse.fills().dumps().on_date(dump_date, *reuse)
+    if fill and fill.is_purged:
+        raise FillError(f"fill {fill.fill_id} has been purged; load its date as a new version instead")
     fill = fill or open_fill(warehouse, dump_date, "ingest", detection_type=detection_type)
     load = partial(load_folder, warehouse, landing, folder, fill.fill_id)
     return run_stages(warehouse, fill.fill_id, {"load": load}, extant_csvs=FILE_NAMES)
@@ -89,9 +90,9 @@ def _load_file(warehouse: Warehouse, fill_id: int, layout: Layout, lines: DataFr
     rows = first_per_key(blanked, layout.key, ["line_no"], copies="lines").withColumn("fill_id", F.lit(fill_id))
     table = warehouse.table(layout.table)
     if layout == LABELS:
-        stored = table.read().where(F.col("lang") == LABEL_LANG).selectExpr("qid", "load_seq AS stored")
-        rows = rows.selectExpr("*", f"'{LABEL_LANG}' AS lang", f"{fill_id * _LOAD_SEQ_STEP}L + line_no AS load_seq")
-        is_older = "coalesce(stored != load_seq, false)"
+        stored = table.read().where(f"lang = '{LABEL_LANG}'").selectExpr("qid", "struct(fill_id, load_seq) AS stored")
+        rows = rows.selectExpr("*", f"'{LABEL_LANG}' AS lang", "line_no AS load_seq")
+        is_older = "coalesce(stored != struct(fill_id, load_seq), false)"
     else:
         stored = table.open_for_append([fill_id]).selectExpr(*layout.key, "true AS stored").distinct()
         is_older = "false"

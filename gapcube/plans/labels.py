@@ -10,7 +10,8 @@ from gapcube.operators.dictionaries import cells_to_long
 from gapcube.operators.keyed import first_per_key, last_per_key, upserted_rows
 from gapcube.operators.labels import LABEL_KEY, stored_labels, value_labels
 from gapcube.schemas import SCHEMAS
-from gapcube.session import concurrently, materialize_counting
+from gapcube.scratch import materialize_counting
+from gapcube.session import concurrently
 from gapcube.sources.exports import write_json_map
 from gapcube.sources.landing import Landing
 from gapcube.sources.lists import PROJECT_LIST, label_catalog, label_list, project_list

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from gapcube.errors import InputError
 from gapcube.model import PERSON_CLASS
-from gapcube.session import concurrently, materialize_counting
+from gapcube.scratch import materialize_counting
+from gapcube.session import concurrently
 from gapcube.sources.entity_dump import parse_entities, snapshot_rows
 from gapcube.sources.landing import FolderLanding, dump_files, parsed_folder
 from gapcube.sources.snapshot_files import format_lines

@@ -13,7 +13,8 @@ from gapcube.operators.changes import as_profiles, edited_since, newest_revision
 from gapcube.operators.people import bridge_rows
 from gapcube.plans.lifecycle import open_fill, run_stages
 from gapcube.schemas import SCHEMAS
-from gapcube.session import concurrently, materialize
+from gapcube.scratch import materialize
+from gapcube.session import concurrently
 from gapcube.sources.warehouse import Warehouse
 
 

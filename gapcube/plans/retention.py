@@ -25,9 +25,9 @@ def purge_old_fills(
 ) -> list[Fill]:
     """Purge the oldest ``max_fills`` of the fills that are over ``keep_days`` old, and return them.
 
-    Deleting a fill drops its partitions, so the cost does not depend on its size. A fill gets its
-    ``deleted_date`` only once all four tables are done; until then it stays due, and the next run
-    finishes it.
+    Deleting a fill drops its partitions, so the cost does not depend on its size; their folders then
+    appear in :meth:`Warehouse.unused_folders`. A fill gets its ``deleted_date`` only once all four
+    tables are done. Until then it stays due, and the next run finishes it.
     """
     if keep_days < 0 or max_fills < 0:
         raise ValueError("keep_days and max_fills must not be negative")

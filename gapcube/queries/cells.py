@@ -19,7 +19,7 @@ from gapcube.operators.lookups import (
 )
 from gapcube.plans.metrics import register_cells, register_property_sets
 from gapcube.schemas import SCHEMAS
-from gapcube.session import scratch_path, write_table
+from gapcube.scratch import scratch_path, write_table
 from gapcube.sources.tables import TableFolder, Tables
 from gapcube.sources.warehouse import Warehouse
 

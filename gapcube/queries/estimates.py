@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gapcube.model import DIMENSIONS, subsets
 from gapcube.reports import estimates
-from gapcube.session import scratch_path, write_table
+from gapcube.scratch import scratch_path, write_table
 from gapcube.sources.tables import TableFolder
 
 

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from gapcube.operators.keyed import stack
 from gapcube.plans.retention import KEEP_DAYS
 from gapcube.queries.jobs import RUN_DATE
-from gapcube.session import scratch_path
+from gapcube.scratch import scratch_path
 from gapcube.sources.landing import TableLanding, dump_dates, folder_expiry, folder_status
 from gapcube.sources.snapshot_files import (
     LABEL_LANG,

@@ -7,7 +7,7 @@ from gapcube.operators.claims import labelled_members, present_day_countries
 from gapcube.operators.keyed import stack
 from gapcube.plans.labels import export_maps, refresh_catalog
 from gapcube.reports.audits import unnamed_values
-from gapcube.session import scratch_path, write_table
+from gapcube.scratch import scratch_path, write_table
 from gapcube.sources.exports import read_json_map, read_label_files, write_label_files
 from gapcube.sources.landing import TableLanding
 from gapcube.sources.lists import COUNTRY_EXPORTS, PROJECT_COLUMNS, PROJECT_LIST, country_labels, project_list

@@ -13,7 +13,7 @@ from gapcube.operators.snapshots import describe_fills, read_at_dates, rows_per_
 from gapcube.plans.retention import KEEP_DAYS
 from gapcube.queries.jobs import RUN_DATE
 from gapcube.reports.audits import cardinalities, integrity, release_check
-from gapcube.session import scratch_path, write_table
+from gapcube.scratch import scratch_path, write_table
 from gapcube.sources.tables import TableFolder
 
 

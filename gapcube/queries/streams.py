@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gapcube.session import scratch_path
+from gapcube.scratch import scratch_path
 from gapcube.sources.tables import TableFolder
 from gapcube.sources.warehouse import Warehouse
 from gapcube.streaming.arrivals import CitizenshipCoverage, DumpIngest, ProjectMetrics

@@ -21,12 +21,13 @@ from gapcube.model import (
 )
 from gapcube.operators.cube import count_people, memberships, properties_column
 from gapcube.operators.dictionaries import with_long_rows
-from gapcube.operators.folding import FillSlots, folded_profiles, mask_name
+from gapcube.operators.folding import Folding, folded_profiles, mask_name
 from gapcube.operators.keyed import stack
 from gapcube.operators.labels import stored_labels
 from gapcube.operators.people import bridges_of, with_row_counts
 from gapcube.operators.snapshots import rows_per_fill, with_totals
-from gapcube.session import materialize, small_frame
+from gapcube.scratch import materialize
+from gapcube.session import small_frame
 from gapcube.sources.tables import Tables
 
 # The name under which each property's number of distinct values is reported.
@@ -168,27 +169,26 @@ def suppression(tables: Tables, spec: CubeSpec = STANDARD_CUBE, size: int = 2) -
     """
     groupings = [grouping for grouping in spec.groupings if len(grouping) == size]
     dimensions, threshold = dimensions_of(groupings), spec.threshold(groupings[0])
-    tables = tables.at(tables.fill_ids())
-    slots, is_member = FillSlots(tables.fill_ids()), mask_name(EVERYONE)
+    folding, is_member = Folding.suited_to(tables, dimensions), mask_name(EVERYONE)
     group = ["block", "grouped", spec.bias.column]
-    people = materialize(folded_profiles(tables, [spec.bias, *dimensions], [EVERYONE]))
+    people = materialize(folded_profiles(tables, folding, [spec.bias, *dimensions], [EVERYONE]))
     members = memberships(people, groupings, spec.bias, [EVERYONE]).select(
         *group, "qid", is_member, F.struct(*(prop.column for prop in dimensions)).alias("cell")
     )
-    cells = materialize(members.groupBy(*group, "cell").agg(slots.count(is_member, "total")))
+    cells = materialize(members.groupBy(*group, "cell").agg(folding.count(is_member, "total")))
     shown = materialize(
-        cells.selectExpr(*group, "cell", f"{slots.at_least('total', threshold)} AS shown").where("shown != 0")
+        cells.selectExpr(*group, "cell", f"{folding.at_least('total', threshold)} AS shown").where("shown != 0")
     )
     seen = (
         members.join(shown, [*group, "cell"], "left")
         .groupBy("qid", *group)
         .agg(F.bit_or(is_member).alias("counted"), F.expr(f"bit_or({is_member} & coalesce(shown, 0)) AS shown"))
         .groupBy(*group)
-        .agg(slots.count("counted", "people"), slots.count("counted & ~shown", "hidden_people"))
+        .agg(folding.count("counted", "people"), folding.count("counted & ~shown", "hidden_people"))
     )
     is_hidden = f"total < {threshold:d}"
-    cells_by_fill = slots.unfold(cells, "total").where("total > 0")
-    people_by_fill = slots.unfold(seen, "people", "hidden_people").where("people > 0")
+    cells_by_fill = folding.unfold(cells, "total").where("total > 0")
+    people_by_fill = folding.unfold(seen, "people", "hidden_people").where("people > 0")
     return (
         stack([cells_by_fill, people_by_fill])
         .groupBy("fill_id", properties_column(), spec.bias.column)

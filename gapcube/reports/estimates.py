@@ -5,12 +5,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gapcube.model import CITIZENSHIP, EVERYONE, GENDER, PROJECT, Grouping, dimensions_of, grouping_name
+from gapcube.model import BIRTH_YEAR, CITIZENSHIP, EVERYONE, GENDER, PROJECT, Grouping, dimensions_of, grouping_name
 from gapcube.operators.cube import count_people, memberships, properties_column
-from gapcube.operators.folding import folded_profiles, mask_name
+from gapcube.operators.folding import Folding, folded_profiles, mask_name
 from gapcube.operators.people import holders, profiles
 from gapcube.operators.projects import with_project
-from gapcube.session import concurrently, materialize, small_frame
+from gapcube.scratch import materialize
+from gapcube.session import concurrently, small_frame
 from gapcube.sources.tables import TableFolder, Tables
 
 # A HyperLogLog sketch with 2^13 registers takes at most 8 KB and has a standard error of 1.2%.
@@ -21,12 +22,9 @@ def _sketch(values: Column | str) -> Column:
     return F.hll_sketch_agg(values, SKETCH_LOG2_REGISTERS)
 
 
-def _project_members(tables: Tables) -> DataFrame:
-    return holders(profiles(tables, [PROJECT]), PROJECT)
-
-
 def _folded_members(tables: Tables, groupings: Sequence[Grouping]) -> DataFrame:
-    people = folded_profiles(tables, [GENDER, *dimensions_of(groupings)], [EVERYONE])
+    used = [GENDER, *dimensions_of(groupings)]
+    people = folded_profiles(tables, Folding.suited_to(tables, used), used, [EVERYONE])
     return memberships(people, groupings, GENDER, [EVERYONE])
 
 
@@ -46,7 +44,7 @@ def people_ever_covered(tables: Tables) -> DataFrame:
 
 def cell_sketches(tables: Tables) -> DataFrame:
     """Per fill, project and gender, the exact ``total`` and a mergeable ``sketch`` of the people."""
-    cells = _project_members(tables).groupBy("sitelink", "fill_id", "gender")
+    cells = holders(profiles(tables, [PROJECT]), PROJECT).groupBy("sitelink", "fill_id", "gender")
     return cells.agg(F.expr("count(*) AS total"), _sketch("qid").alias("sketch"))
 
 
@@ -62,20 +60,20 @@ def roll_up_sketches(sketches: DataFrame, projects: DataFrame, by: str = "projec
     )
 
 
-def birth_year_quantiles(tables: Tables, percents: Sequence[int] = (10, 50, 90), accuracy: int = 500) -> DataFrame:
-    """Per fill, project and gender, birth-year percentiles such as ``p10``, within ``1 / accuracy`` in rank."""
-    quantiles = F.percentile_approx("year_of_birth", [percent / 100 for percent in percents], accuracy)
+def birth_year_quantiles(tables: Tables, percents: Sequence[int] = (10, 50, 90)) -> DataFrame:
+    """Per fill, project and gender, the ``people`` with a birth year and its percentiles, such as ``p10``.
+
+    There are only so many years, so a histogram is a mergeable summary no larger than a quantile sketch,
+    and it has no error. A percentile is the first year by which that share of the group was born.
+    """
+    group = "PARTITION BY sitelink, fill_id, gender"
     return (
-        _project_members(tables)
-        .where("year_of_birth IS NOT NULL")
-        .groupBy("sitelink", "fill_id", "gender")
-        .agg(F.expr("count(*) AS people"), quantiles.alias("years"))
-        .selectExpr(
-            "fill_id",
-            "sitelink",
-            "gender",
-            "people",
-            *(f"years[{i}] AS p{percent}" for i, percent in enumerate(percents)),
+        count_people(tables, PROJECT, BIRTH_YEAR)
+        .selectExpr("*", f"sum(total) OVER ({group} ORDER BY year_of_birth) AS born", f"sum(total) OVER ({group}) AS n")
+        .groupBy("fill_id", "sitelink", "gender")
+        .agg(
+            F.expr("sum(total) AS people"),
+            *(F.expr(f"min(IF(100 * born >= {p:d} * n, year_of_birth, NULL)) AS p{p}") for p in percents),
         )
     )
 

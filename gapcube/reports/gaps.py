@@ -14,7 +14,7 @@ from gapcube.operators.cube import count_people, cube
 from gapcube.operators.labels import value_labels
 from gapcube.operators.people import holders, profiles
 from gapcube.operators.projects import with_project
-from gapcube.session import materialize
+from gapcube.scratch import materialize
 from gapcube.sources.tables import Tables
 
 # The normal quantile of a two-sided 95% interval.

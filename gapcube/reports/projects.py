@@ -8,7 +8,7 @@ from gapcube.operators.cooccurrence import cooccurrences
 from gapcube.operators.keyed import stack
 from gapcube.operators.labels import with_label
 from gapcube.operators.people import holders, profiles
-from gapcube.session import materialize
+from gapcube.scratch import materialize
 from gapcube.sources.tables import Tables
 
 

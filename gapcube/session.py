@@ -1,17 +1,14 @@
-"""Session settings, the shared scratch folder, and small helpers for running Spark jobs."""
+"""Session settings, and small helpers for running Spark jobs."""
 
 from __future__ import annotations
 
-import tempfile
-import uuid
 from collections.abc import Callable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from typing import Any
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -28,9 +25,6 @@ SESSION_DEFAULTS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
-# Every scratch folder and database of this process carries this name, and nothing else does.
-RUN_NAME = f"gapcube_scratch_{uuid.uuid4().hex[:16]}"
-
 
 def build_session(
     app_name: str = "gapcube", master: str | None = None, settings: Mapping[str, str] | None = None
@@ -40,75 +34,6 @@ def build_session(
     return (builder.master(master) if master else builder).getOrCreate()
 
 
-def unique_name(prefix: str) -> str:
-    """A name for a folder, database or stream that nothing else has."""
-    return f"{prefix}_{uuid.uuid4().hex[:16]}"
-
-
-def scratch_root(spark: SparkSession) -> str:
-    """This process's own folder under ``spark.checkpoint.dir``, which every executor can reach.
-
-    Only a local session may leave the setting out; it then gets a temporary folder.
-    """
-    context = spark.sparkContext
-    shared = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if not shared:
-        if not context.master.startswith("local"):
-            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="gapcube-"))
-        shared = context.getCheckpointDir()
-    return f"{shared.rstrip('/')}/{RUN_NAME}"
-
-
-def scratch_path(spark: SparkSession, purpose: str) -> str:
-    """A path in the shared scratch folder that does not exist yet."""
-    return f"{scratch_root(spark)}/{unique_name(purpose)}"
-
-
-def discard_scratch(spark: SparkSession) -> None:
-    """Remove the scratch databases and the scratch folder that this process made, and nothing else."""
-    for database in spark.catalog.listDatabases(f"{RUN_NAME}_*"):
-        spark.sql(f"DROP DATABASE {database.name} CASCADE")
-    file_system, folder = hadoop_path(spark, scratch_root(spark))
-    file_system.delete(folder, True)
-
-
-def hadoop_path(spark: SparkSession, path: str) -> tuple[Any, Any]:
-    """A path's Hadoop ``FileSystem`` and ``Path`` objects, for the few things that Spark's readers cannot do."""
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
-
-
-def path_exists(spark: SparkSession, path: str) -> bool:
-    file_system, location = hadoop_path(spark, path)
-    return file_system.exists(location)
-
-
-def write_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
-    """Write a new Parquet table and return it as stored. An existing path is an error."""
-    rows.write.parquet(path, partitionBy=list(partition_by) or None)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)
-
-
-def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
-    """Compute the rows once, into the shared scratch folder.
-
-    This cuts the lineage in a way that survives lost executors. Unlike a checkpoint, it also gives
-    the planner the rows' true size, by which it chooses between a broadcast and a shuffle join.
-    The result belongs to ``spark``, by default the rows' own session.
-    """
-    path = scratch_path(rows.sparkSession, "stage")
-    rows.write.parquet(path)
-    return (spark or rows.sparkSession).read.schema(rows.schema).parquet(path)
-
-
-def materialize_counting(rows: DataFrame, condition: str = "true") -> tuple[DataFrame, int]:
-    """Like :func:`materialize`, and count in the same pass the rows that meet a SQL condition."""
-    seen = Observation()
-    stored = materialize(rows.observe(seen, F.expr(f"count_if({condition}) AS matches")))
-    return stored, seen.get["matches"]
-
-
 def small_frame(spark: SparkSession, rows: Sequence[Sequence[Any]], ddl: str) -> DataFrame:
     """A DataFrame of a few bookkeeping rows, sent as Arrow so that no Python worker is started."""
     schema = StructType.fromDDL(ddl)

@@ -1,7 +1,11 @@
 """Keyed writes on partitioned Parquet tables in the Spark catalog.
 
 Parquet tables have no ``MERGE`` or ``DELETE``, so changes are expressed as anti joins and whole
-partitions. The catalog owns the files; nothing here handles a path. A table has one writer at a time.
+partitions. A table has one writer at a time.
+
+The tables are external: dropping or swapping a partition takes its rows out of the table and leaves
+the files. Only a folder that the same table object wrote is then removed, so no mistake in a setting
+can destroy an earlier run's data. :meth:`CatalogTable.unused_folders` lists the others.
 
 Both kinds of table accept ``base`` rows, which count as already stored but are read where they lie.
 That is how a working copy of a large data set costs nothing until it is changed.
@@ -17,46 +21,66 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gapcube.errors import IntegrityError
+from gapcube.functions.text import sql_string
 from gapcube.operators.keyed import last_per_key, unstored
 from gapcube.schemas import TableSchema
-from gapcube.session import unique_name
+from gapcube.scratch import OwnFolders, path_exists, unique_name
 from gapcube.sources.tables import in_fills
 
+# Chooses one row per key, given the rows of several versions and the key's columns.
+Merge = Callable[[DataFrame, Sequence[str]], DataFrame]
+
 
-class _ManagedTable:
-    """A catalog table that is created when it is first used."""
+class CatalogTable:
+    """A partitioned table ``name`` with its files in ``folder``, which is created when it is first used."""
 
     partition_columns: dict[str, str]
 
-    def __init__(self, spark: SparkSession, name: str, schema: TableSchema, base: DataFrame | None = None):
+    def __init__(self, spark: SparkSession, name: str, folder: str, schema: TableSchema, base: DataFrame | None):
         self.spark = spark
         self.name = name
+        self.folder = folder
         self.schema = schema
         self._base = base
+        self._own = OwnFolders(spark)
         data = {column: kind for column, kind in schema.columns.items() if column not in self.partition_columns}
         self._layout = TableSchema(data | self.partition_columns)
 
+    def unused_folders(self) -> DataFrame:
+        """The ``folder`` and ``bytes`` of partitions that were dropped, swapped out or never registered."""
+        folder = "regexp_replace(_metadata.file_path, '/[^/]*$', '')"
+        # The two listings may spell the table's own location differently, so only what follows it is compared.
+        relative = f"substring_index({folder}, '/{self.folder.rpartition('/')[2]}/', -1) AS relative"
+        files = self.spark.read.load(self.folder, "binaryFile", recursiveFileLookup=True, pathGlobFilter="*.parquet")
+        stored = files.groupBy(F.expr(f"{folder} AS folder"), F.expr(relative)).agg(F.sum("length").alias("bytes"))
+        in_use = self.spark.table(self._table).selectExpr(relative).distinct()
+        return stored.join(in_use, "relative", "left_anti").drop("relative")
+
     @cached_property
     def _table(self) -> str:
-        self.spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {self.name} ({self._layout.ddl}) USING parquet "
-            f"OPTIONS (partitionOverwriteMode 'dynamic') PARTITIONED BY ({', '.join(self.partition_columns)})"
-        )
+        if not self.spark.catalog.tableExists(self.name):
+            if path_exists(self.spark, self.folder):
+                raise IntegrityError(f"{self.folder} exists, but this session's catalog has no table {self.name}")
+            self.spark.sql(
+                f"CREATE TABLE IF NOT EXISTS {self.name} ({self._layout.ddl}) USING parquet "
+                f"PARTITIONED BY ({', '.join(self.partition_columns)}) LOCATION {sql_string(self.folder)}"
+            )
         return self.name
 
-    def _insert(self, rows: DataFrame, overwrite: bool = False) -> None:
-        self._layout.conform(rows).write.insertInto(self._table, overwrite=overwrite)
+    def _insert(self, rows: DataFrame) -> None:
+        self._layout.conform(rows).write.insertInto(self._table)
 
-    def _add_partitions(self, specs: Sequence[str]) -> None:
-        if specs:
-            listed = " ".join(f"PARTITION ({spec})" for spec in specs)
-            self.spark.sql(f"ALTER TABLE {self._table} ADD IF NOT EXISTS {listed}")
+    def _partitions(self) -> list[list[str]]:
+        """The values of the partition columns, for each registered partition."""
+        listed = self.spark.sql(f"SHOW PARTITIONS {self._table}").collect()
+        return [[part.split("=")[1] for part in row.partition.split("/")] for row in listed]
 
-    def _drop_partition(self, spec: str) -> None:
-        self.spark.sql(f"ALTER TABLE {self._table} DROP IF EXISTS PARTITION ({spec})")
+    def _alter(self, change: str) -> None:
+        self.spark.sql(f"ALTER TABLE {self._table} {change}")
 
 
-class FillTable(_ManagedTable):
+class FillTable(CatalogTable):
     """A table with one partition per fill, so that a job reads and writes only the fills it is about."""
 
     partition_columns = {"fill_id": "bigint"}
@@ -70,7 +94,7 @@ class FillTable(_ManagedTable):
 
         The partitions are registered first, so that files which a stopped write left there count too.
         """
-        self._add_partitions([f"fill_id = {fill_id:d}" for fill_id in fill_ids])
+        self._register(fill_ids)
         return self.read().where(in_fills(fill_ids))
 
     def append(self, rows: DataFrame) -> None:
@@ -82,20 +106,39 @@ class FillTable(_ManagedTable):
         self.append(unstored(rows, self.open_for_append(fill_ids), self.schema.key))
 
     def replace_fills(self, rows: DataFrame, fill_ids: Sequence[int]) -> None:
-        """Swap in new contents, which may derive from the old ones, for fills that keep some rows."""
-        self._insert(rows, overwrite=True)
+        """Give the fills new contents, which may derive from the old ones.
+
+        The rows are written to a new folder and each partition is then pointed there, so a stop at any
+        moment leaves every fill with either its old rows or its new ones.
+        """
+        self._register(fill_ids)
+        folder = f"{self.folder}/{unique_name('rewrite')}"
+        self._layout.conform(rows).write.parquet(folder, partitionBy="fill_id")
+        for fill_id in fill_ids:
+            location = sql_string(self._own.add(fill_id, f"{folder}/fill_id={fill_id:d}"))
+            self._alter(f"{_partition_of(fill_id)} SET LOCATION {location}")
         self.release_base(fill_ids)
 
     def delete_fill(self, fill_id: int) -> None:
         """Delete the fill's rows, without reading or rewriting any."""
-        self._drop_partition(f"fill_id = {fill_id:d}")
+        self._alter(f"DROP IF EXISTS {_partition_of(fill_id)}")
         self.release_base([fill_id])
+        self._own.remove(fill_id)
 
     def release_base(self, fill_ids: Iterable[int]) -> None:
         """Stop counting the base's rows of these fills as stored."""
         if self._base is not None:
             self._base = self._base.where(f"NOT ({in_fills(fill_ids)})")
 
+    def _register(self, fill_ids: Sequence[int]) -> None:
+        # IF NOT EXISTS is not enough: the in-memory catalog would point an existing partition back at its old folder.
+        if absent := set(fill_ids) - {int(fill_id) for (fill_id,) in self._partitions()}:
+            self._alter("ADD " + " ".join(map(_partition_of, absent)))
+
+
+def _partition_of(fill_id: int) -> str:
+    return f"PARTITION (fill_id = {fill_id:d})"
+
 
 class _Kind(StrEnum):
     FULL = "full"
@@ -113,14 +156,18 @@ class _Version:
 
     @property
     def partition(self) -> str:
-        return f"version = {self.number}, version_kind = '{self.kind}', attempt = '{self.attempt}'"
+        return f"PARTITION (version = {self.number}, version_kind = '{self.kind}', attempt = '{self.attempt}')"
+
+    @property
+    def path(self) -> str:
+        return f"version={self.number}/version_kind={self.kind}/attempt={self.attempt}"
 
 
 def newest_version_wins(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     return last_per_key(rows, key, ["version"])
 
 
-class KeyedTable(_ManagedTable):
+class KeyedTable(CatalogTable):
     """A table with one row per key, in which every write is a new partition.
 
     Spark registers a partition only after all its files are in place, so a reader sees a write
@@ -134,13 +181,13 @@ class KeyedTable(_ManagedTable):
         self,
         spark: SparkSession,
         name: str,
+        folder: str,
         schema: TableSchema,
-        base: DataFrame | None = None,
-        merge: Callable[[DataFrame, Sequence[str]], DataFrame] = newest_version_wins,
+        base: DataFrame | None,
+        merge: Merge = newest_version_wins,
     ):
-        super().__init__(spark, name, schema, base)
+        super().__init__(spark, name, folder, schema, base)
         self._merge = merge
-        self._written: list[_Version] = []
 
     def read(self, as_of: int | None = None) -> DataFrame:
         """The contents now, or after version ``as_of``. Later writes do not change the returned rows."""
@@ -167,9 +214,9 @@ class KeyedTable(_ManagedTable):
         """Add those of the rows, one per key, whose key is not stored; a stored row always wins."""
         self.append(unstored(rows, self.read(), self.schema.key))
 
-    def append(self, rows: DataFrame, version: int | None = None) -> None:
+    def append(self, rows: DataFrame) -> None:
         """Add rows whose keys are known to be new."""
-        self._write(rows, _Kind.INSERT, version)
+        self._write(rows, _Kind.INSERT, None)
 
     def upsert(self, rows: DataFrame, version: int | None = None) -> None:
         """Add the rows, one per key, in place of those stored under the same keys."""
@@ -180,18 +227,19 @@ class KeyedTable(_ManagedTable):
         self._write(rows, _Kind.FULL, version)
 
     def compact(self, max_versions: int = 1) -> None:
-        """Fold the table into one partition if a read would span more than ``max_versions``.
+        """Merge the table into one partition if a read would span more than ``max_versions``.
 
-        Of the partitions that the *previous* compaction made obsolete, those written through this
-        object are dropped; the lag lets readers in flight finish.
+        The partitions that the *previous* compaction made obsolete are dropped; the lag lets readers
+        in flight finish.
         """
         current = self._current()
         if len(current) <= max_versions:
             return
+        obsolete = [version for version in self._versions() if version not in current]
         self.replace(self.read(), current[-1].number)
-        for version in [v for v in self._written if v not in current and v.number <= current[0].number]:
-            self._drop_partition(version.partition)
-            self._written.remove(version)
+        for version in obsolete:
+            self._alter(f"DROP IF EXISTS {version.partition}")
+            self._own.remove(version)
 
     def _write(self, rows: DataFrame, kind: _Kind, number: int | None) -> None:
         # A fresh attempt name keeps the unregistered files of a stopped write out of this partition.
@@ -202,13 +250,11 @@ class KeyedTable(_ManagedTable):
             )
         )
         # Spark registers no partition for a write without rows.
-        self._add_partitions([version.partition])
-        self._written.append(version)
+        self._alter(f"ADD IF NOT EXISTS {version.partition}")
+        self._own.add(version, f"{self.folder}/{version.path}")
 
     def _versions(self) -> list[_Version]:
-        listed = self.spark.sql(f"SHOW PARTITIONS {self._table}").collect()
-        fields = ([part.split("=")[1] for part in row.partition.split("/")] for row in listed)
-        return sorted(_Version(int(number), _Kind(kind), attempt) for number, kind, attempt in fields)
+        return sorted(_Version(int(number), _Kind(kind), attempt) for number, kind, attempt in self._partitions())
 
     def _current(self, as_of: int | None = None) -> list[_Version]:
         """The last full version and everything written after it."""

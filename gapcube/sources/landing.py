@@ -18,7 +18,8 @@ from pyspark.sql import functions as F
 from gapcube.errors import InputError
 from gapcube.fills import COMPACT_DATE, Fills, FillState
 from gapcube.functions.text import compact_date
-from gapcube.session import hadoop_path, materialize, small_frame
+from gapcube.scratch import hadoop_path, materialize
+from gapcube.session import small_frame
 from gapcube.sources.snapshot_files import FILE_NAMES
 from gapcube.sources.tables import Tables
 

@@ -16,7 +16,7 @@ from gapcube.functions.escapes import NULL_MARKER, decode_label, encode_label, i
 from gapcube.functions.text import strict_integer
 from gapcube.operators.keyed import first_per_key, stack
 from gapcube.schemas import SCHEMAS
-from gapcube.session import materialize
+from gapcube.scratch import materialize
 
 LINE_COLUMNS = ["file_path", "line_no", "line_text"]
 

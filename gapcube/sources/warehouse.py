@@ -11,10 +11,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gapcube.errors import FillError
 from gapcube.fills import Fill, ids_of
+from gapcube.functions.text import sql_string
+from gapcube.operators.keyed import stack
 from gapcube.operators.labels import stored_labels
 from gapcube.schemas import PEOPLE_TABLES, SCHEMAS
-from gapcube.session import RUN_NAME, concurrently, scratch_path, small_frame, unique_name
-from gapcube.sources.managed import FillTable, KeyedTable
+from gapcube.scratch import RUN_NAME, path_exists, scratch_path, unique_name
+from gapcube.session import concurrently, small_frame
+from gapcube.sources.catalog import FillTable, KeyedTable, Merge, newest_version_wins
 from gapcube.sources.tables import Tables
 
 SNAPSHOT_TABLES = (*PEOPLE_TABLES, "occupation_parent")
@@ -38,8 +41,9 @@ class Warehouse(Tables):
         self._base = base
         self._tables: dict[str, FillTable | KeyedTable] = {}
         self._lock = threading.Lock()
-        place = f" LOCATION {_sql_string(location)}" if location else ""
+        place = f" LOCATION {sql_string(location)}" if location else ""
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}{place}")
+        self.location = spark.catalog.getDatabase(database).locationUri.rstrip("/")
 
     @classmethod
     def scratch(cls, spark: SparkSession, base: Tables | None = None) -> Warehouse:
@@ -56,9 +60,13 @@ class Warehouse(Tables):
         with self._lock:
             if name not in self._tables:
                 kind = FillTable if SCHEMAS[name].per_fill else KeyedTable
-                self._tables[name] = kind(self.spark, f"{self.database}.{name}", SCHEMAS[name], self._base_rows(name))
+                self._tables[name] = kind(self.spark, *self._place(name), SCHEMAS[name], self._base_rows(name))
             return self._tables[name]
 
+    def extra_table(self, name: str, schema: TableSchema, merge: Merge = newest_version_wins) -> KeyedTable:
+        """A keyed table beyond the standard ones, such as a stream keeps its results in."""
+        return KeyedTable(self.spark, *self._place(name), schema, None, merge)
+
     def read(self, name: str) -> DataFrame:
         return self.table(name).read()
 
@@ -89,12 +97,21 @@ class Warehouse(Tables):
         self.table("entity_label").replace(stored_labels(source.read("entity_label")))
         self.save_fills(*source.fills())
 
+    def unused_folders(self) -> DataFrame:
+        """The ``folder`` and ``bytes`` of everything that the standard tables no longer refer to.
+
+        Purged fills are the bulk of it. While no job is running, these folders can be cleared.
+        """
+        written = [self.table(name) for name in SCHEMAS if path_exists(self.spark, self._place(name)[1])]
+        none = small_frame(self.spark, [], "folder string, bytes bigint")
+        return stack([none, *(table.unused_folders() for table in written)])
+
+    def _place(self, name: str) -> tuple[str, str]:
+        """A table's name in the catalog, and its folder."""
+        return f"{self.database}.{name}", f"{self.location}/{name}"
+
     def _base_rows(self, name: str) -> DataFrame | None:
         if self._base is None or name not in STORED_INPUTS:
             return None
         rows = self._base.read(name)
         return stored_labels(rows) if name == "entity_label" else rows
-
-
-def _sql_string(text: str) -> str:
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"

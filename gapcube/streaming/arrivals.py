@@ -14,9 +14,10 @@ from gapcube.operators.keyed import first_per_key, stack, unstored
 from gapcube.operators.people import PERSON_KEY, with_row_counts
 from gapcube.operators.projects import with_project
 from gapcube.schemas import SCHEMAS, table
-from gapcube.session import concurrently, materialize
+from gapcube.scratch import temporary_path, write_table
+from gapcube.session import concurrently
 from gapcube.sources import snapshot_files as files
-from gapcube.sources.managed import KeyedTable
+from gapcube.sources.catalog import KeyedTable
 from gapcube.sources.tables import in_fills
 from gapcube.streaming.job import StreamJob, add_once, signed, upsert_once
 
@@ -155,9 +156,13 @@ class DumpIngest(StreamJob):
         return self._table(f"landed_{layout.name}", schema, _lowest_line_wins)
 
     def _store(self, batch: DataFrame, version: int) -> None:
-        # Staged as Parquet, the batch is read once and each target then skips the others' row groups.
-        staged = materialize(batch, self.warehouse.spark)
-        lines = {layout: staged.where(f"endswith(file_path, '/{layout.file_name}')") for layout in self.LAYOUTS}
+        # Staged by file name, the batch is read once and each target then reads only its own lines.
+        named = batch.selectExpr("*", "substring_index(file_path, '/', -1) AS file_name")
+        with temporary_path(self.warehouse.spark, "batch") as path:
+            self._load(write_table(named, path, ["file_name"]), version)
+
+    def _load(self, staged: DataFrame, version: int) -> None:
+        lines = {layout: staged.where(F.col("file_name") == layout.file_name) for layout in self.LAYOUTS}
         writes = {self.targets[layout]: files.accepted_rows(own, layout) for layout, own in lines.items()}
         writes[self.quarantine] = stack(files.rejected_lines(own, layout) for layout, own in lines.items()).distinct()
         concurrently(self.warehouse.spark, *(partial(upsert_once, *write, version) for write in writes.items()))

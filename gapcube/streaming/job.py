@@ -7,7 +7,7 @@ as a job's checkpoint, and is kept on disk in RocksDB rather than on the executo
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 from typing import Any
 
@@ -18,8 +18,8 @@ from pyspark.sql.streaming import StreamingQuery
 from gapcube.errors import IntegrityError
 from gapcube.operators.keyed import stack
 from gapcube.schemas import TableSchema
-from gapcube.session import path_exists
-from gapcube.sources.managed import KeyedTable, newest_version_wins
+from gapcube.scratch import path_exists
+from gapcube.sources.catalog import KeyedTable, Merge, newest_version_wins
 from gapcube.sources.warehouse import Warehouse
 
 STATE_DEFAULTS = {
@@ -30,7 +30,7 @@ STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
-# A table is folded into one partition once a read would span more batches than this.
+# A table is merged into one partition once a read would span more batches than this.
 COMPACT_AFTER = 16
 
 
@@ -61,13 +61,8 @@ class StreamJob(ABC):
     def _open_tables(self) -> None:
         """Declare the job's tables with :meth:`_table`."""
 
-    def _table(
-        self,
-        name: str,
-        schema: TableSchema,
-        merge: Callable[[DataFrame, Sequence[str]], DataFrame] = newest_version_wins,
-    ) -> KeyedTable:
-        self._tables.append(KeyedTable(self.warehouse.spark, f"{self.warehouse.database}.{name}", schema, merge=merge))
+    def _table(self, name: str, schema: TableSchema, merge: Merge = newest_version_wins) -> KeyedTable:
+        self._tables.append(self.warehouse.extra_table(name, schema, merge))
         return self._tables[-1]
 
     def _start(self, rows: DataFrame, store: Callable[[DataFrame, int], None]) -> StreamingQuery:

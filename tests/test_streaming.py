@@ -5,8 +5,8 @@ from pyspark.errors import StreamingQueryException
 
 from gapcube import TableFolder, Warehouse
 from gapcube.queries import streams_sql
-from gapcube.session import scratch_path
-from gapcube.sources.managed import KeyedTable
+from gapcube.scratch import scratch_path
+from gapcube.sources.catalog import KeyedTable
 from gapcube.streaming import job as stream_job
 from gapcube.streaming.arrivals import CitizenshipCoverage, DumpIngest, ProjectMetrics
 from gapcube.streaming.feed import CurrentPeople, HourlyEdits, LiveMetrics, NewProjectAlerts

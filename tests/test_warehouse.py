@@ -1,12 +1,15 @@
+from pathlib import Path
+from urllib.parse import urlparse
+
 import pytest
 from pyspark.sql import functions as F
 
 from gapcube import TableFolder, Warehouse
-from gapcube.errors import FillError
+from gapcube.errors import FillError, IntegrityError
 from gapcube.plans.labels import append_labels, correct_labels, refresh_catalog
 from gapcube.schemas import SCHEMAS, table
-from gapcube.session import concurrently, materialize, scratch_root, small_frame
-from gapcube.sources.managed import KeyedTable
+from gapcube.scratch import materialize, scratch_root
+from gapcube.session import concurrently, small_frame
 from tests.support import reopened, rows_of, write_landing
 
 
@@ -32,7 +35,7 @@ def test_a_stored_label_wins_until_it_is_corrected(spark, warehouse):
 
 
 def test_a_failed_write_leaves_the_old_contents(spark, warehouse):
-    counts = KeyedTable(spark, f"{warehouse.database}.counts", table("id", id="bigint", n="bigint"))
+    counts = warehouse.extra_table("counts", table("id", id="bigint", n="bigint"))
     counts.replace(spark.range(3).withColumn("n", F.lit(1)))
     failing = spark.range(0, 100, numPartitions=4).selectExpr("id", "IF(id = 99, raise_error('stop'), 2) AS n")
     for write in (counts.upsert, counts.replace):
@@ -45,7 +48,7 @@ def test_a_failed_write_leaves_the_old_contents(spark, warehouse):
 
 
 def test_compaction_keeps_the_contents_and_bounds_the_partitions(spark, warehouse):
-    counts = KeyedTable(spark, f"{warehouse.database}.counts", table("id", id="bigint", n="bigint"))
+    counts = warehouse.extra_table("counts", table("id", id="bigint", n="bigint"))
     for version in range(9):
         counts.upsert(spark.range(version, version + 2, numPartitions=1).withColumn("n", F.lit(version)))
         counts.compact(max_versions=2)
@@ -64,6 +67,31 @@ def test_a_working_copy_leaves_its_source_alone(spark, make_tables):
     assert source.read("human_country").count() == 2
 
 
+def test_files_of_an_earlier_run_are_listed_and_never_removed(spark, warehouse):
+    def countries(*rows):
+        return small_frame(spark, rows, SCHEMAS["human_country"].ddl)
+
+    def files() -> set[Path]:
+        return set(Path(urlparse(warehouse.location).path).rglob("*.parquet"))
+
+    warehouse.table("human_country").insert_missing(countries((1, 10, 30), (2, 10, 30), (3, 10, 30)), [1, 2, 3])
+    earlier, later = files(), reopened(warehouse)
+    later.table("human_country").delete_fill(1)
+    later.table("human_country").replace_fills(countries((2, 11, 31), (4, 11, 31)), [2, 4, 5])
+    later.table("human_country").delete_fill(4)
+    later.table("human_country").insert_missing(countries((2, 11, 31), (2, 12, 31)), [2])
+    assert rows_of(later.read("human_country")) == [(2, 11, 31), (2, 12, 31), (3, 10, 30)]
+    assert earlier <= files() and {file.parent.name for file in files() - earlier} == {"fill_id=2"}
+    unused = rows_of(later.unused_folders(), "substring_index(folder, '/', -2)")
+    assert unused == [("human_country/fill_id=1",), ("human_country/fill_id=2",)]
+
+
+def test_a_folder_that_the_catalog_does_not_know_is_not_taken_over(spark, warehouse):
+    warehouse.table("human").append(spark.range(1).selectExpr("id AS fill_id", "id AS qid"))
+    with pytest.raises(IntegrityError):
+        Warehouse(spark, f"{warehouse.database}_other", warehouse.location).read("human")
+
+
 def test_a_seeded_warehouse_holds_the_source_and_is_not_seeded_twice(spark, warehouse, small_dir):
     source = TableFolder(spark, small_dir)
     warehouse.import_tables(source)
@@ -91,8 +119,9 @@ def test_a_catalog_refresh_replaces_everything_but_keeps_project_ids(spark, make
 
 
 def test_staged_rows_lie_in_the_shared_folder(spark):
-    assert scratch_root(spark).startswith(spark.conf.get("spark.checkpoint.dir"))
-    assert all(scratch_root(spark) in file for file in materialize(spark.range(3)).inputFiles())
+    root = Path(urlparse(scratch_root(spark)).path)
+    assert root.parent == Path(spark.conf.get("spark.checkpoint.dir"))
+    assert {Path(urlparse(file).path).parents[1] for file in materialize(spark.range(3)).inputFiles()} == {root}
 
 
 def test_concurrent_actions_all_end_before_a_failure_is_raised(spark):
