@@ -43,7 +43,7 @@ class Commands:
 
     @cached_property
     def warehouse(self) -> Warehouse:
-        return Warehouse(self.spark, self.settings.database, self.settings.location)
+        return Warehouse(self.spark, self.settings.database, self.settings.location, self.settings.buckets)
 
     @cached_property
     def landing(self) -> FolderLanding:

@@ -79,40 +79,50 @@ def load_folder(warehouse: Warehouse, landing: Landing, folder: str, fill_id: in
 
 
 def _load_file(warehouse: Warehouse, fill_id: int, layout: Layout, lines: DataFrame) -> FileReport:
-    """Store one file's rows, and count its lines in the same pass.
+    """Store one file's missing rows, and count its lines in the same pass.
 
     The rejected lines travel through the aggregation as one group with a null key. All counting is
-    thus done after the shuffle, on rows that already say how many lines they stand for. What an
-    earlier try at this same load stored is not written again, but still counts as loaded.
+    thus done after the shuffle, on rows that already say how many ``lines`` they stand for.
     """
     fields = (f"IF(problem IS NULL, {name}, NULL) AS {name}" for name in layout.fields)
     blanked = parse_lines(lines, layout).selectExpr("line_no", *fields)
-    rows = first_per_key(blanked, layout.key, ["line_no"], copies="lines").withColumn("fill_id", F.lit(fill_id))
+    rows = first_per_key(blanked, layout.key, ["line_no"], copies="lines").selectExpr(
+        "*", f"{fill_id:d}L AS fill_id", f"{layout.key[0]} IS NOT NULL AS is_sound"
+    )
     table = warehouse.table(layout.table)
     if layout == LABELS:
-        stored = table.read().where(f"lang = '{LABEL_LANG}'").selectExpr("qid", "struct(fill_id, load_seq) AS stored")
-        rows = rows.selectExpr("*", f"'{LABEL_LANG}' AS lang", "line_no AS load_seq")
-        is_older = "coalesce(stored != struct(fill_id, load_seq), false)"
+        rows = _against_all_labels(rows, table.read())
     else:
-        stored = table.open_for_append([fill_id]).selectExpr(*layout.key, "true AS stored").distinct()
-        is_older = "false"
-    is_sound = f"{layout.key[0]} IS NOT NULL"
+        rows = _against_own_fill(rows, table.open_for_append([fill_id]), layout.key)
     seen = Observation()
-    table.append(
-        rows.join(stored, layout.key, "left")
-        .observe(
-            seen,
-            F.expr("coalesce(sum(lines), 0) AS line_count"),
-            F.expr(f"coalesce(sum(IF({is_sound}, 0, lines)), 0) AS rejected"),
-            F.expr(f"coalesce(sum(IF({is_sound}, lines - 1, 0)), 0) AS repeated"),
-            F.expr(f"count_if({is_older}) AS already_stored"),
-            F.expr(f"count_if({is_sound} AND NOT ({is_older})) AS loaded"),
-        )
-        .where(f"{is_sound} AND stored IS NULL")
+    counted = rows.observe(
+        seen,
+        F.expr("coalesce(sum(lines), 0) AS line_count"),
+        F.expr("coalesce(sum(IF(is_sound, 0, lines)), 0) AS rejected"),
+        F.expr("coalesce(sum(IF(is_sound, lines - 1, 0)), 0) AS repeated"),
+        F.expr("count_if(stored_by_another) AS already_stored"),
+        F.expr("count_if(is_sound AND NOT stored_by_another) AS loaded"),
     )
+    table.append(counted.where("is_sound AND stored IS NULL"))
     return FileReport(layout.file_name, **seen.get)
 
 
+def _against_own_fill(rows: DataFrame, stored: DataFrame, key: list[str]) -> DataFrame:
+    """Mark the ``stored`` keys. They come from an earlier try at this load, so they still count as loaded."""
+    keys = stored.selectExpr(*key, "true AS stored").distinct()
+    return rows.join(keys, key, "left").withColumn("stored_by_another", F.lit(False))
+
+
+def _against_all_labels(rows: DataFrame, labels: DataFrame) -> DataFrame:
+    """Mark the entities that have a ``stored`` label, and those whose label came from another line or fill."""
+    origins = labels.where(F.col("lang") == LABEL_LANG).selectExpr("qid", "struct(fill_id, load_seq) AS stored")
+    return (
+        rows.selectExpr("*", f"'{LABEL_LANG}' AS lang", "line_no AS load_seq")
+        .join(origins, "qid", "left")
+        .withColumn("stored_by_another", F.expr("coalesce(stored != struct(fill_id, load_seq), false)"))
+    )
+
+
 def load_list(
     warehouse: Warehouse, lines: DataFrame, table: str, columns: Mapping[str, str], fill_ids: Sequence[int]
 ) -> None:

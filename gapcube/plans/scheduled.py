@@ -7,7 +7,7 @@ from gapcube.errors import FillError
 from gapcube.fills import Fill, FillState, ids_of
 from gapcube.plans.ingest import load_folder
 from gapcube.plans.lifecycle import open_fill, publish, run_stages
-from gapcube.plans.metrics import missing_results, store_metrics
+from gapcube.plans.metrics import missing_results, require_people, store_metrics
 from gapcube.plans.occupations import add_superclasses
 from gapcube.plans.parse import parse_dump
 from gapcube.plans.retention import purge_old_fills
@@ -112,10 +112,7 @@ def _run_steps(
             add_superclasses(warehouse, [fill_id], settings.superclass_levels)
 
     def metrics() -> None:
-        # Stored totals never change, so counts taken from half a load could not be put right.
-        current = warehouse.fills()[fill_id]
-        if current.is_purged or (current.state is FillState.BUILDING and not current.has_finished("load")):
-            raise FillError(f"fill {fill_id} does not hold all its people")
+        require_people(warehouse.fills()[fill_id])
         store_metrics(warehouse, [fill_id], settings.cube, settings.unknown_projects)
 
     def publish_if_complete() -> None:

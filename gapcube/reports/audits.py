@@ -43,24 +43,25 @@ _CARDINALITIES = {
 
 def integrity(tables: Tables) -> DataFrame:
     """Per fill: people without a gender, with a wrong or missing count or impossible years, and orphan rows."""
-    fills = tables.read("fills")
     faults = {
         "people": "is_person",
         "no_gender": "is_person AND gender IS NULL",
         "count_mismatch": "sitelink_count != sitelink_rows",
         "count_missing": "is_person AND sitelink_count IS NULL",
-        "bad_years": "year_of_death < year_of_birth OR greatest(year_of_birth, year_of_death) > dump_year",
+        "bad_years": "year_of_death < year_of_birth",
     }
-    counts = (
+    fills = tables.read("fills")
+    by_last_year = (
         with_row_counts(tables.read("human"), bridges_of(tables))
-        .join(fills.selectExpr("fill_id", "year(dump_date) AS dump_year"), "fill_id")
-        .groupBy("fill_id")
+        .groupBy("fill_id", F.greatest("year_of_birth", "year_of_death").alias("last_year"))
         .agg(
             *(F.expr(f"count_if({condition}) AS {name}") for name, condition in faults.items()),
             *(F.expr(f"sum(IF(is_person, 0, {prop.column}_rows)) AS orphan_{prop.list_column}") for prop in BRIDGED),
         )
+        .join(fills.select("fill_id", "dump_date"), "fill_id")
+        .withColumn("bad_years", F.expr("IF(last_year > year(dump_date), people, bad_years)"))
     )
-    return fills.select("fill_id").join(counts, "fill_id", "left").fillna(0)
+    return with_totals(fills.select("fill_id"), [by_last_year.drop("last_year", "dump_date")])
 
 
 def release_check(tables: Tables, max_shrinkage: float = 0.05, max_shift: float = 0.02) -> DataFrame:

@@ -46,6 +46,9 @@ def worklists(snapshot: Tables, project_type: str, places: int = 20, lang: str =
     projects = snapshot.read("wiki_project").where(F.col("project_type") == project_type)
     chosen = materialize(
         candidates.join(materialize(_tiers_in_demand(candidates, projects, places)), ["gender", "links"])
+        # A crowded tier has few links and so few different sets of them. Only each set's first people can place.
+        .selectExpr("*", "row_number() OVER (PARTITION BY gender, sitelinks ORDER BY qid) AS among_equals")
+        .where(f"among_equals <= {places:d}")
         .selectExpr("explode(array_except(codes, sitelinks)) AS code", "gender", "links", "qid")
         .selectExpr("*", "row_number() OVER (PARTITION BY code, gender ORDER BY links DESC, qid) AS place")
         .where(f"place <= {places:d}")

@@ -25,6 +25,11 @@ class TableSchema:
         """Whether every row belongs to one fill, so that the table is partitioned by it."""
         return len(self.key) > 1 and self.key[0] == "fill_id"
 
+    @property
+    def person(self) -> str | None:
+        """The column of the person whom a row is about, in ``human`` and its bridges."""
+        return self.key[1] if self.per_fill and self.key[1] in ("qid", "human_id") else None
+
     def conform(self, rows: DataFrame) -> DataFrame:
         """Give the rows exactly these columns; those they lack are null."""
         present = set(rows.columns)

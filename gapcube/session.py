@@ -18,6 +18,8 @@ SESSION_DEFAULTS = {
     "spark.sql.adaptive.enabled": "true",
     # Split a hot join key even where that costs the next operator a shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Let tables that are bucketed by person be joined on person and fill without a shuffle.
+    "spark.sql.requireAllClusterKeysForCoPartition": "false",
     # Narrow tables compress to a few bytes a row, so even a small file is worth splitting.
     "spark.sql.files.openCostInBytes": str(512 * 1024),
     "spark.sql.parquet.compression.codec": "zstd",

@@ -19,6 +19,7 @@ class Settings:
 
     database: str = "gapcube"
     location: str | None = None
+    buckets: int = 0
     landing: str | None = None
     subset: str | None = None
     overwrite: bool = False

@@ -17,6 +17,7 @@ from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 from enum import StrEnum
 from functools import cached_property
+from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,19 +33,21 @@ from gapcube.sources.tables import in_fills
 Merge = Callable[[DataFrame, Sequence[str]], DataFrame]
 
 
+@dataclass(eq=False)
 class CatalogTable:
     """A partitioned table ``name`` with its files in ``folder``, which is created when it is first used."""
 
-    partition_columns: dict[str, str]
+    partition_columns: ClassVar[dict[str, str]]
 
-    def __init__(self, spark: SparkSession, name: str, folder: str, schema: TableSchema, base: DataFrame | None):
-        self.spark = spark
-        self.name = name
-        self.folder = folder
-        self.schema = schema
-        self._base = base
-        self._own = OwnFolders(spark)
-        data = {column: kind for column, kind in schema.columns.items() if column not in self.partition_columns}
+    spark: SparkSession
+    name: str
+    folder: str
+    schema: TableSchema
+    base: DataFrame | None = None
+
+    def __post_init__(self) -> None:
+        self._own = OwnFolders(self.spark)
+        data = {column: kind for column, kind in self.schema.columns.items() if column not in self.partition_columns}
         self._layout = TableSchema(data | self.partition_columns)
 
     def unused_folders(self) -> DataFrame:
@@ -64,12 +67,12 @@ class CatalogTable:
                 raise IntegrityError(f"{self.folder} exists, but this session's catalog has no table {self.name}")
             self.spark.sql(
                 f"CREATE TABLE IF NOT EXISTS {self.name} ({self._layout.ddl}) USING parquet "
-                f"PARTITIONED BY ({', '.join(self.partition_columns)}) LOCATION {sql_string(self.folder)}"
+                f"{self._arrangement()} LOCATION {sql_string(self.folder)}"
             )
         return self.name
 
-    def _insert(self, rows: DataFrame) -> None:
-        self._layout.conform(rows).write.insertInto(self._table)
+    def _arrangement(self) -> str:
+        return f"PARTITIONED BY ({', '.join(self.partition_columns)})"
 
     def _partitions(self) -> list[list[str]]:
         """The values of the partition columns, for each registered partition."""
@@ -80,14 +83,21 @@ class CatalogTable:
         self.spark.sql(f"ALTER TABLE {self._table} {change}")
 
 
+@dataclass(eq=False)
 class FillTable(CatalogTable):
-    """A table with one partition per fill, so that a job reads and writes only the fills it is about."""
+    """A table with one partition per fill, so that a job reads and writes only the fills it is about.
+
+    With ``buckets``, a table of people or a bridge is also bucketed by person. A load then pays for one
+    more shuffle, and no later count or report has to shuffle that table.
+    """
 
     partition_columns = {"fill_id": "bigint"}
 
+    buckets: int = 0
+
     def read(self) -> DataFrame:
         own = self.spark.table(self._table).selectExpr(*self.schema.columns)
-        return own if self._base is None else own.unionByName(self._base)
+        return own if self.base is None else own.unionByName(self.base)
 
     def open_for_append(self, fill_ids: Sequence[int]) -> DataFrame:
         """The rows that the fills already hold, for a writer that is about to add others.
@@ -99,7 +109,7 @@ class FillTable(CatalogTable):
 
     def append(self, rows: DataFrame) -> None:
         """Add rows whose keys are known to be new."""
-        self._insert(rows)
+        self._arranged(rows).write.insertInto(self._table)
 
     def insert_missing(self, rows: DataFrame, fill_ids: Sequence[int]) -> None:
         """Add those of the fills' rows, one per key, whose key is not stored; a stored row always wins."""
@@ -112,8 +122,12 @@ class FillTable(CatalogTable):
         moment leaves every fill with either its old rows or its new ones.
         """
         self._register(fill_ids)
-        folder = f"{self.folder}/{unique_name('rewrite')}"
-        self._layout.conform(rows).write.parquet(folder, partitionBy="fill_id")
+        folder, twin = f"{self.folder}/{unique_name('rewrite')}", unique_name(self.name)
+        self.spark.sql(f"CREATE TABLE {twin} LIKE {self._table} LOCATION {sql_string(folder)}")
+        try:
+            self._arranged(rows).write.insertInto(twin)
+        finally:
+            self.spark.sql(f"DROP TABLE {twin}")
         for fill_id in fill_ids:
             location = sql_string(self._own.add(fill_id, f"{folder}/fill_id={fill_id:d}"))
             self._alter(f"{_partition_of(fill_id)} SET LOCATION {location}")
@@ -127,8 +141,20 @@ class FillTable(CatalogTable):
 
     def release_base(self, fill_ids: Iterable[int]) -> None:
         """Stop counting the base's rows of these fills as stored."""
-        if self._base is not None:
-            self._base = self._base.where(f"NOT ({in_fills(fill_ids)})")
+        if self.base is not None:
+            self.base = self.base.where(f"NOT ({in_fills(fill_ids)})")
+
+    def _arrangement(self) -> str:
+        if self.buckets and self.schema.person:
+            return f"{super()._arrangement()} CLUSTERED BY ({self.schema.person}) INTO {self.buckets:d} BUCKETS"
+        return super()._arrangement()
+
+    def _arranged(self, rows: DataFrame) -> DataFrame:
+        """Lay rows out for writing: one file per bucket, and each property set in row groups of its own."""
+        rows = self._layout.conform(rows)
+        if self.buckets and self.schema.person:
+            return rows.repartition(self.buckets, self.schema.person)
+        return rows.sortWithinPartitions("fill_id", "properties_id") if "properties_id" in self.schema.columns else rows
 
     def _register(self, fill_ids: Sequence[int]) -> None:
         # IF NOT EXISTS is not enough: the in-memory catalog would point an existing partition back at its old folder.
@@ -167,6 +193,7 @@ def newest_version_wins(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     return last_per_key(rows, key, ["version"])
 
 
+@dataclass(eq=False)
 class KeyedTable(CatalogTable):
     """A table with one row per key, in which every write is a new partition.
 
@@ -177,27 +204,17 @@ class KeyedTable(CatalogTable):
 
     partition_columns = {"version": "bigint", "version_kind": "string", "attempt": "string"}
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        name: str,
-        folder: str,
-        schema: TableSchema,
-        base: DataFrame | None,
-        merge: Merge = newest_version_wins,
-    ):
-        super().__init__(spark, name, folder, schema, base)
-        self._merge = merge
+    merge: Merge = newest_version_wins
 
     def read(self, as_of: int | None = None) -> DataFrame:
         """The contents now, or after version ``as_of``. Later writes do not change the returned rows."""
         versions = self._current(as_of)
         rows = self._rows_of(versions)
-        uses_base = self._base is not None and not (versions and versions[0].kind is _Kind.FULL)
+        uses_base = self.base is not None and not (versions and versions[0].kind is _Kind.FULL)
         if uses_base:
-            rows = rows.unionByName(self._base.withColumn("version", F.lit(-1)))
+            rows = rows.unionByName(self.base.withColumn("version", F.lit(-1)))
         if any(version.kind is _Kind.UPSERT for version in (versions if uses_base else versions[1:])):
-            rows = self._merge(rows, self.schema.key)
+            rows = self.merge(rows, self.schema.key)
         return rows.selectExpr(*self.schema.columns)
 
     def written_at(self, version: int) -> DataFrame:
@@ -244,11 +261,8 @@ class KeyedTable(CatalogTable):
     def _write(self, rows: DataFrame, kind: _Kind, number: int | None) -> None:
         # A fresh attempt name keeps the unregistered files of a stopped write out of this partition.
         version = _Version(self.version + 1 if number is None else number, kind, unique_name("w"))
-        self._insert(
-            rows.selectExpr(
-                "*", f"{version.number} AS version", f"'{kind}' AS version_kind", f"'{version.attempt}' AS attempt"
-            )
-        )
+        partition = f"{version.number} AS version", f"'{kind}' AS version_kind", f"'{version.attempt}' AS attempt"
+        self._layout.conform(rows.selectExpr("*", *partition)).write.insertInto(self._table)
         # Spark registers no partition for a write without rows.
         self._alter(f"ADD IF NOT EXISTS {version.partition}")
         self._own.add(version, f"{self.folder}/{version.path}")

@@ -29,15 +29,25 @@ STORED_INPUTS = (*SNAPSHOT_TABLES, "wiki_project", "entity_label", "fills")
 class Warehouse(Tables):
     """The writable tables in one catalog database, which is created at ``location`` if it is new.
 
+    ``buckets`` is the number of buckets by person with which people and bridge tables are created.
+
     With a ``base``, the warehouse starts out holding that source's rows without copying them, and
     keeps every change to itself. It remembers which base rows it deleted only as long as it lives.
     """
 
-    def __init__(self, spark: SparkSession, database: str, location: str | None = None, base: Tables | None = None):
+    def __init__(
+        self,
+        spark: SparkSession,
+        database: str,
+        location: str | None = None,
+        buckets: int = 0,
+        base: Tables | None = None,
+    ):
         super().__init__(spark)
         if not (database.isascii() and database.isidentifier()):
             raise ValueError(f"{database!r} is not a plain database name")
         self.database = database
+        self.buckets = buckets
         self._base = base
         self._tables: dict[str, FillTable | KeyedTable] = {}
         self._lock = threading.Lock()
@@ -48,7 +58,7 @@ class Warehouse(Tables):
     @classmethod
     def scratch(cls, spark: SparkSession, base: Tables | None = None) -> Warehouse:
         """A new warehouse in the shared scratch folder."""
-        return cls(spark, unique_name(RUN_NAME), scratch_path(spark, "warehouse"), base)
+        return cls(spark, unique_name(RUN_NAME), scratch_path(spark, "warehouse"), base=base)
 
     @classmethod
     def working_copy(cls, source: Tables) -> Warehouse:
@@ -59,13 +69,13 @@ class Warehouse(Tables):
         """The table, for writing."""
         with self._lock:
             if name not in self._tables:
-                kind = FillTable if SCHEMAS[name].per_fill else KeyedTable
+                kind = partial(FillTable, buckets=self.buckets) if SCHEMAS[name].per_fill else KeyedTable
                 self._tables[name] = kind(self.spark, *self._place(name), SCHEMAS[name], self._base_rows(name))
             return self._tables[name]
 
     def extra_table(self, name: str, schema: TableSchema, merge: Merge = newest_version_wins) -> KeyedTable:
         """A keyed table beyond the standard ones, such as a stream keeps its results in."""
-        return KeyedTable(self.spark, *self._place(name), schema, None, merge)
+        return KeyedTable(self.spark, *self._place(name), schema, merge=merge)
 
     def read(self, name: str) -> DataFrame:
         return self.table(name).read()

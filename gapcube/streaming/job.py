@@ -6,6 +6,7 @@ as a job's checkpoint, and is kept on disk in RocksDB rather than on the executo
 
 from __future__ import annotations
 
+import threading
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
@@ -33,6 +34,8 @@ STATE_DEFAULTS = {
 # A table is merged into one partition once a read would span more batches than this.
 COMPACT_AFTER = 16
 
+_STARTING = threading.Lock()
+
 
 class StreamJob(ABC):
     """A stream that maintains tables in a warehouse. Its ``checkpoint`` folder and those tables belong together.
@@ -76,7 +79,7 @@ class StreamJob(ABC):
         if any(table.version > 0 for table in self._tables) and not path_exists(self.warehouse.spark, self.checkpoint):
             raise IntegrityError(f"the tables were written under another checkpoint than {self.checkpoint}")
         writer = rows.writeStream.outputMode("update").foreachBatch(on_batch).trigger(**self.trigger)
-        with _defaults(rows.sparkSession, STATE_DEFAULTS):
+        with _STARTING, _defaults(rows.sparkSession, STATE_DEFAULTS):
             return writer.option("checkpointLocation", self.checkpoint).start()
 
 

@@ -4,9 +4,11 @@ import re
 
 import pytest
 
-from gapcube import TableFolder
+from gapcube import TableFolder, Warehouse
 from gapcube.operators.cube import cube
 from gapcube.queries import files, metrics, reports, snapshots
+from gapcube.scratch import unique_name
+from tests.support import rows_of
 
 
 def plan_of(frame, capsys) -> str:
@@ -43,6 +45,17 @@ def test_a_warehouse_prunes_the_partitions_of_other_fills(spark, small_dir, ware
     assert re.search(r"PartitionFilters: .*fill_id#\d+L = 15", plan_of(warehouse.at([15]).read("human"), capsys))
 
 
+@pytest.mark.parametrize("fill_ids", [[15], [13, 15]])
+def test_a_bucketed_warehouse_shuffles_only_the_cells(spark, small_dir, tmp_path, capsys, fill_ids):
+    source = TableFolder(spark, small_dir).at(fill_ids)
+    warehouse = Warehouse(spark, unique_name("bucketed"), str(tmp_path), buckets=4)
+    warehouse.copy_fills(source, ["human", "human_sitelink"], fill_ids)
+    warehouse.table("human_country").insert_missing(source.read("human_country"), fill_ids)
+    counts = cube(warehouse.at(fill_ids))
+    assert steps(plan_of(counts, capsys), "Exchange") == 1
+    assert rows_of(counts) == rows_of(cube(source))
+
+
 def test_top_lists_are_cut_before_the_shuffle(spark, small_dir, capsys):
     assert re.search(
         r"row_number\(\), 11, Partial", plan_of(reports.top_occupations_by_country(spark, small_dir), capsys)
