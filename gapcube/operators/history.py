@@ -1,7 +1,11 @@
 """How people change along a series of fills.
 
-Everything derives from :func:`transitions`, whose only window holds one person's profiles, one per
-fill. Unchanged people drop out there, so later steps handle changes rather than full snapshots.
+Each fact about a person is first reduced to a timeline: a bit mask of the fills that hold it. That is
+one aggregation, after which the data is the size of about one snapshot however long the series is. A
+fact appears or disappears wherever two neighbouring bits differ.
+
+A long series is cut into blocks. Bit 1 of a block is the fill at position ``first`` of the series, and
+bit 0 repeats the fill before it, so that every step lies within one block.
 """
 
 from collections.abc import Sequence
@@ -9,117 +13,113 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gapcube.fills import Fill
-from gapcube.model import INSTANCE_OF, PROPERTIES, Property
+from gapcube.fills import Fill, ids_of
+from gapcube.model import BRIDGED, INSTANCE_OF, PROPERTIES, Property
+from gapcube.operators.keyed import stack
+from gapcube.sources.tables import Tables
 
-_ENTERING = ("new_people", "new_links", "gender_in")
-_LEAVING = ("lost_people", "lost_links", "gender_out")
+STEPS_PER_BLOCK = 62
+
+# The fact that a fill holds the person at all, under the property "instance of".
+PRESENCE = "person"
 
+_PERSON = ["qid", "first"]
 
-def _field(prop: Property) -> str:
-    return prop.list_column or prop.column
+# The reasons for entering and for leaving a project's count: the person, the link or the gender differs.
+_ENTERING = ("new_people", "new_links", "gender_in")
+_LEAVING = ("lost_people", "lost_links", "gender_out")
 
 
-def _fill_ids(series: Sequence[Fill]) -> str:
-    return f"CAST(array({', '.join(str(fill.fill_id) for fill in series)}) AS array<bigint>)"
+def fill_id_array(fills: Sequence[Fill]) -> str:
+    """The fills' ids, in order, as a SQL array."""
+    return f"CAST(array({', '.join(map(str, ids_of(fills)))}) AS array<bigint>)"
 
 
-def transitions(people: DataFrame, series: Sequence[Fill], properties: Sequence[Property]) -> DataFrame:
-    """A row wherever a profile differs in the properties from the person's profile one fill earlier.
+def fact_events(tables: Tables, series: Sequence[Fill]) -> DataFrame:
+    """A row wherever a fact ``appears`` or disappears: ``qid``, ``property_id``, ``fact_value``, ``fill_id``.
 
-    Columns: ``qid``, the later fill's ``fill_id`` and 0-based ``position``, and the structs ``before`` and
-    ``after``, null where the fill lacks the person. Everybody in the first fill is new at position 0.
+    ``position`` is that fill's place in the series, and every fact of the first fill appears at 0.
+    Bridge rows are facts only in the fills that hold their person.
     """
-    fill_ids = _fill_ids(series)
-    states = people.selectExpr(
-        "qid",
-        f"int(array_position({fill_ids}, fill_id)) - 1 AS at",
-        f"struct({', '.join(map(_field, properties))}) AS state",
-    )
-    person = "OVER (PARTITION BY qid ORDER BY at)"
-    neighbours = states.selectExpr(
-        "*",
-        f"IF(lag(at) {person} = at - 1, lag(state) {person}, NULL) AS earlier",
-        f"lead(at, 1, {len(series)}) {person} > at + 1 AS leaves",
-    )
-    steps = """array(
-        named_struct('position', at, 'before', earlier, 'after', state),
-        named_struct('position', at + 1, 'before', IF(leaves, state, NULL), 'after', NULL))"""
-    return (
-        neighbours.where("leaves OR NOT earlier <=> state")
-        .selectExpr("qid", f"inline({steps})")
-        .where("NOT before <=> after")
-        .selectExpr("*", f"get({fill_ids}, position) AS fill_id")
+    singles = [prop for prop in PROPERTIES if not prop.bridge]
+    own = ", ".join([f"{INSTANCE_OF}, '{PRESENCE}'", *(f"{prop.id}, string({prop.column})" for prop in singles)])
+    facts = [
+        _timelines(tables, "human", series, *(prop.column for prop in singles)).selectExpr(
+            *_PERSON, "held", f"stack({len(singles) + 1}, {own}) AS (property_id, fact_value)"
+        ),
+        *(
+            _timelines(tables, prop.bridge, series, prop.column).selectExpr(
+                *_PERSON, "held", f"{prop.id} AS property_id", f"string({prop.column}) AS fact_value"
+            )
+            for prop in BRIDGED
+        ),
+    ]
+    present = f"bit_or(IF(property_id = {INSTANCE_OF}, held, 0)) OVER (PARTITION BY qid, first)"
+    timelines = (
+        stack(facts)
+        .where("fact_value IS NOT NULL")
+        # This one shuffle by person serves every later grouping and window.
+        .repartition("qid")
+        .groupBy(*_PERSON, "property_id", "fact_value")
+        .agg(F.bit_or("held").alias("held"))
+        .withColumn("held", F.expr(f"held & {present}"))
     )
+    return _changes(timelines, series).select("qid", "property_id", "fact_value", "fill_id", "position", "appears")
 
 
-def changed_people(people: DataFrame, series: Sequence[Fill]) -> DataFrame:
+def changed_people(tables: Tables, series: Sequence[Fill]) -> DataFrame:
     """Who was 'added', 'removed' or 'changed' in each fill after the first, and in which properties."""
-    differing = ", ".join(f"IF(before.{_field(p)} <=> after.{_field(p)}, NULL, {p.id})" for p in PROPERTIES)
     return (
-        transitions(people, series, PROPERTIES)
+        fact_events(tables, series)
         .where("position > 0")
+        .groupBy("qid", "fill_id")
+        .agg(
+            F.expr(f"max(IF(property_id = {INSTANCE_OF}, appears, NULL)) AS arrives"),
+            F.expr("sort_array(collect_set(property_id)) AS properties"),
+        )
         .selectExpr(
             "fill_id",
             "qid",
-            "CASE WHEN before IS NULL THEN 'added' WHEN after IS NULL THEN 'removed' ELSE 'changed' END AS change_type",
-            f"IF(before IS NULL OR after IS NULL, array(), array_compact(array({differing}))) AS changed_properties",
+            "CASE arrives WHEN true THEN 'added' WHEN false THEN 'removed' ELSE 'changed' END AS change_type",
+            "IF(arrives IS NULL, properties, array()) AS changed_properties",
         )
     )
 
 
-def project_churn(steps: DataFrame) -> DataFrame:
-    """Why each project gained and lost people of each gender, from transitions in gender and project."""
-
-    def moves(this: str, other: str, reasons: Sequence[str]) -> str:
-        """The pairs of project and gender that hold a person on ``this`` side, and why not on the other."""
-        person, link, gender = reasons
-        return f"""transform(coalesce({this}.sitelinks, array()), code -> named_struct(
-            'sitelink', code,
-            'gender', {this}.gender,
-            'reason', CASE WHEN {other} IS NULL THEN '{person}'
-                           WHEN NOT array_contains({other}.sitelinks, code) THEN '{link}'
-                           WHEN NOT {other}.gender <=> {this}.gender THEN '{gender}' END))"""
-
-    both_ways = f"concat({moves('after', 'before', _ENTERING)}, {moves('before', 'after', _LEAVING)})"
+def project_churn(tables: Tables, series: Sequence[Fill]) -> DataFrame:
+    """Why each project gained and lost people of each gender in each fill after the first."""
+    genders = _timelines(tables, "human", series, "gender").selectExpr(
+        *_PERSON, "gender", "held AS has_gender", "bit_or(held) OVER (PARTITION BY qid, first) AS is_present"
+    )
+    links = _timelines(tables, "human_sitelink", series, "sitelink").withColumnRenamed("held", "has_link")
+    members = genders.where("gender IS NOT NULL").join(links.hint("merge"), _PERSON)
+    # The reason is the first thing that is missing in the fill where the person does not count.
+    outside = "IF(appears, bit - 1, bit)"
+    reason = f"CASE 0 WHEN getbit(is_present, {outside}) THEN 0 WHEN getbit(has_link, {outside}) THEN 1 ELSE 2 END"
     return (
-        steps.where("position > 0")
-        .selectExpr("fill_id", f"inline({both_ways})")
-        .where("gender IS NOT NULL AND reason IS NOT NULL")
+        _changes(members.selectExpr("*", "has_gender & has_link AS held"), series)
+        .where("position > 0")
+        .withColumn("reason", F.expr(reason))
         .groupBy("fill_id", "sitelink", "gender")
-        .agg(*(F.expr(f"count_if(reason = '{reason}') AS {reason}") for reason in (*_ENTERING, *_LEAVING)))
-        .selectExpr("*", f"{' + '.join(_ENTERING)} - ({' + '.join(_LEAVING)}) AS net_change")
+        .agg(
+            *(F.expr(f"count_if(appears AND reason = {n}) AS {name}") for n, name in enumerate(_ENTERING)),
+            *(F.expr(f"count_if(NOT appears AND reason = {n}) AS {name}") for n, name in enumerate(_LEAVING)),
+            F.expr("sum(IF(appears, 1, -1)) AS net_change"),
+        )
     )
 
 
-def fact_intervals(people: DataFrame, series: Sequence[Fill]) -> DataFrame:
+def fact_intervals(tables: Tables, series: Sequence[Fill]) -> DataFrame:
     """Each fact about a person, once per unbroken run of fills that hold it.
 
-    A fact's appearances and disappearances alternate, so a run ends at the fact's next event. The
-    events are still partitioned by person, and pairing them needs no further shuffle.
+    A fact's appearances and disappearances alternate, so a run ends at the fact's next event.
     """
-
-    def values(side: str, prop: Property) -> str:
-        listed = f"coalesce({side}.{prop.list_column}, array())" if prop.bridge else f"array({side}.{prop.column})"
-        return f"CAST({listed} AS array<string>)"
-
-    def facts_only_in(this: str, other: str, starts: bool) -> list[str]:
-        changes = {prop.id: f"array_except({values(this, prop)}, {values(other, prop)})" for prop in PROPERTIES}
-        changes[INSTANCE_OF] = f"IF({other} IS NULL, array('person'), array())"
-        return [
-            f"named_struct('property_id', {id_}, 'starts', {starts}, 'facts', {sql})" for id_, sql in changes.items()
-        ]
-
-    events = facts_only_in("after", "before", starts=True) + facts_only_in("before", "after", starts=False)
-    dates = ", ".join(f"'{fill.dump_date}'" for fill in series)
-    dates = f"CAST(array({dates}) AS array<date>)"
+    listed = ", ".join(f"'{fill.dump_date}'" for fill in series)
+    dates = f"CAST(array({listed}) AS array<date>)"
     return (
-        transitions(people, series, PROPERTIES)
-        .selectExpr("qid", "fill_id", "position", f"inline(array({', '.join(events)}))")
-        .selectExpr("qid", "fill_id", "position", "property_id", "starts", "explode(facts) AS fact_value")
-        .where("fact_value IS NOT NULL")
+        fact_events(tables, series)
         .selectExpr("*", "lead(position) OVER (PARTITION BY qid, property_id, fact_value ORDER BY position) AS ends")
-        .where("starts")
+        .where("appears")
         .selectExpr(
             "qid",
             "property_id",
@@ -134,15 +134,41 @@ def fact_intervals(people: DataFrame, series: Sequence[Fill]) -> DataFrame:
 
 def restore_profiles(intervals: DataFrame, series: Sequence[Fill], wanted: Sequence[Fill]) -> DataFrame:
     """The people of the wanted fills, rebuilt from the :func:`fact_intervals` of their series alone."""
-    held = f"slice({_fill_ids(series)}, int(array_position({_fill_ids(series)}, first_fill_id)), fill_count)"
+    fill_ids = fill_id_array(series)
+    run = f"slice({fill_ids}, int(array_position({fill_ids}, first_fill_id)), fill_count)"
 
     def value(prop: Property) -> str:
         own = f"CAST(IF(property_id = {prop.id}, fact_value, NULL) AS {prop.data_type})"
         return f"sort_array(collect_list({own}))" if prop.bridge else f"max({own})"
 
+    values = {prop.list_column or prop.column: F.expr(value(prop)) for prop in PROPERTIES}
     return (
-        intervals.selectExpr("*", f"explode(array_intersect({held}, {_fill_ids(wanted)})) AS fill_id")
+        intervals.selectExpr("*", f"explode(array_intersect({run}, {fill_id_array(wanted)})) AS fill_id")
         .groupBy("qid", "fill_id")
-        .agg(*(F.expr(value(prop)).alias(_field(prop)) for prop in PROPERTIES))
-        .select("fill_id", "qid", *map(_field, PROPERTIES))
+        .agg(*(aggregate.alias(name) for name, aggregate in values.items()))
+        .select("fill_id", "qid", *values)
+    )
+
+
+def _timelines(tables: Tables, name: str, series: Sequence[Fill], *columns: str) -> DataFrame:
+    """Per person, block and values of a table's columns, the mask of the fills in which they are ``held``."""
+    return (
+        tables.at(ids_of(series))
+        .read(name)
+        .withColumnRenamed("human_id", "qid")
+        .selectExpr("qid", *columns, f"int(array_position({fill_id_array(series)}, fill_id)) - 1 AS at")
+        .selectExpr("*", f"explode(sequence(at DIV {STEPS_PER_BLOCK}, (at + 1) DIV {STEPS_PER_BLOCK})) AS block")
+        .selectExpr("*", f"int(block) * {STEPS_PER_BLOCK} AS first")
+        .groupBy(*_PERSON, *columns)
+        .agg(F.expr("bit_or(shiftleft(1L, at - first + 1)) AS held"))
+    )
+
+
+def _changes(timelines: DataFrame, series: Sequence[Fill]) -> DataFrame:
+    """Repeat each timeline for every ``bit`` of ``held`` that differs from the one before it."""
+    return (
+        timelines.selectExpr("*", f"explode(sequence(1, {min(STEPS_PER_BLOCK, len(series)) or 1})) AS bit")
+        .selectExpr("*", "first + bit - 1 AS position", "getbit(held, bit) = 1 AS appears")
+        .where(f"getbit(held, bit) != getbit(held, bit - 1) AND position < {len(series)}")
+        .selectExpr("*", f"get({fill_id_array(series)}, position) AS fill_id")
     )

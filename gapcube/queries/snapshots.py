@@ -4,9 +4,8 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gapcube.fills import COMPACT_DATE, ids_of
-from gapcube.model import GENDER, PROJECT
-from gapcube.operators.history import changed_people, fact_intervals, project_churn, restore_profiles, transitions
+from gapcube.fills import COMPACT_DATE
+from gapcube.operators.history import changed_people, fact_intervals, project_churn, restore_profiles
 from gapcube.operators.people import profiles
 from gapcube.operators.projects import unknown_codes
 from gapcube.operators.snapshots import describe_fills, read_at_dates, rows_per_fill, with_totals
@@ -65,23 +64,19 @@ def dimension_cardinality(spark: SparkSession, data_dir: str) -> DataFrame:
 def snapshot_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """The people added, removed or edited between consecutive published snapshots."""
     tables = TableFolder(spark, data_dir)
-    series = tables.series()
-    return changed_people(profiles(tables.at(ids_of(series))), series)
+    return changed_people(tables, tables.series())
 
 
 def sitelink_churn(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each project's change per gender between snapshots, split into people, articles and corrected genders."""
     tables = TableFolder(spark, data_dir)
-    series = tables.series()
-    return project_churn(transitions(profiles(tables.at(ids_of(series)), [PROJECT]), series, [GENDER, PROJECT]))
+    return project_churn(tables, tables.series())
 
 
 def person_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write a table of validity intervals per fact, from which every published snapshot can be rebuilt."""
     tables = TableFolder(spark, data_dir)
-    series = tables.series()
-    intervals = fact_intervals(profiles(tables.at(ids_of(series))), series)
-    return write_table(intervals, scratch_path(spark, "person_history"))
+    return write_table(fact_intervals(tables, tables.series()), scratch_path(spark, "person_history"))
 
 
 def restore_expired_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from gapcube.fills import Fill, ids_of
 from gapcube.model import EVERYONE, STANDARD_CUBE, CubeSpec, dimensions_of
 from gapcube.operators.cube import cube
+from gapcube.operators.history import fill_id_array
 from gapcube.sources.tables import Tables, in_fills
 
 
@@ -70,7 +71,7 @@ def first_articles(human: DataFrame, series: Sequence[Fill]) -> DataFrame:
     Only people with a stored count in both fills take part, under the gender that the later fill gives
     them. Each rate is a share of those to whom it could happen.
     """
-    position = f"array_position(CAST(array({', '.join(map(str, ids_of(series)))}) AS array<bigint>), fill_id)"
+    position = f"array_position({fill_id_array(series)}, fill_id)"
     person = "OVER (PARTITION BY qid ORDER BY at)"
     return (
         human.where(in_fills(ids_of(series)))
