@@ -16,7 +16,7 @@ from pyspark.sql import SparkSession
 from gapcube.errors import FillError, GapcubeError, InputError
 from gapcube.fills import ids_of
 from gapcube.operators.snapshots import describe_fills
-from gapcube.plans import ingest, metrics, scheduled
+from gapcube.plans import ingest, lifecycle, metrics, scheduled
 from gapcube.plans.delivery import deliver_fill
 from gapcube.plans.labels import export_maps, load_label_list, refresh_catalog
 from gapcube.plans.occupations import add_superclasses
@@ -80,6 +80,12 @@ class Commands:
         added = metrics.backfill(self.warehouse, self.settings.cube, self.settings.unknown_projects)
         print(f"added {len(added)} results")
 
+    def publish(self, fill_id: int) -> None:
+        """Count a fill that was loaded by hand or merged from the feed, and switch readers over to it."""
+        metrics.require_people(self.warehouse.fills()[fill_id])
+        metrics.store_metrics(self.warehouse, [fill_id], self.settings.cube, self.settings.unknown_projects)
+        print(f"published fill {lifecycle.publish(self.warehouse, fill_id).fill_id}")
+
     def retention(self, as_of: date | None, dry_run: bool) -> None:
         """Purge the raw people of the oldest expired fills."""
         limits = self.settings.keep_days, self.settings.max_purged_fills
@@ -152,6 +158,7 @@ def _parser() -> argparse.ArgumentParser:
     reload.add_argument("--overwrite", action="store_true", help="allow a date that already has a fill")
     command(Commands.metrics, dated=True)
     command(Commands.backfill)
+    command(Commands.publish).add_argument("fill_id", type=int)
     retention = command(Commands.retention)
     retention.add_argument("--as-of", type=date.fromisoformat, help="the day to count ages from, by default today")
     retention.add_argument("--dry-run", action="store_true", help="only say which fills are due")
@@ -163,7 +170,7 @@ def _parser() -> argparse.ArgumentParser:
     labels.add_argument("path")
     labels.add_argument("--correct", action="store_true", help="replace stored labels instead of keeping them")
     command(Commands.export).add_argument("folder")
-    command(Commands.deliver, dated=True).add_argument("connection", type=Path, help="a TOML file with url and options")
+    command(Commands.deliver, dated=True).add_argument("connection", type=Path, help="a file like config/readers.toml")
     command(Commands.seed).add_argument("folder")
     command(Commands.fills).add_argument("--audit", action="store_true", help="show each fill's faults instead")
     return parser

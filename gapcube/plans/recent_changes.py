@@ -56,8 +56,11 @@ def _write_tables(warehouse: Warehouse, base_id: int, revisions: DataFrame, fill
         rows = kept.unionByName(SCHEMAS[name].conform(edited)).withColumn("fill_id", F.lit(fill_id))
         warehouse.table(name).insert_missing(rows, [fill_id])
 
+    # The feed says nothing about the hierarchy, which readers of the new fill still need.
+    edges = warehouse.at([base_id]).read("occupation_parent").withColumn("fill_id", F.lit(fill_id))
     concurrently(
         warehouse.spark,
+        partial(warehouse.table("occupation_parent").insert_missing, edges, [fill_id]),
         partial(write, "human", "qid", present),
         *(partial(write, prop.bridge, "human_id", bridge_rows(present, prop)) for prop in BRIDGED),
     )

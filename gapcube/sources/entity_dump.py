@@ -30,12 +30,12 @@ def parse_entities(lines: DataFrame, person_class: int = PERSON_CLASS) -> DataFr
     Deprecated statements and malformed values are ignored. Of several genders the lowest id counts,
     and of several dates the earliest year.
     """
-    text = F.expr("rtrim(', \r', line_text)")
-    entity = F.from_json(text, _ENTITY, {"columnNameOfCorruptRecord": "misfit"})
-    entities = lines.where(~text.isin("", "[", "]")).select("line_text", entity.alias("entity"))
+    # The reader stops at the end of the entity, so the comma after it needs no trimming.
+    entity = F.from_json("line_text", _ENTITY, {"columnNameOfCorruptRecord": "misfit"})
+    entities = lines.where("trim(line_text) NOT IN ('', '[', ']')").withColumn("entity", entity)
     # The reader keeps what it can of a line that does not fit. That is right for an empty map written as
     # a list, but not for half an entity, so such a line counts only if it is valid JSON.
-    is_readable = F.isnotnull("entity.id") & (F.isnull("entity.misfit") | F.json_object_keys(text).isNotNull())
+    is_readable = F.isnotnull("entity.id") & (F.isnull("entity.misfit") | F.json_object_keys("line_text").isNotNull())
     return entities.select(
         F.when(is_readable, entity_number("entity.id")).alias("qid"),
         F.array_contains(_entities(INSTANCE_OF), person_class).alias("is_person"),

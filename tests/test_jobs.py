@@ -261,6 +261,7 @@ def test_merging_the_same_feed_again_finishes_the_same_fill(one_person, make_tab
     assert (first.fill_id, first.fill_type, first.dump_date) == (2, FillType.RECENT_CHANGES, at.date())
     assert rows_of(one_person.at([2]).read("human"), "qid", "sitelink_count") == [(1, 2), (2, 1)]
     assert rows_of(one_person.at([2]).read("human_country"), "country") == [(30,), (1950,)]
+    assert one_person.at([2]).read("occupation_parent").count() == 4
     assert contents(one_person.at([1])) == base
 
 
@@ -352,6 +353,14 @@ def test_the_command_line_takes_a_json_dump_to_published_counts(spark, warehouse
     assert {row[2]: row[4] for row in stored["entity_label"]} == {1: 'A "b",\nc', 3: "Not a person", 50: "Job"}
 
 
+def test_the_command_line_publishes_a_fill_that_was_loaded_by_hand(spark, warehouse, landing, tmp_path):
+    config = tmp_path / "settings.toml"
+    config.write_text(f'database = "{warehouse.database}"\nlanding = "{landing.root}"\ncube.dimensions = []')
+    commands = [["publish", "1"], ["ingest"], ["publish", "1"], ["retention", "--dry-run"], ["unused"]]
+    assert [main(["--config", str(config), *command], spark) for command in commands] == [1, 0, 0, 0, 0]
+    assert states(warehouse) == ["published"] and reopened(warehouse).read("human").count() == 2
+
+
 def test_a_dump_that_was_cut_off_is_refused_unless_allowed(spark, tmp_path):
     write_dump(tmp_path, f"[\n{ENTITIES[1]},\n{ENTITIES[0][: ENTITIES[0].index('}}') + 2]}")
     landing = FolderLanding(spark, str(tmp_path))
