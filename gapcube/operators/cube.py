@@ -24,8 +24,6 @@ from gapcube.model import (
     mask_of,
 )
 from gapcube.operators.folding import Folding, folded_profiles, mask_name
-from gapcube.operators.keyed import stack
-from gapcube.operators.people import bridges_of, with_row_counts
 from gapcube.sources.tables import Tables
 
 
@@ -103,48 +101,3 @@ def count_people(
     """One grouping of one population, unsuppressed: ``fill_id``, the bias, the dimensions, ``total``."""
     spec = CubeSpec(dimensions, (population,), len(dimensions), {}, bias)
     return cube(tables, spec, [dimensions]).drop("population_id", "properties")
-
-
-def coverage(
-    tables: Tables, fills: DataFrame, spec: CubeSpec = STANDARD_CUBE, groupings: Sequence[Grouping] | None = None
-) -> DataFrame:
-    """How many people, and how many of their articles, have every property of each grouping.
-
-    There is a row for each ``fill_id`` of ``fills``, population and grouping, even where nobody is
-    covered. People are first reduced to at most 64 rows per fill, one for each combination of known
-    properties, so the number of groupings adds nothing to the cost.
-    """
-    groupings = spec.groupings if groupings is None else groupings
-    fills = fills.select("fill_id")
-    sums = []
-    for pop in spec.populations:
-        sums.append(f"count_if({pop.condition}) AS people_{pop.id}")
-        sums.append(f"sum(IF({pop.condition}, sitelink_count, NULL)) AS articles_{pop.id}")
-    used = [spec.bias, *dimensions_of(groupings)]
-    has = {prop: f"{prop.column}_rows > 0" if prop.bridge else f"{prop.column} IS NOT NULL" for prop in used}
-    known = " + ".join(f"IF({condition}, {prop.bit}, 0)" for prop, condition in has.items())
-    by_known = (
-        with_row_counts(tables.read("human"), bridges_of(tables, used))
-        .where("is_person")
-        .groupBy("fill_id", F.expr(f"{known} AS known"))
-        .agg(*map(F.expr, sums))
-        .where(f"known & {spec.bias.bit} != 0")
-    )
-    # A row that knows everything and counts nobody makes every grouping of a wanted fill appear.
-    nobody = fills.selectExpr("fill_id", f"{mask_of(PROPERTIES)} AS known", "true AS is_wanted")
-    populations = ", ".join(
-        f"named_struct('population_id', {pop.id}, 'people', people_{pop.id}, 'articles', articles_{pop.id})"
-        for pop in spec.populations
-    )
-    return (
-        with_groupings(stack([by_known, nobody]), groupings)
-        .selectExpr("fill_id", "grouped", "is_wanted", f"inline(array({populations}))")
-        .groupBy("fill_id", "population_id", properties_column())
-        .agg(
-            F.expr("coalesce(sum(people), 0) AS total_with_properties"),
-            F.expr("sum(articles) AS total_sitelinks_with_properties"),
-            F.expr("max(is_wanted) AS is_wanted"),
-        )
-        .where("is_wanted")
-        .drop("is_wanted")
-    )

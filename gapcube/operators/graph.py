@@ -15,6 +15,9 @@ from gapcube.scratch import materialize, materialize_counting
 # Edges followed between two writes. More saves passes; fewer wastes less on the last one.
 HOPS_PER_PASS = 4
 
+# A search that is still going at this depth starts taking longer strides.
+DEEP_AFTER_HOPS = 16
+
 # With at most this many edges left, all paths among them are few enough to list (at most its square).
 SMALL_CORE_EDGES = 4096
 
@@ -43,23 +46,45 @@ def shortest_paths(edges: DataFrame) -> DataFrame:
 
 
 def distances_from(edges: DataFrame, start: int) -> DataFrame:
-    """Breadth-first search in one graph: each ``node`` reachable from ``start`` and its fewest ``hops``."""
-    edges = materialize(edges.distinct())
+    """Breadth-first search in one graph: each ``node`` reachable from ``start`` and its fewest ``hops``.
+
+    A step follows walks of exactly ``stride`` edges from the last ``stride`` levels. Once the graph has
+    proved deep, the stride doubles in each pass for as long as the longer walks stay about as few as
+    the edges, so a long chain takes logarithmically many passes.
+    """
+    walks, size = materialize_counting(edges.distinct())
     reached = edges.sparkSession.range(1).selectExpr(f"{start:d}L AS node", "0 AS hops")
-    depth, frontier = 0, 1
+    depth, stride, frontier, may_double = 0, 1, 1, True
     while frontier:
-        levels = [reached]
-        level = reached.where(f"hops = {depth}")
+        if may_double and depth >= DEEP_AFTER_HOPS:
+            may_double = _count_double_walks(walks) <= HOPS_PER_PASS * size
+            if may_double:
+                walks, stride = materialize(_double_walks(walks)), 2 * stride
+        bands = [reached.where(f"hops > {depth - stride}")]
         for _ in range(HOPS_PER_PASS):
-            depth += 1
-            following = edges.join(level.selectExpr("node AS src"), "src", "left_semi")
-            level = following.selectExpr("dst AS node").distinct()
-            levels.append(level.withColumn("hops", F.lit(depth)))
-        nearest = stack(levels).groupBy("node").agg(F.min("hops").alias("hops"))
-        reached, frontier = materialize_counting(nearest, f"hops = {depth}")
+            following = walks.join(bands[-1].withColumnRenamed("node", "src"), "src")
+            bands.append(_nearest(following.selectExpr("dst AS node", f"hops + {stride} AS hops")))
+        depth += HOPS_PER_PASS * stride
+        reached, frontier = materialize_counting(_nearest(stack([reached, *bands[1:]])), f"hops = {depth}")
     return reached
 
 
+def _nearest(candidates: DataFrame) -> DataFrame:
+    return candidates.groupBy("node").agg(F.min("hops").alias("hops"))
+
+
+def _double_walks(walks: DataFrame) -> DataFrame:
+    joined = walks.withColumnRenamed("dst", "via").join(walks.withColumnRenamed("src", "via"), "via")
+    return joined.select("src", "dst").distinct()
+
+
+def _count_double_walks(walks: DataFrame) -> float:
+    """The rows that :func:`_double_walks` would join, from the degrees alone."""
+    ends = walks.selectExpr("stack(2, src, true, dst, false) AS (node, leaves)")
+    through = ends.groupBy("node").agg(F.expr("double(count_if(leaves)) * count_if(NOT leaves) AS walks"))
+    return through.agg(F.sum("walks")).first()[0] or 0
+
+
 def connected_components(edges: DataFrame) -> DataFrame:
     """Each ``node`` that is not the lowest of its component, with that lowest id as ``component``.
 

@@ -19,7 +19,8 @@ from gapcube.model import (
     CubeSpec,
     Property,
 )
-from gapcube.operators.cube import count_people, coverage, cube
+from gapcube.operators.coverage import coverage
+from gapcube.operators.cube import count_people, cube
 from gapcube.operators.projects import of_project_type
 from gapcube.sources.tables import TableFolder
 

@@ -6,7 +6,7 @@ projects or decades of one group. Reports without a ``fill_id`` column expect th
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gapcube.model import CITIZENSHIP, EVERYONE, GENDER, OCCUPATION, PROJECT, WITH_ARTICLE, CubeSpec
@@ -145,31 +145,38 @@ def share_intervals(snapshot: Tables, z: float = Z_95) -> DataFrame:
     """
     counts = materialize(count_people(snapshot, PROJECT, population=WITH_ARTICLE))
     by_gender = counts.groupBy("gender").agg(F.sum("total").alias("overall"))
-    overall = by_gender.agg(F.struct(F.collect_list(F.struct("gender", "overall")), F.sum("overall"))).scalar()
-    centre, scale = f"(share + {z * z}D / (2 * size))", f"(1 + {z * z}D / size)"
-    margin = f"{z}D * sqrt((share * (1 - share) + {z * z}D / (4 * size)) / size)"
+    genders = by_gender.agg(F.collect_list(F.struct("gender", "overall"))).scalar()
+    total, size = F.coalesce(F.try_element_at("totals", "gender"), F.lit(0)), F.col("size")
+    low, high = _wilson_interval(total, size, z)
     standing = """CASE WHEN share_low > overall_share THEN 'above'
                        WHEN share_high < overall_share THEN 'below' ELSE 'within' END"""
     return (
         counts.groupBy("sitelink")
         .agg(F.expr("map_from_entries(collect_list(struct(gender, total))) AS totals"), F.sum("total").alias("size"))
-        .withColumn("everywhere", overall)
-        .selectExpr("*", "inline(everywhere.col1)")
-        .selectExpr("*", "coalesce(totals[gender], 0) AS total")
-        .selectExpr("*", "total / size AS share")
-        .selectExpr(
+        .withColumns({"genders": genders, "articles": counts.agg(F.sum("total")).scalar()})
+        .select("*", F.inline("genders"))
+        .select(
             "sitelink",
             "gender",
-            "total",
-            "share",
-            f"IF(total = 0, 0, ({centre} - {margin}) / {scale}) AS share_low",
-            f"IF(total = size, 1, ({centre} + {margin}) / {scale}) AS share_high",
-            "overall / everywhere.col2 AS overall_share",
+            total.alias("total"),
+            (total / size).alias("share"),
+            low.alias("share_low"),
+            high.alias("share_high"),
+            F.expr("overall / articles AS overall_share"),
         )
-        .selectExpr("*", f"{standing} AS standing")
+        .withColumn("standing", F.expr(standing))
     )
 
 
+def _wilson_interval(successes: Column, trials: Column, z: float) -> tuple[Column, Column]:
+    """The score interval of a proportion, with its ends at exactly 0 and 1 where the proportion is."""
+    centre, scale = successes + z * z / 2, trials + z * z
+    margin = z * F.sqrt(successes / trials * (trials - successes) + z * z / 4)
+    low = F.when(successes == 0, 0.0).otherwise((centre - margin) / scale)
+    high = F.when(successes == trials, 1.0).otherwise((centre + margin) / scale)
+    return low, high
+
+
 def segregation(snapshot: Tables) -> DataFrame:
     """Per country and gender, the index of dissimilarity between its occupations and those of all other genders.
 

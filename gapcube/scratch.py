@@ -112,6 +112,11 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def folder_bytes(spark: SparkSession, path: str) -> int:
+    file_system, location = hadoop_path(spark, path)
+    return file_system.getContentSummary(location).getLength()
+
+
 def _remove(spark: SparkSession, path: str) -> None:
     file_system, location = hadoop_path(spark, path)
     file_system.delete(location, True)

@@ -13,6 +13,7 @@ That is how a working copy of a large data set costs nothing until it is changed
 
 from __future__ import annotations
 
+import secrets
 from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 from enum import StrEnum
@@ -26,9 +27,12 @@ from gapcube.errors import IntegrityError
 from gapcube.functions.text import sql_string
 from gapcube.operators.keyed import last_per_key, unstored
 from gapcube.schemas import TableSchema
-from gapcube.scratch import OwnFolders, path_exists, unique_name
+from gapcube.scratch import OwnFolders, folder_bytes, path_exists, unique_name
 from gapcube.sources.tables import in_fills
 
+# A table of this size is rewritten in moments, so it can be compacted as often as reads would like.
+SMALL_TABLE_BYTES = 256 * 1024 * 1024
+
 # Chooses one row per key, given the rows of several versions and the key's columns.
 Merge = Callable[[DataFrame, Sequence[str]], DataFrame]
 
@@ -109,6 +113,9 @@ class FillTable(CatalogTable):
 
     def append(self, rows: DataFrame) -> None:
         """Add rows whose keys are known to be new."""
+        # Hadoop commits all task output that it finds under a job's attempt number. With a number of its
+        # own, this write cannot pick up the finished tasks of a process that was killed.
+        self._alter(f"SET SERDEPROPERTIES ('mapreduce.job.application.attempt.id' = '{secrets.randbits(30) + 1}')")
         self._arranged(rows).write.insertInto(self._table)
 
     def insert_missing(self, rows: DataFrame, fill_ids: Sequence[int]) -> None:
@@ -243,15 +250,19 @@ class KeyedTable(CatalogTable):
         """Make the rows the table's whole contents."""
         self._write(rows, _Kind.FULL, version)
 
-    def compact(self, max_versions: int = 1) -> None:
+    def compact(self, max_versions: int = 1, small_bytes: int = SMALL_TABLE_BYTES) -> None:
         """Merge the table into one partition if a read would span more than ``max_versions``.
 
-        The partitions that the *previous* compaction made obsolete are dropped; the lag lets readers
-        in flight finish.
+        A table of over ``small_bytes`` also waits until its later writes amount to a quarter of it, so
+        that rewriting costs a constant multiple of writing. The partitions that the *previous*
+        compaction made obsolete are dropped; the lag lets readers in flight finish.
         """
         current = self._current()
         if len(current) <= max_versions:
             return
+        oldest, *later = (folder_bytes(self.spark, f"{self.folder}/{version.path}") for version in current)
+        if oldest > max(small_bytes, 4 * sum(later)):
+            return
         obsolete = [version for version in self._versions() if version not in current]
         self.replace(self.read(), current[-1].number)
         for version in obsolete:

@@ -11,6 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from gapcube.model import CITIZENSHIP, GENDER, PROJECT
 from gapcube.operators.changes import as_profiles, edited_since, newest_revisions
+from gapcube.operators.keyed import stack, unstored
 from gapcube.operators.people import profiles
 from gapcube.operators.projects import with_unknown_code
 from gapcube.schemas import table
@@ -79,7 +80,10 @@ class HourlyEdits(StreamJob):
 
 
 class NewProjectAlerts(StreamJob):
-    """One alert per code that the feed shows and the project list lacks, with the revision that first had it."""
+    """One alert per code that the feed shows and the project list lacks, with the revision that first had it.
+
+    The list is the one stored when the stream starts.
+    """
 
     SCHEMA = table(
         "sitelink",
@@ -153,12 +157,11 @@ class LiveMetrics(StreamJob):
     def _store(self, batch: DataFrame, version: int) -> None:
         upsert_once(self.people, batch, version)
         now = self.people.written_at(version)
-        edited_before = self.people.read(as_of=version - 1)
-        first_edits = now.select("qid").join(edited_before, "qid", "left_anti")
-        before = edited_before.join(now.select("qid"), "qid", "left_semi").where("NOT is_deleted").unionByName(
-            profiles(self.base, self.DIMENSIONS, among=first_edits), allowMissingColumns=True
-        )
-        moves = self._cells(signed(now.where("NOT is_deleted"), before))
+        earlier_edits = self.people.read(as_of=version - 1)
+        # Each edited person leaves the cells of their previous revision or, if this is their first, of the fill.
+        as_edited = earlier_edits.join(now.select("qid"), "qid", "left_semi").where("NOT is_deleted")
+        as_published = profiles(self.base, self.DIMENSIONS, among=unstored(now.select("qid"), earlier_edits, ["qid"]))
+        moves = self._cells(signed(now.where("NOT is_deleted"), stack([as_edited, as_published])))
         add_once(self.counts, moves.selectExpr(*self.COUNTS.key, "sign AS live_total"), version)
 
     def _cells(self, people: DataFrame) -> DataFrame:

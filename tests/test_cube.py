@@ -5,7 +5,8 @@ import pytest
 
 from gapcube import BIRTH_YEAR, CITIZENSHIP, DEATH_YEAR, EVERYONE, GENDER, PROJECT, CubeSpec, Population, TableFolder
 from gapcube.model import DIMENSIONS, grouping_name
-from gapcube.operators.cube import count_people, coverage, cube
+from gapcube.operators.coverage import coverage
+from gapcube.operators.cube import count_people, cube
 from tests.odd_tables import odd_tables
 from tests.support import fill_row, rows_of
 

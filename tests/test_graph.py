@@ -58,8 +58,15 @@ def test_shortest_paths(edges):
     assert rows_of(shortest_paths(edges), "graph", "src", "dst", "hops") == sorted(expected)
 
 
-def test_distances_from_one_node(edges):
-    assert dict(rows_of(distances_from(edges.where("graph = 1").drop("graph"), 5))) == search(graphs()[1], 5)
+@pytest.mark.parametrize("hub_degree", [0, 100])
+def test_distances_in_a_deep_graph_with_and_without_longer_strides(spark, hub_degree):
+    rng, length = random.Random(4), 28 if hub_degree else 600
+    ring = [(n, (n + 1) % length) for n in range(length)]
+    detours = [(n, n + rng.choice([-7, 0, 2, 3])) for n in rng.sample(range(10, length - 5), length // 15)]
+    hub = [edge for n in range(hub_degree) for edge in ((1000 + n, 3), (3, 2000 + n))]
+    graph = ring + detours + hub
+    found = distances_from(small_frame(spark, graph, "src bigint, dst bigint"), 0)
+    assert rows_of(found, "node", "hops") == sorted(search(graph, 0).items())
 
 
 def test_connected_components(edges):

@@ -10,7 +10,7 @@ from gapcube.plans.labels import append_labels, correct_labels, refresh_catalog
 from gapcube.schemas import SCHEMAS, table
 from gapcube.scratch import materialize, scratch_root
 from gapcube.session import concurrently, small_frame
-from tests.support import reopened, rows_of, write_landing
+from tests.support import reopened, rows_of, write_landing, write_rows
 
 
 def labels(spark, *rows):
@@ -58,6 +58,16 @@ def test_compaction_keeps_the_contents_and_bounds_the_partitions(spark, warehous
     assert spark.sql(f"SHOW PARTITIONS {counts.name}").count() <= 4
 
 
+def test_a_large_table_is_not_rewritten_for_small_changes(spark, warehouse):
+    counts = warehouse.extra_table("counts", table("id", id="bigint", n="bigint"))
+    partitions = []
+    for size in (50_000, 10, 10, 30_000):
+        counts.upsert(spark.range(size, numPartitions=1).withColumn("n", F.xxhash64("id")))
+        counts.compact(max_versions=1, small_bytes=0)
+        partitions.append(spark.sql(f"SHOW PARTITIONS {counts.name}").where("partition LIKE '%full%'").count())
+    assert partitions == [0, 0, 0, 1] and counts.read().count() == 50_000
+
+
 def test_a_working_copy_leaves_its_source_alone(spark, make_tables):
     source = make_tables(human_country=[(1, 10, 30), (2, 10, 30)])
     countries = Warehouse.working_copy(source).table("human_country")
@@ -86,6 +96,17 @@ def test_files_of_an_earlier_run_are_listed_and_never_removed(spark, warehouse):
     assert unused == [("human_country/fill_id=1",), ("human_country/fill_id=2",)]
 
 
+def test_the_finished_tasks_of_a_killed_write_double_no_row(spark, warehouse):
+    countries = warehouse.table("human_country")
+    countries.open_for_append([1])
+    # What a process leaves that is killed after one task's commit and before the job's.
+    left = Path(urlparse(countries.folder).path) / "_temporary/0/task_1_0001_m_000000/fill_id=1/part-0.parquet"
+    write_rows(left, "human_country", [(1, 10, 30)])
+    restarted = reopened(warehouse).table("human_country")
+    restarted.insert_missing(small_frame(spark, [(1, 10, 30), (1, 11, 30)], SCHEMAS["human_country"].ddl), [1])
+    assert rows_of(restarted.read()) == [(1, 10, 30), (1, 11, 30)]
+
+
 def test_a_folder_that_the_catalog_does_not_know_is_not_taken_over(spark, warehouse):
     warehouse.table("human").append(spark.range(1).selectExpr("id AS fill_id", "id AS qid"))
     with pytest.raises(IntegrityError):
