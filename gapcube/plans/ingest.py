@@ -93,7 +93,8 @@ def _load_file(warehouse: Warehouse, fill_id: int, layout: Layout, lines: DataFr
     if layout == LABELS:
         rows = _against_all_labels(rows, table.read())
     else:
-        rows = _against_own_fill(rows, table.open_for_append([fill_id]), layout.key)
+        rows = table.by_bucket(_against_own_fill(rows, table.open_for_append([fill_id]), layout.key))
+    # No shuffle may follow: only in the writing stage is each task's count taken exactly once.
     seen = Observation()
     counted = rows.observe(
         seen,

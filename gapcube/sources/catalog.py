@@ -111,16 +111,20 @@ class FillTable(CatalogTable):
         self._register(fill_ids)
         return self.read().where(in_fills(fill_ids))
 
+    def by_bucket(self, rows: DataFrame) -> DataFrame:
+        """Partition rows as the table is bucketed, if it is, so that a write makes one file per bucket."""
+        return rows.repartition(self.buckets, self.schema.person) if self.buckets and self.schema.person else rows
+
     def append(self, rows: DataFrame) -> None:
-        """Add rows whose keys are known to be new."""
+        """Add rows whose keys are known to be new, without shuffling them; see :meth:`by_bucket`."""
         # Hadoop commits all task output that it finds under a job's attempt number. With a number of its
         # own, this write cannot pick up the finished tasks of a process that was killed.
         self._alter(f"SET SERDEPROPERTIES ('mapreduce.job.application.attempt.id' = '{secrets.randbits(30) + 1}')")
-        self._arranged(rows).write.insertInto(self._table)
+        self._in_file_order(rows).write.insertInto(self._table)
 
     def insert_missing(self, rows: DataFrame, fill_ids: Sequence[int]) -> None:
         """Add those of the fills' rows, one per key, whose key is not stored; a stored row always wins."""
-        self.append(unstored(rows, self.open_for_append(fill_ids), self.schema.key))
+        self.append(self.by_bucket(unstored(rows, self.open_for_append(fill_ids), self.schema.key)))
 
     def replace_fills(self, rows: DataFrame, fill_ids: Sequence[int]) -> None:
         """Give the fills new contents, which may derive from the old ones.
@@ -132,7 +136,7 @@ class FillTable(CatalogTable):
         folder, twin = f"{self.folder}/{unique_name('rewrite')}", unique_name(self.name)
         self.spark.sql(f"CREATE TABLE {twin} LIKE {self._table} LOCATION {sql_string(folder)}")
         try:
-            self._arranged(rows).write.insertInto(twin)
+            self._in_file_order(self.by_bucket(rows)).write.insertInto(twin)
         finally:
             self.spark.sql(f"DROP TABLE {twin}")
         for fill_id in fill_ids:
@@ -156,11 +160,9 @@ class FillTable(CatalogTable):
             return f"{super()._arrangement()} CLUSTERED BY ({self.schema.person}) INTO {self.buckets:d} BUCKETS"
         return super()._arrangement()
 
-    def _arranged(self, rows: DataFrame) -> DataFrame:
-        """Lay rows out for writing: one file per bucket, and each property set in row groups of its own."""
+    def _in_file_order(self, rows: DataFrame) -> DataFrame:
+        """Give each property set row groups of its own, which a reader of another set can skip."""
         rows = self._layout.conform(rows)
-        if self.buckets and self.schema.person:
-            return rows.repartition(self.buckets, self.schema.person)
         return rows.sortWithinPartitions("fill_id", "properties_id") if "properties_id" in self.schema.columns else rows
 
     def _register(self, fill_ids: Sequence[int]) -> None:

@@ -76,7 +76,8 @@ class StreamJob(ABC):
             for table in self._tables:
                 table.compact(COMPACT_AFTER)
 
-        if any(table.version > 0 for table in self._tables) and not path_exists(self.warehouse.spark, self.checkpoint):
+        is_new = not path_exists(self.warehouse.spark, f"{self.checkpoint}/offsets")
+        if is_new and any(table.version > 0 for table in self._tables):
             raise IntegrityError(f"the tables were written under another checkpoint than {self.checkpoint}")
         writer = rows.writeStream.outputMode("update").foreachBatch(on_batch).trigger(**self.trigger)
         with _STARTING, _defaults(rows.sparkSession, STATE_DEFAULTS):

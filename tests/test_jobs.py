@@ -139,7 +139,9 @@ def test_an_incomplete_folder_fails_before_any_write(spark, warehouse, tmp_path)
     assert states(warehouse) == [] and warehouse.read("human").isEmpty()
 
 
-def test_loading_again_adds_only_missing_keys(spark, warehouse, tmp_path):
+@pytest.mark.parametrize("buckets", [0, 2])
+def test_loading_again_adds_only_missing_keys(spark, warehouse, tmp_path, buckets):
+    warehouse = Warehouse(spark, warehouse.database, buckets=buckets)
     trial = dict.fromkeys(FILE_NAMES, []) | {"human.csv": [r"1,\N,\N,\N", "3,701,1,1"], "label.csv": ["1,First"]}
     ingest.ingest(warehouse, landing_with(spark, tmp_path, trial, "parsed/20240429/trial"), DAY, subset="trial")
     landing = landing_with(spark, tmp_path)
