@@ -5,6 +5,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gapcube.llm.decontamination import find_leaks
+from gapcube.llm.html_extraction import extract_main_text, fit_labeller, layout_examples
 from gapcube.llm.license_templates import MENTIONS
 from gapcube.llm.licenses import scan_licenses
 from gapcube.llm.mixing import Mix, cycling_weights, plan_mix
@@ -13,10 +15,12 @@ from gapcube.llm.pii import EVIDENT, find_pii
 from gapcube.llm.simhash import near_duplicates
 from gapcube.llm.token_counts import longest_prefix_within, prefix_token_counts, total_tokens
 from gapcube.llm.token_files import read_token_files, write_token_files
+from gapcube.llm.toxicity import ToxicityModel, fit_toxicity
 from gapcube.scratch import scratch_path
 
 CONTEXT_TOKENS = 4096
 END_OF_DOCUMENT = 2
+TOXIC_FROM = 0.7
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -28,6 +32,15 @@ def tokenizer_file(name: str) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
+def is_held_out() -> Column:
+    """The third of all documents whose labels no model learns from. A document without an id is not among them."""
+    return (F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3).eqNullSafe(1)
+
+
+def toxicity_model(docs: DataFrame, data_dir: str) -> ToxicityModel:
+    return fit_toxicity(docs, read_table(docs.sparkSession, data_dir, "labels").where(~is_held_out()))
+
+
 def standard_mix(docs: DataFrame) -> Mix:
     """One and a half times the corpus, with sources weighing 5, 2 and 1 in turn, and two epochs at most."""
     return plan_mix(docs, cycling_weights([5, 2, 1]), budget=1.5, max_epochs=2)
@@ -53,6 +66,11 @@ def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     return nearest_neighbours(vectors, vectors.where("vec_id % 20 = 0"), k=20)
 
 
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document that holds a benchmark item with at most one edit in ten characters, once per such item."""
+    return find_leaks(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
+
+
 def token_file_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's start, length and CRC-32 in the binary token files of the whole corpus."""
     return stored_tokens(read_table(spark, data_dir, "documents"))
@@ -77,6 +95,14 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's calibrated chance of being toxic, the decision, and whether its label was held out."""
+    docs = read_table(spark, data_dir, "documents")
+    predicted = (F.col("score") >= TOXIC_FROM).cast("int")
+    scores = toxicity_model(docs, data_dir).score(docs)
+    return scores.select("doc_id", is_held_out().alias("held_out"), "score", predicted.alias("predicted"))
+
+
 def token_budgets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's bytes and tokens, whether it overflows a context, and how many of its characters fit one."""
     counts = prefix_token_counts(read_table(spark, data_dir, "documents"), tokenizer_file("piece_bpe_32k.model"))
@@ -114,3 +140,10 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's size in words, its source's size and target, and the words that the standard mix takes."""
     allocation = standard_mix(read_table(spark, data_dir, "documents")).allocation()
     return allocation.selectExpr("doc_id", "size", "source_size", "target", "size * copies AS taken", "source", "copies")
+
+
+def page_main_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each page's article without what surrounds it, by a labeller trained on layouts of the pages' own words."""
+    pages = read_table(spark, data_dir, "pages")
+    extracted = extract_main_text(pages, fit_labeller(layout_examples(pages)))
+    return extracted.withColumn("n_chars", F.length("text").cast("long"))
