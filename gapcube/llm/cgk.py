@@ -68,7 +68,7 @@ class WindowIndex:
         self._tables = {}
         for size in np.unique(sizes).tolist():
             suffixes = np.flatnonzero(sizes == size)
-            keys = np.concatenate([self._keys(symbols, starts[part], openings[part], size) for part in _steps(suffixes)])
+            keys = np.vstack([self._keys(symbols, starts[part], openings[part], size) for part in _steps(suffixes)])
             order = np.argsort(keys, axis=None)
             holders = suffixes[order // keys.shape[1]].astype(np.int32)
             self._tables[size] = np.unique(openings[suffixes]), keys.ravel()[order], holders

@@ -36,8 +36,8 @@ def layout_examples(pages: DataFrame, count: int = 3000, seed: int = 42) -> Data
         return pa.array([text.split()[:SAMPLED_WORDS] for text in shown], pa.list_(pa.string()))
 
     sample = pages.select(whole_text("html").alias("html")).withColumn("draw", F.xxhash64("html", F.lit(seed)))
-    wordings = sorted(row[0] for row in sample.orderBy("draw").limit(SAMPLED_PAGES).select(shown_words("html")).collect())
-    wordings = wordings or [[]]
+    sampled_words = sample.orderBy("draw").limit(SAMPLED_PAGES).select(shown_words("html"))
+    wordings = sorted(words for (words,) in sampled_words.collect()) or [[]]
 
     def lay_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -58,7 +58,7 @@ def fit_labeller(
     def vectorise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in text_blocks(batches, "html", BLOCK_BYTES):
             texts, vectors = page_vectors(block["html"].to_pylist())
-            marks = [_marks(blocks, main.split("\n")).tobytes() for blocks, main in zip(texts, block["text"].to_pylist())]
+            marks = [_marks(blocks, main.as_py().split("\n")).tobytes() for blocks, main in zip(texts, block["text"])]
             packed = [rows.astype(np.float16).tobytes() for rows in vectors]
             yield pa.record_batch({"draw": block["draw"], "vectors": packed, "marks": marks})
 

@@ -146,6 +146,7 @@ def _hashed_words(texts: Sequence[str]) -> np.ndarray:
     for kept_bits in (8, 16, 24):
         heads[heads >> kept_bits & 0xFF == ord(" ")] &= (1 << kept_bits) - 1
     sizes = np.diff(np.searchsorted(spaces, offsets))
-    cells = np.repeat(np.arange(len(texts)) * WORD_BUCKETS, sizes) + (heads * np.uint32(0x9E3779B1) >> 16) % WORD_BUCKETS
+    buckets = (heads * np.uint32(0x9E3779B1) >> 16) % WORD_BUCKETS
+    cells = np.repeat(np.arange(len(texts)) * WORD_BUCKETS, sizes) + buckets
     counts = np.bincount(cells, minlength=len(texts) * WORD_BUCKETS).reshape(-1, WORD_BUCKETS)
     return counts / (sizes[:, None] + 2)

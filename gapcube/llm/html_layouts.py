@@ -7,6 +7,7 @@ semantic tags to anonymous boxes, so the labeller also learns to tell an article
 import random
 from collections.abc import Callable, Sequence
 from html import escape
+from string import ascii_lowercase
 
 from gapcube.llm.html_features import ROLE_WORDS
 
@@ -32,10 +33,12 @@ class RandomPage:
 
     def __init__(self, words: Sequence[str], seed: int):
         self._random = chance = random.Random(seed)
-        self._words = list(words) or NEUTRAL_NAMES
+        # Some pages get random words, so that no word seems telling just because the sample lacks it.
+        invented = ["".join(chance.choices(ascii_lowercase, k=chance.randint(2, 9))) for _ in range(200)]
+        self._words = words if words and self._maybe(0.6) else invented
         self._semantic, self._named = chance.choice([0, 0, 0.6, 1, 1]), chance.choice([0, 0, 0.6, 1, 1])
         self._classed, self._clutter = chance.choice([0, 0.5, 1, 1]), chance.choice([0.1, 0.4, 0.7])
-        self._stock = chance.choice([0, 0.2, 0.6])
+        self._stock, self._structured = chance.choice([0, 0.2, 0.6]), chance.choice([0, 0.15, 0.35])
         self._text_tag = chance.choice(["p"] * 5 + ["div"])
         self._text_attributes = self._neutral() if self._maybe(0.15) else ""
         self.main: list[str] = []
@@ -43,7 +46,8 @@ class RandomPage:
 
     def _body(self) -> str:
         if self._maybe(0.08):
-            return self._random.choice([self._article, self._section, self._paragraph, lambda: self._kept("b", 1, 30)])()
+            bare = [self._article, self._section, self._paragraph, lambda: self._kept("span", 1, 30)]
+            return self._random.choice(bare)()
         top = self._some(self._header, self._menu, rate=0.75) + self._some(self._notice, self._advert, self._form)
         column = self._some(self._menu, self._advert, rate=self._clutter / 3) + self._article()
         column += self._some(self._meta, self._comments, self._teasers, self._form, self._advert)
@@ -67,17 +71,17 @@ class RandomPage:
             tag, attributes = "section" if self._maybe(self._semantic) else "div", self._attributes("content")
             sections = [f"<{tag}{attributes}>{section}</{tag}>{self._interruption()}" for section in sections]
         inside = headline + self._some(self._meta, rate=self._clutter / 3) + "".join(sections)
-        inside += self._some(self._meta, self._comments, self._teasers, self._form, self._footer, rate=self._clutter / 4)
+        trailing = [self._meta, self._comments, self._teasers, self._form, self._footer]
+        inside += self._some(*trailing, rate=self._clutter / 4)
         if self._maybe(0.06):
-            return f"<table><tr><td>{self._links()}</td><td>{inside}</td><td>{self._some(self._sidebar)}</td></tr></table>"
+            return f"<table><tr><td>{self._links()}<td>{inside}<td>{self._some(self._sidebar)}</table>"
         return inside if self._maybe(0.06) else self._box("content", inside, self._random.choice(["article", "main"]))
 
     def _section(self) -> str:
         parts = []
         for _ in range(min(int(self._random.lognormvariate(1.2, 1)) + 1, 60)):
-            if self._maybe(self._clutter / 3):
-                parts.append(self._random.choice([self._subheading, self._list, self._table, self._aside_in_text])())
-            parts += [self._paragraph(), self._interruption()]
+            parts += [self._some(self._subheading, rate=self._structured), self._paragraph()]
+            parts += [self._some(self._list, self._table, self._inset, rate=self._structured / 3), self._interruption()]
         return "".join(parts)
 
     def _paragraph(self) -> str:
@@ -105,7 +109,7 @@ class RandomPage:
 
         return f"<table>{row(self._random.choice(['th', 'td']))}{self._several(lambda: row('td'), 1, 3)}</table>"
 
-    def _aside_in_text(self) -> str:
+    def _inset(self) -> str:
         if self._maybe(0.6):
             return self._kept(self._random.choice(["pre", "blockquote"]), 4, 50)
         outer, inner = self._random.choice([("blockquote", "p"), ("figure", "figcaption")])
@@ -118,7 +122,8 @@ class RandomPage:
     def _header(self) -> str:
         tag = self._random.choice(["div", "div", "h1", "p"])
         name = self._link("header", 1, 3) if self._maybe(0.6) else self._line(1, 3)
-        return self._box("header", f"<{tag}>{name}</{tag}>{self._some(lambda: self._prose('header', 3, 14), self._menu)}")
+        rest = self._some(lambda: self._prose("header", 3, 14), self._menu)
+        return self._box("header", f"<{tag}>{name}</{tag}>{rest}")
 
     def _menu(self) -> str:
         return self._box("menu", self._links())

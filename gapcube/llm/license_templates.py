@@ -60,9 +60,13 @@ NOTICES = (
     Template("cc-by-sa", "under a [Creative Commons Attribution-ShareAlike]"),
     Template("cc0-1.0", "[CC0 1.0] Universal"),
     Template("gpl-2.0", "under the GNU [General Public License], [version 2]"),
-    Template("gpl-2.0", "GNU [General Public License] as published by the Free Software Foundation; either [version 2]"),
+    Template(
+        "gpl-2.0", "GNU [General Public License] as published by the Free Software Foundation; either [version 2]"
+    ),
     Template("gpl-3.0", "under the GNU [General Public License], [version 3]"),
-    Template("gpl-3.0", "GNU [General Public License] as published by the Free Software Foundation, either [version 3]"),
+    Template(
+        "gpl-3.0", "GNU [General Public License] as published by the Free Software Foundation, either [version 3]"
+    ),
     Template(
         "isc",
         "[Permission to use, copy, modify], and/or distribute this software for any purpose [with or without fee] "

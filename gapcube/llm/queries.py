@@ -139,7 +139,8 @@ def license_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's size in words, its source's size and target, and the words that the standard mix takes."""
     allocation = standard_mix(read_table(spark, data_dir, "documents")).allocation()
-    return allocation.selectExpr("doc_id", "size", "source_size", "target", "size * copies AS taken", "source", "copies")
+    taken = "size * copies AS taken"
+    return allocation.selectExpr("doc_id", "size", "source_size", "target", taken, "source", "copies")
 
 
 def page_main_text(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -71,7 +71,7 @@ class ToxicityModel:
 def fit_toxicity(
     docs: DataFrame, labels: DataFrame, max_rows: int = 50_000, lexicon_terms: int = 50_000, seed: int = 42
 ) -> ToxicityModel:
-    """Fit on the ``text`` of a seeded sample of at most ``max_rows`` documents that ``labels`` marks as ``toxic`` or not.
+    """Fit on a seeded sample of at most ``max_rows`` of the documents that ``labels`` marks as ``toxic`` or not.
 
     The lexicon keeps its ``lexicon_terms`` strongest terms. Labels that are null or lack a ``doc_id`` are ignored.
     Equal texts count once, and as toxic if any of their labels says so.
@@ -143,7 +143,8 @@ def _describer(lexicon: Lexicon) -> Callable[[Column, Column], Column]:
 
     @F.arrow_udf("array<double>")
     def describe(texts: pa.Array, estimates: pa.Array) -> pa.Array:
-        rows = np.vstack([features(texts[part], lexicon, estimates[part].to_numpy()) for part in block_slices(texts)])
+        blocks = (features(texts[part], lexicon, estimates[part].to_numpy()) for part in block_slices(texts))
+        rows = np.vstack([np.column_stack(list(block.values())) for block in blocks])
         return pa.FixedSizeListArray.from_arrays(rows.ravel(), rows.shape[1]).cast(pa.list_(pa.float64()))
 
     return lambda text, estimate: array_to_vector(describe(text, estimate)).alias("features")

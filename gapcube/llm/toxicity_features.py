@@ -29,7 +29,7 @@ STRONGEST_TERMS = 3
 NEAR_WORDS = 5
 
 _DISGUISED = r"\pL[^\pL\pM'’-]+\pL|^[0-9@$]\pL|aaa|eee|iii|ooo|uuu"
-_MARKS = (ascii_uppercase, ascii_letters, punctuation, "!", "?")
+_MARKS = {"punctuation": punctuation, "exclamations": "!", "questions": "?"}
 
 
 @dataclass(frozen=True)
@@ -76,29 +76,33 @@ class Words:
         return np.bincount(self.text_of[among], minlength=len(self.counts)) / np.maximum(self.counts, 1)
 
 
-def features(texts: pa.Array, lexicon: Lexicon, estimates: np.ndarray) -> np.ndarray:
-    """A row of features for each text, which reads the row of the lexicon's strengths given in ``estimates``."""
+def features(texts: pa.Array, lexicon: Lexicon, estimates: np.ndarray) -> dict[str, np.ndarray]:
+    """Each feature's value for each text. A text reads the row of the lexicon that ``estimates`` gives it."""
     words = Words(texts)
     addresses = np.flatnonzero(_flags(pc.is_in(words.plain, pa.array(SECOND_PERSON)))[words.spelling_of])
-    columns = [np.log1p(words.counts), words.share(addresses)]
-    columns += [words.share(flags[words.spelling_of]) for flags in (words.shouted, words.disguised)]
-
     # A word is as strong as the stronger of its two terms.
     plain, stems = words.terms()
     table, word_of = lexicon.of(plain.dictionary), plain.indices.to_numpy()
     table[:, word_of] = np.maximum(table[:, word_of], lexicon.of(stems.dictionary)[:, stems.indices.to_numpy()])
     strengths = table[estimates[words.text_of], word_of[words.spelling_of]]
     hits = np.flatnonzero(strengths)
-    columns += [words.share(hits[strengths[hits] >= tier]) for tier in STRENGTH_TIERS]
-    columns.append(words.share(hits[words.disguised[words.spelling_of[hits]]]))
-    columns.append(_aimed_strength(words, hits, strengths[hits], addresses))
     holders, held, _ = words.uses(plain, hits)
-    columns += list(_strongest(holders, table[estimates[holders], held], len(texts)).cumsum(axis=0))
-    return np.column_stack(columns + _mark_rates(texts))
+    strongest = _strongest(holders, table[estimates[holders], held], len(texts)).cumsum(axis=0)
+    return {
+        "log_words": np.log1p(words.counts),
+        **{f"density_{tier}": words.share(hits[strengths[hits] >= tier]) for tier in STRENGTH_TIERS},
+        **{f"strongest_{count}": summed for count, summed in enumerate(strongest, start=1)},
+        "second_person": words.share(addresses),
+        "aimed": _aimed_strength(words, hits, strengths[hits], addresses),
+        "shouted": words.share(words.shouted[words.spelling_of]),
+        "disguised": words.share(words.disguised[words.spelling_of]),
+        "disguised_terms": words.share(hits[words.disguised[words.spelling_of[hits]]]),
+        **_mark_rates(texts),
+    }
 
 
 def _aimed_strength(words: Words, hits: np.ndarray, strengths: np.ndarray, addresses: np.ndarray) -> np.ndarray:
-    """Per text, the greatest strength of a term near a second-person word, divided by the words between them."""
+    """Per text, the greatest strength of a term near a second-person word, divided by their distance."""
     aimed = np.zeros(len(words.counts))
     if len(addresses):
         following = np.searchsorted(addresses, hits)
@@ -118,12 +122,16 @@ def _strongest(holders: np.ndarray, strengths: np.ndarray, texts: int) -> np.nda
     return result
 
 
-def _mark_rates(texts: pa.Array) -> list[np.ndarray]:
+def _mark_rates(texts: pa.Array) -> dict[str, np.ndarray]:
     """Capitals per letter, and punctuation, exclamation and question marks per byte."""
     data, offsets = utf8_bytes(texts)
     histograms = np.array([np.bincount(part, minlength=256) for part in np.split(data, offsets[1:-1])])
-    capitals, letters, *marks = (histograms[:, list(group.encode())].sum(axis=1) for group in _MARKS)
-    return [capitals / np.maximum(letters, 1), *(count / np.maximum(np.diff(offsets), 1) for count in marks)]
+
+    def count(characters: str) -> np.ndarray:
+        return histograms[:, list(characters.encode())].sum(axis=1)
+
+    rates = {name: count(marks) / np.maximum(np.diff(offsets), 1) for name, marks in _MARKS.items()}
+    return rates | {"capitals": count(ascii_uppercase) / np.maximum(count(ascii_letters), 1)}
 
 
 def _undisguised(word: str) -> str:
