@@ -3,14 +3,15 @@
 Any further columns, such as ``fill_id``, tell separate graphs apart, and all of them are solved
 together. No algorithm has a depth limit, and cycles are allowed everywhere. Each pass is written to
 the shared scratch folder: the plans stay short, a lost executor costs at most one pass, and both sides
-of the next join are plain scans, which is what adaptive execution needs to split a hub's rows.
+of the next join are plain scans, which is what adaptive execution needs to split a hub's rows. A pass
+is removed once the next is written.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gapcube.operators.keyed import stack
-from gapcube.scratch import materialize, materialize_counting
+from gapcube.scratch import materialize, materialize_counting, release
 
 # Edges followed between two writes. More saves passes; fewer wastes less on the last one.
 HOPS_PER_PASS = 4
@@ -26,6 +27,13 @@ def _scope(edges: DataFrame) -> list[str]:
     return [column for column in edges.columns if column not in ("src", "dst")]
 
 
+def _next_pass(last: DataFrame, rows: DataFrame, condition: str = "true") -> tuple[DataFrame, int]:
+    """Store and count a pass, and free the one before it."""
+    stored = materialize_counting(rows, condition)
+    release(last)
+    return stored
+
+
 def shortest_paths(edges: DataFrame) -> DataFrame:
     """Every pair of different nodes with a path from ``src`` to ``dst``, and its fewest ``hops``.
 
@@ -41,7 +49,7 @@ def shortest_paths(edges: DataFrame) -> DataFrame:
         longer = heads.join(tails, ["via", *scope]).where("src != dst").drop("via")
         reach *= 2
         merged = paths.unionByName(longer).groupBy("src", "dst", *scope).agg(F.min("hops").alias("hops"))
-        paths, frontier = materialize_counting(merged, f"hops = {reach}")
+        paths, frontier = _next_pass(paths, merged, f"hops = {reach}")
     return paths
 
 
@@ -59,13 +67,14 @@ def distances_from(edges: DataFrame, start: int) -> DataFrame:
         if may_double and depth >= DEEP_AFTER_HOPS:
             may_double = _count_double_walks(walks) <= HOPS_PER_PASS * size
             if may_double:
-                walks, stride = materialize(_double_walks(walks)), 2 * stride
+                (walks, _), stride = _next_pass(walks, _double_walks(walks)), 2 * stride
         bands = [reached.where(f"hops > {depth - stride}")]
         for _ in range(HOPS_PER_PASS):
             following = walks.join(bands[-1].withColumnRenamed("node", "src"), "src")
             bands.append(_nearest(following.selectExpr("dst AS node", f"hops + {stride} AS hops")))
         depth += HOPS_PER_PASS * stride
-        reached, frontier = materialize_counting(_nearest(stack([reached, *bands[1:]])), f"hops = {depth}")
+        reached, frontier = _next_pass(reached, _nearest(stack([reached, *bands[1:]])), f"hops = {depth}")
+    release(walks)
     return reached
 
 
@@ -94,17 +103,18 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     scope = _scope(edges)
     contractions = []
-    remaining = True
+    edges, remaining = edges.where("src != dst"), True
     while remaining:
-        edges = edges.where("src != dst").selectExpr(*scope, "greatest(src, dst) AS src", "least(src, dst) AS dst")
-        roots = _roots(materialize(edges.groupBy("src", *scope).agg(F.min("dst").alias("dst"))))
+        downward = edges.selectExpr(*scope, "greatest(src, dst) AS src", "least(src, dst) AS dst")
+        roots = _roots(materialize(downward.groupBy("src", *scope).agg(F.min("dst").alias("dst"))))
         contractions.append(roots)
-        contracted = _follow(_follow(edges, "src", roots), "dst", roots)
-        edges, remaining = materialize_counting(contracted.where("src != dst").distinct())
+        contracted = _follow(_follow(downward, "src", roots), "dst", roots)
+        edges, remaining = _next_pass(edges, contracted.where("src != dst").distinct())
+    release(edges)
     # Starting from the last contraction, which is the smallest, keeps the total work linear.
     components = contractions.pop()
     for roots in reversed(contractions):
-        components = materialize(_follow(roots, "dst", components).unionByName(components))
+        components, _ = _next_pass(components, _follow(roots, "dst", components).unionByName(components))
     return components.selectExpr(*scope, "src AS node", "dst AS component")
 
 
@@ -118,13 +128,13 @@ def _follow(rows: DataFrame, column: str, pointers: DataFrame) -> DataFrame:
 
 def _roots(forest: DataFrame) -> DataFrame:
     """Point every node of a forest at the root of its tree, by repeated pointer jumping."""
-    moving = True
+    stored, moving = forest, True
     while moving:
         jumped = forest
         for _ in range(HOPS_PER_PASS):
             jumped = _follow(jumped.withColumn("before", F.col("dst")), "dst", forest)
-        jumped, moving = materialize_counting(jumped, "dst != before")
-        forest = jumped.drop("before")
+        stored, moving = _next_pass(stored, jumped, "dst != before")
+        forest = stored.drop("before")
     return forest
 
 
@@ -140,11 +150,11 @@ def strong_components(edges: DataFrame, small_core_edges: int = SMALL_CORE_EDGES
     edges, size = materialize_counting(_trim(edges.where("src != dst")).distinct())
     while size > small_core_edges:
         before = size
-        edges, size = materialize_counting(_trim(edges))
+        edges, size = _next_pass(edges, _trim(edges))
         if size > max(small_core_edges, 0.9 * before):
             labels = _extreme_labels(edges)
             found.append(_name_by_lowest(labels.where("ahead = behind").select(*scope, "node", "ahead"), scope))
-            edges, size = materialize_counting(_within_classes(edges, labels.where("ahead != behind")))
+            edges, size = _next_pass(edges, _within_classes(edges, labels.where("ahead != behind")))
     paths = shortest_paths(edges).drop("hops")
     mutual = paths.join(paths.selectExpr(*scope, "dst AS src", "src AS dst"), ["src", "dst", *scope], "left_semi")
     lowest = mutual.groupBy(*scope, "src").agg(F.min("dst").alias("dst"))
@@ -188,7 +198,7 @@ def _extreme_labels(edges: DataFrame) -> DataFrame:
             .groupBy("node", *key)
             .agg(F.expr("min_by(label, xxhash64(label)) AS label"), F.max("before").alias("before"))
         )
-        labels, changed = materialize_counting(best, "label != before")
+        labels, changed = _next_pass(labels, best, "label != before")
     sides = [F.expr("max(IF(forward, label, NULL)) AS ahead"), F.expr("max(IF(forward, NULL, label)) AS behind")]
     return materialize(labels.groupBy("node", *scope).agg(*sides))
 

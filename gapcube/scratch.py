@@ -10,6 +10,7 @@ import uuid
 from collections.abc import Hashable, Iterator, Sequence
 from contextlib import contextmanager
 from typing import Any
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -23,6 +24,9 @@ def unique_name(prefix: str) -> str:
 # Every scratch folder and database of this process carries this name, and nothing else does.
 RUN_NAME = unique_name("gapcube_scratch")
 
+# The folder behind each DataFrame that :func:`materialize` has returned.
+_STAGES: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+
 
 def scratch_root(spark: SparkSession) -> str:
     """This process's own folder under ``spark.checkpoint.dir``, which every executor can reach.
@@ -57,14 +61,25 @@ def materialize(rows: DataFrame) -> DataFrame:
     This cuts the lineage in a way that survives lost executors. Unlike a checkpoint, it also gives
     the planner the rows' true size, by which it chooses between a broadcast and a shuffle join.
     """
-    return write_table(rows, scratch_path(rows.sparkSession, "stage"))
+    path = scratch_path(rows.sparkSession, "stage")
+    stored = write_table(rows, path)
+    _STAGES[stored] = path
+    return stored
+
+
+def release(*stages: DataFrame) -> None:
+    """Remove stages that the caller has materialized and that nothing will read again, such as a loop's last pass."""
+    for stage in stages:
+        if path := _STAGES.pop(stage, None):
+            _remove(stage.sparkSession, path)
 
 
-def materialize_counting(rows: DataFrame, condition: str = "true") -> tuple[DataFrame, int]:
-    """Like :func:`materialize`, and count in the same pass the rows that meet a SQL condition."""
+def materialize_counting(rows: DataFrame, *conditions: str) -> tuple[DataFrame, *tuple[int, ...]]:
+    """Like :func:`materialize`, and count in the same pass the rows that meet each SQL condition, or else all."""
     seen = Observation()
-    stored = materialize(rows.observe(seen, F.expr(f"count_if({condition}) AS matches")))
-    return stored, seen.get["matches"]
+    counts = {f"matches_{number}": condition for number, condition in enumerate(conditions or ["true"])}
+    stored = materialize(rows.observe(seen, *(F.expr(f"count_if({test}) AS {name}") for name, test in counts.items())))
+    return stored, *map(seen.get.get, counts)
 
 
 @contextmanager
