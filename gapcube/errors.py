@@ -19,3 +19,7 @@ class IntegrityError(GapcubeError):
 
 class UnknownPropertySetError(GapcubeError):
     """Metrics were requested for a grouping that has never been computed."""
+
+
+class ConvergenceError(GapcubeError):
+    """A model's fit has not reached its tolerance."""

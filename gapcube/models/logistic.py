@@ -1,94 +1,59 @@
-"""Ridge logistic regression on 0/1 terms, fitted to counts rather than to people.
+"""Ridge logistic regression on 0/1 terms, fitted by MLlib to counts rather than to people.
 
 People with the same terms are one pattern, so the data is reduced once and every iteration reads only
-the patterns. Few terms are fitted by Newton's method, which reaches the optimum to machine precision
-in a handful of passes. Beyond :data:`NEWTON_MAX_TERMS`, where the Hessian would be too large to
-collect, the same objective goes to MLlib's L-BFGS.
+the patterns. Every term has a coefficient of its own, and a fit that does not converge is an error.
 """
 
-from collections.abc import Iterator
+import json
+from dataclasses import dataclass
 
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import CountVectorizerModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gapcube.errors import GapcubeError
+from gapcube.errors import ConvergenceError
 
-INTERCEPT = "intercept"
-NEWTON_MAX_TERMS = 1024
-MAX_ITERATIONS = 100
-TOLERANCE = 1e-7
+MAX_ITERATIONS = 5000
 
 
-def fit_logistic(
-    patterns: DataFrame, terms: list[str], ridge: float, newton_max_terms: int = NEWTON_MAX_TERMS
-) -> dict[str, float]:
-    """The coefficients, by term and for :data:`INTERCEPT`, that minimise the penalised mean log loss.
-
-    A pattern has an array of distinct ``terms``, its ``people`` and the ``successes`` among them. The
-    penalty is ``ridge`` times the sum of the squared coefficients, without the intercept.
-    """
-    fit = _newton if len(terms) <= newton_max_terms else _lbfgs
-    return dict(zip([INTERCEPT, *terms], map(float, fit(patterns, terms, ridge)), strict=True))
-
+@dataclass(frozen=True)
+class LogisticFit:
+    """A fitted model: one number per term, and the ``iterations`` that it took."""
 
-def _newton(patterns: DataFrame, terms: list[str], ridge: float) -> np.ndarray:
-    penalty = np.array([0.0] + [2 * ridge] * len(terms))
-    coefficients, step, best = np.zeros(len(penalty)), np.zeros(len(penalty)), np.inf
-    for _ in range(MAX_ITERATIONS):
-        trial = coefficients - step
-        loss, gradient, hessian = _mean_derivatives(patterns, terms, trial)
-        loss += penalty @ trial**2 / 2
-        if loss > best + 1e-12:
-            step /= 2
-            continue
-        coefficients, best = trial, loss
-        step = np.linalg.solve(hessian + np.diag(penalty), gradient + penalty * trial)
-        if np.abs(step).max() < TOLERANCE:
-            return coefficients - step
-    raise GapcubeError(f"the regression has not converged in {MAX_ITERATIONS} iterations")
+    intercept: float
+    coefficients: dict[str, float]
+    iterations: int
+    vectorizer: CountVectorizerModel
 
+    def with_probability(self, rows: DataFrame) -> DataFrame:
+        """Add the ``probability`` of each row's ``terms``. Terms that the fit has not seen count for nothing.
 
-def _mean_derivatives(
-    patterns: DataFrame, terms: list[str], coefficients: np.ndarray
-) -> tuple[float, np.ndarray, np.ndarray]:
-    """The mean log loss with its gradient and Hessian. Tasks sum their patterns, and Spark sums the tasks."""
-    width = len(coefficients)
+        This is a plain expression, because MLlib's own model would ship its training summary and with it the
+        session, which Spark 4.1 cannot serialize once any job has observed a metric.
+        """
+        weights = F.from_json(F.lit(json.dumps(list(self.coefficients.values()))), "array<double>")
+        slots = F.unwrap_udt("features")["indices"]
+        logit = F.aggregate(slots, F.lit(self.intercept), lambda total, slot: total + F.get(weights, slot))
+        return self.vectorizer.transform(rows).withColumn("probability", 1 / (1 + F.exp(-logit))).drop("features")
 
-    def partial_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums = np.zeros(2 + width + width * width)
-        for batch in batches:
-            rows = np.repeat(np.arange(batch.num_rows), batch["terms"].value_lengths().to_numpy())
-            design = np.zeros((batch.num_rows, width))
-            design[:, 0] = 1
-            design[rows, 1 + pc.index_in(batch["terms"].flatten(), pa.array(terms, pa.string())).to_numpy()] = 1
-            people, successes = batch["people"].to_numpy(), batch["successes"].to_numpy()
-            logit = design @ coefficients
-            softplus = np.logaddexp(0, logit)
-            chance = np.exp(logit - softplus)
-            gradient = design.T @ (people * chance - successes)
-            hessian = (design.T * (people * chance * (1 - chance))) @ design
-            sums += np.r_[people.sum(), people @ softplus - successes @ logit, gradient, hessian.ravel()]
-        slots = np.flatnonzero(sums)
-        yield pa.record_batch([slots, sums[slots]], names=["slot", "value"])
-
-    per_task = patterns.mapInArrow(partial_sums, "slot bigint, value double")
-    summed = per_task.groupBy("slot").agg(F.sum("value")).toArrow()
-    totals = np.zeros(2 + width + width * width)
-    totals[summed[0].to_numpy()] = summed[1].to_numpy()
-    _, loss, gradient, hessian = np.split(totals / totals[0], [1, 2, 2 + width])
-    return loss[0], gradient, hessian.reshape(width, width)
 
+def fit_logistic(
+    patterns: DataFrame, terms: list[str], ridge: float, tolerance: float, max_iterations: int = MAX_ITERATIONS
+) -> LogisticFit:
+    """Minimise the penalised mean log loss until it, or its gradient, is within ``tolerance`` of still.
 
-def _lbfgs(patterns: DataFrame, terms: list[str], ridge: float) -> np.ndarray:
+    A pattern has an array of distinct ``terms``, its ``people`` and the ``successes`` among them. The
+    penalty is ``ridge`` times the sum of the squared coefficients, without the intercept.
+    """
     outcomes = patterns.selectExpr("terms", "stack(2, 1D, successes, 0D, people - successes) AS (label, weight)")
-    features = CountVectorizerModel.from_vocabulary(terms, "terms", "features").transform(outcomes.where("weight > 0"))
+    # MLlib needs a feature even for a model that is only an intercept. No pattern holds the empty term.
+    vectorizer = CountVectorizerModel.from_vocabulary(terms or [""], "terms", "features")
     regression = LogisticRegression(
-        weightCol="weight", regParam=2 * ridge, standardization=False, tol=1e-14, maxIter=2000
+        weightCol="weight", regParam=2 * ridge, standardization=False, tol=tolerance, maxIter=max_iterations
     )
-    model = regression.fit(features)
-    return np.r_[model.intercept, model.coefficients.toArray()]
+    model = regression.fit(vectorizer.transform(outcomes.where("weight > 0")))
+    iterations = model.summary.totalIterations
+    if iterations >= max_iterations:
+        raise ConvergenceError(f"the regression has not converged in {max_iterations} iterations")
+    return LogisticFit(model.intercept, dict(zip(terms, model.coefficients.toArray().tolist())), iterations, vectorizer)

@@ -5,11 +5,15 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gapcube.models.logistic import INTERCEPT, fit_logistic
+from gapcube.models.logistic import fit_logistic
 from gapcube.scratch import materialize
 from gapcube.session import small_frame
 
 RIDGE = 0.0005
+INTERCEPT = "intercept"
+
+# The coefficients are the result, so the fit goes on until the loss no longer moves in double precision.
+TOLERANCE = 1e-14
 
 _RESULT = "term_kind string, term_value bigint, people bigint, odds_ratio double"
 
@@ -39,7 +43,8 @@ def adjusted_odds(people: DataFrame, ridge: float = RIDGE) -> DataFrame:
     genders = [term for term in counts if term.startswith("gender=")]
     baseline = min(genders, key=lambda term: (-counts[term][0], _kind_and_value(term)))
     terms = sorted(counts.keys() - {INTERCEPT, baseline})
-    coefficients = fit_logistic(patterns.withColumn("terms", F.array_remove("terms", baseline)), terms, ridge)
+    fit = fit_logistic(patterns, terms, ridge, TOLERANCE)
+    coefficients = {INTERCEPT: fit.intercept} | fit.coefficients
     rows = [(*_kind_and_value(term), counts[term][0], math.exp(value)) for term, value in coefficients.items()]
     return small_frame(people.sparkSession, rows, _RESULT)
 

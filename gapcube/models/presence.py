@@ -1,22 +1,14 @@
 """Who has an article in a project, so that likely people without one stand out as gaps."""
 
-import json
-
-from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.ml.feature import HashingTF
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from gapcube.models.logistic import fit_logistic
 from gapcube.scratch import materialize
 
-# Features are hashed, so the model has a fixed size however long the tail of occupations grows.
-HASHED_FEATURES = 1 << 15
-
 # The strength of the Gaussian prior on each coefficient; its weight falls as the data grows.
 PRIOR_PRECISION = 10.0
-
-# Each iteration is a pass over the people, and further ones improve the loss by under one percent in all.
-MAX_ITERATIONS = 20
+TOLERANCE = 1e-7
 
 _FEATURES = """concat(
     array(concat_ws('=', 'gender', gender),
@@ -41,27 +33,16 @@ def article_probabilities(people: DataFrame, project: str, holdout: str) -> Data
             "qid",
             F.expr(f"{holdout} AS is_holdout"),
             F.array_contains("sitelinks", project).alias("has_article"),
-            F.expr(f"{_FEATURES} AS tokens"),
+            F.expr(f"{_FEATURES} AS terms"),
         )
     )
-    size, rate = examples.where("NOT is_holdout").selectExpr("count(*)", "avg(int(has_article))").first()
+    training = examples.where("NOT is_holdout")
+    size, rate = training.selectExpr("count(*)", "avg(int(has_article))").first()
     outcome = ["qid", "is_holdout", "has_article"]
     if rate in (None, 0, 1):
         return examples.select(*outcome, F.lit(0.5 if rate is None else rate).alias("probability"))
-    hashing = HashingTF(inputCol="tokens", outputCol="features", numFeatures=HASHED_FEATURES, binary=True)
-    hashed = hashing.transform(examples)
-    regression = LogisticRegression(regParam=PRIOR_PRECISION / size, standardization=False, maxIter=MAX_ITERATIONS)
-    model = regression.fit(hashed.where("NOT is_holdout").selectExpr("features", "double(has_article) AS label"))
-    return hashed.select(*outcome, _probability(model).alias("probability"))
-
-
-def _probability(model: LogisticRegressionModel) -> Column:
-    """The model's prediction as a plain expression.
-
-    ``model.transform`` would ship the training summary and with it the session, which Spark 4.1 cannot
-    serialize once any job has observed a metric.
-    """
-    weights = F.from_json(F.lit(json.dumps(model.coefficients.toArray().tolist())), "array<double>")
-    slots = F.unwrap_udt("features")["indices"]
-    logit = F.aggregate(slots, F.lit(model.intercept), lambda total, slot: total + F.get(weights, slot))
-    return 1 / (1 + F.exp(-logit))
+    terms = sorted(term for (term,) in training.select(F.explode("terms")).distinct().collect())
+    # Hardly any two people have the same features, so each is a pattern alone.
+    patterns = training.selectExpr("terms", "1 AS people", "int(has_article) AS successes")
+    fit = fit_logistic(patterns, terms, PRIOR_PRECISION / (2 * size), TOLERANCE)
+    return fit.with_probability(examples).select(*outcome, "probability")

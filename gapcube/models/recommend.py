@@ -14,15 +14,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gapcube.operators.cooccurrence import cooccurrences
-from gapcube.scratch import materialize_counting
+from gapcube.operators.keyed import stack
+from gapcube.scratch import materialize
 
 # How many people's worth of evidence the popularity prior has.
 SMOOTHING = 20.0
 
-# Up to this many projects, the walk is a dense matrix of at most 8 MB that every task can hold.
-DENSE_MAX_PROJECTS = 1024
+# The most entries of the walk's matrix that the session or a task holds at once (8 MB), and the people per step.
+BLOCK_ENTRIES = 1 << 20
+PEOPLE_PER_STEP = 512
 
-_SUGGESTION = "human_id bigint, place int, sitelink string, score double, is_hit boolean"
+_OFFER = "human_id bigint, sitelink string, score double, is_hit boolean"
 
 
 def with_hidden_link(sitelinks: DataFrame, test_person: str) -> DataFrame:
@@ -40,81 +42,59 @@ def with_hidden_link(sitelinks: DataFrame, test_person: str) -> DataFrame:
     )
 
 
-def recommend(people: DataFrame, places: int = 5, dense_max_projects: int = DENSE_MAX_PROJECTS) -> DataFrame:
-    """The best ``places`` projects outside each person's ``links``, and whether each is their ``hidden`` one."""
-    # Weighting a person by their other links makes them count once, however many articles they have.
-    pairs = cooccurrences(people, "links", weight="1 / greatest(size(links) - 1, 1)")
-    pairs, projects = materialize_counting(pairs, "item_a = item_b")
-    scorer = _score_densely if projects <= dense_max_projects else _score_by_joins
-    return scorer(people, pairs, places)
-
-
-def _score_densely(people: DataFrame, pairs: DataFrame, places: int) -> DataFrame:
-    """Score all projects for a batch of people with one matrix product, and shuffle nothing."""
-    entries = pairs.toArrow()
-    codes = entries["item_a"].unique().sort()
-    a, b = (pc.index_in(entries[column], codes).to_numpy() for column in ("item_a", "item_b"))
-    walk = np.zeros((len(codes), len(codes)))
-    walk[a, b] = walk[b, a] = entries["together"].to_numpy()
-    popularity = walk.diagonal() / walk.trace()
-    np.fill_diagonal(walk, 0)
-    walk = (walk + SMOOTHING * popularity) / (walk.sum(axis=1, keepdims=True) + SMOOTHING)
+def recommend(people: DataFrame, places: int = 5, block_entries: int = BLOCK_ENTRIES) -> DataFrame:
+    """The best ``places`` projects outside each person's ``links``, and whether each is their ``hidden`` one.
 
-    def suggest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            sizes = batch["links"].value_lengths().to_numpy()
-            everyone = np.arange(batch.num_rows)
-            held = np.repeat(everyone, sizes), pc.index_in(batch["links"].flatten(), codes).to_numpy()
-            start = np.zeros((batch.num_rows, len(codes)))
-            start[held] = 1 / sizes[held[0]]
-            scores = start @ walk
-            scores[held] = -1
-            for place in range(1, places + 1):
-                best = scores.argmax(axis=1)
-                top = scores[everyone, best]
-                scores[everyone, best] = -1
-                chosen = codes.take(best)
-                is_hit = pc.equal(chosen, batch["hidden"]).fill_null(False)
-                columns = [batch["human_id"], np.full(len(top), place, np.int32), chosen, top, is_hit]
-                offers = pa.record_batch(columns, names=["human_id", "place", "sitelink", "score", "is_hit"])
-                yield offers.filter(top >= 0)
-
-    return people.select("human_id", "links", "hidden").mapInArrow(suggest, _SUGGESTION)
-
-
-def _score_by_joins(people: DataFrame, pairs: DataFrame, places: int) -> DataFrame:
-    """The same scores for any number of projects.
-
-    A project that shares nobody with a person's links scores by popularity alone, so of those only
-    the most popular ``size(links) + places`` can be among the best.
+    The candidates are taken in blocks of bounded size. Each block meets all people where they are stored and
+    offers its best, so only offers are shuffled, and by person. Ties go to the first code.
     """
-    weights = pairs.where("item_a = item_b").selectExpr("item_a AS sitelink", "together")
-    popularity = weights.select(
-        "sitelink", (F.col("together") / weights.agg(F.sum("together")).scalar()).alias("popularity")
-    )
-    most_links = people.agg(F.max(F.size("links"))).first()[0]
-    favourites = [
-        row.sitelink for row in popularity.orderBy(F.desc("popularity"), "sitelink").take(most_links + places)
-    ]
+    people = materialize(people.where("size(links) > 0").select("human_id", "links", "hidden"))
+    # Weighting a person by their other links makes them count once, however many articles they have.
+    pairs = materialize(cooccurrences(people, "links", weight="1 / greatest(size(links) - 1, 1)"))
     steps = pairs.where("item_a != item_b").selectExpr(
         "stack(2, item_a, item_b, item_b, item_a) AS (link, sitelink)", "together"
     )
-    starts = (
-        people.selectExpr("human_id", "size(links) AS size", "explode(links) AS link")
-        .join(steps.groupBy("link").agg(F.sum("together").alias("evidence")), "link", "left")
-        .selectExpr("human_id", "link", f"1 / (size * (coalesce(evidence, 0) + {SMOOTHING}D)) AS scale")
-    )
-    walked = starts.join(steps, "link").selectExpr("human_id", "sitelink", "scale * together AS walked")
-    fallbacks = F.explode(F.slice(F.lit(favourites), 1, F.size("links") + places)).alias("sitelink")
+    weights = pairs.where("item_a = item_b").selectExpr("item_a AS link", "together AS weight")
+    totals = [F.expr("sum(weight) AS weight"), F.expr("coalesce(sum(together), 0) AS evidence")]
+    projects = stack([steps, weights]).groupBy("link").agg(*totals).toArrow().sort_by("link")
+    width = max(block_entries // max(len(projects), 1), 1)
+    blocks = (range(first, min(first + width, len(projects))) for first in range(0, max(len(projects), 1), width))
+    place = "row_number() OVER (PARTITION BY human_id ORDER BY score DESC, sitelink) AS place"
     return (
-        walked.unionByName(people.select("human_id", fallbacks, F.lit(0.0).alias("walked")))
-        .groupBy("human_id", "sitelink")
-        .agg(F.sum("walked").alias("walked"))
-        .join(popularity, "sitelink")
-        .join(starts.groupBy("human_id").agg(F.sum("scale").alias("scale")).join(people, "human_id"), "human_id")
-        .where("NOT array_contains(links, sitelink)")
-        .selectExpr("*", f"walked + scale * {SMOOTHING}D * popularity AS score")
-        .selectExpr("*", "row_number() OVER (PARTITION BY human_id ORDER BY score DESC, sitelink) AS place")
+        stack(_offers(people, steps, projects, block, places) for block in blocks)
+        .selectExpr("human_id", place, "sitelink", "score", "is_hit")
         .where(f"place <= {places:d}")
-        .selectExpr("human_id", "place", "sitelink", "score", "sitelink <=> hidden AS is_hit")
     )
+
+
+def _offers(people: DataFrame, steps: DataFrame, projects: pa.Table, block: range, places: int) -> DataFrame:
+    """Each person's best candidates among the projects whose numbers are in the block."""
+    codes = projects["link"].combine_chunks()
+    candidates = codes[block.start : block.stop]
+    entries = steps.where(F.col("sitelink").isin(candidates.to_pylist())).toArrow()
+    weights = projects["weight"].to_numpy()
+    walk = np.zeros((len(codes), len(block)))
+    origins, targets = pc.index_in(entries["link"], codes), pc.index_in(entries["sitelink"], candidates)
+    walk[origins.to_numpy(), targets.to_numpy()] = entries["together"].to_numpy()
+    walk += SMOOTHING * weights[block] / weights.sum()
+    walk /= projects["evidence"].to_numpy()[:, None] + SMOOTHING
+
+    def best_of(part: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        sizes, everyone = part["links"].value_lengths().to_numpy(), np.arange(part.num_rows)
+        held = pc.index_in(part["links"].flatten(), codes).to_numpy()
+        scores = np.add.reduceat(walk[held], np.cumsum(sizes) - sizes) / sizes[:, None]
+        inside = (held >= block.start) & (held < block.stop)
+        scores[np.repeat(everyone, sizes)[inside], held[inside] - block.start] = -1
+        for _ in range(min(places, len(block))):
+            best = scores.argmax(axis=1)
+            top, chosen = scores[everyone, best], candidates.take(best)
+            scores[everyone, best] = -1
+            columns = [part["human_id"], chosen, top, pc.equal(chosen, part["hidden"]).fill_null(False)]
+            yield pa.record_batch(columns, names=["human_id", "sitelink", "score", "is_hit"]).filter(top >= 0)
+
+    def suggest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for first in range(0, batch.num_rows, PEOPLE_PER_STEP):
+                yield from best_of(batch.slice(first, PEOPLE_PER_STEP))
+
+    return people.mapInArrow(suggest, _OFFER)

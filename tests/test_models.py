@@ -2,6 +2,7 @@
 
 import random
 from collections import Counter, defaultdict
+from fractions import Fraction
 from itertools import combinations_with_replacement
 
 import numpy as np
@@ -9,6 +10,8 @@ import pandas as pd
 import pytest
 
 from gapcube import TableFolder
+from gapcube.errors import ConvergenceError
+from gapcube.models import presence
 from gapcube.models.clusters import cluster_profiles
 from gapcube.models.logistic import fit_logistic
 from gapcube.models.recommend import recommend, with_hidden_link
@@ -65,14 +68,26 @@ def test_adjusted_odds_are_at_the_optimum(spark, request, tables):
     coefficients = np.log([row[3] for row in fitted])
     residuals = 1 / (1 + np.exp(-design @ coefficients)) - [person["sitelink_count"] > 0 for person in people]
     gradient = design.T @ residuals / len(people) + 0.001 * coefficients * [row[0] != "intercept" for row in fitted]
-    assert np.abs(gradient).max() < 1e-11
+    # A solver that compares losses in double precision cannot see a gradient below about 1e-8.
+    assert np.abs(gradient).max() < 1e-7
 
 
-def test_both_logistic_solvers_agree(spark):
-    rows = [([], 50, 10), (["a"], 30, 20), (["a", "b"], 5, 5), (["b", "c"], 12, 1), (["c"], 7, 0)]
+def test_a_fit_reaches_the_known_optimum_or_fails(spark):
+    rows = [([], 50, 10), (["a"], 30, 20), (["b"], 12, 6)]
     patterns = small_frame(spark, rows, "terms array<string>, people bigint, successes bigint")
-    newton = fit_logistic(patterns, ["a", "b", "c"], 0.0005)
-    assert fit_logistic(patterns, ["a", "b", "c"], 0.0005, newton_max_terms=0) == pytest.approx(newton, abs=1e-4)
+    fit = fit_logistic(patterns, ["a", "b"], ridge=0, tolerance=1e-12)
+    assert np.exp([fit.intercept, *fit.coefficients.values()]) == pytest.approx([1 / 4, 8, 4])
+    assert [row.probability for row in fit.with_probability(patterns).collect()] == pytest.approx([1 / 5, 2 / 3, 1 / 2])
+    assert np.exp(fit_logistic(patterns, [], ridge=0, tolerance=1e-12).intercept) == pytest.approx(36 / 56)
+    with pytest.raises(ConvergenceError):
+        fit_logistic(patterns, ["a", "b"], ridge=0, tolerance=1e-12, max_iterations=2)
+
+
+def test_article_presence_is_converged(spark, small_dir, monkeypatch):
+    usual = rows_of(models.predict_article_presence(spark, small_dir), "qid", "probability")
+    monkeypatch.setattr(presence, "TOLERANCE", 1e-13)
+    tighter = rows_of(models.predict_article_presence(spark, small_dir), "qid", "probability")
+    assert dict(usual) == pytest.approx(dict(tighter), abs=1e-3)
 
 
 def test_article_presence_ranks_held_out_people(spark, medium_dir):
@@ -139,18 +154,25 @@ def test_recommendations_beat_popularity(spark, data_root):
     assert len(hidden) >= 1000 and sum(hit for offered in offers.values() for *_, hit in offered) > 1.04 * baseline
 
 
-def test_both_recommendation_scorers_agree(spark, odd_dir):
+@pytest.mark.parametrize("block_entries", [50, 1 << 20])
+def test_recommendations_equal_the_walk_written_out(spark, odd_dir, block_entries):
     people = with_hidden_link(TableFolder(spark, odd_dir).latest().read("human_sitelink"), "human_id % 5 = 0")
-    dense, joined = (
-        rows_of(recommend(people, dense_max_projects=limit), "human_id", "place", "score") for limit in (100, 0)
-    )
-    assert [row[:2] for row in dense] == [row[:2] for row in joined]
-    assert [row[2] for row in dense] == pytest.approx([row[2] for row in joined])
-    links = dict(rows_of(people, "human_id", "links"))
-    projects = len({code for own in links.values() for code in own})
-    assert Counter(row[0] for row in dense) == Counter(
-        {person: min(5, projects - len(own)) for person, own in links.items()}
-    )
+    rows, walked, popular = rows_of(people), defaultdict(Counter), Counter()
+    for _, links, _ in rows:
+        weight = Fraction(1, max(len(links) - 1, 1))
+        for link in links:
+            popular[link] += weight
+            walked[link].update({other: weight for other in links if other != link})
+
+    def step(link: str, code: str) -> Fraction:
+        return (walked[link][code] + 20 * popular[code] / popular.total()) / (walked[link].total() + 20)
+
+    expected = []
+    for person, links, hidden in rows:
+        scores = [(-sum(step(link, code) for link in links) / len(links), code) for code in popular.keys() - set(links)]
+        best = enumerate(sorted(scores)[:5], start=1)
+        expected += [(person, n, code, pytest.approx(float(-score)), code == hidden) for n, (score, code) in best]
+    assert rows_of(recommend(people, block_entries=block_entries)) == expected
 
 
 @pytest.mark.parametrize("tables", ["odd_dir", "medium_dir"])
