@@ -4,9 +4,12 @@ A person with two citizenships counts once in each country, so a coarse cell is
 ones and ``DataFrame.cube`` over joined tables would overcount. Instead each profile is expanded into
 exactly the cells it belongs to, once each. A plain count is then a count of distinct people, every
 grouping shares one aggregation, and hot cells are summed on the map side.
+
+Cells of three or more dimensions are by far the most, and few reach a threshold. No cell is larger than a
+coarser one, so these are counted in a second step, for only the values whose pairs are all large enough.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -22,8 +25,11 @@ from gapcube.model import (
     Property,
     dimensions_of,
     mask_of,
+    subsets,
 )
 from gapcube.operators.folding import Folding, folded_profiles, mask_name
+from gapcube.operators.keyed import stack
+from gapcube.scratch import materialize
 from gapcube.sources.tables import Tables
 
 
@@ -40,11 +46,16 @@ def properties_column() -> Column:
 
 
 def memberships(
-    people: DataFrame, groupings: Sequence[Grouping], bias: Property, populations: Sequence[Population]
+    people: DataFrame,
+    groupings: Sequence[Grouping],
+    bias: Property,
+    populations: Sequence[Population],
+    viable: DataFrame | None = None,
 ) -> DataFrame:
     """One row per folded profile and cell that it belongs to, with a mask of fills per population.
 
     Columns: ``qid``, ``block``, ``grouped``, the bias, the dimensions (null outside the grouping), the masks.
+    With ``viable``, a value that it does not list is dropped before the next dimension multiplies it.
     """
     if bias.bridge:
         rows = people.selectExpr("*", f"inline({bias.list_column})")
@@ -58,6 +69,10 @@ def memberships(
             rows = rows.selectExpr("*", f"inline_outer({value})")
         else:
             rows = rows.withColumn(prop.column, F.expr(value))
+        if viable is not None:
+            key = ["block", "grouped", bias.column, prop.column]
+            listed = viable.where(f"{prop.column} IS NOT NULL").selectExpr(*key, "true AS is_viable")
+            rows = rows.join(listed, key, "left").where(f"is_viable OR {prop.column} IS NULL").drop("is_viable")
     held = "".join(f" & coalesce({mask_name(prop)}, -1)" for prop in (bias, *dimensions) if prop.bridge)
     masks = [mask_name(population) for population in populations]
     cell = [prop.column for prop in (bias, *dimensions)]
@@ -73,25 +88,30 @@ def cube(tables: Tables, spec: CubeSpec = STANDARD_CUBE, groupings: Sequence[Gro
     """
     groupings = spec.groupings if groupings is None else groupings
     used = [spec.bias, *dimensions_of(groupings)]
-    cell = [prop.column for prop in used]
+    required = [prop for prop in used if prop == spec.bias or all(prop in grouping for grouping in groupings)]
     folding = Folding.suited_to(tables, used)
-    by_size = {len(grouping): spec.threshold(grouping) for grouping in groupings}
-    thresholds = " ".join(f"WHEN {size} THEN {threshold:d}" for size, threshold in by_size.items())
+    people = folded_profiles(tables, folding, used, spec.populations, required)
+    return cube_of_profiles(materialize(people) if _prunable(spec, groupings) else people, folding, spec, groupings)
+
+
+def cube_of_profiles(people: DataFrame, folding: Folding, spec: CubeSpec, groupings: Sequence[Grouping]) -> DataFrame:
+    """The rows of :func:`cube`, from folded profiles. These are read twice if some grouping can be pruned."""
+    thresholds = {mask_of(grouping): spec.threshold(grouping) for grouping in groupings}
+    fine = _prunable(spec, groupings)
+    pairs = [pair for grouping in fine for pair in subsets(grouping, 2) if len(pair) == 2]
+    coarse = [*(grouping for grouping in groupings if grouping not in fine), *pairs]
+    counts = _folded_counts(people, folding, spec, coarse)
+    if fine:
+        useful = F.col("peak") >= F.least(_by_grouping(thresholds), F.lit(min(map(spec.threshold, fine))))
+        counts = materialize(counts.where(useful))
+        viable = materialize(_viable_values(counts, spec, fine))
+        counts = stack([counts, _folded_counts(people, folding, spec, fine, viable)])
+    cell = [prop.column for prop in (spec.bias, *dimensions_of(groupings))]
     by_population = ", ".join(f"{pop.id}, totals_{pop.id}" for pop in spec.populations)
-    counts = (
-        memberships(folded_profiles(tables, folding, used, spec.populations), groupings, spec.bias, spec.populations)
-        .groupBy("block", "grouped", *cell)
-        .agg(*(folding.count(mask_name(pop), f"totals_{pop.id}") for pop in spec.populations))
-        .selectExpr(
-            "block",
-            "grouped",
-            *cell,
-            f"CASE bit_count(grouped) {thresholds} END AS threshold",
-            f"stack({len(spec.populations)}, {by_population}) AS (population_id, total)",
-        )
-        .where("array_max(total) >= threshold")
-    )
-    shown = folding.unfold(counts, "total").where("total >= threshold")
+    large = counts.withColumn("threshold", _by_grouping(thresholds)).where("peak >= threshold")
+    per_population = f"stack({len(spec.populations)}, {by_population}) AS (population_id, total)"
+    totals = large.selectExpr("block", "grouped", *cell, "threshold", per_population)
+    shown = folding.unfold(totals, "total").where("total >= threshold")
     return shown.select("fill_id", "population_id", properties_column(), *cell, "total")
 
 
@@ -101,3 +121,43 @@ def count_people(
     """One grouping of one population, unsuppressed: ``fill_id``, the bias, the dimensions, ``total``."""
     spec = CubeSpec(dimensions, (population,), len(dimensions), {}, bias)
     return cube(tables, spec, [dimensions]).drop("population_id", "properties")
+
+
+def _prunable(spec: CubeSpec, groupings: Sequence[Grouping]) -> list[Grouping]:
+    return [grouping for grouping in groupings if len(grouping) > 2 and spec.threshold(grouping) > 1]
+
+
+def _by_grouping(values: Mapping[int, int]) -> Column:
+    """The value for a row's ``grouped`` mask, else null."""
+    return F.expr(f"CASE grouped {' '.join(f'WHEN {mask} THEN {value:d}' for mask, value in values.items())} END")
+
+
+def _folded_counts(
+    people: DataFrame, folding: Folding, spec: CubeSpec, groupings: Sequence[Grouping], viable: DataFrame | None = None
+) -> DataFrame:
+    """Per block and cell, each population's array of totals, and the ``peak`` of them all."""
+    totals = {f"totals_{pop.id}": mask_name(pop) for pop in spec.populations}
+    return (
+        memberships(people, groupings, spec.bias, spec.populations, viable)
+        .groupBy("block", "grouped", *(prop.column for prop in (spec.bias, *dimensions_of(groupings))))
+        .agg(*(folding.count(mask, name) for name, mask in totals.items()))
+        .withColumn("peak", F.array_max(F.concat(*totals)))
+    )
+
+
+def _viable_values(counts: DataFrame, spec: CubeSpec, fine: Sequence[Grouping]) -> DataFrame:
+    """Per fine grouping, each value that is in a large enough pair with every other dimension of it."""
+    dimensions = dimensions_of(fine)
+    wanted = ", ".join(f"{mask_of(grouping)}, {spec.threshold(grouping):d}" for grouping in fine)
+    own_value = [F.expr(f"IF(bit = {prop.bit}, {prop.column}, NULL) AS {prop.column}") for prop in dimensions]
+    return (
+        counts.where("bit_count(grouped) = 2")
+        .withColumnRenamed("grouped", "pair")
+        .selectExpr("*", f"stack({len(fine)}, {wanted}) AS (grouped, threshold)")
+        .where("pair & grouped = pair AND peak >= threshold")
+        .withColumn("bit", F.explode(F.lit([prop.bit for prop in dimensions])))
+        .where("pair & bit != 0")
+        .groupBy("block", "grouped", spec.bias.column, *own_value)
+        .agg(F.bit_or("pair").alias("paired"))
+        .where("paired = grouped")
+    )

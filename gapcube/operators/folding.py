@@ -11,7 +11,7 @@ gives one row for that project's cell, with mask 1100, and that row adds 1 to th
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -73,29 +73,44 @@ def mask_name(of: Population | Property) -> str:
 
 
 def folded_profiles(
-    tables: Tables, folding: Folding, properties: Sequence[Property], populations: Sequence[Population]
+    tables: Tables,
+    folding: Folding,
+    properties: Sequence[Property],
+    populations: Sequence[Population],
+    required: Collection[Property] = (),
+    carried: Sequence[str] = (),
 ) -> DataFrame:
     """One row per person, block and combination of single values that they had there.
 
     A row has those values, a mask per population, an array of value and mask per bridge (null for
-    none), and ``known``, the bit mask of the properties with any value.
+    none), and ``known``, the bit mask of the properties with any value. People who lack a ``required``
+    property are dropped at the scan or the join. ``carried`` names further columns of ``human`` to keep.
+
+    Wherever people are shuffled to meet a bridge, copies of a row collapse on the way, for one fill as for many.
     """
-    people = folding.with_bit(tables.read("human").where(" OR ".join(f"({pop.condition})" for pop in populations)))
-    columns = [*_PERSON, *(prop.column for prop in properties if not prop.bridge)]
+    conditions = [f"{prop.column} IS NOT NULL" for prop in required if not prop.bridge]
+    conditions.append("(" + " OR ".join(f"({pop.condition})" for pop in populations) + ")")
+    people = folding.with_bit(tables.read("human").where(" AND ".join(conditions)))
+    singles = [*(prop.column for prop in properties if not prop.bridge), *carried]
+    bridged = [prop for prop in properties if prop.bridge]
     masks = {mask_name(pop): f"IF({pop.condition}, bit, 0)" for pop in populations}
+    merged_masks = [F.expr(f"bit_or({mask}) AS {name}") for name, mask in masks.items()]
     if folding.width > 1:
-        people = people.groupBy(*columns).agg(*(F.expr(f"bit_or({mask}) AS {name}") for name, mask in masks.items()))
+        people = people.groupBy(*_PERSON, *singles).agg(*merged_masks)
+    elif bridged:
+        people = people.groupBy(*_PERSON).agg(*(F.max(column).alias(column) for column in singles), *merged_masks)
     else:
-        people = people.selectExpr(*columns, *(f"{mask} AS {name}" for name, mask in masks.items()))
-    for prop in (prop for prop in properties if prop.bridge):
+        people = people.selectExpr(*_PERSON, *singles, *(f"{mask} AS {name}" for name, mask in masks.items()))
+    for prop in bridged:
         # A bridge grows with the people and is far larger in memory than on disk: never broadcast it.
-        people = people.join(_bridge_entries(tables, folding, prop).hint("merge"), _PERSON, "left")
+        entries = _bridge_entries(tables, folding, prop).hint("merge")
+        people = people.join(entries, _PERSON, "inner" if prop in required else "left")
     known = " + ".join(f"IF({prop.list_column or prop.column} IS NULL, 0, {prop.bit})" for prop in properties)
     return people.selectExpr("*", f"{known} AS known")
 
 
 def _bridge_entries(tables: Tables, folding: Folding, prop: Property) -> DataFrame:
-    rows = folding.with_bit(tables.read(prop.bridge).withColumnRenamed("human_id", "qid"))
+    rows = folding.with_bit(tables.held(prop).withColumnRenamed("human_id", "qid"))
     value, mask, entries = prop.column, mask_name(prop), prop.list_column
     if folding.width > 1:
         facts = rows.groupBy(*_PERSON, value).agg(F.bit_or("bit").alias(mask))

@@ -26,13 +26,13 @@ def profiles(tables: Tables, properties: Iterable[Property] = BRIDGED, among: Da
     every table is narrowed before it is shuffled.
     """
 
-    def read(name: str) -> DataFrame:
-        rows = tables.read(name).withColumnRenamed("human_id", "qid")
+    def narrowed(table: DataFrame) -> DataFrame:
+        rows = table.withColumnRenamed("human_id", "qid")
         return rows if among is None else rows.join(among, "qid", "left_semi")
 
-    people = read("human")
+    people = narrowed(tables.read("human"))
     for prop in sorted({prop for prop in properties if prop.bridge}):
-        values = read(prop.bridge).groupBy(*PERSON_KEY).agg(F.collect_set(prop.column).alias("held"))
+        values = narrowed(tables.held(prop)).groupBy(*PERSON_KEY).agg(F.collect_set(prop.column).alias("held"))
         # A bridge grows with the people and is far larger in memory than on disk: never broadcast it.
         people = people.join(values.hint("merge"), PERSON_KEY, "left").selectExpr(
             "* EXCEPT (held)", f"sort_array(coalesce(held, array())) AS {prop.list_column}"
@@ -40,6 +40,21 @@ def profiles(tables: Tables, properties: Iterable[Property] = BRIDGED, among: Da
     return people
 
 
+def profiles_with_orphans(tables: Tables) -> DataFrame:
+    """Like :func:`profiles`, and with a row marked ``is_orphan`` for each id that only the bridges have."""
+    human = tables.read("human")
+    bridges = (rows.withColumnRenamed("human_id", "qid") for rows in bridges_of(tables).values())
+    return (
+        stack([human.withColumn("is_person", F.lit(True)), *bridges])
+        .groupBy(*PERSON_KEY)
+        .agg(
+            F.expr("count(is_person) = 0 AS is_orphan"),
+            *(F.max(column).alias(column) for column in human.columns if column not in PERSON_KEY),
+            *(F.sort_array(F.collect_set(prop.column)).alias(prop.list_column) for prop in BRIDGED),
+        )
+    )
+
+
 def holders(people: DataFrame, *properties: Property) -> DataFrame:
     """One row per profile with a gender and per combination of its values of the bridged properties."""
     rows = people.where("gender IS NOT NULL")
@@ -75,4 +90,4 @@ def with_row_counts(people: DataFrame, bridges: Mapping[Property, DataFrame], sc
 
 def bridges_of(tables: Tables, properties: Iterable[Property] = BRIDGED) -> dict[Property, DataFrame]:
     """The bridge table of each of the properties that has one."""
-    return {prop: tables.read(prop.bridge) for prop in properties if prop.bridge}
+    return {prop: tables.held(prop) for prop in properties if prop.bridge}

@@ -10,7 +10,7 @@ def add_superclasses(warehouse: Warehouse, fill_ids: Sequence[int] | None = None
     """Mark the direct occupations of the fills, by default of all, and add their parents.
 
     Only fills with unmarked rows are rewritten, and those are returned, so a rerun writes nothing.
-    Metrics computed afterwards count people under their inherited occupations too.
+    Counts stay those of direct occupations, unless they are made on :meth:`Tables.with_inherited_occupations`.
     """
     tables = warehouse if fill_ids is None else warehouse.at(fill_ids)
     unmarked = tables.read("human_occupation").where("superclass IS NULL").select("fill_id").distinct()

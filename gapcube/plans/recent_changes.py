@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from gapcube.fills import Fill, FillType
 from gapcube.model import BRIDGED
 from gapcube.operators.changes import as_profiles, edited_since, newest_revisions
+from gapcube.operators.keyed import stack
 from gapcube.operators.people import bridge_rows
 from gapcube.plans.lifecycle import open_fill, run_stages
 from gapcube.schemas import SCHEMAS
@@ -49,18 +50,20 @@ def merge_recent_changes(warehouse: Warehouse, changes: DataFrame) -> Merge:
 def _write_tables(warehouse: Warehouse, base_id: int, revisions: DataFrame, fill_id: int) -> None:
     """Carry each table over on its own. While the edited ids are few, the base is never shuffled."""
     present = revisions.where("NOT is_deleted").withColumn("fill_id", F.lit(fill_id))
+    base = warehouse.at([base_id])
 
-    def write(name: str, person: str, edited: DataFrame) -> None:
-        stored = warehouse.at([base_id]).read(name)
-        kept = stored.join(revisions.selectExpr(f"qid AS {person}"), person, "left_anti")
-        rows = kept.unionByName(SCHEMAS[name].conform(edited)).withColumn("fill_id", F.lit(fill_id))
+    def write(name: str, stored: DataFrame, edited: DataFrame) -> None:
+        person = SCHEMAS[name].person
+        # The feed has no inherited occupations, so nobody keeps theirs: the new fill is extended as a whole.
+        kept = stored.drop("superclass").join(revisions.selectExpr(f"qid AS {person}"), person, "left_anti")
+        rows = stack([kept, SCHEMAS[name].conform(edited)]).withColumn("fill_id", F.lit(fill_id))
         warehouse.table(name).insert_missing(rows, [fill_id])
 
     # The feed says nothing about the hierarchy, which readers of the new fill still need.
-    edges = warehouse.at([base_id]).read("occupation_parent").withColumn("fill_id", F.lit(fill_id))
+    edges = base.read("occupation_parent").withColumn("fill_id", F.lit(fill_id))
     concurrently(
         warehouse.spark,
         partial(warehouse.table("occupation_parent").insert_missing, edges, [fill_id]),
-        partial(write, "human", "qid", present),
-        *(partial(write, prop.bridge, "human_id", bridge_rows(present, prop)) for prop in BRIDGED),
+        partial(write, "human", base.read("human"), present),
+        *(partial(write, prop.bridge, base.held(prop), bridge_rows(present, prop)) for prop in BRIDGED),
     )

@@ -4,6 +4,8 @@ In every result, population 1 is everyone and population 2 those with a stored `
 A person counts once under each of their values, and nowhere for a dimension that they lack.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from gapcube.model import (
@@ -70,7 +72,8 @@ def metric_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 def metric_by_project_type(spark: SparkSession, data_dir: str) -> DataFrame:
     """People per fill, encyclopedia and gender."""
     tables = TableFolder(spark, data_dir)
-    counts = of_project_type(count_people(tables, PROJECT), tables.read("wiki_project"), ENCYCLOPEDIA)
+    of_type = partial(of_project_type, projects=tables.read("wiki_project"), project_type=ENCYCLOPEDIA)
+    counts = count_people(tables.changed({PROJECT.bridge: of_type}), PROJECT)
     return counts.select("fill_id", "sitelink", "gender", "total")
 
 

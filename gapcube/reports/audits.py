@@ -117,7 +117,7 @@ def release_check(tables: Tables, max_shrinkage: float = 0.05, max_shift: float
 def cardinalities(tables: Tables) -> DataFrame:
     """Per fill, the distinct values of each property, and the project and country pairs possible and in use."""
     counts = [
-        rows_per_fill(tables.read(prop.bridge or "human").select("fill_id", prop.column).dropna().distinct(), name)
+        rows_per_fill(tables.held(prop).select("fill_id", prop.column).dropna().distinct(), name)
         for prop, name in _CARDINALITIES.items()
     ]
     pairs = count_people(tables, PROJECT, CITIZENSHIP).select("fill_id", "sitelink", "country").distinct()
@@ -128,7 +128,7 @@ def cardinalities(tables: Tables) -> DataFrame:
 def unnamed_values(tables: Tables, languages: Sequence[str]) -> DataFrame:
     """Genders, countries and occupations whose label is 'absent' or 'blank', and the people who ever had them."""
     holders = stack(
-        tables.read(prop.bridge or "human").selectExpr(
+        tables.held(prop).selectExpr(
             f"{prop.id} AS property_id", f"{prop.column} AS qid", f"{'human_id' if prop.bridge else 'qid'} AS person"
         )
         for prop in (GENDER, CITIZENSHIP, OCCUPATION)

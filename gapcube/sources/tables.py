@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from gapcube.fills import Fill, Fills, ids_of
+from gapcube.model import OCCUPATION, Property
 from gapcube.schemas import SCHEMAS
 
 
@@ -28,6 +30,19 @@ class Tables(ABC):
     def read(self, name: str) -> DataFrame:
         """The table's rows, with its declared columns."""
 
+    def held(self, prop: Property) -> DataFrame:
+        """The table with people's own values of a property. Occupations that are only inherited are left out."""
+        rows = self.read(prop.bridge or "human")
+        return rows.where("superclass IS NULL OR superclass & 1 = 1") if prop == OCCUPATION else rows
+
+    def with_inherited_occupations(self) -> Tables:
+        """The same tables, in which every stored occupation counts as a person's own."""
+        return self.changed({OCCUPATION.bridge: lambda rows: rows.withColumn("superclass", F.lit(1))})
+
+    def changed(self, changes: Mapping[str, Callable[[DataFrame], DataFrame]]) -> Tables:
+        """The same tables, with some read through a function such as a filter."""
+        return _Changed(self, changes)
+
     def fills(self) -> Fills:
         """The registry of snapshot versions, read once."""
         if self._fills is None:
@@ -91,3 +106,17 @@ class _Restricted(Tables):
     def read(self, name: str) -> DataFrame:
         rows = self._source.read(name)
         return rows.where(in_fills(self._fill_ids)) if SCHEMAS[name].per_fill or name == "fills" else rows
+
+
+class _Changed(Tables):
+    def __init__(self, source: Tables, changes: Mapping[str, Callable[[DataFrame], DataFrame]]):
+        super().__init__(source.spark)
+        self._source = source
+        self._changes = changes
+
+    def fill_ids(self) -> list[int]:
+        return self._source.fill_ids()
+
+    def read(self, name: str) -> DataFrame:
+        rows = self._source.read(name)
+        return self._changes[name](rows) if name in self._changes else rows
