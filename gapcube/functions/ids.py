@@ -3,11 +3,19 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# Content ids lie below this bound, and the ids of keys that lost a collision at or above it.
+ID_LIMIT = 1 << 60
+
 
 def content_id(key: Column | str) -> Column:
     """The first 60 bits of the key's MD5, as a non-negative bigint.
 
     Any task, and any SQL database, computes the same id without a shared counter or a lookup. Two
-    keys can collide (about 0.4% for some pair among 10^8), so writers check the ids they add.
+    keys can collide (about 0.4% for some pair among 10^8), and the later one then gets a :func:`spare_id`.
     """
     return F.conv(F.substring(F.md5(key), 1, 15), 16, 10).cast("bigint")
+
+
+def spare_id(key: Column, attempt: int) -> Column:
+    """Another id for a key whose own is taken. It can never equal a content id, and differs with each attempt."""
+    return content_id(F.concat(F.lit(f"{attempt}#"), key)) + (ID_LIMIT + attempt)

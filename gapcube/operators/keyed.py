@@ -6,8 +6,9 @@ tasks that read them and never meet in one partition.
 
 from collections.abc import Iterable, Sequence
 from functools import reduce
+from operator import or_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -39,18 +40,27 @@ def unstored(rows: DataFrame, stored: DataFrame, key: Sequence[str]) -> DataFram
     return rows.join(stored.select(*key), list(key), "left_anti")
 
 
-def upserted_rows(stored: DataFrame, incoming: DataFrame, key: Sequence[str], update: Sequence[str]) -> DataFrame:
-    """The rows that an upsert adds or alters, as they should be stored. Both sides hold a key once.
+def id_ranges(rows: DataFrame, column: str, ranges: int = 16) -> Column:
+    """A condition on the column that all the rows meet: a few ranges, by which a scan can skip row groups."""
+    low, high = rows.agg(F.min(column), F.max(column)).first()
+    if low is None:
+        return F.lit(False)
+    bands = rows.groupBy(F.shiftright(column, ((high - low) // ranges).bit_length())).agg(F.min(column), F.max(column))
+    return reduce(or_, (F.col(column).between(first, last) for _, first, last in sorted(bands.collect())))
 
-    A new key takes all its columns from ``incoming``. An existing key takes only the ``update``
-    columns, nulls included, and is left out if they are the same as before.
+
+def upserted(stored: DataFrame, incoming: DataFrame, key: Sequence[str], update: Sequence[str]) -> DataFrame:
+    """All rows after an upsert. Both sides hold a key once.
+
+    A new key takes all its columns from ``incoming``. An existing key takes only the ``update`` columns,
+    nulls included.
     """
-    joined = incoming.alias("new").join(stored.withColumn("is_stored", F.lit(True)).alias("old"), list(key), "left")
-    same = " AND ".join(f"old.{column} <=> new.{column}" for column in update)
+    old, new = stored.withColumn("is_stored", F.lit(True)), incoming.withColumn("is_incoming", F.lit(True))
     kept = [column for column in stored.columns if column not in (*key, *update)]
-    return joined.where(f"is_stored IS NULL OR NOT ({same})").selectExpr(
+    joined = old.alias("old").join(new.alias("new"), list(key), "full")
+    return joined.selectExpr(
         *key,
-        *(f"new.{column}" for column in update),
+        *(f"IF(is_incoming, new.{column}, old.{column}) AS {column}" for column in update),
         *(f"IF(is_stored, old.{column}, new.{column}) AS {column}" for column in kept),
     )
 

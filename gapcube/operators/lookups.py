@@ -2,20 +2,26 @@
 
 Cells carry their values as typed columns, so every lookup is a filter on one scan and any number of
 requests share that scan. Lookups never add to a dictionary.
+
+Where no dictionary is stored, only the slices of the cube that a request can match are counted. That is
+exact, because a cell's total depends on nothing but the people and bridge rows with its own values.
 """
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
-from operator import and_
+from operator import and_, methodcaller, or_
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gapcube.errors import UnknownPropertySetError
 from gapcube.functions.collections import translate
-from gapcube.model import GENDER, POPULATIONS, PROJECT, Population, Property, grouping_name
+from gapcube.model import GENDER, POPULATIONS, PROJECT, CubeSpec, Grouping, Population, Property, grouping_name
+from gapcube.operators.cube import cube
 from gapcube.operators.dictionaries import PROPERTY_ORDER, cells_to_long
+from gapcube.operators.keyed import stack
 from gapcube.operators.projects import with_project
 from gapcube.operators.snapshots import describe_fills
 from gapcube.sources.tables import Tables
@@ -27,6 +33,17 @@ WILDCARD = "all"
 Wanted = str | int | None | Callable[[Column], Column]
 
 
+class Slice(NamedTuple):
+    """The cells of one grouping that have the wanted ``values`` of some properties."""
+
+    grouping: Grouping
+    values: Mapping[Property, Wanted]
+
+    def condition(self, properties: Iterable[Property]) -> Column:
+        """What the slice asks of those properties."""
+        return reduce(and_, (value_matches(prop, self.values.get(prop)) for prop in properties), F.lit(True))
+
+
 @dataclass(frozen=True)
 class ByPosition:
     """Cells whose n-th value, as text, is the n-th of ``values``, whatever its property.
@@ -49,6 +66,20 @@ class ByPosition:
             tests.append(F.col("aggregations_len") == len(self.values))
         return reduce(and_, tests, _has_bias(self.bias, self.bias_value))
 
+    def slices(self, groupings: Sequence[Grouping]) -> list[Slice]:
+        """The parts of these groupings outside which the request matches nothing."""
+        asked = {position: str(value) for position, value in enumerate(self.values) if not _is_wildcard(value)}
+
+        def fits(grouping: Grouping, position: int) -> bool:
+            is_number = asked[position].removeprefix("-").isdigit()
+            return position < len(grouping) and (is_number or grouping[position].data_type == "string")
+
+        return [
+            Slice(grouping, {self.bias: self.bias_value} | {grouping[at]: text for at, text in asked.items()})
+            for grouping in groupings
+            if all(fits(grouping, position) for position in asked)
+        ]
+
 
 @dataclass(frozen=True)
 class ByProperty:
@@ -73,6 +104,12 @@ class ByProperty:
             tests.append(F.col("properties") == grouping_name(self.values))
         return reduce(and_, tests, _has_bias(self.bias, self.bias_value))
 
+    def slices(self, groupings: Sequence[Grouping]) -> list[Slice]:
+        """The parts of these groupings outside which the request matches nothing."""
+        asked = {at: prop for at, (prop, wanted) in enumerate(self.values.items()) if not _is_wildcard(wanted)}
+        values = {self.bias: self.bias_value} | {prop: self.values[prop] for prop in asked.values()}
+        return [Slice(grouping, values) for grouping in groupings if asked.items() <= set(enumerate(grouping))]
+
 
 def value_matches(prop: Property, wanted: Wanted) -> Column:
     """Whether a cell's value of the property is as wanted. Text such as '1950' matches the number."""
@@ -82,6 +119,30 @@ def value_matches(prop: Property, wanted: Wanted) -> Column:
     return wanted(value) if callable(wanted) else value == F.lit(wanted).try_cast(prop.data_type)
 
 
+def count_slices(tables: Tables, spec: CubeSpec, slices: Sequence[Slice]) -> DataFrame:
+    """The rows of the cube that lie in any of the slices, counted from tables that are filtered at their scans.
+
+    Slices that name their projects are counted apart from the others, so that they read few rows of the
+    largest table, and that table is shuffled whole at most once.
+    """
+
+    def holds(chosen: Sequence[Slice]) -> Column:
+        tests = ((F.col("properties") == grouping_name(s.grouping)) & s.condition(s.values) for s in chosen)
+        return reduce(or_, tests, F.lit(False))
+
+    def counted(chosen: Sequence[Slice]) -> DataFrame:
+        groupings = sorted({each.grouping for each in chosen})
+        return cube(tables.changed(_scan_filters(chosen, spec.bias)), spec, groupings).where(holds(chosen))
+
+    tables = tables.at(tables.fill_ids())
+    naming = [each for each in slices if PROJECT in each.values]
+    others = [each for each in slices if PROJECT not in each.values]
+    parts = [counted(naming)] if naming else []
+    if others:
+        parts.append(counted(others).where(~holds(naming).eqNullSafe(True)))
+    return stack(parts) if parts else cube(tables, spec).limit(0)
+
+
 def find_by_position(cells: DataFrame, requests: Mapping[str, ByPosition]) -> DataFrame:
     """The dictionary cells that match each request, under its ``request_name``."""
     return _matching(cells, requests)
@@ -120,6 +181,17 @@ def present_metrics(
     )
 
 
+def _scan_filters(slices: Sequence[Slice], bias: Property) -> dict[str, Callable[[DataFrame], DataFrame]]:
+    """For each table, a filter that keeps the rows which some slice counts."""
+    needed: dict[str, list[Column]] = {}
+    for each in slices:
+        used = [bias, *each.grouping]
+        needed.setdefault("human", []).append(each.condition(prop for prop in used if not prop.bridge))
+        for prop in (prop for prop in used if prop.bridge):
+            needed.setdefault(prop.bridge, []).append(each.condition([prop]))
+    return {name: methodcaller("where", reduce(or_, conditions)) for name, conditions in needed.items()}
+
+
 def _matching(cells: DataFrame, requests: Mapping[str, ByPosition | ByProperty]) -> DataFrame:
     names = F.array(*(F.when(request.condition(), name) for name, request in requests.items()))
     return cells.withColumn("request_name", F.explode(names)).where("request_name IS NOT NULL")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from gapcube.model import CITIZENSHIP, PROJECT
 from gapcube.operators.dictionaries import cells_to_long
-from gapcube.operators.keyed import first_per_key, last_per_key, upserted_rows
+from gapcube.operators.keyed import first_per_key, last_per_key, upserted
 from gapcube.operators.labels import LABEL_KEY, stored_labels, value_labels
 from gapcube.schemas import SCHEMAS
 from gapcube.scratch import materialize_counting
@@ -27,22 +27,25 @@ def append_labels(warehouse: Warehouse, delivery: DataFrame) -> None:
 def correct_labels(warehouse: Warehouse, corrections: DataFrame) -> None:
     """Merge corrections, of which a key's greatest ``load_seq`` counts: new keys are added, old ones get the text.
 
-    Only the rows that change are written, and readers see all of them or none.
+    The merged table is written once, so later reads are plain scans. Readers see the old table or the new one.
     """
     table = warehouse.table("entity_label")
     incoming = last_per_key(corrections, LABEL_KEY, ["load_seq"])
-    table.upsert(upserted_rows(table.read(), incoming, LABEL_KEY, ["label_text"]))
+    table.replace(upserted(table.read(), incoming, LABEL_KEY, ["label_text"]))
 
 
 def load_label_list(warehouse: Warehouse, lines: DataFrame, correct: bool = False) -> None:
     """Load a hand-kept list of ``id``, ``label`` and ``lang``. Only with ``correct`` does it change stored labels."""
-    (correct_labels if correct else append_labels)(warehouse, SCHEMAS["entity_label"].conform(label_list(lines)))
+    latest = warehouse.read("entity_label").agg(F.max("load_seq")).first()[0] or 0
+    delivery = label_list(lines).withColumn("load_seq", F.col("load_seq") + latest)
+    (correct_labels if correct else append_labels)(warehouse, SCHEMAS["entity_label"].conform(delivery))
 
 
 def refresh_catalog(warehouse: Warehouse, landing: Landing) -> None:
     """Replace ``wiki_project`` and ``label_catalog`` with what the hand-kept lists say now.
 
-    A project that stays keeps its id, since stored long-form cells refer to it.
+    A project that stays keeps its id, since stored long-form cells refer to it. A list that lacks a column
+    fails the job before it writes anything.
     """
     known = warehouse.read("wiki_project").groupBy("code").agg(F.min("project_id").alias("known_id"))
     listed = project_list(landing.lines(PROJECT_LIST)).join(known, "code", "left")
@@ -63,7 +66,7 @@ def _encode_new_projects(warehouse: Warehouse) -> None:
         rows = cells_to_long(unencoded, warehouse.read("wiki_project"))
         encoded, found = materialize_counting(rows.where(f"property_id = {PROJECT.id} AND cell_value IS NOT NULL"))
         if found:
-            long.upsert(encoded)
+            long.replace(upserted(long.read(), encoded, long.schema.key, ["cell_value"]))
 
 
 def export_maps(tables: Tables, folder: str, lang: str = "en") -> dict[str, str]:

@@ -4,6 +4,8 @@ A cell is a gender with values of at most two of project, citizenship and year o
 dictionary once some fill shows it, which for two dimensions takes five people.
 """
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession
 
 from gapcube.model import BIRTH_YEAR, CITIZENSHIP, EVERYONE, GENDER, PROJECT, WITH_ARTICLE, CubeSpec
@@ -13,19 +15,24 @@ from gapcube.operators.lookups import (
     WILDCARD,
     ByPosition,
     ByProperty,
+    Slice,
+    count_slices,
     find_by_position,
     find_by_property,
-    value_matches,
 )
-from gapcube.plans.metrics import register_cells, register_property_sets
+from gapcube.plans.cells import register_cells, unknown_cells
+from gapcube.plans.metrics import register_property_sets
 from gapcube.schemas import SCHEMAS
-from gapcube.scratch import scratch_path, write_table
+from gapcube.scratch import materialize, scratch_path, write_table
 from gapcube.sources.tables import TableFolder, Tables
 from gapcube.sources.warehouse import Warehouse
 
 CELL = ["gender", "sitelink", "country", "year_of_birth"]
 LONG_ROW = ["aggregation_order", "property_id", "cell_value"]
 
+# Whatever cell a narrower population shows, everyone shows too.
+SHOWN = CubeSpec(populations=(EVERYONE,))
+
 
 def property_set_dictionary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Register every grouping that some fill has the data for, and read the long form back."""
@@ -41,7 +48,7 @@ def property_set_dictionary(spark: SparkSession, data_dir: str) -> DataFrame:
 def cell_dictionary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Register the cells of all fills, and read them back with their lasting ids."""
     warehouse = Warehouse.working_copy(TableFolder(spark, data_dir))
-    register_cells(warehouse, _shown_cells(warehouse))
+    register_cells(warehouse, unknown_cells(warehouse, materialize(cube(warehouse, SHOWN))))
     columns = [*CELL, "properties", "aggregations", "aggregations_len", "first_fill_id", "aggregations_id"]
     return warehouse.read("cell").select(*columns)
 
@@ -67,7 +74,7 @@ def lookup_cells_positional(spark: SparkSession, data_dir: str) -> DataFrame:
         "first": ByPosition(["1950"]),
         "miss": ByPosition(["nowherewiki"]),
     }
-    cells = distinct_cells(_shown_cells(TableFolder(spark, data_dir)))
+    cells = _candidate_cells(TableFolder(spark, data_dir), requests.values())
     return find_by_position(cells, requests).select("request_name", *CELL, "aggregations")
 
 
@@ -79,22 +86,22 @@ def lookup_cells_by_property(spark: SparkSession, data_dir: str) -> DataFrame:
         "year": ByProperty({BIRTH_YEAR: "1950"}),
     }
     tables = TableFolder(spark, data_dir)
-    matches = find_by_property(distinct_cells(_shown_cells(tables)), tables.read("wiki_project"), requests)
+    matches = find_by_property(_candidate_cells(tables, requests.values()), tables.read("wiki_project"), requests)
     return matches.select("request_name", *CELL, *LONG_ROW)
 
 
 def lookup_cells_range(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every published count of people with an article whose cell has a birth year from 1900 to 1999."""
     spec = CubeSpec(populations=(WITH_ARTICLE,))
-    groupings = [grouping for grouping in spec.groupings if BIRTH_YEAR in grouping]
-    counts = cube(TableFolder(spark, data_dir).published(), spec, groupings)
-    return counts.where(value_matches(BIRTH_YEAR, lambda year: year.between(1900, 1999))).drop("population_id")
+    century = {BIRTH_YEAR: lambda year: year.between(1900, 1999)}
+    slices = [Slice(grouping, century) for grouping in spec.groupings if BIRTH_YEAR in grouping]
+    return count_slices(TableFolder(spark, data_dir).published(), spec, slices).drop("population_id")
 
 
-def _shown_cells(tables: Tables) -> DataFrame:
-    # Whatever cell a narrower population shows, everyone shows too.
-    return cube(tables, CubeSpec(populations=(EVERYONE,)))
+def _candidate_cells(tables: Tables, requests: Iterable[ByPosition | ByProperty]) -> DataFrame:
+    slices = [each for request in requests for each in request.slices(SHOWN.groupings)]
+    return distinct_cells(count_slices(tables, SHOWN, slices))
 
 
 def _long_form(tables: Tables) -> DataFrame:
-    return cells_to_long(distinct_cells(_shown_cells(tables)), tables.read("wiki_project"))
+    return cells_to_long(distinct_cells(cube(tables, SHOWN)), tables.read("wiki_project"))

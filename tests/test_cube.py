@@ -7,6 +7,8 @@ from gapcube import BIRTH_YEAR, CITIZENSHIP, DEATH_YEAR, EVERYONE, GENDER, PROJE
 from gapcube.model import DIMENSIONS, grouping_name
 from gapcube.operators.coverage import coverage
 from gapcube.operators.cube import count_people, cube
+from gapcube.plans.metrics import store_metrics
+from gapcube.sources.warehouse import Warehouse
 from tests.odd_tables import odd_tables
 from tests.support import fill_row, rows_of
 
@@ -43,6 +45,29 @@ def test_a_population_may_depend_on_a_column_that_is_also_a_dimension(make_table
     assert rows_of(counts, "properties", "total") == [("", 1), ("569", 1)]
 
 
+@pytest.mark.parametrize("fill_ids", [[1], [1, 2]])
+def test_a_repeated_person_counts_once_for_one_fill_as_for_many(make_tables, fill_ids):
+    tables = make_tables(human=[(1, 1, 701, None, None, 1)] * 2, human_sitelink=[(1, 1, "a")])
+    assert rows_of(count_people(tables.at(fill_ids), PROJECT)) == [(1, 701, "a", 1)]
+
+
+def test_a_fine_grouping_is_pruned_exactly_without_its_pairs_being_shown(spark, odd_dir):
+    tables, grouping = TableFolder(spark, odd_dir), (PROJECT, GENDER, BIRTH_YEAR)
+    whole, pruned = (
+        cube(tables, CubeSpec(grouping, thresholds=thresholds, bias=CITIZENSHIP), [grouping])
+        for thresholds in ({}, {2: 1000, 3: 4})
+    )
+    assert rows_of(pruned) == rows_of(whole.where("total >= 4")) != []
+
+
+def test_stored_coverage_equals_that_of_the_raw_tables(spark, odd_dir):
+    warehouse, spec = Warehouse.working_copy(TableFolder(spark, odd_dir)), CubeSpec(DIMENSIONS, max_size=3)
+    store_metrics(warehouse, [8, 10, 11], spec)
+    stored = warehouse.at([8, 10, 11])
+    expected = coverage(stored, stored.read("fills"), spec)
+    assert rows_of(stored.read("metric_coverage"), *expected.columns) == rows_of(expected)
+
+
 def test_any_property_can_be_the_bias(make_tables):
     tables = make_tables(
         human=[(1, 1, 701, None, None, 0), (1, 2, None, None, None, 0)], human_sitelink=[(1, 1, "a"), (1, 2, "a")]

@@ -6,7 +6,7 @@ import pytest
 
 from gapcube import TableFolder, Warehouse
 from gapcube.operators.cube import cube
-from gapcube.queries import files, metrics, reports, snapshots
+from gapcube.queries import cells, files, metrics, reports, snapshots
 from gapcube.scratch import unique_name
 from tests.support import rows_of
 
@@ -37,7 +37,30 @@ def test_all_groupings_share_one_scan_per_table_and_one_aggregation(
 
 def test_coverage_reads_no_bridge_values(spark, small_dir, capsys):
     plan = plan_of(metrics.metric_coverage(spark, small_dir), capsys)
-    assert plan.count("ReadSchema: struct<fill_id:bigint,human_id:bigint>") == 3
+    assert len(re.findall("ReadSchema: struct<fill_id:bigint,human_id:bigint(?:,superclass:int)?>", plan)) == 3
+
+
+@pytest.mark.parametrize(
+    ("query", "filters"),
+    [
+        (cells.lookup_cells_range, ["GreaterThanOrEqual(year_of_birth,1900)", "LessThanOrEqual(year_of_birth,1999)"]),
+        (cells.lookup_cells_by_property, ["EqualTo(sitelink,velanwiki)", "EqualTo(country,1950)", "(gender,702)"]),
+        (cells.lookup_cells_positional, ["EqualTo(sitelink,velanwiki)"]),
+        (metrics.metric_five_dimensions, ["IsNotNull(year_of_birth)", "IsNotNull(year_of_death)"]),
+    ],
+)
+def test_conditions_on_cells_reach_the_scans(spark, small_dir, capsys, query, filters):
+    pushed = "".join(re.findall("PushedFilters: .*", plan_of(query(spark, small_dir), capsys)))
+    assert all(condition in pushed for condition in filters)
+
+
+def test_a_dimension_of_every_grouping_needs_no_outer_join(spark, small_dir, capsys):
+    assert "LeftOuter" not in plan_of(metrics.metric_five_dimensions(spark, small_dir), capsys)
+
+
+def test_the_project_type_is_tested_before_the_sitelinks_are_shuffled(spark, small_dir, capsys):
+    tree = plan_of(metrics.metric_by_project_type(spark, small_dir), capsys).split("\n\n")[0]
+    assert "Exchange" not in re.search("BroadcastHashJoin LeftSemi(.*?)Scan", tree, re.DOTALL)[1]
 
 
 def test_a_warehouse_prunes_the_partitions_of_other_fills(spark, small_dir, warehouse, capsys):

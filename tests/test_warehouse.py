@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from gapcube import TableFolder, Warehouse
 from gapcube.errors import FillError, IntegrityError
+from gapcube.operators.graph import shortest_paths
 from gapcube.plans.labels import append_labels, correct_labels, refresh_catalog
 from gapcube.schemas import SCHEMAS, table
 from gapcube.scratch import materialize, scratch_root
@@ -17,7 +18,7 @@ def labels(spark, *rows):
     return small_frame(spark, rows, SCHEMAS["entity_label"].ddl)
 
 
-def test_a_stored_label_wins_until_it_is_corrected(spark, warehouse):
+def test_a_stored_label_wins_until_it_is_corrected(spark, warehouse, capsys):
     first = labels(spark, (2, 1, 7, "en", "second"), (1, 1, 7, "en", None), (3, 1, 7, "EN", "other"))
     later = labels(spark, (4, 2, 7, "en", "older fix"), (5, 2, 7, "en", "fix"), (6, 2, 8, "en", "new"))
     for delivery in (first, later, first):
@@ -32,6 +33,8 @@ def test_a_stored_label_wins_until_it_is_corrected(spark, warehouse):
         (7, "en", "fix", 1),
         (8, "en", "new", 2),
     ]
+    warehouse.read("entity_label").explain()
+    assert "Aggregate" not in capsys.readouterr().out
 
 
 def test_a_failed_write_leaves_the_old_contents(spark, warehouse):
@@ -145,6 +148,14 @@ def test_staged_rows_lie_in_the_shared_folder(spark):
     assert {Path(urlparse(file).path).parents[1] for file in materialize(spark.range(3)).inputFiles()} == {root}
 
 
+def test_a_graph_search_keeps_only_its_last_pass(spark):
+    chain = materialize(spark.range(20).selectExpr("id AS src", "id + 1 AS dst"))
+    root = Path(urlparse(scratch_root(spark)).path)
+    before = set(root.iterdir())
+    assert shortest_paths(chain).count() == 210
+    assert before <= set(root.iterdir()) and len(set(root.iterdir()) - before) == 1
+
+
 def test_concurrent_actions_all_end_before_a_failure_is_raised(spark):
     counted = []
     with pytest.raises(ZeroDivisionError):
