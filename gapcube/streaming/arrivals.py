@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from gapcube.model import BRIDGED
-from gapcube.operators.keyed import first_per_key, stack, unstored
+from gapcube.operators.keyed import first_per_key, id_ranges, stack
 from gapcube.operators.people import PERSON_KEY, with_row_counts
 from gapcube.operators.projects import with_project
 from gapcube.schemas import SCHEMAS, table
@@ -18,16 +18,14 @@ from gapcube.scratch import temporary_path, write_table
 from gapcube.session import concurrently
 from gapcube.sources import snapshot_files as files
 from gapcube.sources.catalog import KeyedTable
-from gapcube.sources.tables import in_fills
-from gapcube.streaming.job import StreamJob, add_once, signed, upsert_once
+from gapcube.streaming.job import StreamJob, add_once, batch_stamp, first_sightings, upsert_once
 
 
 class ProjectMetrics(StreamJob):
     """Gender counts per fill and project, from a stream of sitelinks and the stored people.
 
-    A stream-static join would shuffle the people of every fill for each batch, and a stateful
-    deduplication would hold the largest table in the state store. Instead the links are kept in a table,
-    and a batch meets only the earlier links and the people of the fills that it is about.
+    A stream-static join would shuffle the people of every fill for each batch. Instead, a batch's new links are
+    staged, and meet only the people of their own fills and id ranges.
     """
 
     COUNTS = table(
@@ -42,35 +40,32 @@ class ProjectMetrics(StreamJob):
     )
 
     def _open_tables(self) -> None:
-        self.links = self._table("arrived_sitelink", SCHEMAS["human_sitelink"])
-        self.counts = self._table("project_metrics", self.COUNTS)
+        self.counts = self._counts("project_metrics", self.COUNTS)
 
     def start(self, sitelinks: DataFrame) -> StreamingQuery:
-        return self._start(sitelinks, self._store)
+        return self._start(first_sightings(sitelinks), self._store)
 
     def result(self) -> DataFrame:
         counts = with_project(self.counts.read(), self.warehouse.read("wiki_project"), "project_id")
         return counts.select(*self.COUNTS.key, "project_id", "total", "total_linked")
 
     def _store(self, batch: DataFrame, version: int) -> None:
-        upsert_once(self.links, batch.distinct(), version)
-        arrived, key = self.links.written_at(version), list(self.links.schema.key)
-        fill_ids = [row.fill_id for row in arrived.select("fill_id").distinct().collect()]
-        repeats = self.links.read(as_of=version - 1).where(in_fills(fill_ids)).join(arrived, key, "left_semi")
-        people = self.warehouse.at(fill_ids).read("human").where("gender IS NOT NULL")
-        counted = unstored(arrived, repeats, key).withColumnRenamed("human_id", "qid").join(people, PERSON_KEY)
-        deltas = counted.selectExpr(*self.COUNTS.key, "1L AS total", "IF(sitelink_count > 0, 1L, 0L) AS total_linked")
-        add_once(self.counts, deltas, version)
+        with temporary_path(self.warehouse.spark, "batch") as path:
+            links = write_table(batch.withColumnRenamed("human_id", "qid"), path)
+            fill_ids = [row.fill_id for row in links.select("fill_id").distinct().collect()]
+            people = self.warehouse.at(fill_ids).read("human").where(id_ranges(links, "qid"))
+            counted = links.join(people.where("gender IS NOT NULL"), PERSON_KEY)
+            deltas = counted.selectExpr(*self.COUNTS.key, "1 AS total", "IF(sitelink_count > 0, 1, 0) AS total_linked")
+            add_once(self.counts, deltas, version)
 
 
 class CitizenshipCoverage(StreamJob):
     """How many people of each fill and gender have a citizenship, from two independent streams.
 
-    A stream-stream join would keep every row of both sides. Here both are folded into one small row
-    of state per person, whose lowest and highest country tell none from one from several.
+    A stream-stream join would keep every row of both sides. Here both are folded into one small row of state per
+    person. It notes which batch brought each fact, and so also says what the person counted as before this one.
     """
 
-    PEOPLE = table(*PERSON_KEY, qid="bigint", fill_id="bigint", gender="bigint", sitelink_count="int", countries="int")
     COUNTS = table(
         "fill_id",
         "gender",
@@ -84,30 +79,32 @@ class CitizenshipCoverage(StreamJob):
     )
 
     def _open_tables(self) -> None:
-        self.people = self._table("citizenship_people", self.PEOPLE)
-        self.counts = self._table("citizenship_coverage", self.COUNTS)
+        self.counts = self._counts("citizenship_coverage", self.COUNTS)
 
     def start(self, human: DataFrame, citizenships: DataFrame) -> StreamingQuery:
         people = (
             stack([human.where("gender IS NOT NULL"), citizenships.withColumnRenamed("human_id", "qid")])
+            .withColumn("stamp", batch_stamp())
             .groupBy(*PERSON_KEY)
             .agg(
                 F.expr("max(gender) AS gender"),
                 F.expr("max(sitelink_count) AS sitelink_count"),
-                F.expr("IF(min(country) IS NULL, 0, IF(min(country) = max(country), 1, 2)) AS countries"),
+                F.expr("collect_set(struct(country, stamp)) AS arrivals"),
             )
+            .withColumn("now", batch_stamp())
+            .withColumn("earlier", F.filter("arrivals", lambda arrival: arrival["stamp"] != F.col("now")))
         )
-        return self._start(people.where("gender IS NOT NULL"), self._store)
+        # An arrival without a country is the person's own row.
+        moves = people.selectExpr("*", "stack(2, 1L, arrivals.country, -1L, earlier.country) AS (sign, held)")
+        counted = moves.where(F.exists("held", F.isnull))
+        return self._start(counted.withColumn("countries", F.size(F.array_distinct("held")) - 1), self._store)
 
     def result(self) -> DataFrame:
         summed = F.expr("IF(covered_with_count > 0, covered_sitelinks, NULL)")
         return self.counts.read().withColumn("covered_sitelinks", summed).drop("covered_with_count")
 
     def _store(self, batch: DataFrame, version: int) -> None:
-        upsert_once(self.people, batch, version)
-        now = self.people.written_at(version)
-        before = self.people.read(as_of=version - 1).join(now, PERSON_KEY, "left_semi")
-        deltas = signed(now, before).selectExpr(
+        deltas = batch.selectExpr(
             *self.COUNTS.key,
             "sign AS people",
             "IF(countries > 0, sign, 0) AS covered",

@@ -11,11 +11,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from gapcube.model import CITIZENSHIP, GENDER, PROJECT
 from gapcube.operators.changes import as_profiles, edited_since, newest_revisions
-from gapcube.operators.keyed import stack, unstored
+from gapcube.operators.keyed import id_ranges, stack, unstored
 from gapcube.operators.people import profiles
 from gapcube.operators.projects import with_unknown_code
-from gapcube.schemas import table
-from gapcube.streaming.job import StreamJob, add_once, signed, upsert_once
+from gapcube.schemas import PEOPLE_TABLES, table
+from gapcube.streaming.job import StreamJob, add_once, first_sightings, signed, upsert_once
 
 _REVISION = {"qid": "bigint", "revision_id": "bigint", "edited_at": "timestamp", "is_deleted": "boolean"}
 
@@ -51,29 +51,19 @@ class HourlyEdits(StreamJob):
     )
 
     def _open_tables(self) -> None:
-        self.counts = self._table("hourly_edits", self.SCHEMA)
+        self.counts = self._counts("hourly_edits", self.SCHEMA)
 
     def start(self, changes: DataFrame, late_after: timedelta = timedelta(hours=1)) -> StreamingQuery:
         # Streams have no distinct counts. Each delivery becomes a mark for its revision and one for its
-        # person, and a single deduplication lets the first mark of each through to a plain count.
+        # person, and only the first sighting of a mark is counted.
+        is_late = f"unix_micros(emitted_at) - unix_micros(edited_at) > {late_after // timedelta(microseconds=1)}"
         marks = changes.selectExpr(
             "timestamp_seconds(unix_seconds(edited_at) - pmod(unix_seconds(edited_at), 3600)) AS hour_start",
             "gender",
-            "is_deleted",
-            f"unix_micros(emitted_at) - unix_micros(edited_at) > {late_after // timedelta(microseconds=1)} AS is_late",
-            "stack(2, true, revision_id, false, qid) AS (is_revision, id)",
+            f"""stack(2, revision_id, 1, 0, int(is_deleted), int({is_late}), qid, 0, 1, 0, 0)
+                AS (id, revisions, people, deletions, late_revisions)""",
         )
-        counts = (
-            marks.dropDuplicates(["hour_start", "gender", "is_revision", "id"])
-            .groupBy("hour_start", "gender")
-            .agg(
-                F.expr("count_if(is_revision) AS revisions"),
-                F.expr("count_if(NOT is_revision) AS people"),
-                F.expr("count_if(is_revision AND is_deleted) AS deletions"),
-                F.expr("count_if(is_revision AND is_late) AS late_revisions"),
-            )
-        )
-        return self._start(counts, partial(upsert_once, self.counts))
+        return self._start(first_sightings(marks), partial(add_once, self.counts))
 
     def result(self) -> DataFrame:
         return self.counts.read()
@@ -119,8 +109,8 @@ class LiveMetrics(StreamJob):
     """The latest published fill's counts overall, by project and by country, kept current by the feed.
 
     The fill is counted once. After that a batch only moves its edited people out of their old cells
-    and into their new ones. Tables and checkpoint are named after the fill, so a newly published dump
-    starts afresh.
+    and into their new ones, and reads only their id ranges of the fill and of the earlier edits. Tables and
+    checkpoint are named after the fill, so a newly published dump starts afresh.
     """
 
     DIMENSIONS = (PROJECT, CITIZENSHIP)
@@ -142,7 +132,7 @@ class LiveMetrics(StreamJob):
         self.checkpoint = f"{self.checkpoint}/fill-{self.fill.fill_id}"
         suffix = str(self.fill.fill_id).replace("-", "_")
         self.people = self._table(f"live_people_{suffix}", self.PEOPLE)
-        self.counts = self._table(f"live_metrics_{suffix}", self.COUNTS)
+        self.counts = self._counts(f"live_metrics_{suffix}", self.COUNTS)
 
     def start(self, changes: DataFrame) -> StreamingQuery:
         if self.counts.version < 0:
@@ -155,12 +145,18 @@ class LiveMetrics(StreamJob):
         return self.counts.read().where("base_total > 0 OR live_total > 0")
 
     def _store(self, batch: DataFrame, version: int) -> None:
-        upsert_once(self.people, batch, version)
+        upsert_once(self.people, batch.sortWithinPartitions("qid"), version)
         now = self.people.written_at(version)
-        earlier_edits = self.people.read(as_of=version - 1)
+        edited, ranges = now.select("qid"), id_ranges(now, "qid")
+        earlier_edits = self.people.read(as_of=version - 1).where(ranges).join(edited, "qid", "left_semi")
+
+        def in_ranges(rows: DataFrame) -> DataFrame:
+            return rows.withColumnRenamed("human_id", "qid").where(ranges)
+
+        base = self.base.changed(dict.fromkeys(PEOPLE_TABLES, in_ranges))
         # Each edited person leaves the cells of their previous revision or, if this is their first, of the fill.
-        as_edited = earlier_edits.join(now.select("qid"), "qid", "left_semi").where("NOT is_deleted")
-        as_published = profiles(self.base, self.DIMENSIONS, among=unstored(now.select("qid"), earlier_edits, ["qid"]))
+        as_edited = earlier_edits.where("NOT is_deleted")
+        as_published = profiles(base, self.DIMENSIONS, among=unstored(edited, earlier_edits, ["qid"]))
         moves = self._cells(signed(now.where("NOT is_deleted"), stack([as_edited, as_published])))
         add_once(self.counts, moves.selectExpr(*self.COUNTS.key, "sign AS live_total"), version)
 

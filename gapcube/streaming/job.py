@@ -2,17 +2,20 @@
 
 No job sets a watermark, because a row must count however late it comes. State therefore lives as long
 as a job's checkpoint, and is kept on disk in RocksDB rather than on the executors' heaps.
+
+What a batch needs to know of earlier ones it takes from that state, by key. Counts are stored as each batch's
+changes and summed on reading, so writing them never reads the history either.
 """
 
 from __future__ import annotations
 
 import threading
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -68,6 +71,10 @@ class StreamJob(ABC):
         self._tables.append(self.warehouse.extra_table(name, schema, merge))
         return self._tables[-1]
 
+    def _counts(self, name: str, schema: TableSchema) -> KeyedTable:
+        """A table for :func:`add_once`."""
+        return self._table(name, schema, _summed)
+
     def _start(self, rows: DataFrame, store: Callable[[DataFrame, int], None]) -> StreamingQuery:
         """Run the stream, handing each batch's changed rows to ``store`` with a version counted from 1."""
 
@@ -98,11 +105,26 @@ def upsert_once(table: KeyedTable, rows: DataFrame, version: int) -> None:
 
 def add_once(table: KeyedTable, deltas: DataFrame, version: int) -> None:
     """Add signed amounts to the table's counts, which are all its columns outside the key."""
-    key = table.schema.key
-    sums = [F.expr(f"coalesce(sum({name}), 0) AS {name}") for name in table.schema.columns if name not in key]
-    stacked = stack([table.read(as_of=version - 1), deltas.withColumn("is_touched", F.lit(True))])
-    totals = stacked.groupBy(*key).agg(F.max("is_touched").alias("is_touched"), *sums)
-    upsert_once(table, totals.where("is_touched"), version)
+    upsert_once(table, _summed(table.schema.conform(deltas), table.schema.key), version)
+
+
+def _summed(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    sums = (F.expr(f"coalesce(sum({name}), 0) AS {name}") for name in rows.columns if name not in key)
+    return rows.groupBy(*key).agg(*sums)
+
+
+def batch_stamp() -> Column:
+    """A number that is the same for all rows of a batch, also when it is replayed, and differs between batches."""
+    return F.unix_micros(F.current_timestamp())
+
+
+def first_sightings(rows: DataFrame) -> DataFrame:
+    """Each distinct row of a stream, in the first batch that has it.
+
+    Unlike ``dropDuplicates``, this is an aggregation, so the copies of a hot row are merged before the shuffle.
+    """
+    stamped = rows.withColumn("stamp", batch_stamp()).groupBy(*rows.columns)
+    return stamped.agg(F.expr("min(stamp) = max(stamp) AS is_new")).where("is_new").drop("is_new")
 
 
 def signed(entering: DataFrame, leaving: DataFrame) -> DataFrame:

@@ -4,6 +4,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from gapcube import TableFolder, Warehouse
+from gapcube.operators.keyed import id_ranges
 from gapcube.queries import streams_sql
 from gapcube.scratch import scratch_path
 from gapcube.sources.catalog import KeyedTable
@@ -73,3 +74,26 @@ def test_state_settings_do_not_leak_into_the_session(spark, odd_dir, warehouse):
     query.awaitTermination()
     assert any("rocksdb" in name for name in query.lastProgress.stateOperators[0].customMetrics)
     assert all(spark.conf.get(key, None) is None for key in stream_job.STATE_DEFAULTS)
+
+
+@pytest.mark.parametrize(
+    ("kind", "streamed"), [(ProjectMetrics, ["human_sitelink"]), (CitizenshipCoverage, ["human", "human_country"])]
+)
+def test_a_batch_reads_nothing_that_earlier_batches_stored(spark, odd_dir, tmp_path, monkeypatch, kind, streamed):
+    rows, arriving, reads = odd_tables(), TableFolder(spark, str(tmp_path)), []
+    for name in streamed:
+        for piece in range(6):
+            write_rows(tmp_path / f"{name}.parquet" / f"{piece}.parquet", name, rows[name][piece::6])
+    job = kind(Warehouse.working_copy(TableFolder(spark, odd_dir)), scratch_path(spark, "checkpoint"))
+    monkeypatch.setattr(KeyedTable, "_rows_of", lambda table, versions: reads.append(table.name))
+    query = job.start(*(arriving.stream(name, files_per_batch=1) for name in streamed))
+    query.awaitTermination()
+    assert len(query.recentProgress) == 6 and reads == []
+    assert all(batch.stateOperators[0].numRowsUpdated <= batch.numInputRows for batch in query.recentProgress)
+
+
+def test_id_ranges_hold_every_id_and_skip_the_gaps(spark):
+    ids = spark.createDataFrame([(-(2**63),), (5,), (9,), (2**62,)], "qid bigint")
+    ranges = id_ranges(ids, "qid")
+    assert ids.where(ranges).count() == 4 and spark.range(-1000, 1000).toDF("qid").where(ranges).count() == 5
+    assert ids.where(id_ranges(ids.limit(0), "qid")).isEmpty()
