@@ -17,17 +17,21 @@ from gapcube.errors import FillError, GapcubeError, InputError
 from gapcube.fills import ids_of
 from gapcube.operators.snapshots import describe_fills
 from gapcube.plans import ingest, lifecycle, metrics, scheduled
+from gapcube.plans.archive import write_archive
 from gapcube.plans.delivery import deliver_fill
 from gapcube.plans.labels import export_maps, load_label_list, refresh_catalog
 from gapcube.plans.occupations import add_superclasses
 from gapcube.plans.recent_changes import merge_recent_changes
+from gapcube.plans.reconciliation import reconcile_feed
 from gapcube.plans.retention import purge_old_fills
+from gapcube.plans.seed import SeedList, seed_from_lists
 from gapcube.reports.audits import integrity
 from gapcube.scratch import discard_scratch
 from gapcube.session import build_session
 from gapcube.settings import Settings
 from gapcube.sources.jdbc import Database
 from gapcube.sources.landing import FolderLanding
+from gapcube.sources.lists import BRIDGE_COLUMNS, PEOPLE_COLUMNS, PEOPLE_LIST
 from gapcube.sources.tables import TableFolder
 from gapcube.sources.warehouse import Warehouse
 
@@ -84,6 +88,8 @@ class Commands:
         """Count a fill that was loaded by hand or merged from the feed, and switch readers over to it."""
         metrics.require_people(self.warehouse.fills()[fill_id])
         metrics.store_metrics(self.warehouse, [fill_id], self.settings.cube, self.settings.unknown_projects)
+        if self.settings.release_check:
+            lifecycle.require_plausible(self.warehouse, fill_id)
         print(f"published fill {lifecycle.publish(self.warehouse, fill_id).fill_id}")
 
     def retention(self, as_of: date | None, dry_run: bool) -> None:
@@ -106,6 +112,15 @@ class Commands:
         merge = merge_recent_changes(self.warehouse, TableFolder(self.spark, folder).read("human_change"))
         print(f"loaded fill {merge.fill.fill_id} of {merge.fill.dump_date}")
 
+    def reconcile(self, folder: str, output: str) -> None:
+        """Hold the table human_change of a folder against the next parsed dump, and write what the feed missed."""
+        changes = TableFolder(self.spark, folder).read("human_change")
+        reconcile_feed(self.warehouse, changes, self.landing, output).summary.orderBy("property_id").show()
+
+    def archive(self, folder: str) -> None:
+        """Write the published snapshots to a new folder, compactly, so that they can be restored after a purge."""
+        write_archive(self.warehouse, folder)
+
     def catalog(self) -> None:
         """Replace the project list and the label catalog from the hand-kept lists."""
         refresh_catalog(self.warehouse, self.landing)
@@ -130,6 +145,12 @@ class Commands:
         """Fill a new warehouse from a folder of Parquet tables."""
         self.warehouse.import_tables(TableFolder(self.spark, folder))
 
+    def lists(self, first_date: date, weeks: int, **paths: str | None) -> None:
+        """Fill a new warehouse with weekly snapshots from hand-made lists in the landing area."""
+        columns = {"human": PEOPLE_COLUMNS} | BRIDGE_COLUMNS
+        lists = {name: SeedList(self.landing.lines(path), columns[name]) for name, path in paths.items() if path}
+        print(f"published fills {ids_of(seed_from_lists(self.warehouse, lists, first_date, weeks))}")
+
     def fills(self, audit: bool) -> None:
         """List the snapshot versions."""
         listed = integrity(self.warehouse) if audit else describe_fills(self.warehouse.read("fills"))
@@ -165,6 +186,10 @@ def _parser() -> argparse.ArgumentParser:
     command(Commands.unused)
     command(Commands.superclasses).add_argument("--levels", type=int, default=1)
     command(Commands.changes).add_argument("folder")
+    reconcile = command(Commands.reconcile)
+    reconcile.add_argument("folder")
+    reconcile.add_argument("output")
+    command(Commands.archive).add_argument("folder")
     command(Commands.catalog)
     labels = command(Commands.labels)
     labels.add_argument("path")
@@ -172,6 +197,13 @@ def _parser() -> argparse.ArgumentParser:
     command(Commands.export).add_argument("folder")
     command(Commands.deliver, dated=True).add_argument("connection", type=Path, help="a file like config/readers.toml")
     command(Commands.seed).add_argument("folder")
+    lists = command(Commands.lists)
+    lists.add_argument("first_date", type=date.fromisoformat)
+    lists.add_argument("--weeks", type=int, default=1)
+    lists.add_argument("--people", dest="human", default=PEOPLE_LIST, metavar="PATH")
+    for bridge, columns in BRIDGE_COLUMNS.items():
+        person, value = columns.values()
+        lists.add_argument(f"--{value}", dest=bridge, metavar="PATH", help=f"a list of {person} and {value}")
     command(Commands.fills).add_argument("--audit", action="store_true", help="show each fill's faults instead")
     return parser
 

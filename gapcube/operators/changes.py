@@ -18,6 +18,11 @@ def edited_since(changes: DataFrame, day: date) -> DataFrame:
     return changes.where(f"edited_at >= TIMESTAMP '{day.isoformat()} 00:00:00Z'")
 
 
+def edited_before(changes: DataFrame, day: date) -> DataFrame:
+    """The revisions made before 00:00 UTC of the day."""
+    return changes.where(f"edited_at < TIMESTAMP '{day.isoformat()} 00:00:00Z'")
+
+
 def as_profiles(changes: DataFrame) -> DataFrame:
     """Give revisions the shape of profiles: clean sorted arrays, and a ``sitelink_count`` to match."""
     cleaned = changes.withColumns({prop.list_column: sorted_set(prop.list_column) for prop in BRIDGED})

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gapcube.fills import Fill, ids_of
-from gapcube.model import BRIDGED, INSTANCE_OF, PROPERTIES, Property
+from gapcube.model import INSTANCE_OF, PROPERTIES, Property
 from gapcube.operators.keyed import stack
 from gapcube.sources.tables import Tables
 
@@ -35,13 +35,13 @@ def fill_id_array(fills: Sequence[Fill]) -> str:
     return f"CAST(array({', '.join(map(str, ids_of(fills)))}) AS array<bigint>)"
 
 
-def fact_events(tables: Tables, series: Sequence[Fill]) -> DataFrame:
+def fact_events(tables: Tables, series: Sequence[Fill], properties: Sequence[Property] = PROPERTIES) -> DataFrame:
     """A row wherever a fact ``appears`` or disappears: ``qid``, ``property_id``, ``fact_value``, ``fill_id``.
 
     ``position`` is that fill's place in the series, and every fact of the first fill appears at 0.
     Bridge rows are facts only in the fills that hold their person.
     """
-    singles = [prop for prop in PROPERTIES if not prop.bridge]
+    singles = [prop for prop in properties if not prop.bridge]
     own = ", ".join([f"{INSTANCE_OF}, '{PRESENCE}'", *(f"{prop.id}, string({prop.column})" for prop in singles)])
     facts = [
         _timelines(tables, "human", series, *(prop.column for prop in singles)).selectExpr(
@@ -51,7 +51,8 @@ def fact_events(tables: Tables, series: Sequence[Fill]) -> DataFrame:
             _timelines(tables, prop.bridge, series, prop.column).selectExpr(
                 *_PERSON, "held", f"{prop.id} AS property_id", f"string({prop.column}) AS fact_value"
             )
-            for prop in BRIDGED
+            for prop in properties
+            if prop.bridge
         ),
     ]
     present = f"bit_or(IF(property_id = {INSTANCE_OF}, held, 0)) OVER (PARTITION BY qid, first)"
@@ -109,7 +110,7 @@ def project_churn(tables: Tables, series: Sequence[Fill]) -> DataFrame:
     )
 
 
-def fact_intervals(tables: Tables, series: Sequence[Fill]) -> DataFrame:
+def fact_intervals(tables: Tables, series: Sequence[Fill], properties: Sequence[Property] = PROPERTIES) -> DataFrame:
     """Each fact about a person, once per unbroken run of fills that hold it.
 
     A fact's appearances and disappearances alternate, so a run ends at the fact's next event.
@@ -117,7 +118,7 @@ def fact_intervals(tables: Tables, series: Sequence[Fill]) -> DataFrame:
     listed = ", ".join(f"'{fill.dump_date}'" for fill in series)
     dates = f"CAST(array({listed}) AS array<date>)"
     return (
-        fact_events(tables, series)
+        fact_events(tables, series, properties)
         .selectExpr("*", "lead(position) OVER (PARTITION BY qid, property_id, fact_value ORDER BY position) AS ends")
         .where("appears")
         .selectExpr(
@@ -132,7 +133,9 @@ def fact_intervals(tables: Tables, series: Sequence[Fill]) -> DataFrame:
     )
 
 
-def restore_profiles(intervals: DataFrame, series: Sequence[Fill], wanted: Sequence[Fill]) -> DataFrame:
+def restore_profiles(
+    intervals: DataFrame, series: Sequence[Fill], wanted: Sequence[Fill], properties: Sequence[Property] = PROPERTIES
+) -> DataFrame:
     """The people of the wanted fills, rebuilt from the :func:`fact_intervals` of their series alone."""
     fill_ids = fill_id_array(series)
     run = f"slice({fill_ids}, int(array_position({fill_ids}, first_fill_id)), fill_count)"
@@ -141,7 +144,7 @@ def restore_profiles(intervals: DataFrame, series: Sequence[Fill], wanted: Seque
         own = f"CAST(IF(property_id = {prop.id}, fact_value, NULL) AS {prop.data_type})"
         return f"sort_array(collect_list({own}))" if prop.bridge else f"max({own})"
 
-    values = {prop.list_column or prop.column: F.expr(value(prop)) for prop in PROPERTIES}
+    values = {prop.list_column or prop.column: F.expr(value(prop)) for prop in properties}
     return (
         intervals.selectExpr("*", f"explode(array_intersect({run}, {fill_id_array(wanted)})) AS fill_id")
         .groupBy("qid", "fill_id")

@@ -22,6 +22,9 @@ from gapcube.sources.lists import snapshot_list
 from gapcube.sources.snapshot_files import FILE_NAMES, LABEL_LANG, LABELS, LAYOUTS, Layout, parse_lines, rejected_lines
 from gapcube.sources.warehouse import Warehouse
 
+# Each fill numbers its labels in a range of its own, so that ``load_seq`` follows the order of the fills.
+LABELS_PER_FILL = 1 << 40
+
 
 class FileReport(NamedTuple):
     """What became of a file's lines; the last four counts sum to the first."""
@@ -91,7 +94,8 @@ def _load_file(warehouse: Warehouse, fill_id: int, layout: Layout, lines: DataFr
     )
     table = warehouse.table(layout.table)
     if layout == LABELS:
-        rows = _against_all_labels(rows, table.read())
+        first_seq = LABELS_PER_FILL * sum(fill.fill_id <= fill_id for fill in warehouse.fills())
+        rows = _against_all_labels(rows.withColumn("load_seq", F.col("line_no") + first_seq), table.read())
     else:
         rows = table.by_bucket(_against_own_fill(rows, table.open_for_append([fill_id]), layout.key))
     # No shuffle may follow: only in the writing stage is each task's count taken exactly once.
@@ -118,7 +122,7 @@ def _against_all_labels(rows: DataFrame, labels: DataFrame) -> DataFrame:
     """Mark the entities that have a ``stored`` label, and those whose label came from another line or fill."""
     origins = labels.where(F.col("lang") == LABEL_LANG).selectExpr("qid", "struct(fill_id, load_seq) AS stored")
     return (
-        rows.selectExpr("*", f"'{LABEL_LANG}' AS lang", "line_no AS load_seq")
+        rows.selectExpr("*", f"'{LABEL_LANG}' AS lang")
         .join(origins, "qid", "left")
         .withColumn("stored_by_another", F.expr("coalesce(stored != struct(fill_id, load_seq), false)"))
     )
@@ -128,7 +132,11 @@ def load_list(
     warehouse: Warehouse, lines: DataFrame, table: str, columns: Mapping[str, str], fill_ids: Sequence[int]
 ) -> None:
     """Load one hand-made list into each of the fills. ``columns`` maps table columns to header names."""
-    rows = snapshot_list(lines, table, columns)
+    store_in_fills(warehouse, table, snapshot_list(lines, table, columns), fill_ids)
+
+
+def store_in_fills(warehouse: Warehouse, table: str, rows: DataFrame, fill_ids: Sequence[int]) -> None:
+    """Add the same rows, one per key, to each of the fills that lacks them."""
     targets = F.explode(F.lit(list(fill_ids)).cast("array<bigint>"))
     warehouse.table(table).insert_missing(rows.withColumn("fill_id", targets), fill_ids)
 

@@ -5,8 +5,9 @@ from collections.abc import Callable, Mapping
 from datetime import UTC, date, datetime
 from typing import Any
 
-from gapcube.errors import FillError
+from gapcube.errors import FillError, IntegrityError
 from gapcube.fills import COMPACT_DATE, Fill, FillState, FillType
+from gapcube.reports.audits import release_check
 from gapcube.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -65,6 +66,16 @@ def describe_error(error: BaseException) -> str:
     return f"{type(error).__name__}: {error}".splitlines()[0]
 
 
+def require_plausible(warehouse: Warehouse, fill_id: int) -> None:
+    """Refuse a fill that is empty, or that has shrunk or shifted against the snapshot before it."""
+    dump_date = warehouse.fills()[fill_id].dump_date
+    baseline = [fill.fill_id for fill in warehouse.series() if fill.dump_date < dump_date][-1:]
+    found = release_check(warehouse.at([*baseline, fill_id])).where(f"fill_id = {fill_id:d}").first()
+    if found.verdict not in ("ok", "first"):
+        sizes = f"{found.people} people after {found.baseline_people}"
+        raise IntegrityError(f"fill {fill_id} fails the release check as {found.verdict}, with {sizes}")
+
+
 def publish(warehouse: Warehouse, fill_id: int) -> Fill:
     """Publish the fill and supersede its date's other live fills, in one write."""
     fill = warehouse.fills()[fill_id]

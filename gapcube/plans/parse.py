@@ -1,4 +1,4 @@
-"""From an upstream JSON dump to the six files of a snapshot."""
+"""From an upstream JSON dump to the six files of a snapshot, and to the properties that describe each person."""
 
 from datetime import date
 from functools import partial
@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 
 from gapcube.errors import InputError
 from gapcube.model import PERSON_CLASS
-from gapcube.scratch import materialize_counting
+from gapcube.scratch import materialize, release
 from gapcube.session import concurrently
-from gapcube.sources.entity_dump import parse_entities, snapshot_rows
+from gapcube.sources.entity_dump import dump_states, items, parse_entities, snapshot_rows
 from gapcube.sources.landing import FolderLanding, dump_files, parsed_folder
 from gapcube.sources.snapshot_files import format_lines
 
@@ -20,37 +20,65 @@ def parse_dump(
 ) -> str:
     """Write those of the date's six files that are not yet complete, and return their folder.
 
-    The JSON is decoded once, into a narrow staged table from which all files are written. More than
-    ``max_unreadable`` lines that are no entity fail the job before it writes a file, because a damaged
-    dump would otherwise be published as a drop in every count.
+    The JSON is decoded once, into a narrow staged table from which all files are written. A dump that lacks
+    one of its brackets, or has more than ``max_unreadable`` lines that are no entity, fails the job before it
+    writes a file, because it would otherwise be published as a drop in every count.
     """
     folder = parsed_folder(dump_date)
-    missing = landing.missing_files(folder)
-    if not missing:
+    if not landing.missing_files(folder):
         return folder
-    dump = dump_files(landing.listing()).where(F.col("dump_date") == dump_date).agg(F.min("file_path")).first()[0]
+    of_date = dump_files(landing.listing("dumps")).where(F.col("dump_date") == dump_date)
+    dump = of_date.agg(F.min("file_path")).first()[0]
     if dump is None:
         raise InputError(f"there is no dump of {dump_date}")
-    parsed = parse_entities(_spread(landing.text(dump).toDF("line_text")), person_class)
-    entities, unreadable = materialize_counting(parsed, "unreadable IS NOT NULL")
-    if unreadable > max_unreadable:
-        raise InputError(f"{dump} has {unreadable} unreadable lines")
+    entities = _decode(landing.ordered_lines(dump), person_class)
+    state = dump_states(entities).first()
+    if state is None or not state.is_whole:
+        raise InputError(f"{dump} is cut off: it does not run from a line [ to a line ]")
+    if state.unreadable_lines > max_unreadable:
+        raise InputError(f"{dump} has {state.unreadable_lines} unreadable lines")
+    _write_files(entities, landing, folder)
+    return folder
+
+
+def parse_whole_dumps(lines: DataFrame, output: FolderLanding, person_class: int = PERSON_CLASS) -> list[date]:
+    """Write the six files for every date with a whole dump among a table of lines, and return those dates.
+
+    Dumps that are cut off are passed over. Unreadable lines are set aside in ``unreadable.txt``.
+    """
+    entities = _decode(lines, person_class)
+    whole = dump_files(dump_states(entities).where("is_whole")).groupBy("dump_date").agg(F.min("file_path"))
+    dumps = dict(whole.collect())
+    for dump_date, dump in dumps.items():
+        _write_files(entities.where(F.col("file_path") == dump), output, parsed_folder(dump_date))
+    return sorted(dumps)
+
+
+def described_people(lines: DataFrame, person_class: int = PERSON_CLASS) -> DataFrame:
+    """The people of every whole dump among the lines: ``file_path``, ``qid``, ``gender`` and ``property_ids``."""
+    columns = ["file_path", "qid", "gender", "property_ids"]
+    entities = materialize(
+        parse_entities(lines, person_class).select(*columns, "line_no", "is_person", "bracket", "unreadable")
+    )
+    whole = [row.file_path for row in dump_states(entities).where("is_whole").collect()]
+    return materialize(items(entities.where(F.col("file_path").isin(whole))).where("is_person").select(*columns))
+
+
+def _decode(lines: DataFrame, person_class: int) -> DataFrame:
+    return materialize(parse_entities(lines, person_class).drop("property_ids"))
+
+
+def _write_files(entities: DataFrame, landing: FolderLanding, folder: str) -> None:
+    missing, distinct = landing.missing_files(folder), materialize(items(entities))
     outputs = {
         layout.file_name: format_lines(rows, layout)
-        for layout, rows in snapshot_rows(entities).items()
+        for layout, rows in snapshot_rows(distinct).items()
         if layout.file_name in missing
     }
-    if unreadable:
-        outputs["unreadable.txt"] = entities.select("unreadable").dropna()
+    outputs["unreadable.txt"] = entities.select("unreadable").dropna()
     # Appending to what a stopped run left can only repeat lines, and the loader skips repeated keys.
     writes = (
         partial(rows.write.mode("append").text, f"{landing.root}/{folder}/{name}") for name, rows in outputs.items()
     )
     concurrently(landing.spark, *writes)
-    return folder
-
-
-def _spread(lines: DataFrame) -> DataFrame:
-    """Gzip cannot be split. Where the dump has few parts, share out its lines before the costly decoding."""
-    tasks = lines.sparkSession.sparkContext.defaultParallelism
-    return lines if 2 * len(lines.inputFiles()) >= tasks else lines.repartition(tasks)
+    release(distinct)

@@ -6,7 +6,7 @@ from datetime import UTC, date, datetime
 from gapcube.errors import FillError
 from gapcube.fills import Fill, FillState, ids_of
 from gapcube.plans.ingest import load_folder
-from gapcube.plans.lifecycle import open_fill, publish, run_stages
+from gapcube.plans.lifecycle import open_fill, publish, require_plausible, run_stages
 from gapcube.plans.metrics import missing_results, require_people, store_metrics
 from gapcube.plans.occupations import add_superclasses
 from gapcube.plans.parse import parse_dump
@@ -16,8 +16,13 @@ from gapcube.sources.landing import FolderLanding, Landing, parsed_folder
 from gapcube.sources.snapshot_files import FILE_NAMES
 from gapcube.sources.warehouse import Warehouse
 
-JOB = "scheduled"
+JOB, RELOAD_JOB = "scheduled", "reload"
 STEPS = ("parse", "load", "metrics", "publish", "retention")
+RELOAD_STEPS = ("load", "metrics", "publish")
+
+# These tables gain a partition with every fill, and are merged once they have this many.
+GROWING_TABLES = ("cell", "cell_long", "entity_label", "property_set", "property_set_long")
+COMPACT_AFTER = 16
 
 
 def run(
@@ -32,8 +37,9 @@ def run(
     """Build and publish one snapshot, then purge old ones. Returns its fill, or None if no dump is new.
 
     Without a forced ``dump_date``, a run that stopped is finished first; otherwise the earliest dump
-    after the last published one is taken. A date that already has a live fill is refused unless
-    ``settings.overwrite`` is set, in which case the old version stays published until the new one is.
+    after the last published one is taken. A date that already has a published fill is refused unless
+    ``settings.overwrite`` is set, in which case the old version stays published until the new one is. A date
+    that another job is building is always refused.
 
     ``steps`` runs just the named steps, even if they ran before. A ``backfill`` never purges, and
     where the date already has a fill it adds that fill's missing metrics. ``as_of`` is the day from
@@ -48,14 +54,20 @@ def run(
     fill = _choose_fill(warehouse, landing, settings, dump_date, planned, backfill)
     if fill is None:
         return None
-    wanted = steps or _open_steps(fill) or ["metrics"]
+    wanted = steps or _open_steps(fill, JOB) or ["metrics"]
     return _run_steps(warehouse, landing, settings, fill, [step for step in planned if step in wanted], as_of)
 
 
 def reload_date(warehouse: Warehouse, landing: Landing, settings: Settings, dump_date: date) -> Fill:
-    """Load a corrected parse as a new version of its date and switch readers over. Nothing is purged."""
-    fill = _choose_fill(warehouse, landing, settings, dump_date, ["load", "metrics", "publish"], backfill=False)
-    return _run_steps(warehouse, landing, settings, fill, _open_steps(fill))
+    """Load a corrected parse as a new version of its date and switch readers over. Nothing is purged.
+
+    Only a version that an earlier reload left building is finished. Any other fill of the date may hold rows
+    from before the correction, and is superseded.
+    """
+    building = (fill for fill in warehouse.fills().live_on(dump_date) if fill.state is FillState.BUILDING)
+    fill = next((fill for fill in building if fill.opened_by == RELOAD_JOB), None)
+    fill = fill or _open_version(warehouse, landing, settings, dump_date, RELOAD_JOB, RELOAD_STEPS, "explicit")
+    return _run_steps(warehouse, landing, settings, fill, _open_steps(fill, RELOAD_JOB))
 
 
 def _choose_fill(
@@ -69,25 +81,39 @@ def _choose_fill(
     """The fill to work on: one that this job left unfinished, the one to backfill, or a new one."""
     fills = warehouse.fills().dumps()
     for fill in fills:
-        if _open_steps(fill) and forced in (None, fill.dump_date):
+        if _open_steps(fill, JOB) and forced in (None, fill.dump_date):
             return fill
     dump_date = forced or landing.next_dump_date(fills)
     if dump_date is None:
         return None
-    live = fills.live_on(dump_date)
-    if live and backfill:
+    if backfill and fills.live_on(dump_date):
         return fills.resolve(dump_date)
+    if building := fills.on_date(dump_date, FillState.BUILDING):
+        raise FillError(f"another job is building fill {building.fill_id} of {dump_date}")
+    detection_type = "explicit" if forced else "dumpfiles_poll"
+    return _open_version(warehouse, landing, settings, dump_date, JOB, planned, detection_type)
+
+
+def _open_version(
+    warehouse: Warehouse,
+    landing: Landing,
+    settings: Settings,
+    dump_date: date,
+    job: str,
+    planned: Sequence[str],
+    detection_type: str,
+) -> Fill:
+    live = warehouse.fills().dumps().live_on(dump_date)
     if live and not settings.overwrite:
         raise FillError(f"{dump_date} already has the fills {ids_of(live)}; set overwrite to load a new version")
     if "parse" not in planned:
         landing.require_complete(parsed_folder(dump_date, settings.subset))
-    detection_type = "explicit" if forced else "dumpfiles_poll"
-    return open_fill(warehouse, dump_date, JOB, detection_type=detection_type, steps=planned, extant_csvs=FILE_NAMES)
+    return open_fill(warehouse, dump_date, job, detection_type=detection_type, steps=planned, extant_csvs=FILE_NAMES)
 
 
-def _open_steps(fill: Fill) -> list[str]:
-    """The steps that this job planned for the fill and has not finished."""
-    if fill.opened_by != JOB or fill.state is FillState.SUPERSEDED:
+def _open_steps(fill: Fill, job: str) -> list[str]:
+    """The steps that the job planned for the fill and has not finished."""
+    if fill.opened_by != job or fill.state is FillState.SUPERSEDED:
         return []
     return [step for step in fill.detail["steps"] if not fill.has_finished(step)]
 
@@ -118,10 +144,14 @@ def _run_steps(
     def publish_if_complete() -> None:
         if missing_results(warehouse, [fill_id], settings.cube):
             raise FillError(f"fill {fill_id} cannot be published before all its metrics are stored")
+        if settings.release_check:
+            require_plausible(warehouse, fill_id)
         publish(warehouse, fill_id)
 
     def retention() -> None:
         purge_old_fills(warehouse, as_of or datetime.now(UTC).date(), settings.keep_days, settings.max_purged_fills)
+        for name in GROWING_TABLES:
+            warehouse.table(name).compact(COMPACT_AFTER)
 
     actions = {"parse": parse, "load": load, "metrics": metrics, "publish": publish_if_complete, "retention": retention}
     return run_stages(warehouse, fill_id, {step: actions[step] for step in steps})

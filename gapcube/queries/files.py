@@ -1,23 +1,33 @@
 """Finding, checking and reading the files in the landing area."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from gapcube.operators.keyed import stack
+from gapcube.plans.parse import described_people, parse_whole_dumps
 from gapcube.plans.retention import KEEP_DAYS
 from gapcube.queries.jobs import RUN_DATE
-from gapcube.scratch import scratch_path
-from gapcube.sources.landing import TableLanding, dump_dates, folder_expiry, folder_status
+from gapcube.reports.properties import person_properties, property_coverage
+from gapcube.scratch import scratch_path, write_table
+from gapcube.session import small_frame
+from gapcube.sources.landing import FolderLanding, TableLanding, dump_dates, folder_expiry, folder_status, parsed_folder
 from gapcube.sources.snapshot_files import (
     LABEL_LANG,
     LABELS,
+    LAYOUTS,
     PAIR_LAYOUTS,
     PEOPLE,
     Layout,
     faulty_lines,
     load_dated_files,
+    parse_lines,
 )
 from gapcube.sources.tables import TableFolder
 
+_PARSED_LINE = """dump_date date, file_name string, qid bigint, value string,
+                  gender bigint, year_of_birth int, sitelink_count int"""
+
 
 def discover_dumps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dates with a usable upstream dump, which of them are new, and which one to load next."""
@@ -37,6 +47,20 @@ def parser_output_expiry(spark: SparkSession, data_dir: str) -> DataFrame:
     return folder_expiry(validate_dump_folders(spark, data_dir), fills, RUN_DATE, KEEP_DAYS)
 
 
+def parse_entity_dump(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Parse every whole JSON dump into its six files, and return each line of those as the loader reads it."""
+    output = FolderLanding(spark, scratch_path(spark, "landing"))
+    dates = parse_whole_dumps(TableFolder(spark, data_dir).read("dump_line"), output)
+    lines = [_parsed_lines(output, dump_date, layout) for dump_date in dates for layout in LAYOUTS]
+    return stack([small_frame(spark, [], _PARSED_LINE), *lines])
+
+
+def person_property_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write which properties describe each person of every whole dump, and report how far each covers each gender."""
+    people = described_people(TableFolder(spark, data_dir).read("dump_line"))
+    return property_coverage(people, write_table(person_properties(people), scratch_path(spark, "person_property")))
+
+
 def load_people_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """The people of every dated folder as typed rows; a person's first line wins."""
     return _load(spark, data_dir, PEOPLE)[PEOPLE]
@@ -64,3 +88,12 @@ def malformed_line_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _load(spark: SparkSession, data_dir: str, *layouts: Layout) -> dict[Layout, DataFrame]:
     return load_dated_files(TableFolder(spark, data_dir).read("file_line"), layouts, scratch_path(spark, "quarantine"))
+
+
+def _parsed_lines(landing: FolderLanding, dump_date: date, layout: Layout) -> DataFrame:
+    qid, *others = layout.fields
+    values = others if layout == PEOPLE else [f"string({others[0]}) AS value"]
+    lines = landing.text(f"{parsed_folder(dump_date)}/{layout.file_name}").toDF("line_text")
+    return parse_lines(lines, layout).selectExpr(
+        f"DATE '{dump_date}' AS dump_date", f"'{layout.file_name}' AS file_name", f"{qid} AS qid", *values
+    )

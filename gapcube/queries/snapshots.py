@@ -4,16 +4,20 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gapcube.fills import COMPACT_DATE
-from gapcube.operators.history import changed_people, fact_intervals, project_churn, restore_profiles
+from gapcube.fills import COMPACT_DATE, ids_of
+from gapcube.operators.history import changed_people, fact_intervals, project_churn
 from gapcube.operators.people import profiles
 from gapcube.operators.projects import unknown_codes
 from gapcube.operators.snapshots import describe_fills, read_at_dates, rows_per_fill, with_totals
-from gapcube.plans.retention import KEEP_DAYS
+from gapcube.plans.archive import restore, write_archive
+from gapcube.plans.reconciliation import reconcile_feed
+from gapcube.plans.retention import purge_old_fills
 from gapcube.queries.jobs import RUN_DATE
 from gapcube.reports.audits import cardinalities, integrity, release_check
 from gapcube.scratch import scratch_path, write_table
+from gapcube.sources.landing import TableLanding
 from gapcube.sources.tables import TableFolder
+from gapcube.sources.warehouse import Warehouse
 
 
 def read_latest_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -80,10 +84,17 @@ def person_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def restore_expired_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the history table, then rebuild from it alone the published snapshots that retention would purge."""
-    tables = TableFolder(spark, data_dir)
-    expired = tables.fills().expired(RUN_DATE, KEEP_DAYS)
-    return restore_profiles(person_history(spark, data_dir), tables.series(), expired)
+    """Archive a working copy, purge all its expired fills, and rebuild the published ones from the archive alone."""
+    warehouse, archive = Warehouse.working_copy(TableFolder(spark, data_dir)), scratch_path(spark, "archive")
+    write_archive(warehouse, archive)
+    purged = purge_old_fills(warehouse, RUN_DATE, max_fills=len(ids_of(warehouse.fills())))
+    return restore(spark, archive, ids_of(purged))
+
+
+def feed_dump_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each fact that the feed or the next dump changes in the latest snapshot, and whether the two agree on it."""
+    tables, folder = TableFolder(spark, data_dir), scratch_path(spark, "reconciliation")
+    return reconcile_feed(tables, tables.read("human_change"), TableLanding(tables), folder).differences
 
 
 def snapshot_release_check(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,5 +1,6 @@
 """The snapshot reads, checks and comparisons of :mod:`gapcube.queries.snapshots` in DuckDB SQL."""
 
+from gapcube.queries.files_sql import DISCOVER_DUMPS, LOAD_BRIDGE_CSVS, LOAD_PEOPLE_CSV
 from gapcube.queries.shared_sql import FILLS, LATEST, PROPERTY_IDS, PUBLISHED, SERIES, people_with, values_of
 
 READ_LATEST_SNAPSHOT = f"""
@@ -118,7 +119,7 @@ FROM run LEFT JOIN series ON pos = next_pos"""
 
 RESTORE_EXPIRED_SNAPSHOTS = f"""
 SELECT fill_id, qid, {values_of("sitelink")} AS sitelinks, gender, {values_of("country")} AS countries,
-       {values_of("occupation")} AS occupations, year_of_birth, year_of_death
+       {values_of("occupation")} AS occupations, year_of_birth, year_of_death, sitelink_count
 FROM human WHERE fill_id IN (SELECT fill_id FROM {PUBLISHED} WHERE dump_date < '2024-02-12' AND deleted_date IS NULL)"""
 
 SNAPSHOT_RELEASE_CHECK = f"""
@@ -139,3 +140,45 @@ SELECT * EXCLUDE (shift), if(people > 0 AND baseline_people > 0, shift, NULL) AS
        CASE WHEN people = 0 THEN 'empty' WHEN baseline_fill_id IS NULL THEN 'first'
             WHEN people < 0.95 * baseline_people THEN 'shrunk' WHEN shift > 0.02 THEN 'shifted' ELSE 'ok' END AS verdict
 FROM compared"""
+
+
+def _facts_of(people: str, links: str) -> str:
+    return f"""
+        SELECT qid, 31 AS property_id, 'person' AS fact_value FROM {people}
+        UNION SELECT qid, 21, gender::VARCHAR FROM {people} WHERE gender IS NOT NULL
+        UNION SELECT qid, 569, year_of_birth::VARCHAR FROM {people} WHERE year_of_birth IS NOT NULL
+        UNION FROM ({links}) link(qid, property_id, value) SEMI JOIN {people} USING (qid) WHERE value IS NOT NULL"""
+
+
+def _for_each_bridge(select: str) -> str:
+    bridges = [(0, "sitelink", "sitelinks"), (27, "country", "countries"), (106, "occupation", "occupations")]
+    return " UNION ALL ".join(select.format(id=id_, column=column, array=array) for id_, column, array in bridges)
+
+
+_STORED_LINKS = _for_each_bridge("SELECT human_id, {id}, {column}::VARCHAR FROM human_{column} NATURAL JOIN latest")
+_EDITED_LINKS = _for_each_bridge("SELECT qid, {id}, unnest({array})::VARCHAR FROM edit")
+_DUMPED_LINKS = _for_each_bridge("SELECT owner_id, {id}, pair_value FROM pair WHERE target = 'human_{column}'")
+
+FEED_DUMP_RECONCILIATION = f"""
+WITH next AS (SELECT dump_date, strftime(dump_date, '%Y%m%d') AS folder FROM ({DISCOVER_DUMPS}) WHERE is_next),
+latest AS (SELECT fill_id, dump_date FROM fills WHERE fill_id = {LATEST}),
+edit AS (
+    FROM human_change
+    WHERE epoch(edited_at) >= (SELECT epoch(dump_date) FROM latest)
+      AND epoch(edited_at) < (SELECT epoch(dump_date) FROM next)
+    QUALIFY row_number() OVER (PARTITION BY qid ORDER BY edited_at DESC, revision_id DESC) = 1),
+stored AS (FROM human SEMI JOIN latest USING (fill_id)),
+revised AS (FROM edit WHERE NOT is_deleted),
+dumped AS (FROM ({LOAD_PEOPLE_CSV}) SEMI JOIN next USING (folder)),
+pair AS (FROM ({LOAD_BRIDGE_CSVS}) SEMI JOIN next USING (folder)),
+base AS ({_facts_of("stored", _STORED_LINKS)}),
+feed AS (FROM base ANTI JOIN edit USING (qid) UNION ({_facts_of("revised", _EDITED_LINKS)})),
+dump AS ({_facts_of("dumped", _DUMPED_LINKS)}),
+held AS (
+    SELECT qid, property_id, fact_value, string_agg(state, '' ORDER BY state) AS states
+    FROM (SELECT *, 'b' AS state FROM base UNION ALL SELECT *, 'f' FROM feed UNION ALL SELECT *, 'd' FROM dump)
+    GROUP BY ALL)
+SELECT qid, property_id, fact_value, if(states LIKE 'b%', 'removed', 'added') AS change_type,
+       CASE WHEN states IN ('b', 'df') THEN 'caught' WHEN states IN ('d', 'bf') THEN 'missed' ELSE 'unconfirmed' END
+       AS outcome, revision_id
+FROM held LEFT JOIN edit USING (qid) WHERE states != 'bdf' AND EXISTS (FROM next)"""

@@ -82,6 +82,7 @@ INPUT_TABLES = {
     "entity_claim": table(subject="bigint", property_id="int", claim_value="string"),
     "file_listing": table("file_path", file_path="string", is_readable="boolean", modified_at="timestamp"),
     "file_line": table("file_path", "line_no", file_path="string", line_no="bigint", line_text="string"),
+    "dump_line": table("file_path", "line_no", file_path="string", line_no="bigint", line_text="string"),
     "human_change": table(
         "revision_id",
         revision_id="bigint",

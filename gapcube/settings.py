@@ -27,6 +27,7 @@ class Settings:
     max_unreadable_lines: int = 0
     superclass_levels: int = 0
     unknown_projects: UnknownProjects = UnknownProjects.KEEP
+    release_check: bool = False
     keep_days: int = KEEP_DAYS
     max_purged_fills: int = MAX_FILLS_PER_RUN
     cube: CubeSpec = STANDARD_CUBE

@@ -1,8 +1,11 @@
-"""The knowledge base's JSON dump: one array with an entity on each line.
+"""The knowledge base's JSON dump: a line ``[``, an entity on each further line, and a line ``]``.
 
 An entity has an ``id``, ``labels`` by language, ``sitelinks`` by project code and ``claims`` by property,
 where a statement's value is ``mainsnak.datavalue.value`` with an entity ``id`` or a ``time``. Only the
 declared parts are decoded; the reader skips the rest, which is most of every line.
+
+A property's preferred statements count if it has any, and otherwise its normal ones. An item that occurs
+twice is as its first line says.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -11,6 +14,7 @@ from pyspark.sql import functions as F
 from gapcube.functions.collections import sorted_set
 from gapcube.functions.text import entity_number, signed_year
 from gapcube.model import BIRTH_YEAR, CITIZENSHIP, GENDER, INSTANCE_OF, OCCUPATION, PERSON_CLASS, SUBCLASS_OF
+from gapcube.operators.keyed import first_per_key
 from gapcube.sources import snapshot_files as files
 
 _VALUE = "struct<id: string, time: string>"
@@ -23,22 +27,30 @@ _ENTITY = f"""
     sitelinks map<string, struct<site: string>>,
     claims struct<{", ".join(f"P{property_id}: {_STATEMENTS}" for property_id in _READ_PROPERTIES)}>"""
 
+# Every property, without its values, whose types differ.
+_ALL_CLAIMS = "claims map<string, array<struct<rank: string, mainsnak: struct<snaktype: string>>>>"
+
 
 def parse_entities(lines: DataFrame, person_class: int = PERSON_CLASS) -> DataFrame:
-    """One narrow row per item in the dump, and one with only ``unreadable`` set per line that is no entity.
+    """One narrow row per line that is not blank, with its ``file_path`` and ``line_no``.
 
-    Deprecated statements and malformed values are ignored. Of several genders the lowest id counts,
-    and of several dates the earliest year.
+    It has an item's facts, or a ``bracket``, or as ``unreadable`` the text of a line that is neither and no other
+    entity. Malformed values are ignored. Of several genders the lowest id counts, and of several dates the
+    earliest year. A person's ``property_ids`` take a second pass over the line, unless that column is dropped.
     """
     # The reader stops at the end of the entity, so the comma after it needs no trimming.
     entity = F.from_json("line_text", _ENTITY, {"columnNameOfCorruptRecord": "misfit"})
-    entities = lines.where("trim(line_text) NOT IN ('', '[', ']')").withColumn("entity", entity)
+    bracket = F.when(F.trim("line_text").isin("[", "]"), F.trim("line_text"))
+    entities = lines.where("trim(line_text) != ''").withColumns({"entity": entity, "bracket": bracket})
     # The reader keeps what it can of a line that does not fit. That is right for an empty map written as
     # a list, but not for half an entity, so such a line counts only if it is valid JSON.
     is_readable = F.isnotnull("entity.id") & (F.isnull("entity.misfit") | F.json_object_keys("line_text").isNotNull())
+    is_person = F.array_contains(_entities(INSTANCE_OF), person_class)
     return entities.select(
+        "file_path",
+        "line_no",
         F.when(is_readable, entity_number("entity.id")).alias("qid"),
-        F.array_contains(_entities(INSTANCE_OF), person_class).alias("is_person"),
+        is_person.alias("is_person"),
         F.array_min(_entities(GENDER.id)).alias("gender"),
         F.array_min(F.transform(_values(BIRTH_YEAR.id)["time"], signed_year)).alias("year_of_birth"),
         _entities(CITIZENSHIP.id).alias("countries"),
@@ -46,28 +58,60 @@ def parse_entities(lines: DataFrame, person_class: int = PERSON_CLASS) -> DataFr
         _entities(SUBCLASS_OF).alias("parents"),
         sorted_set(F.map_keys("entity.sitelinks")).alias("sitelinks"),
         F.col(f"entity.labels.{files.LABEL_LANG}.value").alias("label_text"),
-        F.when(~is_readable, F.col("line_text")).alias("unreadable"),
+        F.when(is_person, _property_ids()).alias("property_ids"),
+        "bracket",
+        F.when(~is_readable & F.isnull("bracket"), F.col("line_text")).alias("unreadable"),
     )
 
 
-def snapshot_rows(entities: DataFrame) -> dict[files.Layout, DataFrame]:
-    """The rows of each of the six files. An entity carries all its facts, so nothing is shuffled."""
-    items = entities.where("qid IS NOT NULL")
-    people = items.where("is_person")
+def dump_states(entities: DataFrame) -> DataFrame:
+    """Per ``file_path``: whether it ``is_whole``, from bracket to bracket, and its ``unreadable_lines``."""
+    ends = "min_by(bracket, line_no) <=> '[' AND max_by(bracket, line_no) <=> ']'"
+    return entities.groupBy("file_path").agg(
+        F.expr(f"{ends} AS is_whole"), F.count("unreadable").alias("unreadable_lines")
+    )
+
+
+def items(entities: DataFrame) -> DataFrame:
+    """Each dump's items, once each."""
+    rows = entities.where("qid IS NOT NULL").drop("bracket", "unreadable")
+    return first_per_key(rows, ["qid", "file_path"], ["line_no"]).drop("line_no")
+
+
+def snapshot_rows(dump_items: DataFrame) -> dict[files.Layout, DataFrame]:
+    """The rows of each of the six files. An item carries all its facts, so nothing is shuffled."""
+    people = dump_items.where("is_person")
     return {
         files.PEOPLE: people.withColumn("sitelink_count", F.size("sitelinks")),
         files.COUNTRIES: people.selectExpr("qid AS human_id", "explode(countries) AS country"),
         files.OCCUPATIONS: people.selectExpr("qid AS human_id", "explode(occupations) AS occupation"),
         files.SITELINKS: people.selectExpr("qid AS human_id", "explode(sitelinks) AS sitelink"),
-        files.LABELS: items.where("label_text IS NOT NULL"),
-        files.PARENTS: items.selectExpr("qid AS occupation", "explode(parents) AS parent"),
+        files.LABELS: dump_items.where("label_text IS NOT NULL"),
+        files.PARENTS: dump_items.selectExpr("qid AS occupation", "explode(parents) AS parent"),
     }
 
 
+def _counting(statements: Column) -> Column:
+    has_preferred = F.array_contains(statements["rank"], "preferred")
+    return F.when(has_preferred, F.filter(statements, lambda statement: statement["rank"] == "preferred")).otherwise(
+        F.filter(statements, lambda statement: statement["rank"] == "normal")
+    )
+
+
 def _values(property_id: int) -> Column:
-    current = f"filter(entity.claims.P{property_id}, statement -> NOT statement.rank <=> 'deprecated')"
-    return F.expr(f"{current}.mainsnak.datavalue.value")
+    return _counting(F.col(f"entity.claims.P{property_id}"))["mainsnak"]["datavalue"]["value"]
 
 
 def _entities(property_id: int) -> Column:
     return sorted_set(F.transform(_values(property_id)["id"], entity_number))
+
+
+def _property_ids() -> Column:
+    """The properties for which a counting statement gives a value, of whatever type."""
+
+    def is_held(name: Column, statements: Column) -> Column:
+        has_value = F.array_contains(_counting(statements)["mainsnak"]["snaktype"], "value")
+        return name.rlike(r"\AP[0-9]{1,9}\z") & has_value
+
+    held = F.map_keys(F.map_filter(F.from_json("line_text", _ALL_CLAIMS)["claims"], is_held))
+    return sorted_set(F.transform(held, lambda name: F.substring(name, 2, 9).cast("int")))

@@ -35,17 +35,22 @@ class Landing(ABC):
     """Files under ``dumps/``, ``parsed/<yyyyMMdd>[/<subset>]/``, ``catalog/`` and ``import/``."""
 
     @abstractmethod
-    def listing(self) -> DataFrame:
-        """The ``file_path``, relative to the area, of every readable file."""
+    def listing(self, folder: str = "") -> DataFrame:
+        """The ``file_path``, relative to the area, of every readable file in or below a folder."""
 
     @abstractmethod
     def lines(self, path: str) -> DataFrame:
         """One file as ``file_path``, ``line_no`` (unique and ascending) and ``line_text``."""
 
+    def ordered_lines(self, path: str) -> DataFrame:
+        """Like :meth:`lines`, for a reader that only compares values of ``line_no`` and does not need numbers."""
+        return self.lines(path)
+
     def missing_files(self, folder: str) -> list[str]:
         """Those of a snapshot's six files that the folder lacks. An empty file is present."""
         wanted = {f"{folder}/{name}": name for name in FILE_NAMES}
-        present = {row.file_path for row in self.listing().where(F.col("file_path").isin(list(wanted))).collect()}
+        found = self.listing(folder).where(F.col("file_path").isin(list(wanted)))
+        present = {row.file_path for row in found.collect()}
         return sorted(name for path, name in wanted.items() if path not in present)
 
     def require_complete(self, folder: str) -> None:
@@ -54,14 +59,14 @@ class Landing(ABC):
 
     def newest_parsed_date(self) -> date:
         """The greatest date that has a parser output folder, complete or not."""
-        newest = _parsed_files(self.listing()).where("NOT is_subset").agg(F.max("dump_date")).first()[0]
+        newest = _parsed_files(self.listing("parsed")).where("NOT is_subset").agg(F.max("dump_date")).first()[0]
         if newest is None:
             raise InputError("there is no dated folder under parsed/")
         return newest
 
     def next_dump_date(self, fills: Fills) -> date | None:
         """The earliest dump after the last published one, so that no dump is skipped."""
-        newer = dump_files(self.listing()).where(F.col("dump_date") > _published_until(fills))
+        newer = dump_files(self.listing("dumps")).where(F.col("dump_date") > _published_until(fills))
         return newer.agg(F.min("dump_date")).first()[0]
 
 
@@ -71,8 +76,9 @@ class TableLanding(Landing):
     def __init__(self, tables: Tables):
         self._tables = tables
 
-    def listing(self) -> DataFrame:
-        return self._tables.read("file_listing").where("is_readable").select("file_path")
+    def listing(self, folder: str = "") -> DataFrame:
+        readable = self._tables.read("file_listing").where("is_readable").select("file_path")
+        return readable.where(F.col("file_path").startswith(f"{folder}/")) if folder else readable
 
     def lines(self, path: str) -> DataFrame:
         return self._tables.read("file_line").where(F.col("file_path") == path)
@@ -88,19 +94,32 @@ class FolderLanding(Landing):
         self.spark = spark
         self.root = str(root).rstrip("/")
 
-    def listing(self) -> DataFrame:
+    def listing(self, folder: str = "") -> DataFrame:
         # Spark's own file sources leave out empty files, which are valid here.
-        file_system, root = hadoop_path(self.spark, self.root)
+        file_system, top = hadoop_path(self.spark, f"{self.root}/{folder}")
 
-        def walk(folder, relative: str) -> Iterator[str]:
-            entries = {status.getPath().getName(): status for status in file_system.listStatus(folder)}
-            if "_SUCCESS" in entries and "." in folder.getName():
+        def walk(directory, relative: str) -> Iterator[str]:
+            # Asking for the mark alone spares listing the many parts of a file that Spark wrote.
+            if "." in directory.getName() and file_system.exists(directory.suffix("/_SUCCESS")):
                 yield relative.rstrip("/")
                 return
-            for name, status in entries.items():
+            for status in file_system.listStatus(directory):
+                name = status.getPath().getName()
                 yield from walk(status.getPath(), f"{relative}{name}/") if status.isDirectory() else [relative + name]
 
-        return small_frame(self.spark, [(path,) for path in walk(root, "")], "file_path string")
+        paths = walk(top, f"{folder}/" if folder else "") if file_system.exists(top) else []
+        return small_frame(self.spark, [(path,) for path in paths], "file_path string")
+
+    def ordered_lines(self, path: str) -> DataFrame:
+        """The lines in the order of their part, split and place, which needs no pass to count them.
+
+        Gzip cannot be split, so the lines of a file in few parts are shared out before any costly decoding.
+        """
+        place = "struct(_metadata.file_name, _metadata.file_block_start, monotonically_increasing_id() AS id)"
+        lines = self.text(path).selectExpr(f"{place} AS line_no", "value AS line_text")
+        tasks = self.spark.sparkContext.defaultParallelism
+        spread = lines if 2 * len(lines.inputFiles()) >= tasks else lines.repartition(tasks)
+        return spread.withColumn("file_path", F.lit(path))
 
     def text(self, path: str) -> DataFrame:
         """One file as the column ``value``, for a reader that does not need the order of its lines."""

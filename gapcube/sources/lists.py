@@ -2,10 +2,13 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
+from gapcube.functions.escapes import NULL_MARKER
 from gapcube.functions.ids import content_id
 from gapcube.functions.text import strict_integer, uri_entity_number
+from gapcube.model import BRIDGED
 from gapcube.operators.keyed import first_per_key, stack
 from gapcube.schemas import SCHEMAS
 from gapcube.sources.landing import Landing
@@ -21,6 +24,7 @@ PEOPLE_LIST = "import/people.tsv"
 # Table columns, each with its name in the header of the list.
 PROJECT_COLUMNS = {"code": "code", "project_type": "type", "label_text": "label", "url": "url"}
 PEOPLE_COLUMNS = {"qid": "id", "gender": "gender", "year_of_birth": "birthyear", "sitelink_count": "sitelinks"}
+BRIDGE_COLUMNS = {prop.bridge: {"human_id": "human", prop.column: prop.column} for prop in BRIDGED}
 
 # The export column of two-letter country codes, and the pseudo-language under which they are stored.
 ISO_LANG = "iso_3166_1"
@@ -77,9 +81,16 @@ def label_list(lines: DataFrame) -> DataFrame:
 
 
 def snapshot_list(lines: DataFrame, table: str, columns: Mapping[str, str]) -> DataFrame:
-    """A list as typed rows of a per-fill table, without the fill. A key's first line wins whole."""
+    """A list as typed rows of a per-fill table, without the fill. A key's first line wins whole.
+
+    A line is dropped if a part of its key is missing, no valid integer, or the null marker of the parser's files.
+    """
     schema = SCHEMAS[table]
     key = list(schema.key[1:])
-    numbers = {name: strict_integer(name, schema.columns[name]) for name in columns if schema.columns[name] != "string"}
-    records = read_tsv(lines, columns).withColumns(numbers).dropna(subset=key)
+
+    def typed(name: str) -> Column:
+        data_type = schema.columns[name]
+        return F.nullif(name, F.lit(NULL_MARKER)) if data_type == "string" else strict_integer(name, data_type)
+
+    records = read_tsv(lines, columns).withColumns({name: typed(name) for name in columns}).dropna(subset=key)
     return first_per_key(records, key, ["line_no"]).drop("line_no")

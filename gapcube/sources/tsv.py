@@ -1,12 +1,11 @@
 """Hand-kept lists: tab-separated files with a header and without quoting."""
 
-import logging
 from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-log = logging.getLogger(__name__)
+from gapcube.errors import InputError
 
 
 def read_tsv(
@@ -16,12 +15,15 @@ def read_tsv(
 
     ``columns`` maps each result column to its name in the header, so the file's own order does not
     matter. ``constants`` are added to every record and override file columns. An empty or missing
-    field is null, as is a column that the header lacks; 'NA' is a value like any other.
+    field is null; 'NA' is a value like any other. A file without lines has no records.
+
+    Raises :class:`InputError` at once if the header lacks a column.
     """
     header = lines.orderBy("line_no").first()
     names = header.line_text.split("\t") if header else []
-    if absent := sorted(set(columns.values()) - set(names)):
-        log.warning("the header lacks the columns %s, which are read as null", absent)
+    absent = sorted({name for column, name in columns.items() if column not in (constants or {})} - set(names))
+    if header and absent:
+        raise InputError(f"the header of {header.file_path} lacks {', '.join(absent)}")
 
     def field(name: str) -> Column:
         if name not in names:

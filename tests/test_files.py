@@ -8,6 +8,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from gapcube import TableFolder
+from gapcube.errors import InputError
 from gapcube.functions.text import compact_date, entity_number, signed_year, strict_integer
 from gapcube.queries.files import parser_output_expiry, validate_dump_folders
 from gapcube.session import small_frame
@@ -81,8 +82,10 @@ def test_rejected_lines_are_quarantined_as_they_came(spark, tmp_path):
 
 def test_lists_are_read_by_header_name_and_constants_win(spark):
     lines = lines_of(spark, "list.tsv", ["lang\tcode\tcode", "fr\tNA\tsecond\textra", "\t", "de"])
-    records = read_tsv(lines, {"src": "code", "lang": "lang", "note": "absent"}, {"lang": "en"})
-    assert rows_of(records) == [(2, "NA", "en", None), (3, None, "en", None), (4, None, "en", None)]
+    records = read_tsv(lines, {"src": "code", "lang": "lang", "note": "absent"}, {"lang": "en", "note": "n"})
+    assert rows_of(records) == [(2, "NA", "en", "n"), (3, None, "en", "n"), (4, None, "en", "n")]
+    with pytest.raises(InputError, match="list.tsv lacks Code"):
+        read_tsv(lines, {"src": "Code"})
     assert read_tsv(lines.limit(0), {"src": "code"}).isEmpty()
 
 
@@ -98,6 +101,7 @@ def test_a_folder_numbers_lines_across_splits_and_lists_empty_files(spark, tmp_p
         spark, tmp_path / "a [b]", {"big.csv": [f"{n:050d}" for n in range(60_000)], "sub/empty.csv": []}
     )
     assert rows_of(landing.listing()) == [("big.csv",), ("sub/empty.csv",)]
+    assert rows_of(landing.listing("sub")) == [("sub/empty.csv",)] and landing.listing("absent").isEmpty()
     assert landing.text("big.csv").rdd.getNumPartitions() > 1
     assert rows_of(landing.lines("big.csv"), "line_no", "int(line_text)") == [(n + 1, n) for n in range(60_000)]
     assert landing.lines("sub/empty.csv").isEmpty()

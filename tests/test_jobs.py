@@ -12,13 +12,15 @@ from gapcube import CITIZENSHIP, DEATH_YEAR, PROJECT, CubeSpec, Warehouse
 from gapcube.cli import main
 from gapcube.errors import FillError, InputError, IntegrityError, UnknownPropertySetError
 from gapcube.fills import FillState, FillType, ids_of
-from gapcube.model import BIRTH_YEAR, EVERYONE
+from gapcube.functions import ids
+from gapcube.model import BIRTH_YEAR, EVERYONE, OCCUPATION
 from gapcube.operators import dictionaries
+from gapcube.operators.cube import count_people
 from gapcube.operators.lookups import stored_metrics
 from gapcube.operators.projects import UnknownProjects
 from gapcube.plans import ingest, metrics, scheduled
 from gapcube.plans.delivery import deliver_fill
-from gapcube.plans.labels import refresh_catalog
+from gapcube.plans.labels import load_label_list, refresh_catalog
 from gapcube.plans.lifecycle import open_fill
 from gapcube.plans.occupations import add_superclasses
 from gapcube.plans.parse import parse_dump
@@ -30,7 +32,7 @@ from gapcube.sources.jdbc import Database
 from gapcube.sources.landing import FolderLanding
 from gapcube.sources.snapshot_files import FILE_NAMES
 from gapcube.sources.warehouse import SNAPSHOT_TABLES
-from tests.support import fill_row, reopened, rows_of, stopping_at, write_landing
+from tests.support import fill_row, lines_of, reopened, rows_of, stopping_at, write_landing
 
 DAY = date(2024, 4, 29)
 SMALL_CUBE = CubeSpec((PROJECT,), (EVERYONE,))
@@ -126,10 +128,44 @@ def test_named_steps_cannot_skip_what_they_depend_on_and_a_backfill_purges_nothi
     assert states(warehouse) == ["published"] and warehouse.read("metric_coverage").count() == 14
 
 
-def test_a_building_fill_of_another_job_is_refused(warehouse, landing):
+@pytest.mark.parametrize("overwrite", [False, True])
+def test_a_building_fill_of_another_job_is_refused(warehouse, landing, overwrite):
     open_fill(warehouse, DAY, "ingest")
     with pytest.raises(FillError):
-        scheduled.run(warehouse, landing, Settings())
+        scheduled.run(warehouse, landing, Settings(overwrite=overwrite))
+
+
+@pytest.mark.parametrize("stopped_in", ["purge_old_fills", "store_metrics"])
+def test_a_reload_after_a_stopped_run_loads_the_correction_and_purges_nothing(
+    spark, warehouse, landing, tmp_path, stopped_in
+):
+    settings = Settings(cube=SMALL_CUBE, overwrite=True)
+    open_fill(warehouse, date(2020, 1, 1), "test")
+    with stopping_at(scheduled, stopped_in):
+        scheduled.run(warehouse, landing, settings)
+    warehouse = reopened(warehouse)
+    corrected = landing_with(spark, tmp_path, SNAPSHOT | {"human.csv": ["1,703,1950,2"]})
+    assert scheduled.reload_date(warehouse, corrected, settings, DAY).fill_id == 3
+    assert states(warehouse) == ["building", "superseded", "published"]
+    assert rows_of(warehouse.read("human"), "fill_id", "gender") == [(2, 701), (2, 702), (3, 703)]
+    assert not any(fill.is_purged for fill in warehouse.fills())
+
+
+def test_the_release_check_keeps_a_shrunken_snapshot_from_being_published(spark, warehouse, tmp_path):
+    settings, later = Settings(cube=SMALL_CUBE, release_check=True), date(2024, 5, 6)
+    scheduled.reload_date(warehouse, landing_with(spark, tmp_path), settings, DAY)
+    landing = landing_with(spark, tmp_path, SNAPSHOT | {"human.csv": ["1,701,1950,2"]}, "parsed/20240506")
+    with pytest.raises(IntegrityError, match="shrunk"):
+        scheduled.run(warehouse, landing, settings, later)
+    assert states(warehouse) == ["published", "building"]
+
+
+def test_labels_are_numbered_in_the_order_of_their_delivery(spark, warehouse, tmp_path):
+    ingest.ingest(warehouse, landing_with(spark, tmp_path, SNAPSHOT | {"label.csv": ["1,a", "2,b"]}))
+    ingest.ingest(warehouse, landing_with(spark, tmp_path, SNAPSHOT | {"label.csv": ["3,c"]}, "parsed/20240506"))
+    load_label_list(warehouse, lines_of(spark, "labels.tsv", ["id\tlabel\tlang", "4\td\ten"]))
+    numbered = dict(rows_of(warehouse.read("entity_label"), "load_seq", "label_text"))
+    assert list(numbered.values()) == ["a", "b", "c", "d"]
 
 
 def test_an_incomplete_folder_fails_before_any_write(spark, warehouse, tmp_path):
@@ -170,12 +206,12 @@ def test_a_new_version_takes_over_only_when_it_is_complete(spark, warehouse, lan
 
 
 def test_retention_takes_the_oldest_few_and_finishes_a_half_purged_fill(make_tables, warehouse):
-    ids = range(1, 9)
+    numbers = range(1, 9)
     source = make_tables(
-        fills=[fill_row(n, f"2024-02-{13 - n:02d}", active=True) for n in ids],
-        human=[(n, 1, 701, None, None, 1) for n in ids],
-        human_sitelink=[(n, 1, "a") for n in ids],
-        occupation_parent=[(n, 1, 2) for n in ids],
+        fills=[fill_row(n, f"2024-02-{13 - n:02d}", active=True) for n in numbers],
+        human=[(n, 1, 701, None, None, 1) for n in numbers],
+        human_sitelink=[(n, 1, "a") for n in numbers],
+        occupation_parent=[(n, 1, 2) for n in numbers],
     )
     warehouse.import_tables(source)
     metrics.backfill(warehouse, SMALL_CUBE)
@@ -219,12 +255,26 @@ def test_equal_values_of_different_properties_are_different_cells(one_person):
         stored_metrics(one_person, [PROJECT, CITIZENSHIP, BIRTH_YEAR])
 
 
-def test_an_id_that_would_stand_for_two_cells_stops_the_job(one_person, monkeypatch):
-    monkeypatch.setattr(dictionaries, "content_id", lambda key: F.lit(1).cast("bigint"))
-    metrics.generate(one_person, CubeSpec(()))
-    with pytest.raises(IntegrityError, match="stands for"):
-        metrics.generate(one_person, CubeSpec((CITIZENSHIP,)))
-    assert one_person.read("cell").count() == 1
+def test_cells_whose_hashes_collide_get_distinct_ids_and_keep_them(make_tables, monkeypatch):
+    for module in (dictionaries, ids):
+        monkeypatch.setattr(module, "content_id", lambda key: F.when(key.contains("|"), 1).otherwise(F.crc32(key)))
+    people = [(fill_id, 1, 701, None, None, 1) for fill_id in (1, 2, 3)]
+    links = [(2, 1, "b"), (2, 1, "c"), (3, 1, "a"), (3, 1, "c")]
+    warehouse, known = Warehouse.working_copy(make_tables(human=people, human_sitelink=links)), set()
+    for fill_id, size in [(1, 1), (2, 3), (3, 4)]:
+        metrics.store_metrics(warehouse, [fill_id], SMALL_CUBE)
+        before, known = known, set(rows_of(warehouse.read("cell"), "aggregations_id", "sitelink"))
+        assert before <= known and len(dict(known)) == len(known) == size
+        assert set(rows_of(warehouse.read("metric"), "aggregations_id", "sitelink")) == known
+    assert warehouse.read("cell_long").count() == 7
+
+
+def test_a_fill_without_new_cells_leaves_the_cell_dictionaries_unwritten(make_tables):
+    warehouse = Warehouse.working_copy(make_tables(human=[(fill_id, 1, 701, 1950, None, 1) for fill_id in (1, 2)]))
+    for fill_id in (1, 2):
+        metrics.store_metrics(warehouse, [fill_id])
+        assert warehouse.table("cell").version == warehouse.table("cell_long").version == 0
+    assert warehouse.read("metric").count() == 8
 
 
 def test_unknown_projects_can_be_refused_or_dropped(one_person):
@@ -234,13 +284,21 @@ def test_unknown_projects_can_be_refused_or_dropped(one_person):
     assert rows_of(one_person.read("metric"), "sitelink") == [(None,), ("1950",)]
 
 
+def catalog_lists(code_column: str) -> dict[str, list[str]]:
+    projects = [f"{code_column}\ttype\tlabel\turl", "1950", "new"]
+    return {"catalog/project.tsv": projects, "catalog/country_iso.tsv": [], "catalog/gender_labels.tsv": []}
+
+
+def test_a_misspelt_header_leaves_the_project_table_alone(spark, one_person, tmp_path):
+    with pytest.raises(InputError, match="lacks code"):
+        refresh_catalog(one_person, write_landing(spark, tmp_path, catalog_lists("Code")))
+    assert rows_of(one_person.read("wiki_project"), "project_id", "code") == [(9, "1950")]
+
+
 def test_a_project_that_is_listed_later_is_encoded_in_its_stored_cells(spark, one_person, tmp_path):
     metrics.generate(one_person, SMALL_CUBE)
-    lists = {
-        "catalog/project.tsv": ["code", "1950", "new"], "catalog/country_iso.tsv": [], "catalog/gender_labels.tsv": []
-    }
     assert rows_of(one_person.read("cell_long").where("property_id = 0"), "cell_value") == [(None,), (9,)]
-    refresh_catalog(one_person, write_landing(spark, tmp_path, lists))
+    refresh_catalog(one_person, write_landing(spark, tmp_path, catalog_lists("code")))
     encoded = rows_of(one_person.read("cell_long").where("property_id = 0"), "cell_value")
     assert encoded == rows_of(one_person.read("wiki_project"), "project_id")
 
@@ -251,6 +309,15 @@ def test_superclasses_are_added_once(one_person):
     assert held == [(50, 1), (51, 1), (60, 3), (61, 2)]
 
 
+def test_inherited_occupations_count_only_on_request(one_person, make_tables):
+    before = rows_of(count_people(one_person, OCCUPATION))
+    add_superclasses(one_person)
+    assert rows_of(count_people(one_person, OCCUPATION)) == before
+    assert rows_of(count_people(one_person.with_inherited_occupations(), OCCUPATION)) == [*before, (1, 701, 61, 1)]
+    merged = one_person.at([merge_recent_changes(one_person, make_tables().read("human_change")).fill.fill_id])
+    assert rows_of(merged.read("human_occupation"), "occupation", "superclass") == [(50, None), (51, None), (60, None)]
+
+
 def test_merging_the_same_feed_again_finishes_the_same_fill(one_person, make_tables):
     at = datetime(2024, 4, 24, 23, tzinfo=UTC)
     revision = (5, 2, at, at, False, 702, None, None, [30], None, ["a", "a"])
@@ -363,8 +430,17 @@ def test_the_command_line_publishes_a_fill_that_was_loaded_by_hand(spark, wareho
     assert states(warehouse) == ["published"] and reopened(warehouse).read("human").count() == 2
 
 
-def test_a_dump_that_was_cut_off_is_refused_unless_allowed(spark, tmp_path):
-    write_dump(tmp_path, f"[\n{ENTITIES[1]},\n{ENTITIES[0][: ENTITIES[0].index('}}') + 2]}")
+@pytest.mark.parametrize("text", [f"[\n{ENTITIES[1]},\n", f"{ENTITIES[1]}\n]\n", ""], ids=["end", "start", "all"])
+def test_a_dump_that_was_cut_off_is_never_published(spark, one_person, tmp_path, text):
+    write_dump(tmp_path, text)
+    with pytest.raises(InputError, match="cut off"):
+        scheduled.run(one_person, FolderLanding(spark, str(tmp_path)), Settings(max_unreadable_lines=9))
+    assert one_person.fills().latest().fill_id == 1 and not (tmp_path / "parsed").exists()
+
+
+def test_a_damaged_line_is_refused_unless_allowed_and_an_items_first_line_wins(spark, tmp_path):
+    half, again = ENTITIES[0][: ENTITIES[0].index("}}") + 2], entity(2, P31=["Q500"], P21=["Q701"])
+    write_dump(tmp_path, f"[\n{ENTITIES[1]},\n{half}\n{again}\n]\n")
     landing = FolderLanding(spark, str(tmp_path))
     with pytest.raises(InputError, match="1 unreadable"):
         parse_dump(landing, DAY)
