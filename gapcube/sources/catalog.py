@@ -161,9 +161,10 @@ class FillTable(CatalogTable):
         return super()._arrangement()
 
     def _in_file_order(self, rows: DataFrame) -> DataFrame:
-        """Give each property set row groups of its own, which a reader of another set can skip."""
+        """Give each property set, or range of people, row groups of its own, which readers of others can skip."""
+        order = "properties_id" if "properties_id" in self.schema.columns else self.schema.person
         rows = self._layout.conform(rows)
-        return rows.sortWithinPartitions("fill_id", "properties_id") if "properties_id" in self.schema.columns else rows
+        return rows.sortWithinPartitions("fill_id", order) if order else rows
 
     def _register(self, fill_ids: Sequence[int]) -> None:
         # IF NOT EXISTS is not enough: the in-memory catalog would point an existing partition back at its old folder.

@@ -147,18 +147,20 @@ class LiveMetrics(StreamJob):
     def _store(self, batch: DataFrame, version: int) -> None:
         upsert_once(self.people, batch.sortWithinPartitions("qid"), version)
         now = self.people.written_at(version)
-        edited, ranges = now.select("qid"), id_ranges(now, "qid")
-        earlier_edits = self.people.read(as_of=version - 1).where(ranges).join(edited, "qid", "left_semi")
+        moves = self._cells(signed(now.where("NOT is_deleted"), self.counted_before(now.select("qid"), version)))
+        add_once(self.counts, moves.selectExpr(*self.COUNTS.key, "sign AS live_total"), version)
+
+    def counted_before(self, edited: DataFrame, version: int) -> DataFrame:
+        """Some people as the counts had them before a batch: by their previous revision, or else by the fill."""
+        ranges = id_ranges(edited, "qid")
 
         def in_ranges(rows: DataFrame) -> DataFrame:
             return rows.withColumnRenamed("human_id", "qid").where(ranges)
 
+        revised = in_ranges(self.people.read(as_of=version - 1)).join(edited, "qid", "left_semi")
         base = self.base.changed(dict.fromkeys(PEOPLE_TABLES, in_ranges))
-        # Each edited person leaves the cells of their previous revision or, if this is their first, of the fill.
-        as_edited = earlier_edits.where("NOT is_deleted")
-        as_published = profiles(base, self.DIMENSIONS, among=unstored(edited, earlier_edits, ["qid"]))
-        moves = self._cells(signed(now.where("NOT is_deleted"), stack([as_edited, as_published])))
-        add_once(self.counts, moves.selectExpr(*self.COUNTS.key, "sign AS live_total"), version)
+        as_published = profiles(base, self.DIMENSIONS, among=unstored(edited, revised, ["qid"]))
+        return stack([revised.where("NOT is_deleted"), as_published])
 
     def _cells(self, people: DataFrame) -> DataFrame:
         values = ", ".join(f"{prop.id}, CAST({prop.list_column} AS array<string>)" for prop in self.DIMENSIONS)

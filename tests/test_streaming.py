@@ -1,5 +1,7 @@
 """Every stream, fed in shuffled pieces and stopped in the middle of a batch, ends up equal to the batch result."""
 
+from datetime import UTC, datetime
+
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -12,7 +14,7 @@ from gapcube.streaming import job as stream_job
 from gapcube.streaming.arrivals import CitizenshipCoverage, DumpIngest, ProjectMetrics
 from gapcube.streaming.feed import CurrentPeople, HourlyEdits, LiveMetrics, NewProjectAlerts
 from tests.odd_tables import odd_tables
-from tests.support import Stopped, assert_matches_sql, write_rows
+from tests.support import Stopped, assert_matches_sql, fill_row, write_rows
 
 PIECES = 3
 
@@ -92,6 +94,32 @@ def test_a_batch_reads_nothing_that_earlier_batches_stored(spark, odd_dir, tmp_p
     assert all(batch.stateOperators[0].numRowsUpdated <= batch.numInputRows for batch in query.recentProgress)
 
 
+def rows_scanned(frame) -> int:
+    """The rows that the file scans of a query deliver, after skipping row groups."""
+    frame.sparkSession.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        frame.collect()
+    finally:
+        frame.sparkSession.conf.set("spark.sql.adaptive.enabled", "true")
+    leaves = frame._jdf.queryExecution().executedPlan().collectLeaves()
+    scans = (leaf for leaf in map(leaves.apply, range(leaves.size())) if leaf.nodeName().startswith("Scan"))
+    return sum(scan.longMetric("numOutputRows").value() for scan in scans)
+
+
+def test_what_a_batch_of_live_metrics_reads_does_not_grow_with_the_history(spark, make_tables, tmp_path):
+    fill, at = fill_row(1, "2024-04-22", active=True), datetime(2024, 4, 23, tzinfo=UTC)
+    job = LiveMetrics(Warehouse.working_copy(make_tables(fills=[fill])), scratch_path(spark, "checkpoint"))
+    scanned = []
+    for batch in range(1, 6):
+        # Half of a batch's people were also in the one before.
+        people = range(50 * batch, 50 * batch + 100)
+        edits = [(1000 * batch + qid, qid, at, at, False, 701, None, None, None, None, ["a"]) for qid in people]
+        write_rows(tmp_path / "human_change.parquet" / f"{batch}.parquet", "human_change", edits)
+        job.start(TableFolder(spark, str(tmp_path)).stream("human_change")).awaitTermination()
+        scanned.append(rows_scanned(job.counted_before(spark.range(people.start, people.stop).toDF("qid"), batch)))
+    assert 0 < max(scanned[2:]) <= scanned[1]
+
+
 def test_id_ranges_hold_every_id_and_skip_the_gaps(spark):
     ids = spark.createDataFrame([(-(2**63),), (5,), (9,), (2**62,)], "qid bigint")
     ranges = id_ranges(ids, "qid")
