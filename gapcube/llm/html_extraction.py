@@ -18,6 +18,8 @@ from gapcube.llm.html_blocks import split_blocks
 from gapcube.llm.html_features import WIDTH, page_vectors
 from gapcube.llm.html_layouts import RandomPage
 from gapcube.llm.lstm import BiLstm
+from gapcube.llm.sampling import seeded_sample
+from gapcube.scratch import materialize
 
 # Vectors can be many times the size of their markup, so blocks are kept small.
 BLOCK_BYTES = 1 << 20
@@ -35,16 +37,15 @@ def layout_examples(pages: DataFrame, count: int = 3000, seed: int = 42) -> Data
         shown = (" ".join(block.text for block in split_blocks(html.as_py())[0]) for html in htmls)
         return pa.array([text.split()[:SAMPLED_WORDS] for text in shown], pa.list_(pa.string()))
 
-    sample = pages.select(whole_text("html").alias("html")).withColumn("draw", F.xxhash64("html", F.lit(seed)))
-    sampled_words = sample.orderBy("draw").limit(SAMPLED_PAGES).select(shown_words("html"))
-    wordings = sorted(words for (words,) in sampled_words.collect()) or [[]]
+    sample = seeded_sample(pages.select("page_id", "html"), ["page_id", "html"], SAMPLED_PAGES, seed)
+    wordings = sorted(words for (words,) in sample.select(shown_words(whole_text("html"))).collect()) or [[]]
 
     def lay_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             made = [RandomPage(wordings[n % len(wordings)], seed * count + n) for n in batch["id"].to_pylist()]
             yield pa.record_batch({"html": [page.html for page in made], "text": ["\n".join(p.main) for p in made]})
 
-    return spark.range(count).mapInArrow(lay_out, "html string, text string")
+    return materialize(spark.range(count).mapInArrow(lay_out, "html string, text string"))
 
 
 def fit_labeller(
@@ -71,7 +72,7 @@ def fit_labeller(
         yield pa.record_batch({"name": list(weights), "values": [values.ravel() for values in weights.values()]})
 
     drawn = examples.select(whole_text("html").alias("html"), whole_text().alias("text"))
-    sample = drawn.withColumn("draw", F.xxhash64("html", F.lit(seed))).orderBy("draw").limit(max_pages)
+    sample = seeded_sample(drawn, ["html"], max_pages, seed).withColumn("draw", F.xxhash64("html"))
     spread = sample.repartition(examples.sparkSession.sparkContext.defaultParallelism)
     # The steps of training follow each other and are small, so the bounded sample goes to one task.
     together = spread.mapInArrow(vectorise, "draw long, vectors binary, marks binary").repartition(1)
