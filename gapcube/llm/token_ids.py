@@ -1,6 +1,5 @@
 """Token ids from a ``tokenizers`` JSON file, exactly as that library gives them, without encoding a word twice."""
 
-import json
 import os
 from itertools import chain
 from string import ascii_letters, punctuation
@@ -8,6 +7,8 @@ from string import ascii_letters, punctuation
 import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
+from tokenizers.models import BPE
+from tokenizers.pre_tokenizers import ByteLevel
 
 from gapcube.llm.batches import ChunkCache, offsets_of, strings_at, utf8_bytes
 
@@ -29,7 +30,7 @@ class Encoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._encode = self._encode_whole
-        if _splits_at_words(json.loads(definition)):
+        if _splits_at_words(self._tokenizer):
             self._prepare_cache()
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -75,16 +76,16 @@ class Encoder:
         return pa.LargeListArray.from_arrays(np.searchsorted(offsets_of(self._token_bytes[ids]), offsets), ids)
 
 
-def _splits_at_words(definition: dict) -> bool:
+def _splits_at_words(tokenizer: Tokenizer) -> bool:
     """Whether this is a plain byte-level BPE tokenizer, in which every byte of a text lands in one token."""
-    splitter, model = definition["pre_tokenizer"] or {}, definition["model"]
+    splitter, model, added = tokenizer.pre_tokenizer, tokenizer.model, tokenizer.get_added_tokens_decoder().values()
     return (
-        definition["normalizer"] is None
-        and splitter.get("type") == "ByteLevel"
-        and splitter.get("use_regex", True)
-        and not splitter["add_prefix_space"]
-        and model.get("type") == "BPE"
-        and sum(len(token) == 1 for token in model["vocab"]) == 256
-        and not any(model.get(option) for option in ("dropout", "continuing_subword_prefix", "end_of_word_suffix"))
-        and not any(token[rule] for token in definition["added_tokens"] for rule in ("lstrip", "rstrip", "single_word"))
+        tokenizer.normalizer is None
+        and isinstance(splitter, ByteLevel)
+        and splitter.use_regex
+        and not splitter.add_prefix_space
+        and isinstance(model, BPE)
+        and not (model.dropout or model.continuing_subword_prefix or model.end_of_word_suffix)
+        and None not in map(model.token_to_id, ByteLevel.alphabet())
+        and not any(token.lstrip or token.rstrip or token.single_word for token in added)
     )
