@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from gapcube.llm.batches import block_slices, text_blocks
 from gapcube.llm.columns import whole_text
+from gapcube.llm.sampling import seeded_sample
 from gapcube.llm.toxicity_features import SEED_WORDS, STRENGTH_TIERS, Lexicon, Words, features
 from gapcube.scratch import materialize
 from gapcube.session import small_frame
@@ -99,8 +100,9 @@ def fit_toxicity(
 def _examples(docs: DataFrame, labels: DataFrame, max_rows: int, seed: int) -> DataFrame:
     """The labels are sampled first, which bounds their broadcast and leaves the other documents where they are."""
     marked = labels.where("doc_id IS NOT NULL AND toxic IS NOT NULL").groupBy("doc_id")
-    sampled = marked.agg(F.expr("max(double(int(toxic) > 0)) AS label")).orderBy(F.xxhash64("doc_id", F.lit(seed)))
-    labelled = docs.select("doc_id", whole_text().alias("text")).join(F.broadcast(sampled.limit(max_rows)), "doc_id")
+    known = marked.agg(F.expr("max(double(int(toxic) > 0)) AS label"))
+    sampled = F.broadcast(seeded_sample(known, ["doc_id"], max_rows, seed))
+    labelled = docs.select("doc_id", whole_text().alias("text")).join(sampled, "doc_id")
     distinct = labelled.groupBy("text").agg(F.max("label").alias("label"))
     digest = F.xxhash64("text", F.lit(seed))
     return distinct.withColumns({"digest": digest, "fold": F.pmod(digest, F.lit(FOLDS)).cast("int")})
