@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from gapcube.llm.decontamination import drop_contaminated
 from gapcube.llm.queries import TOXIC_FROM, read_table, standard_mix, stored_tokens, toxicity_model
 from gapcube.llm.simhash import drop_near_duplicates
-from gapcube.scratch import materialize
+from gapcube.scratch import materialize, release
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -46,8 +46,9 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Take the table ``documents`` through all stages. Each result is stored as Parquet and read by the next."""
+    """Take the table ``documents`` through all stages. Each result is stored as Parquet until the next has read it."""
     docs = read_table(spark, sf_dir, "documents")
     for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+        earlier, docs = docs, materialize(stage(spark, docs, sf_dir))
+        release(earlier)
     return docs
