@@ -25,16 +25,18 @@ from gapcube.session import small_frame
 
 # Fold 0 calibrates and the others grow the trees. Estimate number FOLDS of the lexicon leaves out no fold.
 FOLDS = 5
-TREES, TREE_DEPTH = 20, 3
 ROWS_PER_TRAINING_TASK = 50_000
 
+# Shallow trees that see half the features at a split give graded scores even from a few hundred labels.
+BOOSTING = {"maxIter": 20, "stepSize": 0.2, "maxDepth": 2, "minInstancesPerNode": 5, "featureSubsetStrategy": "0.5"}
+
 # A term's strength is toxic / (toxic + CLEAN_WEIGHT * clean + DOUBT), by its uses in documents of either kind.
 # One document counts for a few uses at most, which are too few to list a term. A seed word has a head start.
 CLEAN_WEIGHT, DOUBT = 2, 3
 USES_PER_DOCUMENT, SEED_USES = 3, 10
 
-# Rows that the trees have seen barely count in the calibration, but steady it where fold 0 has no rows.
-SEEN_ROW_WEIGHT = 0.05
+# Rows that the trees have seen count less in the calibration, but steady it where fold 0 has few rows.
+SEEN_ROW_WEIGHT = 0.25
 
 # This much of the trees' own probability stays in a score, to rank documents on the same isotonic step.
 UNCALIBRATED_SHARE = 0.01
@@ -88,9 +90,7 @@ def fit_toxicity(
     described = materialize(examples.select("digest", "label", "fold", out_of_fold))
     # A fixed order makes the trees independent of how the documents were partitioned.
     growing = described.where("fold > 0").repartition(rows // ROWS_PER_TRAINING_TASK + 1).sortWithinPartitions("digest")
-    trees = GBTClassifier(
-        maxIter=TREES, maxDepth=TREE_DEPTH, stepSize=0.2, maxBins=128, minInstancesPerNode=2, seed=seed
-    ).fit(growing)
+    trees = GBTClassifier(**BOOSTING, maxBins=128, seed=seed).fit(growing)
     weight = F.when(F.col("fold") == 0, 1.0).otherwise(SEEN_ROW_WEIGHT)
     judged = _with_probability(trees, described).withColumn("weight", weight)
     calibration = IsotonicRegression(featuresCol="probability", weightCol="weight", predictionCol="calibrated")
