@@ -3,8 +3,9 @@
 The two halves of a vector are quantised separately, and a pair of centroids is a cell. A query walks the cells
 by summed distance with a heap, and the entries that it meets are reranked on their original vectors.
 
-Cells are laid end to end and cut into shards of equal size, so a crowded cell spreads over several. Queries go,
-in blocks of equal size, only to the shards that hold their cells. A task therefore holds one shard and one block.
+Cells are laid end to end and cut into shards of equal size, so a crowded cell spreads over several. A query goes
+only to the shards that hold its cells, and a shard is copied once for each block of the queries that it attracts.
+A task therefore holds one shard and one block, however the vectors or the queries crowd together.
 """
 
 import heapq
@@ -19,7 +20,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gapcube.llm.batches import offsets_of
-from gapcube.scratch import materialize
+from gapcube.llm.sampling import seeded_sample
+from gapcube.llm.skew import join_salted, salt, salts_in_use
+from gapcube.scratch import materialize, materialize_counting
 
 # The codebooks grow with the table towards this many rows a cell, and end at a million cells.
 ROWS_PER_CELL = 32
@@ -105,7 +108,8 @@ def build_index(vectors: DataFrame, sample_size: int = 32_768, seed: int = 42) -
     usable = materialize(usable_vectors(vectors))
     total, width = usable.agg(F.count("*"), F.max(F.size("embedding"))).first()
     width = max(width or 0, 2)
-    sample = _matrix(_sample(usable, sample_size, seed)["embedding"], width) if total else np.zeros((1, width))
+    sampled = seeded_sample(usable, ["vec_id"], sample_size, seed).toArrow()
+    sample = _matrix(sampled["embedding"], width) if len(sampled) else np.zeros((1, width))
     quantiser = Quantiser.fit(sample, min(math.isqrt(total // ROWS_PER_CELL) + 1, MAX_CENTROIDS), seed)
 
     @F.arrow_udf("int")
@@ -125,7 +129,7 @@ def budget_for_recall(index: MultiIndex, queries: DataFrame, k: int, recall: flo
     It is measured by brute force over the whole index, for at most ``probes`` of the queries.
     """
     quantiser = index.quantiser
-    sample = _sample(usable_vectors(queries), probes, seed=0)
+    sample = seeded_sample(usable_vectors(queries), ["vec_id"], probes, seed=0).toArrow()
     ids, vectors = sample["vec_id"].to_numpy(), _matrix(sample["embedding"], quantiser.width)
 
     def compare_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -155,8 +159,6 @@ def search(
     """
     quantiser, cell_sizes = index.quantiser, index.cell_sizes
     starts = offsets_of(cell_sizes)
-    queries = materialize(usable_vectors(queries))
-    blocks = max(math.ceil(queries.count() / block_rows), 1)
 
     @F.arrow_udf("long")
     def shard_of(cells: pa.Array, hashes: pa.Array) -> pa.Array:
@@ -176,11 +178,20 @@ def search(
         steps = range(0, max(len(visits), 1), QUERIES_PER_STEP)
         return pa.Table.from_batches([shard.rerank(visits.slice(first, QUERIES_PER_STEP), k) for first in steps])
 
-    blocked = queries.withColumn("block", F.pmod(F.xxhash64("vec_id"), F.lit(blocks)).cast("int"))
-    visits = blocked.mapInArrow(route, f"{blocked.schema.toDDL()}, shard long, cells array<int>")
-    entries = index.entries.withColumn("shard", shard_of("cell", F.xxhash64("vec_id")))
-    entries = entries.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
-    paired = visits.groupBy("shard", "block").cogroup(entries.groupBy("shard", "block"))
+    queries, total = materialize_counting(usable_vectors(queries).select("*", salt("vec_id")))
+    # Queries are small but costly, so they are shared out by number and not, as Spark would, by size.
+    dealt = queries.repartition(total // QUERIES_PER_STEP + 1)
+    visits = materialize(dealt.mapInArrow(route, f"{dealt.schema.toDDL()}, shard long, cells array<int>"))
+    demand = visits.groupBy("shard").agg(F.ceil(F.count("*") / block_rows).alias("blocks"), salts_in_use())
+    task = (F.shiftleft("shard", 32) + F.col("block")).alias("task")
+    visits = join_salted(visits, demand, "shard").withColumn("block", F.pmod(F.xxhash64("vec_id"), "blocks"))
+    entries = index.entries.withColumn("shard", shard_of("cell", F.xxhash64("vec_id"))).join(demand, "shard")
+    entries = entries.withColumn("block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    paired = (
+        visits.select(task, "vec_id", "embedding", "cells")
+        .groupBy("task")
+        .cogroup(entries.select(task, "vec_id", "embedding", "cell").groupBy("task"))
+    )
     return _ranked(paired.applyInArrow(rerank, _CANDIDATES), k).select("query_id", "rank", "vec_id", "score")
 
 
@@ -246,10 +257,6 @@ def _ranked(candidates: DataFrame, k: int) -> DataFrame:
     return candidates.withColumn("rank", rank).where(F.col("rank") <= k)
 
 
-def _sample(vectors: DataFrame, size: int, seed: int) -> pa.Table:
-    return vectors.orderBy(F.xxhash64("vec_id", F.lit(seed)), "vec_id").limit(size).toArrow()
-
-
 def _matrix(embeddings: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
     """Vectors as rows of doubles, padded with zeros or cut to the width."""
     lengths = pc.list_value_length(embeddings).to_numpy()
