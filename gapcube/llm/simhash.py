@@ -100,8 +100,11 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, radius: int =
     Equal ids are told apart by a hash of the text. Of rows that are equal in both, any one stays.
     """
     key = unique_name("identity")
-    leaders = _grouped(docs, shingle_words, radius).where("identity <=> leader").select(F.col("leader").alias(key))
-    return docs.withColumn(key, _identity()).dropDuplicates([key]).join(leaders.distinct(), key, "left_semi").drop(key)
+    leaders = _grouped(docs, shingle_words, radius).where("identity <=> leader")
+    # As text, the key has the same type on both sides, so the join reuses the shuffle that removes repeated rows.
+    keys = leaders.select(F.col("leader").cast("string").alias(key)).distinct()
+    distinct = docs.withColumn(key, _identity().cast("string")).dropDuplicates([key])
+    return distinct.join(keys, key, "left_semi").drop(key)
 
 
 def _identity() -> Column:
