@@ -7,16 +7,25 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-BLOCK_BYTES = 4 << 20
+BLOCK_BYTES = 2 << 20
 CACHE_BYTES = 48 << 20
 
 
+def release_memory() -> None:
+    """Give back what this worker has freed. Workers outlive their tasks, and would keep every operator's peak."""
+    pa.default_memory_pool().release_unused()
+    # This is the allocator that NumPy and the tokenizers use.
+    pa.system_memory_pool().release_unused()
+
+
 def block_slices(texts: pa.Array, block_bytes: int = BLOCK_BYTES) -> Iterator[slice]:
-    """Runs of whole texts that exceed ``block_bytes`` by one text at most."""
+    """Runs of whole texts that exceed ``block_bytes`` by one text at most. Memory is released around them."""
     sizes = pc.binary_length(texts).to_numpy()
     blocks = (np.cumsum(sizes, dtype=np.int64) - sizes) // block_bytes
     firsts = np.flatnonzero(np.diff(blocks, prepend=-1)).tolist()
-    return (slice(start, stop) for start, stop in pairwise([*firsts, len(texts)]))
+    release_memory()
+    yield from (slice(start, stop) for start, stop in pairwise([*firsts, len(texts)]))
+    release_memory()
 
 
 def text_blocks(

@@ -32,6 +32,9 @@ from gapcube.scratch import hadoop_path, write_table
 SUFFIXES = ("ids", "offsets", "docs")
 TOKENS_PER_READ = 2 << 20
 
+# Every block looks through the whole word cache, so larger ones than usual save time.
+BLOCK_BYTES = 4 << 20
+
 _PART = "part int, name string, id_bytes int, n_docs long, n_tokens long"
 
 
@@ -56,7 +59,7 @@ def write_token_files(
     uri = _qualified(spark, folder)
 
     def write_part(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        blocks = text_blocks(batches)
+        blocks = text_blocks(batches, block_bytes=BLOCK_BYTES)
         if (first := next(blocks, None)) is not None:
             part = TaskContext.get().partitionId()
             name = f"part-{part:06d}-{uuid.uuid4().hex[:12]}"
