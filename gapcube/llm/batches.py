@@ -6,9 +6,9 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import SparkSession
 
 BLOCK_BYTES = 2 << 20
-CACHE_BYTES = 48 << 20
 
 
 def release_memory() -> None:
@@ -18,6 +18,21 @@ def release_memory() -> None:
     pa.system_memory_pool().release_unused()
 
 
+def per_worker[T](spark: SparkSession, build: Callable[[], T]) -> Callable[[], T]:
+    """A function for tasks that builds an object once in each Python worker.
+
+    The object lives in the worker's copy of a broadcast, which Spark drops at the first task that does not use it.
+    """
+    slot = spark.sparkContext.broadcast([])
+
+    def get():
+        if not slot.value:
+            slot.value.append(build())
+        return slot.value[0]
+
+    return get
+
+
 def block_slices(texts: pa.Array, block_bytes: int = BLOCK_BYTES) -> Iterator[slice]:
     """Runs of whole texts that exceed ``block_bytes`` by one text at most. Memory is released around them."""
     sizes = pc.binary_length(texts).to_numpy()
@@ -57,23 +72,24 @@ class ChunkCache:
     """Maps texts to lists of numbers chunk by chunk, and computes each distinct chunk only once.
 
     ``cuts`` marks the bytes before which a text may be cut without changing its list, and ``compute`` gives
-    the lists of some chunks. Words repeat so often that this saves most of a tokenizer's work. The cache
-    starts afresh when it outgrows ``CACHE_BYTES``, which changes no result.
+    the lists of some chunks. Words repeat so often that this saves most of a tokenizer's work. Beyond
+    ``max_bytes`` the cache forgets its latest chunks, which are the rarest. That changes no result.
     """
 
-    def __init__(self, cuts: Callable[[np.ndarray], np.ndarray], compute: Callable[[pa.Array], pa.LargeListArray]):
+    def __init__(
+        self, cuts: Callable[[np.ndarray], np.ndarray], compute: Callable[[pa.Array], pa.LargeListArray], max_bytes: int
+    ):
         self._cuts = cuts
         self._compute = compute
-        self._forget()
-
-    def _forget(self) -> None:
+        self._max_bytes = max_bytes
         self._chunks = pa.array([], pa.large_string())
         self._lists = self._compute(self._chunks)
 
     def __call__(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The lists of all texts in one array, and the offsets of each text in it."""
-        if self._chunks.nbytes + self._lists.nbytes > CACHE_BYTES:
-            self._forget()
+        if (size := self._chunks.nbytes + self._lists.nbytes) > self._max_bytes:
+            kept = len(self._chunks) * self._max_bytes // size
+            self._chunks, self._lists = self._chunks[:kept], self._lists[:kept]
         data, offsets = utf8_bytes(texts)
         is_edge = np.append(self._cuts(data), True)
         is_edge[offsets] = True

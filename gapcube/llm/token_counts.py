@@ -25,6 +25,7 @@ from gapcube.llm.columns import whole_text
 # SentencePiece writes a space as this character, and reads the character itself as a space.
 SPACE_MARK = "\u2581"
 
+CACHE_BYTES = 48 << 20
 REMEMBERED_PAIRS = 500_000
 
 # Tells a plain BPE model from one that folds white space or Unicode, or that lacks byte fallback.
@@ -52,7 +53,7 @@ class PrefixCounter:
         self._barrier = next(character for character in map(chr, count(1)) if character not in alphabet)
         self._barrier_tokens = len(library.encode(self._barrier))
         self._fits: dict[int, bool] = {}
-        self._steps = ChunkCache(self._cuts, self._chunk_steps)
+        self._steps = ChunkCache(self._cuts, self._chunk_steps, CACHE_BYTES)
 
     def check(self) -> None:
         """Raise if this is not a kind of model that the tables are exact for."""

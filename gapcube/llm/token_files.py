@@ -24,7 +24,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from gapcube.llm.batches import text_blocks
+from gapcube.llm.batches import per_worker, text_blocks
 from gapcube.llm.columns import whole_text
 from gapcube.llm.token_ids import Encoder
 from gapcube.scratch import hadoop_path, write_table
@@ -56,14 +56,14 @@ def write_token_files(
     if file_system.exists(location):
         raise FileExistsError(folder)
     file_system.mkdirs(location)
-    uri = _qualified(spark, folder)
+    uri, encoder = _qualified(spark, folder), per_worker(spark, lambda: Encoder(definition))
 
     def write_part(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         blocks = text_blocks(batches, block_bytes=BLOCK_BYTES)
         if (first := next(blocks, None)) is not None:
             part = TaskContext.get().partitionId()
             name = f"part-{part:06d}-{uuid.uuid4().hex[:12]}"
-            n_docs, n_tokens = _write(chain([first], blocks), uri, name, Encoder(definition), end_id, id_bytes)
+            n_docs, n_tokens = _write(chain([first], blocks), uri, name, encoder(), end_id, id_bytes)
             columns = [pa.array([part], pa.int32()), [name], pa.array([id_bytes], pa.int32()), [n_docs], [n_tokens]]
             yield pa.record_batch(columns, ["part", "name", "id_bytes", "n_docs", "n_tokens"])
 

@@ -14,6 +14,7 @@ from gapcube.llm.batches import ChunkCache, offsets_of, strings_at, utf8_bytes
 
 # New chunks are encoded this many to a string, since every call costs as much as a word does.
 CHUNKS_PER_CALL = 200
+CACHE_BYTES = 16 << 20
 
 
 class Encoder:
@@ -51,7 +52,7 @@ class Encoder:
             content = list(added.content.encode())
             self._token_bytes[number] = len(content)
             self._may_cut[content[:-1], content[1:]] = False
-        self._encode = ChunkCache(self._cuts, self._encode_chunks)
+        self._encode = ChunkCache(self._cuts, self._encode_chunks, CACHE_BYTES)
 
     def _encode_whole(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         encode = self._tokenizer.encode_batch_fast

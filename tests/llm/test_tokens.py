@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
-from gapcube.llm import batches
+from gapcube.llm import token_ids
 from gapcube.llm.queries import token_budgets, token_file_digests, tokenizer_file
 from gapcube.llm.token_counts import (
     PrefixCounter,
@@ -52,8 +52,8 @@ def piece_bpe() -> SentencePieceProcessor:
 
 
 @pytest.mark.parametrize("name", [BYTE_BPE, "word_bpe_49k.json"])
-def test_cached_encoding_equals_the_library_even_when_the_cache_starts_afresh(name, monkeypatch):
-    monkeypatch.setattr(batches, "CACHE_BYTES", 200_000)
+def test_cached_encoding_equals_the_library_even_when_the_cache_overflows(name, monkeypatch):
+    monkeypatch.setattr(token_ids, "CACHE_BYTES", 200_000)
     encoder = Encoder(Path(tokenizer_file(name)).read_text(encoding="utf-8"))
     tokenizer, texts = Tokenizer.from_file(tokenizer_file(name)), pa.array(["", "", *awkward_texts(8000)])
     for block in (texts[:2], *(texts[first : first + 500] for first in range(0, len(texts), 500))):
