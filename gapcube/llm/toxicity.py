@@ -92,7 +92,9 @@ def fit_toxicity(
     growing = described.where("fold > 0").repartition(rows // ROWS_PER_TRAINING_TASK + 1).sortWithinPartitions("digest")
     trees = GBTClassifier(**BOOSTING, maxBins=128, seed=seed).fit(growing)
     weight = F.when(F.col("fold") == 0, 1.0).otherwise(SEEN_ROW_WEIGHT)
-    judged = _with_probability(trees, described).withColumn("weight", weight)
+    # Most rows tie at the lowest probability, so ties are pooled before the regression sorts them.
+    pooled = [F.sum(weight).alias("weight"), (F.sum(weight * F.col("label")) / F.sum(weight)).alias("label")]
+    judged = _with_probability(trees, described).groupBy("probability").agg(*pooled)
     calibration = IsotonicRegression(featuresCol="probability", weightCol="weight", predictionCol="calibrated")
     return ToxicityModel(base_rate, lexicon, trees, calibration.fit(judged))
 
