@@ -14,7 +14,7 @@ from gapcube.llm.batches import ChunkCache, offsets_of, strings_at, utf8_bytes
 
 # New chunks are encoded this many to a string, since every call costs as much as a word does.
 CHUNKS_PER_CALL = 200
-CACHE_BYTES = 16 << 20
+CACHE_BYTES = 9 << 20
 
 
 class Encoder:
