@@ -7,7 +7,9 @@ symbols of one walk; windows that collide with an item in any table are verified
 
 A window starts at every character of a text, and is as long as an item, rounded down to a fixed series of sizes.
 Every table's key also holds the window's opening characters. A window that opens like no indexed one cannot
-collide, and is not walked. So that an edit near an item's start does not hide it, some suffixes are indexed too.
+collide, and is not walked; nor is one that plainly has two edits right after its opening. That loses no copy. An item
+is cut into one piece more than the edits it allows, and the suffix at every piece is indexed. Wherever the edits fall,
+some piece has none and is either the last or followed by a piece with one at most.
 """
 
 import unicodedata
@@ -18,11 +20,11 @@ import numpy as np
 
 from gapcube.llm.batches import offsets_of
 
-SUFFIXES_PER_ITEM = 12
 TABLES_PER_WALK = 8
 SYMBOLS_PER_TABLE = 4
-WINDOW_SIZES = np.unique(np.round(4 * 1.25 ** np.arange(64)).astype(np.int64))
+WINDOW_SIZES = np.unique(np.round(4 * 1.25 ** np.arange(-6, 64)).astype(np.int64))
 WINDOWS_PER_STEP = 2048
+GRAM_CHARS = 4
 
 
 class Folding:
@@ -47,31 +49,41 @@ class Folding:
 
 
 class WindowIndex:
-    """Hash tables over the walks of some folded items, each at least ``opening`` (4 to 16) characters long."""
+    """Hash tables over the walks of some non-empty folded items.
+
+    An item's openings are as long as its pieces, or ``opening`` (at most 16) characters if that is less.
+    """
 
     def __init__(self, items: Sequence[str], max_edit_rate: float, opening: int, walks: int, seed: int):
-        self._items, self._opening, self._walks, self._seed = list(items), opening, walks, seed
+        self._items, self._walks, self._seed = list(items), walks, seed
         lengths = np.array(list(map(len, items)), np.int64)
         self._allowed = (lengths * max_edit_rate).astype(np.int64)
-        last_skips = np.minimum(lengths * 2 // 3, lengths - opening)
-        skips = [np.unique(np.linspace(0, last, SUFFIXES_PER_ITEM).astype(np.int64)) for last in last_skips]
-        self._skips = np.concatenate(skips)
-        self._owners = np.repeat(np.arange(len(items)), list(map(len, skips)))
+        pieces = self._allowed + 1
+        self._skips = np.concatenate([np.arange(count) * length // count for length, count in zip(lengths, pieces)])
+        self._owners = np.repeat(np.arange(len(items)), pieces)
         sizes = WINDOW_SIZES[np.searchsorted(WINDOW_SIZES, lengths[self._owners] - self._skips, "right") - 1]
         starts = offsets_of(lengths)[self._owners] + self._skips
         symbols = np.frombuffer("".join(items).encode("utf-32-le"), "<u4").astype(np.uint8)
-        openings = self._openings(symbols)[starts]
+        opening_chars = np.minimum(lengths // pieces, opening)[self._owners]
+        # How far the next piece lies. An item's last piece stands in for its own successor.
+        gaps = np.maximum(np.diff(self._skips, append=0), 0)
 
         self._shift = np.uint64(64 - (64 * len(starts)).bit_length())
-        self._may_open = np.zeros(1 << (64 - int(self._shift)), bool)
-        self._may_open[openings >> self._shift] = True
-        self._tables = {}
-        for size in np.unique(sizes).tolist():
-            suffixes = np.flatnonzero(sizes == size)
-            keys = np.vstack([self._keys(symbols, starts[part], openings[part], size) for part in _steps(suffixes)])
-            order = np.argsort(keys, axis=None)
-            holders = suffixes[order // keys.shape[1]].astype(np.int32)
-            self._tables[size] = np.unique(openings[suffixes]), keys.ravel()[order], holders
+        self._gates = {}
+        for chars in np.unique(opening_chars).tolist():
+            openings, is_own = self._openings(symbols, chars), opening_chars == chars
+            may_open, tables = np.zeros(1 << (64 - int(self._shift)), bool), {}
+            may_open[openings[starts[is_own]] >> self._shift] = True
+            for size in np.unique(sizes[is_own]).tolist():
+                suffixes = np.flatnonzero(is_own & (sizes == size))
+                keys = np.vstack([self._keys(symbols, part, openings[part], size) for part in _steps(starts[suffixes])])
+                order = np.argsort(keys, axis=None)
+                holders = suffixes[order // keys.shape[1]].astype(np.int32)
+                own_starts, own_gaps, half = starts[suffixes], gaps[suffixes], chars // 2
+                halves = [_packed(symbols, own_starts + own_gaps + skip, half) for skip in (0, half)]
+                leads = np.unique([openings[own_starts], own_gaps.astype(np.uint64), *halves], axis=1)
+                tables[size] = leads, keys.ravel()[order], holders
+            self._gates[chars] = may_open, tables
 
     def find(self, codes: np.ndarray, offsets: np.ndarray) -> dict[tuple[int, int], int]:
         """The fewest edits found for each pair of text and item number that is within the allowed edits."""
@@ -82,7 +94,7 @@ class WindowIndex:
             if to_beat:
                 first, stop = start - allowed, start + len(wanted) + 2 * allowed
                 region = _decoded(codes[max(first, offsets[text]) : min(stop, offsets[text + 1])])
-                if (edits := edits_within(wanted, region)) < to_beat:
+                if _fewest_edits(wanted, region) < to_beat and (edits := edits_within(wanted, region)) < to_beat:
                     found[text, item] = edits
         return found
 
@@ -93,26 +105,30 @@ class WindowIndex:
     def _candidates(self, codes: np.ndarray, offsets: np.ndarray) -> Iterator[tuple[int, int, int]]:
         """Text, item and the item's supposed start, rounded down so that near neighbours are verified once."""
         symbols = codes.astype(np.uint8)
-        openings = self._openings(symbols)
-        possible = np.flatnonzero(self._may_open.take((openings >> self._shift).view(np.int64)))
-        possible = possible[np.argsort(openings[possible])]
-        for size, (known_openings, keys, holders) in self._tables.items():
-            for starts in _steps(np.sort(possible[_matches(openings[possible], known_openings)[0]])):
-                own_keys = self._keys(symbols, starts, openings[starts], size)
-                entries, colliding = _matches(keys, own_keys.ravel())
-                places, suffixes = starts[colliding // own_keys.shape[1]], holders[entries]
-                items, supposed = self._owners[suffixes], places - self._skips[suffixes]
-                texts = np.searchsorted(offsets, places, "right") - 1
-                rounded = supposed - supposed % (self._allowed[items] + 1)
-                yield from dict.fromkeys(zip(texts.tolist(), items.tolist(), rounded.tolist()))
-
-    def _openings(self, symbols: np.ndarray) -> np.ndarray:
-        """A hash of the opening of the window at every place, from two overlapping machine words."""
-        width = 8 if self._opening >= 8 else 4
-        padded = np.append(symbols, np.zeros(self._opening, np.uint8))
+        for chars, (may_open, tables) in self._gates.items():
+            openings = self._openings(symbols, chars)
+            possible = np.flatnonzero(may_open.take((openings >> self._shift).view(np.int64)))
+            possible = possible[np.argsort(openings[possible])]
+            ordered = openings[possible]
+            for size, (leads, keys, holders) in tables.items():
+                windows, known = _matches(ordered, leads[0])
+                opened = possible[windows]
+                for starts in _steps(np.unique(opened[_may_go_on(symbols, opened, leads[1:, known], chars // 2)])):
+                    own_keys = self._keys(symbols, starts, openings[starts], size)
+                    entries, colliding = _matches(keys, own_keys.ravel())
+                    pairs = np.unique(starts[colliding // own_keys.shape[1]] * len(self._owners) + holders[entries])
+                    places, suffixes = np.divmod(pairs, len(self._owners))
+                    items, supposed = self._owners[suffixes], places - self._skips[suffixes]
+                    texts = np.searchsorted(offsets, places, "right") - 1
+                    rounded = supposed - supposed % (self._allowed[items] + 1)
+                    yield from dict.fromkeys(zip(texts.tolist(), items.tolist(), rounded.tolist()))
+
+    def _openings(self, symbols: np.ndarray, chars: int) -> np.ndarray:
+        """A hash of the first ``chars`` symbols of the window at every place, from two overlapping machine words."""
+        width = min(8, 1 << chars.bit_length() - 1)
+        padded = np.append(symbols, np.zeros(chars, np.uint8))
         head, tail = (
-            np.ndarray(len(symbols), f"<u{width}", padded, skip, (1,)).astype(np.uint64)
-            for skip in (0, self._opening - width)
+            np.ndarray(len(symbols), f"<u{width}", padded, skip, (1,)).astype(np.uint64) for skip in (0, chars - width)
         )
         multipliers = np.random.default_rng(self._seed).integers(2**64, size=2, dtype=np.uint64) | np.uint64(1)
         head *= multipliers[0]
@@ -161,6 +177,29 @@ def edits_within(pattern: str, text: str) -> int:
     return best
 
 
+def _may_go_on(symbols: np.ndarray, starts: np.ndarray, next_pieces: np.ndarray, half: int) -> np.ndarray:
+    """Whether each window may hold its next piece, given as a gap and two halves. One edit leaves either half whole."""
+    gaps, first_halves, second_halves = next_pieces
+    places = starts + gaps.astype(np.int64)
+    goes_on = _packed(symbols, places, half) == first_halves
+    for shift in (-1, 0, 1):
+        goes_on |= _packed(symbols, places + half + shift, half) == second_halves
+    return goes_on
+
+
+def _packed(symbols: np.ndarray, places: np.ndarray, chars: int) -> np.ndarray:
+    """The ``chars`` (at most 8) symbols from each place as one number."""
+    packed = np.zeros(len(places), np.uint64)
+    for skip in range(chars):
+        packed = packed << 8 | symbols.take(places + skip, mode="clip")
+    return packed
+
+
+def _fewest_edits(pattern: str, text: str) -> int:
+    """A cheap lower bound on :func:`edits_within`: each disjoint part of the pattern that the text lacks takes one."""
+    return sum([pattern[at : at + GRAM_CHARS] not in text for at in range(0, len(pattern), GRAM_CHARS)])
+
+
 def _matches(ordered: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The places in both arrays of every pair of equal values. The first array is sorted."""
     lows = np.searchsorted(ordered, wanted)

@@ -8,12 +8,14 @@ import math
 import random
 from collections.abc import Callable, Iterator, Sequence
 from functools import reduce
+from itertools import groupby, pairwise
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gapcube.llm.batches import block_slices
+from gapcube.llm.batches import block_slices, offsets_of
 from gapcube.llm.cgk import Folding, WindowIndex
 from gapcube.llm.columns import whole_text
 from gapcube.scratch import materialize
@@ -25,7 +27,9 @@ MIN_ITEM_CHARS = 16
 EFFORTS = ((12, 8), (10, 8), (10, 16), (9, 16), (8, 16), (8, 32), (6, 32), (4, 64))
 RECALL_TRIALS = 400
 
-# An index takes about this much for each item at 16 walks, besides the item's text.
+# An index takes about this much for each piece of an item at 16 walks, besides the item's text.
+INDEX_BYTES_PER_PIECE = 1_700
+# No item counts as less, which also bounds the number of items in a slice.
 INDEX_BYTES_PER_ITEM = 20_000
 SLICE_BYTES = 200 << 20
 
@@ -45,7 +49,8 @@ def find_leaks(
 
     Case, punctuation and spacing are ignored. A document holds an item if some part of its whole ``text`` is
     within ``max_edit_rate`` edits per character of the item's ``text``. Every row is verified, and unedited
-    copies are always found. ``recall`` is reached for copies with the most edits allowed, and exceeded for fewer.
+    copies are always found. ``recall`` is reached for copies with the most edits allowed, whether these fall at
+    random or are spread evenly, and for short items as for long ones. It is exceeded for fewer edits.
 
     Null and empty documents hold nothing, and items that are null or shorter than ``MIN_ITEM_CHARS`` are
     ignored. Repeated documents are each reported; items with equal texts once, under their smallest id. Either
@@ -74,22 +79,54 @@ def drop_contaminated(
 
 
 def effort_for_recall(items: Sequence[str], max_edit_rate: float, recall: float, seed: int) -> tuple[int, int]:
-    """The first of ``EFFORTS`` that finds enough copies of these folded items after the most random edits allowed."""
+    """The first of ``EFFORTS`` that finds enough copies of these folded items after the most edits allowed.
+
+    Each doubling of the items' length and each way to place the edits must reach the recall by itself, so that
+    easy cases cannot make up for hard ones. Settings whose opening fits into no item's pieces are passed over.
+    """
     chance = random.Random(seed)
-    sample = chance.sample(items, min(len(items), RECALL_TRIALS))
-    trials = [number % len(sample) for number in range(RECALL_TRIALS)]
-    copies = Folding().codes([_edited(sample[item], max_edit_rate, chance) for item in trials])
-    for effort in EFFORTS:
-        proposed = WindowIndex(sample, max_edit_rate, *effort, seed).collisions(*copies)
-        if len(proposed & set(enumerate(trials))) >= recall * len(trials):
+    cases = []
+    for _, alike in groupby(sorted(items, key=len), lambda item: len(item).bit_length()):
+        alike = list(alike)
+        sample = chance.sample(alike, min(len(alike), RECALL_TRIALS))
+        trials = [number % len(sample) for number in range(RECALL_TRIALS)]
+        copies = [
+            _codes([_edited(sample[item], max_edit_rate, places, chance) for item in trials])
+            for places in (_spread_places, _random_places)
+        ]
+        cases.append((sample, set(enumerate(trials)), copies))
+
+    def suffices(effort: tuple[int, int], sample: list[str], wanted: set[tuple[int, int]], copies: list) -> bool:
+        index = WindowIndex(sample, max_edit_rate, *effort, seed)
+        return all(len(index.collisions(*edited) & wanted) >= recall * len(wanted) for edited in copies)
+
+    longest_piece = max(len(item) // (int(max_edit_rate * len(item)) + 1) for item in items)
+    for effort in [effort for effort in EFFORTS if effort[0] <= longest_piece] or EFFORTS[-1:]:
+        if all(suffices(effort, *case) for case in cases):
             return effort
     raise ValueError(f"a recall of {recall} cannot be reached at {max_edit_rate} edits per character")
 
 
-def _edited(item: str, edit_rate: float, chance: random.Random) -> str:
+def _codes(copies: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
+    """The copies' code points and offsets. Folding them again would change their number of edits."""
+    return np.frombuffer("".join(copies).encode("utf-32-le"), "<u4"), offsets_of(list(map(len, copies)))
+
+
+def _random_places(length: int, edits: int, chance: random.Random) -> list[int]:
+    return chance.sample(range(length), edits)
+
+
+def _spread_places(length: int, edits: int, chance: random.Random) -> list[int]:
+    """A place in each of the item's pieces but one, which leaves the index the least to go by."""
+    pieces = list(pairwise(number * length // (edits + 1) for number in range(edits + 2)))
+    return [chance.randrange(*piece) for piece in chance.sample(pieces, edits)]
+
+
+def _edited(
+    item: str, edit_rate: float, places: Callable[[int, int, random.Random], list[int]], chance: random.Random
+) -> str:
     characters = list(item)
-    for _ in range(int(edit_rate * len(item))):
-        place = chance.randrange(len(characters))
+    for place in sorted(places(len(item), int(edit_rate * len(item)), chance), reverse=True):
         removed, added = chance.choice([(1, 0), (0, 1), (1, 1)])
         characters[place : place + removed] = chance.choices(item, k=added)
     return "".join(characters)
@@ -102,7 +139,9 @@ def _leak_finders(
     items = benchmark.select(F.col("item_id").cast("long"), whole_text().alias("text"))
     # Equal texts are indexed once and named by their smallest id, so that they cannot crowd a slice.
     items = materialize(items.groupBy("text").agg(F.min("item_id").alias("item_id")))
-    total_bytes = items.agg(F.sum(F.octet_length("text") + INDEX_BYTES_PER_ITEM)).first()[0] or 1
+    pieces = F.length("text") * max_edit_rate + 1
+    index_bytes = F.greatest(pieces * INDEX_BYTES_PER_PIECE, F.lit(INDEX_BYTES_PER_ITEM))
+    total_bytes = items.agg(F.sum(F.octet_length("text") + index_bytes)).first()[0] or 1
     slices = math.ceil(total_bytes / slice_bytes)
     folding = Folding()
     for number in range(slices):

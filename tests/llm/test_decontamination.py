@@ -1,10 +1,11 @@
 import random
 
+import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from gapcube.llm.cgk import Folding, edits_within
+from gapcube.llm.cgk import Folding, WindowIndex, edits_within
 from gapcube.llm.decontamination import drop_contaminated, effort_for_recall, find_leaks
 from gapcube.llm.queries import benchmark_leaks
 from gapcube.session import small_frame
@@ -53,6 +54,32 @@ def test_edited_copies_are_found_at_the_target_recall_with_their_exact_distance(
     assert {row for row in truth if row[2] == 0} <= found
 
 
+@pytest.mark.parametrize(("every", "recall"), [(13, 1), (12, 1), (10, 0.95)])
+def test_evenly_spread_edits_hide_neither_short_nor_long_items(spark, every, recall):
+    # The items and their corrupted copies are made up for the test.
+    chance, lengths = random.Random(every), (17, 20, 45, 120, 400)
+    items = [Folding().text(prose(chance, 150))[: length - 1] + "x" for length in lengths * 40]
+    copies = ["".join(own if at % every else "7" for at, own in enumerate(item, start=1)) for item in items]
+    docs = documents(spark, [(number, f"before {copy} after") for number, copy in enumerate(copies)])
+    found = set(rows_of(find_leaks(docs, benchmark_of(spark, list(enumerate(items)))), "doc_id", "item_id", "edits"))
+    for length in lengths:
+        truth = {(number, number, length // every) for number, item in enumerate(items) if len(item) == length}
+        assert len(found & truth) >= recall * len(truth) > 0
+
+
+@pytest.mark.parametrize("rate", [0, 0.02, 0.1, 0.2, 0.4])
+def test_every_copy_within_the_limit_has_a_window_that_is_walked(monkeypatch, rate):
+    # With walks that always collide, only the choice of windows could lose a copy. The copies are made up.
+    monkeypatch.setattr(WindowIndex, "_keys", lambda self, symbols, starts, openings, size: openings[:, None])
+    chance = random.Random(5)
+    for _ in range(300):
+        item = prose(chance, 60)[: chance.randint(16, 120)]
+        copy = with_typos(item, int(rate * len(item)), chance)
+        codes = np.frombuffer(copy.encode("utf-32-le"), "<u4")
+        found = WindowIndex([item], rate, 12, 1, seed=1).find(codes, np.array([0, len(copy)]))
+        assert found == {(0, 0): edits_within(item, copy)}
+
+
 @pytest.mark.parametrize("slice_bytes", [50_000, 10**9])
 def test_case_and_punctuation_hide_nothing_and_odd_rows_stay(spark, slice_bytes):
     question, unspaced = "Which of the seven rivers runs past Oldmarket?", "这是一个没有空格的虚构测试问题请回答它"
