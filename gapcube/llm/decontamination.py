@@ -6,7 +6,7 @@ of the benchmark is measured first: a large one is cut into slices of bounded si
 
 import math
 import random
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from functools import reduce
 from itertools import groupby, pairwise
 
@@ -18,9 +18,10 @@ from pyspark.sql import functions as F
 from gapcube.llm.batches import block_slices, offsets_of
 from gapcube.llm.cgk import Folding, WindowIndex
 from gapcube.llm.columns import whole_text
+from gapcube.llm.short_items import PhraseIndex, is_distinctive, tokenized
 from gapcube.scratch import materialize
 
-# Shorter items, such as "yes" or a year, identify no benchmark.
+# An edit would turn shorter items into ordinary text, so they are matched exactly.
 MIN_ITEM_CHARS = 16
 
 # Lengths of the opening and numbers of walks, from the cheapest setting to the most thorough.
@@ -52,9 +53,11 @@ def find_leaks(
     copies are always found. ``recall`` is reached for copies with the most edits allowed, whether these fall at
     random or are spread evenly, and for short items as for long ones. It is exceeded for fewer edits.
 
-    Null and empty documents hold nothing, and items that are null or shorter than ``MIN_ITEM_CHARS`` are
-    ignored. Repeated documents are each reported; items with equal texts once, under their smallest id. Either
-    table may be empty.
+    An item that folds to fewer than ``MIN_ITEM_CHARS`` characters must occur unedited, as whole words and with its
+    symbols. It is ignored if it is null or too slight for :func:`gapcube.llm.short_items.is_distinctive`, like "yes".
+
+    Null and empty documents hold nothing. Repeated documents are each reported; items with equal texts once, under
+    their smallest id. Either table may be empty.
     """
     scans = (
         docs.select("doc_id", F.inline(leaks(whole_text())))
@@ -143,30 +146,48 @@ def _leak_finders(
     index_bytes = F.greatest(pieces * INDEX_BYTES_PER_PIECE, F.lit(INDEX_BYTES_PER_ITEM))
     total_bytes = items.agg(F.sum(F.octet_length("text") + index_bytes)).first()[0] or 1
     slices = math.ceil(total_bytes / slice_bytes)
-    folding = Folding()
     for number in range(slices):
         rows = sorted(items.where(F.pmod(F.xxhash64("text"), F.lit(slices)) == number).collect())
-        folded = [(row.item_id, text) for row in rows if len(text := folding.text(row.text)) >= MIN_ITEM_CHARS]
-        yield _leak_finder(folded, max_edit_rate, recall, seed)
-
-
-def _leak_finder(
-    items: Sequence[tuple[int, str]], max_edit_rate: float, recall: float, seed: int
-) -> Callable[[Column], Column]:
-    if not items:
-        return lambda text: F.array().cast(_LEAKS)
-    texts = [text for _, text in items]
-    index = WindowIndex(texts, max_edit_rate, *effort_for_recall(texts, max_edit_rate, recall, seed), seed)
-    described = [(item_id, len(text)) for item_id, text in items]
-
+        yield _leak_finder(_SliceIndex(rows, max_edit_rate, recall, seed))
+
+
+class _SliceIndex:
+    """The indexes of the long and the short items among some pairs of text and id."""
+
+    def __init__(self, items: Iterable[tuple[str, int]], max_edit_rate: float, recall: float, seed: int):
+        folding, texts, phrases = Folding(), [], []
+        self._long, self._short = [], []
+        for text, item_id in items:
+            if len(folded := folding.text(text)) >= MIN_ITEM_CHARS:
+                texts.append(folded)
+                self._long.append((item_id, len(folded)))
+            elif is_distinctive(phrase := tokenized(text)):
+                phrases.append(phrase)
+                self._short.append((item_id, len(folded)))
+        self._phrases = PhraseIndex(phrases) if phrases else None
+        self._windows = None
+        if texts:
+            effort = effort_for_recall(texts, max_edit_rate, recall, seed)
+            self._windows = WindowIndex(texts, max_edit_rate, *effort, seed)
+
+    def leaks(self, texts: Sequence[str], folding: Folding) -> list[list[tuple[int, int, int]]]:
+        """For each text, the id, length and edits of the items that it holds."""
+        found = [[] for _ in texts]
+        if self._windows:
+            for (row, item), edits in self._windows.find(*folding.codes(texts)).items():
+                found[row].append((*self._long[item], edits))
+        if self._phrases:
+            for row, text in enumerate(texts):
+                found[row].extend((*self._short[item], 0) for item in self._phrases.find(text))
+        return found
+
+
+def _leak_finder(index: _SliceIndex) -> Callable[[Column], Column]:
     @F.arrow_udf(_LEAKS)
     def leaks(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         folding = Folding()
         for batch in batches:
-            found = [[] for _ in range(len(batch))]
-            for rows in block_slices(batch):
-                for (row, item), edits in index.find(*folding.codes(batch[rows].to_pylist())).items():
-                    found[rows.start + row].append((*described[item], edits))
-            yield pa.array(found, _ARROW_LEAKS)
+            blocks = (index.leaks(batch[rows].to_pylist(), folding) for rows in block_slices(batch))
+            yield pa.array([found for block in blocks for found in block], _ARROW_LEAKS)
 
     return leaks

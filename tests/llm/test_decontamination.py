@@ -93,6 +93,16 @@ def test_case_and_punctuation_hide_nothing_and_odd_rows_stay(spark, slice_bytes)
     assert kept.columns == docs.columns and rows_of(kept, "doc_id", "text") == ordered(clean)
 
 
+def test_short_items_are_matched_exactly_at_word_boundaries(spark):
+    # The questions and documents are made up for the test.
+    items = ["哪一条河流经过虚构的旧市场小镇？", "E = mc²", "Who built Orm?", "Define blorp", "∀∃¬⊢⊥", "yes", "1984", "n/a"]
+    leaking = list(enumerate(["问哪一条河流经过虚构的旧市场小镇呢", "so e=mc2.", "WHO built\n“Orm”", "(define blorp)", "a ∀∃¬⊢⊥"]))
+    clean = list(enumerate(["who built Ormond?", "redefine blorp", "e + mc2", "yes, 1984, n/a", None], start=10))
+    docs, benchmark = documents(spark, leaking + clean, partitions=1), benchmark_of(spark, list(enumerate(items)))
+    assert rows_of(find_leaks(docs, benchmark), "doc_id", "item_id", "edits") == [(n, n, 0) for n, _ in leaking]
+    assert rows_of(drop_contaminated(docs, benchmark), "doc_id", "text") == clean
+
+
 def test_either_table_may_be_empty(spark):
     assert drop_contaminated(documents(spark, [(1, "text")]), benchmark_of(spark, [])).count() == 1
     assert find_leaks(documents(spark, []), benchmark_of(spark, [(1, "a question that is long enough")])).isEmpty()
