@@ -16,12 +16,19 @@ _BREAKS = {"br", "hr"}
 _CONTROLS = {"a", "button", "label"}
 _HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
 
-# Elements whose content is never shown as text, with the pattern of their end.
-_UNSHOWN = {
+# Elements whose content is never shown and that only their own end tag ends, with the pattern of that tag.
+_RAW_TEXT = {
     tag: re.compile(rf"</{tag}(?![^\s/>])[^>]*>?", re.IGNORECASE)
-    for tag in "script style title noscript template textarea select svg iframe object canvas video audio".split()
+    for tag in "script style title noscript template textarea iframe".split()
 }
 
+# Elements whose content is markup that is not shown as text. They also end with any element around them.
+_UNSHOWN = {"select", "svg", "object", "canvas", "video", "audio"}
+_UNSHOWN_END = re.compile(rf"</({'|'.join(_UNSHOWN)})(?![^\s/>])", re.IGNORECASE)
+
+# Elements that have no content, and so are never open.
+_VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
+
 # The open elements that a start tag closes by itself, as browsers do.
 _CLOSED_BY = {
     "li": {"p", "li"},
@@ -64,15 +71,30 @@ def split_blocks(html: str) -> tuple[list[Block], list[Element]]:
 
     Character references are decoded, and white space inside a block becomes one space.
     """
-    page = _Page()
+    page, nesting = _Page(), _Nesting()
+    last_ends = {closing[1].lower(): closing.start() for closing in _UNSHOWN_END.finditer(html)}
     position = 0
     while markup := _MARKUP.search(html, position):
         start, end = markup.span()
-        if start > position:
+        if start > position and not nesting.unshown:
             page.add_text(html[position:start])
         position = end
         is_end, tag, attributes = markup.groups("")
         tag = tag.lower()
+        if nesting.unshown and not is_end and tag in _BLOCKS:
+            # A block ends an unclosed drawing, and any unclosed element whose parent it ends.
+            for unshown in _UNSHOWN if page.current.tag in _CLOSED_BY.get(tag, ("p",)) else ["svg"]:
+                while nesting.is_open(unshown) and last_ends.get(unshown, -1) < start:
+                    nesting.close(unshown)
+        if is_end:
+            nesting.close(tag)
+        elif tag in _RAW_TEXT and not attributes.endswith("/") and not (tag == "title" and nesting.is_open("svg")):
+            closing = _RAW_TEXT[tag].search(html, position)
+            position = closing.end() if closing else len(html)
+        elif tag in _BLOCKS or tag and tag not in _VOID and not attributes.endswith("/"):
+            nesting.open(tag)
+        if nesting.unshown:
+            continue
         if tag in _BLOCKS or "-" in tag:
             page.end_block()
             if is_end:
@@ -83,14 +105,40 @@ def split_blocks(html: str) -> tuple[list[Block], list[Element]]:
             page.link_depth = None if is_end else page.current.depth
         elif tag in _BREAKS:
             page.end_block()
-        elif tag in _UNSHOWN and not is_end and not attributes.endswith("/"):
-            closing = _UNSHOWN[tag].search(html, position)
-            position = closing.end() if closing else len(html)
-    page.add_text(html[position:])
+    if not nesting.unshown:
+        page.add_text(html[position:])
     page.end_block()
     return page.blocks, page.elements
 
 
+class _Nesting:
+    """The tags of all open elements, inline ones too. ``unshown`` counts those that hide their content."""
+
+    def __init__(self) -> None:
+        self.unshown = 0
+        self._tags: list[str] = []
+        self._open: Counter[str] = Counter()
+
+    def is_open(self, tag: str) -> bool:
+        return self._open[tag] > 0
+
+    def open(self, tag: str) -> None:
+        tag = "h1" if tag in _HEADINGS else tag
+        self._tags.append(tag)
+        self._open[tag] += 1
+        self.unshown += tag in _UNSHOWN
+
+    def close(self, tag: str) -> None:
+        """Close the innermost such element and all that is open inside it. Any heading's end tag closes a heading."""
+        tag = "h1" if tag in _HEADINGS else tag
+        while self._open[tag]:
+            closed = self._tags.pop()
+            self._open[closed] -= 1
+            self.unshown -= closed in _UNSHOWN
+            if closed == tag:
+                break
+
+
 class _Page:
     """The blocks read so far, and the elements that are open."""
 

@@ -67,6 +67,17 @@ def test_malformed_markup_is_cut_into_blocks(html, blocks):
     assert texts_of(html) == blocks
 
 
+@pytest.mark.parametrize("tag", ["svg", "object", "canvas", "video", "audio", "select"])
+def test_an_unclosed_unshown_element_ends_with_its_parent(tag):
+    assert texts_of(f"<div>a<{tag} src=x>no</div><article>b</article>") == ["a", "b"]
+    assert texts_of(f"<p><span><{tag}>no</span>a</p><h2><{tag}></h3>b<{tag}>no</{tag}>") == ["a", "b"]
+    with_a_block_inside = texts_of(f"<div><{tag}><div>x</div></i>y<script>'</div>'</script>z</div>a")
+    assert with_a_block_inside == (["x", "yz", "a"] if tag == "svg" else ["a"])
+    assert texts_of(f"a <{tag}><{tag}></{tag}><p>no</{tag}>b<{tag}>no") == ["a b"]
+    assert texts_of(f"<ul><li><{tag}>no<li>a</ul><p><{tag}><p>b</p><svg><path><div>c") == ["a", "b", "c"]
+    assert texts_of(f"<p>a<{tag}><p>no</p></{tag}></p>") == ["a"]
+
+
 def test_gradients_equal_finite_differences():
     random = np.random.default_rng(0)
     network = BiLstm(inputs=4, units=3, dtype=np.float64)
