@@ -2,6 +2,7 @@
 
 The benchmark is indexed by :mod:`gapcube.llm.cgk` and sent to the documents, which are never shuffled. The size
 of the benchmark is measured first: a large one is cut into slices of bounded size, with one scan for each.
+Tasks build the slices' indexes and store them in the shared folder, from where one at a time is broadcast.
 """
 
 import math
@@ -12,14 +13,15 @@ from itertools import groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast, cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gapcube.llm.batches import block_slices, offsets_of
+from gapcube.llm.batches import block_slices, offsets_of, release_memory
 from gapcube.llm.cgk import Folding, WindowIndex
 from gapcube.llm.columns import whole_text
 from gapcube.llm.short_items import PhraseIndex, is_distinctive, tokenized
-from gapcube.scratch import materialize
+from gapcube.scratch import materialize, release
 
 # An edit would turn shorter items into ordinary text, so they are matched exactly.
 MIN_ITEM_CHARS = 16
@@ -34,6 +36,9 @@ INDEX_BYTES_PER_PIECE = 1_700
 INDEX_BYTES_PER_ITEM = 20_000
 SLICE_BYTES = 200 << 20
 
+# A stored index is cut into rows of this size, since Spark reads and writes thousands of rows at once.
+CHUNK_BYTES = 8 << 10
+
 _LEAKS = "array<struct<item_id: long, item_chars: int, edits: int>>"
 _ARROW_LEAKS = pa.list_(pa.struct({"item_id": pa.int64(), "item_chars": pa.int32(), "edits": pa.int32()}))
 
@@ -59,10 +64,10 @@ def find_leaks(
     Null and empty documents hold nothing. Repeated documents are each reported; items with equal texts once, under
     their smallest id. Either table may be empty.
     """
-    scans = (
-        docs.select("doc_id", F.inline(leaks(whole_text())))
-        for leaks in _leak_finders(benchmark, max_edit_rate, recall, seed, slice_bytes)
-    )
+    scans = []
+    for leaks, is_last in _leak_finders(benchmark, max_edit_rate, recall, seed, slice_bytes):
+        scan = docs.select("doc_id", F.inline(leaks(whole_text())))
+        scans.append(scan if is_last else materialize(scan))
     return reduce(lambda left, right: left.unionByName(right), scans)
 
 
@@ -75,9 +80,13 @@ def drop_contaminated(
     slice_bytes: int = SLICE_BYTES,
 ) -> DataFrame:
     """The rows in which :func:`find_leaks` finds nothing."""
-    for number, leaks in enumerate(_leak_finders(benchmark, max_edit_rate, recall, seed, slice_bytes)):
-        # Storing the rows between two scans keeps a task from holding two slices.
-        docs = (materialize(docs) if number else docs).where(F.size(leaks(whole_text())) == 0)
+    stored = []
+    for leaks, is_last in _leak_finders(benchmark, max_edit_rate, recall, seed, slice_bytes):
+        docs = docs.where(F.size(leaks(whole_text())) == 0)
+        if not is_last:
+            docs = materialize(docs)
+            release(*stored)
+            stored = [docs]
     return docs
 
 
@@ -137,8 +146,11 @@ def _edited(
 
 def _leak_finders(
     benchmark: DataFrame, max_edit_rate: float, recall: float, seed: int, slice_bytes: int
-) -> Iterator[Callable[[Column], Column]]:
-    """For each slice of the benchmark, a function from a text column to the array of its leaks."""
+) -> Iterator[tuple[Callable[[Column], Column], bool]]:
+    """For each slice of the benchmark, a function from a text column to the array of its leaks, and if it is the last.
+
+    A slice's index is freed before the next is loaded, so the results of all functions but the last must be stored.
+    """
     items = benchmark.select(F.col("item_id").cast("long"), whole_text().alias("text"))
     # Equal texts are indexed once and named by their smallest id, so that they cannot crowd a slice.
     items = materialize(items.groupBy("text").agg(F.min("item_id").alias("item_id")))
@@ -146,9 +158,31 @@ def _leak_finders(
     index_bytes = F.greatest(pieces * INDEX_BYTES_PER_PIECE, F.lit(INDEX_BYTES_PER_ITEM))
     total_bytes = items.agg(F.sum(F.octet_length("text") + index_bytes)).first()[0] or 1
     slices = math.ceil(total_bytes / slice_bytes)
-    for number in range(slices):
-        rows = sorted(items.where(F.pmod(F.xxhash64("text"), F.lit(slices)) == number).collect())
-        yield _leak_finder(_SliceIndex(rows, max_edit_rate, recall, seed))
+
+    def build(key: tuple, rows: pa.Table) -> pa.Table:
+        pairs = sorted(zip(rows["text"].to_pylist(), rows["item_id"].to_pylist()))
+        data = cloudpickle.dumps(_SliceIndex(pairs, max_edit_rate, recall, seed))
+        release_memory()
+        starts = range(0, len(data), CHUNK_BYTES)
+        chunks = [data[start : start + CHUNK_BYTES] for start in starts]
+        return pa.table({"slice": [key[0].as_py()] * len(starts), "start": list(starts), "chunk": chunks})
+
+    sliced = items.withColumn("slice", F.pmod(F.xxhash64("text"), F.lit(slices))).repartition(slices, "slice")
+    indexes = materialize(sliced.groupBy("slice").applyInArrow(build, "slice long, start long, chunk binary"))
+    release(items)
+    for number in range(slices - 1):
+        index = _broadcast_slice(indexes, number)
+        yield _leak_finder(index), False
+        index.destroy()
+    index = _broadcast_slice(indexes, slices - 1)
+    release(indexes)
+    yield _leak_finder(index), True
+
+
+def _broadcast_slice(indexes: DataFrame, number: int) -> Broadcast:
+    """A list that holds the slice's pickled :class:`_SliceIndex`, or ``None`` if the slice has no items."""
+    data = b"".join(row.chunk for row in sorted(indexes.where(F.col("slice") == number).collect()))
+    return indexes.sparkSession.sparkContext.broadcast([data or None])
 
 
 class _SliceIndex:
@@ -182,12 +216,18 @@ class _SliceIndex:
         return found
 
 
-def _leak_finder(index: _SliceIndex) -> Callable[[Column], Column]:
+def _leak_finder(shared: Broadcast) -> Callable[[Column], Column]:
     @F.arrow_udf(_LEAKS)
     def leaks(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        folding = Folding()
+        # The index takes the place of its bytes, so that a worker unpacks it once and does not keep both.
+        if isinstance(shared.value[0], bytes):
+            shared.value[0] = cloudpickle.loads(shared.value[0])
+        index, folding = shared.value[0], Folding()
         for batch in batches:
-            blocks = (index.leaks(batch[rows].to_pylist(), folding) for rows in block_slices(batch))
-            yield pa.array([found for block in blocks for found in block], _ARROW_LEAKS)
+            found = [[]] * len(batch)
+            if index:
+                for rows in block_slices(batch):
+                    found[rows] = index.leaks(batch[rows].to_pylist(), folding)
+            yield pa.array(found, _ARROW_LEAKS)
 
     return leaks

@@ -1,9 +1,11 @@
+import os
 import random
 
 import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark import Broadcast
 
 from gapcube.llm.cgk import Folding, WindowIndex, edits_within
 from gapcube.llm.decontamination import drop_contaminated, effort_for_recall, find_leaks
@@ -103,6 +105,25 @@ def test_short_items_are_matched_exactly_at_word_boundaries(spark):
     assert rows_of(drop_contaminated(docs, benchmark), "doc_id", "text") == clean
 
 
+def test_tasks_build_the_indexes_and_one_slice_is_loaded_at_a_time(spark, monkeypatch):
+    items = [(number, prose(random.Random(number), 8)) for number in range(6)]
+    docs, benchmark = documents(spark, items, partitions=1), benchmark_of(spark, items)
+    events, broadcast, destroy = [], spark.sparkContext.broadcast, Broadcast.destroy
+    own_process, build = os.getpid(), WindowIndex.__init__
+
+    def build_in_a_task(*arguments):
+        if os.getpid() == own_process:
+            raise AssertionError("an index was built outside a task")
+        build(*arguments)
+
+    monkeypatch.setattr(WindowIndex, "__init__", build_in_a_task)
+    monkeypatch.setattr(spark.sparkContext, "broadcast", lambda value: events.append("load") or broadcast(value))
+    monkeypatch.setattr(Broadcast, "destroy", lambda shared: events.append("free") or destroy(shared))
+    leaks = find_leaks(docs, benchmark, slice_bytes=50_000)
+    assert events == ["load", "free", "load", "free", "load"]
+    assert rows_of(leaks, "doc_id", "item_id") == [(number, number) for number, _ in items]
+
+
 def test_either_table_may_be_empty(spark):
     assert drop_contaminated(documents(spark, [(1, "text")]), benchmark_of(spark, [])).count() == 1
     assert find_leaks(documents(spark, []), benchmark_of(spark, [(1, "a question that is long enough")])).isEmpty()
