@@ -88,8 +88,8 @@ def stopping_at(target, method: str, error=Stopped):
 def run_sql(sql: str, folder: str) -> pa.Table:
     with duckdb.connect() as connection:
         connection.sql("SET TimeZone = 'UTC'")
-        for table in INPUT_TABLES:
-            connection.read_parquet(f"{folder}/{table}.parquet").create_view(table)
+        for path in Path(folder).glob("*.parquet"):
+            connection.read_parquet(str(path)).create_view(path.stem)
         return connection.sql(sql).to_arrow_table()
 
 
