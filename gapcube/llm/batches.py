@@ -1,7 +1,7 @@
 """Working through Arrow batches of text inside a task, in bounded memory."""
 
 from collections.abc import Callable, Iterable, Iterator
-from itertools import pairwise
+from itertools import batched, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -55,6 +55,23 @@ def offsets_of(lengths: Iterable[int] | np.ndarray) -> np.ndarray:
     return np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])
 
 
+def places_in(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """All places of several runs, run after run."""
+    offsets = offsets_of(lengths)
+    return np.repeat(starts - offsets[:-1], lengths) + np.arange(offsets[-1])
+
+
+def rows_in(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
+    """The rows of all batches as tuples, with one batch unpacked at a time."""
+    for batch in batches:
+        yield from zip(*(column.to_pylist() for column in batch.columns))
+
+
+def batches_of(rows: Iterable[tuple], schema: pa.Schema, size: int = 4096) -> Iterator[pa.RecordBatch]:
+    """The inverse of :func:`rows_in`."""
+    return (pa.record_batch(list(map(list, zip(*part))), schema) for part in batched(rows, size))
+
+
 def utf8_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of all texts, without copying them, and the offsets of each text in them."""
     texts = texts.cast(pa.large_string())

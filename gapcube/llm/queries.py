@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from gapcube.llm.decontamination import find_leaks
 from gapcube.llm.html_extraction import extract_main_text, fit_labeller, layout_examples
+from gapcube.llm.lexical_search import build_index, search
 from gapcube.llm.license_templates import MENTIONS
 from gapcube.llm.licenses import scan_licenses
 from gapcube.llm.mixing import Mix, cycling_weights, plan_mix
@@ -16,7 +17,7 @@ from gapcube.llm.simhash import near_duplicates
 from gapcube.llm.token_counts import longest_prefix_within, prefix_token_counts, total_tokens
 from gapcube.llm.token_files import read_token_files, write_token_files
 from gapcube.llm.toxicity import ToxicityModel, fit_toxicity
-from gapcube.scratch import scratch_path
+from gapcube.scratch import materialize, scratch_path
 
 CONTEXT_TOKENS = 4096
 END_OF_DOCUMENT = 2
@@ -148,3 +149,10 @@ def page_main_text(spark: SparkSession, data_dir: str) -> DataFrame:
     pages = read_table(spark, data_dir, "pages")
     extracted = extract_main_text(pages, fit_labeller(layout_examples(pages)))
     return extracted.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def benchmark_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each benchmark item, the 50 documents that BM25 ranks highest, with their exact integer scores."""
+    index = materialize(build_index(read_table(spark, data_dir, "documents")))
+    items = read_table(spark, data_dir, "benchmark").selectExpr("item_id AS query_id", "text")
+    return search(index, items, k=50).withColumnRenamed("query_id", "item_id")

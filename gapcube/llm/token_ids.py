@@ -21,13 +21,15 @@ class Encoder:
     """Encodes whole texts without special tokens, truncation or padding.
 
     A byte-level BPE tokenizer never merges across the end of a word, so its texts are encoded word by word
-    through a cache. Any other tokenizer gets each text whole.
+    through a cache. Any other tokenizer gets each text whole. With ``plain_special_tokens``, a special token's
+    string inside a text is ordinary text.
     """
 
-    def __init__(self, definition: str):
+    def __init__(self, definition: str, plain_special_tokens: bool = False):
         # Spark already runs one task on every core.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = Tokenizer.from_str(definition)
+        self._tokenizer.encode_special_tokens = plain_special_tokens
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._encode = self._encode_whole

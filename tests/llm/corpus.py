@@ -7,7 +7,12 @@ import pyarrow.parquet as pq
 from gapcube.session import small_frame
 
 # Names that operators use for columns of their own, and that an input may have too.
-CLASHING = "fingerprint salt salts slot size draw row name score features probability label fold words carried".split()
+CLASHING = (
+    "fingerprint salt salts slot size draw row name score features probability label fold words carried "
+    "term terms shard block weight rank node parent depth digest header window_no"
+).split()
+
+TURN = "conv_id long, turn long, role string, text string"
 
 SYLLABLES = "ba ke li mo nu pra ste vor wen zi tha gul é ß".split()
 
