@@ -21,5 +21,9 @@ class UnknownPropertySetError(GapcubeError):
     """Metrics were requested for a grouping that has never been computed."""
 
 
+class ModelSizeError(GapcubeError):
+    """A model would have more coefficients than may be held in one process."""
+
+
 class ConvergenceError(GapcubeError):
     """A model's fit has not reached its tolerance."""

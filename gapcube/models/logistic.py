@@ -2,20 +2,31 @@
 
 People with the same terms are one pattern, so the data is reduced once and every iteration reads only
 the patterns. Every term has a coefficient of its own, and a fit that does not converge is an error.
+
+MLlib keeps the coefficients in one vector, so the terms are counted before any is collected. A fitted model is
+applied as a table, by a join on the term.
 """
 
-import json
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import CountVectorizerModel
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gapcube.errors import ConvergenceError
+from gapcube.errors import ConvergenceError, ModelSizeError
+from gapcube.scratch import materialize, materialize_counting, release
+from gapcube.session import small_frame
 
 MAX_ITERATIONS = 5000
 
+# With their names, so many coefficients take about 50 MB.
+MAX_TERMS = 1 << 20
+
+# Coefficients are summed as whole multiples of this, which gives the same sum in any order.
+_QUANTUM = 2.0**-40
+
 
 @dataclass(frozen=True)
 class LogisticFit:
@@ -24,18 +35,31 @@ class LogisticFit:
     intercept: float
     coefficients: dict[str, float]
     iterations: int
-    vectorizer: CountVectorizerModel
 
-    def with_probability(self, rows: DataFrame) -> DataFrame:
-        """Add the ``probability`` of each row's ``terms``. Terms that the fit has not seen count for nothing.
+    def coefficient_table(self, spark: SparkSession) -> DataFrame:
+        """Each ``term`` with its ``coefficient``, stored."""
+        return materialize(small_frame(spark, list(self.coefficients.items()), "term string, coefficient double"))
 
-        This is a plain expression, because MLlib's own model would ship its training summary and with it the
-        session, which Spark 4.1 cannot serialize once any job has observed a metric.
+    def probabilities(self, rows: DataFrame, key: Sequence[str]) -> DataFrame:
+        """The unique ``key`` of each row and the ``probability`` of its ``terms``. Unseen terms count for nothing.
+
+        The bounded model is broadcast, so a term that nearly everyone has is no hot key, and one sum per row is shuffled.
         """
-        weights = F.from_json(F.lit(json.dumps(list(self.coefficients.values()))), "array<double>")
-        slots = F.unwrap_udt("features")["indices"]
-        logit = F.aggregate(slots, F.lit(self.intercept), lambda total, slot: total + F.get(weights, slot))
-        return self.vectorizer.transform(rows).withColumn("probability", 1 / (1 + F.exp(-logit))).drop("features")
+        held = rows.select(*key, F.explode_outer("terms").alias("term"))
+        weighted = held.join(F.broadcast(self.coefficient_table(rows.sparkSession)), "term", "left")
+        logit = self.intercept + _QUANTUM * F.sum(F.zeroifnull(F.col("coefficient") / _QUANTUM).cast("bigint"))
+        return weighted.groupBy(*key).agg((1 / (1 + F.exp(-logit))).alias("probability"))
+
+
+def vocabulary(rows: DataFrame, max_terms: int = MAX_TERMS) -> list[str]:
+    """The distinct ``terms`` of the rows, sorted. More than ``max_terms`` raise before any of them is collected."""
+    distinct, size = materialize_counting(rows.select(F.explode("terms").alias("term")).distinct())
+    try:
+        if size > max_terms:
+            raise ModelSizeError(f"a model may have {max_terms} terms, not {size}")
+        return sorted(distinct.toArrow()["term"].to_pylist())
+    finally:
+        release(distinct)
 
 
 def fit_logistic(
@@ -46,6 +70,8 @@ def fit_logistic(
     A pattern has an array of distinct ``terms``, its ``people`` and the ``successes`` among them. The
     penalty is ``ridge`` times the sum of the squared coefficients, without the intercept.
     """
+    if len(terms) > MAX_TERMS:
+        raise ModelSizeError(f"a model may have {MAX_TERMS} terms, not {len(terms)}")
     outcomes = patterns.selectExpr("terms", "stack(2, 1D, successes, 0D, people - successes) AS (label, weight)")
     # MLlib needs a feature even for a model that is only an intercept. No pattern holds the empty term.
     vectorizer = CountVectorizerModel.from_vocabulary(terms or [""], "terms", "features")
@@ -56,4 +82,4 @@ def fit_logistic(
     iterations = model.summary.totalIterations
     if iterations >= max_iterations:
         raise ConvergenceError(f"the regression has not converged in {max_iterations} iterations")
-    return LogisticFit(model.intercept, dict(zip(terms, model.coefficients.toArray().tolist())), iterations, vectorizer)
+    return LogisticFit(model.intercept, dict(zip(terms, model.coefficients.toArray().tolist())), iterations)

@@ -5,7 +5,7 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gapcube.models.logistic import fit_logistic
+from gapcube.models.logistic import fit_logistic, vocabulary
 from gapcube.scratch import materialize
 from gapcube.session import small_frame
 
@@ -35,6 +35,7 @@ def adjusted_odds(people: DataFrame, ridge: float = RIDGE) -> DataFrame:
             "successes",
         )
     )
+    known = vocabulary(patterns)
     by_term = patterns.selectExpr(f"explode(array_append(terms, '{INTERCEPT}')) AS term", "people", "successes")
     counts = {term: (size, successes) for term, size, successes in by_term.groupBy("term").sum().collect()}
     everyone, with_article = counts.get(INTERCEPT, (0, 0))
@@ -42,7 +43,7 @@ def adjusted_odds(people: DataFrame, ridge: float = RIDGE) -> DataFrame:
         return small_frame(people.sparkSession, [], _RESULT)
     genders = [term for term in counts if term.startswith("gender=")]
     baseline = min(genders, key=lambda term: (-counts[term][0], _kind_and_value(term)))
-    terms = sorted(counts.keys() - {INTERCEPT, baseline})
+    terms = [term for term in known if term != baseline]
     fit = fit_logistic(patterns, terms, ridge, TOLERANCE)
     coefficients = {INTERCEPT: fit.intercept} | fit.coefficients
     rows = [(*_kind_and_value(term), counts[term][0], math.exp(value)) for term, value in coefficients.items()]

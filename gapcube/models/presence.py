@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gapcube.models.logistic import fit_logistic
+from gapcube.errors import ModelSizeError
+from gapcube.models.logistic import MAX_TERMS, fit_logistic, vocabulary
 from gapcube.scratch import materialize
 
 # The strength of the Gaussian prior on each coefficient; its weight falls as the data grows.
@@ -22,11 +23,12 @@ _FEATURES = """concat(
     transform(occupations, id -> 'occupation=' || id))"""
 
 
-def article_probabilities(people: DataFrame, project: str, holdout: str) -> DataFrame:
+def article_probabilities(people: DataFrame, project: str, holdout: str, max_terms: int = MAX_TERMS) -> DataFrame:
     """For every profile: ``is_holdout``, ``has_article`` in the project, and the model's ``probability`` of it.
 
     The model is a logistic regression, trained on the people for whom the SQL condition ``holdout`` is
     false. It sees neither the project's own link nor the stored link count, which would give the answer away.
+    Each feature has its own coefficient. Only if there are over ``max_terms`` do they share that many, by their hashes.
     """
     examples = materialize(
         people.withColumn("other_links", F.array_remove("sitelinks", project)).select(
@@ -36,13 +38,15 @@ def article_probabilities(people: DataFrame, project: str, holdout: str) -> Data
             F.expr(f"{_FEATURES} AS terms"),
         )
     )
-    training = examples.where("NOT is_holdout")
-    size, rate = training.selectExpr("count(*)", "avg(int(has_article))").first()
+    size, rate = examples.where("NOT is_holdout").selectExpr("count(*)", "avg(int(has_article))").first()
     outcome = ["qid", "is_holdout", "has_article"]
     if rate in (None, 0, 1):
         return examples.select(*outcome, F.lit(0.5 if rate is None else rate).alias("probability"))
-    terms = sorted(term for (term,) in training.select(F.explode("terms")).distinct().collect())
+    try:
+        terms = vocabulary(examples.where("NOT is_holdout"), max_terms)
+    except ModelSizeError:
+        buckets = F.transform("terms", lambda term: F.pmod(F.xxhash64(term), F.lit(max_terms)).cast("string"))
+        examples, terms = examples.withColumn("terms", F.array_distinct(buckets)), list(map(str, range(max_terms)))
     # Hardly any two people have the same features, so each is a pattern alone.
-    patterns = training.selectExpr("terms", "1 AS people", "int(has_article) AS successes")
-    fit = fit_logistic(patterns, terms, PRIOR_PRECISION / (2 * size), TOLERANCE)
-    return fit.with_probability(examples).select(*outcome, "probability")
+    patterns = examples.where("NOT is_holdout").selectExpr("terms", "1 AS people", "int(has_article) AS successes")
+    return fit_logistic(patterns, terms, PRIOR_PRECISION / (2 * size), TOLERANCE).probabilities(examples, outcome)

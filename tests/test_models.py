@@ -10,12 +10,13 @@ import pandas as pd
 import pytest
 
 from gapcube import TableFolder
-from gapcube.errors import ConvergenceError
+from gapcube.errors import ConvergenceError, ModelSizeError
 from gapcube.models import presence
 from gapcube.models.clusters import cluster_profiles
-from gapcube.models.logistic import fit_logistic
+from gapcube.models.logistic import fit_logistic, vocabulary
 from gapcube.models.recommend import recommend, with_hidden_link
 from gapcube.operators.cooccurrence import cooccurrences
+from gapcube.operators.people import profiles
 from gapcube.queries import models
 from gapcube.queries.shared_sql import LATEST
 from gapcube.queries.snapshots_sql import READ_LATEST_SNAPSHOT
@@ -30,6 +31,13 @@ def latest_sets(column: str, folder: str) -> dict[int, list]:
     return dict(sql_rows(sql, folder))
 
 
+def held_out_area(scored: pd.DataFrame) -> float:
+    """The area under the ROC curve, with ties counting half."""
+    held_out = scored[scored.is_holdout]
+    ranks, positives = held_out.probability.rank(), held_out.has_article.sum()
+    return (ranks[held_out.has_article].mean() - (positives + 1) / 2) / (len(held_out) - positives)
+
+
 @pytest.mark.parametrize("block_items", [3, 512])
 def test_cooccurrences_equal_a_count_of_pairs(spark, block_items):
     rng = random.Random(2)
@@ -77,7 +85,10 @@ def test_a_fit_reaches_the_known_optimum_or_fails(spark):
     patterns = small_frame(spark, rows, "terms array<string>, people bigint, successes bigint")
     fit = fit_logistic(patterns, ["a", "b"], ridge=0, tolerance=1e-12)
     assert np.exp([fit.intercept, *fit.coefficients.values()]) == pytest.approx([1 / 4, 8, 4])
-    assert [row.probability for row in fit.with_probability(patterns).collect()] == pytest.approx([1 / 5, 2 / 3, 1 / 2])
+    assert dict(rows_of(fit.probabilities(patterns, ["people"]))) == pytest.approx({50: 1 / 5, 30: 2 / 3, 12: 1 / 2})
+    assert vocabulary(patterns, max_terms=2) == ["a", "b"]
+    with pytest.raises(ModelSizeError):
+        vocabulary(patterns, max_terms=1)
     assert np.exp(fit_logistic(patterns, [], ridge=0, tolerance=1e-12).intercept) == pytest.approx(36 / 56)
     with pytest.raises(ConvergenceError):
         fit_logistic(patterns, ["a", "b"], ridge=0, tolerance=1e-12, max_iterations=2)
@@ -95,10 +106,18 @@ def test_article_presence_ranks_held_out_people(spark, medium_dir):
     links = latest_sets("sitelink", medium_dir)
     assert scored.has_article.tolist() == ["velanwiki" in links.get(qid, []) for qid in scored.qid]
     assert scored.probability.between(0, 1).all() and (scored.is_holdout == (scored.qid % 5 == 0)).all()
-    held_out = scored[scored.is_holdout]
-    ranks, positives = held_out.probability.rank(), held_out.has_article.sum()
-    area = (ranks[held_out.has_article].mean() - (positives + 1) / 2) / (len(held_out) - positives)
-    assert len(held_out) >= 400 and area >= 0.75
+    assert scored.is_holdout.sum() >= 400 and held_out_area(scored) >= 0.75
+
+
+def test_too_many_features_share_a_bounded_model_that_stays_out_of_the_plan(spark, medium_dir, monkeypatch, capsys):
+    fits = []
+    monkeypatch.setattr(presence, "fit_logistic", lambda *arguments: fits.append(fit_logistic(*arguments)) or fits[0])
+    people = profiles(TableFolder(spark, medium_dir).latest())
+    scored = presence.article_probabilities(people, "velanwiki", "qid % 5 = 0", max_terms=256)
+    scored.explain()
+    plan = capsys.readouterr().out
+    assert len(fits[0].coefficients) == 256 and "BroadcastHashJoin [term" in plan and "LocalTableScan" not in plan
+    assert scored.count() == people.count() and held_out_area(scored.toPandas()) >= 0.7
 
 
 def test_birth_years_beat_the_median_on_held_out_people(spark, medium_dir):
