@@ -88,6 +88,95 @@ def test_first_article_rates_count_only_people_in_both_snapshots(spark, make_tab
     assert rows_of(reports.first_article_rates(spark, tables.folder)) == [(2, 701, 4, 1, 2, 1, 0.25, 0.5)]
 
 
+def test_expected_counts_follow_the_lowest_occupation_and_the_century(spark, make_tables):
+    people = [(701, 1950), (701, 1999), (701, 1900), (702, 1901), (702, None), (None, 1950), (703, 1899)]
+    tables = make_tables(
+        fills=published(1),
+        human=[(1, qid, *person, None, 0) for qid, person in enumerate(people, 1)],
+        human_occupation=[(1, 1, 60), *((1, qid, 50) for qid in (1, 2, 3, 4, 6, 7))],
+        human_sitelink=[(1, 3, "b"), *((1, qid, "a") for qid in (1, 3, 5, 6, 99))],
+    )
+    # Three in four of occupation 50 in the 1900s are 701, and the only person without occupation or year is 702.
+    expected = [("a", 701, 2, 1.5, 4 / 3), ("a", 702, 1, 1.5, 2 / 3), ("b", 701, 1, 0.75, 4 / 3), ("b", 702, 0, 0.25, 0)]
+    assert rows_of(reports.occupation_adjusted_gap(spark, tables.folder)) == list(map(approx, expected))
+
+
+def test_articles_weigh_people_and_a_dual_citizen_counts_in_both_countries(spark, make_tables):
+    people = [(701, 1), (701, 2), (701, 9), (701, 4), (702, 16), (702, 0), (702, None), (None, 5)]
+    tables = make_tables(
+        human=[(1, qid, gender, None, None, count) for qid, (gender, count) in enumerate(people)],
+        human_country=[(1, 4, 31), *((1, qid, 30) for qid in range(9))],
+    )
+    assert rows_of(reports.sitelink_weighted_metric(spark, tables.folder)) == [
+        (1, 30, 701, 4, 16, 0.8, 0.5, 3), (1, 30, 702, 1, 16, 0.2, 0.5, 16), (1, 31, 702, 1, 16, 1, 1, 16)
+    ]
+
+
+def test_decades_round_down_and_countries_fall_back_to_english(spark, make_tables):
+    people = [(701, -5), (701, 1950), (702, 1959), (702, 1955), (702, 1951), (702, None)]
+    labels = [(30, "fr", None), (30, "fr", "late"), (30, "en", "Thirty"), (31, "en", "One more"), (31, "fr", "Un de plus")]
+    tables = make_tables(
+        fills=published(1),
+        human=[(1, qid, *person, None, 0) for qid, person in enumerate(people)],
+        human_country=[(1, 2, 31), *((1, qid, 30) for qid in range(7))],
+        entity_label=[(number, None, *label) for number, label in enumerate(labels)],
+    )
+    assert rows_of(reports.gender_gap_by_country_decade(spark, tables.folder)) == [
+        (30, -10, 701, "Thirty", 1, 1, 1),
+        (30, 1950, 701, "Thirty", 1, 0.25, 2),
+        (30, 1950, 702, "Thirty", 3, 0.75, 3),
+        (31, 1950, 702, "Un de plus", 1, 1, 1),
+    ]
+
+
+def test_a_worklist_holds_the_twenty_best_linked_people_that_a_project_lacks(spark, make_tables):
+    kinds = {"a": "wikipedia", "unused": "wikipedia", "c": "news"}
+    tables = make_tables(
+        fills=published(1),
+        human=[(1, 30, 702, None, None, 0), *((1, qid, 701, None, None, 99 - qid) for qid in range(23))],
+        human_sitelink=[(1, 22, "a"), (1, 22, "x"), (1, 21, "x"), (1, 30, "a"), *((1, qid, "c") for qid in range(1, 23))],
+        wiki_project=[(number, code, kind, None, None) for number, (code, kind) in enumerate(kinds.items())],
+        entity_label=[(1, None, 30, "fr", "Trente"), (2, None, 30, "en", "Thirty")],
+    )
+    assert rows_of(reports.missing_article_worklist(spark, tables.folder)) == [
+        ("a", 701, 1, 21, 2, None),
+        *(("a", 701, qid + 1, qid, 1, None) for qid in range(1, 20)),
+        ("unused", 701, 1, 22, 3, None),
+        ("unused", 701, 2, 21, 2, None),
+        *(("unused", 701, qid + 2, qid, 1, None) for qid in range(1, 19)),
+        ("unused", 702, 1, 30, 1, "Thirty"),
+    ]
+
+
+def test_a_cell_that_falls_below_its_threshold_vanishes_without_showing_its_count(spark, make_tables):
+    stayers = [(1, 4), *((fill, qid) for fill in (1, 2) for qid in range(4))]
+    tables = make_tables(
+        fills=published(3),
+        human=[(*key, 701, 1950, None, 1) for key in stayers]
+        + [(2, 8, 702, None, None, 0), (1, 9, 703, None, None, 0), (2, 9, 703, None, None, 0)],
+        human_sitelink=[(*key, "a") for key in [*stayers, (2, 4)]],
+    )
+    assert rows_of(reports.metric_delta(spark, tables.folder)) == [
+        (701, None, None, None, 5, 4, "changed"),
+        (701, None, None, 1950, 5, 4, "changed"),
+        (701, "a", None, None, 5, 4, "changed"),
+        (701, "a", None, 1950, 5, None, "vanished"),
+        (702, None, None, None, None, 1, "appeared"),
+    ]
+
+
+def test_the_integrity_audit_counts_each_fault_once(spark, make_tables):
+    people = [(701, 1950, 1950, 1), (None, 2030, 2025, 2), (701, None, 2025, None), (701, 2024, None, 0), (701, 5, -5, 1)]
+    tables = make_tables(
+        fills=published(2),
+        human=[(1, qid, *person) for qid, person in enumerate(people)],
+        human_sitelink=[(1, 0, "a"), (1, 1, "a"), (1, 2, "a"), (1, 9, "a"), (1, 9, "b"), (2, 0, "a")],
+        human_country=[(1, 0, 30), (1, 9, 30)],
+    )
+    found = rows_of(snapshots.snapshot_integrity_audit(spark, tables.folder))
+    assert found == [(1, 5, 1, 2, 1, 3, 2, 1, 0), (2, 0, 0, 0, 0, 0, 1, 0, 0)]
+
+
 def test_class_members_can_be_ordered_and_limited(make_tables):
     tables = make_tables(
         entity_claim=[(qid, 31, "Q7") for qid in (4, 3, 2, 1, 1)],
