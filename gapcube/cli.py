@@ -21,9 +21,11 @@ from gapcube.plans.archive import write_archive
 from gapcube.plans.delivery import deliver_fill
 from gapcube.plans.labels import export_maps, load_label_list, refresh_catalog
 from gapcube.plans.occupations import add_superclasses
+from gapcube.plans.parse import parse_dump_file
+from gapcube.plans.projects import adopt_projects
 from gapcube.plans.recent_changes import merge_recent_changes
 from gapcube.plans.reconciliation import reconcile_feed
-from gapcube.plans.retention import purge_old_fills
+from gapcube.plans.retention import purge_old_fills, reclaim_space
 from gapcube.plans.seed import SeedList, seed_from_lists
 from gapcube.reports.audits import integrity
 from gapcube.scratch import discard_scratch
@@ -31,7 +33,15 @@ from gapcube.session import build_session
 from gapcube.settings import Settings
 from gapcube.sources.jdbc import Database
 from gapcube.sources.landing import FolderLanding
-from gapcube.sources.lists import BRIDGE_COLUMNS, PEOPLE_COLUMNS, PEOPLE_LIST
+from gapcube.sources.list_checks import list_states, require_lists
+from gapcube.sources.lists import (
+    BRIDGE_COLUMNS,
+    CATALOG_HEADERS,
+    LABEL_COLUMNS,
+    PEOPLE_COLUMNS,
+    PEOPLE_LIST,
+    SEED_HEADERS,
+)
 from gapcube.sources.tables import TableFolder
 from gapcube.sources.warehouse import Warehouse
 
@@ -60,6 +70,10 @@ class Commands:
         fill = scheduled.run(self.warehouse, self.landing, self.settings, date, steps, backfill)
         print(f"fill {fill.fill_id} of {fill.dump_date} is {fill.state}" if fill else "there is no new dump")
 
+    def parse(self, dump: str, folder: str) -> None:
+        """Turn a compressed JSON dump into the six files of a snapshot."""
+        parse_dump_file(self.spark, dump, folder, self.settings.person_class, self.settings.max_unreadable_lines)
+
     def ingest(self, date: date | None, subset: str | None) -> None:
         """Load a parsed folder, by default the newest, as a building fill."""
         fill = ingest.ingest(self.warehouse, self.landing, date, subset or self.settings.subset)
@@ -98,6 +112,10 @@ class Commands:
         fills = purge_old_fills(self.warehouse, as_of or datetime.now(UTC).date(), *limits, dry_run=dry_run)
         print(f"{'would purge' if dry_run else 'purged'} fills {ids_of(fills)}")
 
+    def reclaim(self) -> None:
+        """Take out the rows that earlier purges missed, and list the folders of purged fills that are still on disk."""
+        print(*reclaim_space(self.warehouse), sep="\n")
+
     def unused(self) -> None:
         """List the warehouse folders that no table refers to any more, with their size in bytes."""
         for folder, size in self.warehouse.unused_folders().orderBy("folder").toLocalIterator():
@@ -125,8 +143,17 @@ class Commands:
         """Replace the project list and the label catalog from the hand-kept lists."""
         refresh_catalog(self.warehouse, self.landing)
 
+    def adopt(self) -> None:
+        """Add the newly listed projects, and repair the stored cells whose project was unknown."""
+        print("added {} projects and repaired {} cells".format(*adopt_projects(self.warehouse, self.landing)))
+
+    def validate(self) -> None:
+        """Show the state of every hand-kept list."""
+        list_states(self.landing, CATALOG_HEADERS | SEED_HEADERS).orderBy("file_path").show(truncate=False)
+
     def labels(self, path: str, correct: bool) -> None:
         """Load a list of id, label and lang from the landing area."""
+        require_lists(self.landing, {path: LABEL_COLUMNS.values()})
         load_label_list(self.warehouse, self.landing.lines(path), correct)
 
     def export(self, folder: str) -> None:
@@ -148,6 +175,7 @@ class Commands:
     def lists(self, first_date: date, weeks: int, **paths: str | None) -> None:
         """Fill a new warehouse with weekly snapshots from hand-made lists in the landing area."""
         columns = {"human": PEOPLE_COLUMNS} | BRIDGE_COLUMNS
+        require_lists(self.landing, {path: columns[name].values() for name, path in paths.items() if path})
         lists = {name: SeedList(self.landing.lines(path), columns[name]) for name, path in paths.items() if path}
         print(f"published fills {ids_of(seed_from_lists(self.warehouse, lists, first_date, weeks))}")
 
@@ -172,6 +200,9 @@ def _parser() -> argparse.ArgumentParser:
     run = command(Commands.run, dated=True)
     run.add_argument("--steps", nargs="+", choices=scheduled.STEPS, help="run only these steps")
     run.add_argument("--backfill", action="store_true", help="reuse the date's fill and purge nothing")
+    parse = command(Commands.parse)
+    parse.add_argument("dump")
+    parse.add_argument("folder")
     command(Commands.ingest, dated=True).add_argument("--subset", help="a trial folder inside the date's folder")
     command(Commands.resume, dated=True)
     reload = command(Commands.reload)
@@ -183,6 +214,7 @@ def _parser() -> argparse.ArgumentParser:
     retention = command(Commands.retention)
     retention.add_argument("--as-of", type=date.fromisoformat, help="the day to count ages from, by default today")
     retention.add_argument("--dry-run", action="store_true", help="only say which fills are due")
+    command(Commands.reclaim)
     command(Commands.unused)
     command(Commands.superclasses).add_argument("--levels", type=int, default=1)
     command(Commands.changes).add_argument("folder")
@@ -191,6 +223,8 @@ def _parser() -> argparse.ArgumentParser:
     reconcile.add_argument("output")
     command(Commands.archive).add_argument("folder")
     command(Commands.catalog)
+    command(Commands.adopt)
+    command(Commands.validate)
     labels = command(Commands.labels)
     labels.add_argument("path")
     labels.add_argument("--correct", action="store_true", help="replace stored labels instead of keeping them")

@@ -6,10 +6,8 @@ tasks that read them and never meet in one partition.
 
 from collections.abc import Iterable, Sequence
 from functools import reduce
-from heapq import nlargest
-from itertools import batched, chain, pairwise
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
@@ -41,19 +39,11 @@ def unstored(rows: DataFrame, stored: DataFrame, key: Sequence[str]) -> DataFram
     return rows.join(stored.select(*key), list(key), "left_anti")
 
 
-def id_ranges(rows: DataFrame, column: str, ranges: int = 64, bands: int = 4096) -> Column:
-    """A condition on the column that all the rows meet: a few ranges, by which a scan can skip row groups.
-
-    The lowest and highest id of each of so many equal ``bands`` are collected, and the widest gaps are left out.
-    """
-    low, high = rows.agg(F.min(column), F.max(column)).first()
-    if low is None:
-        return F.lit(False)
-    shift = ((high - low) // bands).bit_length()
-    held = sorted(rows.groupBy(F.shiftright(column, shift)).agg(F.min(column), F.max(column)).collect())
-    gaps = [(last, first) for (_, _, last), (_, first, _) in pairwise(held) if first - last > 1 << shift]
-    ends = sorted([low, high, *chain.from_iterable(nlargest(ranges - 1, gaps, key=lambda gap: gap[1] - gap[0]))])
-    return F.expr(" OR ".join(f"({column} >= {first} AND {column} <= {last})" for first, last in batched(ends, 2)))
+def overlaid(stored: DataFrame, incoming: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The incoming rows, and the stored ones under all other keys. Null is a key like any other."""
+    taken = incoming.select(F.struct(*key).alias("taken"))
+    kept = stored.join(taken, F.struct(*key) == F.col("taken"), "left_anti")
+    return kept.unionByName(incoming.select(*stored.columns))
 
 
 def upserted(stored: DataFrame, incoming: DataFrame, key: Sequence[str], update: Sequence[str]) -> DataFrame:

@@ -5,16 +5,16 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gapcube.model import CITIZENSHIP, PROJECT
-from gapcube.operators.dictionaries import cells_to_long
+from gapcube.model import CITIZENSHIP
 from gapcube.operators.keyed import first_per_key, last_per_key, upserted
 from gapcube.operators.labels import LABEL_KEY, stored_labels, value_labels
+from gapcube.plans.projects import encode_known_projects
 from gapcube.schemas import SCHEMAS
-from gapcube.scratch import materialize_counting
 from gapcube.session import concurrently
 from gapcube.sources.exports import write_json_map
 from gapcube.sources.landing import Landing
-from gapcube.sources.lists import PROJECT_LIST, label_catalog, label_list, project_list
+from gapcube.sources.list_checks import require_lists
+from gapcube.sources.lists import CATALOG_HEADERS, PROJECT_LIST, label_catalog, label_list, project_list
 from gapcube.sources.tables import Tables
 from gapcube.sources.warehouse import Warehouse
 
@@ -44,9 +44,10 @@ def load_label_list(warehouse: Warehouse, lines: DataFrame, correct: bool = Fals
 def refresh_catalog(warehouse: Warehouse, landing: Landing) -> None:
     """Replace ``wiki_project`` and ``label_catalog`` with what the hand-kept lists say now.
 
-    A project that stays keeps its id, since stored long-form cells refer to it. A list that lacks a column
-    fails the job before it writes anything.
+    A project that stays keeps its id, since stored long-form cells refer to it. A list that is absent, is empty
+    or lacks a column fails the job before it writes anything.
     """
+    require_lists(landing, CATALOG_HEADERS)
     known = warehouse.read("wiki_project").groupBy("code").agg(F.min("project_id").alias("known_id"))
     listed = project_list(landing.lines(PROJECT_LIST)).join(known, "code", "left")
     projects = listed.withColumn("project_id", F.coalesce("known_id", "project_id"))
@@ -55,18 +56,7 @@ def refresh_catalog(warehouse: Warehouse, landing: Landing) -> None:
         partial(warehouse.table("wiki_project").replace, projects),
         partial(warehouse.table("label_catalog").replace, label_catalog(landing)),
     )
-    _encode_new_projects(warehouse)
-
-
-def _encode_new_projects(warehouse: Warehouse) -> None:
-    """Fill in the long-form values of cells that were registered before their project was listed."""
-    long = warehouse.table("cell_long")
-    if long.version >= 0:
-        unencoded = warehouse.read("cell").join(long.read().where("cell_value IS NULL"), "aggregations_id", "left_semi")
-        rows = cells_to_long(unencoded, warehouse.read("wiki_project"))
-        encoded, found = materialize_counting(rows.where(f"property_id = {PROJECT.id} AND cell_value IS NOT NULL"))
-        if found:
-            long.replace(upserted(long.read(), encoded, long.schema.key, ["cell_value"]))
+    encode_known_projects(warehouse)
 
 
 def export_maps(tables: Tables, folder: str, lang: str = "en") -> dict[str, str]:

@@ -18,5 +18,5 @@ def add_superclasses(warehouse: Warehouse, fill_ids: Sequence[int] | None = None
     if pending:
         tables = warehouse.at(pending)
         merged = with_superclasses(tables.read("human_occupation"), tables.read("occupation_parent"), levels)
-        warehouse.table("human_occupation").replace_fills(merged, pending)
+        warehouse.table("human_occupation").replace_partitions(merged, pending)
     return pending

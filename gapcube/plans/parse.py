@@ -1,9 +1,14 @@
 """From an upstream JSON dump to the six files of a snapshot, and to the properties that describe each person."""
 
+import hashlib
+import logging
+import posixpath
+import re
 from datetime import date
 from functools import partial
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gapcube.errors import InputError
@@ -14,44 +19,69 @@ from gapcube.sources.entity_dump import dump_states, items, parse_entities, snap
 from gapcube.sources.landing import FolderLanding, dump_files, parsed_folder
 from gapcube.sources.snapshot_files import format_lines
 
+log = logging.getLogger(__name__)
+
+# Where the lines of a dump that are no entity are set aside, beside its six files.
+QUARANTINE_FILE = "unreadable.txt"
+
+
+class ParsedDump(NamedTuple):
+    """What became of a dump. One that is not whole has no ``folder``."""
+
+    file_path: str
+    folder: str | None
+    unreadable_lines: int
+
 
 def parse_dump(
     landing: FolderLanding, dump_date: date, person_class: int = PERSON_CLASS, max_unreadable: int = 0
 ) -> str:
-    """Write those of the date's six files that are not yet complete, and return their folder.
+    """Apply :func:`parse_dump_file` to a date's dump in the landing area, if need be, and return the date's folder."""
+    folder = parsed_folder(dump_date)
+    if landing.missing_files(folder):
+        of_date = dump_files(landing.listing("dumps")).where(F.col("dump_date") == dump_date)
+        dump = of_date.agg(F.min("file_path")).first()[0]
+        if dump is None:
+            raise InputError(f"there is no dump of {dump_date}")
+        places = f"{landing.root}/{dump}", f"{landing.root}/{folder}"
+        parse_dump_file(landing.spark, *places, person_class, max_unreadable)
+    return folder
+
+
+def parse_dump_file(
+    spark: SparkSession, dump: str, folder: str, person_class: int = PERSON_CLASS, max_unreadable: int = 0
+) -> None:
+    """Write to a folder those of a compressed dump's six files that are not yet complete there.
 
     The JSON is decoded once, into a narrow staged table from which all files are written. A dump that lacks
     one of its brackets, or has more than ``max_unreadable`` lines that are no entity, fails the job before it
     writes a file, because it would otherwise be published as a drop in every count.
     """
-    folder = parsed_folder(dump_date)
-    if not landing.missing_files(folder):
-        return folder
-    of_date = dump_files(landing.listing("dumps")).where(F.col("dump_date") == dump_date)
-    dump = of_date.agg(F.min("file_path")).first()[0]
-    if dump is None:
-        raise InputError(f"there is no dump of {dump_date}")
-    entities = _decode(landing.ordered_lines(dump), person_class)
+    area, name = _in_parent(spark, dump)
+    entities = _decode(area.ordered_lines(name), person_class)
     state = dump_states(entities).first()
     if state is None or not state.is_whole:
         raise InputError(f"{dump} is cut off: it does not run from a line [ to a line ]")
     if state.unreadable_lines > max_unreadable:
         raise InputError(f"{dump} has {state.unreadable_lines} unreadable lines")
-    _write_files(entities, landing, folder)
-    return folder
+    _write_files(entities, *_in_parent(spark, folder))
+    release(entities)
 
 
-def parse_whole_dumps(lines: DataFrame, output: FolderLanding, person_class: int = PERSON_CLASS) -> list[date]:
-    """Write the six files for every date with a whole dump among a table of lines, and return those dates.
+def parse_whole_dumps(lines: DataFrame, output: FolderLanding, person_class: int = PERSON_CLASS) -> list[ParsedDump]:
+    """Write the six files of every whole dump among a table of lines, each to a folder named after it.
 
-    Dumps that are cut off are passed over. Unreadable lines are set aside in ``unreadable.txt``.
+    A dump that is cut off is reported and gets no file.
     """
-    entities = _decode(lines, person_class)
-    whole = dump_files(dump_states(entities).where("is_whole")).groupBy("dump_date").agg(F.min("file_path"))
-    dumps = dict(whole.collect())
-    for dump_date, dump in dumps.items():
-        _write_files(entities.where(F.col("file_path") == dump), output, parsed_folder(dump_date))
-    return sorted(dumps)
+    entities, parsed = _decode(lines, person_class), []
+    for dump, is_whole, unreadable_lines in sorted(dump_states(entities).collect()):
+        parsed.append(ParsedDump(dump, _folder_for(dump) if is_whole else None, unreadable_lines))
+        if is_whole:
+            _write_files(entities.where(F.col("file_path") == dump), output, parsed[-1].folder)
+        else:
+            log.warning("%s is cut off and was not parsed", dump)
+    release(entities)
+    return parsed
 
 
 def described_people(lines: DataFrame, person_class: int = PERSON_CLASS) -> DataFrame:
@@ -61,7 +91,20 @@ def described_people(lines: DataFrame, person_class: int = PERSON_CLASS) -> Data
         parse_entities(lines, person_class).select(*columns, "line_no", "is_person", "bracket", "unreadable")
     )
     whole = [row.file_path for row in dump_states(entities).where("is_whole").collect()]
-    return materialize(items(entities.where(F.col("file_path").isin(whole))).where("is_person").select(*columns))
+    people = materialize(items(entities.where(F.col("file_path").isin(whole))).where("is_person").select(*columns))
+    release(entities)
+    return people
+
+
+def _in_parent(spark: SparkSession, path: str) -> tuple[FolderLanding, str]:
+    parent, name = posixpath.split(path.rstrip("/"))
+    return FolderLanding(spark, parent or "."), name
+
+
+def _folder_for(dump: str) -> str:
+    """A plain folder name that is the same in every run, and that no other dump has."""
+    readable = re.sub("[^0-9A-Za-z]+", "-", posixpath.basename(dump))
+    return f"{readable}-{hashlib.sha256(dump.encode()).hexdigest()[:12]}"
 
 
 def _decode(lines: DataFrame, person_class: int) -> DataFrame:
@@ -69,16 +112,10 @@ def _decode(lines: DataFrame, person_class: int) -> DataFrame:
 
 
 def _write_files(entities: DataFrame, landing: FolderLanding, folder: str) -> None:
-    missing, distinct = landing.missing_files(folder), materialize(items(entities))
-    outputs = {
-        layout.file_name: format_lines(rows, layout)
-        for layout, rows in snapshot_rows(distinct).items()
-        if layout.file_name in missing
-    }
-    outputs["unreadable.txt"] = entities.select("unreadable").dropna()
+    distinct = materialize(items(entities))
+    files = {f"{folder}/{each.file_name}": format_lines(rows, each) for each, rows in snapshot_rows(distinct).items()}
+    files[f"{folder}/{QUARANTINE_FILE}"] = entities.select("unreadable").dropna()
     # Appending to what a stopped run left can only repeat lines, and the loader skips repeated keys.
-    writes = (
-        partial(rows.write.mode("append").text, f"{landing.root}/{folder}/{name}") for name, rows in outputs.items()
-    )
-    concurrently(landing.spark, *writes)
+    due = files.keys() - landing.readable(files)
+    concurrently(landing.spark, *(partial(files[path].write.mode("append").text, f"{landing.root}/{path}") for path in due))
     release(distinct)

@@ -3,9 +3,13 @@
 import logging
 from datetime import date
 
-from gapcube.fills import Fill
+from pyspark.sql import DataFrame
+
+from gapcube.fills import Fill, ids_of
+from gapcube.operators.keyed import stack
 from gapcube.plans.lifecycle import describe_error
 from gapcube.schemas import PEOPLE_TABLES
+from gapcube.session import small_frame
 from gapcube.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -13,7 +17,7 @@ log = logging.getLogger(__name__)
 KEEP_DAYS = 90
 MAX_FILLS_PER_RUN = 5
 
-_DELETED = "deleted"
+_DELETED, _FREED, _FILES_LEFT = "deleted", "freed", "files left"
 
 
 def purge_old_fills(
@@ -44,6 +48,47 @@ def purge_old_fills(
     return recorded
 
 
+def reclaim_space(warehouse: Warehouse) -> list[str]:
+    """Clear what purged fills have left behind, and return the folders of theirs that this process may not remove.
+
+    Rows that an earlier purge missed leave the tables. Files that this process wrote are removed, whether a table
+    still showed them or not. Those of earlier runs never are, and are returned for a storage policy to clear. Each
+    fill's ``reclaim_status`` says per table how that went, and nothing else about it changes. All of this goes by
+    what is on disk, so a run after a stop finishes the work, and a run after a finished one changes nothing.
+    """
+    purged = [fill for fill in warehouse.fills() if fill.is_purged]
+    statuses = {fill: dict(fill.detail.get("reclaim_status") or {}) for fill in purged}
+    left = []
+    try:
+        for name in PEOPLE_TABLES:
+            try:
+                warehouse.erase_fills(name, ids_of(purged))
+            except Exception as error:
+                for status in statuses.values():
+                    status[name] = describe_error(error)
+                raise
+            folders = warehouse.table(name).folders()
+            for fill, status in statuses.items():
+                status[name] = _FILES_LEFT if fill.fill_id in folders else _FREED
+                left += folders.get(fill.fill_id, [])
+    finally:
+        changed = {fill: status for fill, status in statuses.items() if status != fill.detail.get("reclaim_status")}
+        if changed:
+            warehouse.save_fills(*(fill.with_detail(reclaim_status=status) for fill, status in changed.items()))
+    return sorted(left)
+
+
+def rows_on_disk(warehouse: Warehouse) -> DataFrame:
+    """The ``stored_rows`` per ``fill_id`` and ``table_name`` in all files of the people tables, shown or not."""
+    found = [small_frame(warehouse.spark, [], "fill_id bigint, table_name string")]
+    for name in PEOPLE_TABLES:
+        if folders := [folder for own in warehouse.table(name).folders().values() for folder in own]:
+            files = warehouse.spark.read.schema("fill_id bigint").parquet(*folders, recursiveFileLookup=True)
+            fill_id = "bigint(substring_index(split_part(_metadata.file_path, '/', -2), '=', -1))"
+            found.append(files.selectExpr(f"{fill_id} AS fill_id", f"'{name}' AS table_name"))
+    return stack(found).groupBy("fill_id", "table_name").count().withColumnRenamed("count", "stored_rows")
+
+
 def _delete_rows(warehouse: Warehouse, fill: Fill, status: dict[str, str]) -> None:
     for name in PEOPLE_TABLES:
         try:

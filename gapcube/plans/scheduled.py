@@ -20,10 +20,6 @@ JOB, RELOAD_JOB = "scheduled", "reload"
 STEPS = ("parse", "load", "metrics", "publish", "retention")
 RELOAD_STEPS = ("load", "metrics", "publish")
 
-# These tables gain a partition with every fill, and are merged once they have this many.
-GROWING_TABLES = ("cell", "cell_long", "entity_label", "property_set", "property_set_long")
-COMPACT_AFTER = 16
-
 
 def run(
     warehouse: Warehouse,
@@ -150,8 +146,6 @@ def _run_steps(
 
     def retention() -> None:
         purge_old_fills(warehouse, as_of or datetime.now(UTC).date(), settings.keep_days, settings.max_purged_fills)
-        for name in GROWING_TABLES:
-            warehouse.table(name).compact(COMPACT_AFTER)
 
     actions = {"parse": parse, "load": load, "metrics": metrics, "publish": publish_if_complete, "retention": retention}
     return run_stages(warehouse, fill_id, {step: actions[step] for step in steps})

@@ -7,7 +7,7 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
-from gapcube.errors import FillError
+from gapcube.errors import FillError, InputError
 from gapcube.fills import Fill, ids_of
 from gapcube.plans.ingest import store_in_fills
 from gapcube.plans.lifecycle import open_fill
@@ -28,10 +28,17 @@ class SeedList(NamedTuple):
 def seed_from_lists(warehouse: Warehouse, lists: Mapping[str, SeedList], first_date: date, weeks: int) -> list[Fill]:
     """Publish a fill for each of so many weeks, all holding the lists, which are given by table name.
 
-    Every header is checked before the first write, and the fills are published together after the last. A
-    rerun finishes the same fills. A warehouse that holds any other fill is refused.
+    Lists that have no line or lack a column are refused, all in one error, before the first write. The fills are
+    published together after the last. A rerun finishes the same fills. A warehouse that holds any other fill is refused.
     """
-    rows = {name: snapshot_list(each.lines, name, each.columns) for name, each in lists.items()}
+    rows, faults = {}, []
+    for name, each in lists.items():
+        try:
+            rows[name] = snapshot_list(each.lines, name, each.columns)
+        except InputError as error:
+            faults.append(f"{name}: {error}")
+    if faults:
+        raise InputError("; ".join(faults))
     dates = [first_date + timedelta(weeks=week) for week in range(weeks)]
     own = {fill.dump_date: fill for fill in warehouse.fills() if fill.opened_by == JOB and fill.dump_date in dates}
     if others := sorted(set(ids_of(warehouse.fills())) - set(ids_of(own.values()))):

@@ -20,10 +20,13 @@ from gapcube.operators.lookups import (
     find_by_position,
     find_by_property,
 )
+from gapcube.operators.projects import with_project
 from gapcube.plans.cells import register_cells, unknown_cells
 from gapcube.plans.metrics import register_property_sets
+from gapcube.plans.projects import adopt_projects
 from gapcube.schemas import SCHEMAS
 from gapcube.scratch import materialize, scratch_path, write_table
+from gapcube.sources.landing import LineLanding
 from gapcube.sources.tables import TableFolder, Tables
 from gapcube.sources.warehouse import Warehouse
 
@@ -47,8 +50,7 @@ def property_set_dictionary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cell_dictionary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Register the cells of all fills, and read them back with their lasting ids."""
-    warehouse = Warehouse.working_copy(TableFolder(spark, data_dir))
-    register_cells(warehouse, unknown_cells(warehouse, materialize(cube(warehouse, SHOWN))))
+    warehouse = _with_all_cells(TableFolder(spark, data_dir))
     columns = [*CELL, "properties", "aggregations", "aggregations_len", "first_fill_id", "aggregations_id"]
     return warehouse.read("cell").select(*columns)
 
@@ -66,6 +68,20 @@ def cells_wide(spark: SparkSession, data_dir: str) -> DataFrame:
     return cells_to_wide(long, tables.read("wiki_project"), [(GENDER, PROJECT), (GENDER, PROJECT, CITIZENSHIP)])
 
 
+def adopt_new_projects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Register the cells of all fills, then the newly listed projects. Returns each project cell's stored project id.
+
+    Its ``outcome`` says whether that id was 'kept', has been 'repaired', or is still 'unknown'.
+    """
+    source = TableFolder(spark, data_dir)
+    warehouse = _with_all_cells(source)
+    adopt_projects(warehouse, LineLanding(source))
+    encoded = warehouse.read("cell").join(warehouse.read("cell_long"), "aggregations_id")
+    cells = with_project(encoded.where(f"property_id = {PROJECT.id}"), source.read("wiki_project"), "true AS was_known")
+    outcome = "CASE WHEN was_known THEN 'kept' WHEN cell_value IS NULL THEN 'unknown' ELSE 'repaired' END"
+    return cells.selectExpr(*CELL, "cell_value AS project_id", f"{outcome} AS outcome")
+
+
 def lookup_cells_positional(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answer four requests for cells by the value at each position, in one scan."""
     requests = {
@@ -98,6 +114,12 @@ def lookup_cells_range(spark: SparkSession, data_dir: str) -> DataFrame:
     return count_slices(TableFolder(spark, data_dir).published(), spec, slices).drop("population_id")
 
 
+def _with_all_cells(source: Tables) -> Warehouse:
+    warehouse = Warehouse.working_copy(source)
+    register_cells(warehouse, unknown_cells(warehouse, materialize(cube(warehouse, SHOWN))))
+    return warehouse
+
+
 def _candidate_cells(tables: Tables, requests: Iterable[ByPosition | ByProperty]) -> DataFrame:
     slices = [each for request in requests for each in request.slices(SHOWN.groupings)]
     return distinct_cells(count_slices(tables, SHOWN, slices))

@@ -8,6 +8,7 @@ from gapcube.queries.shared_sql import (
     PUBLISHED,
     STANDARD_COUNTS,
     groupings_of,
+    tsv,
 )
 
 _CELL = "gender, sitelink, country, year_of_birth"
@@ -53,6 +54,17 @@ CELLS_WIDE = f"""
 SELECT '21,' || properties AS property_list, gender AS val_0, sitelink AS val_1, country AS val_2, aggregations_id
 FROM ({CELL_DICTIONARY}) WHERE properties IN ('0', '0,27') AND sitelink IN (SELECT code FROM wiki_project)"""
 
+ADOPT_NEW_PROJECTS = f"""
+WITH project AS (
+    SELECT code, min(project_id) AS project_id, 'kept' AS outcome FROM wiki_project GROUP BY code
+    UNION ALL
+    SELECT code, (SELECT coalesce(max(project_id), 0) FROM wiki_project) + row_number() OVER (ORDER BY min(line_no)),
+           'repaired'
+    FROM {tsv("catalog/project.tsv", code="code")} ANTI JOIN wiki_project USING (code)
+    WHERE code IS NOT NULL GROUP BY code)
+SELECT {_CELL}, project_id, coalesce(outcome, 'unknown') AS outcome
+FROM ({CELL_DICTIONARY}) LEFT JOIN project ON code = sitelink WHERE sitelink IS NOT NULL"""
+
 LOOKUP_CELLS_POSITIONAL = f"""
 WITH cell AS (SELECT {_CELL}, aggregations FROM ({CELL_DICTIONARY}))
 SELECT 'project' AS request_name, * FROM cell WHERE aggregations[1] = 'velanwiki'

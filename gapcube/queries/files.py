@@ -1,17 +1,18 @@
 """Finding, checking and reading the files in the landing area."""
 
-from datetime import date
-
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from gapcube.operators.keyed import stack
-from gapcube.plans.parse import described_people, parse_whole_dumps
+from gapcube.plans.parse import ParsedDump, described_people, parse_whole_dumps
 from gapcube.plans.retention import KEEP_DAYS
 from gapcube.queries.jobs import RUN_DATE
 from gapcube.reports.properties import person_properties, property_coverage
 from gapcube.scratch import scratch_path, write_table
 from gapcube.session import small_frame
-from gapcube.sources.landing import FolderLanding, TableLanding, dump_dates, folder_expiry, folder_status, parsed_folder
+from gapcube.sources.landing import FolderLanding, TableLanding, dump_dates, folder_expiry, folder_status
+from gapcube.sources.list_checks import list_states
+from gapcube.sources.lists import CATALOG_HEADERS, SEED_HEADERS
 from gapcube.sources.snapshot_files import (
     LABEL_LANG,
     LABELS,
@@ -25,7 +26,7 @@ from gapcube.sources.snapshot_files import (
 )
 from gapcube.sources.tables import TableFolder
 
-_PARSED_LINE = """dump_date date, file_name string, qid bigint, value string,
+_PARSED_LINE = """file_path string, target string, qid bigint, field_value string,
                   gender bigint, year_of_birth int, sitelink_count int"""
 
 
@@ -41,6 +42,11 @@ def validate_dump_folders(spark: SparkSession, data_dir: str) -> DataFrame:
     return folder_status(TableLanding(tables).listing(), tables.read("file_line"))
 
 
+def validate_hand_kept_lists(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each list that a catalog refresh or a seeding reads is there, which columns it lacks, and its size."""
+    return list_states(TableLanding(TableFolder(spark, data_dir)), CATALOG_HEADERS | SEED_HEADERS)
+
+
 def parser_output_expiry(spark: SparkSession, data_dir: str) -> DataFrame:
     """How large each dated parser output folder is, until when it is kept, and whether it may be cleared."""
     fills = TableFolder(spark, data_dir).fills()
@@ -50,8 +56,8 @@ def parser_output_expiry(spark: SparkSession, data_dir: str) -> DataFrame:
 def parse_entity_dump(spark: SparkSession, data_dir: str) -> DataFrame:
     """Parse every whole JSON dump into its six files, and return each line of those as the loader reads it."""
     output = FolderLanding(spark, scratch_path(spark, "landing"))
-    dates = parse_whole_dumps(TableFolder(spark, data_dir).read("dump_line"), output)
-    lines = [_parsed_lines(output, dump_date, layout) for dump_date in dates for layout in LAYOUTS]
+    dumps = parse_whole_dumps(TableFolder(spark, data_dir).read("dump_line"), output)
+    lines = [_parsed_lines(output, dump, layout) for dump in dumps if dump.folder for layout in LAYOUTS]
     return stack([small_frame(spark, [], _PARSED_LINE), *lines])
 
 
@@ -90,10 +96,9 @@ def _load(spark: SparkSession, data_dir: str, *layouts: Layout) -> dict[Layout,
     return load_dated_files(TableFolder(spark, data_dir).read("file_line"), layouts, scratch_path(spark, "quarantine"))
 
 
-def _parsed_lines(landing: FolderLanding, dump_date: date, layout: Layout) -> DataFrame:
+def _parsed_lines(landing: FolderLanding, dump: ParsedDump, layout: Layout) -> DataFrame:
     qid, *others = layout.fields
-    values = others if layout == PEOPLE else [f"string({others[0]}) AS value"]
-    lines = landing.text(f"{parsed_folder(dump_date)}/{layout.file_name}").toDF("line_text")
-    return parse_lines(lines, layout).selectExpr(
-        f"DATE '{dump_date}' AS dump_date", f"'{layout.file_name}' AS file_name", f"{qid} AS qid", *values
-    )
+    values = others if layout == PEOPLE else [f"string({others[0]}) AS field_value"]
+    lines = landing.text(f"{dump.folder}/{layout.file_name}").toDF("line_text")
+    records = parse_lines(lines, layout).selectExpr(f"'{layout.name}' AS target", f"{qid} AS qid", *values)
+    return records.withColumn("file_path", F.lit(dump.file_path))

@@ -97,3 +97,24 @@ SELECT file_path, line_no, line_text,
             WHEN line_no > min(line_no) OVER (PARTITION BY file_path, owner_id, pair_value) THEN 'repeated_key'
             WHEN NOT fits THEN 'field_count' WHEN has_bad_value THEN 'bad_value' END AS problem
 FROM line QUALIFY problem IS NOT NULL"""
+
+VALIDATE_HAND_KEPT_LISTS = """
+WITH expected(file_path, required) AS (VALUES
+    ('catalog/project.tsv', ['code', 'label', 'type', 'url']),
+    ('catalog/gender_labels.tsv', ['id', 'label', 'lang', 'type']),
+    ('catalog/country_iso.tsv', ['id', 'label', 'lang']),
+    ('import/people.tsv', ['birthyear', 'gender', 'id', 'sitelinks']),
+    ('import/human_country.tsv', ['country', 'human']),
+    ('import/human_occupation.tsv', ['human', 'occupation']),
+    ('import/human_sitelink.tsv', ['human', 'sitelink'])),
+found AS (
+    SELECT file_path, string_split(arg_min(line_text, line_no), chr(9)) AS header, count(line_no) AS total
+    FROM file_listing LEFT JOIN file_line USING (file_path) WHERE is_readable GROUP BY file_path),
+checked AS (
+    SELECT *, [name FOR name IN required IF NOT list_contains(coalesce(header, []), name)] AS missing_columns
+    FROM expected LEFT JOIN found USING (file_path))
+SELECT file_path,
+       CASE WHEN total IS NULL THEN 'absent' WHEN total = 0 THEN 'empty'
+            WHEN len(missing_columns) > 0 THEN 'bad_header' ELSE 'ok' END AS list_state,
+       missing_columns, greatest(total - 1, 0) AS data_lines
+FROM checked"""

@@ -15,9 +15,11 @@ from gapcube.plans import ingest, metrics, scheduled
 from gapcube.plans.delivery import deliver_fill
 from gapcube.plans.occupations import add_superclasses
 from gapcube.plans.recent_changes import merge_recent_changes
-from gapcube.plans.retention import KEEP_DAYS, purge_old_fills
+from gapcube.plans.retention import KEEP_DAYS, purge_old_fills, reclaim_space, rows_on_disk
 from gapcube.reports.audits import stored_row_counts
 from gapcube.schemas import PEOPLE_TABLES
+from gapcube.scratch import materialize
+from gapcube.session import small_frame
 from gapcube.settings import Settings
 from gapcube.sources.jdbc import Database
 from gapcube.sources.landing import TableLanding
@@ -117,6 +119,24 @@ def apply_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_totals(fills.select("fill_id", "purged_now", "deleted_date"), sizes)
 
 
+def reclaim_purged_space(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Copy all people, purge once, and free whatever purged fills still take on disk.
+
+    Returns per fill and table the rows that its files have lost, and those that they still hold.
+    """
+    source, warehouse = _working_copy(spark, data_dir)
+    warehouse.copy_fills(source, PEOPLE_TABLES, ids_of(source.fills()))
+    before = materialize(rows_on_disk(warehouse).withColumnRenamed("stored_rows", "rows_before"))
+    purge_old_fills(warehouse, RUN_DATE)
+    reclaim_space(warehouse)
+    key = ["fill_id", "table_name"]
+    listed = [(fill.fill_id, name, fill.is_purged) for fill in warehouse.fills() for name in PEOPLE_TABLES]
+    tables = small_frame(spark, listed, "fill_id bigint, table_name string, is_purged boolean")
+    return with_totals(tables, [before, rows_on_disk(warehouse)], key).selectExpr(
+        *key, "is_purged", "rows_before - stored_rows AS rows_freed", "stored_rows AS rows_on_disk"
+    )
+
+
 def occupation_superclasses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge everyone's parent occupations into the stored table: 1 is direct, 2 inherited and 3 both."""
     _, warehouse = _working_copy(spark, data_dir)

@@ -127,6 +127,19 @@ SELECT fill_id, purged_now, if(purged_now, '2024-05-12', deleted_date) AS delete
        {_rows_in("occupation_parent")} AS edge_rows
 FROM (SELECT *, fill_id IN (FROM due) AS purged_now FROM {FILLS}) f"""
 
+_PEOPLE_TABLES = ["human", *(f"human_{column}" for column in _BRIDGES)]
+
+RECLAIM_PURGED_SPACE = f"""
+WITH stored AS (
+    SELECT fill_id, table_name, count(*) AS total
+    FROM ({" UNION ALL ".join(f"SELECT fill_id, '{name}' AS table_name FROM {name}" for name in _PEOPLE_TABLES)})
+    GROUP BY ALL)
+SELECT fill_id, table_name, is_purged, if(is_purged, coalesce(total, 0), 0) AS rows_freed,
+       if(is_purged, 0, coalesce(total, 0)) AS rows_on_disk
+FROM (SELECT fill_id, deleted_date IS NOT NULL AS is_purged, unnest({_PEOPLE_TABLES}) AS table_name
+      FROM ({APPLY_RETENTION}))
+LEFT JOIN stored USING (fill_id, table_name)"""
+
 OCCUPATION_SUPERCLASSES = """
 SELECT fill_id, human_id, occupation, sum(level)::INT AS superclass FROM (
     SELECT fill_id, human_id, occupation, 1 AS level FROM human_occupation

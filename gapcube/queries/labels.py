@@ -9,7 +9,7 @@ from gapcube.plans.labels import export_maps, refresh_catalog
 from gapcube.reports.audits import unnamed_values
 from gapcube.scratch import scratch_path, write_table
 from gapcube.sources.exports import read_json_map, read_label_files, write_label_files
-from gapcube.sources.landing import TableLanding
+from gapcube.sources.landing import LineLanding, TableLanding
 from gapcube.sources.lists import COUNTRY_EXPORTS, PROJECT_COLUMNS, PROJECT_LIST, country_labels, project_list
 from gapcube.sources.tables import TableFolder
 from gapcube.sources.warehouse import Warehouse
@@ -27,7 +27,7 @@ def refresh_label_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replace a working copy's project table and label catalog from the lists. Returns the catalog."""
     source = TableFolder(spark, data_dir)
     warehouse = Warehouse.working_copy(source)
-    refresh_catalog(warehouse, TableLanding(source))
+    refresh_catalog(warehouse, LineLanding(source))
     return warehouse.read("label_catalog")
 
 

@@ -7,7 +7,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Hashable, Iterator, Sequence
+from collections.abc import Container, Hashable, Iterator, Sequence
 from contextlib import contextmanager
 from typing import Any
 from weakref import WeakKeyDictionary
@@ -99,21 +99,44 @@ def discard_scratch(spark: SparkSession) -> None:
     _remove(spark, scratch_root(spark))
 
 
+class ScratchFolder:
+    """A new folder in the scratch folder. All that is in it was written by this process, which may thus remove it."""
+
+    def __init__(self, spark: SparkSession, purpose: str):
+        self._spark = spark
+        self._path = scratch_path(spark, purpose)
+
+    @property
+    def path(self) -> str:
+        return self._path
+
+    def remove_partitions(self, table: str, names: Container[str]) -> None:
+        """Remove the partition folders that have one of the names, at any depth in a table's folder."""
+        for folder in list(partition_folders(self._spark, self._path)):
+            if folder.startswith(f"{self._path}/{table}/") and folder.rpartition("/")[2] in names:
+                _remove(self._spark, folder)
+
+
 class OwnFolders:
     """The uniquely named folders that one writer has made, which are all that it may remove."""
 
     def __init__(self, spark: SparkSession):
         self._spark = spark
-        self._paths: dict[Hashable, str] = {}
+        self._paths: dict[Hashable, list[str]] = {}
 
-    def add(self, key: Hashable, path: str) -> str:
-        self._paths[key] = path
-        return path
+    def add(self, key: Hashable, path: str) -> None:
+        self._paths.setdefault(key, []).append(path)
 
     def remove(self, key: Hashable) -> None:
-        """Remove the folder made under this key, if there is one."""
-        if key in self._paths:
-            _remove(self._spark, self._paths.pop(key))
+        """Remove all folders made under this key."""
+        for path in self._paths.pop(key, []):
+            _remove(self._spark, path)
+
+    def trim(self, keep: int) -> None:
+        """Remove all but each key's ``keep`` latest folders."""
+        for paths in self._paths.values():
+            while len(paths) > keep:
+                _remove(self._spark, paths.pop(0))
 
 
 def hadoop_path(spark: SparkSession, path: str) -> tuple[Any, Any]:
@@ -127,9 +150,13 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
-def folder_bytes(spark: SparkSession, path: str) -> int:
+def partition_folders(spark: SparkSession, path: str) -> Iterator[str]:
+    """The folders named like ``column=value`` at any depth below a path, in hidden folders too. None is entered."""
     file_system, location = hadoop_path(spark, path)
-    return file_system.getContentSummary(location).getLength()
+    for status in file_system.listStatus(location) if file_system.exists(location) else []:
+        if status.isDirectory():
+            folder = status.getPath().toString()
+            yield from [folder] if "=" in folder.rpartition("/")[2] else partition_folders(spark, folder)
 
 
 def _remove(spark: SparkSession, path: str) -> None:

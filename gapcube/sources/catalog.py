@@ -1,47 +1,39 @@
-"""Keyed writes on partitioned Parquet tables in the Spark catalog.
+"""Keyed writes on ordinary Parquet tables in the Spark catalog.
 
-Parquet tables have no ``MERGE`` or ``DELETE``, so changes are expressed as anti joins and whole
-partitions. A table has one writer at a time.
+Parquet tables have no ``MERGE`` or ``DELETE``. A change is therefore an append behind an anti join, or a rewrite
+into a new folder at which the table or partition is then pointed. Every read is a plain scan, from SQL too. A table
+has one writer at a time.
 
-The tables are external: dropping or swapping a partition takes its rows out of the table and leaves
-the files. Only a folder that the same table object wrote is then removed, so no mistake in a setting
-can destroy an earlier run's data. :meth:`CatalogTable.unused_folders` lists the others.
+The tables are external: dropping or repointing takes rows out of a table and leaves the files. Only a folder that
+the same table object wrote is ever removed, so no mistake in a setting can destroy an earlier run's data.
+:meth:`CatalogTable.unused_folders` lists the others.
 
-Both kinds of table accept ``base`` rows, which count as already stored but are read where they lie.
-That is how a working copy of a large data set costs nothing until it is changed.
+A table accepts ``base`` rows, which count as already stored but are read where they lie. That is how a working copy
+of a large data set costs nothing until it is changed.
 """
 
 from __future__ import annotations
 
 import secrets
-from collections.abc import Callable, Iterable, Sequence
+from abc import ABC, abstractmethod
+from collections import defaultdict
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
-from enum import StrEnum
 from functools import cached_property
-from typing import ClassVar
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gapcube.errors import IntegrityError
 from gapcube.functions.text import sql_string
-from gapcube.operators.keyed import last_per_key, unstored
+from gapcube.operators.keyed import overlaid, unstored
 from gapcube.schemas import TableSchema
-from gapcube.scratch import OwnFolders, folder_bytes, path_exists, unique_name
-from gapcube.sources.tables import in_fills
-
-# A table of this size is rewritten in moments, so it can be compacted as often as reads would like.
-SMALL_TABLE_BYTES = 256 * 1024 * 1024
-
-# Chooses one row per key, given the rows of several versions and the key's columns.
-Merge = Callable[[DataFrame, Sequence[str]], DataFrame]
+from gapcube.scratch import OwnFolders, partition_folders, path_exists, unique_name
 
 
 @dataclass(eq=False)
-class CatalogTable:
-    """A partitioned table ``name`` with its files in ``folder``, which is created when it is first used."""
-
-    partition_columns: ClassVar[dict[str, str]]
+class CatalogTable(ABC):
+    """A table ``name`` with its files below ``folder``, which is created when it is first used."""
 
     spark: SparkSession
     name: str
@@ -51,11 +43,28 @@ class CatalogTable:
 
     def __post_init__(self) -> None:
         self._own = OwnFolders(self.spark)
-        data = {column: kind for column, kind in self.schema.columns.items() if column not in self.partition_columns}
-        self._layout = TableSchema(data | self.partition_columns)
+
+    def read(self) -> DataFrame:
+        own = self.spark.table(self._table).selectExpr(*self.schema.columns)
+        return own if self.base is None else own.unionByName(self.base)
+
+    def append(self, rows: DataFrame) -> None:
+        """Add rows whose keys are known to be new, without shuffling them."""
+        # Hadoop commits all task output that it finds under a job's attempt number. With a number of its
+        # own, this write cannot pick up the finished tasks of a process that was killed.
+        self._alter(f"SET SERDEPROPERTIES ('mapreduce.job.application.attempt.id' = '{secrets.randbits(30) + 1}')")
+        self._for_writing(rows).write.insertInto(self._table)
+
+    @abstractmethod
+    def upsert(self, rows: DataFrame) -> None:
+        """Put the rows, one per key, in place of those stored under the same keys. The rows are read twice."""
+
+    def discard_replaced(self, keep: int) -> None:
+        """Remove what this object wrote and replaced again, except the last ``keep`` times, which may have readers."""
+        self._own.trim(keep + 1)
 
     def unused_folders(self) -> DataFrame:
-        """The ``folder`` and ``bytes`` of partitions that were dropped, swapped out or never registered."""
+        """The ``folder`` and ``bytes`` of contents that were dropped, replaced or never registered."""
         folder = "regexp_replace(_metadata.file_path, '/[^/]*$', '')"
         # The two listings may spell the table's own location differently, so only what follows it is compared.
         relative = f"substring_index({folder}, '/{self.folder.rpartition('/')[2]}/', -1) AS relative"
@@ -69,228 +78,149 @@ class CatalogTable:
         if not self.spark.catalog.tableExists(self.name):
             if path_exists(self.spark, self.folder):
                 raise IntegrityError(f"{self.folder} exists, but this session's catalog has no table {self.name}")
-            self.spark.sql(
-                f"CREATE TABLE IF NOT EXISTS {self.name} ({self._layout.ddl}) USING parquet "
-                f"{self._arrangement()} LOCATION {sql_string(self.folder)}"
-            )
+            self.spark.sql(f"CREATE TABLE IF NOT EXISTS {self.name} ({self.schema.ddl}) USING parquet {self._layout()}")
         return self.name
 
-    def _arrangement(self) -> str:
-        return f"PARTITIONED BY ({', '.join(self.partition_columns)})"
+    @abstractmethod
+    def _layout(self) -> str:
+        """The clauses that say how and where a new table is stored."""
 
-    def _partitions(self) -> list[list[str]]:
-        """The values of the partition columns, for each registered partition."""
-        listed = self.spark.sql(f"SHOW PARTITIONS {self._table}").collect()
-        return [[part.split("=")[1] for part in row.partition.split("/")] for row in listed]
+    def _for_writing(self, rows: DataFrame) -> DataFrame:
+        return self.schema.conform(rows)
 
     def _alter(self, change: str) -> None:
         self.spark.sql(f"ALTER TABLE {self._table} {change}")
 
 
 @dataclass(eq=False)
-class FillTable(CatalogTable):
-    """A table with one partition per fill, so that a job reads and writes only the fills it is about.
+class PlainTable(CatalogTable):
+    """A table without partitions, with one row per key."""
 
-    With ``buckets``, a table of people or a bridge is also bucketed by person. A load then pays for one
-    more shuffle, and no later count or report has to shuffle that table.
-    """
-
-    partition_columns = {"fill_id": "bigint"}
+    def insert_missing(self, rows: DataFrame) -> None:
+        """Add those of the rows, one per key, whose key is not stored; a stored row always wins."""
+        self.append(unstored(rows, self.read(), self.schema.key))
 
-    buckets: int = 0
+    def upsert(self, rows: DataFrame) -> None:
+        self.replace(overlaid(self.read(), rows, self.schema.key))
 
-    def read(self) -> DataFrame:
-        own = self.spark.table(self._table).selectExpr(*self.schema.columns)
-        return own if self.base is None else own.unionByName(self.base)
+    def replace(self, rows: DataFrame) -> None:
+        """Make the rows, which may derive from the old ones, the whole contents. Readers see the old or the new."""
+        table, folder = self._table, f"{self.folder}/{unique_name('rewrite')}"
+        self._for_writing(rows).write.parquet(folder)
+        self.spark.sql(f"ALTER TABLE {table} SET LOCATION {sql_string(folder)}")
+        self._own.add(table, folder)
+        self.base = None
 
-    def open_for_append(self, fill_ids: Sequence[int]) -> DataFrame:
-        """The rows that the fills already hold, for a writer that is about to add others.
+    def _layout(self) -> str:
+        return f"LOCATION {sql_string(f'{self.folder}/initial')}"
 
-        The partitions are registered first, so that files which a stopped write left there count too.
-        """
-        self._register(fill_ids)
-        return self.read().where(in_fills(fill_ids))
 
-    def by_bucket(self, rows: DataFrame) -> DataFrame:
-        """Partition rows as the table is bucketed, if it is, so that a write makes one file per bucket."""
-        return rows.repartition(self.buckets, self.schema.person) if self.buckets and self.schema.person else rows
+@dataclass(eq=False)
+class PartitionedTable(CatalogTable):
+    """A table that is partitioned by the integer column ``partition``, which a key's row never changes."""
 
-    def append(self, rows: DataFrame) -> None:
-        """Add rows whose keys are known to be new, without shuffling them; see :meth:`by_bucket`."""
-        # Hadoop commits all task output that it finds under a job's attempt number. With a number of its
-        # own, this write cannot pick up the finished tasks of a process that was killed.
-        self._alter(f"SET SERDEPROPERTIES ('mapreduce.job.application.attempt.id' = '{secrets.randbits(30) + 1}')")
-        self._in_file_order(rows).write.insertInto(self._table)
+    partition: str = "fill_id"
 
-    def insert_missing(self, rows: DataFrame, fill_ids: Sequence[int]) -> None:
-        """Add those of the fills' rows, one per key, whose key is not stored; a stored row always wins."""
-        self.append(self.by_bucket(unstored(rows, self.open_for_append(fill_ids), self.schema.key)))
+    def upsert(self, rows: DataFrame) -> None:
+        """Only the partitions that the rows belong to are read and written."""
+        if touched := sorted(value for (value,) in rows.select(self.partition).distinct().collect()):
+            self.replace_partitions(overlaid(self.read().where(self._within(touched)), rows, self.schema.key), touched)
 
-    def replace_fills(self, rows: DataFrame, fill_ids: Sequence[int]) -> None:
-        """Give the fills new contents, which may derive from the old ones.
+    def replace_partitions(self, rows: DataFrame, values: Sequence[int]) -> None:
+        """Give the partitions new contents, which may derive from the old ones.
 
         The rows are written to a new folder and each partition is then pointed there, so a stop at any
-        moment leaves every fill with either its old rows or its new ones.
+        moment leaves every partition with either its old rows or its new ones.
         """
-        self._register(fill_ids)
+        self._register(values)
         folder, twin = f"{self.folder}/{unique_name('rewrite')}", unique_name(self.name)
         self.spark.sql(f"CREATE TABLE {twin} LIKE {self._table} LOCATION {sql_string(folder)}")
         try:
-            self._in_file_order(self.by_bucket(rows)).write.insertInto(twin)
+            self._for_writing(self.by_bucket(rows)).write.insertInto(twin)
         finally:
             self.spark.sql(f"DROP TABLE {twin}")
-        for fill_id in fill_ids:
-            location = sql_string(self._own.add(fill_id, f"{folder}/fill_id={fill_id:d}"))
-            self._alter(f"{_partition_of(fill_id)} SET LOCATION {location}")
-        self.release_base(fill_ids)
-
-    def delete_fill(self, fill_id: int) -> None:
-        """Delete the fill's rows, without reading or rewriting any."""
-        self._alter(f"DROP IF EXISTS {_partition_of(fill_id)}")
-        self.release_base([fill_id])
-        self._own.remove(fill_id)
-
-    def release_base(self, fill_ids: Iterable[int]) -> None:
-        """Stop counting the base's rows of these fills as stored."""
+        for value in values:
+            location = f"{folder}/{self.folder_name(value)}"
+            self._alter(f"{self._clause(value)} SET LOCATION {sql_string(location)}")
+            self._own.add(value, location)
+        self.release_base(values)
+
+    def release_base(self, values: Iterable[int]) -> None:
+        """Stop counting the base's rows of these partitions as stored."""
         if self.base is not None:
-            self.base = self.base.where(f"NOT ({in_fills(fill_ids)})")
-
-    def _arrangement(self) -> str:
-        if self.buckets and self.schema.person:
-            return f"{super()._arrangement()} CLUSTERED BY ({self.schema.person}) INTO {self.buckets:d} BUCKETS"
-        return super()._arrangement()
-
-    def _in_file_order(self, rows: DataFrame) -> DataFrame:
-        """Give each property set, or range of people, row groups of its own, which readers of others can skip."""
-        order = "properties_id" if "properties_id" in self.schema.columns else self.schema.person
-        rows = self._layout.conform(rows)
-        return rows.sortWithinPartitions("fill_id", order) if order else rows
-
-    def _register(self, fill_ids: Sequence[int]) -> None:
-        # IF NOT EXISTS is not enough: the in-memory catalog would point an existing partition back at its old folder.
-        if absent := set(fill_ids) - {int(fill_id) for (fill_id,) in self._partitions()}:
-            self._alter("ADD " + " ".join(map(_partition_of, absent)))
-
-
-def _partition_of(fill_id: int) -> str:
-    return f"PARTITION (fill_id = {fill_id:d})"
+            self.base = self.base.where(~self._within(values))
 
+    def by_bucket(self, rows: DataFrame) -> DataFrame:
+        """Partition rows as the table is bucketed, if it is, so that a write makes one file per bucket."""
+        return rows
 
-class _Kind(StrEnum):
-    FULL = "full"
-    INSERT = "insert"
-    UPSERT = "upsert"
-
+    def folder_name(self, value: int) -> str:
+        return f"{self.partition}={value:d}"
 
-@dataclass(frozen=True, order=True)
-class _Version:
-    """One write to a :class:`KeyedTable`, which is one partition of it."""
+    def folders(self) -> dict[int, list[str]]:
+        """Every folder on disk by its partition, whether the table still shows it or not."""
+        found = defaultdict(list)
+        for folder in partition_folders(self.spark, self.folder):
+            found[int(folder.rpartition("=")[2])].append(folder)
+        return dict(found)
 
-    number: int
-    kind: _Kind
-    attempt: str
+    def _layout(self) -> str:
+        return f"PARTITIONED BY ({self.partition}) LOCATION {sql_string(self.folder)}"
 
-    @property
-    def partition(self) -> str:
-        return f"PARTITION (version = {self.number}, version_kind = '{self.kind}', attempt = '{self.attempt}')"
+    def _for_writing(self, rows: DataFrame) -> DataFrame:
+        return self.schema.conform(rows).selectExpr(f"* EXCEPT ({self.partition})", self.partition)
 
-    @property
-    def path(self) -> str:
-        return f"version={self.number}/version_kind={self.kind}/attempt={self.attempt}"
+    def _register(self, values: Sequence[int]) -> None:
+        # IF NOT EXISTS is not enough: the in-memory catalog would point an existing partition back at its old folder.
+        known = {row.partition for row in self.spark.sql(f"SHOW PARTITIONS {self._table}").collect()}
+        if absent := {value for value in values if self.folder_name(value) not in known}:
+            self._alter("ADD " + " ".join(map(self._clause, absent)))
 
+    def _clause(self, value: int) -> str:
+        return f"PARTITION ({self.partition} = {value:d})"
 
-def newest_version_wins(rows: DataFrame, key: Sequence[str]) -> DataFrame:
-    return last_per_key(rows, key, ["version"])
+    def _within(self, values: Iterable[int]) -> Column:
+        return F.col(self.partition).isin(list(values))
 
 
 @dataclass(eq=False)
-class KeyedTable(CatalogTable):
-    """A table with one row per key, in which every write is a new partition.
+class FillTable(PartitionedTable):
+    """A table with one partition per fill, so that a job reads and writes only the fills it is about.
 
-    Spark registers a partition only after all its files are in place, so a reader sees a write
-    wholly or not at all, and a write costs what it changes rather than what the table holds. Where
-    upserts leave several rows for a key, ``merge`` chooses among them on reading.
+    With ``buckets``, a table of people or a bridge is also bucketed by person. A load then pays for one
+    more shuffle, and no later count or report has to shuffle that table.
     """
 
-    partition_columns = {"version": "bigint", "version_kind": "string", "attempt": "string"}
-
-    merge: Merge = newest_version_wins
-
-    def read(self, as_of: int | None = None) -> DataFrame:
-        """The contents now, or after version ``as_of``. Later writes do not change the returned rows."""
-        versions = self._current(as_of)
-        rows = self._rows_of(versions)
-        uses_base = self.base is not None and not (versions and versions[0].kind is _Kind.FULL)
-        if uses_base:
-            rows = rows.unionByName(self.base.withColumn("version", F.lit(-1)))
-        if any(version.kind is _Kind.UPSERT for version in (versions if uses_base else versions[1:])):
-            rows = self.merge(rows, self.schema.key)
-        return rows.selectExpr(*self.schema.columns)
-
-    def written_at(self, version: int) -> DataFrame:
-        """The rows that one insert or upsert delivered."""
-        found = [v for v in self._versions() if v.number == version and v.kind is not _Kind.FULL]
-        return self._rows_of(found).drop("version")
+    buckets: int = 0
 
-    @property
-    def version(self) -> int:
-        """The number of the last write, or -1 before the first."""
-        return max((version.number for version in self._versions()), default=-1)
+    def open_for_append(self, fill_ids: Sequence[int]) -> DataFrame:
+        """The rows that the fills already hold, for a writer that is about to add others; see :meth:`by_bucket`.
 
-    def insert_missing(self, rows: DataFrame) -> None:
-        """Add those of the rows, one per key, whose key is not stored; a stored row always wins."""
-        self.append(unstored(rows, self.read(), self.schema.key))
+        The partitions are registered first, so that files which a stopped write left there count too.
+        """
+        self._register(fill_ids)
+        return self.read().where(self._within(fill_ids))
 
-    def append(self, rows: DataFrame) -> None:
-        """Add rows whose keys are known to be new."""
-        self._write(rows, _Kind.INSERT, None)
+    def insert_missing(self, rows: DataFrame, fill_ids: Sequence[int]) -> None:
+        """Add those of the fills' rows, one per key, whose key is not stored; a stored row always wins."""
+        self.append(self.by_bucket(unstored(rows, self.open_for_append(fill_ids), self.schema.key)))
 
-    def upsert(self, rows: DataFrame, version: int | None = None) -> None:
-        """Add the rows, one per key, in place of those stored under the same keys."""
-        self._write(rows, _Kind.UPSERT, version)
+    def delete_fill(self, fill_id: int) -> None:
+        """Delete the fill's rows, without reading or rewriting any."""
+        self._alter(f"DROP IF EXISTS {self._clause(fill_id)}")
+        self.release_base([fill_id])
+        self._own.remove(fill_id)
 
-    def replace(self, rows: DataFrame, version: int | None = None) -> None:
-        """Make the rows the table's whole contents."""
-        self._write(rows, _Kind.FULL, version)
+    def by_bucket(self, rows: DataFrame) -> DataFrame:
+        return rows.repartition(self.buckets, self.schema.person) if self.buckets and self.schema.person else rows
 
-    def compact(self, max_versions: int = 1, small_bytes: int = SMALL_TABLE_BYTES) -> None:
-        """Merge the table into one partition if a read would span more than ``max_versions``.
+    def _layout(self) -> str:
+        if self.buckets and self.schema.person:
+            return f"CLUSTERED BY ({self.schema.person}) INTO {self.buckets:d} BUCKETS {super()._layout()}"
+        return super()._layout()
 
-        A table of over ``small_bytes`` also waits until its later writes amount to a quarter of it, so
-        that rewriting costs a constant multiple of writing. The partitions that the *previous*
-        compaction made obsolete are dropped; the lag lets readers in flight finish.
-        """
-        current = self._current()
-        if len(current) <= max_versions:
-            return
-        oldest, *later = (folder_bytes(self.spark, f"{self.folder}/{version.path}") for version in current)
-        if oldest > max(small_bytes, 4 * sum(later)):
-            return
-        obsolete = [version for version in self._versions() if version not in current]
-        self.replace(self.read(), current[-1].number)
-        for version in obsolete:
-            self._alter(f"DROP IF EXISTS {version.partition}")
-            self._own.remove(version)
-
-    def _write(self, rows: DataFrame, kind: _Kind, number: int | None) -> None:
-        # A fresh attempt name keeps the unregistered files of a stopped write out of this partition.
-        version = _Version(self.version + 1 if number is None else number, kind, unique_name("w"))
-        partition = f"{version.number} AS version", f"'{kind}' AS version_kind", f"'{version.attempt}' AS attempt"
-        self._layout.conform(rows.selectExpr("*", *partition)).write.insertInto(self._table)
-        # Spark registers no partition for a write without rows.
-        self._alter(f"ADD IF NOT EXISTS {version.partition}")
-        self._own.add(version, f"{self.folder}/{version.path}")
-
-    def _versions(self) -> list[_Version]:
-        return sorted(_Version(int(number), _Kind(kind), attempt) for number, kind, attempt in self._partitions())
-
-    def _current(self, as_of: int | None = None) -> list[_Version]:
-        """The last full version and everything written after it."""
-        versions = [version for version in self._versions() if as_of is None or version.number <= as_of]
-        full = [version for version in versions if version.kind is _Kind.FULL]
-        return [full[-1], *(v for v in versions if v.number > full[-1].number)] if full else versions
-
-    def _rows_of(self, versions: Sequence[_Version]) -> DataFrame:
-        attempts = ", ".join(f"'{version.attempt}'" for version in versions)
-        rows = self.spark.table(self._table).where(f"attempt IN ({attempts})" if versions else "false")
-        return rows.selectExpr(*self.schema.columns, "version")
+    def _for_writing(self, rows: DataFrame) -> DataFrame:
+        """Give each property set, or range of people, row groups of its own, which readers of others can skip."""
+        order = "properties_id" if "properties_id" in self.schema.columns else self.schema.person
+        rows = super()._for_writing(rows)
+        return rows.sortWithinPartitions("fill_id", order) if order else rows

@@ -18,33 +18,35 @@ from gapcube.operators.keyed import first_per_key
 from gapcube.sources import snapshot_files as files
 
 _VALUE = "struct<id: string, time: string>"
-_STATEMENTS = f"array<struct<rank: string, mainsnak: struct<datavalue: struct<value: {_VALUE}>>>>"
+_STATEMENTS = f"array<struct<rank: string, mainsnak: struct<snaktype: string, datavalue: struct<value: {_VALUE}>>>>"
 _READ_PROPERTIES = (GENDER.id, CITIZENSHIP.id, INSTANCE_OF, OCCUPATION.id, SUBCLASS_OF, BIRTH_YEAR.id)
-_ENTITY = f"""
-    id string,
-    misfit string,
-    labels struct<{files.LABEL_LANG}: struct<value: string>>,
-    sitelinks map<string, struct<site: string>>,
-    claims struct<{", ".join(f"P{property_id}: {_STATEMENTS}" for property_id in _READ_PROPERTIES)}>"""
+_ENTITY = f"""struct<
+    id: string,
+    labels: struct<{files.LABEL_LANG}: struct<value: string>>,
+    sitelinks: map<string, struct<site: string>>,
+    claims: struct<{", ".join(f"P{property_id}: {_STATEMENTS}" for property_id in _READ_PROPERTIES)}>>"""
 
 # Every property, without its values, whose types differ.
 _ALL_CLAIMS = "claims map<string, array<struct<rank: string, mainsnak: struct<snaktype: string>>>>"
 
 
 def parse_entities(lines: DataFrame, person_class: int = PERSON_CLASS) -> DataFrame:
-    """One narrow row per line that is not blank, with its ``file_path`` and ``line_no``.
+    """One narrow row per line, with its ``file_path`` and ``line_no``.
 
-    It has an item's facts, or a ``bracket``, or as ``unreadable`` the text of a line that is neither and no other
-    entity. Malformed values are ignored. Of several genders the lowest id counts, and of several dates the
-    earliest year. A person's ``property_ids`` take a second pass over the line, unless that column is dropped.
+    It has an item's facts, or a ``bracket``, or as ``unreadable`` the text of a line that is none of these, no other
+    entity and not blank. Malformed values are ignored. Of several genders the lowest id counts, and of several dates
+    the earliest year. A person's ``property_ids`` take a second pass over the line, unless that column is dropped.
     """
-    # The reader stops at the end of the entity, so the comma after it needs no trimming.
-    entity = F.from_json("line_text", _ENTITY, {"columnNameOfCorruptRecord": "misfit"})
-    bracket = F.when(F.trim("line_text").isin("[", "]"), F.trim("line_text"))
-    entities = lines.where("trim(line_text) != ''").withColumns({"entity": entity, "bracket": bracket})
+    # The reader would stop at the end of the entity. A member after it is reached only if nothing else follows.
+    bare = F.when(F.endswith("line_text", F.lit(",")), F.left("line_text", F.length("line_text") - 1))
+    framed = F.concat(F.lit('{"entity":'), F.coalesce(bare, "line_text"), F.lit(',"end":true}'))
+    read = F.from_json(framed, f"entity {_ENTITY}, end boolean, misfit string", {"columnNameOfCorruptRecord": "misfit"})
+    bracket = F.when(F.col("line_text").isin("[", "]"), F.col("line_text"))
+    entities = lines.select("*", F.inline(F.array(read)), bracket.alias("bracket"))
     # The reader keeps what it can of a line that does not fit. That is right for an empty map written as
     # a list, but not for half an entity, so such a line counts only if it is valid JSON.
-    is_readable = F.isnotnull("entity.id") & (F.isnull("entity.misfit") | F.json_object_keys("line_text").isNotNull())
+    is_valid = F.isnull("misfit") | F.json_object_keys(framed).isNotNull()
+    is_readable = F.isnotnull("entity.id") & F.isnotnull("end") & is_valid
     is_person = F.array_contains(_entities(INSTANCE_OF), person_class)
     return entities.select(
         "file_path",
@@ -60,7 +62,7 @@ def parse_entities(lines: DataFrame, person_class: int = PERSON_CLASS) -> DataFr
         F.col(f"entity.labels.{files.LABEL_LANG}.value").alias("label_text"),
         F.when(is_person, _property_ids()).alias("property_ids"),
         "bracket",
-        F.when(~is_readable & F.isnull("bracket"), F.col("line_text")).alias("unreadable"),
+        F.when(~is_readable & F.isnull("bracket") & (F.trim("line_text") != ""), F.col("line_text")).alias("unreadable"),
     )
 
 
@@ -99,7 +101,8 @@ def _counting(statements: Column) -> Column:
 
 
 def _values(property_id: int) -> Column:
-    return _counting(F.col(f"entity.claims.P{property_id}"))["mainsnak"]["datavalue"]["value"]
+    snaks = _counting(F.col(f"entity.claims.P{property_id}"))["mainsnak"]
+    return F.filter(snaks, lambda snak: snak["snaktype"] == "value")["datavalue"]["value"]
 
 
 def _entities(property_id: int) -> Column:

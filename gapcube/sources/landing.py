@@ -6,9 +6,10 @@ from a real folder or are already stored as tables.
 
 from __future__ import annotations
 
+import posixpath
 import re
 from abc import ABC, abstractmethod
-from collections.abc import Iterator
+from collections.abc import Collection, Iterator
 from datetime import date
 from itertools import accumulate
 
@@ -18,6 +19,8 @@ from pyspark.sql import functions as F
 from gapcube.errors import InputError
 from gapcube.fills import COMPACT_DATE, Fills, FillState
 from gapcube.functions.text import compact_date
+from gapcube.operators.keyed import stack
+from gapcube.schemas import SCHEMAS
 from gapcube.scratch import hadoop_path, materialize
 from gapcube.session import small_frame
 from gapcube.sources.snapshot_files import FILE_NAMES
@@ -34,6 +37,9 @@ _PARSED_FILE = r"\A(parsed/([^/]+)(?:/[^/]+)?)/([^/]+)\z"
 class Landing(ABC):
     """Files under ``dumps/``, ``parsed/<yyyyMMdd>[/<subset>]/``, ``catalog/`` and ``import/``."""
 
+    def __init__(self, spark: SparkSession):
+        self.spark = spark
+
     @abstractmethod
     def listing(self, folder: str = "") -> DataFrame:
         """The ``file_path``, relative to the area, of every readable file in or below a folder."""
@@ -46,12 +52,20 @@ class Landing(ABC):
         """Like :meth:`lines`, for a reader that only compares values of ``line_no`` and does not need numbers."""
         return self.lines(path)
 
+    def lines_of(self, paths: Collection[str]) -> DataFrame:
+        """The :meth:`ordered_lines` of several files, or of none."""
+        return stack(map(self.ordered_lines, paths)) if paths else small_frame(self.spark, [], SCHEMAS["file_line"].ddl)
+
+    def readable(self, paths: Collection[str]) -> set[str]:
+        """Those of the paths that are readable files. Only their own folders are listed."""
+        listings = [self.listing(folder) for folder in set(map(posixpath.dirname, paths))]
+        found = stack(listings).where(F.col("file_path").isin(list(paths))).collect() if paths else []
+        return {row.file_path for row in found}
+
     def missing_files(self, folder: str) -> list[str]:
         """Those of a snapshot's six files that the folder lacks. An empty file is present."""
         wanted = {f"{folder}/{name}": name for name in FILE_NAMES}
-        found = self.listing(folder).where(F.col("file_path").isin(list(wanted)))
-        present = {row.file_path for row in found.collect()}
-        return sorted(name for path, name in wanted.items() if path not in present)
+        return sorted(wanted[path] for path in wanted.keys() - self.readable(wanted))
 
     def require_complete(self, folder: str) -> None:
         if missing := self.missing_files(folder):
@@ -74,6 +88,7 @@ class TableLanding(Landing):
     """A landing area held in the tables ``file_listing`` and ``file_line``."""
 
     def __init__(self, tables: Tables):
+        super().__init__(tables.spark)
         self._tables = tables
 
     def listing(self, folder: str = "") -> DataFrame:
@@ -83,6 +98,17 @@ class TableLanding(Landing):
     def lines(self, path: str) -> DataFrame:
         return self._tables.read("file_line").where(F.col("file_path") == path)
 
+    def lines_of(self, paths: Collection[str]) -> DataFrame:
+        return self._tables.read("file_line").where(F.col("file_path").isin(list(paths)))
+
+
+class LineLanding(TableLanding):
+    """A landing area known from the table ``file_line`` alone, in which a file exists if it has a line."""
+
+    def listing(self, folder: str = "") -> DataFrame:
+        paths = self._tables.read("file_line").select("file_path").distinct()
+        return paths.where(F.col("file_path").startswith(f"{folder}/")) if folder else paths
+
 
 class FolderLanding(Landing):
     """A landing area in a folder of any Hadoop file system.
@@ -91,7 +117,7 @@ class FolderLanding(Landing):
     """
 
     def __init__(self, spark: SparkSession, root: str):
-        self.spark = spark
+        super().__init__(spark)
         self.root = str(root).rstrip("/")
 
     def listing(self, folder: str = "") -> DataFrame:

@@ -24,8 +24,20 @@ PEOPLE_LIST = "import/people.tsv"
 # Table columns, each with its name in the header of the list.
 PROJECT_COLUMNS = {"code": "code", "project_type": "type", "label_text": "label", "url": "url"}
 PEOPLE_COLUMNS = {"qid": "id", "gender": "gender", "year_of_birth": "birthyear", "sitelink_count": "sitelinks"}
+LABEL_COLUMNS = {"qid": "id", "label_text": "label", "lang": "lang"}
 BRIDGE_COLUMNS = {prop.bridge: {"human_id": "human", prop.column: prop.column} for prop in BRIDGED}
 
+# The names that the header of each list must have: first those of a catalog refresh, then those of a seeding.
+CATALOG_HEADERS = {
+    PROJECT_LIST: list(PROJECT_COLUMNS.values()),
+    GENDER_LIST: ["id", "label", "lang", "type"],
+    COUNTRY_CODE_LIST: list(LABEL_COLUMNS.values()),
+}
+SEED_HEADERS = {
+    PEOPLE_LIST: list(PEOPLE_COLUMNS.values()),
+    **{f"import/{bridge}.tsv": list(columns.values()) for bridge, columns in BRIDGE_COLUMNS.items()},
+}
+
 # The export column of two-letter country codes, and the pseudo-language under which they are stored.
 ISO_LANG = "iso_3166_1"
 
@@ -33,12 +45,12 @@ ISO_LANG = "iso_3166_1"
 def project_list(
     lines: DataFrame, columns: Mapping[str, str] = PROJECT_COLUMNS, constants: Mapping[str, object] | None = None
 ) -> DataFrame:
-    """The first line of each code, with a ``project_id`` that depends on the code alone.
+    """The first line of each code, with its ``line_no`` and a ``project_id`` that depends on the code alone.
 
     Reordering or extending the list therefore never changes what a stored id means.
     """
     records = read_tsv(lines, columns, constants).where("code IS NOT NULL")
-    return first_per_key(records, ["code"], ["line_no"]).drop("line_no").withColumn("project_id", content_id("code"))
+    return first_per_key(records, ["code"], ["line_no"]).withColumn("project_id", content_id("code"))
 
 
 def label_catalog(landing: Landing) -> DataFrame:
@@ -75,7 +87,7 @@ def country_labels(exports: Mapping[str, DataFrame], codes_from: str = "en") ->
 
 def label_list(lines: DataFrame) -> DataFrame:
     """A list of ``id``, ``label`` and ``lang`` as a delivery of labels, in the order of its lines."""
-    records = read_tsv(lines, {"qid": "id", "label_text": "label", "lang": "lang"})
+    records = read_tsv(lines, LABEL_COLUMNS)
     typed = records.withColumn("qid", strict_integer("qid")).withColumnRenamed("line_no", "load_seq")
     return typed.dropna(subset=["qid", "lang"])
 

@@ -15,14 +15,16 @@ def read_tsv(
 
     ``columns`` maps each result column to its name in the header, so the file's own order does not
     matter. ``constants`` are added to every record and override file columns. An empty or missing
-    field is null; 'NA' is a value like any other. A file without lines has no records.
+    field is null; 'NA' is a value like any other.
 
-    Raises :class:`InputError` at once if the header lacks a column.
+    Raises :class:`InputError` at once if there is no header, or if it lacks a column.
     """
     header = lines.orderBy("line_no").first()
-    names = header.line_text.split("\t") if header else []
+    if header is None:
+        raise InputError(f"the list of {', '.join(columns.values())} is absent or empty")
+    names = header.line_text.split("\t")
     absent = sorted({name for column, name in columns.items() if column not in (constants or {})} - set(names))
-    if header and absent:
+    if absent:
         raise InputError(f"the header of {header.file_path} lacks {', '.join(absent)}")
 
     def field(name: str) -> Column:
@@ -32,5 +34,5 @@ def read_tsv(
 
     values = {column: field(name) for column, name in columns.items()}
     values |= {column: F.lit(value) for column, value in (constants or {}).items()}
-    records = lines.where(F.col("line_no") > header.line_no) if header else lines
+    records = lines.where(F.col("line_no") > header.line_no)
     return records.select("line_no", *(value.alias(column) for column, value in values.items()))

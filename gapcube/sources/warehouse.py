@@ -14,10 +14,10 @@ from gapcube.fills import Fill, ids_of
 from gapcube.functions.text import sql_string
 from gapcube.operators.keyed import stack
 from gapcube.operators.labels import stored_labels
-from gapcube.schemas import PEOPLE_TABLES, SCHEMAS
-from gapcube.scratch import RUN_NAME, path_exists, scratch_path, unique_name
+from gapcube.schemas import PEOPLE_TABLES, SCHEMAS, TableSchema
+from gapcube.scratch import RUN_NAME, ScratchFolder, path_exists, unique_name
 from gapcube.session import concurrently, small_frame
-from gapcube.sources.catalog import FillTable, KeyedTable, Merge, newest_version_wins
+from gapcube.sources.catalog import FillTable, PartitionedTable, PlainTable
 from gapcube.sources.tables import Tables
 
 SNAPSHOT_TABLES = (*PEOPLE_TABLES, "occupation_parent")
@@ -49,7 +49,8 @@ class Warehouse(Tables):
         self.database = database
         self.buckets = buckets
         self._base = base
-        self._tables: dict[str, FillTable | KeyedTable] = {}
+        self._tables: dict[str, FillTable | PlainTable] = {}
+        self._own_folder: ScratchFolder | None = None
         self._lock = threading.Lock()
         place = f" LOCATION {sql_string(location)}" if location else ""
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}{place}")
@@ -58,24 +59,28 @@ class Warehouse(Tables):
     @classmethod
     def scratch(cls, spark: SparkSession, base: Tables | None = None) -> Warehouse:
         """A new warehouse in the shared scratch folder."""
-        return cls(spark, unique_name(RUN_NAME), scratch_path(spark, "warehouse"), base=base)
+        folder = ScratchFolder(spark, "warehouse")
+        warehouse = cls(spark, unique_name(RUN_NAME), folder.path, base=base)
+        warehouse._own_folder = folder
+        return warehouse
 
     @classmethod
     def working_copy(cls, source: Tables) -> Warehouse:
         """A scratch warehouse on which jobs can be tried without changing the source."""
         return cls.scratch(source.spark, source)
 
-    def table(self, name: str) -> FillTable | KeyedTable:
+    def table(self, name: str) -> FillTable | PlainTable:
         """The table, for writing."""
         with self._lock:
             if name not in self._tables:
-                kind = partial(FillTable, buckets=self.buckets) if SCHEMAS[name].per_fill else KeyedTable
+                kind = partial(FillTable, buckets=self.buckets) if SCHEMAS[name].per_fill else PlainTable
                 self._tables[name] = kind(self.spark, *self._place(name), SCHEMAS[name], self._base_rows(name))
             return self._tables[name]
 
-    def extra_table(self, name: str, schema: TableSchema, merge: Merge = newest_version_wins) -> KeyedTable:
+    def extra_table(self, name: str, schema: TableSchema, partition: str | None = None) -> PlainTable | PartitionedTable:
         """A keyed table beyond the standard ones, such as a stream keeps its results in."""
-        return KeyedTable(self.spark, *self._place(name), schema, merge=merge)
+        kind = partial(PartitionedTable, partition=partition) if partition else PlainTable
+        return kind(self.spark, *self._place(name), schema)
 
     def read(self, name: str) -> DataFrame:
         return self.table(name).read()
@@ -94,9 +99,16 @@ class Warehouse(Tables):
     def copy_fills(self, source: Tables, names: Sequence[str], fill_ids: Sequence[int]) -> None:
         """Store physical copies of some of the source's fills in the named tables."""
         chosen = source.at(fill_ids)
-        concurrently(
-            self.spark, *(partial(self.table(name).replace_fills, chosen.read(name), fill_ids) for name in names)
-        )
+        copies = (partial(self.table(name).replace_partitions, chosen.read(name), fill_ids) for name in names)
+        concurrently(self.spark, *copies)
+
+    def erase_fills(self, name: str, fill_ids: Sequence[int]) -> None:
+        """Delete fills from a table. If this object made the warehouse, also remove every file that they have left."""
+        table = self.table(name)
+        for fill_id in fill_ids:
+            table.delete_fill(fill_id)
+        if self._own_folder:
+            self._own_folder.remove_partitions(name, set(map(table.folder_name, fill_ids)))
 
     def import_tables(self, source: Tables) -> None:
         """Seed a new warehouse with everything the source holds. The fills are registered last."""

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -10,22 +9,23 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from gapcube.model import BRIDGED
-from gapcube.operators.keyed import first_per_key, id_ranges, stack
+from gapcube.operators.keyed import stack
 from gapcube.operators.people import PERSON_KEY, with_row_counts
 from gapcube.operators.projects import with_project
 from gapcube.schemas import SCHEMAS, table
-from gapcube.scratch import temporary_path, write_table
 from gapcube.session import concurrently
 from gapcube.sources import snapshot_files as files
-from gapcube.sources.catalog import KeyedTable
-from gapcube.streaming.job import StreamJob, add_once, batch_stamp, first_sightings, upsert_once
+from gapcube.sources.catalog import PartitionedTable
+from gapcube.sources.tables import in_fills
+from gapcube.streaming.job import StreamJob
+from gapcube.streaming.state import batch_stamp, running_totals
 
 
 class ProjectMetrics(StreamJob):
     """Gender counts per fill and project, from a stream of sitelinks and the stored people.
 
-    A stream-static join would shuffle the people of every fill for each batch. Instead, a batch's new links are
-    staged, and meet only the people of their own fills and id ranges.
+    A stream-static join would read the people of every fill for each batch. Instead they enter the state when the
+    stream starts. A restart adds the fills that are new or have grown, and their earlier links then count too.
     """
 
     COUNTS = table(
@@ -40,31 +40,24 @@ class ProjectMetrics(StreamJob):
     )
 
     def _open_tables(self) -> None:
-        self.counts = self._counts("project_metrics", self.COUNTS)
+        self.counts = self._table("project_metrics", self.COUNTS)
 
     def start(self, sitelinks: DataFrame) -> StreamingQuery:
-        return self._start(first_sightings(sitelinks), self._store)
+        human = self.warehouse.read("human").select(*PERSON_KEY, "gender", "sitelink_count")
+        sizes = human.groupBy("fill_id").count().collect()
+        people = self._initial_state(human, {f"fill-{fill_id}-of-{size}": in_fills([fill_id]) for fill_id, size in sizes})
+        links = _before_and_after(people, sitelinks, "sitelink").selectExpr(
+            "*", "explode(held) AS sitelink", "sign AS total", "IF(sitelink_count > 0, sign, 0) AS total_linked"
+        )
+        return self._start(running_totals(links, self.COUNTS), self.counts.upsert)
 
     def result(self) -> DataFrame:
         counts = with_project(self.counts.read(), self.warehouse.read("wiki_project"), "project_id")
         return counts.select(*self.COUNTS.key, "project_id", "total", "total_linked")
 
-    def _store(self, batch: DataFrame, version: int) -> None:
-        with temporary_path(self.warehouse.spark, "batch") as path:
-            links = write_table(batch.withColumnRenamed("human_id", "qid"), path)
-            fill_ids = [row.fill_id for row in links.select("fill_id").distinct().collect()]
-            people = self.warehouse.at(fill_ids).read("human").where(id_ranges(links, "qid"))
-            counted = links.join(people.where("gender IS NOT NULL"), PERSON_KEY)
-            deltas = counted.selectExpr(*self.COUNTS.key, "1 AS total", "IF(sitelink_count > 0, 1, 0) AS total_linked")
-            add_once(self.counts, deltas, version)
-
 
 class CitizenshipCoverage(StreamJob):
-    """How many people of each fill and gender have a citizenship, from two independent streams.
-
-    A stream-stream join would keep every row of both sides. Here both are folded into one small row of state per
-    person. It notes which batch brought each fact, and so also says what the person counted as before this one.
-    """
+    """How many people of each fill and gender have a citizenship, from two independent streams."""
 
     COUNTS = table(
         "fill_id",
@@ -79,58 +72,54 @@ class CitizenshipCoverage(StreamJob):
     )
 
     def _open_tables(self) -> None:
-        self.counts = self._counts("citizenship_coverage", self.COUNTS)
+        self.counts = self._table("citizenship_coverage", self.COUNTS)
 
     def start(self, human: DataFrame, citizenships: DataFrame) -> StreamingQuery:
-        people = (
-            stack([human.where("gender IS NOT NULL"), citizenships.withColumnRenamed("human_id", "qid")])
-            .withColumn("stamp", batch_stamp())
-            .groupBy(*PERSON_KEY)
-            .agg(
-                F.expr("max(gender) AS gender"),
-                F.expr("max(sitelink_count) AS sitelink_count"),
-                F.expr("collect_set(struct(country, stamp)) AS arrivals"),
-            )
-            .withColumn("now", batch_stamp())
-            .withColumn("earlier", F.filter("arrivals", lambda arrival: arrival["stamp"] != F.col("now")))
-        )
-        # An arrival without a country is the person's own row.
-        moves = people.selectExpr("*", "stack(2, 1L, arrivals.country, -1L, earlier.country) AS (sign, held)")
-        counted = moves.where(F.exists("held", F.isnull))
-        return self._start(counted.withColumn("countries", F.size(F.array_distinct("held")) - 1), self._store)
-
-    def result(self) -> DataFrame:
-        summed = F.expr("IF(covered_with_count > 0, covered_sitelinks, NULL)")
-        return self.counts.read().withColumn("covered_sitelinks", summed).drop("covered_with_count")
-
-    def _store(self, batch: DataFrame, version: int) -> None:
-        deltas = batch.selectExpr(
+        amounts = _before_and_after(human, citizenships, "country").selectExpr(
             *self.COUNTS.key,
             "sign AS people",
-            "IF(countries > 0, sign, 0) AS covered",
-            "IF(countries > 1, sign, 0) AS multi_citizens",
-            "IF(countries > 0 AND sitelink_count IS NOT NULL, sign, 0) AS covered_with_count",
-            "IF(countries > 0, sign * sitelink_count, 0) AS covered_sitelinks",
+            "IF(size(held) > 0, sign, 0) AS covered",
+            "IF(size(held) > 1, sign, 0) AS multi_citizens",
+            "IF(size(held) > 0 AND sitelink_count IS NOT NULL, sign, 0) AS covered_with_count",
+            "IF(size(held) > 0, sign * sitelink_count, 0) AS covered_sitelinks",
         )
-        add_once(self.counts, deltas, version)
+        summed = F.expr("IF(covered_with_count > 0, covered_sitelinks, NULL)")
+        totals = running_totals(amounts, self.COUNTS).withColumn("covered_sitelinks", summed)
+        return self._start(totals, self.counts.upsert)
+
+    def result(self) -> DataFrame:
+        return self.counts.read().drop("covered_with_count")
 
 
 class DumpIngest(StreamJob):
     """Typed, keyed tables of every dated folder, from a stream of lines in any order.
 
-    The tables themselves are the state: each row keeps its ``line_no``, and of a key's rows the lowest
-    one wins whichever batch brought it.
+    The state holds each key's lowest line, and a batch hands on only the keys that are new or have got a lower one.
+    The tables are partitioned by the batch of a key's ``arrival``. New keys are thus written once, and an earlier
+    partition is touched only if one of its people gets an earlier line.
     """
 
     LAYOUTS = (files.PEOPLE, *files.PAIR_LAYOUTS)
-    QUARANTINE = table("file_path", "line_no", **SCHEMAS["file_line"].columns, problem="string")
+    QUARANTINE = table("file_path", "line_no", **SCHEMAS["file_line"].columns, problem="string", arrival="bigint")
 
     def _open_tables(self) -> None:
         self.targets = {layout: self._target(layout) for layout in self.LAYOUTS}
-        self.quarantine = self._table("landed_rejected_line", self.QUARANTINE)
+        self.quarantine = self._table("landed_rejected_line", self.QUARANTINE, "arrival")
 
     def start(self, lines: DataFrame) -> StreamingQuery:
-        return self._start(files.dated_lines(lines, *self.LAYOUTS), self._store)
+        records = stack(_keyed_lines(lines, layout) for layout in self.LAYOUTS).withColumn("stamp", batch_stamp())
+        key = ["owner", "member", "file_path", "problem"]
+        changed = (
+            records.groupBy(*key)
+            .agg(
+                F.min(F.struct("precedence", "stamp", *files.PEOPLE.fields[1:], "line_text")).alias("winner"),
+                F.min("stamp").alias("arrival"),
+                F.max("stamp").alias("now"),
+            )
+            .where("winner.stamp = now")
+            .select(*key, "winner.*", "arrival", F.substring_index("file_path", "/", -1).alias("file_name"))
+        )
+        return self._start(changed, self._store, staged_by=["file_name"])
 
     def result(self) -> DataFrame:
         """Per folder and gender, the people loaded so far and their distinct bridge rows."""
@@ -147,23 +136,56 @@ class DumpIngest(StreamJob):
             )
         )
 
-    def _target(self, layout: files.Layout) -> KeyedTable:
+    def _target(self, layout: files.Layout) -> PartitionedTable:
         fields = {name: SCHEMAS[layout.table].columns[name] for name in layout.fields}
-        schema = table(*layout.key, "folder", folder="string", **fields, line_no="bigint")
-        return self._table(f"landed_{layout.name}", schema, _lowest_line_wins)
+        schema = table(*layout.key, "folder", folder="string", **fields, arrival="bigint")
+        return self._table(f"landed_{layout.name}", schema, "arrival")
 
-    def _store(self, batch: DataFrame, version: int) -> None:
-        # Staged by file name, the batch is read once and each target then reads only its own lines.
-        named = batch.selectExpr("*", "substring_index(file_path, '/', -1) AS file_name")
-        with temporary_path(self.warehouse.spark, "batch") as path:
-            self._load(write_table(named, path, ["file_name"]), version)
+    def _store(self, changed: DataFrame) -> None:
+        accepted = changed.where("problem IS NULL").withColumn("folder", F.split_part("file_path", F.lit("/"), F.lit(2)))
+        writes = [partial(self.quarantine.upsert, changed.dropna(subset="problem").withColumnRenamed("owner", "line_no"))]
+        for layout, target in self.targets.items():
+            rows = accepted.where(F.col("file_name") == layout.file_name)
+            keyed = rows.withColumnsRenamed(dict(zip(["owner", "member"], layout.key)))
+            writes.append(partial(target.upsert, target.schema.conform(keyed)))
+        concurrently(self.warehouse.spark, *writes)
 
-    def _load(self, staged: DataFrame, version: int) -> None:
-        lines = {layout: staged.where(F.col("file_name") == layout.file_name) for layout in self.LAYOUTS}
-        writes = {self.targets[layout]: files.accepted_rows(own, layout) for layout, own in lines.items()}
-        writes[self.quarantine] = stack(files.rejected_lines(own, layout) for layout, own in lines.items()).distinct()
-        concurrently(self.warehouse.spark, *(partial(upsert_once, *write, version) for write in writes.items()))
 
+def _keyed_lines(lines: DataFrame, layout: files.Layout) -> DataFrame:
+    """One layout's lines under the key that all share: ``owner`` and ``member``, or a rejected line's number.
+
+    A pair is nothing but its key, so its lines are all of equal ``precedence``.
+    """
+    (owner, *member), values = layout.key, layout.fields[layout.key_length :]
+    return files.parse_lines(files.dated_lines(lines, layout), layout).select(
+        "file_path",
+        "problem",
+        F.expr(f"IF(problem IS NULL, {owner}, line_no) AS owner"),
+        F.concat_ws(",", *member).alias("member"),
+        F.expr(f"{'line_no' if values else '0L'} AS precedence"),
+        *values,
+        F.expr("IF(problem IS NULL, NULL, line_text) AS line_text"),
+    )
 
-def _lowest_line_wins(rows: DataFrame, key: Sequence[str]) -> DataFrame:
-    return first_per_key(rows, key, ["line_no"])
+
+def _before_and_after(human: DataFrame, bridge: DataFrame, column: str) -> DataFrame:
+    """Each person with a gender whom a batch touches, with the values ``held`` after it (``sign`` 1) and before (-1).
+
+    A stream-stream join would keep every row of both sides. Here both are folded into one small row of state per
+    person, which notes the batch that brought each fact. A person counts from the batch that brings their own row.
+    """
+    people = (
+        stack([human.where("gender IS NOT NULL"), bridge.withColumnRenamed("human_id", "qid")])
+        .withColumn("stamp", batch_stamp())
+        .groupBy(*PERSON_KEY)
+        .agg(
+            F.expr("max(gender) AS gender"),
+            F.expr("max(sitelink_count) AS sitelink_count"),
+            F.expr(f"collect_set(struct({column} AS value, stamp)) AS arrivals"),
+        )
+        .withColumn("now", batch_stamp())
+        .withColumn("earlier", F.filter("arrivals", lambda arrival: arrival["stamp"] != F.col("now")))
+    )
+    # An arrival without a value is the person's own row.
+    moves = people.selectExpr("*", "stack(2, 1L, arrivals.value, -1L, earlier.value) AS (sign, held)")
+    return moves.where(F.exists("held", F.isnull)).withColumn("held", F.array_compact(F.array_distinct("held")))

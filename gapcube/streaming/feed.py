@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from datetime import timedelta
-from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,26 +10,35 @@ from pyspark.sql.streaming import StreamingQuery
 
 from gapcube.model import CITIZENSHIP, GENDER, PROJECT
 from gapcube.operators.changes import as_profiles, edited_since, newest_revisions
-from gapcube.operators.keyed import id_ranges, stack, unstored
+from gapcube.operators.keyed import stack, upserted
 from gapcube.operators.people import profiles
 from gapcube.operators.projects import with_unknown_code
-from gapcube.schemas import PEOPLE_TABLES, table
-from gapcube.streaming.job import StreamJob, add_once, first_sightings, signed, upsert_once
-
-_REVISION = {"qid": "bigint", "revision_id": "bigint", "edited_at": "timestamp", "is_deleted": "boolean"}
+from gapcube.schemas import table
+from gapcube.streaming.job import StreamJob
+from gapcube.streaming.state import first_sightings, replacements, running_totals
 
 
 class CurrentPeople(StreamJob):
     """The newest state of every edited person. A deleted person stays, so that no late edit revives them."""
 
-    SCHEMA = table("qid", **_REVISION, gender="bigint", year_of_birth="int", year_of_death="int", sitelink_count="int")
+    SCHEMA = table(
+        "qid",
+        qid="bigint",
+        revision_id="bigint",
+        edited_at="timestamp",
+        is_deleted="boolean",
+        gender="bigint",
+        year_of_birth="int",
+        year_of_death="int",
+        sitelink_count="int",
+    )
 
     def _open_tables(self) -> None:
         self.people = self._table("current_people", self.SCHEMA)
 
     def start(self, changes: DataFrame) -> StreamingQuery:
         newest = newest_revisions(as_profiles(changes).select(*self.SCHEMA.columns))
-        return self._start(newest, partial(upsert_once, self.people))
+        return self._start(newest, self.people.upsert)
 
     def result(self) -> DataFrame:
         return self.people.read()
@@ -51,7 +59,7 @@ class HourlyEdits(StreamJob):
     )
 
     def _open_tables(self) -> None:
-        self.counts = self._counts("hourly_edits", self.SCHEMA)
+        self.counts = self._table("hourly_edits", self.SCHEMA)
 
     def start(self, changes: DataFrame, late_after: timedelta = timedelta(hours=1)) -> StreamingQuery:
         # Streams have no distinct counts. Each delivery becomes a mark for its revision and one for its
@@ -63,7 +71,7 @@ class HourlyEdits(StreamJob):
             f"""stack(2, revision_id, 1, 0, int(is_deleted), int({is_late}), qid, 0, 1, 0, 0)
                 AS (id, revisions, people, deletions, late_revisions)""",
         )
-        return self._start(first_sightings(marks), partial(add_once, self.counts))
+        return self._start(running_totals(first_sightings(marks), self.SCHEMA), self.counts.upsert)
 
     def result(self) -> DataFrame:
         return self.counts.read()
@@ -99,7 +107,7 @@ class NewProjectAlerts(StreamJob):
             .agg(F.expr(first), F.expr("count(*) AS revisions"))
             .select("sitelink", "first.*", "revisions")
         )
-        return self._start(alerts, partial(upsert_once, self.alerts))
+        return self._start(alerts, self.alerts.upsert)
 
     def result(self) -> DataFrame:
         return self.alerts.read()
@@ -108,13 +116,12 @@ class NewProjectAlerts(StreamJob):
 class LiveMetrics(StreamJob):
     """The latest published fill's counts overall, by project and by country, kept current by the feed.
 
-    The fill is counted once. After that a batch only moves its edited people out of their old cells
-    and into their new ones, and reads only their id ranges of the fill and of the earlier edits. Tables and
-    checkpoint are named after the fill, so a newly published dump starts afresh.
+    The fill's people enter the state once, as revisions older than any edit. A newer revision retracts the one before
+    it from its cells and joins its own. A batch thus reads neither the fill nor earlier edits, however scattered its
+    people are. Table and checkpoint are named after the fill, so a newly published dump starts afresh.
     """
 
     DIMENSIONS = (PROJECT, CITIZENSHIP)
-    PEOPLE = table("qid", **_REVISION, gender="bigint", sitelinks="array<string>", countries="array<bigint>")
     COUNTS = table(
         "property_id",
         "dim_value",
@@ -130,37 +137,30 @@ class LiveMetrics(StreamJob):
         self.fill = self.warehouse.fills().latest()
         self.base = self.warehouse.at([self.fill.fill_id])
         self.checkpoint = f"{self.checkpoint}/fill-{self.fill.fill_id}"
-        suffix = str(self.fill.fill_id).replace("-", "_")
-        self.people = self._table(f"live_people_{suffix}", self.PEOPLE)
-        self.counts = self._counts(f"live_metrics_{suffix}", self.COUNTS)
+        self.counts = self._table(f"live_metrics_{self.fill.fill_id}".replace("-", "_"), self.COUNTS)
 
     def start(self, changes: DataFrame) -> StreamingQuery:
-        if self.counts.version < 0:
-            totals = self._cells(profiles(self.base, self.DIMENSIONS)).groupBy(*self.COUNTS.key).count()
-            self.counts.replace(totals.selectExpr("*", "count AS base_total", "count AS live_total"))
-        edits = as_profiles(edited_since(changes, self.fill.dump_date)).select(*self.PEOPLE.columns)
-        return self._start(newest_revisions(edits), self._store)
+        lists = [prop.list_column for prop in self.DIMENSIONS]
+        published = profiles(self.base, self.DIMENSIONS).select("qid", "gender", *lists)
+        # A deleted person counts nowhere, just like one without a gender.
+        edits = as_profiles(edited_since(changes, self.fill.dump_date)).selectExpr(
+            "qid", "edited_at", "revision_id", "IF(is_deleted, NULL, gender) AS gender", *lists
+        )
+        revisions = stack([edits, self._initial_state(published, {"people": "gender IS NOT NULL"})])
+        moves = self._cells(replacements(revisions, "qid")).withColumnRenamed("sign", "live_total")
+        totals = running_totals(moves.withColumn("base_total", F.lit(0)), self.COUNTS)
+        return self._start(totals, self._store)
 
     def result(self) -> DataFrame:
-        return self.counts.read().where("base_total > 0 OR live_total > 0")
-
-    def _store(self, batch: DataFrame, version: int) -> None:
-        upsert_once(self.people, batch.sortWithinPartitions("qid"), version)
-        now = self.people.written_at(version)
-        moves = self._cells(signed(now.where("NOT is_deleted"), self.counted_before(now.select("qid"), version)))
-        add_once(self.counts, moves.selectExpr(*self.COUNTS.key, "sign AS live_total"), version)
-
-    def counted_before(self, edited: DataFrame, version: int) -> DataFrame:
-        """Some people as the counts had them before a batch: by their previous revision, or else by the fill."""
-        ranges = id_ranges(edited, "qid")
-
-        def in_ranges(rows: DataFrame) -> DataFrame:
-            return rows.withColumnRenamed("human_id", "qid").where(ranges)
+        return self.counts.read()
 
-        revised = in_ranges(self.people.read(as_of=version - 1)).join(edited, "qid", "left_semi")
-        base = self.base.changed(dict.fromkeys(PEOPLE_TABLES, in_ranges))
-        as_published = profiles(base, self.DIMENSIONS, among=unstored(edited, revised, ["qid"]))
-        return stack([revised.where("NOT is_deleted"), as_published])
+    def _store(self, totals: DataFrame) -> None:
+        stored = self.counts.read()
+        if stored.isEmpty():
+            counted = self._cells(profiles(self.base, self.DIMENSIONS)).groupBy(*self.COUNTS.key).count()
+            stored = counted.selectExpr(*self.COUNTS.key, "count AS base_total", "0L AS live_total")
+        merged = upserted(stored, totals, self.COUNTS.key, ["live_total"])
+        self.counts.replace(merged.where("base_total > 0 OR live_total > 0"))
 
     def _cells(self, people: DataFrame) -> DataFrame:
         values = ", ".join(f"{prop.id}, CAST({prop.list_column} AS array<string>)" for prop in self.DIMENSIONS)

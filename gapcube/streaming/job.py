@@ -1,10 +1,10 @@
-"""What all streaming jobs share: their state settings and exactly-once writes to keyed tables.
+"""What all streaming jobs share: their state settings, their initial state, and writes that a replay cannot double.
 
 No job sets a watermark, because a row must count however late it comes. State therefore lives as long
 as a job's checkpoint, and is kept on disk in RocksDB rather than on the executors' heaps.
 
-What a batch needs to know of earlier ones it takes from that state, by key. Counts are stored as each batch's
-changes and summed on reading, so writing them never reads the history either.
+Results are computed in that state, running totals included. A batch only puts the finished rows that it changed
+into plain tables, in place of those with the same keys. Doing so twice is the same as doing it once.
 """
 
 from __future__ import annotations
@@ -13,17 +13,17 @@ import threading
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
+from functools import partial
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from gapcube.errors import IntegrityError
-from gapcube.operators.keyed import stack
 from gapcube.schemas import TableSchema
-from gapcube.scratch import path_exists
-from gapcube.sources.catalog import KeyedTable, Merge, newest_version_wins
+from gapcube.scratch import path_exists, temporary_path
+from gapcube.session import concurrently
+from gapcube.sources.catalog import CatalogTable, PartitionedTable, PlainTable
 from gapcube.sources.warehouse import Warehouse
 
 STATE_DEFAULTS = {
@@ -32,10 +32,12 @@ STATE_DEFAULTS = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+    # Spark refuses chained aggregations lest a watermark drop the updates between them. There is no watermark here.
+    "spark.sql.streaming.statefulOperator.checkCorrectness.enabled": "false",
 }
 
-# A table is merged into one partition once a read would span more batches than this.
-COMPACT_AFTER = 16
+# A table's replaced files stay for this many further batches, for readers that are still at them.
+GRACE_BATCHES = 8
 
 _STARTING = threading.Lock()
 
@@ -44,15 +46,13 @@ class StreamJob(ABC):
     """A stream that maintains tables in a warehouse. Its ``checkpoint`` folder and those tables belong together.
 
     ``trigger`` holds the arguments of ``DataStreamWriter.trigger``; by default the job catches up and stops.
-    Each batch is one version of each table, so a batch that is replayed after a stop writes only to
-    the tables that it had not reached.
     """
 
     def __init__(self, warehouse: Warehouse, checkpoint: str, trigger: Mapping[str, Any] | None = None):
         self.warehouse = warehouse
         self.checkpoint = checkpoint
         self.trigger = dict(trigger or {"availableNow": True})
-        self._tables: list[KeyedTable] = []
+        self._tables: list[CatalogTable] = []
         self._open_tables()
 
     @abstractmethod
@@ -67,71 +67,43 @@ class StreamJob(ABC):
     def _open_tables(self) -> None:
         """Declare the job's tables with :meth:`_table`."""
 
-    def _table(self, name: str, schema: TableSchema, merge: Merge = newest_version_wins) -> KeyedTable:
-        self._tables.append(self.warehouse.extra_table(name, schema, merge))
-        return self._tables[-1]
-
-    def _counts(self, name: str, schema: TableSchema) -> KeyedTable:
-        """A table for :func:`add_once`."""
-        return self._table(name, schema, _summed)
-
-    def _start(self, rows: DataFrame, store: Callable[[DataFrame, int], None]) -> StreamingQuery:
-        """Run the stream, handing each batch's changed rows to ``store`` with a version counted from 1."""
-
-        def on_batch(batch: DataFrame, batch_id: int) -> None:
-            store(batch, batch_id + 1)
+    def _table(self, name: str, schema: TableSchema, partition: str | None = None) -> PlainTable | PartitionedTable:
+        table = self.warehouse.extra_table(name, schema, partition)
+        self._tables.append(table)
+        return table
+
+    def _initial_state(self, rows: DataFrame, parts: Mapping[str, str]) -> DataFrame:
+        """Stored rows as a stream, through which they enter the state once, so that no later batch has to read them.
+
+        ``parts`` gives SQL conditions by name. A part is copied to the checkpoint unless an earlier start has finished
+        doing so. A stopped copy can repeat rows, so the state must be indifferent to that.
+        """
+        spark, folder = self.warehouse.spark, f"{self.checkpoint}/initial"
+        due = [name for name in parts if not path_exists(spark, f"{folder}/{name}/_SUCCESS")]
+        concurrently(spark, *(partial(rows.where(parts[name]).write.parquet, f"{folder}/{name}", "append") for name in due))
+        return spark.readStream.schema(rows.schema).parquet(f"{folder}/*")
+
+    def _start(
+        self, changed: DataFrame, store: Callable[[DataFrame], None], staged_by: Sequence[str] = ()
+    ) -> StreamingQuery:
+        """Run the stream, handing each batch's changed rows to ``store``. They are staged, so it may read them often."""
+        spark = self.warehouse.spark
+
+        def on_batch(batch: DataFrame, _: int) -> None:
+            with temporary_path(spark, "batch") as path:
+                batch.write.parquet(path, partitionBy=list(staged_by) or None)
+                store(spark.read.schema(batch.schema).parquet(path))
             for table in self._tables:
-                table.compact(COMPACT_AFTER)
+                table.discard_replaced(GRACE_BATCHES)
 
-        is_new = not path_exists(self.warehouse.spark, f"{self.checkpoint}/offsets")
-        if is_new and any(table.version > 0 for table in self._tables):
+        is_new = not path_exists(spark, f"{self.checkpoint}/offsets")
+        if is_new and not all(table.read().isEmpty() for table in self._tables if path_exists(spark, table.folder)):
             raise IntegrityError(f"the tables were written under another checkpoint than {self.checkpoint}")
-        writer = rows.writeStream.outputMode("update").foreachBatch(on_batch).trigger(**self.trigger)
-        with _STARTING, _defaults(rows.sparkSession, STATE_DEFAULTS):
+        writer = changed.writeStream.outputMode("update").foreachBatch(on_batch).trigger(**self.trigger)
+        with _STARTING, _defaults(changed.sparkSession, STATE_DEFAULTS):
             return writer.option("checkpointLocation", self.checkpoint).start()
 
 
-def upsert_once(table: KeyedTable, rows: DataFrame, version: int) -> None:
-    """Store a batch's rows unless an earlier try at the same batch has."""
-    stored = table.version
-    if stored > version:
-        raise IntegrityError(f"{table.name} is ahead of the checkpoint, so another stream has written it")
-    if stored < version:
-        table.upsert(rows, version)
-    else:
-        # Stateful operators commit their state only when their output is read to the end.
-        rows.write.format("noop").mode("append").save()
-
-
-def add_once(table: KeyedTable, deltas: DataFrame, version: int) -> None:
-    """Add signed amounts to the table's counts, which are all its columns outside the key."""
-    upsert_once(table, _summed(table.schema.conform(deltas), table.schema.key), version)
-
-
-def _summed(rows: DataFrame, key: Sequence[str]) -> DataFrame:
-    sums = (F.expr(f"coalesce(sum({name}), 0) AS {name}") for name in rows.columns if name not in key)
-    return rows.groupBy(*key).agg(*sums)
-
-
-def batch_stamp() -> Column:
-    """A number that is the same for all rows of a batch, also when it is replayed, and differs between batches."""
-    return F.unix_micros(F.current_timestamp())
-
-
-def first_sightings(rows: DataFrame) -> DataFrame:
-    """Each distinct row of a stream, in the first batch that has it.
-
-    Unlike ``dropDuplicates``, this is an aggregation, so the copies of a hot row are merged before the shuffle.
-    """
-    stamped = rows.withColumn("stamp", batch_stamp()).groupBy(*rows.columns)
-    return stamped.agg(F.expr("min(stamp) = max(stamp) AS is_new")).where("is_new").drop("is_new")
-
-
-def signed(entering: DataFrame, leaving: DataFrame) -> DataFrame:
-    """Both sets of rows, with a ``sign`` of 1 for those that enter a count and -1 for those that leave it."""
-    return stack([entering.selectExpr("*", "1L AS sign"), leaving.selectExpr("*", "-1L AS sign")])
-
-
 @contextmanager
 def _defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply the settings that the session leaves open, just long enough for a stream to copy them."""

@@ -48,9 +48,11 @@ def odd_dir(tmp_path_factory) -> str:
 
 @pytest.fixture(scope="session")
 def bare_dir(tmp_path_factory) -> str:
-    """Fills and files that are all empty."""
+    """Fills and files that are all empty, but for the headers of the hand-kept lists."""
     rows = odd_tables()
-    return write_tables(tmp_path_factory.mktemp("bare"), fills=rows["fills"], file_listing=rows["file_listing"])
+    headers = {line[0]: line for line in sorted(rows["file_line"], reverse=True) if line[0].endswith(".tsv")}
+    kept = {"fills": rows["fills"], "file_listing": rows["file_listing"], "file_line": list(headers.values())}
+    return write_tables(tmp_path_factory.mktemp("bare"), **kept)
 
 
 @pytest.fixture

@@ -6,9 +6,14 @@ from collections import Counter, defaultdict
 
 import pytest
 
+from gapcube.plans.parse import QUARANTINE_FILE, parse_whole_dumps
 from gapcube.queries.files import parse_entity_dump, person_property_coverage
+from gapcube.sources.landing import FolderLanding
+from gapcube.sources.snapshot_files import FILE_NAMES
 from tests.support import rows_of, sql_rows, write_tables
 
+STRAY_VALUE = {"snaktype": "novalue", "datavalue": {"value": {"id": "Q701"}}}
+
 
 def statement(value, rank: str = "normal", **more) -> dict:
     snak = {"snaktype": "somevalue"} if value is None else {"snaktype": "value", "datavalue": {"value": value}}
@@ -30,6 +35,10 @@ def awkward_dir(tmp_path_factory) -> str:
         person(4, P21=[statement({"id": "Q701"}, qualifiers={"P7003": []})], P07000=[statement("x")], Px=[]),
         person(1, P21=[statement({"id": "Q703"})]),
         person(5)[:-3],
+        person(7)[:-1] + " junk,",
+        person(8) + person(9),
+        person(10) + ",",
+        person(11, P21=[{**statement({"id": "Q701"}), "mainsnak": STRAY_VALUE}])[:-1],
         '{"id": "Q6", "claims": []},',
         "null,",
         "",
@@ -74,11 +83,11 @@ def test_the_six_files_hold_what_the_dump_says(spark, request, tables):
         if 500 in numbers(item, 31):
             links, born = item.get("sitelinks") or {}, numbers(item, 569, "time", "([+-][0-9]{1,9})-.*")
             facts = min(numbers(item, 21), default=None), min(born, default=None), len(links)
-            expected.append(("human.csv", qid, None, *facts))
+            expected.append(("human", qid, None, *facts))
             pairs |= {"human_country": numbers(item, 27), "human_occupation": numbers(item, 106)}
             pairs["human_sitelink"] = links
-        expected += [(f"{name}.csv", qid, str(v), None, None, None) for name, held in pairs.items() for v in held]
-    assert Counter(rows_of(parse_entity_dump(spark, folder).drop("dump_date"))) == Counter(expected)
+        expected += [(name, qid, str(v), None, None, None) for name, held in pairs.items() for v in held]
+    assert Counter(rows_of(parse_entity_dump(spark, folder).drop("file_path"))) == Counter(expected)
 
 
 @pytest.mark.parametrize("tables", ["awkward_dir", "medium_dir"])
@@ -98,3 +107,16 @@ def test_every_property_is_reported_for_every_gender(spark, request, tables):
 
 def test_without_a_dump_there_are_no_rows(spark, bare_dir):
     assert parse_entity_dump(spark, bare_dir).collect() == person_property_coverage(spark, bare_dir).collect() == []
+
+
+def test_each_whole_dump_gets_its_own_files_once_and_the_others_are_reported(spark, make_tables, tmp_path):
+    # Made-up dumps: two whole ones of the same name, and two that do not end in exactly a bracket.
+    dumps = {"a/x": ["[", person(1), "oops", "]"], "b/x": ["[", "]"], "c": ["[", person(1), "]", ""], "d": ["[", " ]"]}
+    lines = [(path, number, text) for path, texts in dumps.items() for number, text in enumerate(texts)]
+    output, table = FolderLanding(spark, str(tmp_path)), make_tables(dump_line=lines).read("dump_line")
+    first, second = (parse_whole_dumps(table, output) for _ in range(2))
+    assert first == second
+    assert [(bool(dump.folder), dump.unreadable_lines) for dump in first] == [(1, 1), (1, 0), (0, 0), (0, 1)]
+    written = {path: output.text(path).count() for (path,) in rows_of(output.listing())}
+    empty = {f"{dump.folder}/{name}": 0 for dump in first[:2] for name in [*FILE_NAMES, QUARANTINE_FILE]}
+    assert written == empty | {f"{first[0].folder}/{name}": 1 for name in ("human.csv", QUARANTINE_FILE)}

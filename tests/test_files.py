@@ -86,7 +86,8 @@ def test_lists_are_read_by_header_name_and_constants_win(spark):
     assert rows_of(records) == [(2, "NA", "en", "n"), (3, None, "en", "n"), (4, None, "en", "n")]
     with pytest.raises(InputError, match="list.tsv lacks Code"):
         read_tsv(lines, {"src": "Code"})
-    assert read_tsv(lines.limit(0), {"src": "code"}).isEmpty()
+    with pytest.raises(InputError, match="absent or empty"):
+        read_tsv(lines.limit(0), {"src": "code"})
 
 
 def test_bridge_and_label_lists_are_typed(spark):

@@ -23,7 +23,7 @@ from gapcube.plans.delivery import deliver_fill
 from gapcube.plans.labels import load_label_list, refresh_catalog
 from gapcube.plans.lifecycle import open_fill
 from gapcube.plans.occupations import add_superclasses
-from gapcube.plans.parse import parse_dump
+from gapcube.plans.parse import parse_dump, parse_dump_file
 from gapcube.plans.recent_changes import merge_recent_changes
 from gapcube.plans.retention import purge_old_fills
 from gapcube.schemas import DERIVED_TABLES, PEOPLE_TABLES, SCHEMAS
@@ -271,9 +271,11 @@ def test_cells_whose_hashes_collide_get_distinct_ids_and_keep_them(make_tables,
 
 def test_a_fill_without_new_cells_leaves_the_cell_dictionaries_unwritten(make_tables):
     warehouse = Warehouse.working_copy(make_tables(human=[(fill_id, 1, 701, 1950, None, 1) for fill_id in (1, 2)]))
+    files = []
     for fill_id in (1, 2):
         metrics.store_metrics(warehouse, [fill_id])
-        assert warehouse.table("cell").version == warehouse.table("cell_long").version == 0
+        files.append({file for name in ("cell", "cell_long") for file in warehouse.read(name).inputFiles()})
+    assert files[0] == files[1] != set()
     assert warehouse.read("metric").count() == 8
 
 
@@ -286,7 +288,8 @@ def test_unknown_projects_can_be_refused_or_dropped(one_person):
 
 def catalog_lists(code_column: str) -> dict[str, list[str]]:
     projects = [f"{code_column}\ttype\tlabel\turl", "1950", "new"]
-    return {"catalog/project.tsv": projects, "catalog/country_iso.tsv": [], "catalog/gender_labels.tsv": []}
+    header = ["id\tlabel\tlang\ttype"]
+    return {"catalog/project.tsv": projects, "catalog/country_iso.tsv": header, "catalog/gender_labels.tsv": header}
 
 
 def test_a_misspelt_header_leaves_the_project_table_alone(spark, one_person, tmp_path):
@@ -370,7 +373,8 @@ def entity(qid: int, label: str | None = None, sitelinks=(), **claims) -> str:
         if value is None:
             return {"mainsnak": {"snaktype": "somevalue"}, "rank": "normal"}
         content = {"time" if "T" in value else "id": value.lstrip("!"), "precision": 9}
-        return {"mainsnak": {"datavalue": {"value": content}}, "rank": "deprecated" if value[0] == "!" else "normal"}
+        snak = {"snaktype": "value", "datavalue": {"value": content}}
+        return {"mainsnak": snak, "rank": "deprecated" if value[0] == "!" else "normal"}
 
     parts = {
         "labels": label and {"de": {"value": "nein"}, "en": {"language": "en", "value": label}},
@@ -425,8 +429,8 @@ def test_the_command_line_takes_a_json_dump_to_published_counts(spark, warehouse
 def test_the_command_line_publishes_a_fill_that_was_loaded_by_hand(spark, warehouse, landing, tmp_path):
     config = tmp_path / "settings.toml"
     config.write_text(f'database = "{warehouse.database}"\nlanding = "{landing.root}"\ncube.dimensions = []')
-    commands = [["publish", "1"], ["ingest"], ["publish", "1"], ["retention", "--dry-run"], ["unused"]]
-    assert [main(["--config", str(config), *command], spark) for command in commands] == [1, 0, 0, 0, 0]
+    commands = [["publish", "1"], ["ingest"], ["publish", "1"], ["retention", "--dry-run"], ["unused"], ["reclaim"]]
+    assert [main(["--config", str(config), *command], spark) for command in commands] == [1, 0, 0, 0, 0, 0]
     assert states(warehouse) == ["published"] and reopened(warehouse).read("human").count() == 2
 
 
@@ -446,5 +450,6 @@ def test_a_damaged_line_is_refused_unless_allowed_and_an_items_first_line_wins(s
         parse_dump(landing, DAY)
     assert not (tmp_path / "parsed").exists()
     folder = parse_dump(landing, DAY, max_unreadable=1)
+    parse_dump_file(spark, f"{tmp_path}/dumps/kb-20240429-all.json.gz", f"{tmp_path}/{folder}/", max_unreadable=1)
     assert rows_of(landing.lines(f"{folder}/human.csv"), "line_text") == [(r"2,\N,\N,0",)]
     assert landing.lines(f"{folder}/unreadable.txt").count() == 1

@@ -36,9 +36,12 @@ def test_every_fill_gets_every_list_and_is_published_last(spark, warehouse):
         seed_from_lists(warehouse, lists_of(spark), date(2019, 1, 1), weeks=1)
 
 
-def test_a_list_that_lacks_a_column_leaves_the_store_unchanged(spark, warehouse):
-    with pytest.raises(InputError, match="links.tsv lacks human"):
-        seed_from_lists(warehouse, lists_of(spark, ["sitelink\tHuman", "a\t1"]), FIRST, weeks=2)
+@pytest.mark.parametrize(
+    ("links", "fault"), [(["sitelink\tHuman", "a\t1"], "links.tsv lacks human"), ([], "human_sitelink: .* or empty")]
+)
+def test_a_list_that_lacks_a_column_or_a_header_leaves_the_store_unchanged(spark, warehouse, links, fault):
+    with pytest.raises(InputError, match=fault):
+        seed_from_lists(warehouse, lists_of(spark, links), FIRST, weeks=2)
     assert list(reopened(warehouse).fills()) == [] and warehouse.read("human").isEmpty()
 
 

@@ -1,20 +1,21 @@
 """Every stream, fed in shuffled pieces and stopped in the middle of a batch, ends up equal to the batch result."""
 
 from datetime import UTC, datetime
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from gapcube import TableFolder, Warehouse
-from gapcube.operators.keyed import id_ranges
 from gapcube.queries import streams_sql
 from gapcube.scratch import scratch_path
-from gapcube.sources.catalog import KeyedTable
+from gapcube.sources.catalog import PartitionedTable, PlainTable
 from gapcube.streaming import job as stream_job
 from gapcube.streaming.arrivals import CitizenshipCoverage, DumpIngest, ProjectMetrics
 from gapcube.streaming.feed import CurrentPeople, HourlyEdits, LiveMetrics, NewProjectAlerts
+from gapcube.streaming.state import replacements
 from tests.odd_tables import odd_tables
-from tests.support import Stopped, assert_matches_sql, fill_row, write_rows
+from tests.support import Stopped, assert_matches_sql, fill_row, rows_of, write_rows
 
 PIECES = 3
 
@@ -35,7 +36,7 @@ PIECES = 3
 def test_order_batching_and_restarts_change_nothing(spark, odd_dir, tmp_path, monkeypatch, kind, streamed, sql):
     rows, arriving = odd_tables(), TableFolder(spark, str(tmp_path))
     warehouse, checkpoint = Warehouse.working_copy(TableFolder(spark, odd_dir)), scratch_path(spark, "checkpoint")
-    monkeypatch.setattr(stream_job, "COMPACT_AFTER", 2)
+    monkeypatch.setattr(stream_job, "GRACE_BATCHES", 0)
 
     def land(piece: int) -> None:
         for name in streamed:
@@ -46,17 +47,19 @@ def test_order_batching_and_restarts_change_nothing(spark, odd_dir, tmp_path, mo
         job.start(*(arriving.stream(name, files_per_batch=1) for name in streamed)).awaitTermination()
         return job
 
-    upsert = KeyedTable.upsert
+    def then_stopping(write):
+        def write_then_stop(*arguments) -> None:
+            write(*arguments)
+            raise Stopped
 
-    def write_then_stop(*arguments) -> None:
-        upsert(*arguments)
-        raise Stopped
+        return write_then_stop
 
     land(0)
     catch_up()
     land(1)
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="Stopped"):
-        patch.setattr(KeyedTable, "upsert", write_then_stop)
+        patch.setattr(PlainTable, "replace", then_stopping(PlainTable.replace))
+        patch.setattr(PartitionedTable, "upsert", then_stopping(PartitionedTable.upsert))
         catch_up()
     land(2)
     assert_matches_sql(catch_up().result(), sql, odd_dir)
@@ -78,50 +81,79 @@ def test_state_settings_do_not_leak_into_the_session(spark, odd_dir, warehouse):
     assert all(spark.conf.get(key, None) is None for key in stream_job.STATE_DEFAULTS)
 
 
-@pytest.mark.parametrize(
-    ("kind", "streamed"), [(ProjectMetrics, ["human_sitelink"]), (CitizenshipCoverage, ["human", "human_country"])]
-)
-def test_a_batch_reads_nothing_that_earlier_batches_stored(spark, odd_dir, tmp_path, monkeypatch, kind, streamed):
-    rows, arriving, reads = odd_tables(), TableFolder(spark, str(tmp_path)), []
-    for name in streamed:
-        for piece in range(6):
-            write_rows(tmp_path / f"{name}.parquet" / f"{piece}.parquet", name, rows[name][piece::6])
-    job = kind(Warehouse.working_copy(TableFolder(spark, odd_dir)), scratch_path(spark, "checkpoint"))
-    monkeypatch.setattr(KeyedTable, "_rows_of", lambda table, versions: reads.append(table.name))
-    query = job.start(*(arriving.stream(name, files_per_batch=1) for name in streamed))
-    query.awaitTermination()
-    assert len(query.recentProgress) == 6 and reads == []
-    assert all(batch.stateOperators[0].numRowsUpdated <= batch.numInputRows for batch in query.recentProgress)
-
-
-def rows_scanned(frame) -> int:
-    """The rows that the file scans of a query deliver, after skipping row groups."""
-    frame.sparkSession.conf.set("spark.sql.adaptive.enabled", "false")
-    try:
-        frame.collect()
-    finally:
-        frame.sparkSession.conf.set("spark.sql.adaptive.enabled", "true")
-    leaves = frame._jdf.queryExecution().executedPlan().collectLeaves()
-    scans = (leaf for leaf in map(leaves.apply, range(leaves.size())) if leaf.nodeName().startswith("Scan"))
-    return sum(scan.longMetric("numOutputRows").value() for scan in scans)
-
-
-def test_what_a_batch_of_live_metrics_reads_does_not_grow_with_the_history(spark, make_tables, tmp_path):
-    fill, at = fill_row(1, "2024-04-22", active=True), datetime(2024, 4, 23, tzinfo=UTC)
-    job = LiveMetrics(Warehouse.working_copy(make_tables(fills=[fill])), scratch_path(spark, "checkpoint"))
-    scanned = []
-    for batch in range(1, 6):
-        # Half of a batch's people were also in the one before.
-        people = range(50 * batch, 50 * batch + 100)
-        edits = [(1000 * batch + qid, qid, at, at, False, 701, None, None, None, None, ["a"]) for qid in people]
+def test_a_greater_row_retracts_exactly_the_one_before_it(spark, warehouse, tmp_path):
+    class Replacements(stream_job.StreamJob):
+        def _open_tables(self) -> None:
+            self.emitted = []
+
+        def start(self, rows):
+            return self._start(replacements(rows, "qid"), lambda batch: self.emitted.append(rows_of(batch)))
+
+        def result(self):
+            return self.emitted
+
+    job = Replacements(warehouse, str(tmp_path / "checkpoint"))
+    batches = [[(1, None), (2, 5), (2, 6)], [(1, 3)], [(1, 2), (2, 6)], [(1, 7), (1, 9), (2, 8)], [(1, 10)]]
+    for number, rows in enumerate(batches):
+        write_rows(tmp_path / "human.parquet" / f"{number}.parquet", "human", [(1, *row, 0, 0, 0) for row in rows])
+        arriving = TableFolder(spark, str(tmp_path)).stream("human").select("qid", "gender")
+        job.start(arriving).awaitTermination()
+    assert job.result() == [
+        [(1, None, 1), (2, 6, 1)],
+        [(1, None, -1), (1, 3, 1)],
+        [],
+        [(1, 3, -1), (1, 9, 1), (2, 6, -1), (2, 8, 1)],
+        [(1, 9, -1), (1, 10, 1)],
+    ]
+
+
+def test_a_batch_of_scattered_edits_reads_neither_the_fill_nor_earlier_batches(spark, make_tables, tmp_path):
+    people, at = [qid**5 for qid in range(-100, 100)], datetime(2024, 4, 23, tzinfo=UTC)
+    source = make_tables(
+        fills=[fill_row(1, "2024-04-22", active=True)],
+        human=[(1, qid, 701, None, None, 1) for qid in people],
+        human_sitelink=[(1, qid, "0") for qid in people],
+    )
+    job = LiveMetrics(Warehouse.working_copy(source), str(tmp_path / "checkpoint"))
+    for batch in (1, 2, 3):
+        edits = [(batch, qid, at, at, False, 701, None, None, None, None, [str(batch)]) for qid in people[:: 10 * batch]]
         write_rows(tmp_path / "human_change.parquet" / f"{batch}.parquet", "human_change", edits)
-        job.start(TableFolder(spark, str(tmp_path)).stream("human_change")).awaitTermination()
-        scanned.append(rows_scanned(job.counted_before(spark.range(people.start, people.stop).toDF("qid"), batch)))
-    assert 0 < max(scanned[2:]) <= scanned[1]
-
-
-def test_id_ranges_hold_every_id_and_skip_the_gaps(spark):
-    ids = spark.createDataFrame([(-(2**63),), (5,), (9,), (2**62,)], "qid bigint")
-    ranges = id_ranges(ids, "qid")
-    assert ids.where(ranges).count() == 4 and spark.range(-1000, 1000).toDF("qid").where(ranges).count() == 5
-    assert ids.where(id_ranges(ids.limit(0), "qid")).isEmpty()
+        query = job.start(TableFolder(spark, str(tmp_path)).stream("human_change"))
+        query.awaitTermination()
+        if batch > 1:
+            assert query.lastProgress.numInputRows == len(edits)
+            assert all(state.numRowsUpdated <= len(edits) for state in query.lastProgress.stateOperators)
+        # Deliberately corrupt every file of people and edits, so that a batch which reads one fails.
+        for file in [*Path(source.folder).glob("human*"), *filter(Path.is_file, tmp_path.rglob("*.parquet"))]:
+            file.write_bytes(b"spoilt")
+    assert rows_of(job.result(), "dim_value", "base_total", "live_total") == [
+        ("", 200, 200), ("0", 200, 180), ("1", 0, 7), ("2", 0, 6), ("3", 0, 7)
+    ]
+
+
+def test_links_count_once_a_restart_finds_their_people(spark, warehouse, tmp_path):
+    write_rows(tmp_path / "human_sitelink.parquet" / "0.parquet", "human_sitelink", [(1, 1, "a"), (1, 2, "a")])
+    job = ProjectMetrics(warehouse, str(tmp_path / "checkpoint"))
+    for loaded in range(3):
+        job.start(TableFolder(spark, str(tmp_path)).stream("human_sitelink")).awaitTermination()
+        assert rows_of(job.result(), "total") == [(loaded,)] * (loaded > 0)
+        person = spark.range(1).selectExpr("1 AS fill_id", f"{loaded + 1} AS qid", "701 AS gender")
+        warehouse.table("human").insert_missing(person, [1])
+
+
+def test_landed_rows_are_written_once_unless_an_earlier_line_arrives(spark, warehouse, tmp_path, capsys):
+    people, links = "parsed/20240429/human.csv", "parsed/20240429/human_sitelink.csv"
+    batches = [
+        [(people, 5, "1,701"), (links, 5, "1,a")],
+        [(people, 6, "2,701"), (people, 7, "1,703"), (links, 1, "1,a")],
+        [(people, 1, "2,702")],
+    ]
+    job, files = DumpIngest(warehouse, str(tmp_path / "checkpoint")), []
+    for number, lines in enumerate(batches):
+        write_rows(tmp_path / "file_line.parquet" / f"{number}.parquet", "file_line", lines)
+        job.start(TableFolder(spark, str(tmp_path)).stream("file_line")).awaitTermination()
+        files.append({file for target in job.targets.values() for file in target.read().inputFiles()})
+    assert files[0] < files[1] and files[0] < files[2] and list(map(len, files)) == [2, 3, 3]
+    landed = spark.table(f"{warehouse.database}.landed_human")
+    landed.explain()
+    assert rows_of(landed, "qid", "gender") == [(1, 701), (2, 702)] and "Exchange" not in capsys.readouterr().out

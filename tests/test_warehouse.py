@@ -41,7 +41,7 @@ def test_a_failed_write_leaves_the_old_contents(spark, warehouse):
     counts = warehouse.extra_table("counts", table("id", id="bigint", n="bigint"))
     counts.replace(spark.range(3).withColumn("n", F.lit(1)))
     failing = spark.range(0, 100, numPartitions=4).selectExpr("id", "IF(id = 99, raise_error('stop'), 2) AS n")
-    for write in (counts.upsert, counts.replace):
+    for write in (counts.append, counts.upsert, counts.replace):
         with pytest.raises(Exception, match="stop"):
             write(failing)
     counts.upsert(spark.range(2, 4).withColumn("n", F.lit(3)))
@@ -50,25 +50,25 @@ def test_a_failed_write_leaves_the_old_contents(spark, warehouse):
     assert counts.read().isEmpty()
 
 
-def test_compaction_keeps_the_contents_and_bounds_the_partitions(spark, warehouse):
-    counts = warehouse.extra_table("counts", table("id", id="bigint", n="bigint"))
-    for version in range(9):
-        counts.upsert(spark.range(version, version + 2, numPartitions=1).withColumn("n", F.lit(version)))
-        counts.compact(max_versions=2)
-        assert counts.version == version
-    assert rows_of(counts.read()) == [(n, min(n, 8)) for n in range(10)]
-    assert rows_of(counts.read(as_of=7)) == [(n, min(n, 7)) for n in range(9)]
-    assert spark.sql(f"SHOW PARTITIONS {counts.name}").count() <= 4
+def test_an_upsert_takes_null_as_a_key_and_replaced_files_go_after_their_grace(spark, warehouse):
+    counts, seen = warehouse.extra_table("counts", table("id", id="bigint", n="bigint")), []
+    for number in range(4):
+        counts.upsert(small_frame(spark, [(None, number), (number, number)], counts.schema.ddl))
+        counts.discard_replaced(keep=1)
+        seen.append(counts.read())
+    assert rows_of(spark.sql(f"SELECT * FROM {counts.name}")) == [(None, 3), (0, 0), (1, 1), (2, 2), (3, 3)]
+    assert rows_of(seen[2]) == [(None, 2), (0, 0), (1, 1), (2, 2)]
+    assert len(list(Path(urlparse(counts.folder).path).glob("rewrite*"))) == 2 and counts.unused_folders().count() == 1
 
 
-def test_a_large_table_is_not_rewritten_for_small_changes(spark, warehouse):
-    counts = warehouse.extra_table("counts", table("id", id="bigint", n="bigint"))
-    partitions = []
-    for size in (50_000, 10, 10, 30_000):
-        counts.upsert(spark.range(size, numPartitions=1).withColumn("n", F.xxhash64("id")))
-        counts.compact(max_versions=1, small_bytes=0)
-        partitions.append(spark.sql(f"SHOW PARTITIONS {counts.name}").where("partition LIKE '%full%'").count())
-    assert partitions == [0, 0, 0, 1] and counts.read().count() == 50_000
+def test_an_upsert_rewrites_only_the_partitions_of_its_rows(spark, warehouse):
+    counts = warehouse.extra_table("counts", table("id", part="bigint", id="bigint", n="bigint"), "part")
+    counts.upsert(small_frame(spark, [(1, 10, 0), (2, 20, 0), (2, 21, 0)], counts.schema.ddl))
+    before = set(counts.read().inputFiles())
+    for rows in ([(2, 21, 1), (3, 30, 1)], []):
+        counts.upsert(small_frame(spark, rows, counts.schema.ddl))
+    assert rows_of(counts.read()) == [(1, 10, 0), (2, 20, 0), (2, 21, 1), (3, 30, 1)]
+    assert [file.split("/")[-2] for file in before & set(counts.read().inputFiles())] == ["part=1"]
 
 
 def test_a_working_copy_leaves_its_source_alone(spark, make_tables):
@@ -90,7 +90,7 @@ def test_files_of_an_earlier_run_are_listed_and_never_removed(spark, warehouse):
     warehouse.table("human_country").insert_missing(countries((1, 10, 30), (2, 10, 30), (3, 10, 30)), [1, 2, 3])
     earlier, later = files(), reopened(warehouse)
     later.table("human_country").delete_fill(1)
-    later.table("human_country").replace_fills(countries((2, 11, 31), (4, 11, 31)), [2, 4, 5])
+    later.table("human_country").replace_partitions(countries((2, 11, 31), (4, 11, 31)), [2, 4, 5])
     later.table("human_country").delete_fill(4)
     later.table("human_country").insert_missing(countries((2, 11, 31), (2, 12, 31)), [2])
     assert rows_of(later.read("human_country")) == [(2, 11, 31), (2, 12, 31), (3, 10, 30)]
