@@ -43,7 +43,7 @@ class LogisticFit:
     def probabilities(self, rows: DataFrame, key: Sequence[str]) -> DataFrame:
         """The unique ``key`` of each row and the ``probability`` of its ``terms``. Unseen terms count for nothing.
 
-        The bounded model is broadcast, so a term that nearly everyone has is no hot key, and one sum per row is shuffled.
+        The bounded model is broadcast, so a term that nearly everyone has is no hot key. One sum a row is shuffled.
         """
         held = rows.select(*key, F.explode_outer("terms").alias("term"))
         weighted = held.join(F.broadcast(self.coefficient_table(rows.sparkSession)), "term", "left")

@@ -117,5 +117,6 @@ def _write_files(entities: DataFrame, landing: FolderLanding, folder: str) -> No
     files[f"{folder}/{QUARANTINE_FILE}"] = entities.select("unreadable").dropna()
     # Appending to what a stopped run left can only repeat lines, and the loader skips repeated keys.
     due = files.keys() - landing.readable(files)
-    concurrently(landing.spark, *(partial(files[path].write.mode("append").text, f"{landing.root}/{path}") for path in due))
+    writes = (partial(files[path].write.mode("append").text, f"{landing.root}/{path}") for path in due)
+    concurrently(landing.spark, *writes)
     release(distinct)

@@ -29,7 +29,7 @@ def seed_from_lists(warehouse: Warehouse, lists: Mapping[str, SeedList], first_d
     """Publish a fill for each of so many weeks, all holding the lists, which are given by table name.
 
     Lists that have no line or lack a column are refused, all in one error, before the first write. The fills are
-    published together after the last. A rerun finishes the same fills. A warehouse that holds any other fill is refused.
+    published together after the last. A rerun finishes the same fills. A warehouse with any other fill is refused.
     """
     rows, faults = {}, []
     for name, each in lists.items():

@@ -7,8 +7,9 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Container, Hashable, Iterator, Sequence
+from collections.abc import Callable, Container, Hashable, Iterator, Sequence
 from contextlib import contextmanager
+from contextvars import ContextVar
 from typing import Any
 from weakref import WeakKeyDictionary
 
@@ -27,6 +28,9 @@ RUN_NAME = unique_name("gapcube_scratch")
 # The folder behind each DataFrame that :func:`materialize` has returned.
 _STAGES: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
+# The stages that the innermost :func:`materialize_from` of this thread is going to release.
+_PASSING: ContextVar[list[DataFrame]] = ContextVar("passing_stages")
+
 
 def scratch_root(spark: SparkSession) -> str:
     """This process's own folder under ``spark.checkpoint.dir``, which every executor can reach.
@@ -64,6 +68,20 @@ def materialize(rows: DataFrame) -> DataFrame:
     path = scratch_path(rows.sparkSession, "stage")
     stored = write_table(rows, path)
     _STAGES[stored] = path
+    _PASSING.get([]).append(stored)
+    return stored
+
+
+def materialize_from(build: Callable[[], DataFrame]) -> DataFrame:
+    """Materialize the rows that a function builds, and then release all stages that it made on the way to them."""
+    passing: list[DataFrame] = []
+    token = _PASSING.set(passing)
+    try:
+        rows = build()
+    finally:
+        _PASSING.reset(token)
+    stored = materialize(rows)
+    release(*passing)
     return stored
 
 

@@ -47,6 +47,7 @@ def parse_entities(lines: DataFrame, person_class: int = PERSON_CLASS) -> DataFr
     # a list, but not for half an entity, so such a line counts only if it is valid JSON.
     is_valid = F.isnull("misfit") | F.json_object_keys(framed).isNotNull()
     is_readable = F.isnotnull("entity.id") & F.isnotnull("end") & is_valid
+    is_damaged = ~is_readable & F.isnull("bracket") & (F.trim("line_text") != "")
     is_person = F.array_contains(_entities(INSTANCE_OF), person_class)
     return entities.select(
         "file_path",
@@ -62,7 +63,7 @@ def parse_entities(lines: DataFrame, person_class: int = PERSON_CLASS) -> DataFr
         F.col(f"entity.labels.{files.LABEL_LANG}.value").alias("label_text"),
         F.when(is_person, _property_ids()).alias("property_ids"),
         "bracket",
-        F.when(~is_readable & F.isnull("bracket") & (F.trim("line_text") != ""), F.col("line_text")).alias("unreadable"),
+        F.when(is_damaged, F.col("line_text")).alias("unreadable"),
     )
 
 

@@ -77,7 +77,9 @@ class Warehouse(Tables):
                 self._tables[name] = kind(self.spark, *self._place(name), SCHEMAS[name], self._base_rows(name))
             return self._tables[name]
 
-    def extra_table(self, name: str, schema: TableSchema, partition: str | None = None) -> PlainTable | PartitionedTable:
+    def extra_table(
+        self, name: str, schema: TableSchema, partition: str | None = None
+    ) -> PlainTable | PartitionedTable:
         """A keyed table beyond the standard ones, such as a stream keeps its results in."""
         kind = partial(PartitionedTable, partition=partition) if partition else PlainTable
         return kind(self.spark, *self._place(name), schema)

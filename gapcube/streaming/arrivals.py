@@ -45,8 +45,8 @@ class ProjectMetrics(StreamJob):
     def start(self, sitelinks: DataFrame) -> StreamingQuery:
         human = self.warehouse.read("human").select(*PERSON_KEY, "gender", "sitelink_count")
         sizes = human.groupBy("fill_id").count().collect()
-        people = self._initial_state(human, {f"fill-{fill_id}-of-{size}": in_fills([fill_id]) for fill_id, size in sizes})
-        links = _before_and_after(people, sitelinks, "sitelink").selectExpr(
+        fills = {f"fill-{fill_id}-of-{size}": in_fills([fill_id]) for fill_id, size in sizes}
+        links = _before_and_after(self._initial_state(human, fills), sitelinks, "sitelink").selectExpr(
             "*", "explode(held) AS sitelink", "sign AS total", "IF(sitelink_count > 0, sign, 0) AS total_linked"
         )
         return self._start(running_totals(links, self.COUNTS), self.counts.upsert)
@@ -142,8 +142,9 @@ class DumpIngest(StreamJob):
         return self._table(f"landed_{layout.name}", schema, "arrival")
 
     def _store(self, changed: DataFrame) -> None:
-        accepted = changed.where("problem IS NULL").withColumn("folder", F.split_part("file_path", F.lit("/"), F.lit(2)))
-        writes = [partial(self.quarantine.upsert, changed.dropna(subset="problem").withColumnRenamed("owner", "line_no"))]
+        accepted = changed.where("problem IS NULL").selectExpr("*", "split_part(file_path, '/', 2) AS folder")
+        rejected = changed.where("problem IS NOT NULL").withColumnRenamed("owner", "line_no")
+        writes = [partial(self.quarantine.upsert, rejected)]
         for layout, target in self.targets.items():
             rows = accepted.where(F.col("file_name") == layout.file_name)
             keyed = rows.withColumnsRenamed(dict(zip(["owner", "member"], layout.key)))

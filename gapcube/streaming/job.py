@@ -80,13 +80,14 @@ class StreamJob(ABC):
         """
         spark, folder = self.warehouse.spark, f"{self.checkpoint}/initial"
         due = [name for name in parts if not path_exists(spark, f"{folder}/{name}/_SUCCESS")]
-        concurrently(spark, *(partial(rows.where(parts[name]).write.parquet, f"{folder}/{name}", "append") for name in due))
+        copies = (partial(rows.where(parts[name]).write.mode("append").parquet, f"{folder}/{name}") for name in due)
+        concurrently(spark, *copies)
         return spark.readStream.schema(rows.schema).parquet(f"{folder}/*")
 
     def _start(
         self, changed: DataFrame, store: Callable[[DataFrame], None], staged_by: Sequence[str] = ()
     ) -> StreamingQuery:
-        """Run the stream, handing each batch's changed rows to ``store``. They are staged, so it may read them often."""
+        """Run the stream, handing each batch's changed rows to ``store``. They are staged, so it may reread them."""
         spark = self.warehouse.spark
 
         def on_batch(batch: DataFrame, _: int) -> None:

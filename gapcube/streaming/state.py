@@ -11,7 +11,7 @@ from gapcube.schemas import TableSchema
 
 
 def batch_stamp() -> Column:
-    """The batch's time: the same for all its rows, also when it is replayed, and later than that of the batch before."""
+    """The batch's time: the same for all its rows, also when it is replayed, and later than the last batch's."""
     return F.unix_micros(F.current_timestamp())
 
 

@@ -97,7 +97,8 @@ def test_expected_counts_follow_the_lowest_occupation_and_the_century(spark, mak
         human_sitelink=[(1, 3, "b"), *((1, qid, "a") for qid in (1, 3, 5, 6, 99))],
     )
     # Three in four of occupation 50 in the 1900s are 701, and the only person without occupation or year is 702.
-    expected = [("a", 701, 2, 1.5, 4 / 3), ("a", 702, 1, 1.5, 2 / 3), ("b", 701, 1, 0.75, 4 / 3), ("b", 702, 0, 0.25, 0)]
+    expected = [("a", 701, 2, 1.5, 4 / 3), ("a", 702, 1, 1.5, 2 / 3)]
+    expected += [("b", 701, 1, 0.75, 4 / 3), ("b", 702, 0, 0.25, 0)]
     assert rows_of(reports.occupation_adjusted_gap(spark, tables.folder)) == list(map(approx, expected))
 
 
@@ -114,7 +115,7 @@ def test_articles_weigh_people_and_a_dual_citizen_counts_in_both_countries(spark
 
 def test_decades_round_down_and_countries_fall_back_to_english(spark, make_tables):
     people = [(701, -5), (701, 1950), (702, 1959), (702, 1955), (702, 1951), (702, None)]
-    labels = [(30, "fr", None), (30, "fr", "late"), (30, "en", "Thirty"), (31, "en", "One more"), (31, "fr", "Un de plus")]
+    labels = [(30, "fr", None), (30, "fr", "late"), (30, "en", "Thirty"), (31, "en", "Other"), (31, "fr", "Autre")]
     tables = make_tables(
         fills=published(1),
         human=[(1, qid, *person, None, 0) for qid, person in enumerate(people)],
@@ -125,7 +126,7 @@ def test_decades_round_down_and_countries_fall_back_to_english(spark, make_table
         (30, -10, 701, "Thirty", 1, 1, 1),
         (30, 1950, 701, "Thirty", 1, 0.25, 2),
         (30, 1950, 702, "Thirty", 3, 0.75, 3),
-        (31, 1950, 702, "Un de plus", 1, 1, 1),
+        (31, 1950, 702, "Autre", 1, 1, 1),
     ]
 
 
@@ -134,7 +135,8 @@ def test_a_worklist_holds_the_twenty_best_linked_people_that_a_project_lacks(spa
     tables = make_tables(
         fills=published(1),
         human=[(1, 30, 702, None, None, 0), *((1, qid, 701, None, None, 99 - qid) for qid in range(23))],
-        human_sitelink=[(1, 22, "a"), (1, 22, "x"), (1, 21, "x"), (1, 30, "a"), *((1, qid, "c") for qid in range(1, 23))],
+        human_sitelink=[(1, 22, "a"), (1, 22, "x"), (1, 21, "x"), (1, 30, "a")]
+        + [(1, qid, "c") for qid in range(1, 23)],
         wiki_project=[(number, code, kind, None, None) for number, (code, kind) in enumerate(kinds.items())],
         entity_label=[(1, None, 30, "fr", "Trente"), (2, None, 30, "en", "Thirty")],
     )
@@ -166,7 +168,8 @@ def test_a_cell_that_falls_below_its_threshold_vanishes_without_showing_its_coun
 
 
 def test_the_integrity_audit_counts_each_fault_once(spark, make_tables):
-    people = [(701, 1950, 1950, 1), (None, 2030, 2025, 2), (701, None, 2025, None), (701, 2024, None, 0), (701, 5, -5, 1)]
+    people = [(701, 1950, 1950, 1), (None, 2030, 2025, 2), (701, None, 2025, None)]
+    people += [(701, 2024, None, 0), (701, 5, -5, 1)]
     tables = make_tables(
         fills=published(2),
         human=[(1, qid, *person) for qid, person in enumerate(people)],

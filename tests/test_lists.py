@@ -82,7 +82,8 @@ def test_a_refused_load_names_every_list_and_writes_nothing(spark, counted, tmp_
 
 
 @pytest.mark.parametrize(
-    "query", [labels.load_project_tsv, labels.refresh_label_catalog, jobs.load_tsv_into_snapshots, cells.adopt_new_projects]
+    "query",
+    [labels.load_project_tsv, labels.refresh_label_catalog, jobs.load_tsv_into_snapshots, cells.adopt_new_projects],
 )
 def test_a_query_on_a_list_without_lines_fails(spark, make_tables, query):
     others = [(path, 1, "\t".join(names)) for path, names in CATALOG_HEADERS.items() if path != PROJECT_LIST]
@@ -103,7 +104,8 @@ def test_new_projects_repair_the_cells_of_purged_fills_even_after_a_stop(spark,
         (42, "new", "news", "New", "u"),
     ]
     ((cell_id,),) = rows_of(warehouse.read("cell").where("sitelink = 'new'"), "aggregations_id")
-    assert rows_of(warehouse.read("cell_long")) == [(*row[:3], 42) if row[:2] == (cell_id, 1) else row for row in before]
+    repaired = [(*row[:3], 42) if row[:2] == (cell_id, 1) else row for row in before]
+    assert rows_of(warehouse.read("cell_long")) == repaired
     finished = files_of(warehouse)
     assert projects.adopt_projects(warehouse, landing) == (0, 0) and files_of(warehouse) == finished
 

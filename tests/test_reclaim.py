@@ -15,8 +15,9 @@ from tests.support import fill_row, reopened, rows_of, stopping_at, write_rows
 @pytest.fixture
 def littered(make_tables, warehouse) -> Warehouse:
     """Fill 1 counts as purged, but has rows in its tables, in a replaced folder and in that of a killed write."""
+    purged = fill_row(1, "2020-01-01", active=True, deleted_date="2020-06-01")
     source = make_tables(
-        fills=[fill_row(1, "2020-01-01", active=True, deleted_date="2020-06-01"), fill_row(11, "2024-01-01", active=None)],
+        fills=[purged, fill_row(11, "2024-01-01", active=None)],
         human=[(1, 1, 701, None, None, 0), (11, 1, 701, None, None, 0)],
         human_country=[(1, 1, 30), (11, 1, 30)],
         occupation_parent=[(1, 50, 60)],
@@ -58,6 +59,6 @@ def test_the_files_of_an_earlier_run_are_reported_and_stay(littered):
     earlier, later = files_of(littered), reopened(littered)
     left = reclaim_space(later)
     assert earlier <= files_of(later) and rows_of(later.read("human"), "fill_id") == [(11,)]
-    spent = {file.parent for file in earlier if file.parent.name == "fill_id=1" and "occupation_parent" not in file.parts}
+    spent = {file.parent for file in earlier if "fill_id=1" in file.parts and "occupation_parent" not in file.parts}
     assert len(spent) == 4 and spent <= {Path(urlparse(folder).path) for folder in left}
     assert later.fills()[1].detail["reclaim_status"]["human"] == "files left"

@@ -116,7 +116,8 @@ def test_a_batch_of_scattered_edits_reads_neither_the_fill_nor_earlier_batches(s
     )
     job = LiveMetrics(Warehouse.working_copy(source), str(tmp_path / "checkpoint"))
     for batch in (1, 2, 3):
-        edits = [(batch, qid, at, at, False, 701, None, None, None, None, [str(batch)]) for qid in people[:: 10 * batch]]
+        edited = people[:: 10 * batch]
+        edits = [(batch, qid, at, at, False, 701, None, None, None, None, [str(batch)]) for qid in edited]
         write_rows(tmp_path / "human_change.parquet" / f"{batch}.parquet", "human_change", edits)
         query = job.start(TableFolder(spark, str(tmp_path)).stream("human_change"))
         query.awaitTermination()

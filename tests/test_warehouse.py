@@ -9,7 +9,7 @@ from gapcube.errors import FillError, IntegrityError
 from gapcube.operators.graph import shortest_paths
 from gapcube.plans.labels import append_labels, correct_labels, refresh_catalog
 from gapcube.schemas import SCHEMAS, table
-from gapcube.scratch import materialize, scratch_root
+from gapcube.scratch import materialize, materialize_from, scratch_root
 from gapcube.session import concurrently, small_frame
 from tests.support import reopened, rows_of, write_landing, write_rows
 
@@ -156,6 +156,13 @@ def test_a_graph_search_keeps_only_its_last_pass(spark):
     assert before <= set(root.iterdir()) and len(set(root.iterdir()) - before) == 1
 
 
+def test_the_stages_behind_a_stored_result_are_released_and_no_others(spark):
+    source, root = materialize(spark.range(3)), Path(urlparse(scratch_root(spark)).path)
+    before = set(root.iterdir())
+    result = materialize_from(lambda: materialize(source).union(materialize_from(lambda: materialize(source))))
+    assert result.count() == 6 and before <= set(root.iterdir()) and len(set(root.iterdir()) - before) == 1
+
+
 def test_concurrent_actions_all_end_before_a_failure_is_raised(spark):
     counted = []
     with pytest.raises(ZeroDivisionError):
