@@ -10,21 +10,30 @@ Every table's key also holds the window's opening characters. A window that open
 collide, and is not walked; nor is one that plainly has two edits right after its opening. That loses no copy. An item
 is cut into one piece more than the edits it allows, and the suffix at every piece is indexed. Wherever the edits fall,
 some piece has none and is either the last or followed by a piece with one at most.
+
+A piece of text that many items share would be one crowded bucket. Its keys are salted by piece instead, and a window
+tries only the salts of the items that :mod:`gapcube.llm.shared_text` cannot rule out there.
 """
 
 import unicodedata
-from collections.abc import Iterator, Sequence
+from collections.abc import Container, Iterator, Sequence
 from functools import cached_property
+from typing import NamedTuple
 
 import numpy as np
 
-from gapcube.llm.batches import offsets_of
+from gapcube.llm.batches import offsets_of, places_in
+from gapcube.llm.edit_distance import edits_between, edits_within, fewest_edits
+from gapcube.llm.shared_text import PLACE_SPAN, Items, Pieces, covered, is_shared, packed, screens_for, without_repeats
+from gapcube.llm.short_items import SHORT_ITEM_CHARS, word_edges
 
 TABLES_PER_WALK = 8
 SYMBOLS_PER_TABLE = 4
 WINDOW_SIZES = np.unique(np.round(4 * 1.25 ** np.arange(-6, 64)).astype(np.int64))
 WINDOWS_PER_STEP = 2048
-GRAM_CHARS = 4
+
+# An opening is shared text, however short, if more pieces have it than this number and than this share of the items.
+HOT_PIECES, HOT_SHARE = 64, 1 / 16
 
 
 class Folding:
@@ -48,6 +57,18 @@ class Folding:
         return _decoded(self.codes([text])[0]).strip()
 
 
+class _Gate(NamedTuple):
+    """What lets windows through for the pieces whose openings have one length.
+
+    ``may_open`` is a hashed set of the openings. A column of leads is an opening, the gap to the next piece and that
+    piece's two halves. They are kept by window size for ordinary pieces, and all together for crowded ones.
+    """
+
+    may_open: np.ndarray
+    leads: dict[int, np.ndarray]
+    crowded_leads: np.ndarray
+
+
 class WindowIndex:
     """Hash tables over the walks of some non-empty folded items.
 
@@ -56,72 +77,140 @@ class WindowIndex:
 
     def __init__(self, items: Sequence[str], max_edit_rate: float, opening: int, walks: int, seed: int):
         self._items, self._walks, self._seed = list(items), walks, seed
-        lengths = np.array(list(map(len, items)), np.int64)
+        codes, offsets = code_points(items)
+        symbols, lengths = codes.astype(np.uint8), np.diff(offsets)
         self._allowed = (lengths * max_edit_rate).astype(np.int64)
         pieces = self._allowed + 1
-        self._skips = np.concatenate([np.arange(count) * length // count for length, count in zip(lengths, pieces)])
-        self._owners = np.repeat(np.arange(len(items)), pieces)
-        sizes = WINDOW_SIZES[np.searchsorted(WINDOW_SIZES, lengths[self._owners] - self._skips, "right") - 1]
-        starts = offsets_of(lengths)[self._owners] + self._skips
-        symbols = np.frombuffer("".join(items).encode("utf-32-le"), "<u4").astype(np.uint8)
-        opening_chars = np.minimum(lengths // pieces, opening)[self._owners]
-        # How far the next piece lies. An item's last piece stands in for its own successor.
-        gaps = np.maximum(np.diff(self._skips, append=0), 0)
-
-        self._shift = np.uint64(64 - (64 * len(starts)).bit_length())
-        self._gates = {}
+        self._owners = owners = np.repeat(np.arange(len(items)), pieces)
+        self._skips = places_in(np.zeros_like(pieces), pieces) * lengths[owners] // pieces[owners]
+        self._sizes = WINDOW_SIZES[np.searchsorted(WINDOW_SIZES, lengths[owners] - self._skips, "right") - 1]
+        starts, opening_chars = offsets[owners] + self._skips, np.minimum(lengths // pieces, opening)[owners]
+        self._piece_openings = np.zeros(len(starts), np.uint64)
         for chars in np.unique(opening_chars).tolist():
-            openings, is_own = self._openings(symbols, chars), opening_chars == chars
-            may_open, tables = np.zeros(1 << (64 - int(self._shift)), bool), {}
-            may_open[openings[starts[is_own]] >> self._shift] = True
-            for size in np.unique(sizes[is_own]).tolist():
-                suffixes = np.flatnonzero(is_own & (sizes == size))
-                keys = np.vstack([self._keys(symbols, part, openings[part], size) for part in _steps(starts[suffixes])])
-                order = np.argsort(keys, axis=None)
-                holders = suffixes[order // keys.shape[1]].astype(np.int32)
-                own_starts, own_gaps, half = starts[suffixes], gaps[suffixes], chars // 2
-                halves = [_packed(symbols, own_starts + own_gaps + skip, half) for skip in (0, half)]
-                leads = np.unique([openings[own_starts], own_gaps.astype(np.uint64), *halves], axis=1)
-                tables[size] = leads, keys.ravel()[order], holders
-            self._gates[chars] = may_open, tables
+            np.copyto(self._piece_openings, self._openings(symbols, chars)[starts], where=opening_chars == chars)
+
+        _, kinds, sharers = np.unique(self._piece_openings, return_inverse=True, return_counts=True)
+        is_hot = sharers[kinds] > max(HOT_PIECES, HOT_SHARE * len(items))
+        shared = is_shared(symbols, offsets) | covered(len(symbols), starts[is_hot], (starts + opening_chars)[is_hot])
+        shared_chars = np.diff(offsets_of(shared)[[starts, starts + opening_chars]], axis=0)[0]
+        self._is_crowded = is_crowded = 2 * shared_chars >= opening_chars
+        crowded = Pieces(owners[is_crowded], self._skips[is_crowded], self._piece_openings[is_crowded])
+        self._screens = screens_for(Items(symbols, shared, offsets, self._allowed), crowded)
+        self._reach = int((lengths + self._allowed)[crowded.owners].max(initial=0)) + 1
+
+        # How far the next piece lies. An item's last piece stands in for its own successor, and so does a crowded
+        # piece that its many items go on from differently.
+        gaps = np.maximum(np.diff(self._skips, append=0), 0) * ~(is_crowded & np.roll(shared_chars < opening_chars, -1))
+        self._shift = np.uint64(64 - (64 * len(starts)).bit_length())
+        self._gates = {
+            chars: self._gate(symbols, starts, gaps, chars, opening_chars == chars)
+            for chars in np.unique(opening_chars).tolist()
+        }
+        seeds = self._piece_openings + _salts(np.arange(len(starts))) * is_crowded
+        self._tables = {size: self._table(symbols, starts, seeds, size) for size in np.unique(self._sizes).tolist()}
 
     def find(self, codes: np.ndarray, offsets: np.ndarray) -> dict[tuple[int, int], int]:
         """The fewest edits found for each pair of text and item number that is within the allowed edits."""
         found: dict[tuple[int, int], int] = {}
-        for text, item, start in self._candidates(codes, offsets):
-            wanted, allowed = self._items[item], int(self._allowed[item])
-            to_beat = found.get((text, item), allowed + 1)
-            if to_beat:
-                first, stop = start - allowed, start + len(wanted) + 2 * allowed
-                region = _decoded(codes[max(first, offsets[text]) : min(stop, offsets[text + 1])])
-                if _fewest_edits(wanted, region) < to_beat and (edits := edits_within(wanted, region)) < to_beat:
-                    found[text, item] = edits
+        unedited: set[tuple[int, int]] = set()
+        for text, item, region in self._candidates(codes, offsets, unedited):
+            edits = _edits(self._items[item], region)
+            if edits <= found.get((text, item), self._allowed[item]):
+                found[text, item] = edits
+            if not edits:
+                unedited.add((text, item))
         return found
 
     def collisions(self, codes: np.ndarray, offsets: np.ndarray) -> set[tuple[int, int]]:
         """The pairs of text and item number that :meth:`find` would verify."""
         return {(text, item) for text, item, _ in self._candidates(codes, offsets)}
 
-    def _candidates(self, codes: np.ndarray, offsets: np.ndarray) -> Iterator[tuple[int, int, int]]:
+    def _gate(self, symbols: np.ndarray, starts: np.ndarray, gaps: np.ndarray, chars: int, own: np.ndarray) -> _Gate:
+        def leads(pieces: np.ndarray) -> np.ndarray:
+            halves = [packed(symbols, (starts + gaps)[pieces] + skip, chars // 2) for skip in (0, chars // 2)]
+            return np.unique([self._piece_openings[pieces], gaps[pieces].astype(np.uint64), *halves], axis=1)
+
+        may_open, ordinary = np.zeros(1 << (64 - int(self._shift)), bool), own & ~self._is_crowded
+        may_open[self._piece_openings[own] >> self._shift] = True
+        by_size = {size: leads(ordinary & (self._sizes == size)) for size in np.unique(self._sizes[ordinary]).tolist()}
+        return _Gate(may_open, by_size, leads(own & self._is_crowded))
+
+    def _table(self, symbols: np.ndarray, starts: np.ndarray, seeds: np.ndarray, size: int) -> tuple[np.ndarray, ...]:
+        """The sorted keys of all pieces with windows of this size, and the piece that holds each."""
+        pieces = np.flatnonzero(self._sizes == size).astype(np.int32)
+        keys = np.vstack([self._keys(symbols, starts[part], seeds[part], size) for part in _steps(pieces)])
+        order = np.argsort(keys, axis=None)
+        return keys.ravel()[order], pieces[order // keys.shape[1]]
+
+    def _candidates(
+        self, codes: np.ndarray, offsets: np.ndarray, settled: Container[tuple[int, int]] = ()
+    ) -> Iterator[tuple[int, int, str]]:
+        """Text, item and region of each collision that a count of the item's missing grams does not rule out.
+
+        A region has one more character on each side, which is a space beyond the ends of the text.
+        """
+        for text, item, start in self._colliding(codes.astype(np.uint8), offsets):
+            if (text, item) in settled:
+                continue
+            wanted, allowed = self._items[item], int(self._allowed[item])
+            whole, first = codes[offsets[text] : offsets[text + 1]], start - int(offsets[text]) - allowed - 1
+            stop = first + len(wanted) + 3 * allowed + 2
+            region = " " * (first < 0) + _decoded(whole[max(first, 0) : stop]) + " " * (stop > len(whole))
+            if fewest_edits(wanted, region) <= allowed:
+                yield text, item, region
+
+    def _colliding(self, symbols: np.ndarray, offsets: np.ndarray) -> Iterator[tuple[int, int, int]]:
         """Text, item and the item's supposed start, rounded down so that near neighbours are verified once."""
-        symbols = codes.astype(np.uint8)
-        for chars, (may_open, tables) in self._gates.items():
+        for size, windows, seeds in self._windows(symbols, offsets):
+            keys, holders = self._tables[size]
+            for starts, own_seeds in zip(_steps(windows), _steps(seeds)):
+                own_keys = self._keys(symbols, starts, own_seeds, size)
+                entries, colliding = _matches(keys, own_keys.ravel())
+                pairs = np.unique(starts[colliding // own_keys.shape[1]] * len(self._owners) + holders[entries])
+                places, pieces = np.divmod(pairs, len(self._owners))
+                items, supposed = self._owners[pieces], places - self._skips[pieces]
+                texts = np.searchsorted(offsets, places, "right") - 1
+                rounded = supposed - supposed % (self._allowed[items] + 1)
+                yield from dict.fromkeys(zip(texts.tolist(), items.tolist(), rounded.tolist()))
+
+    def _windows(self, symbols: np.ndarray, offsets: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+        """The size, starts and key seeds of the windows that are worth a walk."""
+        crowded_hits, their_openings = [], []
+        for chars, gate in self._gates.items():
             openings = self._openings(symbols, chars)
-            possible = np.flatnonzero(may_open.take((openings >> self._shift).view(np.int64)))
+            possible = np.flatnonzero(gate.may_open.take((openings >> self._shift).view(np.int64)))
             possible = possible[np.argsort(openings[possible])]
             ordered = openings[possible]
-            for size, (leads, keys, holders) in tables.items():
-                windows, known = _matches(ordered, leads[0])
-                opened = possible[windows]
-                for starts in _steps(np.unique(opened[_may_go_on(symbols, opened, leads[1:, known], chars // 2)])):
-                    own_keys = self._keys(symbols, starts, openings[starts], size)
-                    entries, colliding = _matches(keys, own_keys.ravel())
-                    pairs = np.unique(starts[colliding // own_keys.shape[1]] * len(self._owners) + holders[entries])
-                    places, suffixes = np.divmod(pairs, len(self._owners))
-                    items, supposed = self._owners[suffixes], places - self._skips[suffixes]
-                    texts = np.searchsorted(offsets, places, "right") - 1
-                    rounded = supposed - supposed % (self._allowed[items] + 1)
-                    yield from dict.fromkeys(zip(texts.tolist(), items.tolist(), rounded.tolist()))
+            for size, leads in gate.leads.items():
+                starts = _let_through(symbols, possible, ordered, leads, chars // 2)
+                yield size, starts, openings[starts]
+            crowded_hits.append(_let_through(symbols, possible, ordered, gate.crowded_leads, chars // 2))
+            their_openings.append(openings[crowded_hits[-1]])
+        if any(map(len, crowded_hits)):
+            pairs = self._crowded_pairs(symbols, offsets, np.concatenate(crowded_hits), np.concatenate(their_openings))
+            for starts, pieces in _pooled(pairs):
+                for size in np.unique(self._sizes[pieces]).tolist():
+                    own = self._sizes[pieces] == size
+                    yield size, starts[own], self._piece_openings[pieces[own]] + _salts(pieces[own])
+
+    def _crowded_pairs(
+        self, symbols: np.ndarray, offsets: np.ndarray, hits: np.ndarray, openings: np.ndarray
+    ) -> Iterator[np.ndarray]:
+        """Columns of a hit and a crowded piece that opens like it, and whose item may have a copy there."""
+        distinct, kinds = np.unique(openings, return_inverse=True)
+        ordered = np.sort(kinds * PLACE_SPAN + hits)
+        present = np.flatnonzero(self._is_crowded)
+        present = present[np.isin(self._piece_openings[present], distinct)]
+        origins = np.searchsorted(distinct, self._piece_openings[present]) * PLACE_SPAN + self._skips[present]
+        firsts = np.searchsorted(self._owners[present], np.arange(len(self._items) + 1))
+        is_new = np.isin(hits, without_repeats(symbols, offsets, np.unique(hits), self._reach))
+        for screen in self._screens:
+            for items, lows, highs in screen.start_ranges(symbols, hits[is_new], openings[is_new]):
+                counts = firsts[items + 1] - firsts[items]
+                tried = places_in(firsts[items], counts)
+                starts = np.searchsorted(ordered, origins[tried] + np.repeat(lows, counts))
+                sizes = np.searchsorted(ordered, origins[tried] + np.repeat(highs, counts), "right") - starts
+                yield np.stack([ordered[places_in(starts, sizes)] % PLACE_SPAN, np.repeat(present[tried], sizes)])
 
     def _openings(self, symbols: np.ndarray, chars: int) -> np.ndarray:
         """A hash of the first ``chars`` symbols of the window at every place, from two overlapping machine words."""
@@ -156,48 +245,48 @@ class WindowIndex:
         return keys.reshape(-1, len(starts)).T
 
 
-def edits_within(pattern: str, text: str) -> int:
-    """The least edit distance between the pattern and any part of the text (Myers' bit-parallel method, 1999)."""
-    if pattern in text:
-        return 0
-    places: dict[str, int] = {}
-    for place, character in enumerate(pattern):
-        places[character] = places.get(character, 0) | 1 << place
-    every, last = (1 << len(pattern)) - 1, 1 << len(pattern) - 1
-    rising, falling = every, 0
-    best = edits = len(pattern)
-    for character in text:
-        equal = places.get(character, 0)
-        level = (((equal & rising) + rising) ^ rising) | equal | falling
-        gains, losses = falling | every & ~(level | rising), rising & level
-        edits += bool(gains & last) - bool(losses & last)
-        best = min(best, edits)
-        gains <<= 1
-        rising, falling = (losses << 1 | ~(level | gains)) & every, gains & level & every
-    return best
-
-
-def _may_go_on(symbols: np.ndarray, starts: np.ndarray, next_pieces: np.ndarray, half: int) -> np.ndarray:
-    """Whether each window may hold its next piece, given as a gap and two halves. One edit leaves either half whole."""
-    gaps, first_halves, second_halves = next_pieces
-    places = starts + gaps.astype(np.int64)
-    goes_on = _packed(symbols, places, half) == first_halves
+def code_points(texts: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
+    """The code points of all texts as they are, and each text's offsets."""
+    return np.frombuffer("".join(texts).encode("utf-32-le"), "<u4"), offsets_of(list(map(len, texts)))
+
+
+def _edits(item: str, region: str) -> int:
+    """The fewest edits that an item takes inside a region. A short one must be whole words there."""
+    if len(item) < SHORT_ITEM_CHARS:
+        return edits_between(item, region, word_edges(region))
+    return edits_within(item, region[1:-1])
+
+
+def _let_through(
+    symbols: np.ndarray, places: np.ndarray, openings: np.ndarray, leads: np.ndarray, half: int
+) -> np.ndarray:
+    """The places, given in the order of their openings, that open like a lead and may hold its next piece.
+
+    One edit leaves either half of that piece whole.
+    """
+    windows, known = _matches(openings, leads[0])
+    _, gaps, first_halves, second_halves = leads[:, known]
+    following = places[windows] + gaps.astype(np.int64)
+    goes_on = packed(symbols, following, half) == first_halves
     for shift in (-1, 0, 1):
-        goes_on |= _packed(symbols, places + half + shift, half) == second_halves
-    return goes_on
+        goes_on |= packed(symbols, following + half + shift, half) == second_halves
+    return np.unique(places[windows[goes_on]])
 
 
-def _packed(symbols: np.ndarray, places: np.ndarray, chars: int) -> np.ndarray:
-    """The ``chars`` (at most 8) symbols from each place as one number."""
-    packed = np.zeros(len(places), np.uint64)
-    for skip in range(chars):
-        packed = packed << 8 | symbols.take(places + skip, mode="clip")
-    return packed
+def _salts(pieces: np.ndarray) -> np.ndarray:
+    return (pieces.astype(np.uint64) + np.uint64(1)) * np.uint64(0xD6E8FEB86659FD93)
 
 
-def _fewest_edits(pattern: str, text: str) -> int:
-    """A cheap lower bound on :func:`edits_within`: each disjoint part of the pattern that the text lacks takes one."""
-    return sum([pattern[at : at + GRAM_CHARS] not in text for at in range(0, len(pattern), GRAM_CHARS)])
+def _pooled(parts: Iterator[np.ndarray], size: int = 1 << 16) -> Iterator[np.ndarray]:
+    """The parts' columns in fewer and larger parts, since a walk costs much the same for few windows as for many."""
+    held, columns = [], 0
+    for part in parts:
+        held, columns = [*held, part], columns + part.shape[1]
+        if columns >= size:
+            yield np.hstack(held)
+            held, columns = [], 0
+    if columns:
+        yield np.hstack(held)
 
 
 def _matches(ordered: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -206,7 +295,7 @@ def _matches(ordered: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.nd
     hits = np.flatnonzero(lows < len(ordered))
     hits = hits[ordered[lows[hits]] == wanted[hits]]
     counts = np.searchsorted(ordered, wanted[hits], "right") - lows[hits]
-    return np.repeat(lows[hits] - offsets_of(counts)[:-1], counts) + np.arange(counts.sum()), np.repeat(hits, counts)
+    return places_in(lows[hits], counts), np.repeat(hits, counts)
 
 
 def _steps(windows: np.ndarray) -> Iterator[np.ndarray]:

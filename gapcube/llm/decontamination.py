@@ -5,26 +5,31 @@ of the benchmark is measured first: a large one is cut into slices of bounded si
 Tasks build the slices' indexes and store them in the shared folder, from where one at a time is broadcast.
 """
 
+import logging
 import math
 import random
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from functools import reduce
 from itertools import groupby, pairwise
 
-import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast, cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gapcube.llm.batches import block_slices, offsets_of, release_memory
-from gapcube.llm.cgk import Folding, WindowIndex
+from gapcube.llm.batches import block_slices, release_memory
+from gapcube.llm.cgk import Folding, WindowIndex, code_points
 from gapcube.llm.columns import whole_text
-from gapcube.llm.short_items import PhraseIndex, is_distinctive, tokenized
-from gapcube.scratch import materialize, release
+from gapcube.llm.short_items import PUNCTUATION, SHORT_ITEM_CHARS, tokenized
+from gapcube.scratch import materialize, materialize_counting, release
 
-# An edit would turn shorter items into ordinary text, so they are matched exactly.
-MIN_ITEM_CHARS = 16
+log = logging.getLogger(__name__)
+
+# Items such as "yes", "n/a" or a year occur everywhere, so by default no document is dropped for them.
+DROPPING_MIN_CHARS = 5
+
+# White space and sentence punctuation, which give an item nothing to be recognised by.
+_FILLER = r"[\s\p{Z}" + PUNCTUATION + "]"
 
 # Lengths of the opening and numbers of walks, from the cheapest setting to the most thorough.
 EFFORTS = ((12, 8), (10, 8), (10, 16), (9, 16), (8, 16), (8, 32), (6, 32), (4, 64))
@@ -50,6 +55,7 @@ def find_leaks(
     recall: float = 0.95,
     seed: int = 42,
     slice_bytes: int = SLICE_BYTES,
+    min_chars: int = 1,
 ) -> DataFrame:
     """One row per document and benchmark item that it holds: ``doc_id``, ``item_id``, ``item_chars``, ``edits``.
 
@@ -58,14 +64,14 @@ def find_leaks(
     copies are always found. ``recall`` is reached for copies with the most edits allowed, whether these fall at
     random or are spread evenly, and for short items as for long ones. It is exceeded for fewer edits.
 
-    An item that folds to fewer than ``MIN_ITEM_CHARS`` characters must occur unedited, as whole words and with its
-    symbols. It is ignored if it is null or too slight for :func:`gapcube.llm.short_items.is_distinctive`, like "yes".
+    Every item is searched at that rate, except the :func:`skipped_items` of fewer than ``min_chars`` characters. One
+    that folds to fewer than 16 must be held as whole words, and its symbols count as characters.
 
     Null and empty documents hold nothing. Repeated documents are each reported; items with equal texts once, under
-    their smallest id. Either table may be empty.
+    their smallest id. Either table may be empty. A very long text needs about 20 times its size in memory.
     """
     scans = []
-    for leaks, is_last in _leak_finders(benchmark, max_edit_rate, recall, seed, slice_bytes):
+    for leaks, is_last in _leak_finders(benchmark, max_edit_rate, recall, seed, slice_bytes, min_chars):
         scan = docs.select("doc_id", F.inline(leaks(whole_text())))
         scans.append(scan if is_last else materialize(scan))
     return reduce(lambda left, right: left.unionByName(right), scans)
@@ -78,10 +84,11 @@ def drop_contaminated(
     recall: float = 0.95,
     seed: int = 42,
     slice_bytes: int = SLICE_BYTES,
+    min_chars: int = DROPPING_MIN_CHARS,
 ) -> DataFrame:
-    """The rows in which :func:`find_leaks` finds nothing."""
+    """The rows in which :func:`find_leaks` finds nothing. A warning says if there are :func:`skipped_items`."""
     stored = []
-    for leaks, is_last in _leak_finders(benchmark, max_edit_rate, recall, seed, slice_bytes):
+    for leaks, is_last in _leak_finders(benchmark, max_edit_rate, recall, seed, slice_bytes, min_chars):
         docs = docs.where(F.size(leaks(whole_text())) == 0)
         if not is_last:
             docs = materialize(docs)
@@ -90,6 +97,15 @@ def drop_contaminated(
     return docs
 
 
+def skipped_items(benchmark: DataFrame, min_chars: int = DROPPING_MIN_CHARS) -> DataFrame:
+    """The ``item_id``, ``text`` and ``chars`` of the rows that are not searched for with this ``min_chars``.
+
+    White space and sentence punctuation do not count, and a null text has no characters.
+    """
+    measured = benchmark.select("item_id", "text", _telling_chars().alias("chars"))
+    return measured.where(F.col("chars") < max(min_chars, 1))
+
+
 def effort_for_recall(items: Sequence[str], max_edit_rate: float, recall: float, seed: int) -> tuple[int, int]:
     """The first of ``EFFORTS`` that finds enough copies of these folded items after the most edits allowed.
 
@@ -102,8 +118,9 @@ def effort_for_recall(items: Sequence[str], max_edit_rate: float, recall: float,
         alike = list(alike)
         sample = chance.sample(alike, min(len(alike), RECALL_TRIALS))
         trials = [number % len(sample) for number in range(RECALL_TRIALS)]
+        # Folding the copies again would change their number of edits.
         copies = [
-            _codes([_edited(sample[item], max_edit_rate, places, chance) for item in trials])
+            code_points([_edited(sample[item], max_edit_rate, places, chance) for item in trials])
             for places in (_spread_places, _random_places)
         ]
         cases.append((sample, set(enumerate(trials)), copies))
@@ -119,9 +136,8 @@ def effort_for_recall(items: Sequence[str], max_edit_rate: float, recall: float,
     raise ValueError(f"a recall of {recall} cannot be reached at {max_edit_rate} edits per character")
 
 
-def _codes(copies: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
-    """The copies' code points and offsets. Folding them again would change their number of edits."""
-    return np.frombuffer("".join(copies).encode("utf-32-le"), "<u4"), offsets_of(list(map(len, copies)))
+def _telling_chars() -> Column:
+    return F.length(F.regexp_replace(whole_text(), _FILLER, ""))
 
 
 def _random_places(length: int, edits: int, chance: random.Random) -> list[int]:
@@ -145,7 +161,7 @@ def _edited(
 
 
 def _leak_finders(
-    benchmark: DataFrame, max_edit_rate: float, recall: float, seed: int, slice_bytes: int
+    benchmark: DataFrame, max_edit_rate: float, recall: float, seed: int, slice_bytes: int, min_chars: int
 ) -> Iterator[tuple[Callable[[Column], Column], bool]]:
     """For each slice of the benchmark, a function from a text column to the array of its leaks, and if it is the last.
 
@@ -153,7 +169,12 @@ def _leak_finders(
     """
     items = benchmark.select(F.col("item_id").cast("long"), whole_text().alias("text"))
     # Equal texts are indexed once and named by their smallest id, so that they cannot crowd a slice.
-    items = materialize(items.groupBy("text").agg(F.min("item_id").alias("item_id")))
+    distinct = items.groupBy("text").agg(F.min("item_id").alias("item_id"))
+    floor = max(min_chars, 1)
+    stored, skipped = materialize_counting(distinct.withColumn("skipped", _telling_chars() < floor), "skipped")
+    if skipped:
+        log.warning("%d distinct benchmark items have under %d characters and are skipped", skipped, floor)
+    items = stored.where("NOT skipped")
     pieces = F.length("text") * max_edit_rate + 1
     index_bytes = F.greatest(pieces * INDEX_BYTES_PER_PIECE, F.lit(INDEX_BYTES_PER_ITEM))
     total_bytes = items.agg(F.sum(F.octet_length("text") + index_bytes)).first()[0] or 1
@@ -169,7 +190,7 @@ def _leak_finders(
 
     sliced = items.withColumn("slice", F.pmod(F.xxhash64("text"), F.lit(slices))).repartition(slices, "slice")
     indexes = materialize(sliced.groupBy("slice").applyInArrow(build, "slice long, start long, chunk binary"))
-    release(items)
+    release(stored)
     for number in range(slices - 1):
         index = _broadcast_slice(indexes, number)
         yield _leak_finder(index), False
@@ -186,33 +207,28 @@ def _broadcast_slice(indexes: DataFrame, number: int) -> Broadcast:
 
 
 class _SliceIndex:
-    """The indexes of the long and the short items among some pairs of text and id."""
+    """The index of some pairs of text and id. Short items with symbols have one apart, which reads tokenized texts."""
 
     def __init__(self, items: Iterable[tuple[str, int]], max_edit_rate: float, recall: float, seed: int):
-        folding, texts, phrases = Folding(), [], []
-        self._long, self._short = [], []
+        folding, forms = Folding(), {False: [], True: []}
         for text, item_id in items:
-            if len(folded := folding.text(text)) >= MIN_ITEM_CHARS:
-                texts.append(folded)
-                self._long.append((item_id, len(folded)))
-            elif is_distinctive(phrase := tokenized(text)):
-                phrases.append(phrase)
-                self._short.append((item_id, len(folded)))
-        self._phrases = PhraseIndex(phrases) if phrases else None
-        self._windows = None
-        if texts:
-            effort = effort_for_recall(texts, max_edit_rate, recall, seed)
-            self._windows = WindowIndex(texts, max_edit_rate, *effort, seed)
+            folded = folding.text(text)
+            form = tokenized(text) if len(folded) < SHORT_ITEM_CHARS else folded
+            if form:
+                forms[form != folded].append((form, item_id))
+        self._indexes = []
+        for is_tokenized, own in forms.items():
+            if texts := [form for form, _ in own]:
+                index = WindowIndex(texts, max_edit_rate, *effort_for_recall(texts, max_edit_rate, recall, seed), seed)
+                self._indexes.append((index, is_tokenized, [(item_id, len(form)) for form, item_id in own]))
 
     def leaks(self, texts: Sequence[str], folding: Folding) -> list[list[tuple[int, int, int]]]:
         """For each text, the id, length and edits of the items that it holds."""
         found = [[] for _ in texts]
-        if self._windows:
-            for (row, item), edits in self._windows.find(*folding.codes(texts)).items():
-                found[row].append((*self._long[item], edits))
-        if self._phrases:
-            for row, text in enumerate(texts):
-                found[row].extend((*self._short[item], 0) for item in self._phrases.find(text))
+        for index, is_tokenized, items in self._indexes:
+            codes = code_points([f"{tokenized(text)} " for text in texts]) if is_tokenized else folding.codes(texts)
+            for (row, item), edits in index.find(*codes).items():
+                found[row].append((*items[item], edits))
         return found
 
 

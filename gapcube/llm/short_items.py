@@ -1,24 +1,20 @@
-"""Exact search for benchmark items that are too short to be recognised after an edit.
+"""How benchmark items of a few characters are compared: as whole words, and with their symbols if they have any.
 
-Texts are compared as runs of tokens, so a match starts and ends at word boundaries. A token is a word, a character of
-a script without spaces, or a symbol. Symbols count, since they are most of a formula; sentence punctuation does not.
+A token is a word, a character of a script without spaces, or a symbol. Symbols are most of a short formula, so they
+count there; sentence punctuation never does.
 """
 
 import re
 import unicodedata
-from collections.abc import Sequence
 
-import ahocorasick
-
-# Anything less, such as "yes", a year or "n/a", occurs everywhere and identifies no benchmark.
-DISTINCTIVE_CHARS = 10
-PHRASE_TOKENS = 3
-PHRASE_CHARS = 5
+# Anything shorter occurs by chance inside other words.
+SHORT_ITEM_CHARS = 16
 
 # Thai, Lao, Burmese, Khmer, kana and Chinese characters.
 _UNSPACED = "฀-໿က-႟ក-៿぀-ヿ㐀-鿿豈-﫿\U00020000-\U0003ffff"
-_PUNCTUATION = ".,;:!?¿¡'\"`‘’“”„«»。、「」『』《》"
-_TOKEN = re.compile(rf"[^\W_{_UNSPACED}]+|[^\s{_PUNCTUATION}]")
+PUNCTUATION = ".,;:!?¿¡'\"`‘’“”„«»。、「」『』《》"
+_TOKEN = re.compile(rf"[^\W_{_UNSPACED}]+|[^\s{PUNCTUATION}]")
+_WORD_EDGE = re.compile(rf"(?<=[ {_UNSPACED}])(?=[^ ])|(?<=[^ ])(?=[ {_UNSPACED}])")
 
 
 def tokenized(text: str) -> str:
@@ -26,24 +22,6 @@ def tokenized(text: str) -> str:
     return " ".join(_TOKEN.findall(unicodedata.normalize("NFKC", text).casefold()))
 
 
-def is_distinctive(phrase: str) -> bool:
-    """Whether a tokenized item is long enough to search for. One of several tokens needs fewer characters."""
-    tokens = phrase.split()
-    return sum(map(len, tokens)) >= (PHRASE_CHARS if len(tokens) >= PHRASE_TOKENS else DISTINCTIVE_CHARS)
-
-
-class PhraseIndex:
-    """An automaton over at least one tokenized item."""
-
-    def __init__(self, phrases: Sequence[str]):
-        self._holders: dict[str, list[int]] = {}
-        self._automaton = ahocorasick.Automaton()
-        for item, phrase in enumerate(phrases):
-            self._holders.setdefault(phrase, []).append(item)
-            self._automaton.add_word(f" {phrase} ", phrase)
-        self._automaton.make_automaton()
-
-    def find(self, text: str) -> list[int]:
-        """The numbers of the items that the text holds."""
-        found = {phrase for _, phrase in self._automaton.iter(f" {tokenized(text)} ")}
-        return sorted(item for phrase in found for item in self._holders[phrase])
+def word_edges(folded: str) -> list[int]:
+    """Where words start or end inside a folded text. Its own ends do not count, as it may be cut from a longer one."""
+    return [edge.start() for edge in _WORD_EDGE.finditer(folded)]

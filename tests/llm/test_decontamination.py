@@ -1,5 +1,6 @@
 import os
 import random
+from itertools import combinations_with_replacement
 
 import numpy as np
 import pytest
@@ -7,21 +8,26 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark import Broadcast
 
-from gapcube.llm.cgk import Folding, WindowIndex, edits_within
-from gapcube.llm.decontamination import drop_contaminated, effort_for_recall, find_leaks
+from gapcube.llm import shared_text
+from gapcube.llm.cgk import Folding, WindowIndex, code_points
+from gapcube.llm.decontamination import drop_contaminated, effort_for_recall, find_leaks, skipped_items
+from gapcube.llm.edit_distance import edits_between, edits_within
 from gapcube.llm.queries import benchmark_leaks
 from gapcube.session import small_frame
 from tests.llm.corpus import documents, odd_rows, ordered, prose, table_rows
 from tests.support import rows_of
 
+# A made-up instruction that many items open with.
+PREAMBLE = "read the following question carefully and answer it with exactly one of the options"
 
-def plain_edits_within(pattern: str, text: str) -> int:
-    row = [0] * (len(text) + 1)
+
+def plain_edits_within(pattern: str, text: str, whole: bool = False) -> int:
+    row = [at * whole for at in range(len(text) + 1)]
     for done, wanted in enumerate(pattern, start=1):
         above, row = row, [done]
         for at, character in enumerate(text):
             row.append(min(above[at] + (wanted != character), above[at + 1] + 1, row[-1] + 1))
-    return min(row)
+    return row[-1] if whole else min(row)
 
 
 def benchmark_of(spark, rows):
@@ -41,6 +47,13 @@ def test_the_bit_parallel_distance_equals_the_table(pattern, text):
     assert edits_within(pattern, text) == plain_edits_within(pattern, text)
 
 
+@settings(database=None, deadline=None)
+@given(st.text("ab", min_size=1, max_size=8), st.text("ab", min_size=12), st.sets(st.integers(0, 12)).map(sorted))
+def test_the_distance_between_edges_equals_the_table(pattern, text, edges):
+    parts = ["", *(text[start:end] for start, end in combinations_with_replacement(edges, 2))]
+    assert edits_between(pattern, text, edges) == min(plain_edits_within(pattern, part, whole=True) for part in parts)
+
+
 def test_edited_copies_are_found_at_the_target_recall_with_their_exact_distance(spark):
     chance, folding = random.Random(4), Folding()
     items = [folding.text(prose(chance, chance.randint(12, 30))) for _ in range(40)]
@@ -89,22 +102,89 @@ def test_case_and_punctuation_hide_nothing_and_odd_rows_stay(spark, slice_bytes)
     leaking = [(1, "so: WHICH of the “seven”\n rivers runs past oldmarket!!"), (2, f"前文{unspaced}后文"), (3, "y" * 9000)]
     clean = [(4, question[:25]), (5, question[25:]), *odd_rows()]
     docs, benchmark = documents(spark, [*leaking, leaking[0], *clean], partitions=1), benchmark_of(spark, items)
-    leaks = find_leaks(docs, benchmark, slice_bytes=slice_bytes)
-    assert rows_of(leaks, "doc_id", "item_id", "edits") == [(1, 1, 0), (1, 1, 0), (2, 3, 0), (3, None, 0)]
+    leaks = rows_of(find_leaks(docs, benchmark, slice_bytes=slice_bytes), "doc_id", "item_id", "edits")
+    assert leaks == [(1, 1, 0), (1, 1, 0), (2, 3, 0), (3, None, 0), (9003, 6, 0), (9003, 6, 0)]
     kept = drop_contaminated(docs, benchmark, slice_bytes=slice_bytes)
     assert kept.columns == docs.columns and rows_of(kept, "doc_id", "text") == ordered(clean)
 
 
-def test_short_items_are_matched_exactly_at_word_boundaries(spark):
+def test_short_items_are_matched_as_whole_words_with_their_symbols(spark):
     # The questions and documents are made up for the test.
     items = ["哪一条河流经过虚构的旧市场小镇？", "E = mc²", "Who built Orm?", "Define blorp", "∀∃¬⊢⊥", "yes", "1984", "n/a"]
     leaking = list(enumerate(["问哪一条河流经过虚构的旧市场小镇呢", "so e=mc2.", "WHO built\n“Orm”", "(define blorp)", "a ∀∃¬⊢⊥"]))
     clean = list(enumerate(["who built Ormond?", "redefine blorp", "e + mc2", "yes, 1984, n/a", None], start=10))
     docs, benchmark = documents(spark, leaking + clean, partitions=1), benchmark_of(spark, list(enumerate(items)))
-    assert rows_of(find_leaks(docs, benchmark), "doc_id", "item_id", "edits") == [(n, n, 0) for n, _ in leaking]
+    leaks = rows_of(find_leaks(docs, benchmark), "doc_id", "item_id", "edits")
+    assert leaks == [*((n, n, 0) for n, _ in leaking), (13, 5, 0), (13, 6, 0), (13, 7, 0)]
     assert rows_of(drop_contaminated(docs, benchmark), "doc_id", "text") == clean
 
 
+def test_every_item_is_searched_at_the_edit_rate_or_reported_as_skipped(spark, caplog):
+    # The items and their misspelt copies are made up for the test.
+    items = ["speed of light", "Canberra", "Ag2SO4", "New York", "x^2+y^2=z^2", "B", None, " ?! "]
+    held = {
+        "the speed of lignt": [(0, 1)],
+        "peed-of-light travel": [(0, 1)],
+        "speed of lightning, Canbera": [],
+        "Canberra (Ag2SO4) in new-york": [(1, 0), (2, 0), (3, 0)],
+        "so x^2 - y^2 = z^2": [(4, 1)],
+        "plan b": [(5, 0)],
+    }
+    docs, benchmark = documents(spark, list(enumerate(held)), partitions=1), benchmark_of(spark, list(enumerate(items)))
+    expected = [(doc_id, *leak) for doc_id, leaks in enumerate(held.values()) for leak in leaks]
+    assert rows_of(find_leaks(docs, benchmark), "doc_id", "item_id", "edits") == expected
+    assert rows_of(drop_contaminated(docs, benchmark), "doc_id") == [(2,), (5,)] and "3 distinct" in caplog.text
+    assert rows_of(skipped_items(benchmark)) == [(5, "B", 1), (6, None, 0), (7, " ?! ", 0)]
+    assert rows_of(skipped_items(benchmark, min_chars=1), "item_id") == [(6,), (7,)]
+
+
+def test_verifications_stay_flat_however_many_items_share_a_preamble(medium_dir):
+    chance, folding = random.Random(6), Folding()
+    words = folding.text(" ".join(text for (text,) in table_rows(medium_dir, "documents", "text")[:200])).split()
+
+    def sentence(fewest: int, most: int) -> str:
+        return " ".join(chance.choices(words, k=chance.randint(fewest, most)))
+
+    items = [f"{PREAMBLE} {sentence(12, 24)}" for _ in range(20_000)]
+    quoting = folding.codes([f"{sentence(90, 110)} {PREAMBLE} {sentence(90, 110)}" for _ in range(50)])
+    for size in (200, 20_000):
+        index = WindowIndex(items[:size], 0.1, *effort_for_recall(items[:size], 0.1, 0.95, seed=1), seed=1)
+        around_the_preamble = index.collisions(*folding.codes([f"{PREAMBLE} {sentence(12, 24)}" for _ in range(50)]))
+        assert len(around_the_preamble) <= 5 * 50 and index.find(*quoting) == {}
+    # Half of the made-up copies have all their edits outside the preamble.
+    parts = [(item[:cut], item[cut:], len(item) // 10) for item, cut in zip(items, [0, len(PREAMBLE)] * 100)]
+    copies = [head + with_typos(tail, edits, chance) for head, tail, edits in parts]
+    truth = {(number, number): plain_edits_within(items[number], copy) for number, copy in enumerate(copies)}
+    found = index.find(*code_points(copies))
+    assert found.items() <= truth.items() and len(found) >= 0.95 * len(truth)
+
+
+@pytest.mark.parametrize("seed", range(6))
+def test_splitting_shared_text_loses_no_copy(monkeypatch, seed):
+    # With walks that always collide, the result must be that of brute force. The items and copies are made up.
+    monkeypatch.setattr(WindowIndex, "_keys", lambda self, symbols, starts, openings, size: openings[:, None])
+    for name, value in {"MANY_HITS": 4, "PLACES_PER_STEP": 700, "POSTINGS_PER_STEP": 30}.items():
+        monkeypatch.setattr(shared_text, name, value)
+    chance, rate = random.Random(seed), [0, 0.05, 0.1, 0.1, 0.2, 0.3][seed]
+    frames = [PREAMBLE[:50] + " {}", "{} " + PREAMBLE[50:], "0 " * 30 + "{}" + " 0" * 5]
+    items = [chance.choice(frames).format(prose(chance, chance.choice([1, 2, 5, 12, 20]))) for _ in range(36)]
+    texts = [
+        (prose(chance, chance.randrange(3)) + with_typos(item, int(rate * len(item)), chance)) * chance.randint(1, 3)
+        for item in items
+    ]
+    distances = {(row, n): edits_within(item, text) for row, text in enumerate(texts) for n, item in enumerate(items)}
+    truth = {pair: edits for pair, edits in distances.items() if edits <= int(rate * len(items[pair[1]]))}
+    assert len(truth) >= len(items) and WindowIndex(items, rate, 12, 1, seed=1).find(*code_points(texts)) == truth
+
+
+def test_a_long_run_costs_no_more_verifications_than_a_short_one():
+    items = ["the first row is " + "0 " * 40 + "so what is the rank of the matrix", "7" * 60]
+    index = WindowIndex(items, 0.1, 9, 16, seed=1)
+    runs = [Folding().codes(["0 " * size, "7" * size, f"{'0 ' * size}{items[0]}"]) for size in (1000, 100_000)]
+    short, long = (len(list(index._candidates(*codes))) for codes in runs)
+    assert long <= 1.2 * short and index.find(*runs[1]) == {(1, 1): 0, (2, 0): 0}
+
+
 def test_tasks_build_the_indexes_and_one_slice_is_loaded_at_a_time(spark, monkeypatch):
     items = [(number, prose(random.Random(number), 8)) for number in range(6)]
     docs, benchmark = documents(spark, items, partitions=1), benchmark_of(spark, items)
@@ -141,3 +221,18 @@ def test_the_query_finds_exactly_the_documents_that_hold_an_item(spark, medium_d
     docs = [(doc_id, folding.text(text)) for doc_id, text in table_rows(medium_dir, "documents", "doc_id", "text")]
     expected = sorted((doc_id, item_id) for doc_id, text in docs for item_id, item in items if item in text)
     assert expected and rows_of(benchmark_leaks(spark, medium_dir), "doc_id", "item_id") == expected
+
+
+def test_the_query_finds_edited_copies_of_the_items(spark, medium_dir, tmp_path):
+    # Made-up documents: each item, with as many typos as it allows, between two of the corpus's texts.
+    chance, folding = random.Random(8), Folding()
+    items = {item_id: folding.text(text) for item_id, text in table_rows(medium_dir, "benchmark", "item_id", "text")}
+    texts = [folding.text(text) for (text,) in table_rows(medium_dir, "documents", "text")[:100]]
+    clean = [text for text in texts if not any(item in text for item in items.values())]
+    docs = [(n, with_typos(item, len(item) // 10, chance).join(chance.sample(clean, 2))) for n, item in items.items()]
+    documents(spark, docs).write.parquet(str(tmp_path / "documents.parquet"))
+    (tmp_path / "benchmark.parquet").symlink_to(f"{medium_dir}/benchmark.parquet")
+    distances = [(n, n, len(items[n]), edits_within(items[n], folding.text(text))) for n, text in docs]
+    truth = {row for row in distances if row[3] <= row[2] // 10}
+    found = set(rows_of(benchmark_leaks(spark, str(tmp_path))))
+    assert found <= truth and len(found) >= 0.95 * len(truth) > 0.9 * len(items)
