@@ -1,20 +1,32 @@
-"""Cutting a page, however malformed, into its leaf blocks of text, each with the path of elements around it."""
+"""Cutting a page, however malformed, into its leaf blocks of text, each with the path of elements around it.
+
+Block elements and double line breaks end a line. A line is one leaf, except that each control, advert or hidden element
+inside it is a leaf of its own, with its own path, which can be dropped without breaking the sentence around it.
+"""
 
 import re
 from collections import Counter
+from collections.abc import Iterable
 from dataclasses import dataclass
 from html import unescape
+from itertools import groupby
+from operator import attrgetter
+
+from gapcube.llm.html_roles import ROLES, roles_of
 
-# The elements that end a block of text. All others, unless custom, are inline.
+# The elements that end a block of text. All others are inline, unless they are custom ones named as a part of the page.
 BLOCK_TAGS = (
     "address article aside blockquote body caption center dd details dialog div dl dt fieldset figcaption figure "
     "footer form h1 h2 h3 h4 h5 h6 header hgroup legend li main menu nav ol p pre section summary table td th tr ul"
 ).split()
 
 _BLOCKS = frozenset(BLOCK_TAGS)
-_BREAKS = {"br", "hr"}
 _CONTROLS = {"a", "button", "label"}
 _HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
+_SENTENCE_HOLDERS = {*_HEADINGS, "p", "li", "dd", "dt", "pre", "figcaption"}
+
+_SET_APART = ROLES["advert"] | ROLES["share"] | ROLES["control"] | ROLES["hidden"]
+_PARTS_OF_A_PAGE = ~(ROLES["content"] | ROLES["meta"])
 
 # Elements whose content is never shown and that only their own end tag ends, with the pattern of that tag.
 _RAW_TEXT = {
@@ -44,30 +56,40 @@ _MARKUP = re.compile(
     re.DOTALL,
 )
 
-# A number beyond all code points, and perhaps too long for Python to convert.
-_ENDLESS_REFERENCE = re.compile(r"&#[0-9]{100,};?")
+# A number may be too long for Python to convert. Its first eight digits after any zeros say as much as all of them.
+_LONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*+([0-9]{0,8})[0-9]*+")
 
 
 @dataclass(slots=True, eq=False)
 class Element:
+    """An element with both masks of :func:`roles_of`. An inline one has the depth of its ``host`` block."""
+
     tag: str
     attributes: str
     parent: "Element | None"
     depth: int
+    firm_roles: int = 0
+    named_roles: int = 0
+    host: "Element | None" = None
 
 
 @dataclass(slots=True)
 class Block:
-    """A run of text. ``fork`` is the depth of the innermost element that it shares with the block before it."""
+    """A leaf of text. ``fork`` is the depth of the innermost element that its line shares with the one before.
+
+    If the line has other leaves, ``pieces`` are this one's parts with their numbers in the line.
+    """
 
     text: str
     element: Element
     link_share: float
     fork: int
+    line: int
+    pieces: list[tuple[int, str]] | None
 
 
 def split_blocks(html: str) -> tuple[list[Block], list[Element]]:
-    """The page's non-empty blocks and its block elements, both in page order, in time linear in its size.
+    """The page's non-empty leaves and the elements on their paths, both in page order, in time linear in its size.
 
     Character references are decoded, and white space inside a block becomes one space.
     """
@@ -83,9 +105,10 @@ def split_blocks(html: str) -> tuple[list[Block], list[Element]]:
         tag = tag.lower()
         if nesting.unshown and not is_end and tag in _BLOCKS:
             # A block ends an unclosed drawing, and any unclosed element whose parent it ends.
-            for unshown in _UNSHOWN if page.current.tag in _CLOSED_BY.get(tag, ("p",)) else ["svg"]:
+            for unshown in _UNSHOWN if page.block.tag in _CLOSED_BY.get(tag, ("p",)) else ["svg"]:
                 while nesting.is_open(unshown) and last_ends.get(unshown, -1) < start:
                     nesting.close(unshown)
+        level = nesting.level
         if is_end:
             nesting.close(tag)
         elif tag in _RAW_TEXT and not attributes.endswith("/") and not (tag == "title" and nesting.is_open("svg")):
@@ -95,22 +118,33 @@ def split_blocks(html: str) -> tuple[list[Block], list[Element]]:
             nesting.open(tag)
         if nesting.unshown:
             continue
-        if tag in _BLOCKS or "-" in tag:
-            page.end_block()
-            if is_end:
-                page.close(tag)
-            else:
-                page.open(tag, attributes)
-        elif tag in _CONTROLS:
-            page.link_depth = None if is_end else page.current.depth
-        elif tag in _BREAKS:
-            page.end_block()
+        if is_end:
+            page.close(tag, nesting.level)
+        elif nesting.level > level or tag in _BLOCKS:
+            page.open(tag, attributes, nesting.level)
+        elif tag == "br":
+            page.add_break()
+        elif tag == "hr":
+            page.end_line()
     if not nesting.unshown:
         page.add_text(html[position:])
-    page.end_block()
+    page.end_line()
     return page.blocks, page.elements
 
 
+def lines_of(blocks: Iterable[Block]) -> list[str]:
+    """The lines that some of a page's leaves make up, each leaf's pieces in their places."""
+    lines = (list(leaves) for _, leaves in groupby(blocks, attrgetter("line")))
+    return [
+        leaves[0].text if len(leaves) == 1 else _joined(sorted(piece for leaf in leaves for piece in leaf.pieces))
+        for leaves in lines
+    ]
+
+
+def _joined(pieces: Iterable[tuple[int, str]]) -> str:
+    return " ".join("".join([text for _, text in pieces]).split())
+
+
 class _Nesting:
     """The tags of all open elements, inline ones too. ``unshown`` counts those that hide their content."""
 
@@ -119,6 +153,10 @@ class _Nesting:
         self._tags: list[str] = []
         self._open: Counter[str] = Counter()
 
+    @property
+    def level(self) -> int:
+        return len(self._tags)
+
     def is_open(self, tag: str) -> bool:
         return self._open[tag] > 0
 
@@ -140,49 +178,91 @@ class _Nesting:
 
 
 class _Page:
-    """The blocks read so far, and the elements that are open."""
+    """The leaves read so far, and the open elements that matter to them. A level counts all open elements."""
 
     def __init__(self) -> None:
         self.current = Element("html", "", None, 0)
         self.elements, self.blocks = [self.current], []
-        self.link_depth: int | None = None
         self._open: Counter[str] = Counter()
-        self._pieces: list[str] = []
-        self._link_chars = self._fork = 0
+        self._inline_levels: list[int] = []
+        self._pieces: dict[Element, list[tuple[int, str]]] = {}
+        self._link_chars: dict[Element, int] = {}
+        self._link_depth: int | None = None
+        self._after_break = False
+        self._pieces_read = self._fork = 0
+
+    @property
+    def block(self) -> Element:
+        return self.current.host or self.current
 
     def add_text(self, source: str) -> None:
-        text = unescape(_ENDLESS_REFERENCE.sub("\ufffd", source)) if "&" in source else source
-        self._pieces.append(text)
-        if self.link_depth is not None:
-            self._link_chars += len(text.strip())
-
-    def end_block(self) -> None:
-        if not self._pieces:
-            return
-        if text := " ".join("".join(self._pieces).split()):
-            self.blocks.append(Block(text, self.current, min(self._link_chars / len(text), 1.0), self._fork))
+        text = unescape(_LONG_REFERENCE.sub(r"&#0\1", source)) if "&" in source else source
+        self._add(self.current, text)
+        if self.current.host and text != text.strip():
+            self._add(self.block, " ")
+        if self._link_depth is not None:
+            self._link_chars[self.current] = self._link_chars.get(self.current, 0) + len(text.strip())
+        self._after_break = self._after_break and text.isspace()
+
+    def add_break(self) -> None:
+        if self._after_break:
+            self.end_line()
+        else:
+            self._add(self.current, " ")
+        self._after_break = True
+
+    def end_line(self) -> None:
+        line, is_mixed = len(self.blocks), len(self._pieces) > 1
+        for owner, pieces in self._pieces.items():
+            if text := _joined(pieces):
+                link_share = min(self._link_chars.get(owner, 0) / len(text), 1.0)
+                self.blocks.append(Block(text, owner, link_share, self._fork, line, pieces if is_mixed else None))
+        if len(self.blocks) > line:
             self._fork = self.current.depth
-        self._pieces, self._link_chars = [], 0
+        self._pieces, self._link_chars = {}, {}
 
-    def open(self, tag: str, attributes: str) -> None:
-        while self.current.tag in _CLOSED_BY.get(tag, ("p",)):
-            self._pop()
-        self.current = Element(tag, attributes, self.current, self.current.depth + 1)
-        self.elements.append(self.current)
-        self._open[tag] += 1
+    def open(self, tag: str, attributes: str, level: int) -> None:
+        firm, named = roles_of(tag, attributes)
+        if tag in _BLOCKS or "-" in tag and named & _PARTS_OF_A_PAGE and self.block.tag not in _SENTENCE_HOLDERS:
+            self.end_line()
+            while self.block.tag in _CLOSED_BY.get(tag, ("p",)):
+                self._pop()
+            self._push(Element(tag, attributes, self.current, self.current.depth + 1, firm, named))
+            self._open[tag] += 1
+        elif (firm | named) & _SET_APART:
+            self._push(Element(tag, attributes, self.current, self.current.depth, firm, named, self.block))
+            self._inline_levels.append(level)
+        if tag in _CONTROLS:
+            self._link_depth = self.current.depth
 
-    def close(self, tag: str) -> None:
+    def close(self, tag: str, level: int) -> None:
         """Close the innermost such element and all that is open inside it. A stray end tag is ignored."""
-        if tag in _HEADINGS and self.current.tag in _HEADINGS:
-            tag = self.current.tag
-        if self._open[tag]:
-            while self.current.tag != tag:
-                self._pop()
+        if tag in _HEADINGS and self.block.tag in _HEADINGS:
+            tag = self.block.tag
+        if tag in _BLOCKS or self._open[tag]:
+            self.end_line()
+        elif tag in _CONTROLS:
+            self._link_depth = None
+        still_open = self._open[tag] - 1
+        while self._open[tag] > max(still_open, 0):
             self._pop()
+        while self.current.host and self._inline_levels[-1] > level:
+            self._pop()
+
+    def _add(self, owner: Element, text: str) -> None:
+        self._pieces_read += 1
+        self._pieces.setdefault(owner, []).append((self._pieces_read, text))
+
+    def _push(self, element: Element) -> None:
+        self.current = element
+        self.elements.append(element)
 
     def _pop(self) -> None:
-        self._open[self.current.tag] -= 1
-        if self.link_depth == self.current.depth:
-            self.link_depth = None
+        if self.current.host:
+            self._inline_levels.pop()
+        else:
+            self._open[self.current.tag] -= 1
+            if self._link_depth == self.current.depth:
+                self._link_depth = None
         self.current = self.current.parent
         self._fork = min(self._fork, self.current.depth)

@@ -3,6 +3,7 @@
 Extraction is a projection: pages are labelled where they are read, and nothing is shuffled.
 """
 
+import math
 from collections.abc import Iterator, Sequence
 from difflib import SequenceMatcher
 from itertools import compress
@@ -12,40 +13,41 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gapcube.llm.batches import block_slices, text_blocks
+from gapcube.llm.batches import block_slices, rows_in, text_blocks
 from gapcube.llm.columns import whole_text
-from gapcube.llm.html_blocks import split_blocks
+from gapcube.llm.html_blocks import Block, lines_of, split_blocks
 from gapcube.llm.html_features import WIDTH, page_vectors
 from gapcube.llm.html_layouts import RandomPage
 from gapcube.llm.lstm import BiLstm
 from gapcube.llm.sampling import seeded_sample
-from gapcube.scratch import materialize
+from gapcube.scratch import materialize, materialize_counting, release
 
 # Vectors can be many times the size of their markup, so blocks are kept small.
 BLOCK_BYTES = 1 << 20
 
-# Training layouts are filled with up to so many words from each of so many pages.
-SAMPLED_PAGES, SAMPLED_WORDS = 200, 2000
 
+def layout_examples(pages: DataFrame, count: int = 3000, source_pages: int = 250, seed: int = 42) -> DataFrame:
+    """At least ``count`` rows of ``html`` and its main ``text``, in random layouts.
 
-def layout_examples(pages: DataFrame, count: int = 3000, seed: int = 42) -> DataFrame:
-    """``count`` rows of ``html`` and its main ``text``: random layouts around words sampled from these pages."""
+    Each is filled with words from anywhere in one of a seeded sample of at most ``source_pages`` of these pages.
+    """
     spark = pages.sparkSession
-
-    @F.arrow_udf("array<string>")
-    def shown_words(htmls: pa.Array) -> pa.Array:
-        shown = (" ".join(block.text for block in split_blocks(html.as_py())[0]) for html in htmls)
-        return pa.array([text.split()[:SAMPLED_WORDS] for text in shown], pa.list_(pa.string()))
-
-    sample = seeded_sample(pages.select("page_id", "html"), ["page_id", "html"], SAMPLED_PAGES, seed)
-    wordings = sorted(words for (words,) in sample.select(shown_words(whole_text("html"))).collect()) or [[]]
+    sample = seeded_sample(pages.select("page_id", "html"), ["page_id", "html"], source_pages, seed)
+    # The empty page, whose layouts get invented words, lets even an empty table train a labeller.
+    htmls = sample.select(whole_text("html").alias("html")).union(spark.sql("SELECT ''")).distinct()
+    sources, size = materialize_counting(htmls)
+    release(sample)
 
     def lay_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            made = [RandomPage(wordings[n % len(wordings)], seed * count + n) for n in batch["id"].to_pylist()]
+        for html, draw in rows_in(batches):
+            words = [word for block in split_blocks(html)[0] for word in block.text.split()]
+            made = [RandomPage(words, draw + number) for number in range(math.ceil(count / size))]
             yield pa.record_batch({"html": [page.html for page in made], "text": ["\n".join(p.main) for p in made]})
 
-    return materialize(spark.range(count).mapInArrow(lay_out, "html string, text string"))
+    drawn = sources.select("html", F.xxhash64("html", F.lit(seed))).repartition(spark.sparkContext.defaultParallelism)
+    examples = materialize(drawn.mapInArrow(lay_out, "html string, text string"))
+    release(sources)
+    return examples
 
 
 def fit_labeller(
@@ -58,8 +60,8 @@ def fit_labeller(
 
     def vectorise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in text_blocks(batches, "html", BLOCK_BYTES):
-            texts, vectors = page_vectors(block["html"].to_pylist())
-            marks = [_marks(blocks, main.as_py().split("\n")).tobytes() for blocks, main in zip(texts, block["text"])]
+            leaves, vectors = page_vectors(block["html"].to_pylist())
+            marks = [_marks(own, main.as_py().split("\n")).tobytes() for own, main in zip(leaves, block["text"])]
             packed = [rows.astype(np.float16).tobytes() for rows in vectors]
             yield pa.record_batch({"draw": block["draw"], "vectors": packed, "marks": marks})
 
@@ -78,6 +80,7 @@ def fit_labeller(
     together = spread.mapInArrow(vectorise, "draw long, vectors binary, marks binary").repartition(1)
     for name, values in together.mapInArrow(train, "name string, values array<float>").collect():
         labeller.weights[name].flat = values
+    release(sample)
     return labeller
 
 
@@ -85,7 +88,8 @@ def extract_main_text(pages: DataFrame, labeller: BiLstm) -> DataFrame:
     """For every row: ``page_id``, ``url``, and as ``text`` the article's blocks in its whole ``html``, one a line.
 
     Null and empty pages, and pages without an article, have the empty text. Unclosed and stray tags are
-    tolerated. Repeated rows and rows without an id or URL each get a row.
+    tolerated. Repeated rows and rows without an id or URL each get a row, and an empty table gives none.
+    A very long page is labelled whole, with about 5 KB of memory for each of its blocks.
     """
 
     @F.arrow_udf("string")
@@ -97,13 +101,14 @@ def extract_main_text(pages: DataFrame, labeller: BiLstm) -> DataFrame:
 
 
 def main_texts(htmls: Sequence[str], labeller: BiLstm) -> list[str]:
-    texts, vectors = page_vectors(htmls)
-    return ["\n".join(compress(blocks, chances >= 0.5)) for blocks, chances in zip(texts, labeller.predict(vectors))]
+    leaves, vectors = page_vectors(htmls)
+    kept = (compress(own, chances >= 0.5) for own, chances in zip(leaves, labeller.predict(vectors)))
+    return ["\n".join(lines_of(own)) for own in kept]
 
 
-def _marks(blocks: Sequence[str], main: Sequence[str]) -> np.ndarray:
+def _marks(blocks: Sequence[Block], main: Sequence[str]) -> np.ndarray:
     """Which blocks are the main text's lines. Aligning in runs keeps a menu entry from passing for a short line."""
-    marks = np.zeros(len(blocks), bool)
-    for first, _, size in SequenceMatcher(None, blocks, main, autojunk=False).get_matching_blocks():
+    marks, texts = np.zeros(len(blocks), bool), [block.text for block in blocks]
+    for first, _, size in SequenceMatcher(None, texts, main, autojunk=False).get_matching_blocks():
         marks[first : first + size] = True
     return marks

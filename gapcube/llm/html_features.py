@@ -1,98 +1,104 @@
 """The vector of each leaf block: its tag path, its shape and place in the page, and its hashed words."""
 
 import math
-import re
+import zlib
 from collections import Counter
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
-from gapcube.llm.batches import utf8_bytes
 from gapcube.llm.html_blocks import BLOCK_TAGS, Block, Element, split_blocks
+from gapcube.llm.html_roles import ROLES
 
 WORD_BUCKETS = 96
 
-# What the tag, class, id and role of an element customarily call each part of a page.
-ROLE_WORDS = {
-    "content": "article main content post entry story prose",
-    "menu": "nav navbar navigation menu breadcrumb breadcrumbs pagination pager toolbar topbar",
-    "header": "header masthead banner logo brand",
-    "footer": "footer foot copyright contentinfo legal colophon",
-    "sidebar": "aside sidebar side widget rail complementary related recommended popular trending teaser",
-    "notice": "cookie cookies consent gdpr notice alert modal popup dialog overlay disclaimer",
-    "advert": "ad ads advert adverts advertisement adsbygoogle sponsor sponsored promo promotion",
-    "form": "form newsletter subscribe signup login search",
-    "comments": "comment comments reply replies respond responses discussion",
-    "meta": "share sharing social tags byline meta author",
-    "hidden": "hidden",
-}
-
 _TAG_BITS = {tag: 1 << number for number, tag in enumerate(BLOCK_TAGS)}
-_ROLE_BITS = {word: 1 << number for number, words in enumerate(ROLE_WORDS.values()) for word in words.split()}
-_CONTENT = _ROLE_BITS["content"]
+_CONTENT = ROLES["content"]
 
-# The path has the block's own tag, the tags around it, all their roles, and the roles of the nearest that has any.
-_PATH_BITS = 2 * len(BLOCK_TAGS) + 2 * len(ROLE_WORDS)
+# The path has the leaf's own tag, the tags around it, all their roles, and the roles of the nearest that has any.
+_PATH_BITS = 2 * len(BLOCK_TAGS) + 2 * len(ROLES)
 _PATH_BYTES = math.ceil(_PATH_BITS / 8)
-_SHAPES = 21
+_SHAPES = 23
 WIDTH = _PATH_BITS + _SHAPES + WORD_BUCKETS
 
-_NAMING = re.compile(r"""(?<![\w-])(?:class|id|role|itemprop)\s*=\s*("[^"]*"|'[^']*'|\S+)""", re.IGNORECASE)
-_NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
-_HIDING = re.compile(r"""\shidden(?![\w-])|aria-hidden=["']?true|display:\s*none""", re.IGNORECASE)
-
 
-def page_vectors(pages: Sequence[str]) -> tuple[list[list[str]], list[np.ndarray]]:
-    """For each page, the texts of its blocks and a matrix with a row for each."""
-    texts, paths, shapes = [], [], []
+def page_vectors(pages: Sequence[str]) -> tuple[list[list[Block]], list[np.ndarray]]:
+    """For each page, its leaves and a matrix with a row for each."""
+    leaves, paths, shapes = [], [], []
     for html in pages:
         blocks, elements = split_blocks(html)
         outline = _Outline(blocks, elements)
-        texts.append([block.text for block in blocks])
+        leaves.append(blocks)
         paths.extend(outline.path(block.element) for block in blocks)
         shapes.extend(outline.shapes(blocks))
     bits = np.frombuffer(b"".join(paths), np.uint8).reshape(-1, _PATH_BYTES)
     parts = [
         np.unpackbits(bits, axis=1, count=_PATH_BITS, bitorder="little"),
         np.array(shapes, np.float32).reshape(-1, _SHAPES),
-        _hashed_words([text for page in texts for text in page]),
+        hashed_words([block.text for page in leaves for block in page]),
     ]
-    return texts, np.split(np.hstack(parts, dtype=np.float32), np.cumsum(list(map(len, texts))))[:-1]
+    return leaves, np.split(np.hstack(parts, dtype=np.float32), np.cumsum(list(map(len, leaves))))[:-1]
+
+
+def hashed_words(texts: Sequence[str]) -> np.ndarray:
+    """Each text's word frequencies by bucket. Words are hashed whole, whatever their case."""
+    words = pc.split_pattern(pc.utf8_lower(pa.array(texts, pa.large_string())), " ")
+    coded, owners = words.flatten().dictionary_encode(), pc.list_parent_indices(words).to_numpy()
+    buckets = np.fromiter(map(zlib.crc32, coded.dictionary.cast(pa.large_binary()).to_numpy(False)), np.int64)
+    cells = owners * WORD_BUCKETS + buckets[coded.indices.to_numpy()] % WORD_BUCKETS
+    counts = np.bincount(cells, minlength=len(texts) * WORD_BUCKETS).reshape(-1, WORD_BUCKETS)
+    return counts / (counts.sum(axis=1, keepdims=True) + 2)
 
 
 class _Outline:
     """What each element of a page inherits from those around it, and how much prose it holds."""
 
     def __init__(self, blocks: Sequence[Block], elements: Sequence[Element]):
-        self._inherited = {None: (0, 0, 0)}
-        for element in elements:
-            tags, roles, nearest = self._inherited[element.parent]
-            own = _roles(element)
-            self._inherited[element] = (tags | _TAG_BITS.get(element.tag, 0), roles | own, own or nearest)
         # Prose is text outside links: that of an element's whole subtree, and that of its direct children.
-        self._prose, self._child_prose = dict.fromkeys(self._inherited, 0.0), dict.fromkeys(self._inherited, 0.0)
+        self._chars, self._prose, self._child_prose = (dict.fromkeys([None, *elements], 0.0) for _ in range(3))
         for block in blocks:
             prose = len(block.text) * (1 - block.link_share)
+            self._chars[block.element] += len(block.text)
             self._prose[block.element] += prose
             self._child_prose[block.element.parent] += prose
         for element in reversed(elements):
+            self._chars[element.parent] += self._chars[element]
             self._prose[element.parent] += self._prose[element]
         self._twins = Counter((element.parent, element.tag, element.attributes) for element in elements)
+        self._inherited, frames = {None: (0, 0, 0)}, self._frames(elements)
+        for element in elements:
+            tags, roles, nearest = self._inherited[element.parent]
+            own = element.firm_roles | (element.named_roles & _CONTENT if element in frames else element.named_roles)
+            own *= element.tag != "body"
+            self._inherited[element] = (tags | _TAG_BITS.get(element.tag, 0), roles | own, own or nearest)
+
+    def _frames(self, elements: Sequence[Element]) -> set[Element]:
+        """The elements that are no side part whatever they are called.
+
+        They hold both a headline and the page's largest run of prose, or are an article around its only headline.
+        """
+        headlines = [element for element in elements if element.tag == "h1"]
+        headed, fullest = _with_ancestors(headlines), max(self._child_prose, key=self._child_prose.get)
+        articles = {element for element in headed if element.firm_roles == _CONTENT and len(headlines) == 1}
+        return articles | headed & _with_ancestors([fullest])
 
     def path(self, element: Element) -> bytes:
         _, roles, nearest = self._inherited[element]
-        bits = (nearest << len(ROLE_WORDS) | roles) << len(BLOCK_TAGS) | self._inherited[element.parent][0]
+        bits = (nearest << len(ROLES) | roles) << len(BLOCK_TAGS) | self._inherited[element.parent][0]
         return (bits << len(BLOCK_TAGS) | _TAG_BITS.get(element.tag, 0)).to_bytes(_PATH_BYTES, "little")
 
     def shapes(self, blocks: Sequence[Block]) -> list[tuple[float, ...]]:
         total, fullest = self._prose[None] + 1, max(self._child_prose.values()) + 1
         marks_content = any(self._inherited[block.element][2] == _CONTENT for block in blocks)
-        next_forks = [block.fork for block in blocks[1:]] + [0]
+        forks = [*{block.line: block.fork for block in blocks}.items(), (None, 0)]
+        next_forks = {line: fork for (line, _), (_, fork) in pairwise(forks)}
         rows, last_depth, headline_fork = [], 0, None
-        for number, (block, next_fork) in enumerate(zip(blocks, next_forks)):
-            element, text, depth = block.element, block.text, block.element.depth
-            parent = element.parent or element
+        for number, block in enumerate(blocks):
+            element, text, next_fork = block.element.host or block.element, block.text, next_forks[block.line]
+            parent, depth = element.parent or element, element.depth
             if element.tag == "h1":
                 headline_fork = depth
             elif headline_fork is not None:
@@ -120,33 +126,18 @@ class _Outline:
                     0 if headline_fork is None else 0.6 ** max(depth - headline_fork - 1, 0),
                     parent.tag in ("body", "html"),
                     marks_content,
+                    element is not block.element,
+                    self._prose[parent] / self._chars[parent],
                 )
             )
             last_depth = depth
         return rows
 
 
-def _roles(element: Element) -> int:
-    """The roles that an element's names suggest. Those of the body describe the whole layout, not a part."""
-    roles = _ROLE_BITS.get(element.tag, 0)
-    if element.attributes and element.tag != "body":
-        for word in _NAME_PART.findall(" ".join(_NAMING.findall(element.attributes))):
-            roles |= _ROLE_BITS.get(word.lower(), 0)
-        if _HIDING.search(element.attributes):
-            roles |= _ROLE_BITS["hidden"]
-    return roles
-
-
-def _hashed_words(texts: Sequence[str]) -> np.ndarray:
-    """Each block's word frequencies. A word is hashed by its first four bytes, whatever their ASCII case."""
-    data, offsets = utf8_bytes(pa.array([f" {text}" for text in texts], pa.large_string()))
-    spaces = np.flatnonzero(data == ord(" "))
-    padded = np.append(data, np.full(4, ord(" "), np.uint8))
-    heads = np.ndarray(len(data), "<u4", padded, 1, (1,))[spaces] | np.uint32(0x20202020)
-    for kept_bits in (8, 16, 24):
-        heads[heads >> kept_bits & 0xFF == ord(" ")] &= (1 << kept_bits) - 1
-    sizes = np.diff(np.searchsorted(spaces, offsets))
-    buckets = (heads * np.uint32(0x9E3779B1) >> 16) % WORD_BUCKETS
-    cells = np.repeat(np.arange(len(texts)) * WORD_BUCKETS, sizes) + buckets
-    counts = np.bincount(cells, minlength=len(texts) * WORD_BUCKETS).reshape(-1, WORD_BUCKETS)
-    return counts / (sizes[:, None] + 2)
+def _with_ancestors(elements: Iterable[Element | None]) -> set[Element]:
+    found: set[Element] = set()
+    for element in elements:
+        while element and element not in found:
+            found.add(element)
+            element = element.parent
+    return found

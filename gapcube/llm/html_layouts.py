@@ -2,6 +2,7 @@
 
 A crawl rarely comes with its main text marked. The layouts vary in how much their markup gives away, from
 semantic tags to anonymous boxes, so the labeller also learns to tell an article by its shape and surroundings.
+Some articles carry misleading names, and some sentences have adverts, buttons or hidden text in them.
 """
 
 import random
@@ -9,7 +10,7 @@ from collections.abc import Callable, Sequence
 from html import escape
 from string import ascii_lowercase
 
-from gapcube.llm.html_features import ROLE_WORDS
+from gapcube.llm.html_roles import ROLE_WORDS
 
 # Wording that is customary in each part of a page.
 STOCK_PHRASES = {
@@ -21,11 +22,13 @@ STOCK_PHRASES = {
     "advert": ("Advertisement", "Sponsored", "Buy now and save", "Special offer"),
     "form": ("Subscribe to our newsletter", "Your email address", "Search", "Sign up", "Leave a reply"),
     "comments": ("Comments", "Reply", "3 comments", "Posted by", "says:", "wrote:", "2 days ago"),
-    "meta": ("Share this", "Follow us", "Tags:", "Print"),
+    "meta": ("Tags:", "Filed under", "Posted in"),
+    "share": ("Share this", "Follow us", "Print"),
     "hidden": ("Loading", "Close"),
 }
 SEMANTIC_TAGS = {"menu": "nav", "header": "header", "footer": "footer", "sidebar": "aside", "form": "form"}
 NEUTRAL_NAMES = "box col row wrap inner container block section panel item grid module".split()
+MISLEADING_NAMES = "has-{} tag-{} {}-open layout-{} {}-left theme-{}".split()
 
 
 class RandomPage:
@@ -39,6 +42,7 @@ class RandomPage:
         self._semantic, self._named = chance.choice([0, 0, 0.6, 1, 1]), chance.choice([0, 0, 0.6, 1, 1])
         self._classed, self._clutter = chance.choice([0, 0.5, 1, 1]), chance.choice([0.1, 0.4, 0.7])
         self._stock, self._structured = chance.choice([0, 0.2, 0.6]), chance.choice([0, 0.15, 0.35])
+        self._misleading, self._linked = self._maybe(0.25), chance.choice([0, 0, 0.1, 0.4])
         self._text_tag = chance.choice(["p"] * 5 + ["div"])
         self._text_attributes = self._neutral() if self._maybe(0.15) else ""
         self.main: list[str] = []
@@ -90,18 +94,23 @@ class RandomPage:
             words = self._run(*self._random.choice([(1, 3), (4, 15), (10, 60), (10, 60), (30, 200)]))
             self.main.append(" ".join(words))
             marked = list(map(escape, words))
-            if len(words) > 5 and self._maybe(0.2):
+            if len(words) < 16 and self._maybe(self._linked / 4):
+                marked = [f'<a href="/">{" ".join(marked)}</a>']
+            elif len(words) > 5 and self._maybe(0.2):
                 first = self._random.randrange(len(words) - 3)
                 marked[first : first + 3] = [f'<a href="/">{" ".join(marked[first : first + 3])}</a>']
+            while self._maybe(self._clutter / 5):
+                marked.insert(self._random.choice([0, len(marked) // 2, len(marked)]), self._inline_clutter())
             lines.append(" ".join(marked))
-        return f"<{self._text_tag}{self._text_attributes}>{'<br>'.join(lines)}</{self._text_tag}>"
+        return f"<{self._text_tag}{self._text_attributes}>{'<br><br>'.join(lines)}</{self._text_tag}>"
 
     def _subheading(self) -> str:
         return self._kept(self._random.choice(["h2", "h2", "h3", "h4"]), 1, 8)
 
     def _list(self) -> str:
         outer, inner = self._random.choice([("ul", "li"), ("ul", "li"), ("ol", "li"), ("dl", "dt"), ("dl", "dd")])
-        return f"<{outer}>{self._several(lambda: self._kept(inner, 1, 25), 2, 6)}</{outer}>"
+        first = self._kept(inner, 1, 25, self._linked / 4)
+        return f"<{outer}>{first}{self._several(lambda: self._kept(inner, 1, 25, 2 * self._linked), 1, 5)}</{outer}>"
 
     def _table(self) -> str:
         def row(tag: str) -> str:
@@ -119,6 +128,12 @@ class RandomPage:
         parts = [self._advert, self._advert, self._advert, self._teasers, self._form, self._notice, self._hidden]
         return self._random.choice(parts)() if self._maybe(self._clutter / 6) else ""
 
+    def _inline_clutter(self) -> str:
+        role = self._random.choice(["advert", "advert", "share"])
+        named = f'{self._random.choice(["span", "a"])} class="{self._random.choice(ROLE_WORDS[role].split())}"'
+        opening, role = self._random.choice([(named, role), ("button", "share"), ("span hidden", "hidden")])
+        return f"<{opening}>{self._line(1, self._random.choice([2, 30]), role)}</{opening.split()[0]}>"
+
     def _header(self) -> str:
         tag = self._random.choice(["div", "div", "h1", "p"])
         name = self._link("header", 1, 3) if self._maybe(0.6) else self._line(1, 3)
@@ -180,7 +195,8 @@ class RandomPage:
         return self._box("form", inside) if self._maybe(0.3) else f"<form>{inside}</form>"
 
     def _meta(self) -> str:
-        return self._box("meta", self._line(1, 3, "meta") + self._several(lambda: self._link("meta", 1, 2), 1, 4))
+        role = self._random.choice(["meta", "share"])
+        return self._box(role, self._line(1, 3, role) + self._several(lambda: self._link(role, 1, 2), 1, 4))
 
     def _hidden(self) -> str:
         tag = self._random.choice(["div", "p"])
@@ -201,14 +217,19 @@ class RandomPage:
 
     def _attributes(self, role: str) -> str:
         name = self._random.choice(ROLE_WORDS[role].split())
+        if role == "content" and self._misleading and self._maybe(0.5):
+            word = self._random.choice(self._random.choice(list(ROLE_WORDS.values())).split())
+            return f' class="{name} {self._random.choice(MISLEADING_NAMES).format(word)}"'
         return f' class="{name}"' if self._maybe(self._named) else self._neutral()
 
     def _neutral(self) -> str:
         return f' class="{self._random.choice(NEUTRAL_NAMES)}{self._random.randrange(9)}"' * self._maybe(self._classed)
 
-    def _kept(self, tag: str, fewest: int, most: int) -> str:
-        self.main.append(" ".join(self._run(fewest, most)))
-        return f"<{tag}>{escape(self.main[-1])}</{tag}>"
+    def _kept(self, tag: str, fewest: int, most: int, linked: float = 0) -> str:
+        is_link = self._maybe(linked)
+        self.main.append(" ".join(self._run(fewest, min(most, 8) if is_link else most)))
+        text = f'<a href="/">{escape(self.main[-1])}</a>' if is_link else escape(self.main[-1])
+        return f"<{tag}>{text}{self._some(self._inline_clutter, rate=self._clutter / 10)}</{tag}>"
 
     def _title(self, role: str) -> str:
         tag = self._random.choice(["h2", "h3", "h3", "h4", "div"])

@@ -6,8 +6,9 @@ from html import unescape
 import numpy as np
 import pytest
 
-from gapcube.llm.html_blocks import split_blocks
+from gapcube.llm.html_blocks import lines_of, split_blocks
 from gapcube.llm.html_extraction import extract_main_text, fit_labeller, layout_examples, main_texts
+from gapcube.llm.html_features import hashed_words
 from gapcube.llm.lstm import BiLstm
 from gapcube.llm.queries import page_main_text, read_table
 from tests.llm.corpus import documents, ordered, table_rows
@@ -39,6 +40,36 @@ LAYOUTS = {
         <div class="x6"><div>Ada says:</div><p>{OPINION}</p></div><div class="x6"><div>Bo says:</div><p>{OPINION}</p>
         </div></div><div class="x7">&copy; 2024 The Daily Gull. All rights reserved.</div>""",
     "table": f"<table><tr><td>{LINKS}<td>{BODY.format('<p hidden>Please wait.</p>')}</table><center>{LINKS}</center>",
+    "custom elements": f"""<app-root><site-header><a href="/">The Daily Gull</a></site-header><story-view>
+        {BODY.format("<ad-slot>Cheap flights to the coast, book today.</ad-slot>")}</story-view>
+        <comment-thread><p>{OPINION}</p></comment-thread><site-footer>Made by gulls</site-footer></app-root>""",
+    "blog": f"""<div id="page" class="site sidebar-right menu-dark"><a class="screen-reader-text" href="#c">Skip</a>
+        <header class="site-header"><nav>{LINKS}</nav></header><main class="site-main">
+        <article class="post-7 post type-post hentry category-advertisement tag-cookies">{BODY.format("")}
+        <footer class="entry-footer">Posted in <a href="/c">Bridges</a></footer></article>
+        <div id="comments" class="comments-area"><ol><li class="comment"><article class="comment-body"><p>{OPINION}</p>
+        </article></li></ol></div></main></div>""",
+}
+MISLEADING_CLASSES = [
+    "post hentry category-legal",
+    "post has-comments",
+    "post tag-social-media author-jane comments-open",
+    "story sponsored share-enabled layout-sidebar",
+]
+
+# Markup that ends an article, with the lines that it adds.
+ENDINGS = {
+    '<p>New cables <span class="advert">Buy rope now!</span> were fitted.</p>': ["New cables were fitted."],
+    "<p>New lamps were installed.<span hidden>SECRET</span><button>Share</button></p>": ["New lamps were installed."],
+    '<p><i style="display: none">No. </i>The <a title="a hidden gem">tower</a> stays shut.': ["The tower stays shut."],
+    "<p>It said on <relative-time>Monday</relative-time> that tolls will not rise.</p>": [
+        "It said on Monday that tolls will not rise."
+    ],
+    '<p><author-name>Jo</author-name> and <span class="comment">others</span> agreed.': ["Jo and others agreed."],
+    "<p>The first line of a verse,<br>and the second line.</p>": ["The first line of a verse, and the second line."],
+    '<ul><li>Two lanes are open.<li>Lorries must wait.<li><a href="/r">The full report</a></ul>': [
+        "Two lanes are open.", "Lorries must wait.", "The full report"
+    ],
 }
 
 
@@ -54,19 +85,39 @@ def labeller(spark, small_dir) -> BiLstm:
 @pytest.mark.parametrize(
     ("html", "blocks"),
     [
-        ("<P>a\n <b>b</b>c&amp;lt;&#x41;&nbsp;<p>d<br>e", ["a bc&lt;A", "d", "e"]),
+        ("<P>a\n <b>b</b>c&amp;lt;&#x41;&nbsp;<p>d<br>e<br> <br/>f<hr>g", ["a bc&lt;A", "d e", "f", "g"]),
         ('<script>x="</p>"</SCRIPT ><style>p{}</style><!-- <p>no</p> --><title>t</title>yes', ["yes"]),
         ('<div title="a>b" x=it\'s>1 < 2</span></div></div>3', ["1 < 2", "3"]),
         ("<svg/>shown<svg><text>no</text></svg><script>never closed", ["shown"]),
         ("cut <a href='", ["cut"]),
         ("&#" + "9" * 5000 + ";", ["�"]),
+        (f"&#{'0' * 5000}65;&#x{'0' * 5000}42;&#{'0' * 5000};&#0001114112;", ["AB��"]),
     ],
-    ids=range(6),
+    ids=range(7),
 )
 def test_malformed_markup_is_cut_into_blocks(html, blocks):
     assert texts_of(html) == blocks
 
 
+def test_inline_leaves_have_their_own_paths_and_go_back_to_their_places():
+    blocks, _ = split_blocks("<p>a<button>b<i hidden>c</i>d</button>e<b class=ad> f </b>g<u hidden>h<p>i<x-y>j</x-y>")
+    paths = [(block.text, block.element.tag, block.element.parent.tag) for block in blocks]
+    assert paths[:3] == [("ae g", "p", "html"), ("bd", "button", "p"), ("c", "i", "button")]
+    assert lines_of(blocks) == ["abcde f gh", "ij"] and paths[-1] == ("ij", "p", "html")
+
+
+def test_words_are_hashed_whole():
+    rows = hashed_words(["comment", "COMMENT", "commerce", "привет", "Привет", "природа"]).argmax(axis=1).tolist()
+    assert rows[0] == rows[1] != rows[2] and rows[3] == rows[4] != rows[5]
+
+
+def test_layouts_draw_their_words_from_whole_pages(spark):
+    page = "<p>" + "early " * 3000 + "<p>" + "late " * 3000
+    examples = layout_examples(documents(spark, [(1, "u", page)], PAGE), count=20)
+    used = {word for (text,) in rows_of(examples, "text") for word in text.split()}
+    assert examples.count() >= 20 and {"early", "late"} <= used
+
+
 @pytest.mark.parametrize("tag", ["svg", "object", "canvas", "video", "audio", "select"])
 def test_an_unclosed_unshown_element_ends_with_its_parent(tag):
     assert texts_of(f"<div>a<{tag} src=x>no</div><article>b</article>") == ["a", "b"]
@@ -107,6 +158,20 @@ def test_the_article_is_found_in_a_hand_written_layout(labeller, layout):
     assert main_texts([f"<html><body>{LAYOUTS[layout]}</body></html>"], labeller)[0].split("\n") == ARTICLE
 
 
+@pytest.mark.parametrize("ending", ENDINGS, ids=range(len(ENDINGS)))
+def test_clutter_goes_from_sentences_and_nothing_else_does(labeller, ending):
+    for opening, closing in [("<article>", "</article>"), ('<div class="entry">', "</div>")]:
+        page = f"<body><nav>{LINKS}</nav>{opening}{BODY.format('')}{ending}{closing}<footer>&copy; Gull</footer>"
+        assert main_texts([page], labeller)[0].split("\n") == ARTICLE + ENDINGS[ending]
+
+
+@pytest.mark.parametrize("classes", MISLEADING_CLASSES)
+def test_the_classes_of_an_article_change_no_page(medium_dir, labeller, classes):
+    htmls = [html for (html,) in table_rows(medium_dir, "pages", "html")]
+    classed = [html.replace("<article>", f'<article class="{classes}">') for html in htmls]
+    assert classed != htmls and main_texts(classed, labeller) == main_texts(htmls, labeller)
+
+
 def test_unseen_layouts_are_labelled_accurately(spark, medium_dir, labeller):
     htmls, expected = zip(*layout_examples(read_table(spark, medium_dir, "pages"), count=300, seed=1).collect())
     found, wanted = (
