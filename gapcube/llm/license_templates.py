@@ -1,84 +1,65 @@
-"""The licence notices that a scan looks for."""
+"""How a licence's wording is described to a scan."""
 
 import re
 from dataclasses import dataclass
+from enum import StrEnum
 
-# A word of a text in which A-Z has been lower-cased: ASCII digits and letters, and anything beyond ASCII.
-WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+# The ASCII characters that part the words of a text in which A-Z has been lower-cased: all but digits and letters.
+SEPARATORS = r"\x00-\x2F\x3A-\x60\x7B-\x7F"
+WORD = f"[^{SEPARATORS}]+"
+
+# Of a whole text, so many words at either end are mandatory, and so many from the start give its score.
+KEY_WORDS, OPENING_WORDS = 10, 60
 
 
 def words_of(text: str) -> list[str]:
     return re.findall(WORD, text.encode().lower().decode())
 
 
+class Kind(StrEnum):
+    """Of overlapping notices only the best is reported. Mentions and tags always are, and endings never."""
+
+    MENTION = "mention"
+    NOTICE = "notice"
+    ENDING = "ending"
+    TAG = "tag"
+
+
 @dataclass(frozen=True)
 class Template:
-    """A notice's wording, with its mandatory key phrases in square brackets.
+    """A wording, with its mandatory key phrases in square brackets.
 
-    The other words may be missing, or stand up to ``slack`` places from where the wording has them.
+    Phrases and words may stand up to ``slack`` places from where the wording has them, and other words may be missing.
+    The opening of a long licence names its last words as ``ending``. If they follow within ``reach`` words, the match
+    runs up to them, and so outweighs whatever the licence says about others.
     """
 
     label: str
     wording: str
     slack: int = 3
+    kind: Kind = Kind.NOTICE
+    ending: str = ""
+    reach: int = 0
 
     def __post_init__(self) -> None:
-        if not self.key_phrases() or not all(self.key_phrases()):
+        if not self.key_phrases() or not all(words for _, words in self.key_phrases()):
             raise ValueError(f"the template for {self.label} needs key phrases with words, in square brackets")
 
-    def key_phrases(self) -> list[str]:
-        return [" ".join(words_of(phrase)) for phrase in re.findall(r"\[(.*?)]", self.wording)]
-
-    def words(self) -> list[tuple[str, bool]]:
-        """Each word in order, and whether it belongs to a key phrase."""
-        parts = re.split(r"\[(.*?)]", self.wording)
-        return [(word, number % 2 == 1) for number, part in enumerate(parts) for word in words_of(part)]
-
-
-# Phrases that mark a family of terms wherever they stand.
-MENTIONS = (
-    Template("cc-by", "[CC BY]", slack=0),
-    Template("gpl", "[General Public License]", slack=0),
-    Template("reserved", "[All rights reserved]", slack=0),
-)
-
-# The customary notices and opening sentences of common licences, labelled after their SPDX identifiers.
-NOTICES = (
-    Template("agpl", "under the terms of the GNU [Affero General Public License]"),
-    Template("apache-2.0", "Licensed under the [Apache License], Version [2.0]"),
-    Template(
-        "bsd",
-        "[Redistribution and use in source and binary forms], with or without modification, are permitted "
-        "provided that the following conditions are met",
-    ),
-    Template("cc-by-4.0", "under [CC BY 4.0]"),
-    Template("cc-by-4.0", "under a [Creative Commons Attribution 4.0] International License"),
-    Template("cc-by-nc", "under [CC BY-NC]"),
-    Template("cc-by-nc", "under a [Creative Commons Attribution-NonCommercial]"),
-    Template("cc-by-nd", "under [CC BY-ND]"),
-    Template("cc-by-sa", "under [CC BY-SA]"),
-    Template("cc-by-sa", "under a [Creative Commons Attribution-ShareAlike]"),
-    Template("cc0-1.0", "[CC0 1.0] Universal"),
-    Template("gpl-2.0", "under the GNU [General Public License], [version 2]"),
-    Template(
-        "gpl-2.0", "GNU [General Public License] as published by the Free Software Foundation; either [version 2]"
-    ),
-    Template("gpl-3.0", "under the GNU [General Public License], [version 3]"),
-    Template(
-        "gpl-3.0", "GNU [General Public License] as published by the Free Software Foundation, either [version 3]"
-    ),
-    Template(
-        "isc",
-        "[Permission to use, copy, modify], and/or distribute this software for any purpose [with or without fee] "
-        "is hereby granted",
-    ),
-    Template("lgpl", "under the terms of the GNU [Lesser General Public License]"),
-    Template("mit", "under the [MIT License]"),
-    Template(
-        "mit",
-        "[Permission is hereby granted, free of charge], to any person obtaining a copy of this software and "
-        "associated documentation files",
-    ),
-    Template("mpl-2.0", "the [Mozilla Public License], v. [2.0]"),
-    Template("unlicense", "This is [free and unencumbered software] released into the [public domain]"),
-)
+    @classmethod
+    def of_text(cls, label: str, text: str) -> "Template":
+        """The template for a licence's whole text, such as a file of one's own."""
+        words = words_of(text)
+        wording = f"[{' '.join(words[:KEY_WORDS])}] {' '.join(words[KEY_WORDS:OPENING_WORDS])}"
+        return cls(label, wording, ending=" ".join(words[-KEY_WORDS:]), reach=len(words) * 11 // 10)
+
+    def words(self) -> list[str]:
+        return words_of(self.wording)
+
+    def key_phrases(self) -> list[tuple[int, list[str]]]:
+        """Each key phrase's place among the words, and its own words."""
+        phrases = re.finditer(r"\[(.*?)]", self.wording, re.DOTALL)
+        return [(len(words_of(self.wording[: phrase.start()])), words_of(phrase[1])) for phrase in phrases]
+
+    def with_ending(self) -> list["Template"]:
+        """This template, and one for its ending if it has any."""
+        return [self, Template(self.label, f"[{self.ending}]", 0, Kind.ENDING)] if self.ending else [self]

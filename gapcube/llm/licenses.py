@@ -3,42 +3,57 @@
 One pass over the texts stores where each has the words of any template. A template is filed under the word of
 its key phrases that the fewest documents hold, so only a document's highest-IDF licence words are looked up,
 and no match is lost by that. Each hit fixes where the template would start; its postings are intersected with
-the document's at those relative positions, and its key phrases are verified. Only word counts are shuffled.
+the document's at those relative positions, and its key phrases are verified. Of notices whose key phrases overlap, the
+one with the most of them stays. Only word counts are shuffled.
 """
 
 import json
 import math
 from collections import defaultdict
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gapcube.llm.columns import let, whole_text
-from gapcube.llm.license_templates import MENTIONS, NOTICES, WORD, Template
+from gapcube.llm.license_catalog import CATALOG, SPDX_TAG
+from gapcube.llm.license_templates import SEPARATORS, WORD, Kind, Template
 from gapcube.scratch import materialize
 
 _FILED_TEMPLATES = """map<string, array<struct<
-    label: string, anchor: int, slack: int, key_phrases: array<string>,
+    label: string, kind: string, anchor: int, reach: int, shifts: array<int>,
+    key_phrases: array<struct<offset: int, words: array<string>>>,
     postings: array<struct<word: string, idf: double>>>>>"""
 
+# The first pattern matches just where the tag's template does, and captures any expression on the rest of the line.
+_IDENTIFIER = r"[a-z0-9]++(?:[.:-]++[a-z0-9]++)*+\+?"
+_TAG = (
+    f"(?<![^{SEPARATORS}])" + f"[{SEPARATORS}]++".join(SPDX_TAG.words()) + f"(?![^{SEPARATORS}])"
+    rf"(?=(?:[ \t]*+:[ \t(\"]*+({_IDENTIFIER}(?:[ \t)]++(?:and|or|with)[ \t(]++{_IDENTIFIER})*+))?)"
+)
+_BESIDE_IDENTIFIERS = rf"[ \t)]++with[ \t(]++{_IDENTIFIER}|(?:-only|-or-later|\+)(?![^ \t)])"
+_CONJUNCTION = r"[ \t)]++(?:and|or)[ \t(]++"
 
-def scan_licenses(
-    docs: DataFrame, templates: Sequence[Template] = MENTIONS + NOTICES, min_score: float = 0.5
-) -> DataFrame:
+
+def scan_licenses(docs: DataFrame, templates: Sequence[Template] = CATALOG, min_score: float = 0.5) -> DataFrame:
     """For every row: ``doc_id``, the ``n_words`` of its whole ``text``, and its ``matches``.
 
-    A match has a ``label``, the words from ``start`` (counted from 0) up to ``end``, and a ``score``: the
-    IDF-weighted share of the template's words that are in place, which must reach ``min_score``. Null and
-    empty texts have no words and no matches. Repeated rows and rows without an id each get a row.
+    A match has a ``label``, the words from ``start`` (counted from 0) up to ``end``, a ``score`` and its template's
+    ``kind``. The score is the IDF-weighted share of the template's words that are in place, and must reach
+    ``min_score``. Null and empty texts have no words and no matches. Repeated rows and rows without an id each get a
+    row, and an empty table gives none. The array of a very long text's words must fit an executor's heap.
     """
-    vocabulary = sorted({word for template in templates for word, _ in template.words()})
-    words = F.regexp_extract_all(F.translate(whole_text(), ascii_uppercase, ascii_lowercase), F.lit(WORD), 0)
-    known = F.transform(words, lambda word: F.when(word.isin(vocabulary), word))
-    index = materialize(docs.select("doc_id", known.alias("words")))
+    templates = list(dict.fromkeys(part for template in templates for part in template.with_ending()))
+    vocabulary = sorted({word for template in templates for word in template.words()})
+    lowered = docs.select("doc_id", F.translate(whole_text(), ascii_uppercase, ascii_lowercase).alias("text"))
+    known = F.transform(F.regexp_extract_all("text", F.lit(WORD), 0), lambda word: F.when(word.isin(vocabulary), word))
+    expressions = F.when(F.col("text").contains("spdx"), F.regexp_extract_all("text", F.lit(_TAG), 1))
+    index = materialize(lowered.select("doc_id", known.alias("words"), expressions.alias("expressions")))
     filed = _file_by_rarest_word(templates, _inverse_frequencies(index, vocabulary))
-    matches = F.filter(_candidates(F.col("words"), filed), lambda match: match["score"] >= min_score)
+    matches = F.sort_array(F.filter(_candidates(F.col("words"), filed), lambda match: match["score"] >= min_score))
+    for step in (_run_to_endings, _without_outweighed, lambda found: _reported(found, F.col("expressions"))):
+        matches = let(matches, step)
     return index.select("doc_id", F.size("words").cast("long").alias("n_words"), matches.alias("matches"))
 
 
@@ -53,15 +68,18 @@ def _inverse_frequencies(index: DataFrame, vocabulary: Sequence[str]) -> dict[st
 def _file_by_rarest_word(templates: Sequence[Template], idf: Mapping[str, float]) -> dict[str, list[dict]]:
     filed = defaultdict(list)
     for template in templates:
-        words = template.words()
-        _, anchor, rarest = max((idf[word], place, word) for place, (word, is_key) in enumerate(words) if is_key)
+        phrases = template.key_phrases()
+        key_words = (pair for offset, words in phrases for pair in enumerate(words, offset))
+        _, anchor, rarest = max((idf[word], place, word) for place, word in key_words)
         filed[rarest].append(
             {
                 "label": template.label,
+                "kind": template.kind,
                 "anchor": anchor,
-                "slack": template.slack,
-                "key_phrases": [f" {phrase} " for phrase in template.key_phrases()],
-                "postings": [{"word": word, "idf": idf[word]} for word, _ in words],
+                "reach": template.reach,
+                "shifts": sorted(range(-template.slack, template.slack + 1), key=abs),
+                "key_phrases": [{"offset": offset, "words": words} for offset, words in phrases],
+                "postings": [{"word": word, "idf": idf[word]} for word in template.words()],
             }
         )
     return filed
@@ -73,30 +91,112 @@ def _candidates(words: Column, filed: Mapping[str, list[dict]]) -> Column:
     places = F.array_compact(F.transform(words, lambda word, place: F.when(word.isin(list(filed)), place)))
 
     def tried_at(place: Column) -> Column:
-        return F.transform(lookup[words[place]], lambda template: _match(words, template, place - template["anchor"]))
+        tries = F.transform(lookup[words[place]], lambda template: _match(words, template, place - template["anchor"]))
+        return F.array_compact(tries)
 
     return F.flatten(F.transform(places, tried_at))
 
 
 def _match(words: Column, template: Column, start: Column) -> Column:
-    """A template laid over the words from ``start``. The score is null if a key phrase is missing."""
-    postings, slack = template["postings"], template["slack"]
-    end = start + F.size(postings)
+    """A template laid over the words from ``start``, or null without its key phrases. It sorts by ``key_start``."""
+    postings, phrases = template["postings"], template["key_phrases"]
+
+    def place_of(phrase: Column) -> Column:
+        def stands_at(shift: Column) -> Column:
+            place, wanted = start + phrase["offset"] + shift, phrase["words"]
+            return F.when(F.get(words, place) == wanted[0], F.slice(words, place + 1, F.size(wanted)) == wanted)
+
+        return start + phrase["offset"] + F.get(F.filter(template["shifts"], stands_at), 0)
 
     def found_idf(posting: Column, offset: Column) -> Column:
-        allowed = F.sequence(start + offset - slack, start + offset + slack)
-        in_place = F.exists(allowed, lambda place: F.get(words, place) == posting["word"])
+        in_place = F.exists(template["shifts"], lambda shift: F.get(words, start + offset + shift) == posting["word"])
         return F.when(in_place, posting["idf"]).otherwise(0.0)
 
     def total(values: Column) -> Column:
         return F.aggregate(values, F.lit(0.0), lambda so_far, value: so_far + value)
 
-    first = F.greatest(start - slack, F.lit(0))
-    region = F.concat(F.lit(" "), F.array_join(F.slice(words, first + 1, end + slack - first), " ", "?"), F.lit(" "))
-    verified = let(region, lambda text: F.forall(template["key_phrases"], lambda phrase: text.contains(phrase)))
-    return F.struct(
-        template["label"].alias("label"),
-        F.greatest(start, F.lit(0)).alias("start"),
-        F.least(end, F.size(words)).alias("end"),
-        F.when(verified, total(F.transform(postings, found_idf)) / total(postings["idf"])).alias("score"),
-    )
+    def described(places: Column) -> Column:
+        match = F.struct(
+            F.array_min(places).alias("key_start"),
+            F.array_max(F.zip_with(places, phrases, lambda at, phrase: at + F.size(phrase["words"]))).alias("key_end"),
+            F.size(F.flatten(phrases["words"])).alias("key_words"),
+            (total(F.transform(postings, found_idf)) / total(postings["idf"])).alias("score"),
+            F.greatest(start, F.lit(0)).alias("start"),
+            F.least(start + F.size(postings), F.size(words)).alias("end"),
+            *(template[name].alias(name) for name in ("label", "kind", "reach")),
+        )
+        return F.when(F.forall(places, F.isnotnull), match)
+
+    return let(F.transform(phrases, place_of), described)
+
+
+def _run_to_endings(matches: Column) -> Column:
+    """Extend each opening to the last of its endings within reach. All words up to there then count as key words."""
+
+    def horizon(match: Column) -> Column:
+        return match["key_start"] + match["reach"]
+
+    def extended(match: Column, nearby: Column) -> Column:
+        def ends_it(other: Column) -> Column:
+            follows = (other["key_start"] >= match["key_end"]) & (other["key_start"] < horizon(match))
+            return (other["kind"] == Kind.ENDING.value) & (other["label"] == match["label"]) & follows
+
+        def up_to(end: Column) -> Column:
+            whole = match.withField("end", end).withField("key_end", end)
+            return F.when(end.isNull(), match).otherwise(whole.withField("key_words", end - match["key_start"]))
+
+        return let(F.array_max(F.filter(nearby, ends_it)["key_end"]), up_to)
+
+    return F.filter(_with_neighbours(matches, horizon, extended), lambda match: match["kind"] != Kind.ENDING.value)
+
+
+def _without_outweighed(matches: Column) -> Column:
+    """Drop each notice whose key phrases overlap those of one with more key words, a longer label or a higher score."""
+
+    def weight(match: Column) -> Column:
+        return F.struct(match["key_words"], F.length(match["label"]), match["score"], -match["start"], match["label"])
+
+    def kept(match: Column, nearby: Column) -> Column:
+        def outweighs(other: Column) -> Column:
+            overlaps = (other["key_start"] < match["key_end"]) & (match["key_start"] < other["key_end"])
+            return (other["kind"] == Kind.NOTICE.value) & overlaps & (weight(other) > weight(match))
+
+        return F.when((match["kind"] != Kind.NOTICE.value) | ~F.exists(nearby, outweighs), match)
+
+    return F.array_compact(_with_neighbours(matches, lambda match: match["key_end"], kept))
+
+
+def _with_neighbours(
+    matches: Column, horizon: Callable[[Column], Column], body: Callable[[Column, Column], Column]
+) -> Column:
+    """``body`` of each sorted match and those around it, among which are all that start before either's ``horizon``.
+
+    The neighbourhood is doubled until it is wide enough for the whole document, so the cost is not quadratic.
+    """
+
+    def widened(width: Column, _: Column) -> Column:
+        too_narrow = F.transform(matches, lambda match, at: F.get(matches, at + width)["key_start"] < horizon(match))
+        return F.when(F.array_contains(too_narrow, True), 2 * width).otherwise(width)
+
+    def applied(width: Column) -> Column:
+        def around(at: Column) -> Column:
+            return F.slice(matches, F.greatest(at - width, F.lit(0)) + 1, 2 * width + 1)
+
+        return F.transform(matches, lambda match, at: body(match, around(at)))
+
+    return let(F.aggregate(F.sequence(F.lit(0), F.log2(F.size(matches) + 1).cast("int")), F.lit(1), widened), applied)
+
+
+def _reported(matches: Column, expressions: Column) -> Column:
+    """The matches' public fields, with each tag once for every licence in its expression. Exceptions are left out."""
+
+    def public(match: Column, label: Column) -> Column:
+        return F.struct(label.alias("label"), *(match[name].alias(name) for name in ("start", "end", "score", "kind")))
+
+    def named_by(tag: Column, number: Column) -> Column:
+        labels = F.split(F.regexp_replace(expressions[number], _BESIDE_IDENTIFIERS, ""), _CONJUNCTION)
+        return F.transform(F.array_distinct(F.array_remove(labels, "")), lambda label: public(tag, label))
+
+    others = F.filter(matches, lambda match: match["kind"] != Kind.TAG.value)
+    tagged = F.flatten(F.transform(F.filter(matches, lambda match: match["kind"] == Kind.TAG.value), named_by))
+    return F.concat(F.transform(others, lambda match: public(match, match["label"])), tagged)

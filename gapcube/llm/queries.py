@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from gapcube.llm.decontamination import find_leaks
 from gapcube.llm.html_extraction import extract_main_text, fit_labeller, layout_examples
 from gapcube.llm.lexical_search import build_index, search
-from gapcube.llm.license_templates import MENTIONS
+from gapcube.llm.license_templates import Kind
 from gapcube.llm.licenses import scan_licenses
 from gapcube.llm.mixing import Mix, cycling_weights, plan_mix
 from gapcube.llm.multi_index import nearest_neighbours
@@ -119,8 +119,7 @@ def token_budgets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def license_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document: where it mentions a family of terms, all licence labels found, and the best match's score."""
-    families = [template.label for template in MENTIONS]
-    mentions = F.filter("matches", lambda match: match["label"].isin(families))
+    mentions = F.filter("matches", lambda match: match["kind"] == Kind.MENTION.value)
 
     def labels(matches: Column) -> Column:
         return F.array_join(F.array_sort(F.array_distinct(matches["label"])), ",")

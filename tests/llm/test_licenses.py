@@ -1,16 +1,66 @@
+import math
 import random
 import re
+from collections import Counter
 
 import pytest
 
-from gapcube.llm.license_templates import MENTIONS, NOTICES, Template
+from gapcube.llm.license_catalog import MENTIONS, NOTICES
+from gapcube.llm.license_templates import Template, words_of
 from gapcube.llm.licenses import scan_licenses
 from gapcube.llm.queries import license_labels
-from tests.llm.corpus import documents, odd_rows, ordered, table_rows
+from tests.llm.corpus import documents, odd_rows, ordered, prose, table_rows
 from tests.support import rows_of
 
 PHRASES = {"cc-by": ["cc", "by"], "gpl": ["general", "public", "license"], "reserved": ["all", "rights", "reserved"]}
 
+# The notice that the GNU licences recommend, for a licence's name and version.
+GNU_NOTICE = """This program is free software: you can redistribute it and/or modify it under the terms of the GNU {0}
+    License as published by the Free Software Foundation, either version {1} of the License, or (at your option) any
+    later version. This program is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY. See the GNU
+    {0} License for more details. You should have received a copy of the GNU {0} License along with this program."""
+SECONDARY_LICENSES = """1.12. "Secondary License" means either the GNU General Public License, Version 2.0, the GNU
+    Lesser General Public License, Version 2.1, the GNU Affero General Public License, Version 3.0, or any later
+    versions of those licenses."""
+
+
+def labels_of(spark, texts, *templates) -> list[list[str]]:
+    """The labels of each text's notices and tags."""
+    scanned = scan_licenses(documents(spark, list(enumerate(texts))), *templates)
+    return [labels for _, labels in rows_of(scanned, "doc_id", "filter(matches, m -> m.kind != 'mention').label")]
+
+
+def plain_match(template: Template, words: list[str], start: int, idf) -> tuple | None:
+    """The weight of a template laid over the words from a place, and where its key phrases start and end."""
+
+    def places(phrase: list[str], among) -> list[int]:
+        return [at for at in among if at >= 0 and words[at : at + len(phrase)] == phrase]
+
+    def near(offset: int) -> list[int]:
+        return [start + offset + shift for shift in sorted(range(-template.slack, template.slack + 1), key=abs)]
+
+    keys = [(places(phrase, near(offset)), len(phrase)) for offset, phrase in template.key_phrases()]
+    in_place = [word for offset, word in enumerate(template.words()) if places([word], near(offset))]
+    score, ending = sum(map(idf, in_place)) / sum(map(idf, template.words())), words_of(template.ending)
+    if score < 0.5 or not all(found for found, _ in keys):
+        return None
+    first, last = min(found[0] for found, _ in keys), max(found[0] + size for found, size in keys)
+    ends = [at + len(ending) for at in places(ending, range(last, first + template.reach))]
+    key_words = ends[-1] - first if ends else sum(size for _, size in keys)
+    return (key_words, len(template.label), round(score, 9), -max(start, 0), template.label), first, max([last, *ends])
+
+
+def plain_notices(words: list[str], idf) -> list[tuple]:
+    """Every notice tried at every occurrence of its rarest key word, and then held against every other."""
+    found = []
+    for template in NOTICES:
+        key_words = (pair for offset, phrase in template.key_phrases() for pair in enumerate(phrase, offset))
+        _, anchor, rarest = max((idf(word), at, word) for at, word in key_words)
+        starts = (at - anchor for at, word in enumerate(words) if word == rarest)
+        found += filter(None, (plain_match(template, words, start, idf) for start in starts))
+    best = [own for own, first, last in found if not any(w > own and a < last and first < b for w, a, b in found)]
+    return sorted((label, -start, score) for _, _, score, start, label in best)
+
 
 def plain_scan(text: str | None) -> tuple[int, list[tuple]]:
     lowered = re.sub("[A-Z]", lambda letter: letter[0].lower(), text or "")
@@ -38,16 +88,76 @@ def test_a_notice_may_vary_but_not_in_its_key_phrases(spark):
         "under the GNU General Public License, version 3.": {"gpl-3.0"},
         "MIT License": {"mit"},
         "Ich gehe mit dir under the license": set(),
-        "Licensed under CC BY-NC 4.0. Code: released under the MIT license": {"cc-by-nc", "mit"},
+        "Licensed under CC BY-NC 4.0. Code: released under the MIT license": {"cc-by-nc-4.0", "mit"},
     }
     found = rows_of(scan_licenses(documents(spark, list(enumerate(cases))), NOTICES), "doc_id", "matches.label")
     assert [set(labels) for _, labels in found] == list(cases.values())
 
 
+def test_related_licences_are_told_apart(spark):
+    cases = {
+        GNU_NOTICE.format("General Public", 3): ["gpl-3.0"],
+        GNU_NOTICE.format("Lesser General Public", 3): ["lgpl-3.0"],
+        GNU_NOTICE.format("Lesser General Public", 2.1): ["lgpl-2.1"],
+        GNU_NOTICE.format("Affero General Public", 3): ["agpl-3.0"],
+        "released under the GNU Lesser General Public License": ["lgpl"],
+        "under the GNU General Public License v3.0 or the MIT License": ["gpl-3.0", "mit"],
+        "MIT License or Apache License 2.0": ["mit", "apache-2.0"],
+        SECONDARY_LICENSES: ["mpl-2.0"],
+        "made available under the terms of the Eclipse Public License v1.0 which accompanies this": ["epl-1.0"],
+        "made available under the terms of the Eclipse Public License 2.0 which is available at": ["epl-2.0"],
+        "Distributed under the Boost Software License, Version 1.0. (See accompanying file)": ["bsl-1.0"],
+        "This work is licensed under a Creative Commons Attribution 3.0 Unported License.": ["cc-by-3.0"],
+        "under a Creative Commons Attribution-NonCommercial-ShareAlike 4.0 International License": ["cc-by-nc-sa-4.0"],
+        "Text is available under the Creative Commons Attribution-ShareAlike License 4.0": ["cc-by-sa-4.0"],
+    }
+    assert labels_of(spark, cases) == list(cases.values())
+
+
+def test_a_tag_gives_every_licence_of_its_expression(spark):
+    cases = {
+        "// SPDX-License-Identifier: MIT\nor not": ["mit"],
+        "/* SPDX-License-Identifier: (GPL-2.0-only WITH Linux-syscall-note) OR ISC */": ["gpl-2.0", "isc"],
+        "an spdx license identifier; <!--SPDX-License-Identifier: LGPL-2.1+ AND (Zlib OR LicenseRef-own)-->": [
+            "lgpl-2.1", "zlib", "licenseref-own"
+        ],
+        "SPDX-License-Identifier:\nMIT, xSPDX-License-Identifier: MIT, SPDX-License-Identifiers: MIT": [],
+    }
+    found = labels_of(spark, [*cases, "SPDX-License-Identifier: 0BSD. " * 5000])
+    assert list(map(set, found[:-1])) == list(map(set, cases.values())) and found[-1] == ["0bsd"] * 5000
+
+
+def test_a_whole_text_outweighs_the_licences_that_it_names(spark):
+    # Made-up licence texts; the first only opens and ends like a real one.
+    chance, naming = random.Random(1), "under the GNU General Public License, version 3"
+    terms = f"{prose(chance, 900)} {naming} {prose(chance, 900)}"
+    opening = f"Mozilla Public License Version 2.0\n====\n1. Definitions {terms}"
+    whole = f"{opening} as defined by the Mozilla Public License, v. 2.0."
+    own = f"The Gull Licence. {terms}"
+    found = labels_of(spark, [f"{whole} MIT License {whole}", opening, own], [*NOTICES, Template.of_text("gull", own)])
+    assert found == [["mpl-2.0", "mit", "mpl-2.0"], ["mpl-2.0", "gpl-3.0"], ["gull"]]
+
+
+def test_notices_equal_a_scan_without_an_index(spark):
+    # Made-up documents: wordings of the catalogue that run into each other, with words left out and put in.
+    chance = random.Random(11)
+
+    def garbled(template: Template) -> str:
+        words = f"{template.wording} {chance.choice(NOTICES).wording} {template.ending}".split()
+        return " ".join(chance.choices([word, "", f"{word} {prose(chance, 2)}"], [30, 1, 1])[0] for word in words)
+
+    texts = [" ".join(map(garbled, chance.choices(NOTICES, k=chance.randint(0, 3)))) for _ in range(80)]
+    holders = Counter(word for text in texts for word in set(words_of(text)))
+    expected = [plain_notices(words_of(text), lambda word: 1 + math.log(81 / (holders[word] + 1))) for text in texts]
+    scanned = rows_of(scan_licenses(documents(spark, list(enumerate(texts))), NOTICES), "doc_id", "matches")
+    assert [sorted((m.label, m.start, round(m.score, 9)) for m in matches) for _, matches in scanned] == expected
+    assert len({label for found in expected for label, *_ in found}) > 40
+
+
 def test_every_template_matches_its_own_wording_in_full(spark):
     rows = [(number, f"Two words {template.wording}") for number, template in enumerate(NOTICES)]
     for number, _, matches in scan_licenses(documents(spark, rows)).collect():
-        assert (NOTICES[number].label, 2, 2 + len(NOTICES[number].words()), 1.0) in map(tuple, matches)
+        assert (NOTICES[number].label, 2, 2 + len(NOTICES[number].words()), 1.0, "notice") in map(tuple, matches)
 
 
 def test_a_missing_word_costs_by_its_rarity_in_the_corpus(spark):
