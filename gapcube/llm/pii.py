@@ -19,6 +19,28 @@ CONTEXT_CHARS = 40
 SUPPORT, DOUBT = 0.3, 0.2
 DOUBTING_WORDS = "example|sample|dummy|fake|test|version|isbn|serial|order|invoice|tracking"
 
+# The countries of the IBAN registry, by the length of their account numbers.
+IBAN_COUNTRIES = {
+    15: "NO",
+    16: "BE",
+    18: "DK FI FK FO GL NL SD",
+    19: "MK SI",
+    20: "AT BA EE KZ LT LU MN XK",
+    21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA",
+    23: "AE GI IL IQ OM SO TL",
+    24: "AD CZ ES MD PK RO SA SE SK TN VG",
+    25: "LY PT ST",
+    26: "IS TR",
+    27: "BI DJ FR GR IT MC MR SM",
+    28: "AL AZ BY CY DO GT HN HU LB NI PL SV",
+    29: "BR EG PS QA UA",
+    30: "JO KW MU YE",
+    31: "MT SC",
+    32: "LC",
+    33: "RU",
+}
+
 
 @dataclass(frozen=True)
 class Recogniser:
@@ -77,6 +99,17 @@ def _standing_alone(number: str) -> str:
     return rf"(?=[0-9(])(?<![\w+])(?<![0-9)][ .-]){number}(?!\w|[ .-][0-9])"
 
 
+def _iban_pattern() -> str:
+    """An account number ends at its country's length, whatever follows. An unlisted country may have any length."""
+
+    def after(countries: str) -> str:
+        return f"(?:{'|'.join(countries.split())}).."
+
+    lengths = [f"(?<={after(countries)})(?: ?[A-Z0-9]){{{length - 4}}}" for length, countries in IBAN_COUNTRIES.items()]
+    unlisted = f"(?<!{after(' '.join(IBAN_COUNTRIES.values()))})" + "(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?"
+    return rf"[A-Z](?<!\w.)[A-Z][0-9]{{2}}(?:{'|'.join([*lengths, unlisted])})(?!\w)"
+
+
 # Kinds that their form alone gives away: no context pushes them below the default threshold. The look-behinds
 # and possessive loops change no match; they keep the time linear and the stack flat on very long runs.
 EVIDENT = (
@@ -95,13 +128,7 @@ EVIDENT = (
 
 # Further kinds. A score below the default threshold means that the span counts only beside a context word.
 FURTHER = (
-    Recogniser(
-        "iban",
-        r"[A-Z](?<!\w.)[A-Z][0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?(?!\w)",
-        passes_mod97,
-        0.85,
-        "iban|account|bank|transfer|konto",
-    ),
+    Recogniser("iban", _iban_pattern(), passes_mod97, 0.85, "iban|account|bank|transfer|konto"),
     Recogniser(
         "short_card",
         _standing_alone(r"[34](?:[ -]?[0-9]){12,14}"),
@@ -149,7 +176,8 @@ def find_pii(
 ) -> DataFrame:
     """For every row, its ``doc_id`` and the :func:`pii_spans` of its whole ``text`` as ``spans``.
 
-    Null and empty texts have no spans. Repeated rows and rows without an id each get a row.
+    Null and empty texts have no spans. Repeated rows and rows without an id each get a row, and an empty table
+    gives none. A very long text is searched whole, so a few copies of it must fit an executor's heap.
     """
     return docs.select("doc_id", pii_spans(whole_text(), recognisers, min_score).alias("spans"))
 

@@ -50,6 +50,10 @@ def test_checksums_confirm_and_context_decides(spark):
     cases = {
         "IBAN GB82 WEST 1234 5698 7654 32.": [("iban", 5, 32, 1.0)],
         "DE89370400440532013000, DE89370400440532013001": [("iban", 0, 22, 0.85)],
+        "BE68 5390 0754 7034 BIC GEBABEBB": [("iban", 0, 19, 0.85)],
+        "ES91 2100 0418 4502 0005 1332 EUR 20": [("iban", 0, 29, 0.85)],
+        "NO93 8601 1117 947 NL91 ABNA 0417 1643 00 2024": [("iban", 0, 18, 0.85), ("iban", 19, 41, 0.85)],
+        "BE68 5390 0754 70345, BE68 5390 0754": [],
         "amex 3782 822463 10005": [("short_card", 5, 22, 0.85)],
         "order 378282246310005": [],
         "SSN: 078-05-1120": [("ssn", 5, 16, 0.7)],
