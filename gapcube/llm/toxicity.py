@@ -16,11 +16,12 @@ from pyspark.ml.regression import IsotonicRegression, IsotonicRegressionModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from gapcube.errors import ModelSizeError
 from gapcube.llm.batches import block_slices, text_blocks
 from gapcube.llm.columns import whole_text
 from gapcube.llm.sampling import seeded_sample
 from gapcube.llm.toxicity_features import SEED_WORDS, STRENGTH_TIERS, Lexicon, Words, features
-from gapcube.scratch import materialize
+from gapcube.scratch import materialize, materialize_counting, release
 from gapcube.session import small_frame
 
 # Fold 0 calibrates and the others grow the trees. Estimate number FOLDS of the lexicon leaves out no fold.
@@ -35,6 +36,9 @@ BOOSTING = {"maxIter": 20, "stepSize": 0.2, "maxDepth": 2, "minInstancesPerNode"
 CLEAN_WEIGHT, DOUBT = 2, 3
 USES_PER_DOCUMENT, SEED_USES = 3, 10
 
+# The lexicon goes to every task, where so many terms take about 120 MB.
+MAX_LEXICON_TERMS = 1 << 21
+
 # Rows that the trees have seen count less in the calibration, but steady it where fold 0 has few rows.
 SEEN_ROW_WEIGHT = 0.25
 
@@ -54,7 +58,8 @@ class ToxicityModel:
     def score(self, docs: DataFrame) -> DataFrame:
         """For every row, its ``doc_id`` and a ``score`` from 0 to 1 that depends on the whole ``text`` alone.
 
-        A null text is scored as the empty one. Repeated rows and rows without an id each get a row.
+        A null text is scored as the empty one. Repeated rows and rows without an id each get a row, and an empty
+        table gives none. A very long text is read whole, with about 17 times its size in memory.
         """
         return self._scored(docs, F.col("doc_id")).select(F.col("carried").alias("doc_id"), "score")
 
@@ -71,47 +76,56 @@ class ToxicityModel:
         return calibrated.select("carried", score.alias("score"))
 
 
-def fit_toxicity(
-    docs: DataFrame, labels: DataFrame, max_rows: int = 50_000, lexicon_terms: int = 50_000, seed: int = 42
-) -> ToxicityModel:
+def fit_toxicity(docs: DataFrame, labels: DataFrame, max_rows: int = 50_000, seed: int = 42) -> ToxicityModel:
     """Fit on a seeded sample of at most ``max_rows`` of the documents that ``labels`` marks as ``toxic`` or not.
 
-    The lexicon keeps its ``lexicon_terms`` strongest terms. Labels that are null or lack a ``doc_id`` are ignored.
-    Equal texts count once, and as toxic if any of their labels says so.
+    Labels that are null or lack a ``doc_id`` are ignored. Equal texts count once, and as toxic if any of their labels
+    says so.
     """
-    examples = materialize(_examples(docs, labels, max_rows, seed))
+    examples = _examples(docs, labels, max_rows, seed)
     rows, base_rate, classes = examples.selectExpr(
         "count(*)", "coalesce(avg(label), 0)", "count(DISTINCT label) FILTER (WHERE fold > 0)"
     ).first()
     if classes < 2:
         return ToxicityModel(base_rate)
-    lexicon = _learn_lexicon(examples, lexicon_terms)
+    lexicon = learn_lexicon(examples)
     out_of_fold = _describer(lexicon)(F.col("text"), F.col("fold"))
     described = materialize(examples.select("digest", "label", "fold", out_of_fold))
     # A fixed order makes the trees independent of how the documents were partitioned.
     growing = described.where("fold > 0").repartition(rows // ROWS_PER_TRAINING_TASK + 1).sortWithinPartitions("digest")
     trees = GBTClassifier(**BOOSTING, maxBins=128, seed=seed).fit(growing)
+    calibration = calibrate(_with_probability(trees, described))
+    release(examples, described)
+    return ToxicityModel(base_rate, lexicon, trees, calibration)
+
+
+def calibrate(judged: DataFrame) -> IsotonicRegressionModel:
+    """The rising function of the trees' ``probability`` that fits the ``label`` best. Rows of ``fold`` 0 count most."""
     weight = F.when(F.col("fold") == 0, 1.0).otherwise(SEEN_ROW_WEIGHT)
     # Most rows tie at the lowest probability, so ties are pooled before the regression sorts them.
     pooled = [F.sum(weight).alias("weight"), (F.sum(weight * F.col("label")) / F.sum(weight)).alias("label")]
-    judged = _with_probability(trees, described).groupBy("probability").agg(*pooled)
     calibration = IsotonicRegression(featuresCol="probability", weightCol="weight", predictionCol="calibrated")
-    return ToxicityModel(base_rate, lexicon, trees, calibration.fit(judged))
+    return calibration.fit(judged.groupBy("probability").agg(*pooled))
 
 
 def _examples(docs: DataFrame, labels: DataFrame, max_rows: int, seed: int) -> DataFrame:
     """The labels are sampled first, which bounds their broadcast and leaves the other documents where they are."""
     marked = labels.where("doc_id IS NOT NULL AND toxic IS NOT NULL").groupBy("doc_id")
     known = marked.agg(F.expr("max(double(int(toxic) > 0)) AS label"))
-    sampled = F.broadcast(seeded_sample(known, ["doc_id"], max_rows, seed))
-    labelled = docs.select("doc_id", whole_text().alias("text")).join(sampled, "doc_id")
+    sampled = seeded_sample(known, ["doc_id"], max_rows, seed)
+    labelled = docs.select("doc_id", whole_text().alias("text")).join(F.broadcast(sampled), "doc_id")
     distinct = labelled.groupBy("text").agg(F.max("label").alias("label"))
     digest = F.xxhash64("text", F.lit(seed))
-    return distinct.withColumns({"digest": digest, "fold": F.pmod(digest, F.lit(FOLDS)).cast("int")})
+    examples = materialize(distinct.withColumns({"digest": digest, "fold": F.pmod(digest, F.lit(FOLDS)).cast("int")}))
+    release(sampled)
+    return examples
 
 
-def _learn_lexicon(examples: DataFrame, size: int) -> Lexicon:
-    """Estimate every term's strength once without each fold, and once from all."""
+def learn_lexicon(examples: DataFrame) -> Lexicon:
+    """From rows of ``text``, ``label`` and ``fold``, every term's strength once without each fold, and once from all.
+
+    No term is cut. A lexicon that is too large to send to the tasks raises instead, before it is collected.
+    """
     tallies = [f"{label}_{fold}" for label in ("clean", "toxic") for fold in range(FOLDS)]
 
     def count_uses(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -138,7 +152,11 @@ def _learn_lexicon(examples: DataFrame, size: int) -> Lexicon:
 
     estimated = counted.groupBy("term").agg(*(strength(fold).alias(f"strength_{fold}") for fold in range(FOLDS + 1)))
     greatest = F.greatest(*estimated.columns[1:])
-    terms, *strengths = estimated.where(greatest > 0).orderBy(greatest.desc(), "term").limit(size).toArrow().columns
+    listed, size = materialize_counting(estimated.where(greatest > 0))
+    if size > MAX_LEXICON_TERMS:
+        raise ModelSizeError(f"the labels give a lexicon of {size} terms; fit on fewer rows")
+    terms, *strengths = listed.toArrow().columns
+    release(listed)
     return Lexicon(terms.combine_chunks().cast(pa.string()), np.array([column.to_numpy() for column in strengths]))
 
 

@@ -2,14 +2,18 @@
 
 import random
 import zlib
+from collections import Counter
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
+from gapcube.errors import ModelSizeError
+from gapcube.llm import toxicity
 from gapcube.llm.queries import toxicity_scores
-from gapcube.llm.toxicity import fit_toxicity
-from gapcube.llm.toxicity_features import Lexicon, features
+from gapcube.llm.toxicity import calibrate, fit_toxicity, learn_lexicon
+from gapcube.llm.toxicity_features import SEED_WORDS, Lexicon, features
 from gapcube.session import small_frame
 from tests.llm.corpus import documents, odd_rows, ordered, prose, table_rows
 from tests.support import rows_of
@@ -44,6 +48,43 @@ def test_features_are_as_counted_by_hand():
     assert (found["capitals"][0], found["exclamations"][0]) == (3 / 18, 1 / 26)
 
 
+def test_the_lexicon_is_whole_and_equals_a_plain_count(spark, monkeypatch):
+    chance = random.Random(15)
+    rows = [(example(chance, number % 3 == 0), float(number % 3 == 0), number % 5) for number in range(200)]
+    rare = list(map("a".join, product("bcdfghjkl", repeat=5)))
+    rows += [(" ".join(rare * 2), 1.0, fold) for fold in (1, 2)]
+    uses = {(label, fold): Counter() for label in (0, 1) for fold in range(5)}
+    for text, label, fold in rows:
+        terms = Counter(term for word in text.split() for term in (word, f"{word[:5]} -"))
+        uses[label, fold].update({term: min(count, 3) for term, count in terms.items()})
+    expected = {}
+    for left_out in range(6):
+        folds = [fold for fold in range(5) if fold != left_out]
+        clean, toxic = (sum((uses[label, fold] for fold in folds), Counter()) for label in (0, 1))
+        for term, count in (toxic + Counter(SEED_WORDS * 10)).items():
+            if count > 3 and (strength := count / (count + 2 * clean[term] + 3)) >= 0.3:
+                expected.setdefault(term, [0.0] * 6)[left_out] = strength
+    examples = small_frame(spark, rows, "text string, label double, fold int")
+    lexicon = learn_lexicon(examples)
+    assert dict(zip(lexicon.terms.to_pylist(), lexicon.strengths.T.tolist())) == expected and set(rare) < set(expected)
+    monkeypatch.setattr(toxicity, "MAX_LEXICON_TERMS", len(expected) - 1)
+    with pytest.raises(ModelSizeError):
+        learn_lexicon(examples)
+
+
+def test_the_calibration_equals_the_max_min_formula_of_isotonic_regression(spark):
+    chance, steps = random.Random(16), [number / 12 for number in range(12)]
+    rows = [(step, float(chance.random() < step), chance.randrange(5)) for step in steps * 9]
+
+    def mean(low: float, high: float) -> float:
+        labels, weights = zip(*((label, 1 if fold == 0 else 0.25) for step, label, fold in rows if low <= step <= high))
+        return np.average(labels, weights=weights)
+
+    expected = [max(min(mean(low, high) for high in steps[at:]) for low in steps[: at + 1]) for at in range(12)]
+    calibration = calibrate(small_frame(spark, rows, "probability double, label double, fold int").repartition(3))
+    assert list(map(calibration.predict, steps)) == pytest.approx(expected) and len(set(expected)) < 12
+
+
 def test_learned_words_are_caught_in_disguise_and_odd_rows_stay(spark, model):
     chance = random.Random(13)
     toxic = [(1, example(chance, True)), (2, f"{prose(chance, 20)} SN0RGL3 d.r.i.b.b.e.t quoooxit!")]
