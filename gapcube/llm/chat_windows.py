@@ -82,9 +82,9 @@ def chat_windows(
     - ``conv_id`` and ``window_no``, from 0; a conversation's windows come out next to each other and in order;
     - ``n_repeated``: how many of its first turns an earlier window has had;
     - ``text`` and ``loss_spans``, the code points of the texts of its own target turns, with exclusive ends;
-    - ``input_ids`` and ``loss_mask``: the same in tokens. Marks and texts are encoded apart, so no token straddles both;
+    - ``input_ids`` and ``loss_mask``: the same in tokens. No token straddles a mark and a text;
     - ``over_budget``: a turn is never cut or dropped, so one that does not fit beside the system turn gets a window
-      that is too long. Such a text needs about forty times its size in memory.
+      that is too long. Encoding such a text takes about 12 times its size in memory.
 
     The latest system turn is retained, unless it fills the budget by itself. Rows count in the order of ``turn``, null
     first, then of role and text, and repeated rows are repeated turns. A null role or text is empty. Rows without a
@@ -104,7 +104,8 @@ def chat_windows(
 
     role, text = F.col("role"), F.col("text")
     return (
-        turns.select(F.col("conv_id").cast("long"), "turn", whole_text("role").alias("role"), whole_text().alias("text"))
+        turns.select(F.col("conv_id").cast("long"), "turn", "role", "text")
+        .withColumns({"role": whole_text("role"), "text": whole_text()})
         .repartition("conv_id")
         .sortWithinPartitions("conv_id", "turn", "role", "text")
         .select(

@@ -2,7 +2,7 @@
 
 The index is cut by document into shards of bounded size, so a term that every document holds is no hot key, and
 building it shuffles nothing. It does not depend on the queries, and can be stored and searched many times. A search
-joins its terms to their lists, lets :mod:`gapcube.llm.nra` find each shard's best documents, and keeps the best of those.
+joins its terms to their lists, lets :mod:`gapcube.llm.nra` find each shard's best documents, and merges those.
 
 A term is a run of ASCII letters, digits and characters beyond ASCII, with only A to Z lower-cased.
 """
@@ -57,7 +57,7 @@ def build_index(docs: DataFrame, scoring: Bm25 = Bm25(), shard_bytes: int = SHAR
 
     Null and empty texts have no terms and count in no statistic. Every other row is a document of its own, also one
     that is repeated or lacks a ``doc_id``. An empty table gives an empty index. A text is never cut, and a task needs
-    about twenty times the size of its shard's text, or of one longer text, in memory.
+    about 11 times the size of its shard's text, or of one longer text, in memory.
     """
     texts = docs.select(F.col("doc_id").cast("long"), whole_text().alias("text"))
 
@@ -90,8 +90,8 @@ def search(index: DataFrame, queries: DataFrame, k: int = 50, block_size: int =
     def terms(texts: pa.Array) -> pa.Array:
         return terms_of(texts).cast(pa.list_(pa.string()))
 
-    listed = queries.select(F.col("query_id").cast("long"), F.array_append(terms(whole_text()), DIRECTORY).alias("terms"))
-    distinct = listed.select("query_id", F.explode("terms").alias("term")).distinct()
+    listed = queries.select(F.col("query_id").cast("long"), terms(whole_text()).alias("terms"))
+    distinct = listed.select("query_id", F.explode(F.array_append("terms", DIRECTORY)).alias("term")).distinct()
     asked, n_asked, n_queries = materialize_counting(distinct, "true", f"term = '{DIRECTORY}'")
     block = F.pmod(F.xxhash64("query_id"), F.lit(math.ceil((n_asked + k * n_queries) / block_size) or 1))
     askers = asked.groupBy("term", block.alias("block")).agg(F.collect_list(F.struct("query_id")).alias("askers"))

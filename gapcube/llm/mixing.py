@@ -85,7 +85,8 @@ def plan_mix(
 
     A null source is a source, and a null text has no words; a source without words gets nothing. Rows equal in
     id and text share a draw and are taken alike, as one document of their joint size. The result does not
-    depend on the order or partitioning of the rows.
+    depend on the order or partitioning of the rows, and an empty table gives an empty mix. A very long text is only
+    measured, with about twenty times its size of executor heap.
     """
     size = F.regexp_count(whole_text(), F.lit(r"[^\x20\x09-\x0D]+")).cast("long")
     drawn = docs.select("doc_id", "source", size.alias("size"), _draw(seed).alias("draw"))

@@ -3,7 +3,7 @@
 Texts are replaced by digests where they are read, and a node is named by a 128-bit hash chained along its turns.
 Identical conversations collapse into one weighted sequence before any prefix is counted. A sequence is a leaf unless an
 anti join finds it among the proper prefixes. Every figure of a node is then a sum or minimum over the sequences through
-it, so an opening that a third of all conversations share is reduced in the tasks that hold them, at any depth in one pass.
+it, so an opening that a third of all conversations share is reduced in the tasks that hold them.
 """
 
 import hashlib

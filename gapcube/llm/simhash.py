@@ -90,6 +90,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 3, radius: int = 3) ->
     Documents are linked if their fingerprints differ in at most ``radius`` bits, and a group is all that such
     links reach. Null and empty texts have the fingerprint zero and so form a group. Repeated rows each get a
     row. A row without an id links like any other; ``component_id`` is null only if no row of the group has one.
+    An empty table gives no rows. A very long text is hashed whole, with about 25 times its size in memory.
     """
     return _grouped(docs, shingle_words, radius).selectExpr("doc_id", "fingerprint", "leader.doc_id AS component_id")
 

@@ -115,7 +115,8 @@ def prefix_token_counts(docs: DataFrame, model_path: str) -> DataFrame:
 
     Entry i of the table is the number of tokens that SentencePiece gives the first i characters, without begin
     or end tokens. Null and empty texts have the table ``[0]``. Repeated rows and rows without an id each get a
-    row. The model is read here and travels with the job; its vocabulary bounds its size.
+    row, and an empty table gives none. A very long text is counted whole, with about 20 times its size in memory.
+    The model is read here and travels with the job; its vocabulary bounds its size.
     """
     model = Path(model_path).read_bytes()
     PrefixCounter(model).check()

@@ -44,7 +44,8 @@ def write_token_files(
     reach from every executor. By default Spark chooses the number of parts, as for any shuffle.
 
     A null or empty text is just the end id. Repeated rows are written as often as they occur, equal ids are
-    ordered by a hash of the text, and null ids come last. An empty table gives an empty manifest.
+    ordered by a hash of the text, and null ids come last. An empty table gives an empty manifest. A very long text is
+    encoded whole, with about 12 times its size in memory.
     """
     spark = docs.sparkSession
     definition = Path(tokenizer_path).read_text(encoding="utf-8")

@@ -14,7 +14,7 @@ from tests.llm.corpus import TURN, documents, prose
 from tests.support import rows_of
 
 VOCABULARY = "byte_bpe_50k.json"
-HOSTILE = ["\\", "#", "##", "### ", "</turn>", "</turn", ">\n", ":\n", "<|im_end|>", "<|im_start|>", "<|endoftext|>", "$1"]
+HOSTILE = ["\\", "#", "##", "### ", "</turn>", "</turn", ">\n", ":\n", "$1", "<|endoftext|>", *CHATML.controls]
 
 
 def spans_of(roles: str, sizes: list[int], budget: Budget) -> list[tuple[str, str]]:
@@ -37,7 +37,7 @@ def spans_of(roles: str, sizes: list[int], budget: Budget) -> list[tuple[str, st
         ("sua", [50, 2, 2], Budget(10), [("", "0"), ("", "12")]),
         ("suasuaua", [2] * 8, Budget(8, 0, 0), [("", "012"), ("0", "345"), ("3", "67")]),
     ],
-    ids=["fits", "history turns", "history tokens", "history yields", "long turn", "long system turn", "new system turn"],
+    ids=["fits", "history turns", "history tokens", "history yields", "long turn", "long system", "new system"],
 )
 def test_spans_worked_out_by_hand(roles, sizes, budget, expected):
     assert spans_of(roles, sizes, budget) == expected

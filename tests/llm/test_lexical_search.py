@@ -35,7 +35,7 @@ def plain_search(docs, queries, k: int, k1: int = 20, b: int = 50) -> list[tuple
         scored = []
         for doc_id, counts in counted:
             norm = 100 - b + b * counts.total() * n_docs // n_terms
-            weights = {term: int(1000 * math.log((2 * n_docs + 2) / (2 * df[term] + 1))) for term in terms & set(counts)}
+            weights = {t: int(1000 * math.log((2 * n_docs + 2) / (2 * df[t] + 1))) for t in terms & set(counts)}
             score = sum(w * (10**9 * counts[t] // (1000 * counts[t] + k1 * norm)) for t, w in weights.items())
             scored += [(-score, doc_id is None, doc_id)] * (score > 0)
         rows += [(query_id, rank, doc_id, -score) for rank, (score, _, doc_id) in enumerate(sorted(scored)[:k], 1)]

@@ -4,8 +4,10 @@ import random
 from collections import Counter
 from itertools import accumulate
 
+from tokenizers import Tokenizer
+
 import corpus_pipeline
-from gapcube.llm.queries import read_table
+from gapcube.llm.queries import read_table, tokenizer_file
 from gapcube.scratch import materialize
 from gapcube.session import small_frame
 from tests.llm.corpus import documents, prose
@@ -44,5 +46,14 @@ def test_each_stage_removes_its_own_documents_and_no_others(spark, tmp_path):
     assert [row.start for row in stored] == list(accumulate((row.n_tokens for row in stored[:-1]), initial=0))
 
 
+def test_very_long_texts_are_judged_to_their_ends(spark, tmp_path):
+    chance = random.Random(15)
+    clean, leaking = prose(chance, 400_000), f"{prose(chance, 400_000)} {QUESTION}"
+    rows = [(1, clean, "a"), (2, clean, "a"), (3, leaking, "a")]
+    stored = corpus_pipeline.run(spark, write_corpus(spark, tmp_path, rows, [(1, 0)])).collect()
+    ids = Tokenizer.from_file(tokenizer_file("byte_bpe_50k.json")).encode(clean, add_special_tokens=False).ids
+    assert {(row.doc_id, row.n_tokens) for row in stored} == {(1, len(ids) + 1)}
+
+
 def test_an_empty_corpus_passes_every_stage(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_corpus(spark, tmp_path, [], [])).collect() == []
