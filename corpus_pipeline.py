@@ -1,38 +1,57 @@
 """From raw documents to token files: drop toxic, near-duplicate and contaminated documents, mix, and encode.
 
-Every stage takes ``(spark, docs, sf_dir)``. All but the last return rows with the columns of ``docs``.
+Every stage takes ``(spark, docs, sf_dir)``. All but the last return rows with the columns of ``docs``, whatever these
+are called. Each reads texts to their ends, however long, and gives no rows for an empty table.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from gapcube.llm.decontamination import drop_contaminated
 from gapcube.llm.queries import TOXIC_FROM, read_table, standard_mix, stored_tokens, toxicity_model
 from gapcube.llm.simhash import drop_near_duplicates
-from gapcube.scratch import materialize, release
+from gapcube.scratch import materialize_from, release
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Learn from the documents that the table ``labels`` marks, and drop all that score as toxic."""
+    """Learn from the documents that the table ``labels`` marks, and drop all that score as toxic.
+
+    A null text is scored as the empty one, and repeated rows go or stay together. Without labels nothing is dropped.
+    """
     return toxicity_model(docs, sf_dir).drop_toxic(docs, TOXIC_FROM)
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each SimHash group."""
+    """Keep the document with the smallest id of each SimHash group.
+
+    Null and empty texts form one group. Of repeated rows one stays, and a row without an id comes last in its group.
+    """
     return drop_near_duplicates(docs, shingle_words=3, radius=3)
 
 
 def remove_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold an item of the table ``benchmark``."""
+    """Drop the documents that hold an item of the table ``benchmark``.
+
+    Null and empty texts stay, and repeated rows go or stay together. Items of under five characters, such as "yes",
+    drop nothing; a warning counts them, and :func:`gapcube.llm.decontamination.skipped_items` lists them.
+    """
     return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat or leave out documents until each source has its share. Repeats keep their id."""
+    """Repeat or leave out documents until each source has its share. Repeats keep their id.
+
+    A null source is a source, and a null text has no words. Rows that are equal in id and text are taken alike.
+    """
     return standard_mix(docs).documents()
 
 
 def write_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Write the token files, and return each document's start, length and checksum as read back from them."""
+    """Write the token files, and return each document's start, length and checksum as read back from them.
+
+    A null or empty text is just the end id. Repeated rows are each written, and rows without an id come last.
+    """
     return stored_tokens(docs)
 
 
@@ -49,6 +68,6 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Take the table ``documents`` through all stages. Each result is stored as Parquet until the next has read it."""
     docs = read_table(spark, sf_dir, "documents")
     for _, stage in STAGES:
-        earlier, docs = docs, materialize(stage(spark, docs, sf_dir))
+        earlier, docs = docs, materialize_from(partial(stage, spark, docs, sf_dir))
         release(earlier)
     return docs
