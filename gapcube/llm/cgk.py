@@ -99,8 +99,9 @@ class WindowIndex:
         self._reach = int((lengths + self._allowed)[crowded.owners].max(initial=0)) + 1
 
         # How far the next piece lies. An item's last piece stands in for its own successor, and so does a crowded
-        # piece that its many items go on from differently.
-        gaps = np.maximum(np.diff(self._skips, append=0), 0) * ~(is_crowded & np.roll(shared_chars < opening_chars, -1))
+        # piece that very many items go on from differently.
+        branches = is_crowded & (sharers[kinds] > HOT_PIECES) & np.roll(shared_chars < opening_chars, -1)
+        gaps = np.maximum(np.diff(self._skips, append=0), 0) * ~branches
         self._shift = np.uint64(64 - (64 * len(starts)).bit_length())
         self._gates = {
             chars: self._gate(symbols, starts, gaps, chars, opening_chars == chars)
