@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from gapcube.llm.batches import block_slices, release_memory
 from gapcube.llm.cgk import Folding, WindowIndex, code_points
 from gapcube.llm.columns import whole_text
-from gapcube.llm.short_items import PUNCTUATION, SHORT_ITEM_CHARS, tokenized
+from gapcube.llm.short_items import SHORT_ITEM_CHARS, tokenized
 from gapcube.scratch import materialize, materialize_counting, release
 
 log = logging.getLogger(__name__)
@@ -28,9 +28,6 @@ log = logging.getLogger(__name__)
 # Items such as "yes", "n/a" or a year occur everywhere, so by default no document is dropped for them.
 DROPPING_MIN_CHARS = 5
 
-# White space and sentence punctuation, which give an item nothing to be recognised by.
-_FILLER = r"[\s\p{Z}" + PUNCTUATION + "]"
-
 # Lengths of the opening and numbers of walks, from the cheapest setting to the most thorough.
 EFFORTS = ((12, 8), (10, 8), (10, 16), (9, 16), (8, 16), (8, 32), (6, 32), (4, 64))
 RECALL_TRIALS = 400
@@ -137,7 +134,11 @@ def effort_for_recall(items: Sequence[str], max_edit_rate: float, recall: float,
 
 
 def _telling_chars() -> Column:
-    return F.length(F.regexp_replace(whole_text(), _FILLER, ""))
+    @F.arrow_udf("int")
+    def count(texts: pa.Array) -> pa.Array:
+        return pa.array([len(tokenized(text).replace(" ", "")) for text in texts.to_pylist()], pa.int32())
+
+    return count(whole_text())
 
 
 def _random_places(length: int, edits: int, chance: random.Random) -> list[int]:
@@ -214,8 +215,7 @@ class _SliceIndex:
         for text, item_id in items:
             folded = folding.text(text)
             form = tokenized(text) if len(folded) < SHORT_ITEM_CHARS else folded
-            if form:
-                forms[form != folded].append((form, item_id))
+            forms[form != folded].append((form, item_id))
         self._indexes = []
         for is_tokenized, own in forms.items():
             if texts := [form for form, _ in own]:

@@ -8,7 +8,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark import Broadcast
 
-from gapcube.llm import shared_text
+from gapcube.llm import cgk, shared_text
 from gapcube.llm.cgk import Folding, WindowIndex, code_points
 from gapcube.llm.decontamination import drop_contaminated, effort_for_recall, find_leaks, skipped_items
 from gapcube.llm.edit_distance import edits_between, edits_within
@@ -121,7 +121,7 @@ def test_short_items_are_matched_as_whole_words_with_their_symbols(spark):
 
 def test_every_item_is_searched_at_the_edit_rate_or_reported_as_skipped(spark, caplog):
     # The items and their misspelt copies are made up for the test.
-    items = ["speed of light", "Canberra", "Ag2SO4", "New York", "x^2+y^2=z^2", "B", None, " ?! "]
+    items = ["speed of light", "Canberra", "Ag2SO4", "New York", "x^2+y^2=z^2", "B", None, " ？… "]
     held = {
         "the speed of lignt": [(0, 1)],
         "peed-of-light travel": [(0, 1)],
@@ -134,7 +134,7 @@ def test_every_item_is_searched_at_the_edit_rate_or_reported_as_skipped(spark, c
     expected = [(doc_id, *leak) for doc_id, leaks in enumerate(held.values()) for leak in leaks]
     assert rows_of(find_leaks(docs, benchmark), "doc_id", "item_id", "edits") == expected
     assert rows_of(drop_contaminated(docs, benchmark), "doc_id") == [(2,), (5,)] and "3 distinct" in caplog.text
-    assert rows_of(skipped_items(benchmark)) == [(5, "B", 1), (6, None, 0), (7, " ?! ", 0)]
+    assert rows_of(skipped_items(benchmark)) == [(5, "B", 1), (6, None, 0), (7, " ？… ", 0)]
     assert rows_of(skipped_items(benchmark, min_chars=1), "item_id") == [(6,), (7,)]
 
 
@@ -165,6 +165,7 @@ def test_splitting_shared_text_loses_no_copy(monkeypatch, seed):
     monkeypatch.setattr(WindowIndex, "_keys", lambda self, symbols, starts, openings, size: openings[:, None])
     for name, value in {"MANY_HITS": 4, "PLACES_PER_STEP": 700, "POSTINGS_PER_STEP": 30}.items():
         monkeypatch.setattr(shared_text, name, value)
+    monkeypatch.setattr(cgk, "HOT_PIECES", 5)
     chance, rate = random.Random(seed), [0, 0.05, 0.1, 0.1, 0.2, 0.3][seed]
     frames = [PREAMBLE[:50] + " {}", "{} " + PREAMBLE[50:], "0 " * 30 + "{}" + " 0" * 5]
     items = [chance.choice(frames).format(prose(chance, chance.choice([1, 2, 5, 12, 20]))) for _ in range(36)]
