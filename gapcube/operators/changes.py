@@ -6,7 +6,7 @@ order of the edits themselves ever decides anything.
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gapcube.functions.collections import sorted_set
@@ -29,12 +29,13 @@ def as_profiles(changes: DataFrame) -> DataFrame:
     return cleaned.withColumn("sitelink_count", F.size("sitelinks"))
 
 
-def newest_revisions(changes: DataFrame) -> DataFrame:
+def newest_revisions(changes: DataFrame, **aggregates: Column) -> DataFrame:
     """Each person's revision with the greatest ``edited_at``, then the greatest ``revision_id``.
 
     This is one aggregate, so a much-edited person is reduced before the shuffle and a stream keeps
-    one row of state per person.
+    one row of state per person. The columns named in ``aggregates`` are given by those instead.
     """
-    others = [column for column in changes.columns if column not in ("qid", "edited_at", "revision_id")]
+    others = [column for column in changes.columns if column not in ("qid", "edited_at", "revision_id", *aggregates)]
     newest = F.max(F.struct("edited_at", "revision_id", *others))
-    return changes.groupBy("qid").agg(newest.alias("newest")).select("qid", "newest.*")
+    further = (aggregate.alias(name) for name, aggregate in aggregates.items())
+    return changes.groupBy("qid").agg(newest.alias("newest"), *further).select("qid", "newest.*", *aggregates)

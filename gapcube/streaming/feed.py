@@ -15,11 +15,15 @@ from gapcube.operators.people import profiles
 from gapcube.operators.projects import with_unknown_code
 from gapcube.schemas import table
 from gapcube.streaming.job import StreamJob
-from gapcube.streaming.state import first_sightings, replacements, running_totals
+from gapcube.streaming.state import batch_stamp, first_sightings, replacements, running_totals
 
 
 class CurrentPeople(StreamJob):
-    """The newest state of every edited person. A deleted person stays, so that no late edit revives them."""
+    """The newest state of every edited person. A deleted person stays, so that no late edit revives them.
+
+    The table is partitioned by the batch of a person's first ``arrival``. A batch thus writes its new people, and
+    rewrites only the partitions of those whom it edits again.
+    """
 
     SCHEMA = table(
         "qid",
@@ -31,17 +35,18 @@ class CurrentPeople(StreamJob):
         year_of_birth="int",
         year_of_death="int",
         sitelink_count="int",
+        arrival="bigint",
     )
 
     def _open_tables(self) -> None:
-        self.people = self._table("current_people", self.SCHEMA)
+        self.people = self._table("current_people", self.SCHEMA, "arrival")
 
     def start(self, changes: DataFrame) -> StreamingQuery:
-        newest = newest_revisions(as_profiles(changes).select(*self.SCHEMA.columns))
-        return self._start(newest, self.people.upsert)
+        revisions = self.SCHEMA.conform(as_profiles(changes)).withColumn("arrival", batch_stamp())
+        return self._start(newest_revisions(revisions, arrival=F.min("arrival")), self.people.upsert)
 
     def result(self) -> DataFrame:
-        return self.people.read()
+        return self.people.read().drop("arrival")
 
 
 class HourlyEdits(StreamJob):

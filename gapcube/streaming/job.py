@@ -32,6 +32,7 @@ STATE_DEFAULTS = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+    "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
     # Spark refuses chained aggregations lest a watermark drop the updates between them. There is no watermark here.
     "spark.sql.streaming.statefulOperator.checkCorrectness.enabled": "false",
 }

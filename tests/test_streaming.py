@@ -132,6 +132,17 @@ def test_a_batch_of_scattered_edits_reads_neither_the_fill_nor_earlier_batches(s
     ]
 
 
+def test_a_batch_rewrites_only_the_people_who_arrived_with_those_it_edits_again(spark, warehouse, tmp_path):
+    job, at, files = CurrentPeople(warehouse, str(tmp_path / "checkpoint")), datetime(2024, 4, 23, tzinfo=UTC), []
+    for batch, people in enumerate([[1, 2**60], [-5, 2], [2, 3]]):
+        edits = [(batch, qid, at, at, False, 701, None, None, None, None, None) for qid in people]
+        write_rows(tmp_path / "human_change.parquet" / f"{batch}.parquet", "human_change", edits)
+        job.start(TableFolder(spark, str(tmp_path)).stream("human_change")).awaitTermination()
+        files.append(set(job.result().inputFiles()))
+    assert files[0] == files[1] & files[2] != files[1]
+    assert rows_of(job.result(), "qid", "revision_id") == [(-5, 1), (1, 0), (2, 2), (3, 2), (2**60, 0)]
+
+
 def test_links_count_once_a_restart_finds_their_people(spark, warehouse, tmp_path):
     write_rows(tmp_path / "human_sitelink.parquet" / "0.parquet", "human_sitelink", [(1, 1, "a"), (1, 2, "a")])
     job = ProjectMetrics(warehouse, str(tmp_path / "checkpoint"))
