@@ -5,12 +5,18 @@ together. No algorithm has a depth limit, and cycles are allowed everywhere. Eac
 the shared scratch folder: the plans stay short, a lost executor costs at most one pass, and both sides
 of the next join are plain scans, which is what adaptive execution needs to split a hub's rows. A pass
 is removed once the next is written.
+
+Finding components makes hubs of its own, as all members come to point at one node. In a large graph
+the joins on those pointers are salted, whatever the session's adaptive settings.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gapcube.operators.keyed import stack
+from gapcube.operators.salting import salted_lookup
 from gapcube.scratch import materialize, materialize_counting, release
 
 # Edges followed between two writes. More saves passes; fewer wastes less on the last one.
@@ -22,6 +28,15 @@ DEEP_AFTER_HOPS = 16
 # With at most this many edges left, all paths among them are few enough to list (at most its square).
 SMALL_CORE_EDGES = 4096
 
+# Up to this many pointers fit one task even if they all meet in one node.
+UNSALTED_POINTERS = 1 << 21
+
+Join = Callable[..., DataFrame]
+
+
+def _join_for(pointers: int, unsalted_pointers: int) -> Join:
+    return salted_lookup if pointers > unsalted_pointers else lambda rows, *how: rows.join(*how)
+
 
 def _scope(edges: DataFrame) -> list[str]:
     return [column for column in edges.columns if column not in ("src", "dst")]
@@ -94,7 +109,7 @@ def _count_double_walks(walks: DataFrame) -> float:
     return through.agg(F.sum("walks")).first()[0] or 0
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
+def connected_components(edges: DataFrame, unsalted_pointers: int = UNSALTED_POINTERS) -> DataFrame:
     """Each ``node`` that is not the lowest of its component, with that lowest id as ``component``.
 
     Direction is ignored. Every node is hooked to its lowest neighbour, the resulting trees are
@@ -106,39 +121,47 @@ def connected_components(edges: DataFrame) -> DataFrame:
     edges, remaining = edges.where("src != dst"), True
     while remaining:
         downward = edges.selectExpr(*scope, "greatest(src, dst) AS src", "least(src, dst) AS dst")
-        roots = _roots(materialize(downward.groupBy("src", *scope).agg(F.min("dst").alias("dst"))))
-        contractions.append(roots)
-        contracted = _follow(_follow(downward, "src", roots), "dst", roots)
+        forest, size = materialize_counting(downward.groupBy("src", *scope).agg(F.min("dst").alias("dst")))
+        join = _join_for(size, unsalted_pointers)
+        roots = _roots(forest, join)
+        contractions.append((roots, join))
+        # Edges that have become alike at one end still need different salts at the other.
+        named = downward.withColumn("edge", F.xxhash64("src", "dst"))
+        contracted = _follow(_follow(named, "src", roots, join), "dst", roots, join).drop("edge")
         edges, remaining = _next_pass(edges, contracted.where("src != dst").distinct())
     release(edges)
     # Starting from the last contraction, which is the smallest, keeps the total work linear.
-    components = contractions.pop()
-    for roots in reversed(contractions):
-        components, _ = _next_pass(components, _follow(roots, "dst", components).unionByName(components))
+    components, _ = contractions.pop()
+    for roots, join in reversed(contractions):
+        components, _ = _next_pass(components, _follow(roots, "dst", components, join).unionByName(components))
     return components.selectExpr(*scope, "src AS node", "dst AS component")
 
 
-def _follow(rows: DataFrame, column: str, pointers: DataFrame) -> DataFrame:
+def _follow(rows: DataFrame, column: str, pointers: DataFrame, join: Join) -> DataFrame:
     """Replace the node in a column by the one that it points to, if it points to any."""
     scope = _scope(pointers)
     targets = pointers.selectExpr(*scope, f"src AS {column}", "dst AS target")
     moved = [f"coalesce(target, {name}) AS {name}" if name == column else name for name in rows.columns]
-    return rows.join(targets, [column, *scope], "left").selectExpr(*moved)
+    return join(rows, targets, [column, *scope], "left").selectExpr(*moved)
 
 
-def _roots(forest: DataFrame) -> DataFrame:
+def _roots(forest: DataFrame, join: Join) -> DataFrame:
     """Point every node of a forest at the root of its tree, by repeated pointer jumping."""
+    # A salted join reads its rows twice, so each further hop would double the work of a pass.
+    hops = 1 if join is salted_lookup else HOPS_PER_PASS
     stored, moving = forest, True
     while moving:
         jumped = forest
-        for _ in range(HOPS_PER_PASS):
-            jumped = _follow(jumped.withColumn("before", F.col("dst")), "dst", forest)
+        for _ in range(hops):
+            jumped = _follow(jumped.withColumn("before", F.col("dst")), "dst", forest, join)
         stored, moving = _next_pass(stored, jumped, "dst != before")
         forest = stored.drop("before")
     return forest
 
 
-def strong_components(edges: DataFrame, small_core_edges: int = SMALL_CORE_EDGES) -> DataFrame:
+def strong_components(
+    edges: DataFrame, small_core_edges: int = SMALL_CORE_EDGES, unsalted_pointers: int = UNSALTED_POINTERS
+) -> DataFrame:
     """Each ``node`` on a cycle of two or more, with the lowest id that it is mutually reachable with.
 
     Trimming removes the tree-like bulk of a hierarchy. While a large core remains, it is split by
@@ -152,8 +175,9 @@ def strong_components(edges: DataFrame, small_core_edges: int = SMALL_CORE_EDGES
         before = size
         edges, size = _next_pass(edges, _trim(edges))
         if size > max(small_core_edges, 0.9 * before):
-            labels = _extreme_labels(edges)
-            found.append(_name_by_lowest(labels.where("ahead = behind").select(*scope, "node", "ahead"), scope))
+            join = _join_for(size, unsalted_pointers)
+            labels = _extreme_labels(edges, join)
+            found.append(_name_by_lowest(labels.where("ahead = behind").select(*scope, "node", "ahead"), scope, join))
             edges, size = _next_pass(edges, _within_classes(edges, labels.where("ahead != behind")))
     paths = shortest_paths(edges).drop("hops")
     mutual = paths.join(paths.selectExpr(*scope, "dst AS src", "src AS dst"), ["src", "dst", *scope], "left_semi")
@@ -175,7 +199,7 @@ def _trim(edges: DataFrame) -> DataFrame:
     return continuing(continuing(edges, entering, "src", "dst"), leaving, "dst", "src")
 
 
-def _extreme_labels(edges: DataFrame) -> DataFrame:
+def _extreme_labels(edges: DataFrame, join: Join) -> DataFrame:
     """Per ``node``, the first node in hash order that it reaches (``ahead``) and is reached by (``behind``).
 
     Nodes of one strong component agree in both labels, and those whose two labels are the same node
@@ -192,7 +216,7 @@ def _extreme_labels(edges: DataFrame) -> DataFrame:
     )
     while changed:
         asked = arcs.unionByName(labels.where("label != node").selectExpr(*key, "node", "label AS via"))
-        offers = asked.join(labels.selectExpr(*key, "node AS via", "label"), ["via", *key]).drop("via")
+        offers = join(asked, labels.selectExpr(*key, "node AS via", "label"), ["via", *key]).drop("via")
         best = (
             stack([offers, labels.selectExpr(*key, "node", "label", "label AS before")])
             .groupBy("node", *key)
@@ -200,7 +224,7 @@ def _extreme_labels(edges: DataFrame) -> DataFrame:
         )
         labels, changed = _next_pass(labels, best, "label != before")
     sides = [F.expr("max(IF(forward, label, NULL)) AS ahead"), F.expr("max(IF(forward, NULL, label)) AS behind")]
-    return materialize(labels.groupBy("node", *scope).agg(*sides))
+    return _next_pass(labels, labels.groupBy("node", *scope).agg(*sides))[0]
 
 
 def _within_classes(edges: DataFrame, labels: DataFrame) -> DataFrame:
@@ -213,7 +237,7 @@ def _within_classes(edges: DataFrame, labels: DataFrame) -> DataFrame:
     )
 
 
-def _name_by_lowest(members: DataFrame, scope: list[str]) -> DataFrame:
+def _name_by_lowest(members: DataFrame, scope: list[str], join: Join) -> DataFrame:
     """The nodes that share their label with another, each with the lowest such node as ``component``."""
     groups = members.groupBy("ahead", *scope).agg(F.min("node").alias("component"), F.count("*").alias("size"))
-    return members.join(materialize(groups.where("size > 1")), ["ahead", *scope]).drop("ahead", "size")
+    return join(members, materialize(groups.where("size > 1")), ["ahead", *scope]).drop("ahead", "size")

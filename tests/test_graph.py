@@ -69,20 +69,21 @@ def test_distances_in_a_deep_graph_with_and_without_longer_strides(spark, hub_de
     assert rows_of(found, "node", "hops") == sorted(search(graph, 0).items())
 
 
-def test_connected_components(edges):
+@pytest.mark.parametrize("unsalted_pointers", [0, 10_000])
+def test_connected_components(edges, unsalted_pointers):
     both_ways = {n: reach(graph + [(b, a) for a, b in graph]) for n, graph in graphs().items()}
     expected = [(n, node, min(found)) for n in both_ways for node, found in both_ways[n].items() if node != min(found)]
-    assert rows_of(connected_components(edges), "graph", "node", "component") == sorted(expected)
+    assert rows_of(connected_components(edges, unsalted_pointers), "graph", "node", "component") == sorted(expected)
 
 
-@pytest.mark.parametrize("small_core_edges", [0, 10_000])
-def test_strong_components_of_small_and_large_cores(edges, small_core_edges):
+@pytest.mark.parametrize("limits", [(0,), (10_000,), (100, 0)], ids=["large", "small", "salted"])
+def test_strong_components_of_small_and_large_cores(edges, limits):
     expected = []
     for n, graph in graphs().items():
         found = reach(graph)
         groups = {node: [other for other in found[node] if node in found[other]] for node in found}
         expected += [(n, node, min(group)) for node, group in groups.items() if len(group) > 1]
-    assert rows_of(strong_components(edges, small_core_edges), "graph", "node", "component") == sorted(expected)
+    assert rows_of(strong_components(edges, *limits), "graph", "node", "component") == sorted(expected)
 
 
 def test_marked_occupations_are_not_expanded_again(make_tables):

@@ -1,10 +1,14 @@
 """Joins on a value that a large share of the rows has are split into several tasks."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from gapcube.operators.claims import transitive_members
 from gapcube.operators.hierarchy import count_under_ancestors, with_superclasses
+from gapcube.operators.salting import salted_lookup
 from gapcube.scratch import materialize
+from gapcube.session import small_frame
+from tests.support import rows_of
 
 ROWS = 30_000
 
@@ -45,3 +49,19 @@ def test_a_common_occupation(spark, held, capsys):
 def test_a_common_class(held, capsys):
     claims = materialize(held.selectExpr("id AS subject", "31 AS property_id", "'Q' || value AS claim_value"))
     assert_split(transitive_members(claims, 7), ROWS // 3, capsys)
+
+
+def test_a_salted_lookup_deals_a_hub_evenly(spark, held):
+    joined = salted_lookup(held, spark.range(1000).selectExpr("id AS value", "-id AS target"), ["value"])
+    sizes = [row["count"] for row in joined.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == ROWS and max(sizes) < ROWS / 6
+
+
+@pytest.mark.parametrize("how", ["inner", "left"])
+def test_a_salted_lookup_equals_the_plain_join(spark, how):
+    rows = [(1, 1, 5), (1, 1, 5), (1, 1, None), (1, 2, 6), (2, 1, 7), (None, 1, 8), (1, None, 9)]
+    rows = small_frame(spark, rows, "graph int, node bigint, own int")
+    table = [(1, 1, 10), (1, 1, 11), (2, 1, None), (None, 1, 12), (3, 3, 13)]
+    table = small_frame(spark, table, "graph int, node bigint, target int")
+    key = ["graph", "node"]
+    assert rows_of(salted_lookup(rows, table, key, how)) == rows_of(rows.join(table, key, how))
