@@ -3,8 +3,9 @@
 Prefix sums of the turns' tokens choose each window's span. A later window repeats the system turn and a limited
 history before its own turns. Repeated turns are masked, so every answer is a target in exactly one window.
 
-The turns are shuffled and sorted once. A task then holds about one window of a conversation at a time, however many
-turns that has.
+The turns are shuffled and sorted once, and a task holds about one window at a time. A window also ends with each
+section of a few thousand turns. A section therefore needs only the system turn and history before it, and the sections
+of a very long conversation are formatted in different tasks.
 """
 
 from bisect import bisect_right
@@ -18,14 +19,16 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from gapcube.llm.batches import batches_of, per_worker, rows_in, text_blocks
 from gapcube.llm.chat_template import ChatTemplate
 from gapcube.llm.columns import whole_text
+from gapcube.llm.sections import SECTION_TURNS, long_conversations, placed_by_ranges
 from gapcube.llm.token_ids import Encoder
+from gapcube.scratch import materialize, release
 
 BLOCK_BYTES = 1 << 20
 TOKENS_PER_BATCH = 1 << 19
@@ -33,6 +36,7 @@ TOKENS_PER_BATCH = 1 << 19
 _WINDOWS = pa.schema(
     {
         "conv_id": pa.int64(),
+        "section": pa.int64(),
         "window_no": pa.int32(),
         "n_repeated": pa.int32(),
         "text": pa.string(),
@@ -45,19 +49,25 @@ _WINDOWS = pa.schema(
 
 @dataclass(frozen=True)
 class Budget:
-    """The ``tokens`` of a window, and how many earlier turns, and tokens of them, it may repeat."""
+    """The ``tokens`` of a window, how many earlier turns and tokens it may repeat, and the turns of a section."""
 
     tokens: int = 2048
     history_turns: int = 2
     history_tokens: int = 512
+    section_turns: int = SECTION_TURNS
 
     def __post_init__(self) -> None:
         if self.tokens < 1 or min(self.history_turns, self.history_tokens) < 0:
             raise ValueError("a window needs a positive budget, and its history cannot be negative")
+        if self.section_turns < max(self.history_turns, 1):
+            raise ValueError("a section cannot be empty or shorter than the history")
 
 
 class Turn(NamedTuple):
-    """A formatted turn. ``start`` and ``end`` are prefix sums of tokens, and the two slices leave out its marks."""
+    """A formatted turn. ``start`` and ``end`` are prefix sums of tokens, and the two slices leave out its marks.
+
+    A turn that ``is_context`` belongs to an earlier section, and can only be repeated.
+    """
 
     start: int
     end: int
@@ -67,6 +77,7 @@ class Turn(NamedTuple):
     ids: np.ndarray
     body_chars: slice
     body_ids: slice
+    is_context: bool = False
 
 
 def chat_windows(
@@ -83,6 +94,7 @@ def chat_windows(
     - ``n_repeated``: how many of its first turns an earlier window has had;
     - ``text`` and ``loss_spans``, the code points of the texts of its own target turns, with exclusive ends;
     - ``input_ids`` and ``loss_mask``: the same in tokens. No token straddles a mark and a text;
+    - ``is_spread``: whether the conversation is so long that its windows may run over several partitions;
     - ``over_budget``: a turn is never cut or dropped, so one that does not fit beside the system turn gets a window
       that is too long. Encoding such a text takes about 12 times its size in memory.
 
@@ -94,30 +106,40 @@ def chat_windows(
     encoder = per_worker(turns.sparkSession, lambda: Encoder(definition, plain_special_tokens=True))
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        conversations = groupby(_encoded_turns(batches, encoder(), template.closing), itemgetter(0))
+        runs = groupby(_encoded_turns(batches, encoder(), template.closing), itemgetter(0))
         windows = (
-            (conv_id, number, *_window(repeated, fresh))
-            for conv_id, rows in conversations
+            (*run, number, *_window(repeated, fresh))
+            for run, rows in runs
             for number, (repeated, fresh) in enumerate(choose_spans(map(itemgetter(1), rows), budget))
         )
         return batches_of(windows, _WINDOWS, max(TOKENS_PER_BATCH // budget.tokens, 1))
 
     role, text = F.col("role"), F.col("text")
-    return (
-        turns.select(F.col("conv_id").cast("long"), "turn", "role", "text")
-        .withColumns({"role": whole_text("role"), "text": whole_text()})
-        .repartition("conv_id")
-        .sortWithinPartitions("conv_id", "turn", "role", "text")
-        .select(
+
+    def packed(ordered: DataFrame) -> DataFrame:
+        return ordered.select(
             "conv_id",
+            "section",
+            "is_context",
             (role == system_role).alias("is_system"),
             role.isin(*target_roles).alias("is_target"),
             template.header(role).alias("header"),
             template.escaped(text).alias("text"),
-        )
-        .mapInArrow(pack, from_arrow_schema(_WINDOWS))
-        .withColumn("over_budget", F.size("input_ids") > budget.tokens)
-    )
+        ).mapInArrow(pack, from_arrow_schema(_WINDOWS))
+
+    rows = turns.select(F.col("conv_id").cast("long"), "turn", "role", "text")
+    rows = rows.withColumns({"role": whole_text("role"), "text": whole_text()})
+    is_long = long_conversations(rows, budget.section_turns)
+    short = rows if is_long is None else rows.where(~is_long)
+    whole = short.repartition("conv_id").sortWithinPartitions("conv_id", "turn", "role", "text")
+    whole = whole.selectExpr("*", "0L AS section", "false AS is_context")
+    windows = packed(whole).withColumn("is_spread", F.lit(False))
+    if is_long is not None:
+        placed = placed_by_ranges(rows.where(is_long), "turn", "role", "text")
+        spread = materialize(packed(_sections(placed, budget, role == system_role)))
+        release(placed)
+        windows = windows.unionByName(_numbered_through(spread).withColumn("is_spread", F.lit(True)))
+    return windows.drop("section").withColumn("over_budget", F.size("input_ids") > budget.tokens)
 
 
 def own_turns(template: ChatTemplate = ChatTemplate()) -> Column:
@@ -142,10 +164,23 @@ def choose_spans(turns: Iterable[Turn], budget: Budget) -> Iterator[tuple[list[T
     system: list[Turn] = []
     earlier: deque[Turn] = deque(maxlen=budget.history_turns)
     waiting: list[Turn] = []
+
+    def remember(passed: Iterable[Turn]) -> None:
+        for past in passed:
+            earlier.append(past)
+            if past.is_system:
+                system[:] = [past] if past.end - past.start < budget.tokens else []
+                earlier.clear()
+
+    taken = 0
     for turn in chain(turns, [None]):
-        if turn:
+        if turn and turn.is_context:
+            remember([turn])
+        elif turn:
             waiting.append(turn)
-        while waiting and (turn is None or waiting[-1].end - waiting[0].start > budget.tokens):
+            taken += 1
+        ends_section = turn is None or taken % budget.section_turns == 0
+        while waiting and (ends_section or waiting[-1].end - waiting[0].start > budget.tokens):
             room = budget.tokens - sum(kept.end - kept.start for kept in system)
             earliest = max(waiting[0].start - budget.history_tokens, waiting[0].end - room)
             history = [past for past in earlier if past.start >= earliest]
@@ -154,25 +189,49 @@ def choose_spans(turns: Iterable[Turn], budget: Budget) -> Iterator[tuple[list[T
                 count = next((size for size in range(count, 0, -1) if waiting[size - 1].is_target), count)
             fresh, waiting = waiting[:count], waiting[count:]
             yield system + history, fresh
-            for past in fresh:
-                earlier.append(past)
-                if past.is_system:
-                    system = [past] if past.end - past.start < budget.tokens else []
-                    earlier.clear()
+            remember(fresh)
+
+
+def _sections(placed: DataFrame, budget: Budget, is_system: Column) -> DataFrame:
+    """The turns in order within each ``section``, after copies of those earlier ones that it may have to repeat."""
+    own = F.expr(f"place div {budget.section_turns:d}")
+    reached = F.expr(f"(place + {budget.history_turns:d}) div {budget.section_turns:d}")
+    turns = placed.select("conv_id", F.explode(F.sequence(own, reached)).alias("section"), "place", "role", "text")
+    last_system = F.max(F.when(is_system, F.struct("place", "role", "text")))
+    systems = (
+        placed.groupBy("conv_id", (own + 1).alias("section"))
+        .agg(last_system.alias("system"))
+        .withColumn("system", F.max("system").over(Window.partitionBy("conv_id").orderBy("section")))
+        .select("conv_id", "section", "system.*")
+        .where(reached < F.col("section"))
+    )
+    ordered = turns.unionByName(systems).repartition("conv_id", "section")
+    return ordered.sortWithinPartitions("conv_id", "section", "place").withColumn("is_context", own < F.col("section"))
+
+
+def _numbered_through(windows: DataFrame) -> DataFrame:
+    """Let the numbers of each section's windows go on from those of the section before."""
+    part = F.struct("conv_id", "section")
+    before = F.sum("count").over(Window.partitionBy("conv_id").orderBy("section")) - F.col("count")
+    bases = windows.groupBy("conv_id", "section").count().select(part.alias("part"), before.alias("base"))
+    numbered = windows.withColumn("part", part).join(materialize(bases), "part")
+    numbered = numbered.withColumn("window_no", F.expr("int(base + window_no)"))
+    return numbered.select(*windows.columns).orderBy("conv_id", "window_no")
 
 
-def _encoded_turns(batches: Iterable[pa.RecordBatch], encoder: Encoder, closing: str) -> Iterator[tuple[int, Turn]]:
-    """Each row's conversation and turn. A block's headers, texts and closings are encoded in one call."""
+def _encoded_turns(batches: Iterable[pa.RecordBatch], encoder: Encoder, closing: str) -> Iterator[tuple[tuple, Turn]]:
+    """Each row's conversation and section, and its turn. A block's headers, texts and closings are encoded at once."""
     before = 0
     for block in text_blocks(batches, block_bytes=BLOCK_BYTES):
         rows = list(rows_in([block]))
         ids, offsets = encoder.encode(pa.array([part for *_, header, text in rows for part in (header, text, closing)]))
         ids, edges = ids.astype(np.int32), offsets.tolist()
-        for number, (conv_id, is_system, is_target, header, text) in enumerate(rows):
+        for number, (conv_id, section, is_context, is_system, is_target, header, text) in enumerate(rows):
             start, body, body_end, end = edges[3 * number : 3 * number + 4]
             bodies = slice(len(header), len(header) + len(text)), slice(body - start, body_end - start)
             content = header + text + closing, ids[start:end]
-            yield conv_id, Turn(before + start, before + end, is_system, is_target, *content, *bodies)
+            turn = Turn(before + start, before + end, is_system, is_target, *content, *bodies, is_context)
+            yield (conv_id, section), turn
         before += edges[-1]
 
 

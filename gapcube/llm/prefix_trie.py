@@ -4,11 +4,14 @@ Texts are replaced by digests where they are read, and a node is named by a 128-
 Identical conversations collapse into one weighted sequence before any prefix is counted. A sequence is a leaf unless an
 anti join finds it among the proper prefixes. Every figure of a node is then a sum or minimum over the sequences through
 it, so an opening that a third of all conversations share is reduced in the tasks that hold them.
+
+The chain starts afresh in each section of a few thousand turns, and is then tied to the node where the section began.
+The sections of a very long conversation can thus be hashed, joined and summed in different tasks.
 """
 
 import hashlib
 from collections.abc import Iterable, Iterator
-from itertools import groupby
+from itertools import chain, groupby, pairwise
 from operator import itemgetter
 
 import pyarrow as pa
@@ -19,10 +22,13 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from gapcube.llm.batches import batches_of, rows_in
 from gapcube.llm.columns import whole_text
 from gapcube.llm.digests import digest_runs
+from gapcube.llm.sections import SECTION_TURNS, long_conversations, placed_by_ranges
 from gapcube.llm.skew import join_salted, salt, salts_in_use
-from gapcube.scratch import materialize, release
+from gapcube.operators.keyed import stack
+from gapcube.scratch import materialize, materialize_from, release
 
 NODE_BYTES = 16
+ROOT = bytes(NODE_BYTES)
 
 # An end list is kept in pieces that each cover this many bits' worth of consecutive ids.
 END_LIST_BITS = 12
@@ -38,8 +44,13 @@ _STEPS = pa.schema(
     }
 )
 
+# Where a run of turns sets out: the depth and node before it, and whether its conversation ends with it.
+_RUNS = pa.schema({"conv_id": pa.int64(), "start": pa.int64(), "base": pa.binary(), "is_last": pa.bool_()})
+
 
-def prefix_trie(turns: DataFrame, roster: DataFrame | None = None, size: Column | None = None) -> DataFrame:
+def prefix_trie(
+    turns: DataFrame, roster: DataFrame | None = None, size: Column | None = None, section_turns: int = SECTION_TURNS
+) -> DataFrame:
     """One row for each distinct run of first turns, by ``role`` and ``text``, and one for the root at depth 0.
 
     A node's members are the conversations that open with it. Its columns are:
@@ -53,10 +64,13 @@ def prefix_trie(turns: DataFrame, roster: DataFrame | None = None, size: Column
 
     Rows count in the order of ``turn``, null first. Rows with the same turn, repeated ones too, all count, in the order
     of their digests. A null role or text is empty, and rows without a ``conv_id`` are ignored. The ids in ``roster``
-    are members of the root even if they have no turn. Without any conversation there is no row. Neither a very long
-    conversation nor a very long end list is ever held whole: each streams through a hash in sorted order.
+    are members of the root even if they have no turn. Without any conversation there is no row. A conversation of more
+    than ``section_turns`` is spread over tasks, which changes no result. A very long end list is never held whole, but
+    streams through its hash in sorted pieces.
     """
-    steps = materialize(_steps(turns, roster, F.length(whole_text()) if size is None else size))
+    digests = materialize(_digests(turns, roster, F.length(whole_text()) if size is None else size))
+    steps = materialize_from(lambda: _steps(digests, section_turns))
+    release(digests)
     sequences = materialize(_sequences(steps))
     nodes = materialize(_nodes(steps, sequences))
     release(sequences)
@@ -78,43 +92,94 @@ def prefix_trie(turns: DataFrame, roster: DataFrame | None = None, size: Column
     )
 
 
-def _steps(turns: DataFrame, roster: DataFrame | None, size: Column) -> DataFrame:
-    """One row for each conversation and depth, from 0, with the node that it reaches there."""
+def _digests(turns: DataFrame, roster: DataFrame | None, size: Column) -> DataFrame:
+    """The turns with a ``digest`` and ``size`` in place of role and text. The roster's rows have neither."""
     role = whole_text("role")
     digest = F.unhex(F.sha2(F.concat_ws(":", F.length(role), role, whole_text()), 256).substr(1, 2 * NODE_BYTES))
     conv_id = F.col("conv_id").cast("long")
     rows = turns.select(conv_id, "turn", digest.alias("digest"), F.coalesce(size.cast("long"), F.lit(0)).alias("size"))
     if roster is not None:
-        rows = rows.unionByName(roster.select(conv_id), allowMissingColumns=True)
+        rows = rows.unionByName(roster.select(conv_id).distinct(), allowMissingColumns=True)
+    return rows.where("conv_id IS NOT NULL")
+
+
+def _steps(digests: DataFrame, section_turns: int) -> DataFrame:
+    """One row for each conversation and depth, from 0, with the node that it reaches there and its ``section``."""
+    from_root = {"base": F.lit(ROOT), "is_last": F.lit(True)}
+    is_long = long_conversations(digests.where("digest IS NOT NULL"), section_turns)
+    short = digests if is_long is None else digests.where(~is_long)
+    whole = short.repartition("conv_id").sortWithinPartitions("conv_id", "turn", "digest")
+    steps = _walked(whole.withColumns({"start": F.lit(0), **from_root}), section_turns)
+    if is_long is not None:
+        placed = placed_by_ranges(digests.where(is_long & F.isnotnull("digest")), "turn", "digest")
+        placed = placed.withColumn("start", F.col("place") - F.col("place") % section_turns)
+        placed = placed.withColumn("run", F.struct("conv_id", "start"))
+
+        def walked_by_section(rows: DataFrame) -> DataFrame:
+            return _walked(rows.repartition("run").sortWithinPartitions("run", "place"), section_turns)
+
+        runs = _tied_runs(walked_by_section(placed.withColumns(from_root)).where("is_end"))
+        runs = runs.select(F.struct("conv_id", "start").alias("run"), "base", "is_last")
+        steps = steps.unionByName(walked_by_section(placed.join(runs, "run")))
+    return steps.withColumn("section", F.expr(f"depth div {section_turns:d}"))
+
 
+def _walked(ordered: DataFrame, section_turns: int) -> DataFrame:
     def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        conversations = groupby(rows_in(batches), itemgetter(0))
-        return batches_of((step for conversation in conversations for step in _walk(*conversation)), _STEPS)
+        runs = groupby(rows_in(batches), itemgetter(slice(len(_RUNS))))
+        return batches_of((step for run, turns in runs for step in _walk(run, turns, section_turns)), _STEPS)
+
+    return ordered.select(*_RUNS.names, "digest", "size").mapInArrow(walk, from_arrow_schema(_STEPS))
+
+
+def _walk(run: tuple, turns: Iterable[tuple], section_turns: int) -> Iterator[tuple]:
+    conv_id, depth, node, is_last = run
+    step = None if depth else (conv_id, depth, node, None, 0)
+    for *_, digest, size in turns:
+        if digest is None:
+            continue
+        if step:
+            yield *step, False
+        if depth % section_turns == 0:
+            base, own = node, ROOT
+        own = hashlib.sha256(own + digest).digest()[:NODE_BYTES]
+        depth, node, parent = depth + 1, _tied(base, own), node
+        step = conv_id, depth, node, parent, size
+    yield *step, is_last
+
+
+def _tied(base: bytes, own: bytes) -> bytes:
+    """The node that is reached from ``base`` by the turns that lead from the root to ``own``."""
+    return own if base == ROOT else hashlib.sha256(base + b"/" + own).digest()[:NODE_BYTES]
+
+
+def _tied_runs(ends: DataFrame) -> DataFrame:
+    """Where each section really sets out, given where each ends if it sets out from the root."""
 
-    ordered = rows.where("conv_id IS NOT NULL").repartition("conv_id").sortWithinPartitions("conv_id", "turn", "digest")
-    return ordered.drop("turn").mapInArrow(walk, from_arrow_schema(_STEPS))
+    def runs_of(conv_id: int, sections: Iterable[tuple]) -> Iterator[tuple]:
+        start, base = 0, ROOT
+        for (_, depth, own), following in pairwise(chain(sections, [None])):
+            yield conv_id, start, base, following is None
+            start, base = depth, _tied(base, own)
 
+    def tie(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return batches_of((run for each in groupby(rows_in(batches), itemgetter(0)) for run in runs_of(*each)), _RUNS)
 
-def _walk(conv_id: int, turns: Iterable[tuple]) -> Iterator[tuple]:
-    depth, node, parent, size = 0, bytes(NODE_BYTES), None, 0
-    for _, digest, next_size in turns:
-        if digest is not None:
-            yield conv_id, depth, node, parent, size, False
-            depth, node, parent, size = depth + 1, hashlib.sha256(node + digest).digest()[:NODE_BYTES], node, next_size
-    yield conv_id, depth, node, parent, size, True
+    ordered = ends.select("conv_id", "depth", "node").repartition("conv_id").sortWithinPartitions("conv_id", "depth")
+    return ordered.mapInArrow(tie, from_arrow_schema(_RUNS))
 
 
 def _sequences(steps: DataFrame) -> DataFrame:
-    """Each distinct conversation's last ``node``, smallest ``conv_id``, ``weight`` and the digest of its ``ends``."""
+    """Each distinct conversation's last ``node`` and ``section``, least ``conv_id``, ``weight`` and hashed ``ends``."""
     pieces = (
         steps.where("is_end")
-        .groupBy("node", F.shiftright("conv_id", END_LIST_BITS))
+        .groupBy("node", "section", F.shiftright("conv_id", END_LIST_BITS))
         .agg(
             F.min("conv_id").alias("first"),
             F.count("*").alias("weight"),
             F.array_join(F.sort_array(F.collect_list("conv_id")).cast("array<string>"), ",").alias("ends"),
         )
-        .selectExpr("node", "first AS conv_id", "weight", "ends")
+        .selectExpr("node", "section", "first AS conv_id", "weight", "ends")
     )
     ordered = pieces.repartition("node").sortWithinPartitions("node", "conv_id")
     return digest_runs(ordered, "node", ["ends"], ["weight"], ",").withColumn("ends", F.unhex("ends"))
@@ -125,9 +190,13 @@ def _nodes(steps: DataFrame, sequences: DataFrame) -> DataFrame:
     proper_prefixes = steps.where("NOT is_end").select("node").distinct()
     leaves = sequences.join(proper_prefixes, "node", "left_anti").selectExpr("conv_id", "true AS is_leaf")
     weighted = sequences.drop("node").join(leaves, "conv_id", "left")
+    # One combined join column stops Spark from reusing the partitioning by conversation.
+    part = F.struct("conv_id", "section")
+    parts = weighted.withColumn("section", F.explode(F.expr("sequence(0L, section)"))).withColumn("part", part)
     return (
-        steps.join(weighted, "conv_id")
-        .groupBy("node", "parent", "depth")
+        steps.withColumn("part", part)
+        .join(parts.drop("conv_id", "section"), "part")
+        .groupBy("node", "parent", "section", "depth")
         .agg(
             F.min("conv_id").alias("conv_id"),
             F.max("size").alias("size"),
@@ -140,8 +209,14 @@ def _nodes(steps: DataFrame, sequences: DataFrame) -> DataFrame:
 
 def _subtree_savings(steps: DataFrame, nodes: DataFrame) -> DataFrame:
     """Each shared node hands its saving to its smallest member, which carries it up to every ancestor exactly once."""
-    own = nodes.where("n_convs > 1").selectExpr("conv_id", "depth", "(n_convs - 1) * size AS saving")
-    below = Window.partitionBy("conv_id").orderBy(F.desc("depth"))
-    carried = steps.select("conv_id", "depth", "node").unionByName(own, allowMissingColumns=True)
+    own = nodes.where("n_convs > 1").selectExpr("conv_id", "section", "depth", "(n_convs - 1) * size AS saving")
+    # What is carried out of deeper sections enters a section as one row without a depth.
+    totals = own.where("section > 0").groupBy("conv_id", "section").agg(F.sum("saving").alias("saving"))
+    upward = Window.partitionBy("conv_id").orderBy(F.desc("section"))
+    above = F.sequence(F.lead("section", default=0).over(upward), F.col("section") - 1)
+    entering = totals.select("conv_id", above.alias("section"), F.sum("saving").over(upward).alias("saving"))
+    entering = entering.withColumn("section", F.explode("section"))
+    below = Window.partitionBy("conv_id", "section").orderBy(F.desc_nulls_first("depth"))
+    carried = stack([steps.select("conv_id", "section", "depth", "node"), own, entering])
     carried = carried.select("node", F.sum("saving").over(below).alias("saving"))
     return carried.dropna().groupBy("node").agg(F.sum("saving").alias("saved_tokens"))

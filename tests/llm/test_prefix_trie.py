@@ -4,8 +4,10 @@ import random
 from collections import defaultdict
 from hashlib import sha256
 
+import pytest
 from pyspark.sql import functions as F
 
+from gapcube.llm import sections
 from gapcube.llm.prefix_trie import prefix_trie
 from gapcube.session import small_frame
 from tests.llm.corpus import TURN, documents, ordered
@@ -58,6 +60,21 @@ def test_a_bushy_trie_with_a_hot_conversation_equals_brute_force(spark):
     assert rows_of(prefix_trie(documents(spark, rows, TURN))) == plain_trie(said)
 
 
+@pytest.mark.parametrize("max_spread", [20, 1000], ids=["some spread", "all spread"])
+def test_cutting_conversations_into_sections_changes_nothing(spark, monkeypatch, max_spread):
+    monkeypatch.setattr(sections, "MAX_SPREAD", max_spread)
+    chance, pool = random.Random(8), [("user", "a"), ("assistant", "bcd"), ("", "")]
+    said = {0: chance.choices(pool, k=30), 1: []}
+    # Each conversation branches off an earlier one, or ends on it, at any depth.
+    for conv_id in chance.sample(range(2, 200), 80):
+        trunk = chance.choice([turns for turns in said.values() if len(turns) > 9])
+        said[conv_id] = trunk[: chance.randint(0, len(trunk))] + chance.choices(pool, k=chance.choice([0, 1, 12]))
+    rows = [(conv_id, number, *turn) for conv_id, turns in said.items() for number, turn in enumerate(turns)]
+    said[-1], rows = [pool[1]] * 12, rows + [(-1, None, *pool[1])] * 12
+    roster = small_frame(spark, [(conv_id,) for conv_id in said] * 5, "conv_id long")
+    assert rows_of(prefix_trie(documents(spark, rows, TURN), roster, section_turns=3)) == plain_trie(said)
+
+
 def test_nulls_ties_and_repeated_rows(spark):
     rows = [(1, 5, "user", "b"), (1, None, None, None), (2, 0, "", ""), (2, 1, "user", "b"), (2, 1, "user", "b")]
     rows += [(None, 0, "user", "ignored")]
