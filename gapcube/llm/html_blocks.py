@@ -12,7 +12,7 @@ from html import unescape
 from itertools import groupby
 from operator import attrgetter
 
-from gapcube.llm.html_roles import ROLES, roles_of
+from gapcube.llm.html_roles import ROLES, is_anchor, roles_of
 
 # The elements that end a block of text. All others are inline, unless they are custom ones named as a part of the page.
 BLOCK_TAGS = (
@@ -31,11 +31,11 @@ _PARTS_OF_A_PAGE = ~(ROLES["content"] | ROLES["meta"])
 # Elements whose content is never shown and that only their own end tag ends, with the pattern of that tag.
 _RAW_TEXT = {
     tag: re.compile(rf"</{tag}(?![^\s/>])[^>]*>?", re.IGNORECASE)
-    for tag in "script style title noscript template textarea iframe".split()
+    for tag in "script style title noscript noembed noframes textarea iframe".split()
 }
 
 # Elements whose content is markup that is not shown as text. They also end with any element around them.
-_UNSHOWN = {"select", "svg", "object", "canvas", "video", "audio"}
+_UNSHOWN = {"select", "datalist", "template", "svg", "object", "canvas", "video", "audio"}
 _UNSHOWN_END = re.compile(rf"</({'|'.join(_UNSHOWN)})(?![^\s/>])", re.IGNORECASE)
 
 # Elements that have no content, and so are never open.
@@ -111,10 +111,10 @@ def split_blocks(html: str) -> tuple[list[Block], list[Element]]:
         level = nesting.level
         if is_end:
             nesting.close(tag)
-        elif tag in _RAW_TEXT and not attributes.endswith("/") and not (tag == "title" and nesting.is_open("svg")):
+        elif tag in _RAW_TEXT and not _closes_itself(attributes) and not (tag == "title" and nesting.is_open("svg")):
             closing = _RAW_TEXT[tag].search(html, position)
             position = closing.end() if closing else len(html)
-        elif tag in _BLOCKS or tag and tag not in _VOID and not attributes.endswith("/"):
+        elif tag in _BLOCKS or tag and tag not in _VOID and not _closes_itself(attributes):
             nesting.open(tag)
         if nesting.unshown:
             continue
@@ -141,6 +141,11 @@ def lines_of(blocks: Iterable[Block]) -> list[str]:
     ]
 
 
+def _closes_itself(attributes: str) -> bool:
+    """Whether a start tag ends in a slash that is no part of an unquoted value, as it is in ``href=/news/``."""
+    return attributes.endswith("/") and (attributes.endswith(('"/', "'/")) or "=" not in attributes.split()[-1])
+
+
 def _joined(pieces: Iterable[tuple[int, str]]) -> str:
     return " ".join("".join([text for _, text in pieces]).split())
 
@@ -219,10 +224,12 @@ class _Page:
                 self.blocks.append(Block(text, owner, link_share, self._fork, line, pieces if is_mixed else None))
         if len(self.blocks) > line:
             self._fork = self.current.depth
+            if self.block.tag in _HEADINGS:
+                self._forget_anchors(self.blocks[line].text)
         self._pieces, self._link_chars = {}, {}
 
     def open(self, tag: str, attributes: str, level: int) -> None:
-        firm, named = roles_of(tag, attributes)
+        firm, named = roles_of(tag, attributes, by_id=tag in _BLOCKS or self.block.tag not in _HEADINGS)
         if tag in _BLOCKS or "-" in tag and named & _PARTS_OF_A_PAGE and self.block.tag not in _SENTENCE_HOLDERS:
             self.end_line()
             while self.block.tag in _CLOSED_BY.get(tag, ("p",)):
@@ -249,6 +256,12 @@ class _Page:
         while self.current.host and self._inline_levels[-1] > level:
             self._pop()
 
+    def _forget_anchors(self, heading: str) -> None:
+        """An id that spells the heading says nothing about the role of that heading, or of the section around it."""
+        for element in (self.block, self.block.parent):
+            if element.named_roles and is_anchor(element.attributes, heading):
+                element.named_roles = roles_of(element.tag, element.attributes, by_id=False)[1]
+
     def _add(self, owner: Element, text: str) -> None:
         self._pieces_read += 1
         self._pieces.setdefault(owner, []).append((self._pieces_read, text))

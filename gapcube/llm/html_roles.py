@@ -31,28 +31,61 @@ _POSSESSIVE_STARTS = {"has", "with", "without", "no", "non", "not"}
 _FILING_STARTS = {"tag", "category", "cat", "topic", "section", "author", "format", "status", "type", "is"}
 _STATE_ENDS = {"open", "closed", "enabled", "disabled", "active", "on", "off", "free"}
 
+# A heading that has only these words, such as "Related posts", announces a side part. Any other names a topic.
+_SIDE_HEADING_WORDS = {
+    *(_BITS.keys() - {"discussion", "cookies", "consent", "search", "promotion"}),
+    *"a about articles join leave links most news our posts reader readers stories the this to us user".split(),
+}
+
 _HIDING_NAMES = {"hidden", "is-hidden", "d-none", "sr-only", "visually-hidden", "screen-reader-text"}
-_HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
+_HIDING_STYLE = re.compile(r"(?<![\w-])(?:display\s*:\s*none|visibility\s*:\s*hidden)", re.IGNORECASE)
+_SHOWN_WHEN_WIDE = re.compile(r"(?:sm|md|lg|xl):(?:block|flex|grid|inline|table)|d-(?:sm|md|lg|xl)-(?!none)")
 _MAY_TELL = re.compile("class|id|role|itemprop|style", re.IGNORECASE)
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|\S*+))?""")
 _NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
+_LETTERS = re.compile(r"[^\W\d_]+")
+_SEPARATOR = re.compile(r"[\W_]+")
+
+# A letter after a digit, other than in a size such as 300x250.
+_HASH_LIKE = re.compile(r"\d(?!x\d)[a-z]", re.IGNORECASE)
 
 
-def roles_of(tag: str, attributes: str) -> tuple[int, int]:
+def roles_of(tag: str, attributes: str, by_id: bool = True) -> tuple[int, int]:
     """Two masks: the roles that the element has by its tag or by being hidden, and those that its names suggest."""
     firm, names = _TAG_BITS.get(tag, 0), [tag] * ("-" in tag)
     if _MAY_TELL.search(attributes):
-        values = {name.lower(): value.strip("\"'") for name, value in _ATTRIBUTE.findall(attributes)}
-        names += " ".join(values.get(name, "") for name in ("class", "id", "role", "itemprop")).split()
+        values = _values(attributes)
+        names += " ".join(values.get(name, "") for name in ["class", "role", "itemprop"] + ["id"] * by_id).split()
         is_marked = "hidden" in values or values.get("aria-hidden") == "true"
-        if is_marked or _HIDING_STYLE.search(values.get("style", "")) or _HIDING_NAMES.intersection(names):
+        is_named = _HIDING_NAMES.intersection(names) and not any(map(_SHOWN_WHEN_WIDE.match, names))
+        if is_marked or is_named or _HIDING_STYLE.search(values.get("style", "")):
             firm |= ROLES["hidden"]
     return firm, _named_roles(names, firm == ROLES["content"]) if names else 0
 
 
+def is_anchor(attributes: str, heading: str) -> bool:
+    """Whether an element's id just spells a heading's topic for links to point at, as in ``id="side-effects"``."""
+    words = _LETTERS.findall(heading.lower())
+    spelt = _LETTERS.findall(_values(attributes).get("id", "").lower())
+    return "".join(spelt) == "".join(words) and not _SIDE_HEADING_WORDS.issuperset(words)
+
+
+def _values(attributes: str) -> dict[str, str]:
+    return {name.lower(): value.strip("\"'") for name, value in _ATTRIBUTE.findall(attributes)}
+
+
+def _words_in(name: str) -> list[str]:
+    """A name's words. Generated pieces, as in ``css-1ad3xq`` or ``sc-kAdXeD``, spell short ones only by chance."""
+    words = []
+    for piece in _SEPARATOR.split(name):
+        parts = _NAME_PART.findall(piece)
+        is_generated = _HASH_LIKE.search(piece) or len(parts) > 2 and len(piece) <= 2 * len(parts)
+        words += [part.lower() for part in parts if len(part) > 3 or not is_generated]
+    return words
+
+
 def _named_roles(names: list[str], is_content: bool) -> int:
-    split = ([part.lower() for part in _NAME_PART.findall(name)] for name in names)
-    masks = {tuple(parts): reduce(or_, (_BITS.get(part, 0) for part in parts), 0) for parts in split}
+    masks = {tuple(parts): reduce(or_, (_BITS.get(part, 0) for part in parts), 0) for parts in map(_words_in, names)}
     is_content = is_content or ROLES["content"] in masks.values()
 
     def describes(parts: tuple[str, ...]) -> bool:

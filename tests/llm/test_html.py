@@ -72,6 +72,35 @@ ENDINGS = {
     ],
 }
 
+TOPICS = ["Side effects", "2. Related work", "Social impact", "Search and rescue", "Discussion", "In popular culture"]
+ANCHORED = [
+    '<h2 id="{slug}">{topic}</h2><p>{text}</p>',
+    '<section id="{slug}"><h2>{topic}</h2><p>{text}</p></section>',
+    '<h2><span class="headline" id="{slug}">{topic}</span></h2><p>{text}</p>',
+]
+HARMLESS_ATTRIBUTES = [
+    'id="4ad1"',
+    'id="3f2c9ad1-77be-4c01-9d2e-aa01bc34de56"',
+    'class="css-1ad3xq"',
+    'class="sc-kAdXeD"',
+    'class="hidden md:block"',
+    'class="d-none d-lg-block"',
+    'style="backface-visibility: hidden"',
+]
+SIDE_PARTS = [
+    '<div id="ad1">',
+    '<div class="ad300x250">',
+    '<div id="slot-ad-3f2c">',
+    '<div id="comments"><h2>Comments</h2>',
+    '<div id="reader-comments"><h2>Reader comments</h2>',
+    '<div id="related-posts"><h3>Related posts</h3>',
+]
+
+
+def around(markup: str) -> str:
+    """A page whose article has the markup between its third and fourth block."""
+    return f"<nav>{LINKS}</nav><main><article>{BODY.format(markup)}</article></main><footer>&copy; Gull</footer>"
+
 
 def texts_of(html: str) -> list[str]:
     return [block.text for block in split_blocks(html)[0]]
@@ -99,6 +128,37 @@ def test_malformed_markup_is_cut_into_blocks(html, blocks):
     assert texts_of(html) == blocks
 
 
+@pytest.mark.parametrize(
+    "html",
+    [
+        "<template><template><p>no</p></template><p>no</p></template>yes",
+        "<datalist><option>no</datalist><noembed>no</noembed><noframes><p>no</noframes>yes",
+        "<script src=/code/>no</script><svg class='x'/><svg class=x />yes",
+    ],
+)
+def test_markup_that_is_never_shown(html):
+    assert texts_of(html) == ["yes"]
+
+
+@pytest.mark.parametrize("markup", ANCHORED, ids=["heading", "section", "span"])
+def test_an_id_that_spells_its_heading_loses_no_text(labeller, markup):
+    slugs = ["-".join(re.findall("[a-z]+", topic.lower())) for topic in TOPICS]
+    pages = [around(markup.format(slug=slug, topic=topic, text=ARTICLE[1])) for slug, topic in zip(slugs, TOPICS)]
+    expected = ["\n".join([*ARTICLE[:3], topic, ARTICLE[1], *ARTICLE[3:]]) for topic in TOPICS]
+    assert main_texts(pages, labeller) == expected
+
+
+@pytest.mark.parametrize("attributes", HARMLESS_ATTRIBUTES)
+def test_generated_and_responsive_names_lose_no_text(labeller, attributes):
+    expected = "\n".join([*ARTICLE[:3], ARTICLE[1], *ARTICLE[3:]])
+    assert main_texts([around(f"<p {attributes}>{ARTICLE[1]}</p>")], labeller) == [expected]
+
+
+@pytest.mark.parametrize("opening", SIDE_PARTS)
+def test_side_parts_with_numbered_or_spelt_names_still_go(labeller, opening):
+    assert main_texts([around(f"{opening}<p>{OPINION}</p></div>")], labeller) == ["\n".join(ARTICLE)]
+
+
 def test_inline_leaves_have_their_own_paths_and_go_back_to_their_places():
     blocks, _ = split_blocks("<p>a<button>b<i hidden>c</i>d</button>e<b class=ad> f </b>g<u hidden>h<p>i<x-y>j</x-y>")
     paths = [(block.text, block.element.tag, block.element.parent.tag) for block in blocks]
