@@ -45,6 +45,7 @@ class RandomPage:
         self._misleading, self._linked = self._maybe(0.25), chance.choice([0, 0, 0.1, 0.4])
         self._text_tag = chance.choice(["p"] * 5 + ["div"])
         self._text_attributes = self._neutral() if self._maybe(0.15) else ""
+        self._anchored = chance.choice([0, 0, 0.5, 1])
         self.main: list[str] = []
         self.html = f"<html><head><title>{self._line(3, 9)}</title></head><body>{self._body()}</body></html>"
 
@@ -86,8 +87,12 @@ class RandomPage:
         for _ in range(min(int(self._random.lognormvariate(1.2, 1)) + 1, 60)):
             parts += [self._some(self._subheading, rate=self._structured), self._paragraph()]
             parts += [self._some(self._list, self._table, self._inset, rate=self._structured / 3), self._interruption()]
+            parts.append(self._some(self._subsection, rate=self._structured / 3))
         return "".join(parts)
 
+    def _subsection(self) -> str:
+        return f"<section{self._anchor()}>{self._subheading()}{self._several(self._paragraph, 1, 2)}</section>"
+
     def _paragraph(self) -> str:
         lines = []
         for _ in range(self._random.choice([1] * 12 + [2, 4])):
@@ -121,6 +126,8 @@ class RandomPage:
     def _inset(self) -> str:
         if self._maybe(0.6):
             return self._kept(self._random.choice(["pre", "blockquote"]), 4, 50)
+        if self._maybe(0.35):
+            return f"<details>{self._kept('summary', 1, 8)}{self._paragraph()}</details>"
         outer, inner = self._random.choice([("blockquote", "p"), ("figure", "figcaption")])
         return f"<{outer}>{self._kept(inner, 4, 40)}</{outer}>"
 
@@ -229,11 +236,14 @@ class RandomPage:
         is_link = self._maybe(linked)
         self.main.append(" ".join(self._run(fewest, min(most, 8) if is_link else most)))
         text = f'<a href="/">{escape(self.main[-1])}</a>' if is_link else escape(self.main[-1])
-        return f"<{tag}>{text}{self._some(self._inline_clutter, rate=self._clutter / 10)}</{tag}>"
+        return f"<{tag}{self._anchor()}>{text}{self._some(self._inline_clutter, rate=self._clutter / 10)}</{tag}>"
 
     def _title(self, role: str) -> str:
         tag = self._random.choice(["h2", "h3", "h3", "h4", "div"])
-        return f"<{tag}>{self._line(1, 4, role)}</{tag}>" * self._maybe(0.6)
+        return f"<{tag}{self._anchor()}>{self._line(1, 4, role)}</{tag}>" * self._maybe(0.6)
+
+    def _anchor(self) -> str:
+        return ' id="part"' * self._maybe(self._anchored)
 
     def _prose(self, role: str | None, fewest: int, most: int) -> str:
         return f"<{self._text_tag}>{self._line(fewest, most, role)}</{self._text_tag}>"

@@ -73,10 +73,12 @@ ENDINGS = {
 }
 
 TOPICS = ["Side effects", "2. Related work", "Social impact", "Search and rescue", "Discussion", "In popular culture"]
+TOPICS += ["Legal issues", "Advertisement revenue", "Cookies"]
 ANCHORED = [
     '<h2 id="{slug}">{topic}</h2><p>{text}</p>',
     '<section id="{slug}"><h2>{topic}</h2><p>{text}</p></section>',
     '<h2><span class="headline" id="{slug}">{topic}</span></h2><p>{text}</p>',
+    "<details><summary>{topic}</summary><p>{text}</p></details>",
 ]
 HARMLESS_ATTRIBUTES = [
     'id="4ad1"',
@@ -140,8 +142,8 @@ def test_markup_that_is_never_shown(html):
     assert texts_of(html) == ["yes"]
 
 
-@pytest.mark.parametrize("markup", ANCHORED, ids=["heading", "section", "span"])
-def test_an_id_that_spells_its_heading_loses_no_text(labeller, markup):
+@pytest.mark.parametrize("markup", ANCHORED, ids=["heading", "section", "span", "summary"])
+def test_a_topic_that_sounds_like_a_side_part_loses_no_text(labeller, markup):
     slugs = ["-".join(re.findall("[a-z]+", topic.lower())) for topic in TOPICS]
     pages = [around(markup.format(slug=slug, topic=topic, text=ARTICLE[1])) for slug, topic in zip(slugs, TOPICS)]
     expected = ["\n".join([*ARTICLE[:3], topic, ARTICLE[1], *ARTICLE[3:]]) for topic in TOPICS]
