@@ -3,6 +3,9 @@
 The two halves of a vector are quantised separately, and a pair of centroids is a cell. A query walks the cells
 by summed distance with a heap, and the entries that it meets are reranked on their original vectors.
 
+The largest inner products mostly belong to long vectors. Where norms differ, the vectors are therefore sorted into
+shells by norm, each with centroids of its own, and a centroid counts as nearer the more widely its vectors spread.
+
 Cells are laid end to end and cut into shards of equal size, so a crowded cell spreads over several. A query goes
 only to the shards that hold its cells, and a shard is copied once for each block of the queries that it attracts.
 A task therefore holds one shard and one block, however the vectors or the queries crowd together.
@@ -10,7 +13,7 @@ A task therefore holds one shard and one block, however the vectors or the queri
 
 import heapq
 import math
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -29,36 +32,85 @@ ROWS_PER_CELL = 32
 MAX_CENTROIDS = 1024
 LLOYD_STEPS = 15
 
+# The quantiles of the norms at which a shell may begin, and by what factor each must exceed the one before to do so.
+SHELL_QUANTILES, SHELL_STEP = (0.2, 0.5, 0.8, 0.95), 1.06
+
+# A centroid stands for its best vectors, which score about this many standard deviations above it.
+OPTIMISM = 2.5
+
 # Queries that are scored against a shard at once.
 QUERIES_PER_STEP = 256
 
 _CANDIDATES = "query_id long, vec_id long, cell int, score double"
 
 
+@dataclass(frozen=True)
+class Codebook:
+    """The centroids for one half, each with its shell and the standard deviation of a component around it."""
+
+    centroids: np.ndarray
+    shells: np.ndarray
+    spreads: np.ndarray
+
+    @classmethod
+    def fit(cls, points: np.ndarray, shells: np.ndarray, size: int, random: np.random.Generator) -> "Codebook":
+        parts, n_shells = [], shells.max() + 1
+        for shell in range(n_shells):
+            own = points[shells == shell]
+            centroids = _k_means(own, math.ceil(size / n_shells), random)
+            owners = _nearest(own, centroids)
+            squares = np.bincount(owners, ((own - centroids[owners]) ** 2).mean(axis=1), len(centroids))
+            sizes = np.bincount(owners, minlength=len(centroids)).clip(1)
+            parts.append((centroids, np.full(len(centroids), shell), np.sqrt(squares / sizes)))
+        return cls(*map(np.concatenate, zip(*parts)))
+
+    def __len__(self) -> int:
+        return len(self.centroids)
+
+    def codes(self, points: np.ndarray, shells: np.ndarray) -> np.ndarray:
+        """The nearest centroid of each point's own shell."""
+        codes = np.zeros(len(points), np.int32)
+        for shell in np.unique(shells):
+            own = np.flatnonzero(self.shells == shell)
+            codes[shells == shell] = own[_nearest(points[shells == shell], self.centroids[own])]
+        return codes
+
+    def distances(self, query: np.ndarray) -> np.ndarray:
+        """The negated inner product that the best of each centroid's vectors can be expected to have with the query."""
+        return -(self.centroids @ query + OPTIMISM * np.linalg.norm(query) * self.spreads)
+
+
 @dataclass(frozen=True)
 class Quantiser:
-    """A codebook for each half of a vector. Cell ``i * len(second) + j`` pairs centroids i and j."""
+    """A codebook for each half of a vector, and the norms at which the outer shells begin.
+
+    Cell ``i * len(second) + j`` pairs centroids i and j.
+    """
 
-    first: np.ndarray
-    second: np.ndarray
+    first: Codebook
+    second: Codebook
+    shell_norms: Sequence[float] = ()
 
     @classmethod
     def fit(cls, sample: np.ndarray, centroids: int, seed: int) -> "Quantiser":
         random = np.random.default_rng(seed)
-        return cls(*(_k_means(half, centroids, random) for half in np.array_split(sample, 2, axis=1)))
+        marks = np.quantile(np.linalg.norm(sample, axis=1), SHELL_QUANTILES, method="lower")
+        shell_norms = marks[1:][marks[1:] > SHELL_STEP * marks[:-1]].tolist()
+        shells, halves = _shells(sample, shell_norms), np.array_split(sample, 2, axis=1)
+        return cls(*(Codebook.fit(half, shells, centroids, random) for half in halves), shell_norms)
 
     @property
     def width(self) -> int:
-        return self.first.shape[1] + self.second.shape[1]
+        return self.first.centroids.shape[1] + self.second.centroids.shape[1]
 
     def cells(self, vectors: np.ndarray) -> np.ndarray:
-        left, right = np.array_split(vectors, 2, axis=1)
-        return (_nearest(left, self.first) * len(self.second) + _nearest(right, self.second)).astype(np.int32)
+        shells, (left, right) = _shells(vectors, self.shell_norms), np.array_split(vectors, 2, axis=1)
+        return self.first.codes(left, shells) * len(self.second) + self.second.codes(right, shells)
 
     def distances(self, query: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Each half's negated inner products with its centroids, which add up to that with a cell's centre."""
+        """Each half's distances to its centroids, which add up to that to a cell."""
         left, right = np.array_split(query, 2)
-        return -(self.first @ left), -(self.second @ right)
+        return self.first.distances(left), self.second.distances(right)
 
     def traverse(self, query: np.ndarray, cell_sizes: list[int], budget: int) -> list[int]:
         """The nearest cells with entries, nearest first, until they hold ``budget`` entries."""
@@ -265,6 +317,10 @@ def _matrix(embeddings: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
     return rows[:, :width]
 
 
+def _shells(vectors: np.ndarray, shell_norms: Sequence[float]) -> np.ndarray:
+    return np.searchsorted(shell_norms, np.linalg.norm(vectors, axis=1), "right")
+
+
 def _nearest(points: np.ndarray, centroids: np.ndarray) -> np.ndarray:
     half_norms = (centroids**2).sum(axis=1) / 2
     parts = np.array_split(points, len(points) // 4096 + 1)

@@ -3,7 +3,7 @@ import math
 import numpy as np
 import pytest
 
-from gapcube.llm.multi_index import Quantiser, budget_for_recall, build_index, nearest_neighbours, search
+from gapcube.llm.multi_index import Codebook, Quantiser, budget_for_recall, build_index, nearest_neighbours, search
 from gapcube.llm.queries import nearest_embeddings
 from tests.llm.corpus import documents, table_rows
 from tests.support import rows_of
@@ -41,7 +41,9 @@ def index(spark, clustered):
 
 def test_cells_are_visited_in_order_of_summed_distance():
     random = np.random.default_rng(0)
-    quantiser, query = Quantiser(random.standard_normal((7, 3)), random.standard_normal((5, 2))), random.random(5)
+    halves = [random.standard_normal(shape) for shape in ((7, 3), (5, 2))]
+    quantiser = Quantiser(*(Codebook(half, np.zeros(len(half)), random.random(len(half))) for half in halves))
+    query = random.random(5)
     order = np.argsort(np.add.outer(*quantiser.distances(query)), axis=None).tolist()
     assert quantiser.traverse(query, [2] * 35, budget=1000) == order
     assert quantiser.traverse(query, [2] * 35, budget=7) == order[:4]
@@ -63,6 +65,23 @@ def test_the_measured_budget_holds_for_other_queries_and_spares_most_entries(spa
     assert recall(rows_of(search(index, queries, 10, budget)), brute_force(clustered, range(1, 1500, 6), 10)) >= 0.9
 
 
+def test_unequal_norms_spare_most_entries_even_without_clusters(spark):
+    random = np.random.default_rng(5)
+    rows = list(enumerate((random.standard_normal((6000, 32)) * random.lognormal(0, 0.4, (6000, 1))).tolist()))
+    index, queries = build_index(documents(spark, rows, SCHEMA)), documents(spark, rows[::100], SCHEMA)
+    budget = budget_for_recall(index, documents(spark, rows[1::30], SCHEMA), k=10, recall=0.97)
+    assert len(index.quantiser.shell_norms) == 3 and budget < len(rows) / 4
+    assert recall(rows_of(search(index, queries, 10, budget)), brute_force(rows, range(0, 6000, 100), 10)) >= 0.95
+
+
+def test_unit_vectors_have_one_shell_and_any_norm_has_a_cell():
+    vectors = np.random.default_rng(0).standard_normal((500, 4))
+    unit, varied = Quantiser.fit(vectors / np.linalg.norm(vectors, axis=1)[:, None], 8, 0), Quantiser.fit(vectors, 8, 0)
+    assert unit.shell_norms == [] and len(unit.first) == len(varied.first) == 8
+    rows, columns = np.divmod(varied.cells(vectors[:1] * [[1e-30], [1e30]]), len(varied.second))
+    assert varied.first.shells[rows].tolist() == varied.second.shells[columns].tolist() == [0, 3]
+
+
 def test_unusable_vectors_take_no_part_and_ties_go_to_the_smaller_id(spark):
     unusable = [(5, None), (6, [0.0, 0.0]), (7, [1.0, None]), (8, [math.nan, 1.0]), (9, [-math.inf, 1.0]), (10, [])]
     rows = [(1, [1.0, 1.0]), (1, [1.0, 1.0]), (3, [2.0]), (2, [0.0, 2.0]), (2, [5.0, 5.0]), (None, [9.0, 9.0])]
