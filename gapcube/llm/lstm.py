@@ -74,16 +74,18 @@ class _Pass:
         self._reversed = np.where(self._real, lengths - 1 - steps, steps), np.arange(len(lengths))
         self._dense = np.maximum(_times(inputs, weights["dense"]) + weights["dense_bias"], 0)
         self._read = np.stack([self._dense, self._dense[self._reversed]], axis=1)
-        self._gates = self._read @ weights["entering"] + weights["gate_bias"]
+        # A sigmoid is a scaled and shifted tanh, so that one call squashes all four gates.
+        scale = np.repeat(np.array([0.5, 0.5, 0.5, 1], inputs.dtype), self._dense.shape[-1])
+        shift, recurrent = 1 - scale, weights["recurrent"] * scale
+        self._gates = self._read @ (weights["entering"] * scale) + weights["gate_bias"] * scale
         # Entry t is the state before step t.
         self._cells, self._hidden = np.zeros((2, len(inputs) + 1, *self._read.shape[1:]), inputs.dtype)
-        units = self._dense.shape[-1]
-        for step, gates in enumerate(self._gates):
-            gates += self._hidden[step] @ weights["recurrent"]
-            gates[..., :-units], gates[..., -units:] = _sigmoid(gates[..., :-units]), np.tanh(gates[..., -units:])
-            admit, keep, show, candidate = _quarters(gates)
-            self._cells[step + 1] = keep * self._cells[step] + admit * candidate
-            self._hidden[step + 1] = show * np.tanh(self._cells[step + 1])
+        cell, hidden = self._cells[0], self._hidden[0]
+        for step, (gates, admit, keep, show, candidate) in enumerate(zip(self._gates, *_quarters(self._gates)), 1):
+            gates += hidden @ recurrent
+            np.add(np.tanh(gates) * scale, shift, out=gates)
+            cell = np.add(keep * cell, admit * candidate, out=self._cells[step])
+            hidden = np.multiply(show, np.tanh(cell), out=self._hidden[step])
         self._joined = np.concatenate([self._dense, self._hidden[1:, 0], self._hidden[1:, 1][self._reversed]], axis=-1)
         self.probabilities = _sigmoid(_times(self._joined, weights["output"]) + weights["output_bias"])[..., 0]
 
@@ -92,19 +94,18 @@ class _Pass:
         d_output = ((self.probabilities - labels) * self._real / int(self._real.sum()))[..., None]
         d_dense, d_forward, d_backward = np.split(d_output * weights["output"][:, 0], 3, axis=-1)
         d_shown = np.stack([d_forward, d_backward[self._reversed]], axis=1)
-        d_gates = np.empty_like(self._gates)
+        # Each gate's own derivative is taken for all steps at once, and the loop only chains them.
+        admit, keep, show, candidate = map(np.ascontiguousarray, _quarters(self._gates))
+        squashed, recurrent = np.tanh(self._cells[1:]), np.ascontiguousarray(weights["recurrent"].mT)
+        gated = [(admit, candidate), (keep, self._cells[:-1]), (show, squashed)]
+        slopes = [*(gate * (1 - gate) * passed for gate, passed in gated), admit * (1 - candidate**2)]
+        d_gates, into_cell = np.concatenate(slopes, axis=-1), show * (1 - squashed**2)
         d_hidden = d_cell = 0.0
         for step in reversed(range(len(d_gates))):
-            admit, keep, show, candidate = _quarters(self._gates[step])
-            d_admit, d_keep, d_show, d_candidate = _quarters(d_gates[step])
-            squashed = np.tanh(self._cells[step + 1])
             d_hidden = d_hidden + d_shown[step]
-            d_cell = d_cell + d_hidden * show * (1 - squashed**2)
-            d_admit[:] = d_cell * candidate * admit * (1 - admit)
-            d_keep[:] = d_cell * self._cells[step] * keep * (1 - keep)
-            d_show[:] = d_hidden * squashed * show * (1 - show)
-            d_candidate[:] = d_cell * admit * (1 - candidate**2)
-            d_hidden, d_cell = d_gates[step] @ weights["recurrent"].mT, d_cell * keep
+            d_cell = d_cell + d_hidden * into_cell[step]
+            d_gates[step] *= np.concatenate([d_cell, d_cell, d_hidden, d_cell], axis=-1)
+            d_hidden, d_cell = d_gates[step] @ recurrent, d_cell * keep[step]
         d_read = d_gates @ weights["entering"].mT
         d_dense = (d_dense + d_read[:, 0] + d_read[:, 1][self._reversed]) * (self._dense > 0)
         return {
