@@ -25,6 +25,9 @@ _CONTROLS = {"a", "button", "label"}
 _HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
 _SENTENCE_HOLDERS = {*_HEADINGS, "p", "li", "dd", "dt", "pre", "figcaption"}
 
+# The signs that site generators add to a heading as a link to it.
+_PERMALINK_SIGNS = {"¶", "#", "🔗", "\u200b"}
+
 _SET_APART = ROLES["advert"] | ROLES["share"] | ROLES["control"] | ROLES["hidden"]
 _PARTS_OF_A_PAGE = ~(ROLES["content"] | ROLES["meta"])
 
@@ -202,6 +205,8 @@ class _Page:
 
     def add_text(self, source: str) -> None:
         text = unescape(_LONG_REFERENCE.sub(r"&#0\1", source)) if "&" in source else source
+        if self._link_depth is not None and self.block.tag in _HEADINGS and text.strip() in _PERMALINK_SIGNS:
+            return
         self._add(self.current, text)
         if self.current.host and text != text.strip():
             self._add(self.block, " ")

@@ -11,7 +11,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 from gapcube.llm.html_blocks import BLOCK_TAGS, Block, Element, split_blocks
-from gapcube.llm.html_roles import ROLES
+from gapcube.llm.html_roles import ROLES, WIDGET, names_a_topic
 
 WORD_BUCKETS = 96
 
@@ -21,7 +21,7 @@ _CONTENT = ROLES["content"]
 # The path has the leaf's own tag, the tags around it, all their roles, and the roles of the nearest that has any.
 _PATH_BITS = 2 * len(BLOCK_TAGS) + 2 * len(ROLES)
 _PATH_BYTES = math.ceil(_PATH_BITS / 8)
-_SHAPES = 23
+_SHAPES = 27
 WIDTH = _PATH_BITS + _SHAPES + WORD_BUCKETS
 
 
@@ -68,22 +68,37 @@ class _Outline:
             self._chars[element.parent] += self._chars[element]
             self._prose[element.parent] += self._prose[element]
         self._twins = Counter((element.parent, element.tag, element.attributes) for element in elements)
-        self._inherited, frames = {None: (0, 0, 0)}, self._frames(elements)
+        headlines = {block.element for block in blocks if block.element.tag == "h1" and names_a_topic(block.text)}
+        is_built_of_widgets = any(element.named_roles & WIDGET for element in _with_ancestors(headlines))
+        self._inherited, frames = {None: (0, 0, 0)}, self._frames(headlines)
+        # A side part stays one even where a box inside it is called content. An article may have a header of its own.
+        self._set_aside: set[Element] = set()
         for element in elements:
             tags, roles, nearest = self._inherited[element.parent]
-            own = element.firm_roles | (element.named_roles & _CONTENT if element in frames else element.named_roles)
-            own *= element.tag != "body"
+            named = element.named_roles & (_CONTENT if element in frames else -1)
+            if named & WIDGET:
+                named = named ^ WIDGET | (0 if is_built_of_widgets else ROLES["sidebar"])
+            own = (element.firm_roles | named) * (element.tag != "body")
             self._inherited[element] = (tags | _TAG_BITS.get(element.tag, 0), roles | own, own or nearest)
+            is_side_part = own & ~ROLES["header"] and not own & _CONTENT and element not in frames
+            if is_side_part or element.parent in self._set_aside:
+                self._set_aside.add(element)
+        self._kinds, self._kind_prose = _kinds(elements), Counter()
+        for block in blocks:
+            self._kind_prose[self._kinds[block.element]] += len(block.text) * (1 - block.link_share)
 
-    def _frames(self, elements: Sequence[Element]) -> set[Element]:
+    def _frames(self, headlines: set[Element]) -> set[Element]:
         """The elements that are no side part whatever they are called.
 
         They hold both a headline and the page's largest run of prose, or are an article around its only headline.
+        A column that is named after its sidebar is one too, if most of the page's prose is in a content box within it.
         """
-        headlines = [element for element in elements if element.tag == "h1"]
         headed, fullest = _with_ancestors(headlines), max(self._child_prose, key=self._child_prose.get)
         articles = {element for element in headed if element.firm_roles == _CONTENT and len(headlines) == 1}
-        return articles | headed & _with_ancestors([fullest])
+        around = _with_ancestors([fullest])
+        is_body = fullest and fullest.named_roles == _CONTENT and 2 * self._child_prose[fullest] > self._prose[None]
+        columns = {element for element in around if is_body and element.named_roles == ROLES["sidebar"]}
+        return articles | columns | headed & around
 
     def path(self, element: Element) -> bytes:
         _, roles, nearest = self._inherited[element]
@@ -92,6 +107,7 @@ class _Outline:
 
     def shapes(self, blocks: Sequence[Block]) -> list[tuple[float, ...]]:
         total, fullest = self._prose[None] + 1, max(self._child_prose.values()) + 1
+        fullest_kind = max(self._kind_prose.values(), default=0) + 1
         marks_content = any(self._inherited[block.element][2] == _CONTENT for block in blocks)
         forks = [*{block.line: block.fork for block in blocks}.items(), (None, 0)]
         next_forks = {line: fork for (line, _), (_, fork) in pairwise(forks)}
@@ -128,12 +144,24 @@ class _Outline:
                     marks_content,
                     element is not block.element,
                     self._prose[parent] / self._chars[parent],
+                    self._kind_prose[self._kinds[block.element]] / fullest_kind,
+                    self._chars[parent] == self._chars[element],
+                    block.pieces is None,
+                    block.element in self._set_aside,
                 )
             )
             last_depth = depth
         return rows
 
 
+def _kinds(elements: Sequence[Element]) -> dict[Element | None, int]:
+    """One number for all elements whose paths have the same tags and attributes, such as paragraphs boxed alike."""
+    kinds, numbers = {None: -1}, {}
+    for element in elements:
+        kinds[element] = numbers.setdefault((kinds[element.parent], element.tag, element.attributes), len(numbers))
+    return kinds
+
+
 def _with_ancestors(elements: Iterable[Element | None]) -> set[Element]:
     found: set[Element] = set()
     for element in elements:

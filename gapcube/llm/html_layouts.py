@@ -2,7 +2,8 @@
 
 A crawl rarely comes with its main text marked. The layouts vary in how much their markup gives away, from
 semantic tags to anonymous boxes, so the labeller also learns to tell an article by its shape and surroundings.
-Some articles carry misleading names, and some sentences have adverts, buttons or hidden text in them.
+Some articles carry misleading names or put each block in a box of its own, and some sentences have adverts, buttons or
+hidden text in them.
 """
 
 import random
@@ -27,6 +28,7 @@ STOCK_PHRASES = {
     "hidden": ("Loading", "Close"),
 }
 SEMANTIC_TAGS = {"menu": "nav", "header": "header", "footer": "footer", "sidebar": "aside", "form": "form"}
+THREAD_TAGS = [("ol", "li"), ("dl", "dd"), ("section", "article"), ("div", "blockquote"), *[("div", "div")] * 3]
 NEUTRAL_NAMES = "box col row wrap inner container block section panel item grid module".split()
 MISLEADING_NAMES = "has-{} tag-{} {}-open layout-{} {}-left theme-{}".split()
 
@@ -46,6 +48,7 @@ class RandomPage:
         self._text_tag = chance.choice(["p"] * 5 + ["div"])
         self._text_attributes = self._neutral() if self._maybe(0.15) else ""
         self._anchored = chance.choice([0, 0, 0.5, 1])
+        self._wrappers = [self._neutral() for _ in range(chance.choice([0] * 8 + [1, 1, 2]))]
         self.main: list[str] = []
         self.html = f"<html><head><title>{self._line(3, 9)}</title></head><body>{self._body()}</body></html>"
 
@@ -63,14 +66,15 @@ class RandomPage:
             middle = f'<div class="layout with-sidebar">{middle}</div>' if self._maybe(0.1) else self._plain(middle)
         bottom = self._some(self._comments, self._advert, self._hidden, rate=self._clutter / 3)
         page = top + middle + bottom + self._some(self._footer, rate=0.85) + self._some(self._notice, rate=0.15)
-        return f"<form>{page}</form>" if self._maybe(0.02) else self._plain(page) if self._maybe(0.3) else page
+        return f"<form>{page}</form>" if self._maybe(0.04) else self._plain(page) if self._maybe(0.3) else page
 
     def _article(self) -> str:
         headline = ""
         if self._maybe(0.85):
             headline = self._kept(self._random.choice(["h1"] * 6 + ["h2", "div"]), 1, 14)
-            if self._maybe(0.15):
-                headline = self._box("header", headline)
+            headline += self._some(lambda: self._kept("p", 6, 30), self._figure, rate=0.15)
+            headline = self._some(self._menu, rate=self._clutter / 4) + headline
+            headline = self._box("header", headline) if self._maybe(0.2) else self._wrapped(headline)
         sections = [self._section() for _ in range(self._random.choice([1] * 6 + [2, 3, 4]))]
         if len(sections) > 1 or self._maybe(0.3):
             tag, attributes = "section" if self._maybe(self._semantic) else "div", self._attributes("content")
@@ -88,10 +92,29 @@ class RandomPage:
             parts += [self._some(self._subheading, rate=self._structured), self._paragraph()]
             parts += [self._some(self._list, self._table, self._inset, rate=self._structured / 3), self._interruption()]
             parts.append(self._some(self._subsection, rate=self._structured / 3))
-        return "".join(parts)
+        parts.append(self._some(self._panels, self._card, rate=self._structured / 2))
+        return "".join(map(self._wrapped, filter(None, parts)))
+
+    def _wrapped(self, inside: str) -> str:
+        return "".join(f"<div{attributes}>" for attributes in self._wrappers) + inside + "</div>" * len(self._wrappers)
 
     def _subsection(self) -> str:
-        return f"<section{self._anchor()}>{self._subheading()}{self._several(self._paragraph, 1, 2)}</section>"
+        heading = self._box("header", self._subheading()) if self._maybe(0.2) else self._subheading()
+        return f"<section{self._anchor()}>{heading}{self._several(self._paragraph, 1, 2)}</section>"
+
+    def _panels(self) -> str:
+        """Boxes alike with a heading each: questions and answers, or the entries of a live report."""
+        tag, attributes = "article" if self._maybe(self._semantic / 3) else "div", self._neutral()
+        body = f"<div{self._neutral()}>{{}}</div>" if self._maybe(0.6) else "{}"
+
+        def panel() -> str:
+            return f"<{tag}{attributes}>{self._subheading()}{body.format(self._several(self._paragraph, 1, 2))}</{tag}>"
+
+        return self._plain(self._several(panel, 2, 4))
+
+    def _card(self) -> str:
+        """Headed lists in a box, as for a recipe."""
+        return self._plain(self._several(lambda: self._subheading() + self._list(), 1, 2))
 
     def _paragraph(self) -> str:
         lines = []
@@ -114,6 +137,9 @@ class RandomPage:
 
     def _list(self) -> str:
         outer, inner = self._random.choice([("ul", "li"), ("ul", "li"), ("ol", "li"), ("dl", "dt"), ("dl", "dd")])
+        if self._maybe(0.25):
+            step = f"<{inner}>{self._plain('{}') if self._maybe(0.5) else '{}'}</{inner}>"
+            return f"<{outer}>{self._several(lambda: step.format(self._kept('p', 4, 30)), 2, 4)}</{outer}>"
         first = self._kept(inner, 1, 25, self._linked / 4)
         return f"<{outer}>{first}{self._several(lambda: self._kept(inner, 1, 25, 2 * self._linked), 1, 5)}</{outer}>"
 
@@ -128,8 +154,10 @@ class RandomPage:
             return self._kept(self._random.choice(["pre", "blockquote"]), 4, 50)
         if self._maybe(0.35):
             return f"<details>{self._kept('summary', 1, 8)}{self._paragraph()}</details>"
-        outer, inner = self._random.choice([("blockquote", "p"), ("figure", "figcaption")])
-        return f"<{outer}>{self._kept(inner, 4, 40)}</{outer}>"
+        return self._figure() if self._maybe(0.5) else f"<blockquote>{self._kept('p', 4, 40)}</blockquote>"
+
+    def _figure(self) -> str:
+        return f"<figure><img>{self._kept('figcaption', 4, 40)}</figure>"
 
     def _interruption(self) -> str:
         parts = [self._advert, self._advert, self._advert, self._teasers, self._form, self._notice, self._hidden]
@@ -168,24 +196,27 @@ class RandomPage:
     def _teaser_list(self) -> str:
         outer, inner = self._random.choice([("ul", "li"), ("div", "div"), ("div", "article")])
         summaries, attributes = self._random.choice([0, 1]), self._neutral()
+        title = self._random.choice(["{}", "{}", "<h2>{}</h2>", "<h3>{}</h3>"])
 
         def teaser() -> str:
             summary = self._prose("sidebar", 8, 35) * summaries
-            return f"<{inner}{attributes}>{self._link('sidebar', 3, 10)}{summary}</{inner}>"
+            return f"<{inner}{attributes}>{title.format(self._link('sidebar', 3, 10))}{summary}</{inner}>"
 
         return f"{self._title('sidebar')}<{outer}>{self._several(teaser, 1, 5)}</{outer}>"
 
     def _comments(self) -> str:
-        outer, inner = self._random.choice([("ol", "li"), ("div", "div"), ("div", "div"), ("section", "article")])
+        outer, inner = self._random.choice(THREAD_TAGS)
+        byline_tag = self._random.choice(["div", "div", "div", "p", "h3", "h4", "dt"])
         attributes, (signed, answerable, bare) = self._attributes("comments"), map(self._maybe, (0.7, 0.4, 0.2))
+        longest = self._random.choice([1, 2, 2, 4])
 
         def comment() -> str:
-            byline = f"<div>{self._line(1, 4, 'comments')}</div>" * signed
-            said = self._line(4, 70) if bare else self._several(lambda: self._prose(None, 4, 70), 1, 2)
+            byline = f"<{byline_tag}>{self._line(1, 4, 'comments')}</{byline_tag}>" * signed
+            said = self._line(4, 70) if bare else self._several(lambda: self._prose(None, 4, 70), 1, longest)
             return f"<{inner}{attributes}>{byline}{said}{self._link('comments', 1, 1) * answerable}</{inner}>"
 
         thread = self._several(comment, 1, 6)
-        thread = f"<{outer}>{thread}</{outer}>" if outer == "ol" or self._maybe(0.3) else thread
+        thread = f"<{outer}>{thread}</{outer}>" if outer in ("ol", "dl") or self._maybe(0.3) else thread
         return self._box("comments", self._title("comments") + thread, "section")
 
     def _notice(self) -> str:
@@ -203,6 +234,8 @@ class RandomPage:
 
     def _meta(self) -> str:
         role = self._random.choice(["meta", "share"])
+        if self._maybe(0.3):
+            return self._box(role, self._links())
         return self._box(role, self._line(1, 3, role) + self._several(lambda: self._link(role, 1, 2), 1, 4))
 
     def _hidden(self) -> str:
@@ -215,9 +248,12 @@ class RandomPage:
         return f"<ul>{self._several(lambda: '<li>' + self._link('menu', 1, 2), 1, 8)}</ul>"
 
     def _box(self, role: str, inside: str, semantic_tag: str = "div") -> str:
-        tag = SEMANTIC_TAGS.get(role, semantic_tag) if self._maybe(self._semantic) else "div"
+        plain_tag = "center" if self._maybe(0.03) else "div"
+        tag = SEMANTIC_TAGS.get(role, semantic_tag) if self._maybe(self._semantic) else plain_tag
         attributes = "" if tag not in ("div", "section") and self._maybe(0.6) else self._attributes(role)
-        return f"<{tag}{attributes}>{self._plain(inside) if self._maybe(0.12) else inside}</{tag}>"
+        if self._maybe(0.15):
+            inside = f"<div{self._attributes('content')}>{inside}</div>" if self._maybe(0.4) else self._plain(inside)
+        return f"<{tag}{attributes}>{inside}</{tag}>"
 
     def _plain(self, inside: str) -> str:
         return f"<div{self._neutral()}>{inside}</div>"
@@ -239,7 +275,7 @@ class RandomPage:
         return f"<{tag}{self._anchor()}>{text}{self._some(self._inline_clutter, rate=self._clutter / 10)}</{tag}>"
 
     def _title(self, role: str) -> str:
-        tag = self._random.choice(["h2", "h3", "h3", "h4", "div"])
+        tag = self._random.choice(["h2", "h3", "h3", "h4", "div"] * 3 + ["h1"])
         return f"<{tag}{self._anchor()}>{self._line(1, 4, role)}</{tag}>" * self._maybe(0.6)
 
     def _anchor(self) -> str:

@@ -1,7 +1,7 @@
 """What the tag and the names of an element suggest about its part in a page."""
 
 import re
-from functools import reduce
+from functools import lru_cache, reduce
 from operator import or_
 
 # What the tag, class, id and role of an element customarily call each part of a page.
@@ -14,7 +14,7 @@ ROLE_WORDS = {
     "notice": "cookie cookies consent gdpr notice alert modal popup dialog overlay disclaimer",
     "advert": "ad ads advert adverts advertisement adsbygoogle sponsor sponsored promo promotion",
     "form": "form newsletter subscribe signup login search",
-    "comments": "comment comments reply replies respond responses discussion",
+    "comments": "comment comments reply replies respond responses discussion reviews",
     "meta": "tags byline meta author",
     "share": "share sharing social",
 }
@@ -22,7 +22,10 @@ ROLE_WORDS = {
 # Each role's bit in a mask. The last two follow from what an element is, and not from what it is called.
 ROLES = {name: 1 << number for number, name in enumerate([*ROLE_WORDS, "control", "hidden"])}
 
-_BITS = {word: ROLES[role] for role, words in ROLE_WORDS.items() for word in words.split()}
+# A widget is part of a sidebar, unless the whole page is built of widgets. Only the page's outline can tell.
+WIDGET = 1 << len(ROLES)
+
+_BITS = {word: ROLES[role] for role, words in ROLE_WORDS.items() for word in words.split()} | {"widget": WIDGET}
 _TAG_BITS = _BITS | {"button": ROLES["control"], "label": ROLES["control"]}
 
 # Names that tell about an element without saying what it is. The first kind does so anywhere, as in has-sidebar. The
@@ -31,6 +34,15 @@ _POSSESSIVE_STARTS = {"has", "with", "without", "no", "non", "not"}
 _FILING_STARTS = {"tag", "category", "cat", "topic", "section", "author", "format", "status", "type", "is"}
 _STATE_ENDS = {"open", "closed", "enabled", "disabled", "active", "on", "off", "free"}
 
+# A role's word run together with a place or a kind of box, as in topnav and commentlist.
+_RUN_TOGETHER = re.compile(
+    rf"(?:top|bottom|left|right|site|page|main|sub|global)??({'|'.join(sorted(_BITS, key=len, reverse=True))})"
+    r"(?:area|bar|block|box|container|form|list|slot|unit|wrap|wrapper)?"
+)
+
+# These head a section or a table, and not the page, even if they are called a header.
+_INNER_HEADS = {"h2", "h3", "h4", "h5", "h6", "summary", "dt", "tr", "th"}
+
 # A heading that has only these words, such as "Related posts", announces a side part. Any other names a topic.
 _SIDE_HEADING_WORDS = {
     *(_BITS.keys() - {"discussion", "cookies", "consent", "search", "promotion"}),
@@ -60,32 +72,38 @@ def roles_of(tag: str, attributes: str, by_id: bool = True) -> tuple[int, int]:
         is_named = _HIDING_NAMES.intersection(names) and not any(map(_SHOWN_WHEN_WIDE.match, names))
         if is_marked or is_named or _HIDING_STYLE.search(values.get("style", "")):
             firm |= ROLES["hidden"]
-    return firm, _named_roles(names, firm == ROLES["content"]) if names else 0
+    named = _named_roles(names, firm == ROLES["content"]) if names else 0
+    return firm, named & ~ROLES["header"] if tag in _INNER_HEADS else named
 
 
 def is_anchor(attributes: str, heading: str) -> bool:
     """Whether an element's id just spells a heading's topic for links to point at, as in ``id="side-effects"``."""
-    words = _LETTERS.findall(heading.lower())
     spelt = _LETTERS.findall(_values(attributes).get("id", "").lower())
-    return "".join(spelt) == "".join(words) and not _SIDE_HEADING_WORDS.issuperset(words)
+    return "".join(spelt) == "".join(_LETTERS.findall(heading.lower())) and names_a_topic(heading)
+
+
+def names_a_topic(heading: str) -> bool:
+    """Whether a heading does more than announce a side part, as "Reader comments" does."""
+    return not _SIDE_HEADING_WORDS.issuperset(_LETTERS.findall(heading.lower()))
 
 
 def _values(attributes: str) -> dict[str, str]:
     return {name.lower(): value.strip("\"'") for name, value in _ATTRIBUTE.findall(attributes)}
 
 
-def _words_in(name: str) -> list[str]:
+@lru_cache(maxsize=4096)
+def _words_in(name: str) -> tuple[str, ...]:
     """A name's words. Generated pieces, as in ``css-1ad3xq`` or ``sc-kAdXeD``, spell short ones only by chance."""
     words = []
     for piece in _SEPARATOR.split(name):
         parts = _NAME_PART.findall(piece)
         is_generated = _HASH_LIKE.search(piece) or len(parts) > 2 and len(piece) <= 2 * len(parts)
         words += [part.lower() for part in parts if len(part) > 3 or not is_generated]
-    return words
+    return tuple(joined[1] if (joined := _RUN_TOGETHER.fullmatch(word)) else word for word in words)
 
 
 def _named_roles(names: list[str], is_content: bool) -> int:
-    masks = {tuple(parts): reduce(or_, (_BITS.get(part, 0) for part in parts), 0) for parts in map(_words_in, names)}
+    masks = {parts: reduce(or_, (_BITS.get(part, 0) for part in parts), 0) for parts in map(_words_in, names)}
     is_content = is_content or ROLES["content"] in masks.values()
 
     def describes(parts: tuple[str, ...]) -> bool:

@@ -9,9 +9,11 @@ import pytest
 from gapcube.llm.html_blocks import lines_of, split_blocks
 from gapcube.llm.html_extraction import extract_main_text, fit_labeller, layout_examples, main_texts
 from gapcube.llm.html_features import hashed_words
+from gapcube.llm.html_roles import ROLES, roles_of
 from gapcube.llm.lstm import BiLstm
 from gapcube.llm.queries import page_main_text, read_table
 from tests.llm.corpus import documents, ordered, table_rows
+from tests.llm.site_pages import HELD_OUT_SITES, SITES, page_and_article
 from tests.support import rows_of
 
 PAGE = "page_id long, url string, html string"
@@ -220,6 +222,31 @@ def test_the_article_is_found_in_a_hand_written_layout(labeller, layout):
     assert main_texts([f"<html><body>{LAYOUTS[layout]}</body></html>"], labeller)[0].split("\n") == ARTICLE
 
 
+@pytest.mark.parametrize("site", SITES | HELD_OUT_SITES)
+def test_no_kind_of_site_loses_a_line_of_its_article(labeller, site):
+    page, article = page_and_article((SITES | HELD_OUT_SITES)[site])
+    assert [line for line in main_texts([page], labeller)[0].split("\n") if line in article] == article
+
+
+@pytest.mark.parametrize("sites", [SITES, HELD_OUT_SITES], ids=["known", "held out"])
+def test_nearly_all_sites_give_exactly_their_article(labeller, sites):
+    pages, articles = zip(*map(page_and_article, sites.values()))
+    found = zip(sites, main_texts(pages, labeller), articles)
+    wrong = [site for site, text, article in found if text.split("\n") != article]
+    assert len(wrong) <= len(sites) // 9, wrong
+
+
+def test_a_permalink_sign_is_no_part_of_its_heading():
+    html = '<h2>Use<a href="#u">¶</a></h2><h2>C<b>#</b> <a href="#c">&#35;</a></h2><p>Dial <a href="/">#</a></p>'
+    assert texts_of(html) == ["Use", "C#", "Dial #"]
+
+
+def test_names_that_are_run_together_have_their_roles():
+    roles = {"topnav": "menu", "adbox": "advert", "commentlist": "comments", "rightsidebar": "sidebar"}
+    assert all(roles_of("div", f'class="{name}"')[1] == ROLES[role] for name, role in roles.items())
+    assert not any(roles_of("div", f'class="{name}"')[1] for name in ("address", "upload", "formula", "footnote"))
+
+
 @pytest.mark.parametrize("ending", ENDINGS, ids=range(len(ENDINGS)))
 def test_clutter_goes_from_sentences_and_nothing_else_does(labeller, ending):
     for opening, closing in [("<article>", "</article>"), ('<div class="entry">', "</div>")]:
