@@ -115,6 +115,21 @@ _SHORT_TEXTS = {
     ],
 }
 
+# The addresses of licences' texts, which are often all that a web page says about its terms.
+_ADDRESSES = {
+    "apache.org/licenses/LICENSE-2.0": "apache-2.0",
+    "boost.org/LICENSE_1_0": "bsl-1.0",
+    "creativecommons.org/publicdomain/zero/1.0": "cc0-1.0",
+    "eclipse.org/legal/epl-v10": "epl-1.0",
+    "eclipse.org/legal/epl-2.0": "epl-2.0",
+    "mozilla.org/MPL/2.0": "mpl-2.0",
+    "opensource.org/licenses/BSD-2-Clause": "bsd-2-clause",
+    "opensource.org/licenses/BSD-3-Clause": "bsd-3-clause",
+    "opensource.org/licenses/ISC": "isc",
+    "opensource.org/licenses/MIT": "mit",
+    "opensource.org/licenses/MIT-0": "mit-0",
+}
+
 _OTHER_NOTICES = (
     Template("0bsd", "under the [Zero-Clause BSD] License"),
     Template("afl-3.0", "Licensed under the [Academic Free License] version [3.0]"),
@@ -124,6 +139,11 @@ _OTHER_NOTICES = (
     Template(
         "apache-2.0", "[Apache License Version 2.0, January 2004]", ending="limitations under the License", reach=1750
     ),
+    Template(
+        "artistic-1.0",
+        "[The intent of this document is to state the conditions under which a Package may be copied], such that the "
+        "Copyright Holder maintains some semblance of [artistic control]",
+    ),
     Template("artistic-2.0", "under the [Artistic License] [2.0]"),
     Template("bsd", _BSD_GRANT),
     Template("bsd", "under the [BSD License]"),
@@ -152,6 +172,7 @@ _OTHER_NOTICES = (
     Template("isc", f"{_ISC_GRANT} hereby granted"),
     Template("isc", "under the [ISC License]"),
     Template("mit", "under the [MIT License]"),
+    Template("mit", "is [MIT licensed]"),
     Template("mit", _MIT_GRANT),
     Template("mpl-1.1", "subject to the [Mozilla Public License] Version [1.1]"),
     Template("mpl-2.0", "the [Mozilla Public License], v. [2.0]"),
@@ -186,6 +207,8 @@ def _gnu_notices() -> Iterator[Template]:
             yield Template(label, f"[{title}] {published} [version {version}] of the License", 5)
             yield Template(label, f"under the [{title}], [version {version}]")
             yield Template(label, f"under the [{title} v{version}]")
+            yield Template(label, f"[under] the GNU [{family}v{version}]")
+            yield Template(label, f"[gnu.org/licenses/{label.replace('gfdl', 'fdl')}]", 0)
             if edition:
                 date, length = edition
                 heading = f"[{title} Version {version}, {date}]"
@@ -198,12 +221,14 @@ def _creative_commons_notices() -> Iterator[Template]:
             label = f"cc-{short}-{version}".rstrip("-")
             yield Template(label, f"under [CC {short} {version}]")
             yield Template(label, f"under a [Creative Commons {long}] {version and f'[{version}]'} License")
+            yield Template(label, f"[creativecommons.org/licenses/{short}/{version}]", 0)
 
 
 NOTICES = (
-    *_gnu_notices(),
+    *dict.fromkeys(_gnu_notices()),
     *dict.fromkeys(_creative_commons_notices()),
     *(Template(label, " ".join(clauses), _TEXT_SLACK) for label, clauses in _SHORT_TEXTS.items()),
+    *(Template(label, f"[{address}]", 0) for address, label in _ADDRESSES.items()),
     *_OTHER_NOTICES,
 )
 

@@ -94,6 +94,24 @@ def test_a_notice_may_vary_but_not_in_its_key_phrases(spark):
     assert [set(labels) for _, labels in found] == list(cases.values())
 
 
+def test_addresses_and_short_names_give_their_licence(spark):
+    cases = {
+        "Photo: https://creativecommons.org/licenses/by-nc-sa/4.0/deed.en": ["cc-by-nc-sa-4.0"],
+        "http://creativecommons.org/licenses/by/3.0/": ["cc-by-3.0"],
+        "https://creativecommons.org/publicdomain/zero/1.0/": ["cc0-1.0"],
+        "See http://www.apache.org/licenses/LICENSE-2.0.txt": ["apache-2.0"],
+        "@license https://opensource.org/licenses/MIT": ["mit"],
+        "https://www.gnu.org/licenses/lgpl-3.0.html": ["lgpl-3.0"],
+        "https://www.gnu.org/licenses/fdl-1.3.html": ["gfdl-1.3"],
+        "Read more at https://www.gnu.org/licenses/ and https://creativecommons.org/licenses/": [],
+        "Licensed under GPLv3": ["gpl-3.0"],
+        "released under the terms of the GNU LGPLv2.1": ["lgpl-2.1"],
+        "The server is available under the AGPLv3, and its client is MIT-licensed.": ["agpl-3.0", "mit"],
+        "A talk on the history of the GPLv3": [],
+    }
+    assert labels_of(spark, cases) == list(cases.values())
+
+
 def test_related_licences_are_told_apart(spark):
     cases = {
         GNU_NOTICE.format("General Public", 3): ["gpl-3.0"],
