@@ -1,10 +1,10 @@
-"""Ridge logistic regression on 0/1 terms, fitted by MLlib to counts rather than to people.
+"""Ridge logistic regression on 0/1 terms, fitted to counts rather than to people.
 
 People with the same terms are one pattern, so the data is reduced once and every iteration reads only
 the patterns. Every term has a coefficient of its own, and a fit that does not converge is an error.
 
-MLlib keeps the coefficients in one vector, so the terms are counted before any is collected. A fitted model is
-applied as a table, by a join on the term.
+The coefficients are kept in one vector, so the terms are counted before any is collected. MLlib fits a narrow model,
+and :mod:`gapcube.models.wide_logistic` a wide one. A fitted model is applied as a table, by a join on the term.
 """
 
 from collections.abc import Sequence
@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gapcube.errors import ConvergenceError, ModelSizeError
+from gapcube.models.wide_logistic import fit_wide
 from gapcube.scratch import materialize, materialize_counting, release
 from gapcube.session import small_frame
 
@@ -24,6 +25,9 @@ MAX_ITERATIONS = 5000
 # With their names, so many coefficients take about 50 MB.
 MAX_TERMS = 1 << 20
 
+# Up to this many terms, a gradient is so small that it does not matter how often one is sent to the driver.
+NARROW_TERMS = 1 << 12
+
 # Coefficients are summed as whole multiples of this, which gives the same sum in any order.
 _QUANTUM = 2.0**-40
 
@@ -72,9 +76,18 @@ def fit_logistic(
     """
     if len(terms) > MAX_TERMS:
         raise ModelSizeError(f"a model may have {MAX_TERMS} terms, not {len(terms)}")
-    outcomes = patterns.selectExpr("terms", "stack(2, 1D, successes, 0D, people - successes) AS (label, weight)")
     # MLlib needs a feature even for a model that is only an intercept. No pattern holds the empty term.
     vectorizer = CountVectorizerModel.from_vocabulary(terms or [""], "terms", "features")
+    if len(terms) > NARROW_TERMS:
+        counts = (F.col(name).cast("double") for name in ("people", "successes"))
+        indices = F.unwrap_udt("features")["indices"].alias("indices")
+        indexed = materialize(vectorizer.transform(patterns).select(indices, *counts).dropna())
+        try:
+            fitted, iterations = fit_wide(indexed, len(terms), ridge, tolerance, max_iterations)
+        finally:
+            release(indexed)
+        return LogisticFit(float(fitted[-1]), dict(zip(terms, fitted[:-1].tolist())), iterations)
+    outcomes = patterns.selectExpr("terms", "stack(2, 1D, successes, 0D, people - successes) AS (label, weight)")
     regression = LogisticRegression(
         weightCol="weight", regParam=2 * ridge, standardization=False, tol=tolerance, maxIter=max_iterations
     )

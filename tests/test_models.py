@@ -234,3 +234,18 @@ def test_models_cope_with_nothing_to_learn_from(spark, make_tables):
         models.adjusted_gender_odds, models.forecast_gender_share, models.recommend_projects, models.cluster_projects
     ):
         assert query(spark, folder).collect() == []
+
+
+def test_a_wide_model_reaches_its_optimum_in_few_iterations(spark):
+    rng, size, ridge = np.random.default_rng(5), 30_000, 1e-6
+    common = rng.integers(20, size=size)
+    # Two groups of common terms that nearly repeat each other, and thousands of rare terms.
+    held = np.c_[common, 20 + (common + (rng.random(size) < 0.05)) % 20, 40 + rng.integers(6000, size=size)]
+    successes = rng.binomial(3, 1 / (1 + np.exp(-rng.normal(size=6040)[held].sum(axis=1) / 2)))
+    rows = [(list(map(str, terms)), 3, count) for terms, count in zip(held.tolist(), successes.tolist())]
+    patterns = small_frame(spark, rows, "terms array<string>, people bigint, successes bigint").repartition(3)
+    fit = fit_logistic(patterns, list(map(str, range(6040))), ridge, tolerance=1e-9)
+    coefficients = np.array(list(fit.coefficients.values()))
+    residuals = (1 / (1 + np.exp(-fit.intercept - coefficients[held].sum(axis=1))) - successes / 3) / size
+    gradient = np.bincount(held.ravel(), residuals.repeat(3), 6040) + 2 * ridge * coefficients
+    assert max(np.abs(gradient).max(), abs(residuals.sum())) < 1e-6 and fit.iterations <= 30
