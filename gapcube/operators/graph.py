@@ -125,10 +125,11 @@ def connected_components(edges: DataFrame, unsalted_pointers: int = UNSALTED_POI
         join = _join_for(size, unsalted_pointers)
         roots = _roots(forest, join)
         contractions.append((roots, join))
-        # Edges that have become alike at one end still need different salts at the other.
-        named = downward.withColumn("edge", F.xxhash64("src", "dst"))
-        contracted = _follow(_follow(named, "src", roots, join), "dst", roots, join).drop("edge")
-        edges, remaining = _next_pass(edges, contracted.where("src != dst").distinct())
+        halfway = _follow(downward, "src", roots, join).where("src != dst")
+        if join is salted_lookup:
+            # Edges that have become alike would share a salt, and a salted join reads its rows twice.
+            edges = halfway = _next_pass(edges, halfway.distinct())[0]
+        edges, remaining = _next_pass(edges, _follow(halfway, "dst", roots, join).where("src != dst").distinct())
     release(edges)
     # Starting from the last contraction, which is the smallest, keeps the total work linear.
     components, _ = contractions.pop()
@@ -146,16 +147,16 @@ def _follow(rows: DataFrame, column: str, pointers: DataFrame, join: Join) -> Da
 
 
 def _roots(forest: DataFrame, join: Join) -> DataFrame:
-    """Point every node of a forest at the root of its tree, by repeated pointer jumping."""
+    """Point every node of a forest at its tree's root, by pointer jumping. A pointer that has stopped jumps no more."""
     # A salted join reads its rows twice, so each further hop would double the work of a pass.
     hops = 1 if join is salted_lookup else HOPS_PER_PASS
-    stored, moving = forest, True
+    stored, jumped, arrived, moving = forest, forest, [], True
     while moving:
-        jumped = forest
         for _ in range(hops):
             jumped = _follow(jumped.withColumn("before", F.col("dst")), "dst", forest, join)
-        stored, moving = _next_pass(stored, jumped, "dst != before")
+        stored, moving = _next_pass(stored, stack([jumped, *arrived]), "dst != before")
         forest = stored.drop("before")
+        jumped, arrived = stored.where("dst != before").drop("before"), [stored.where("dst = before")]
     return forest
 
 

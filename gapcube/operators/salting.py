@@ -5,17 +5,36 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# The most parts into which the rows of one key are dealt.
+from gapcube.session import small_frame
+
+# The most parts into which the rows of one key are dealt, and the most keys that are dealt. Any other key has no more
+# than about one in this many of the rows.
 SALTS = 1024
 
+# Hubs are recognised from one row in this many. That decides how evenly the rows are dealt, but never the result.
+_PROBE_ONE_IN = 16
+_PROBES_PER_SALT = 8
+
 
 def salted_lookup(rows: DataFrame, table: DataFrame, key: Sequence[str], how: str = "inner") -> DataFrame:
-    """The rows of an inner or left ``rows.join(table, key)``, with each key's rows dealt over many tasks.
+    """The rows of an inner or left ``rows.join(table, key)``, with each hub's rows dealt over many tasks.
 
-    ``table`` should have few rows per key. These are copied only for the salts that the key's rows have, so ``rows``
-    is read twice. A salt is a hash of the whole row: a retried task deals alike, and only identical rows stay together.
+    ``table`` should have few rows per key. Only those of the hubs are copied, and each side is shuffled once, so this
+    costs little more than the plain join. ``rows`` is read at once to find the hubs, and again for the join. A salt is
+    a hash of the whole row: a retried task deals alike, and only identical rows stay together.
     """
-    # One combined join column stops Spark from reusing a partitioning by the key alone.
-    slotted = rows.withColumn("slot", F.struct(*key, F.pmod(F.xxhash64(*rows.columns), F.lit(SALTS)).alias("salt")))
-    asked = slotted.select("slot").distinct().select("slot", *(f"slot.{column}" for column in key))
-    return slotted.join(asked.join(table, list(key)).drop(*key), "slot", how).drop("slot")
+    row_hash = F.xxhash64(*rows.columns)
+    probes = rows.where(F.pmod(row_hash, F.lit(_PROBE_ONE_IN)) == 0).groupBy(F.struct(*key).alias("hub"))
+    sizes = probes.agg(F.expr(f"least(count(*) DIV {_PROBES_PER_SALT}, {SALTS}) AS salts")).where("salts > 1")
+    largest = sizes.orderBy(F.desc("salts"), "hub").limit(SALTS).select("hub.*", "salts")
+    hubs = small_frame(rows.sparkSession, largest.collect(), ", ".join(map(" ".join, largest.dtypes)))
+    hubs = F.broadcast(hubs.select(F.struct(*key).alias("hub"), "salts"))
+
+    def with_salts(side: DataFrame) -> DataFrame:
+        return side.join(hubs, F.struct(*key) == F.col("hub"), "left").fillna(1, "salts")
+
+    dealt = with_salts(rows).select(*rows.columns, F.pmod(row_hash, "salts").alias("salt"))
+    copied = with_salts(table).select(*table.columns, F.expr("explode(sequence(0L, salts - 1)) AS salt"))
+    # The repartition stops Spark from reusing a partitioning by the key alone.
+    joined = dealt.repartition(*key, "salt").join(copied, [*key, "salt"], how)
+    return joined.select(*rows.columns, *(column for column in table.columns if column not in key))

@@ -65,3 +65,11 @@ def test_a_salted_lookup_equals_the_plain_join(spark, how):
     table = small_frame(spark, table, "graph int, node bigint, target int")
     key = ["graph", "node"]
     assert rows_of(salted_lookup(rows, table, key, how)) == rows_of(rows.join(table, key, how))
+
+
+def test_a_salted_lookup_shuffles_each_side_once(spark, held, capsys):
+    table = spark.range(400).selectExpr("id AS value", "-id AS target")
+    joined = salted_lookup(held, table, ["value"], "left")
+    joined.explain()
+    assert capsys.readouterr().out.count("Exchange hashpartitioning") == 2
+    assert rows_of(joined) == rows_of(held.join(table, "value", "left"), *joined.columns)
