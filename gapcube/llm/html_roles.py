@@ -1,7 +1,7 @@
 """What the tag and the names of an element suggest about its part in a page."""
 
 import re
-from functools import lru_cache, reduce
+from functools import reduce
 from operator import or_
 
 # What the tag, class, id and role of an element customarily call each part of a page.
@@ -61,6 +61,10 @@ _SEPARATOR = re.compile(r"[\W_]+")
 # A letter after a digit, other than in a size such as 300x250.
 _HASH_LIKE = re.compile(r"\d(?!x\d)[a-z]", re.IGNORECASE)
 
+# A plain dictionary, as a function behind ``lru_cache`` is pickled by name and would not travel with a task.
+_KNOWN_NAMES: dict[str, tuple[str, ...]] = {}
+_MAX_KNOWN_NAMES = 4096
+
 
 def roles_of(tag: str, attributes: str, by_id: bool = True) -> tuple[int, int]:
     """Two masks: the roles that the element has by its tag or by being hidden, and those that its names suggest."""
@@ -91,8 +95,15 @@ def _values(attributes: str) -> dict[str, str]:
     return {name.lower(): value.strip("\"'") for name, value in _ATTRIBUTE.findall(attributes)}
 
 
-@lru_cache(maxsize=4096)
 def _words_in(name: str) -> tuple[str, ...]:
+    if (words := _KNOWN_NAMES.get(name)) is None:
+        if len(_KNOWN_NAMES) >= _MAX_KNOWN_NAMES:
+            _KNOWN_NAMES.clear()
+        words = _KNOWN_NAMES[name] = _split_name(name)
+    return words
+
+
+def _split_name(name: str) -> tuple[str, ...]:
     """A name's words. Generated pieces, as in ``css-1ad3xq`` or ``sc-kAdXeD``, spell short ones only by chance."""
     words = []
     for piece in _SEPARATOR.split(name):
