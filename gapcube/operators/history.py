@@ -6,6 +6,8 @@ fact appears or disappears wherever two neighbouring bits differ.
 
 A long series is cut into blocks. Bit 1 of a block is the fill at position ``first`` of the series, and
 bit 0 repeats the fill before it, so that every step lies within one block.
+
+Tables are counted first, and large ones are dealt by person over as many tasks as their rows need.
 """
 
 from collections.abc import Sequence
@@ -16,6 +18,7 @@ from pyspark.sql import functions as F
 from gapcube.fills import Fill, ids_of
 from gapcube.model import INSTANCE_OF, PROPERTIES, Property
 from gapcube.operators.keyed import stack
+from gapcube.sizing import partitioned, spread
 from gapcube.sources.tables import Tables
 
 STEPS_PER_BLOCK = 62
@@ -43,24 +46,21 @@ def fact_events(tables: Tables, series: Sequence[Fill], properties: Sequence[Pro
     """
     singles = [prop for prop in properties if not prop.bridge]
     own = ", ".join([f"{INSTANCE_OF}, '{PRESENCE}'", *(f"{prop.id}, string({prop.column})" for prop in singles)])
-    facts = [
-        _timelines(tables, "human", series, *(prop.column for prop in singles)).selectExpr(
-            *_PERSON, "held", f"stack({len(singles) + 1}, {own}) AS (property_id, fact_value)"
-        ),
-        *(
-            _timelines(tables, prop.bridge, series, prop.column).selectExpr(
-                *_PERSON, "held", f"{prop.id} AS property_id", f"string({prop.column}) AS fact_value"
-            )
-            for prop in properties
-            if prop.bridge
-        ),
-    ]
+    people, size = _timelines(tables, "human", series, *(prop.column for prop in singles))
+    facts = [people.selectExpr(*_PERSON, "held", f"stack({len(singles) + 1}, {own}) AS (property_id, fact_value)")]
+    sightings = size * (len(singles) + 1)
+    for prop in properties:
+        if prop.bridge:
+            values, size = _timelines(tables, prop.bridge, series, prop.column)
+            fact = f"{prop.id} AS property_id", f"string({prop.column}) AS fact_value"
+            facts.append(values.selectExpr(*_PERSON, "held", *fact))
+            sightings += size
+    # Each block has about one snapshot's facts.
+    expected = sightings * (len(series) // STEPS_PER_BLOCK + 1) // max(len(series), 1)
     present = f"bit_or(IF(property_id = {INSTANCE_OF}, held, 0)) OVER (PARTITION BY qid, first)"
     timelines = (
-        stack(facts)
-        .where("fact_value IS NOT NULL")
         # This one shuffle by person serves every later grouping and window.
-        .repartition("qid")
+        partitioned(stack(facts).where("fact_value IS NOT NULL"), expected, "qid")
         .groupBy(*_PERSON, "property_id", "fact_value")
         .agg(F.bit_or("held").alias("held"))
         .withColumn("held", F.expr(f"held & {present}"))
@@ -89,10 +89,10 @@ def changed_people(tables: Tables, series: Sequence[Fill]) -> DataFrame:
 
 def project_churn(tables: Tables, series: Sequence[Fill]) -> DataFrame:
     """Why each project gained and lost people of each gender in each fill after the first."""
-    genders = _timelines(tables, "human", series, "gender").selectExpr(
+    genders = _timelines(tables, "human", series, "gender")[0].selectExpr(
         *_PERSON, "gender", "held AS has_gender", "bit_or(held) OVER (PARTITION BY qid, first) AS is_present"
     )
-    links = _timelines(tables, "human_sitelink", series, "sitelink").withColumnRenamed("held", "has_link")
+    links = _timelines(tables, "human_sitelink", series, "sitelink")[0].withColumnRenamed("held", "has_link")
     members = genders.where("gender IS NOT NULL").join(links.hint("merge"), _PERSON)
     # The reason is the first thing that is missing in the fill where the person does not count.
     outside = "IF(appears, bit - 1, bit)"
@@ -146,25 +146,31 @@ def restore_profiles(
 
     values = {prop.list_column or prop.column: F.expr(value(prop)) for prop in properties}
     return (
-        intervals.selectExpr("*", f"explode(array_intersect({run}, {fill_id_array(wanted)})) AS fill_id")
+        # People are brought together before their facts are repeated for each fill.
+        partitioned(intervals, intervals.count() * len(wanted), "qid")
+        .selectExpr("*", f"explode(array_intersect({run}, {fill_id_array(wanted)})) AS fill_id")
         .groupBy("qid", "fill_id")
         .agg(*(aggregate.alias(name) for name, aggregate in values.items()))
         .select("fill_id", "qid", *values)
     )
 
 
-def _timelines(tables: Tables, name: str, series: Sequence[Fill], *columns: str) -> DataFrame:
-    """Per person, block and values of a table's columns, the mask of the fills in which they are ``held``."""
-    return (
-        tables.at(ids_of(series))
-        .read(name)
-        .withColumnRenamed("human_id", "qid")
+def _timelines(tables: Tables, name: str, series: Sequence[Fill], *columns: str) -> tuple[DataFrame, int]:
+    """Per person, block and values of a table's columns, the mask of the fills in which they are ``held``.
+
+    The number of the table's rows in the series comes with them.
+    """
+    rows = tables.at(ids_of(series)).read(name).withColumnRenamed("human_id", "qid")
+    size = rows.count()
+    timelines = (
+        spread(rows.select("qid", "fill_id", *columns), size, "qid")
         .selectExpr("qid", *columns, f"int(array_position({fill_id_array(series)}, fill_id)) - 1 AS at")
         .selectExpr("*", f"explode(sequence(at DIV {STEPS_PER_BLOCK}, (at + 1) DIV {STEPS_PER_BLOCK})) AS block")
         .selectExpr("*", f"int(block) * {STEPS_PER_BLOCK} AS first")
         .groupBy(*_PERSON, *columns)
         .agg(F.expr("bit_or(shiftleft(1L, at - first + 1)) AS held"))
     )
+    return timelines, size
 
 
 def _changes(timelines: DataFrame, series: Sequence[Fill]) -> DataFrame:

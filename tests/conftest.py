@@ -64,3 +64,10 @@ def make_tables(spark, tmp_path_factory):
 @pytest.fixture
 def warehouse(spark) -> Warehouse:
     return Warehouse.scratch(spark)
+
+
+@pytest.fixture
+def rows_per_task(monkeypatch) -> int:
+    """Tasks of so few rows that a thousand are a large table."""
+    monkeypatch.setattr("gapcube.sizing.ROWS_PER_TASK", 100)
+    return 100
