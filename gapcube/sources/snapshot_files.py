@@ -16,7 +16,8 @@ from gapcube.functions.escapes import NULL_MARKER, decode_label, encode_label, i
 from gapcube.functions.text import strict_integer
 from gapcube.operators.keyed import first_per_key, stack
 from gapcube.schemas import SCHEMAS
-from gapcube.scratch import materialize
+from gapcube.scratch import materialize_counting
+from gapcube.sizing import tasks_for, tasks_sized_for
 
 LINE_COLUMNS = ["file_path", "line_no", "line_text"]
 
@@ -114,7 +115,8 @@ def faulty_lines(lines: DataFrame, layouts: Sequence[Layout] = (PEOPLE, *PAIR_LA
 
     ``problem`` is the first that applies of 'bad_key', 'repeated_key', 'field_count' and 'bad_value'.
     Repeated keys are found by aggregation and joined back, as a window would put all the copies of a
-    key into one task. While such keys are few, the lines and their text are not shuffled at all.
+    key into one task. While such keys are few, the lines and their text are not shuffled at all. The lines
+    are counted first, so that a task holds a bounded number of keys.
     """
     key = ["owner", "member", "file_path"]
     parsed = stack(
@@ -130,11 +132,15 @@ def faulty_lines(lines: DataFrame, layouts: Sequence[Layout] = (PEOPLE, *PAIR_LA
     keys = parsed.where("problem IS NULL").groupBy(*key).agg(
         F.min("line_no").alias("first_line"), F.count("*").alias("copies")
     )
-    return (
-        parsed.join(materialize(keys.where("copies > 1")), key, "left")
-        .selectExpr(*LINE_COLUMNS, "coalesce(problem, IF(line_no > first_line, 'repeated_key', flaw)) AS problem")
-        .where("problem IS NOT NULL")
-    )
+    size = lines.count()
+    with tasks_sized_for(lines.sparkSession, size):
+        repeated, count = materialize_counting(keys.where("copies > 1"))
+    if tasks_for(count) == 1:
+        placed = parsed.join(F.broadcast(repeated), key, "left")
+    else:
+        placed = _with_first_lines(parsed, repeated, key, size)
+    problem = "coalesce(problem, IF(line_no > first_line, 'repeated_key', flaw)) AS problem"
+    return placed.selectExpr(*LINE_COLUMNS, problem).where("problem IS NOT NULL")
 
 
 def format_lines(rows: DataFrame, layout: Layout) -> DataFrame:
@@ -143,6 +149,22 @@ def format_lines(rows: DataFrame, layout: Layout) -> DataFrame:
     return rows.select(F.array_join(F.array(*texts), ",", NULL_MARKER).alias("value"))
 
 
+def _with_first_lines(parsed: DataFrame, repeated: DataFrame, key: list[str], size: int) -> DataFrame:
+    """Give the lines without a problem their key's ``first_line``, from repeated keys that are too many to broadcast.
+
+    The keys that would crowd a task are few, and are still broadcast. Their lines and the rejected ones need nothing
+    from the shuffled join, so they are dealt by their numbers, and whatever they meet there is ignored.
+    """
+    tasks, slot = tasks_for(size), ["slot", *key[1:]]
+    crowded = repeated.where(f"copies > {size // tasks // 8}").selectExpr(*key, "first_line AS known")
+    dealt = parsed.join(F.broadcast(crowded), key, "left").selectExpr(
+        "*", f"IF(problem IS NULL AND known IS NULL, {key[0]}, line_no) AS slot"
+    )
+    firsts = repeated.withColumnRenamed(key[0], "slot").repartition(tasks, *slot).hint("shuffle_hash")
+    joined = dealt.repartition(tasks, *slot).join(firsts, slot, "left")
+    return joined.withColumn("first_line", F.coalesce("known", "first_line"))
+
+
 def _ordinary_start(layout: Layout) -> str:
     """A pattern that only sound lines match, and nearly all of those."""
     number, text = "[0-9]{1,18}", r'[^,"\\]++'
