@@ -47,6 +47,7 @@ def stream_new_project_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _catch_up(spark: SparkSession, data_dir: str, kind: type[StreamJob], *streamed: str) -> DataFrame:
     source = TableFolder(spark, data_dir)
-    job = kind(Warehouse.working_copy(source), scratch_path(spark, "checkpoint"))
+    backlog = sum(source.read(name).count() for name in streamed)
+    job = kind(Warehouse.working_copy(source), scratch_path(spark, "checkpoint"), backlog=backlog)
     job.start(*map(source.stream, streamed)).awaitTermination()
     return job.result()

@@ -13,7 +13,9 @@ from gapcube.operators.keyed import stack
 from gapcube.operators.people import PERSON_KEY, with_row_counts
 from gapcube.operators.projects import with_project
 from gapcube.schemas import SCHEMAS, table
+from gapcube.scratch import materialize
 from gapcube.session import concurrently
+from gapcube.sizing import spread, tasks_sized_for
 from gapcube.sources import snapshot_files as files
 from gapcube.sources.catalog import PartitionedTable
 from gapcube.sources.tables import in_fills
@@ -110,7 +112,9 @@ class DumpIngest(StreamJob):
         records = stack(_keyed_lines(lines, layout) for layout in self.LAYOUTS).withColumn("stamp", batch_stamp())
         key = ["owner", "member", "file_path", "problem"]
         changed = (
-            records.groupBy(*key)
+            # A task sorts all its lines to merge them, so it must not get a whole split of a large file.
+            spread(records, self.backlog, "file_path", "line_no")
+            .groupBy(*key)
             .agg(
                 F.min(F.struct("precedence", "stamp", *files.PEOPLE.fields[1:], "line_text")).alias("winner"),
                 F.min("stamp").alias("arrival"),
@@ -125,7 +129,7 @@ class DumpIngest(StreamJob):
         """Per folder and gender, the people loaded so far and their distinct bridge rows."""
         rows = {layout.table: target.read() for layout, target in self.targets.items()}
         people = rows["human"].select("folder", "qid", "gender", "year_of_birth")
-        return (
+        totals = (
             with_row_counts(people, {prop: rows[prop.bridge] for prop in BRIDGED}, scope="folder")
             .where("is_person")
             .groupBy("folder", "gender")
@@ -135,6 +139,8 @@ class DumpIngest(StreamJob):
                 *(F.expr(f"sum({prop.column}_rows) AS {prop.column}_rows") for prop in BRIDGED),
             )
         )
+        with tasks_sized_for(self.warehouse.spark, stack(rows.values()).count()):
+            return materialize(totals)
 
     def _target(self, layout: files.Layout) -> PartitionedTable:
         fields = {name: SCHEMAS[layout.table].columns[name] for name in layout.fields}
@@ -160,6 +166,7 @@ def _keyed_lines(lines: DataFrame, layout: files.Layout) -> DataFrame:
     (owner, *member), values = layout.key, layout.fields[layout.key_length :]
     return files.parse_lines(files.dated_lines(lines, layout), layout).select(
         "file_path",
+        "line_no",
         "problem",
         F.expr(f"IF(problem IS NULL, {owner}, line_no) AS owner"),
         F.concat_ws(",", *member).alias("member"),

@@ -23,6 +23,7 @@ from gapcube.errors import IntegrityError
 from gapcube.schemas import TableSchema
 from gapcube.scratch import path_exists, temporary_path
 from gapcube.session import concurrently
+from gapcube.sizing import is_large, tasks_sized_for
 from gapcube.sources.catalog import CatalogTable, PartitionedTable, PlainTable
 from gapcube.sources.warehouse import Warehouse
 
@@ -37,6 +38,9 @@ STATE_DEFAULTS = {
     "spark.sql.streaming.statefulOperator.checkCorrectness.enabled": "false",
 }
 
+# Each open store keeps a write buffer in memory, so a job that catches up on many partitions closes them as it goes.
+BACKLOG_DEFAULTS = {"spark.sql.streaming.stateStore.unloadOnCommit": "true"}
+
 # A table's replaced files stay for this many further batches, for readers that are still at them.
 GRACE_BATCHES = 8
 
@@ -47,12 +51,17 @@ class StreamJob(ABC):
     """A stream that maintains tables in a warehouse. Its ``checkpoint`` folder and those tables belong together.
 
     ``trigger`` holds the arguments of ``DataStreamWriter.trigger``; by default the job catches up and stops.
+    ``backlog`` is about the most rows that one batch will bring, usually those that wait at the first start. It sets
+    the number of the state's partitions, which a checkpoint keeps for good.
     """
 
-    def __init__(self, warehouse: Warehouse, checkpoint: str, trigger: Mapping[str, Any] | None = None):
+    def __init__(
+        self, warehouse: Warehouse, checkpoint: str, trigger: Mapping[str, Any] | None = None, backlog: int = 0
+    ):
         self.warehouse = warehouse
         self.checkpoint = checkpoint
         self.trigger = dict(trigger or {"availableNow": True})
+        self.backlog = backlog
         self._tables: list[CatalogTable] = []
         self._open_tables()
 
@@ -90,11 +99,14 @@ class StreamJob(ABC):
     ) -> StreamingQuery:
         """Run the stream, handing each batch's changed rows to ``store``. They are staged, so it may reread them."""
         spark = self.warehouse.spark
+        is_behind = is_large(spark, self.backlog)
 
         def on_batch(batch: DataFrame, _: int) -> None:
             with temporary_path(spark, "batch") as path:
                 batch.write.parquet(path, partitionBy=list(staged_by) or None)
-                store(spark.read.schema(batch.schema).parquet(path))
+                staged = spark.read.schema(batch.schema).parquet(path)
+                with tasks_sized_for(spark, staged.count() if is_behind else 0):
+                    store(staged)
             for table in self._tables:
                 table.discard_replaced(GRACE_BATCHES)
 
@@ -102,7 +114,8 @@ class StreamJob(ABC):
         if is_new and not all(table.read().isEmpty() for table in self._tables if path_exists(spark, table.folder)):
             raise IntegrityError(f"the tables were written under another checkpoint than {self.checkpoint}")
         writer = changed.writeStream.outputMode("update").foreachBatch(on_batch).trigger(**self.trigger)
-        with _STARTING, _defaults(changed.sparkSession, STATE_DEFAULTS):
+        settings = STATE_DEFAULTS | (BACKLOG_DEFAULTS if is_behind and self.trigger.get("availableNow") else {})
+        with _STARTING, _defaults(changed.sparkSession, settings), tasks_sized_for(changed.sparkSession, self.backlog):
             return writer.option("checkpointLocation", self.checkpoint).start()
 
 

@@ -169,3 +169,16 @@ def test_landed_rows_are_written_once_unless_an_earlier_line_arrives(spark, ware
     landed = spark.table(f"{warehouse.database}.landed_human")
     landed.explain()
     assert rows_of(landed, "qid", "gender") == [(1, 701), (2, 702)] and "Exchange" not in capsys.readouterr().out
+
+
+def test_a_backlog_is_loaded_in_tasks_of_bounded_size(spark, warehouse, tmp_path, rows_per_task):
+    path, checkpoint, before = "parsed/20240429/human.csv", str(tmp_path / "checkpoint"), spark.conf.getAll
+    waiting = [(path, 10 + number, f"{number % 900},701") for number in range(1000)]
+    for number, lines in enumerate([waiting, [(path, 1, "5,702"), (path, 2000, "6,702")]]):
+        write_rows(tmp_path / "file_line.parquet" / f"{number}.parquet", "file_line", lines)
+        job = DumpIngest(warehouse, checkpoint, backlog=len(lines))
+        query = job.start(TableFolder(spark, str(tmp_path)).stream("file_line"))
+        query.awaitTermination()
+        assert query.lastProgress.stateOperators[0].numShufflePartitions * rows_per_task == len(waiting)
+    assert rows_of(job.result(), "gender", "people") == [(701, 899), (702, 1)]
+    assert spark.conf.getAll == before
