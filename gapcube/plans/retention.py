Count the rows on disk by partition folder in reclaim_purged_space

Symptom: reclaim_purged_space spent most of its CPU counting the rows on disk before and after the purge.
Evidence: rows_on_disk split the file's path once per row to find the fill. On 51 MB of input its two scans took 111 of 123 JVM CPU seconds.
Fix: read each table's folders as partitions, so the fill comes from the folder name and only Parquet footers are decoded. It is still one scan per table, and covers replaced and half-written folders.
Effect: at 1 GB of input CPU 1480 -> 424 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.51 -> 0.51 GB, longest task 49 -> 12 s, peak JVM execution memory of a task 671 -> 671 MB; at 6 GB of input CPU 7557 -> 1159 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 3.07 -> 3.07 GB, longest task 162 -> 16 s, peak JVM execution memory of a task 671 -> 671 MB; with hot keys, at 1 GB of input CPU 1468 -> 399 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.51 -> 0.51 GB, longest task 41 -> 18 s, peak JVM execution memory of a task 671 -> 671 MB.

@@ -82,10 +82,13 @@ def rows_on_disk(warehouse: Warehouse) -> DataFrame:
     """The ``stored_rows`` per ``fill_id`` and ``table_name`` in all files of the people tables, shown or not."""
     found = [small_frame(warehouse.spark, [], "fill_id bigint, table_name string")]
     for name in PEOPLE_TABLES:
-        if folders := [folder for own in warehouse.table(name).folders().values() for folder in own]:
-            files = warehouse.spark.read.schema("fill_id bigint").parquet(*folders, recursiveFileLookup=True)
-            fill_id = "bigint(substring_index(split_part(_metadata.file_path, '/', -2), '=', -1))"
-            found.append(files.selectExpr(f"{fill_id} AS fill_id", f"'{name}' AS table_name"))
+        table = warehouse.table(name)
+        if folders := [folder for own in table.folders().values() for folder in own]:
+            # Read as partitions, files get their fill from their folder's name, and only their footers are decoded.
+            # The second option allows partitions under different parents, as rewrites and stopped writes leave them.
+            reader = warehouse.spark.read.options(basePath=table.folder, ignoreInvalidPartitionPaths=True)
+            files = reader.schema("fill_id bigint").parquet(*folders)
+            found.append(files.selectExpr("fill_id", f"'{name}' AS table_name"))
     return stack(found).groupBy("fill_id", "table_name").count().withColumnRenamed("count", "stored_rows")
 
 

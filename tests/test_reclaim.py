@@ -62,3 +62,25 @@ def test_the_files_of_an_earlier_run_are_reported_and_stay(littered):
     spent = {file.parent for file in earlier if "fill_id=1" in file.parts and "occupation_parent" not in file.parts}
     assert len(spent) == 4 and spent <= {Path(urlparse(folder).path) for folder in left}
     assert later.fills()[1].detail["reclaim_status"]["human"] == "files left"
+
+
+def test_rows_on_disk_are_counted_in_one_scan_per_table_without_parsing_paths(littered, capsys):
+    rows_on_disk(littered).explain("formatted")
+    plan = capsys.readouterr().out
+    assert "file_path" not in plan and plan.count("ReadSchema") == len(PEOPLE_TABLES)
+
+
+def test_every_stored_row_counts_for_the_fill_of_its_folder(warehouse):
+    # Made-up leftovers: repeated rows, nulls, a row that names another fill, and a file and a folder without rows.
+    table, large = root_of(warehouse) / "human_sitelink", 2**40
+    leftovers = {
+        "fill_id=1": [(1, 5, "a"), (1, 5, "a"), (None, None, None)],
+        "rewrite_0/fill_id=1": [(2, 5, "a")],
+        "rewrite_0/fill_id=-3": [(-3, 5, "a")],
+        "rewrite_0/fill_id=4": [],
+        f"_temporary/7/_temporary/attempt_1_0001_m_000000_0/fill_id={large}": [(large, 5, None)],
+    }
+    for folder, rows in leftovers.items():
+        write_rows(table / folder / "part-0.parquet", "human_sitelink", rows)
+    (root_of(warehouse) / "human/fill_id=1").mkdir(parents=True)
+    assert rows_of(rows_on_disk(warehouse), "fill_id", "stored_rows") == [(-3, 1), (1, 4), (large, 1)]
